@@ -1,0 +1,157 @@
+"""The arithmetic that a task of the neighbour join does on its own block of rows.
+
+Matrix products give rough distances quickly. They only ever rule pairs out, with a margin for their
+rounding error; every distance that is returned is computed from plain differences.
+"""
+
+import math
+
+import numpy as np
+
+from tractwise.functions.arrays import positions_by_value, row_slices, squared_norms
+
+_REFINEMENTS = 3
+_LEAF_ROWS = 256
+
+
+def _rounding_margin(norms: np.ndarray, width: int) -> np.ndarray:
+    """More than a matrix product can be off by, for vectors with these squared norms."""
+    return norms * (width + 8) * 2.0**-49
+
+
+class Cells:
+    """A division of space in which every point belongs to its nearest centre."""
+
+    def __init__(self, centres: np.ndarray):
+        self._origin = np.median(centres, axis=0)
+        self._centres = centres - self._origin
+        self._norms = squared_norms(self._centres)
+
+    def __len__(self) -> int:
+        return len(self._centres)
+
+    @classmethod
+    def around(cls, points: np.ndarray, count: int) -> "Cells":
+        """At most ``count`` cells that hold similar shares of ``points``, whatever the outliers."""
+        cells = cls(points[np.random.default_rng(0).permutation(len(points))[:count]])
+        fewest = len(points) / len(cells) / 8
+        for _ in range(_REFINEMENTS):
+            members = positions_by_value(cells.locate(points)).values()
+            medians = [np.median(points[rows], axis=0) for rows in members if len(rows) >= fewest]
+            cells = cls(np.array(medians))
+        return cells
+
+    def _scores(self, shifted: np.ndarray) -> np.ndarray:
+        """Squared distances to the centres, less each point's own squared norm."""
+        return shifted @ (-2 * self._centres.T) + self._norms
+
+    def locate(self, points: np.ndarray) -> np.ndarray:
+        """The home cell of every point."""
+        home = np.empty(len(points), np.int32)
+        for rows in row_slices(len(points), len(self)):
+            home[rows] = self._scores(points[rows] - self._origin).argmin(axis=1)
+        return home
+
+    def within_reach(
+        self, points: np.ndarray, home: np.ndarray, reach: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point and another cell that may hold something no further than ``reach``.
+
+        A cell lies wholly beyond the plane half-way between its centre and the point's home centre.
+        """
+        pairs = [np.empty((2, 0), np.int32)]
+        for rows in row_slices(len(points), len(self)):
+            shifted, own, limit = points[rows] - self._origin, home[rows], reach[rows, None]
+            own_norms = self._norms[own, None]
+            furthest = np.sqrt(squared_norms(shifted))[:, None] + limit
+            margin = _rounding_margin(furthest**2 + own_norms + self._norms, points.shape[1])
+            apart = np.sqrt(self._scores(self._centres[own]) + own_norms + margin)
+            scores = self._scores(shifted)
+            lead = scores - np.take_along_axis(scores, own[:, None], axis=1)
+            beyond = lead - margin > 2 * limit * apart
+            beyond[np.arange(len(own)), own] = True
+            point, cell = np.nonzero(~beyond)
+            pairs.append(np.array([point + rows.start, cell], np.int32))
+        return tuple(np.concatenate(pairs, axis=1))
+
+
+def scale_reach(radius: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """The share ``reach`` of each radius. A query that still lacks neighbours looks everywhere."""
+    return np.multiply(radius, reach, out=radius.copy(), where=np.isfinite(radius))
+
+
+class Shortlist:
+    """The k nearest ``points`` of each query, as parallel arrays sorted by query, then by rank.
+
+    Of equally distant points the earlier wins. Points further away than the query's ``radius``, or
+    in the query's own fold, are not considered.
+    """
+
+    def __init__(
+        self,
+        queries: np.ndarray,
+        points: np.ndarray,
+        k: int,
+        radius: np.ndarray,
+        folds: tuple[np.ndarray, np.ndarray] | None = None,
+    ):
+        self._queries, self._points, self._k, self._folds = queries, points, k, folds
+        self.radius = radius.copy()
+        self.query, self.point, self.distance = np.empty(0, int), np.empty(0, int), np.empty(0)
+        self._offers: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self._offered = 0
+
+    def search(self, reach: np.ndarray) -> None:
+        """Compare each query with its home cell, then with the cells within its ``reach``."""
+        if not (len(self._queries) and len(self._points)):
+            return
+        cells = Cells.around(self._points, math.ceil(len(self._points) / _LEAF_ROWS))
+        members = positions_by_value(cells.locate(self._points))
+        home = cells.locate(self._queries)
+        self._visit(np.arange(len(home)), home, members)
+        onward = cells.within_reach(self._queries, home, scale_reach(self.radius, reach))
+        self._visit(*onward, members)
+
+    def _visit(self, queries: np.ndarray, cells: np.ndarray, members: dict[int, np.ndarray]) -> None:
+        for cell, visits in positions_by_value(cells).items():
+            if cell in members:
+                for part in row_slices(len(visits), len(members[cell])):
+                    self._compare(queries[visits[part]], members[cell])
+        self._trim()
+
+    def _compare(self, rows: np.ndarray, members: np.ndarray) -> None:
+        origin = self._points[members[0]]
+        left, right = self._queries[rows] - origin, self._points[members] - origin
+        left_norms, right_norms = squared_norms(left), squared_norms(right)
+        margin = _rounding_margin(left_norms + right_norms.max(), left.shape[1])
+        rough = left @ (-2 * right.T)
+        rough += right_norms
+        ruled_out = rough > (self.radius[rows] ** 2 - left_norms + margin)[:, None]
+        if self._folds:
+            ruled_out |= self._folds[0][rows, None] == self._folds[1][members]
+        crowded = np.flatnonzero(np.count_nonzero(ruled_out, axis=1) < len(members) - self._k)
+        if crowded.size:
+            contenders = np.where(ruled_out[crowded], np.inf, rough[crowded])
+            kth = np.partition(contenders, self._k - 1, axis=1)[:, self._k - 1]
+            ruled_out[crowded] |= contenders > (kth + 2 * margin[crowded])[:, None]
+
+        row, member = np.divmod(np.flatnonzero(~ruled_out), len(members))
+        query, point = rows[row], members[member]
+        distance = np.sqrt(squared_norms(self._queries[query] - self._points[point]))
+        self._offers.append((query, point, distance))
+        self._offered += len(query)
+        if self._offered > self._k * len(self._queries):
+            self._trim()
+
+    def _trim(self) -> None:
+        if not self._offered:
+            return
+        held = (self.query, self.point, self.distance)
+        query, point, distance = map(np.concatenate, zip(held, *self._offers))
+        order = np.lexsort((point, distance, query))
+        counts = np.bincount(query)
+        rank = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
+        kept, last = order[rank < self._k], order[rank == self._k - 1]
+        self.query, self.point, self.distance = query[kept], point[kept], distance[kept]
+        self.radius[query[last]] = np.minimum(self.radius[query[last]], distance[last])
+        self._offers, self._offered = [], 0

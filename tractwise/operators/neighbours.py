@@ -1,0 +1,251 @@
+"""The k-nearest-neighbour join, without comparing all pairs.
+
+It follows the Voronoi scheme of Lu, Shen, Chen and Ooi (2012):
+
+1. Training rows are grouped into cells around centres that come from a bounded sample.
+2. Each query meets its home cell. The k-th distance found there is a radius within which all its
+   true neighbours lie.
+3. The query goes on to those other cells that reach into this radius, and a window keeps the best.
+
+The work of a task is bounded on both sides. A crowded cell is cut into shards, a cell that many
+queries visit is copied into lanes, and of identical training rows only the k that can win are kept.
+Shrinking the radius in step 3 gives the approximate search, which pays off when there are so many
+independent features that nearly every cell is within reach.
+"""
+
+import math
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
+
+from tractwise.functions.arrays import as_matrix
+from tractwise.functions.schema import columns_except, quoted, require_columns
+from tractwise.operators.cells import Cells, Shortlist, scale_reach
+from tractwise.operators.splits import draw_sample
+from tractwise.runtime import literal_table, materialize, ship_package
+
+# Feature values on either side of one block (32 MB), and in the sample behind the centres (128 MB).
+BLOCK_VALUES = 1 << 22
+SAMPLE_VALUES = 1 << 24
+
+# Bounds everything that is collected or broadcast per cell.
+MAX_CELLS = 1 << 14
+SAMPLE_ROWS_PER_CELL = 32
+
+# The approximate search tries these shares of the radius on this many queries.
+TRIAL_REACHES = (0.0, 0.05, 0.1, 0.15, 0.2, 0.3, 0.45, 0.7, 1.0)
+TRIAL_QUERIES = 256
+
+
+class TooFewExamplesError(ValueError):
+    """There are fewer training examples than neighbours asked for."""
+
+
+def _lists(owners: np.ndarray, values: pa.Array, count: int) -> pa.ListArray:
+    offsets = np.searchsorted(owners, np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)
+
+
+def _search_block(
+    queries: pa.Table, points: pa.Table, *, k: int, cells: Cells | None, output: list[str]
+) -> pa.Table:
+    """Give the queries their ``_hits`` in this block and, given ``cells``, where to go next."""
+    points = points.sort_by("neighbour")
+    vectors, reach = as_matrix(queries["features"]), queries["_reach"].to_numpy()
+    folds = None
+    if "_fold" in points.column_names:
+        folds = (queries["fold"].to_numpy(), points["_fold"].to_numpy())
+    found = Shortlist(vectors, as_matrix(points["_point"]), k, queries["_radius"].to_numpy(), folds)
+    found.search(reach)
+
+    hits = {
+        name: points[name].take(found.point).combine_chunks()
+        for name in ("neighbour", "neighbour_label")
+    }
+    hits = pa.StructArray.from_arrays([*hits.values(), found.distance], [*hits, "distance"])
+    columns = dict(zip(queries.column_names, queries.columns))
+    columns |= {"_hits": _lists(found.query, hits, len(vectors)), "_radius": found.radius}
+    if cells is not None:
+        home = queries["_cell"].to_numpy()
+        query, cell = cells.within_reach(vectors, home, scale_reach(found.radius, reach))
+        columns["_onward"] = _lists(query, pa.array(cell), len(vectors))
+    return pa.table({name: columns[name] for name in output})
+
+
+class NeighbourIndex:
+    """Training examples, laid out in cells and checkpointed, ready for any number of searches.
+
+    With ``across_folds``, both sides need a ``fold`` and no query finds a row of its own fold.
+    """
+
+    def __init__(
+        self, train: DataFrame, k: int, across_folds: bool = False, block_rows: int | None = None
+    ):
+        if k < 1:
+            raise ValueError(f"k must be at least 1, not {k}")
+        self.k = k
+        self._fold = ["fold"] if across_folds else []
+        require_columns(train, ["name", "label", "features", *self._fold], "The training table")
+        total, width = self._measure(train)
+        ship_package(train.sparkSession)
+
+        block_rows = block_rows or max(2, BLOCK_VALUES // max(width, 2 * k, 32))
+        # Locating a row costs as much as there are cells, and searching one as much as it has rows.
+        cell_rows = min(math.ceil(12 * math.sqrt(total)), block_rows // 2)
+        self._lane_rows = min(2 * cell_rows, block_rows)
+        self._task_rows = 4 * block_rows
+        self._cells = self._lay_out(train, total, width, math.ceil(total / cell_rows))
+
+        self._points = materialize(
+            self._without_surplus_copies(train).select(
+                F.col("name").alias("neighbour"),
+                F.col("label").alias("neighbour_label"),
+                F.col("features").alias("_point"),
+                *(F.col(fold).alias("_fold") for fold in self._fold),
+                self._home_cell(),
+            )
+        )
+        sizes = self._points.groupBy("_cell").count().collect()
+        self._shards = {cell: math.ceil(size / block_rows) for cell, size in sizes}
+
+    def search(self, queries: DataFrame, reach: float | Column = 1.0) -> DataFrame:
+        """k rows per query, with ``rank``, ``neighbour``, ``neighbour_label`` and ``distance``.
+
+        They keep the query's columns other than ``features``, which together must identify it.
+        Distances are Euclidean and ties go to the smaller name. A ``reach`` below 1 may miss
+        neighbours, but still gives k different ones at their true distances.
+        """
+        require_columns(queries, ["name", "features", *self._fold], "The query table")
+        carried = [quoted(name) for name in columns_except(queries, "features")]
+        state = {"_reach": F.lit(reach).cast("double"), "_radius": F.lit(math.inf)}
+        located = materialize(queries.withColumns(state).select("*", self._home_cell()))
+        at_home = self._visit(located, [*carried, "features", *state, "_cell"], first=True)
+
+        # The first visit saw one shard only, so a home cell with more of them is visited again.
+        sharded = F.col("_cell").isin([cell for cell, n in self._shards.items() if n > 1])
+        stops = F.when(sharded, F.array_append("_onward", F.col("_cell"))).otherwise(F.col("_onward"))
+        onward = at_home.select(
+            *carried, "features", *state, F.col("_cell").alias("_home"), F.explode(stops).alias("_cell")
+        )
+        elsewhere = self._visit(onward, carried, first=False)
+
+        nearest_first = Window.partitionBy(*carried).orderBy("distance", "neighbour")
+        return (
+            at_home.select(*carried, "_hits")
+            .unionByName(elsewhere)
+            .select(*carried, F.inline("_hits"))
+            .withColumn("rank", F.row_number().over(nearest_first))
+            .filter(F.col("rank") <= self.k)
+        )
+
+    def reach_for_recall(self, queries: DataFrame, recall: float) -> float:
+        """The smallest reach that finds the share ``recall`` of the true neighbours.
+
+        It is measured on a sample of the queries against their exact neighbours, and has to hold
+        with two standard errors to spare.
+        """
+        sample = draw_sample(queries, TRIAL_QUERIES, queries.count())
+        reaches = F.explode(F.lit(list(TRIAL_REACHES))).alias("reach")
+        found = self.search(sample.select("name", "features", *self._fold, reaches), F.col("reach"))
+        kth = F.when(F.col("rank") == self.k, F.col("distance"))
+        hit = F.col("distance") <= F.min(kth).over(Window.partitionBy("name"))
+        measured = (
+            found.withColumn("hit", hit.cast("int"))
+            .groupBy("name", "reach")
+            .agg(F.avg("hit").alias("recall"))
+            .groupBy("reach")
+            .agg(F.expr("avg(recall) - 2 * stddev_pop(recall) / sqrt(count(*))"))
+        )
+        return min((reach for reach, sure in measured.collect() if sure >= recall), default=1.0)
+
+    def _measure(self, train: DataFrame) -> tuple[int, int]:
+        """The numbers of rows and features, after checking that every query can get k rows."""
+        folds = train.groupBy(*self._fold).agg(
+            F.expr("count(*) AS size"), F.expr("max(size(features)) AS width")
+        ).collect()
+        sizes = sorted(fold.size for fold in folds)
+        available = sum(sizes[:-1] if self._fold else sizes)
+        if available < self.k:
+            raise TooFewExamplesError(
+                f"k is {self.k}, but there are only {available} training examples"
+            )
+        return sum(sizes), folds[0].width
+
+    @staticmethod
+    def _lay_out(train: DataFrame, total: int, width: int, wanted: int) -> Cells:
+        affordable = max(1, SAMPLE_VALUES // (width * SAMPLE_ROWS_PER_CELL))
+        count = min(wanted, affordable, MAX_CELLS)
+        sample = draw_sample(train.select("name", "features"), count * SAMPLE_ROWS_PER_CELL, total)
+        return Cells.around(as_matrix(sample.toArrow()["features"]), count)
+
+    def _without_surplus_copies(self, train: DataFrame) -> DataFrame:
+        """Of identical rows only the k smallest names can win. Spark trims them before shuffling."""
+        copies = Window.partitionBy(F.xxhash64("features"), "features", *self._fold).orderBy("name")
+        numbered = train.withColumn("_copy", F.row_number().over(copies))
+        return numbered.filter(F.col("_copy") <= self.k)
+
+    def _home_cell(self) -> Column:
+        cells = self._cells
+
+        @F.arrow_udf("int")
+        def locate(vectors: pa.Array) -> pa.Array:
+            return pa.array(cells.locate(as_matrix(vectors)))
+
+        return locate("features").alias("_cell")
+
+    def _visit(self, visits: DataFrame, keep: list[str], first: bool) -> DataFrame:
+        """Search the ``_cell`` of each visit: its first shard, or else all that are still unseen."""
+        spark = visits.sparkSession
+        plan, blocks, work = [], 0, 0
+        for cell, load in sorted(visits.groupBy("_cell").count().collect()):
+            shards, lanes = self._shards.get(cell, 1), math.ceil(load / self._lane_rows)
+            plan.append((cell, shards, lanes, blocks))
+            blocks += lanes * (1 if first else shards)
+            work += load * (1 if first else shards)
+        plan = F.broadcast(literal_table(spark, plan, "_cell int, _shards int, _lanes int, _base long"))
+        tasks = max(1, min(blocks, max(spark.sparkContext.defaultParallelism, work // self._task_rows)))
+
+        def in_blocks(side: DataFrame, shard: str, lane: str, wanted: str):
+            return (
+                side.join(plan, "_cell")
+                .selectExpr("*", f"{shard} AS _shard", f"{lane} AS _lane")
+                .filter(wanted)
+                .selectExpr(*map(quoted, side.columns), "_base + _shard * _lanes + _lane AS _block")
+                .withColumn("_task", F.expr(f"int(_block % {tasks})"))
+                .repartitionById(tasks, "_task")
+                .groupBy("_task", "_block")
+            )
+
+        shard = "0" if first else "explode(sequence(0, _shards - 1))"
+        unseen = "true" if first else "_shard > 0 OR _cell != _home"
+        queries = in_blocks(visits, shard, "pmod(xxhash64(name), _lanes)", unseen)
+        points = in_blocks(
+            self._points,
+            "pmod(xxhash64(neighbour), _shards)",
+            "explode(sequence(0, _lanes - 1))",
+            "_shard = 0" if first else "true",
+        )
+        search, schema = self._block_search(visits.select(*keep).schema, first)
+        found = queries.cogroup(points).applyInArrow(search, schema)
+        return materialize(found if first else found.filter("size(_hits) > 0"))
+
+    def _block_search(self, kept: StructType, first: bool) -> tuple[Callable, StructType]:
+        hit = StructType()
+        for name in ("neighbour", "neighbour_label"):
+            hit.add(name, self._points.schema[name].dataType)
+        schema = StructType(list(kept)).add("_hits", ArrayType(hit.add("distance", DoubleType())))
+        if first:
+            schema.add("_onward", ArrayType(IntegerType()))
+        cells = self._cells if first else None
+        return partial(_search_block, k=self.k, cells=cells, output=schema.names), schema
+
+
+def knn_join(queries: DataFrame, train: DataFrame, k: int, recall: float | None = None) -> DataFrame:
+    """The k nearest training rows of every query: exactly, or about the share ``recall`` of them."""
+    index = NeighbourIndex(train, k)
+    return index.search(queries, 1.0 if recall is None else index.reach_for_recall(queries, recall))
