@@ -1,0 +1,51 @@
+"""Feeding stored tables to a streaming job, to backfill it or to compare it with its batch twin."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tractwise.runtime import scratch_folder
+from tractwise.sources import filesystem
+from tractwise.streaming.job import StreamJob
+
+DELIVERIES = 3
+
+
+class _Inbox:
+    """A folder that receives all rows of a table, unchanged, in several deliveries."""
+
+    def __init__(self, table: DataFrame, deliveries: int, first: int):
+        self._spark, self._table = table.sparkSession, table
+        folder = scratch_folder(self._spark)
+        self._waiting, self._arrived = f"{folder}/waiting", f"{folder}/arrived"
+        in_turn = (F.monotonically_increasing_id() + first) % deliveries
+        table.withColumn("delivery", in_turn).write.parquet(self._waiting, partitionBy="delivery")
+        filesystem.create_file(self._spark, f"{self._arrived}/_inbox")
+
+    def deliver(self, number: int) -> None:
+        files, target = f"{self._waiting}/delivery={number}", f"{self._arrived}/{number}"
+        if filesystem.exists(self._spark, files):
+            filesystem.move(self._spark, files, target)
+        else:
+            self._table.limit(0).write.parquet(target)
+
+    def stream(self) -> DataFrame:
+        reader = self._spark.readStream.schema(self._table.schema)
+        return reader.option("recursiveFileLookup", True).parquet(self._arrived)
+
+
+def replay(job: StreamJob, *tables: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
+    """Stream whole tables through a new job and return its result.
+
+    Rows are dealt out to the deliveries in turn, so they arrive out of order. The job stops after
+    each delivery and resumes from its checkpoint for the next.
+    """
+    inboxes = [_Inbox(table, deliveries, first) for first, table in enumerate(tables)]
+    for number in range(deliveries):
+        for inbox in inboxes:
+            inbox.deliver(number)
+        query = job.start(*(inbox.stream() for inbox in inboxes))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    return job.result()
