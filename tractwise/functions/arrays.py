@@ -6,12 +6,12 @@ import numpy as np
 import pyarrow as pa
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, allow_infinite: bool = False) -> np.ndarray:
     """A column of equally long lists as a matrix with one row per list."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-    if not np.isfinite(values).all():
+    if np.isnan(values).any() or not (allow_infinite or np.isfinite(values).all()):
         raise ValueError("Features must be finite; found a null, NaN or infinite value")
     return values.reshape(len(vectors), len(values) // max(1, len(vectors)))
 

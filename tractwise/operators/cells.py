@@ -1,7 +1,8 @@
 """The arithmetic that a task of the neighbour join does on its own block of rows.
 
 Matrix products give rough distances quickly. They only ever rule pairs out, with a margin for their
-rounding error; every distance that is returned is computed from plain differences.
+rounding error, and an overflow rules out nothing. Every distance that is returned is computed from
+plain differences.
 """
 
 import math
@@ -45,6 +46,7 @@ class Cells:
         """Squared distances to the centres, less each point's own squared norm."""
         return shifted @ (-2 * self._centres.T) + self._norms
 
+    @np.errstate(over="ignore", invalid="ignore")
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The home cell of every point."""
         home = np.empty(len(points), np.int32)
@@ -52,6 +54,7 @@ class Cells:
             home[rows] = self._scores(points[rows] - self._origin).argmin(axis=1)
         return home
 
+    @np.errstate(over="ignore", invalid="ignore")
     def within_reach(
         self, points: np.ndarray, home: np.ndarray, reach: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -119,6 +122,7 @@ class Shortlist:
                     self._compare(queries[visits[part]], members[cell])
         self._trim()
 
+    @np.errstate(over="ignore", invalid="ignore")
     def _compare(self, rows: np.ndarray, members: np.ndarray) -> None:
         origin = self._points[members[0]]
         left, right = self._queries[rows] - origin, self._points[members] - origin

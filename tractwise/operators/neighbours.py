@@ -56,7 +56,8 @@ def _search_block(
 ) -> pa.Table:
     """Give the queries their ``_hits`` in this block and, given ``cells``, where to go next."""
     points = points.sort_by("neighbour")
-    vectors, reach = as_matrix(queries["features"]), queries["_reach"].to_numpy()
+    vectors = as_matrix(queries["features"], allow_infinite=True)
+    reach = queries["_reach"].to_numpy()
     folds = None
     if "_fold" in points.column_names:
         folds = (queries["fold"].to_numpy(), points["_fold"].to_numpy())
@@ -194,7 +195,7 @@ class NeighbourIndex:
 
         @F.arrow_udf("int")
         def locate(vectors: pa.Array) -> pa.Array:
-            return pa.array(cells.locate(as_matrix(vectors)))
+            return pa.array(cells.locate(as_matrix(vectors, allow_infinite=True)))
 
         return locate("features").alias("_cell")
 

@@ -85,7 +85,7 @@ def label_encode(df: DataFrame, column: str, code: str) -> DataFrame:
     The dictionary is a distributed table, so there is no limit to the number of values.
     """
     require_columns(df, [column])
-    values = select_columns(df, [column]).dropna().distinct()
+    values = select_columns(df, [column]).dropna(subset=quoted(column)).distinct()
     codes = number_rows(values, [quoted(column)], code)
     return select_columns(lookup(df, codes, column, "left"), [*df.columns, code])
 

@@ -12,6 +12,7 @@ from tractwise.functions.schema import require_columns
 _LOSSLESS_CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tractwise.functions.cells import is_finite
 from tractwise.operators.census import parse_columns
 from tractwise.operators.columns import select_columns
 from tractwise.operators.features import assemble, feature_names
@@ -57,7 +56,7 @@ class UnratedStateScoring(StreamJob):
 
     def _score(self, profiles: DataFrame, version: int) -> None:
         states = materialize(assemble(self._unrated.join(profiles, "name"), "name", self._features))
-        usable = F.expr(f"forall(features, value -> {is_finite('value')} IS TRUE)")
+        usable = F.forall("features", F.isnotnull)
         scored = self._model.score(states.filter(usable))
         unscored = states.filter(~usable).select("name")
         self._table("scores").append(scored.unionByName(unscored, allowMissingColumns=True), version)
