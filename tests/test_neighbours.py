@@ -5,10 +5,10 @@ from hypothesis import strategies as st
 
 from tests.helpers import arrays_of, assert_same_rows, examples_of, plan_of, rows
 from tractwise.models.knn import Knn
-from tractwise.operators.cells import Shortlist
 from tractwise.operators.features import standardize
 from tractwise.operators.neighbours import NeighbourIndex, TooFewExamplesError, knn_join
 from tractwise.operators.splits import train_test
+from tractwise.operators.voronoi import Shortlist
 from tractwise.queries import neighbours as queries
 
 SHAPES = {

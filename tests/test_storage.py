@@ -46,16 +46,22 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert rows(table.read())[0] == ("a", 9)
 
 
-def test_many_upserts_are_folded_into_a_new_base(spark, table, monkeypatch):
+@pytest.mark.parametrize(("size", "base_is_rewritten"), [(3, True), (20_000, False)])
+def test_many_upserts_are_combined(spark, tmp_path, monkeypatch, size, base_is_rewritten):
     monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 2)
-    for value in range(4):
+    table = VersionedTable(spark, str(tmp_path), ["key"])
+    table.replace(spark.range(0, size, 1, 1).selectExpr("string(id) AS key", "-1 AS value"))
+    expected = dict(rows(table.read()))
+    for number in range(4):
         assert table.superseded() == []
-        table.upsert(pairs(spark, ("a", value), (f"new {value}", value)))
+        changes = {"0": number, f"new {number}": number} | ({"1": None} if number == 0 else {})
+        table.upsert(pairs(spark, *changes.items()), delete=F.isnull("value"))
+        expected |= changes
     current = table.read()
-    assert rows(current)[:4] == [("a", 3), ("b", 2), ("b", 2), ("c", 3)] and current.count() == 8
+    assert rows(current) == sorted(item for item in expected.items() if item[1] is not None)
     in_use = {Path(file).parent.name for file in current.inputFiles()}
     expired = {Path(folder).name for folder in table.superseded()}
-    assert len(in_use) == 2 and len(expired) == 3 and not in_use & expired
+    assert len(in_use) == 2 and len(expired) == 2 + base_is_rewritten and not in_use & expired
 
 
 def test_misuse_is_refused(spark, table, tmp_path):

@@ -1,13 +1,16 @@
+import csv
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.helpers import assert_matches_sql, assert_same_rows, rows
 from tests.workbook_builder import sheet_row, workbook
 from tractwise.domain import PROFILE_HEADER, RATE_TYPES, TRACT_VALUES
 from tractwise.plans import deliveries
 from tractwise.queries import files as queries
-from tractwise.queries.merging_sql import GROUP_SUMMARY
+from tractwise.queries import merging
+from tractwise.queries.merging_sql import FEATURE_TABLE, GROUP_SUMMARY
 from tractwise.sources import workbooks
 
 TYPES = {"state": "string", "people": "bigint", "flag": "int", "rate": "double", "seen": "boolean"}
@@ -114,3 +117,23 @@ def test_delivered_files_become_a_merged_table(spark, tmp_path):
     )
     for name in ("tracts", "profile", "rates"):
         assert ("failed",) in rows(spark.read.parquet(f"{tmp_path}/out/quarantine/{name}"), "file_name")
+
+
+def test_the_study_reads_a_published_workbook_and_csv_files(spark, small_dir, tmp_path):
+    def records(name: str) -> list[tuple]:
+        table = pq.read_table(f"{small_dir}/{name}.parquet").to_pydict()
+        return [tuple(map(str.upper, table)), *zip(*table.values())]
+
+    sheet = "".join(sheet_row(*record) for record in records("food_access"))
+    (tmp_path / "food_access.xlsx").write_bytes(workbook(sheet))
+    for name in ("education_profile", "obesity_rates"):
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file).writerows(records(name))
+    assert_matches_sql(merging.feature_table(spark, str(tmp_path)), FEATURE_TABLE, small_dir)
+
+
+def test_the_plain_reader_refuses_a_damaged_workbook(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(workbook(sheet_row("state")))
+    (tmp_path / "b.xlsx").write_bytes(b"Export timed out")
+    with pytest.raises(ValueError, match="b.xlsx"):
+        workbooks.read_workbooks(spark, str(tmp_path))

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from tractwise.functions.schema import quoted, text_literal
+from tractwise.functions.schema import literal, quoted
 
 # Spellings of a missing value in delivered text, the same that pandas recognises.
 MISSING_TOKENS = (
@@ -59,7 +59,7 @@ def is_finite(number: str) -> str:
 
 def is_one_of(text: str, values: Iterable[str]) -> str:
     """Whether the whole cell equals one of ``values``."""
-    listed = ", ".join(map(text_literal, values))
+    listed = ", ".join(map(literal, values))
     return f"({text} IN ({listed}))" if listed else "false"
 
 
@@ -68,21 +68,25 @@ def is_missing_text(text: str) -> str:
     return f"({text} IS NULL OR {is_one_of(text, MISSING_TOKENS)})"
 
 
+def spells(text: str, data_type: str) -> str:
+    """Whether a text cell has the form of a ``data_type`` value, in range or not."""
+    if data_type not in _SPELLINGS:
+        raise ValueError(f"Text can be read as string, {', '.join(_SPELLINGS)}; not {data_type}")
+    return f"({text} RLIKE {literal(_SPELLINGS[data_type])})"
+
+
 def parse_text(text: str, data_type: str) -> str:
     """A text cell as ``data_type``; null if it is missing or does not spell such a value."""
     if data_type == "string":
         return f"if({is_missing_text(text)}, NULL, {text})"
-    if data_type not in _SPELLINGS:
-        raise ValueError(f"Text can be read as string, {', '.join(_SPELLINGS)}; not {data_type}")
-    spelling = text_literal(_SPELLINGS[data_type])
-    return f"if({text} RLIKE {spelling}, try_cast(trim({text}) AS {data_type}), NULL)"
+    return f"if({spells(text, data_type)}, try_cast(trim({text}) AS {data_type}), NULL)"
 
 
-def parse_whole_value(text: str, data_type: str) -> str:
-    """Like ``parse_text`` for an integer type, but "12.0" and "1.2E1" are twelve as well."""
+def parse_whole_value(text: str) -> str:
+    """Like ``parse_text`` for bigint, but "12.0" and "1.2E1" are twelve as well."""
     rough = parse_text(text, "double")
     exact = f"try_cast(trim({text}) AS decimal(38, 18))"
-    return f"""coalesce({parse_text(text, data_type)}, CASE
+    return f"""coalesce({parse_text(text, "bigint")}, CASE
         WHEN {rough} = 0 THEN 0
         WHEN abs({rough}) BETWEEN 1 AND 1e19
-        THEN if({exact} % 1 = 0, try_cast({exact} AS {data_type}), NULL) END)"""
+        THEN if({exact} % 1 = 0, try_cast({exact} AS bigint), NULL) END)"""

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StringType
 
+Constant = str | bool | int | float | None
+
 
 class MissingColumnError(ValueError):
     """A table lacks a column that a job names."""
@@ -15,9 +17,18 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def text_literal(value: str) -> str:
-    """``value`` as a string literal in SQL text."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def literal(value: Constant) -> str:
+    """``value`` as a constant in SQL text."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"double('{float(value)!r}')" if isinstance(value, float) else str(value)
+
+
+def literal_array(values: Iterable[Constant]) -> str:
+    """``values`` as a constant array in SQL text."""
+    return f"array({', '.join(map(literal, values))})"
 
 
 def require_columns(df: DataFrame, names: Iterable[str], table: str = "The table") -> None:

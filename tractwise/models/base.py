@@ -15,7 +15,7 @@ from tractwise.runtime import concurrently, materialize
 
 _ROWS_PER_PARTITION = 100_000
 _SMALL_TABLE_PARTITIONS = 8
-_FEWEST_ROWS_PER_PARTITION = 2_000
+_FEWEST_ROWS_PER_PARTITION = 4_000
 
 
 class Model(Protocol):
@@ -78,6 +78,8 @@ def training_layout(train: DataFrame, size: int) -> DataFrame:
     Training reads them many times. The fixed layout makes seeded draws repeatable on any cluster,
     and lets a lost executor's share be read again rather than rebuilt.
     """
+    if not size:
+        raise ValueError("There are no training examples")
     partitions = max(
         min(_SMALL_TABLE_PARTITIONS, math.ceil(size / _FEWEST_ROWS_PER_PARTITION)),
         math.ceil(size / _ROWS_PER_PARTITION),

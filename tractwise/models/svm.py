@@ -155,8 +155,6 @@ class _Trainer:
 
     def __init__(self, examples: DataFrame, size: int):
         require_columns(examples, ["name", "label", "features", "fold"], "The training table")
-        if not size:
-            raise ValueError("There are no training examples")
         self.examples, self._size = training_layout(examples, size), size
         self.folds = {row.fold: row for row in sorted(_cell_statistics(self.examples, ["fold"]))}
         if sum(self._classes(frozenset())) != size:

@@ -1,24 +1,32 @@
 """Random forests and gradient-boosted trees, grown by MLlib."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractwise.functions.schema import columns_except, quoted
 from tractwise.models.base import Classifier, training_layout, with_prediction
 from tractwise.operators.features import feature_names, keep_features
 from tractwise.operators.ranking import rank_report
 from tractwise.operators.splits import SEED
-from tractwise.runtime import literal_table
+from tractwise.runtime import concurrently, literal_table
 from tractwise.sources.tables import save_table
 
 # The deepest tree that MLlib can grow.
 MAX_DEPTH = 30
 
+# MLlib grows all trees of a fit level by level, and sends them to every task again for each level.
+# A forest is therefore grown as a few independent groves, which use each other's idle time.
+GROVES = 4
+
 # Declaring both classes saves MLlib a pass, and keeps two probabilities if only one class occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -40,17 +48,23 @@ class RandomForest(Classifier):
 
     def fit(self, train: DataFrame) -> "TreeModel":
         size = train.count()
-        forest = RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=max(1, math.ceil(size / (self.max_leaves or math.inf))),
-            maxBins=self.max_bins,
-            featureSubsetStrategy="sqrt",
-            seed=self.seed,
-            cacheNodeIds=True,
-            maxMemoryInMB=512,
-        )
-        return _grow(forest, train, size)
+        tree_counts = [len(range(grove, self.trees, GROVES)) for grove in range(GROVES)]
+        # MLlib adds the partition number to a seed, so neighbouring seeds would repeat draws.
+        seeds = np.random.SeedSequence(self.seed).generate_state(GROVES).tolist()
+        groves = [
+            RandomForestClassifier(
+                numTrees=count,
+                maxDepth=self.max_depth,
+                minInstancesPerNode=max(1, math.ceil(size / (self.max_leaves or math.inf))),
+                maxBins=self.max_bins,
+                featureSubsetStrategy="sqrt",
+                seed=seed,
+                cacheNodeIds=True,
+            )
+            for count, seed in zip(tree_counts, seeds)
+            if count
+        ]
+        return _grow(groves, train, size)
 
 
 @dataclass(frozen=True)
@@ -66,45 +80,57 @@ class BoostedTrees(Classifier):
         boosting = GBTClassifier(
             maxIter=self.trees, maxDepth=self.max_depth, stepSize=self.learning_rate, seed=self.seed
         )
-        return _grow(boosting, train, train.count())
+        return _grow([boosting], train, train.count())
 
 
-def _grow(estimator: Estimator, train: DataFrame, size: int) -> "TreeModel":
-    if not size:
-        raise ValueError("There are no training examples")
+def _grow(estimators: Sequence[Estimator], train: DataFrame, size: int) -> "TreeModel":
+    features = feature_names(train)
     rows = training_layout(train.select("name", "label", "features"), size).select(
         F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
         array_to_vector("features").alias("_vector"),
     )
-    estimator.setFeaturesCol("_vector").setProbabilityCol("_shares")
-    estimator.setRawPredictionCol("_raw").setPredictionCol("_class")
-    return TreeModel(PipelineModel([estimator.fit(rows)]), feature_names(train))
+    for number, estimator in enumerate(estimators):
+        estimator.setFeaturesCol("_vector").setProbabilityCol(f"_shares_{number}")
+        estimator.setRawPredictionCol(f"_raw_{number}").setPredictionCol(f"_class_{number}")
+    fits = [partial(estimator.fit, rows) for estimator in estimators]
+    return TreeModel(PipelineModel(concurrently(train.sparkSession, *fits)), features)
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble of trees and the names of the features that it expects, in order."""
+    """Fitted groves of trees, and the names of the features that they expect, in order."""
 
-    ensemble: PipelineModel
+    groves: PipelineModel
     features: list[str]
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction``. Features are matched by name."""
         rows = keep_features(examples, self.features)
-        scored = self.ensemble.transform(rows.withColumn("_vector", array_to_vector("features")))
-        scored = scored.withColumn("probability", vector_to_array("_shares")[1])
-        return with_prediction(scored.drop("features", "_vector", "_shares", "_raw", "_class"))
+        scored = self.groves.transform(rows.withColumn("_vector", array_to_vector("features")))
+        sizes = {grove.getProbabilityCol(): grove.getNumTrees for grove in self.groves.stages}
+        votes = sum(vector_to_array(shares)[1] * size for shares, size in sizes.items())
+        probability = (votes / sum(sizes.values())).alias("probability")
+        carried = map(quoted, columns_except(rows, "features"))
+        return with_prediction(scored.select(*carried, probability))
 
     def importances(self, spark: SparkSession) -> DataFrame:
-        """Every ``feature`` with ``feature_no``, its share of the impurity decrease and ``rank``."""
-        shares = self.ensemble.stages[0].featureImportances.toArray()
+        """Every ``feature`` with ``feature_no``, ``importance`` and ``rank``.
+
+        An importance is the feature's share of a tree's decrease in impurity, averaged over the
+        trees that split at all.
+        """
+        totals = sum(
+            grove.featureImportances.toArray() * sum(tree.depth > 0 for tree in grove.trees)
+            for grove in self.groves.stages
+        )
+        shares = totals / (totals.sum() or 1)
         rows = [(name, at + 1, shares[at]) for at, name in enumerate(self.features)]
         table = literal_table(spark, rows, "feature string, feature_no int, importance double")
         return rank_report(table, [F.desc("importance"), "feature"])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees and the ordered feature list, in place of an earlier model."""
-        self.ensemble.write().overwrite().save(f"{path}/trees")
+        self.groves.write().overwrite().save(f"{path}/trees")
         rows = enumerate(self.features, start=1)
         save_table(literal_table(spark, rows, "feature_no int, feature string"), f"{path}/features")
 

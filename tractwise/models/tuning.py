@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractwise.functions.schema import literal_array
 from tractwise.models.base import Classifier
 from tractwise.operators.metrics import METRICS, TIE_DECIMALS, binary_metrics
 from tractwise.operators.ranking import rank_report
@@ -30,9 +31,10 @@ def draw_candidates(grid: Sequence[Classifier], count: int, seed: int = SEED) ->
 def with_parameters(table: DataFrame, candidates: Sequence[Classifier]) -> DataFrame:
     """Add one column per parameter of the row's ``candidate``."""
     settings = [candidate.parameters() for candidate in candidates]
-    return table.withColumns(
-        {name: F.lit([one[name] for one in settings])[F.col("candidate")] for name in settings[0]}
-    )
+    columns = [
+        f"{literal_array(one[name] for one in settings)}[candidate] AS {name}" for name in settings[0]
+    ]
+    return table.selectExpr("*", *columns)
 
 
 @dataclass(frozen=True)

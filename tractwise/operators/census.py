@@ -8,13 +8,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions.cells import is_missing_text, is_one_of, nan_as_null, parse_text
+from tractwise.functions.cells import is_missing_text, is_one_of, nan_as_null, parse_text, spells
 from tractwise.functions.schema import (
     columns_except,
+    literal,
+    literal_array,
     quoted,
     require_columns,
     text_columns,
-    text_literal,
 )
 from tractwise.operators.columns import select_columns
 
@@ -32,7 +33,7 @@ def gap_census(df: DataFrame, markers: Sequence[str] = ()) -> DataFrame:
     for number, field in enumerate(df.schema, start=1):
         marked = is_one_of(quoted(field.name), markers)
         entries.append(
-            f"""struct({text_literal(field.name)} AS column_name, {number} AS column_no,
+            f"""struct({literal(field.name)} AS column_name, {number} AS column_no,
                 count(*) - count({nan_as_null(field)}) AS n_missing,
                 {f"count_if({marked})" if field.name in text else "0L"} AS n_marked)"""
         )
@@ -66,11 +67,11 @@ def text_census(df: DataFrame, markers: Sequence[str] = ()) -> DataFrame:
     kind = f"""CASE
         WHEN {is_missing_text("cell")} THEN 'missing'
         WHEN {is_one_of("cell", markers)} THEN 'marked'
-        WHEN {parse_text("cell", "bigint")} IS NOT NULL THEN 'whole'
-        WHEN {parse_text("cell", "double")} IS NOT NULL THEN 'decimal'
+        WHEN NOT contains(cell, '.') AND {parse_text("cell", "bigint")} IS NOT NULL THEN 'whole'
+        WHEN {spells("cell", "double")} THEN 'decimal'
         ELSE 'other' END"""
     row = f"CAST(array({', '.join(map(quoted, df.columns))}) AS array<string>)"
-    names = f"CAST(array({', '.join(map(text_literal, df.columns))}) AS array<string>)"
+    names = f"CAST({literal_array(df.columns)} AS array<string>)"
     cells = df.selectExpr(f"posexplode({row}) AS (position, cell)")
     # One cell of no kind per column keeps every column in the census of an empty table.
     padding = df.sparkSession.range(0, len(df.columns), 1, 1).selectExpr("int(id)", "NULL")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tractwise.functions.cells import nan_as_null
 from tractwise.functions.schema import (
     columns_except,
+    literal,
     numeric_columns,
     quoted,
     require_columns,
-    text_literal,
 )
 
 
@@ -64,7 +64,7 @@ def cell_values(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def cell(name: str, data_type: str) -> str:
         number, text = (quoted(name), "NULL") if name in numeric else ("NULL", quoted(name))
-        about = f"{text_literal(name)}, {text_literal(data_type)}"
+        about = f"{literal(name)}, {literal(data_type)}"
         return f"struct({about}, double({number}), string({text}))"
 
     cells = ", ".join(cell(*column) for column in df.drop(*keys).dtypes)

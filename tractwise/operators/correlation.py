@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractwise.functions.cells import is_finite
-from tractwise.functions.schema import numeric_columns, quoted, require_columns, text_literal
+from tractwise.functions.schema import literal_array, numeric_columns, quoted, require_columns
 from tractwise.operators.ranking import rank_report
 from tractwise.operators.reduction import reduce_batches
 from tractwise.runtime import literal_table
@@ -138,12 +138,11 @@ def target_moments(df: DataFrame, target: str, exclude: Sequence[str] = ()) -> D
     for side in "xy":
         aggregates += [f"{kind}({side}) AS {kind}_{side}" for kind in ("min", "max", "mean")]
         aggregates.append(f"var_pop({side}) * count(x) AS s{side}{side}")
-    feature = f"array({', '.join(map(text_literal, names))})[position] AS feature"
     return (
         pairs.union(padding)
         .groupBy("position")
         .agg(*map(F.expr, aggregates))
-        .selectExpr(feature, "* EXCEPT (position)")
+        .selectExpr(f"{literal_array(names)}[position] AS feature", "* EXCEPT (position)")
         .withColumn("r", _pearson())
     )
 

@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.cells import is_finite
-from tractwise.functions.schema import numeric_columns, quoted, require_columns, text_literal
+from tractwise.functions.schema import (
+    literal,
+    literal_array,
+    numeric_columns,
+    quoted,
+    require_columns,
+)
 from tractwise.runtime import materialize
 
 
@@ -79,10 +85,9 @@ def feature_columns(examples: DataFrame) -> DataFrame:
 
 def feature_values(examples: DataFrame) -> DataFrame:
     """One row per example and feature, with ``feature``, ``feature_no`` (from 1) and ``value``."""
-    names = ", ".join(map(text_literal, feature_names(examples)))
     return examples.selectExpr("*", "posexplode(features) AS (position, value)").selectExpr(
         "* EXCEPT (features, position, value)",
-        f"array({names})[position] AS feature",
+        f"{literal_array(feature_names(examples))}[position] AS feature",
         "position + 1 AS feature_no",
         "value",
     )
@@ -101,7 +106,7 @@ def standardize(examples: DataFrame, fit_on: DataFrame | None = None) -> DataFra
         .agg(F.avg("value"), F.stddev_pop("value"), F.min("value") < F.max("value"))
     )
     scores = {
-        position: f"(features[{position}] - double('{mean!r}')) / double('{deviation!r}')"
+        position: f"(features[{position}] - {literal(mean)}) / {literal(deviation)}"
         for position, mean, deviation, varies in moments.collect()
         if varies and deviation > 0
     }

@@ -72,6 +72,14 @@ def lookup(
     return _join_lanes(*_deal_out(rows, table, on, "_left_lane", rows_per_lane), on, how)
 
 
+def semi_join(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows whose key is in a stored table of ``keys``, which is broadcast if measured small."""
+    keys = keys.select(quoted(on))
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), on, "left_semi")
+    return lookup(rows, keys, on, "left_semi")
+
+
 def inner_join(
     left: DataFrame,
     right: DataFrame,

@@ -14,19 +14,18 @@ independent features that nearly every cell is within reach.
 """
 
 import math
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from tractwise.functions.arrays import as_matrix
 from tractwise.functions.schema import columns_except, quoted, require_columns
-from tractwise.operators.cells import Cells, Shortlist, scale_reach
 from tractwise.operators.splits import draw_sample
+from tractwise.operators.voronoi import Cells, Shortlist, scale_reach
 from tractwise.runtime import literal_table, materialize, ship_package
 
 # Feature values on either side of one block (32 MB), and in the sample behind the centres (128 MB).
@@ -41,41 +40,20 @@ SAMPLE_ROWS_PER_CELL = 32
 TRIAL_REACHES = (0.0, 0.05, 0.1, 0.15, 0.2, 0.3, 0.45, 0.7, 1.0)
 TRIAL_QUERIES = 256
 
+_VISITS_PER_TASK = 250_000
+_HIT_COLUMNS = ("neighbour", "neighbour_label")
+
 
 class TooFewExamplesError(ValueError):
     """There are fewer training examples than neighbours asked for."""
 
 
-def _lists(owners: np.ndarray, values: pa.Array, count: int) -> pa.ListArray:
-    offsets = np.searchsorted(owners, np.arange(count + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, values)
-
-
-def _search_block(
-    queries: pa.Table, points: pa.Table, *, k: int, cells: Cells | None, output: list[str]
-) -> pa.Table:
-    """Give the queries their ``_hits`` in this block and, given ``cells``, where to go next."""
-    points = points.sort_by("neighbour")
-    vectors = as_matrix(queries["features"], allow_infinite=True)
-    reach = queries["_reach"].to_numpy()
-    folds = None
-    if "_fold" in points.column_names:
-        folds = (queries["fold"].to_numpy(), points["_fold"].to_numpy())
-    found = Shortlist(vectors, as_matrix(points["_point"]), k, queries["_radius"].to_numpy(), folds)
-    found.search(reach)
-
-    hits = {
-        name: points[name].take(found.point).combine_chunks()
-        for name in ("neighbour", "neighbour_label")
-    }
-    hits = pa.StructArray.from_arrays([*hits.values(), found.distance], [*hits, "distance"])
-    columns = dict(zip(queries.column_names, queries.columns))
-    columns |= {"_hits": _lists(found.query, hits, len(vectors)), "_radius": found.radius}
-    if cells is not None:
-        home = queries["_cell"].to_numpy()
-        query, cell = cells.within_reach(vectors, home, scale_reach(found.radius, reach))
-        columns["_onward"] = _lists(query, pa.array(cell), len(vectors))
-    return pa.table({name: columns[name] for name in output})
+def knn_join(
+    queries: DataFrame, train: DataFrame, k: int, recall: float | None = None
+) -> DataFrame:
+    """The k nearest training rows of every query: all of them, or about the share ``recall``."""
+    index = NeighbourIndex(train, k)
+    return index.search(queries, 1.0 if recall is None else index.reach_for_recall(queries, recall))
 
 
 class NeighbourIndex:
@@ -98,9 +76,8 @@ class NeighbourIndex:
         block_rows = block_rows or max(2, BLOCK_VALUES // max(width, 2 * k, 32))
         # Locating a row costs as much as there are cells, and searching one as much as it has rows.
         cell_rows = min(math.ceil(12 * math.sqrt(total)), block_rows // 2)
-        self._lane_rows = min(2 * cell_rows, block_rows)
-        self._task_rows = 4 * block_rows
-        self._cells = self._lay_out(train, total, width, math.ceil(total / cell_rows))
+        self._lane_rows = 2 * cell_rows
+        self._cells = _lay_out(train, total, width, math.ceil(total / cell_rows))
 
         self._points = materialize(
             self._without_surplus_copies(train).select(
@@ -108,7 +85,7 @@ class NeighbourIndex:
                 F.col("label").alias("neighbour_label"),
                 F.col("features").alias("_point"),
                 *(F.col(fold).alias("_fold") for fold in self._fold),
-                self._home_cell(),
+                _home_cell(self._cells),
             )
         )
         sizes = self._points.groupBy("_cell").count().collect()
@@ -124,21 +101,21 @@ class NeighbourIndex:
         require_columns(queries, ["name", "features", *self._fold], "The query table")
         carried = [quoted(name) for name in columns_except(queries, "features")]
         state = {"_reach": F.lit(reach).cast("double"), "_radius": F.lit(math.inf)}
-        located = materialize(queries.withColumns(state).select("*", self._home_cell()))
-        at_home = self._visit(located, [*carried, "features", *state, "_cell"], first=True)
+        travelling = [*carried, "features", *state]
+
+        located = materialize(queries.withColumns(state).select("*", _home_cell(self._cells)))
+        at_home = self._visit(located, [*travelling, "_cell"], first=True)
 
         # The first visit saw one shard only, so a home cell with more of them is visited again.
-        sharded = F.col("_cell").isin([cell for cell, n in self._shards.items() if n > 1])
-        stops = F.when(sharded, F.array_append("_onward", F.col("_cell"))).otherwise(F.col("_onward"))
-        onward = at_home.select(
-            *carried, "features", *state, F.col("_cell").alias("_home"), F.explode(stops).alias("_cell")
-        )
-        elsewhere = self._visit(onward, carried, first=False)
+        sharded = F.col("_cell").isin([cell for cell, count in self._shards.items() if count > 1])
+        stops = F.when(sharded, F.expr("array_append(_onward, _cell)")).otherwise(F.col("_onward"))
+        route = (F.col("_cell").alias("_home"), F.explode(stops).alias("_cell"))
+        elsewhere = self._visit(at_home.select(*travelling, *route), carried, first=False)
 
+        hits = at_home.select(*carried, "_hits").unionByName(elsewhere)
         nearest_first = Window.partitionBy(*carried).orderBy("distance", "neighbour")
         return (
-            at_home.select(*carried, "_hits")
-            .unionByName(elsewhere)
+            hits.repartition(max(1, hits.rdd.getNumPartitions() // 2), "name")
             .select(*carried, F.inline("_hits"))
             .withColumn("rank", F.row_number().over(nearest_first))
             .filter(F.col("rank") <= self.k)
@@ -166,9 +143,8 @@ class NeighbourIndex:
 
     def _measure(self, train: DataFrame) -> tuple[int, int]:
         """The numbers of rows and features, after checking that every query can get k rows."""
-        folds = train.groupBy(*self._fold).agg(
-            F.expr("count(*) AS size"), F.expr("max(size(features)) AS width")
-        ).collect()
+        figures = (F.expr("count(*) AS size"), F.expr("max(size(features)) AS width"))
+        folds = train.groupBy(*self._fold).agg(*figures).collect()
         sizes = sorted(fold.size for fold in folds)
         available = sum(sizes[:-1] if self._fold else sizes)
         if available < self.k:
@@ -177,76 +153,105 @@ class NeighbourIndex:
             )
         return sum(sizes), folds[0].width
 
-    @staticmethod
-    def _lay_out(train: DataFrame, total: int, width: int, wanted: int) -> Cells:
-        affordable = max(1, SAMPLE_VALUES // (width * SAMPLE_ROWS_PER_CELL))
-        count = min(wanted, affordable, MAX_CELLS)
-        sample = draw_sample(train.select("name", "features"), count * SAMPLE_ROWS_PER_CELL, total)
-        return Cells.around(as_matrix(sample.toArrow()["features"]), count)
-
     def _without_surplus_copies(self, train: DataFrame) -> DataFrame:
-        """Of identical rows only the k smallest names can win. Spark trims them before shuffling."""
+        """Of identical rows only the k smallest names can win; Spark trims before shuffling."""
         copies = Window.partitionBy(F.xxhash64("features"), "features", *self._fold).orderBy("name")
         numbered = train.withColumn("_copy", F.row_number().over(copies))
         return numbered.filter(F.col("_copy") <= self.k)
 
-    def _home_cell(self) -> Column:
-        cells = self._cells
+    def _visit(self, visits: DataFrame, keep: list[str], first: bool) -> DataFrame:
+        """Search the ``_cell`` of each visit: its first shard, or else all shards still unseen."""
+        blocks = _Blocks(visits, self._shards, self._lane_rows, first)
+        hit = StructType([self._points.schema[name] for name in _HIT_COLUMNS])
+        schema = StructType(list(visits.select(*keep).schema))
+        schema.add("_hits", ArrayType(hit.add("distance", DoubleType()).toNullable()))
+        if first:
+            schema.add("_onward", ArrayType(IntegerType()))
+        cells = self._cells if first else None
+        search = partial(_search_block, k=self.k, cells=cells, output=schema.names)
+        paired = blocks.of_visits(visits).cogroup(blocks.of_points(self._points))
+        found = paired.applyInArrow(search, schema)
+        return materialize(found if first else found.filter("size(_hits) > 0"))
 
-        @F.arrow_udf("int")
-        def locate(vectors: pa.Array) -> pa.Array:
-            return pa.array(cells.locate(as_matrix(vectors, allow_infinite=True)))
 
-        return locate("features").alias("_cell")
+class _Blocks:
+    """Cuts the work into blocks: one shard of a cell's rows with one lane of its visits."""
 
-    def _visit(self, visits: DataFrame, keep: list[str], first: bool) -> DataFrame:
-        """Search the ``_cell`` of each visit: its first shard, or else all that are still unseen."""
-        spark = visits.sparkSession
-        plan, blocks, work = [], 0, 0
+    def __init__(self, visits: DataFrame, shards: dict[int, int], lane_rows: int, first: bool):
+        self._first = first
+        layout, blocks, work = [], 0, 0
         for cell, load in sorted(visits.groupBy("_cell").count().collect()):
-            shards, lanes = self._shards.get(cell, 1), math.ceil(load / self._lane_rows)
-            plan.append((cell, shards, lanes, blocks))
-            blocks += lanes * (1 if first else shards)
-            work += load * (1 if first else shards)
-        plan = F.broadcast(literal_table(spark, plan, "_cell int, _shards int, _lanes int, _base long"))
-        tasks = max(1, min(blocks, max(spark.sparkContext.defaultParallelism, work // self._task_rows)))
-
-        def in_blocks(side: DataFrame, shard: str, lane: str, wanted: str):
-            return (
-                side.join(plan, "_cell")
-                .selectExpr("*", f"{shard} AS _shard", f"{lane} AS _lane")
-                .filter(wanted)
-                .selectExpr(*map(quoted, side.columns), "_base + _shard * _lanes + _lane AS _block")
-                .withColumn("_task", F.expr(f"int(_block % {tasks})"))
-                .repartitionById(tasks, "_task")
-                .groupBy("_task", "_block")
-            )
-
-        shard = "0" if first else "explode(sequence(0, _shards - 1))"
-        unseen = "true" if first else "_shard > 0 OR _cell != _home"
-        queries = in_blocks(visits, shard, "pmod(xxhash64(name), _lanes)", unseen)
-        points = in_blocks(
-            self._points,
-            "pmod(xxhash64(neighbour), _shards)",
-            "explode(sequence(0, _lanes - 1))",
-            "_shard = 0" if first else "true",
+            lanes, searched = math.ceil(load / lane_rows), 1 if first else shards.get(cell, 1)
+            layout.append((cell, shards.get(cell, 1), lanes, blocks))
+            blocks, work = blocks + lanes * searched, work + load * searched
+        spark, schema = visits.sparkSession, "_cell int, _shards int, _lanes int, _base bigint"
+        self._layout = F.broadcast(literal_table(spark, layout, schema))
+        wanted = max(spark.sparkContext.defaultParallelism, work // _VISITS_PER_TASK)
+        self._tasks = max(1, min(blocks, wanted))
+
+    def of_visits(self, visits: DataFrame) -> GroupedData:
+        """Each visit takes one lane, to every shard that it has to see."""
+        shard = "0" if self._first else "explode(sequence(0, _shards - 1))"
+        unseen = "true" if self._first else "_shard > 0 OR _cell != _home"
+        return self._group(visits, shard, "pmod(xxhash64(name), _lanes)", unseen)
+
+    def of_points(self, points: DataFrame) -> GroupedData:
+        """Each training row belongs to one shard, which is copied to every lane."""
+        needed = "_shard = 0" if self._first else "true"
+        lane = "explode(sequence(0, _lanes - 1))"
+        return self._group(points, "pmod(xxhash64(neighbour), _shards)", lane, needed)
+
+    def _group(self, side: DataFrame, shard: str, lane: str, wanted: str) -> GroupedData:
+        return (
+            side.join(self._layout, "_cell")
+            .selectExpr("*", f"{shard} AS _shard", f"{lane} AS _lane")
+            .filter(wanted)
+            .selectExpr(*map(quoted, side.columns), "_base + _shard * _lanes + _lane AS _block")
+            .withColumn("_task", F.expr(f"int(_block % {self._tasks})"))
+            .repartitionById(self._tasks, "_task")
+            .groupBy("_task", "_block")
         )
-        search, schema = self._block_search(visits.select(*keep).schema, first)
-        found = queries.cogroup(points).applyInArrow(search, schema)
-        return materialize(found if first else found.filter("size(_hits) > 0"))
 
-    def _block_search(self, kept: StructType, first: bool) -> tuple[Callable, StructType]:
-        hit = StructType()
-        for name in ("neighbour", "neighbour_label"):
-            hit.add(name, self._points.schema[name].dataType)
-        schema = StructType(list(kept)).add("_hits", ArrayType(hit.add("distance", DoubleType())))
-        if first:
-            schema.add("_onward", ArrayType(IntegerType()))
-        cells = self._cells if first else None
-        return partial(_search_block, k=self.k, cells=cells, output=schema.names), schema
 
+def _lay_out(train: DataFrame, total: int, width: int, wanted: int) -> Cells:
+    affordable = max(1, SAMPLE_VALUES // (width * SAMPLE_ROWS_PER_CELL))
+    count = min(wanted, affordable, MAX_CELLS)
+    sample = draw_sample(train.select("name", "features"), count * SAMPLE_ROWS_PER_CELL, total)
+    return Cells.around(as_matrix(sample.toArrow()["features"]), count)
 
-def knn_join(queries: DataFrame, train: DataFrame, k: int, recall: float | None = None) -> DataFrame:
-    """The k nearest training rows of every query: exactly, or about the share ``recall`` of them."""
-    index = NeighbourIndex(train, k)
-    return index.search(queries, 1.0 if recall is None else index.reach_for_recall(queries, recall))
+
+def _home_cell(cells: Cells) -> Column:
+    @F.arrow_udf("int")
+    def locate(vectors: pa.Array) -> pa.Array:
+        return pa.array(cells.locate(as_matrix(vectors, allow_infinite=True)))
+
+    return locate("features").alias("_cell")
+
+
+def _lists(owners: np.ndarray, values: pa.Array, count: int) -> pa.ListArray:
+    offsets = np.searchsorted(owners, np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)
+
+
+def _search_block(
+    queries: pa.Table, points: pa.Table, *, k: int, cells: Cells | None, output: list[str]
+) -> pa.Table:
+    """Give the queries their ``_hits`` in this block and, given ``cells``, where to go next."""
+    points = points.sort_by("neighbour")
+    vectors = as_matrix(queries["features"], allow_infinite=True)
+    radius, reach = queries["_radius"].to_numpy(), queries["_reach"].to_numpy()
+    folds = None
+    if "_fold" in points.column_names:
+        folds = (queries["fold"].to_numpy(), points["_fold"].to_numpy())
+    found = Shortlist(vectors, as_matrix(points["_point"]), k, radius, folds)
+    found.search(reach)
+
+    fields = [points[name].take(found.point).combine_chunks() for name in _HIT_COLUMNS]
+    hits = pa.StructArray.from_arrays([*fields, found.distance], [*_HIT_COLUMNS, "distance"])
+    columns = dict(zip(queries.column_names, queries.columns))
+    columns |= {"_hits": _lists(found.query, hits, len(vectors)), "_radius": found.radius}
+    if cells is not None:
+        home = queries["_cell"].to_numpy()
+        query, cell = cells.within_reach(vectors, home, scale_reach(found.radius, reach))
+        columns["_onward"] = _lists(query, pa.array(cell), len(vectors))
+    return pa.table({name: columns[name] for name in output})

@@ -21,12 +21,10 @@ from tractwise.operators.joins import join_all
 from tractwise.plans.preparation import by_name, label_rates, prune_rates, state_rollup, state_rows
 from tractwise.runtime import concurrently, materialize
 from tractwise.sources import csv_files, workbooks
+from tractwise.sources.csv_files import ORIGIN
 from tractwise.sources.files import read_delivery
 from tractwise.sources.tables import save_table
 
-# Where a CSV record came from.
-ORIGIN = ("file_name", "record_no")
-
 
 def _save_with_quarantine(rows: DataFrame, rejected: DataFrame, output: str, name: str) -> DataFrame:
     saved, _ = concurrently(

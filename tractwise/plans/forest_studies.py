@@ -35,7 +35,9 @@ def judge_forest(examples: DataFrame, output: str) -> tuple[DataFrame, DataFrame
     model = FOREST.fit(train)
     top = leading(model.importances(examples.sparkSession))
     top = top.select("rank", "feature", "importance", "in_top_five")
-    return evaluate(model.score(test)), save_table(top, f"{output}/top_importances")
+    # Without the checkpoint, Spark would send the trees along with every stage of the evaluation.
+    scores = materialize(model.score(test))
+    return evaluate(scores), save_table(top, f"{output}/top_importances")
 
 
 def forest_study(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -21,22 +21,23 @@ from tractwise.operators.features import feature_table
 from tractwise.operators.joins import join_all
 from tractwise.operators.summaries import summarize
 from tractwise.runtime import concurrently
-from tractwise.sources.tables import read_table, save_table
+from tractwise.sources.formats import read_source
+from tractwise.sources.tables import save_table
 
 
 def read_tracts(spark: SparkSession, source: str) -> DataFrame:
     """The published tract table."""
-    return read_table(spark, source, "food_access", ("state", *MEASURES))
+    return read_source(spark, source, "food_access", ("state", *MEASURES))
 
 
 def read_profile(spark: SparkSession, source: str) -> DataFrame:
     """The education profile: all text, one row per state and one row of descriptions."""
-    return read_table(spark, source, "education_profile", PROFILE_KEYS)
+    return read_source(spark, source, "education_profile", PROFILE_KEYS, typed=False)
 
 
 def read_rates(spark: SparkSession, source: str) -> DataFrame:
     """The obesity rate of each state."""
-    return read_table(spark, source, "obesity_rates", ("name", "obesity"))
+    return read_source(spark, source, "obesity_rates", ("name", "obesity"))
 
 
 @dataclass(frozen=True)

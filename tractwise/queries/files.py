@@ -7,6 +7,7 @@ from tractwise.operators.columns import cell_values
 from tractwise.plans import deliveries
 from tractwise.plans.preparation import merged_overview, read_tracts, state_rollup
 from tractwise.runtime import scratch_folder
+from tractwise.sources.csv_files import ORIGIN
 from tractwise.sources.files import read_delivery
 from tractwise.sources.tables import save_csv, save_table
 
@@ -15,7 +16,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the profile files into one typed table, and show each of its cells."""
     files = read_delivery(spark, data_dir, "profile_files")
     saved = deliveries.load_profile_files(files, scratch_folder(spark))
-    return cell_values(saved, deliveries.ORIGIN).drop("data_type")
+    return cell_values(saved, ORIGIN).drop("data_type")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,24 +5,28 @@ also numbers the records and checks headers and field counts, so that everything
 can be accounted for. Spark's CSV reader reports none of these. All parsing stays in the JVM.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.cells import is_missing_text, parse_text
-from tractwise.functions.schema import quoted, text_literal
+from tractwise.functions.schema import quoted
 from tractwise.operators.census import infer_types, parse_columns
-from tractwise.sources.files import spread_files
+from tractwise.sources.files import decoding_tasks, even_out
+
+# Where a record came from.
+ORIGIN = ("file_name", "record_no")
 
 # A field is an optional quoted part followed by plain text. Possessive quantifiers keep matching
 # linear and free of recursion, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_RECORD = rf"\G(?:{_BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _FIELD_AFTER_COMMA = rf",({_FIELD})"
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?+(.*+)'
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
 def read_csv(
@@ -56,6 +60,12 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
 
 
+def _is_header(record: Column, header: Sequence[str]) -> Column:
+    names = "\n".join(map(re.escape, header))
+    fields = _fields(record)
+    return (F.size(fields) == len(header)) & F.array_join(fields, "\n").rlike(rf"(?iu)\A{names}\z")
+
+
 def split_records(files: DataFrame, header: Sequence[str]) -> DataFrame:
     """One row per record: ``file_name``, ``record_no`` (from 1), ``fields`` and ``problem``.
 
@@ -63,25 +73,23 @@ def split_records(files: DataFrame, header: Sequence[str]) -> DataFrame:
     whose header in lower case is not ``header``, gives a single row with a problem and no number.
     Byte-order marks and empty lines are ignored, and lines may end in LF or CRLF.
     """
-    text = F.regexp_replace(F.col("content").cast("string"), _BYTE_ORDER_MARK, "")
-    found_header = F.transform(_fields(F.get("records", 0)), F.lower)
-    expected_header = F.expr(f"array({', '.join(map(text_literal, header))})")
-    file_problem = (
-        F.when(F.get("records", 0).isNull(), "empty file")
-        .when(found_header != expected_header, "unexpected header")
-    )
-    readable = F.col("file_problem").isNull()
+    files = files.select("file_name", "content")
+    text, first = F.col("content").cast("string"), F.get("records", 0)
+    file_problem = F.when(first.isNull(), "empty file")
+    file_problem = file_problem.when(~_is_header(first, header), "unexpected header")
     body = F.expr("if(file_problem IS NULL, slice(records, 2, size(records)), array(NULL))")
-    too_long = F.when(F.size("fields") > len(header), "too many fields")
-    return (
-        spread_files(files.select("file_name", "content"))
-        .select("file_name", F.regexp_extract_all(text, F.lit(_RECORD)).alias("records"))
+    records = (
+        files.select("file_name", F.regexp_extract_all(text, F.lit(_RECORD)).alias("records"))
         .withColumn("file_problem", file_problem)
         .select("file_name", "file_problem", F.posexplode(body).alias("position", "record"))
+    )
+    too_long = F.when(F.size("fields") > len(header), "too many fields")
+    return (
+        even_out(records, "position", decoding_tasks(files))
         .withColumn("fields", _fields(F.col("record")))
         .select(
             "file_name",
-            F.when(readable, F.col("position").cast("bigint") + 1).alias("record_no"),
+            F.expr("if(file_problem IS NULL, position + 1L, NULL) AS record_no"),
             "fields",
             F.coalesce("file_problem", too_long).alias("problem"),
         )
@@ -102,7 +110,7 @@ def check_types(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def accepted_records(records: DataFrame, header: Sequence[str]) -> DataFrame:
     """The records without a problem, with one text column per header name, padded with nulls."""
     cells = [f"get(fields, {position}) AS {quoted(name)}" for position, name in enumerate(header)]
-    return records.filter("problem IS NULL").selectExpr("file_name", "record_no", *cells)
+    return records.filter("problem IS NULL").selectExpr(*ORIGIN, *cells)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Delivered files as a table with one row per file: ``file_name``, ``received_at``, ``content``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tractwise.sources import filesystem
 from tractwise.sources.tables import read_table
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_RUN_LENGTH = 256
 
 
 def read_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
@@ -30,12 +32,11 @@ def read_delivery(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_folder(spark, f"{folder}/{name}")
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Deal files out to all cores if the scan alone would not keep them busy.
+def decoding_tasks(files: DataFrame) -> int:
+    """At least one task per core, since stored size says little about the work of decoding."""
+    return max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
 
-    Scans are split by stored size, which says little about the work of decoding a file.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() > cores:
-        return files
-    return files.repartition(cores, "file_name")
+
+def even_out(rows: DataFrame, number: str, tasks: int) -> DataFrame:
+    """Deal the rows of files out in short runs, so that a huge file does not stay in one task."""
+    return rows.repartition(tasks, "file_name", F.floor(F.col(number) / _RUN_LENGTH))

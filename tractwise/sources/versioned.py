@@ -6,8 +6,9 @@ ever removed; ``superseded`` names the folders that a retention job may expire.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from enum import StrEnum, auto
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,14 +16,21 @@ from pyspark.sql import functions as F
 
 from tractwise.sources import filesystem
 
-# After this many upserts the next one rewrites the table, so that reading stays cheap.
+# Beyond this many, upserts are combined so that reading stays cheap.
 MAX_PENDING_UPSERTS = 16
 
 
+class _Kind(StrEnum):
+    REPLACE = auto()
+    APPEND = auto()
+    UPSERT = auto()
+    COMBINED = auto()
+
+
 class _Step(NamedTuple):
     version: int
-    kind: str
-    folder: str
+    kind: _Kind
+    name: str
 
 
 @dataclass(frozen=True)
@@ -41,24 +49,29 @@ class VersionedTable:
         """Whether any step is complete; with ``before``, any step with a smaller version."""
         return bool(self._steps(before))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows or, with ``before``, the rows as that version found them."""
-        steps = self._live_steps(before)
-        if not steps:
+    def read(
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows or, with ``before``, the rows as that version found them.
+
+        ``narrow`` picks rows by key ahead of the merge, so that the others are never shuffled.
+        """
+        base, upserts = self._live_steps(before)
+        if not base:
             raise FileNotFoundError(f"Nothing has been saved at {self.path} yet")
-        whole = self._load([step for step in steps if step.kind != "upsert"])
-        upserts = [step for step in steps if step.kind == "upsert"]
-        return self._apply(whole, self._load(upserts)) if upserts else whole
+        narrow = narrow or (lambda rows: rows)
+        rows = narrow(self._load(base))
+        return self._apply(rows, narrow(self._load(upserts))) if upserts else rows
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table's whole contents."""
-        self._commit(rows, "replace", self._or_next(version))
+        self._commit(rows, _Kind.REPLACE, self._or_next(version))
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to a table without a key."""
         if self.key:
             raise ValueError("A table with a key takes upserts, not appends")
-        self._commit(rows, "append", self._or_next(version))
+        self._commit(rows, _Kind.APPEND, self._or_next(version))
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, delete: Column | None = None
@@ -69,60 +82,86 @@ class VersionedTable:
         version = self._or_next(version)
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
         changes = rows.withColumns({"_version": F.lit(version).cast("bigint"), "_deleted": deleted})
-        pending = len(self._live_steps(version))
-        if pending == 0:
+        base, upserts = self._live_steps(version)
+        if not base:
             self.replace(rows.filter(~deleted), version)
-        elif pending > MAX_PENDING_UPSERTS:
-            # The changes are used twice, so they are written first.
-            saved = self._load([self._write(changes, "upsert", version)])
-            self.replace(self._apply(self.read(version), saved), version)
+        elif len(upserts) < MAX_PENDING_UPSERTS:
+            self._commit(changes, _Kind.UPSERT, version)
         else:
-            self._commit(changes, "upsert", version)
+            self._combine(base, [*upserts, self._write(changes, _Kind.UPSERT, version)], version)
 
     def superseded(self) -> list[str]:
         """Folders that neither a reader nor a repeat of the latest step can need any more."""
-        needed = self._live_steps(before=self._or_next(None) - 1)
-        oldest = needed[0].version if needed else 0
-        names = filesystem.list_names(self.spark, f"{self.path}/data")
-        return [step.folder for step in map(self._step, names) if step.version < oldest]
+        latest = self._or_next(None) - 1
+        base, upserts = self._live_steps(before=latest)
+        unneeded = set(self._steps(latest, folder="data")).difference(base, upserts)
+        return [self._folder(step) for step in sorted(unneeded)]
+
+    def _combine(self, base: list[_Step], upserts: list[_Step], version: int) -> None:
+        """Merge upserts into one step. The base is rewritten only once they have outgrown it."""
+        changes = self._load(upserts)
+        if self._size(upserts) < self._size(base):
+            self._commit(self._latest(changes), _Kind.COMBINED, version)
+        else:
+            self.replace(self._apply(self._load(base), changes), version)
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    def _latest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        latest = changes.withColumn("_age", F.row_number().over(newest_first))
+        numbered = changes.withColumn("_age", F.row_number().over(newest_first))
+        return numbered.filter("_age = 1").drop("_age")
+
+    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        # Both sides are plain scans, so adaptive execution can split a key with very many rows.
         kept = rows.join(changes.select(*self.key), list(self.key), "left_anti")
-        added = latest.filter("_age = 1 AND NOT _deleted").drop("_age", "_version", "_deleted")
+        added = self._latest(changes).filter("NOT _deleted").drop("_version", "_deleted")
         return added.unionByName(kept)
 
-    def _step(self, name: str) -> _Step:
-        version, kind, _ = name.split("-")
-        return _Step(int(version), kind, f"{self.path}/data/{name}")
-
-    def _steps(self, before: int | None = None) -> list[_Step]:
-        steps = map(self._step, filesystem.list_names(self.spark, f"{self.path}/complete"))
-        return [step for step in steps if before is None or step.version < before]
-
-    def _live_steps(self, before: int | None) -> list[_Step]:
-        steps = self._steps(before)
-        start = max((at for at, step in enumerate(steps) if step.kind == "replace"), default=0)
-        return steps[start:]
+    def _steps(self, before: int | None = None, folder: str = "complete") -> list[_Step]:
+        steps = []
+        for name in filesystem.list_names(self.spark, f"{self.path}/{folder}"):
+            version, kind, _ = name.split("-")
+            if before is None or int(version) < before:
+                steps.append(_Step(int(version), _Kind(kind), name))
+        return steps
+
+    def _live_steps(self, before: int | None) -> tuple[list[_Step], list[_Step]]:
+        """The steps that hold whole rows, and the upserts on top of them."""
+        base, upserts = [], []
+        for step in self._steps(before):
+            match step.kind:
+                case _Kind.REPLACE:
+                    base, upserts = [step], []
+                case _Kind.APPEND:
+                    base.append(step)
+                case _Kind.UPSERT:
+                    upserts.append(step)
+                case _Kind.COMBINED:
+                    upserts = [step]
+        return base, upserts
 
     def _or_next(self, version: int | None) -> int:
         if version is not None:
             return version
         return max((step.version + 1 for step in self._steps()), default=0)
 
+    def _folder(self, step: _Step) -> str:
+        return f"{self.path}/data/{step.name}"
+
+    def _size(self, steps: list[_Step]) -> int:
+        return sum(filesystem.size(self.spark, self._folder(step)) for step in steps)
+
     def _load(self, steps: list[_Step]) -> DataFrame:
-        return self.spark.read.parquet(*(step.folder for step in steps))
+        return self.spark.read.parquet(*map(self._folder, steps))
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> _Step:
-        step = self._step(f"{version:012d}-{kind}-{uuid.uuid4().hex}")
-        rows.write.parquet(step.folder)
+    def _write(self, rows: DataFrame, kind: _Kind, version: int) -> _Step:
+        step = _Step(version, kind, f"{version:012d}-{kind}-{uuid.uuid4().hex}")
+        rows.write.parquet(self._folder(step))
         return step
 
-    def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
+    def _commit(self, rows: DataFrame, kind: _Kind, version: int) -> None:
         if any(step.version == version for step in self._steps()):
             # A repeated stream batch must still run, or Spark's own state would miss it.
             rows.write.format("noop").mode("append").save()
             return
-        name = self._write(rows, kind, version).folder.rpartition("/")[2]
-        filesystem.create_file(self.spark, f"{self.path}/complete/{name}")
+        step = self._write(rows, kind, version)
+        filesystem.create_file(self.spark, f"{self.path}/complete/{step.name}")

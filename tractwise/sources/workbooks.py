@@ -1,16 +1,22 @@
 """XLSX workbooks as one typed table. Executors unpack the files; Spark SQL types the cells."""
 
+import itertools
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tractwise.functions.cells import parse_text, parse_whole_value
 from tractwise.functions.schema import quoted
-from tractwise.runtime import ship_package
+from tractwise.operators.census import infer_types, parse_columns
+from tractwise.runtime import materialize, ship_package
 from tractwise.sources import xlsx
-from tractwise.sources.files import spread_files
+from tractwise.sources.files import decoding_tasks, even_out, read_folder
+
+# Where a sheet row came from.
+ORIGIN = ("file_name", "row_no")
 
 _DECODED = pa.schema(
     {
@@ -23,56 +29,105 @@ _DECODED = pa.schema(
 _BATCH_ROWS = 10_000
 
 
-def _cell_text(cell: xlsx.Cell | None, data_type: str) -> str | None:
-    if isinstance(cell, bool):
-        return "TRUE" if cell else "FALSE"
-    return None if data_type == "boolean" else cell
-
+def read_workbooks(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The first sheets of one workbook or of a folder of them. An unreadable one is an error.
 
-def _decode_file(file_name: str, content: bytes, types: Mapping[str, str]) -> list[tuple]:
-    """All rows of a workbook or, if any part of it is damaged, one row that says so."""
-    try:
-        rows = xlsx.first_sheet_rows(content)
-        _, header = next(rows, (1, {}))
-        found = {str(title).lower(): column for column, title in reversed(header.items())}
-        wanted = [(found.get(name.lower()), data_type) for name, data_type in types.items()]
-        return [
-            (file_name, row_no, [_cell_text(cells.get(at), kind) for at, kind in wanted], None)
-            for row_no, cells in rows
-        ]
-    except xlsx.UNREADABLE as error:
-        return [(file_name, None, None, f"{type(error).__name__}: {error}")]
+    Without declared ``types``, the columns are those of the first file's header, in lower case.
+    Their types are inferred from all cells, unless ``types`` is empty, which leaves them text.
+    """
+    files = read_folder(spark, path)
+    declared = types or dict.fromkeys(_first_header(files), "string")
+    decoded = materialize(decode_workbooks(files, declared))
+    if unreadable := unreadable_workbooks(decoded).first():
+        raise ValueError(f"Cannot read the workbook {unreadable.file_name}: {unreadable.problem}")
+    rows = sheet_rows(decoded, declared).drop(*ORIGIN)
+    return parse_columns(rows, infer_types(rows)) if types is None else rows
 
 
 def decode_workbooks(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Unpack the first sheet of every file into ``file_name``, ``row_no``, ``cells``, ``problem``.
 
     ``cells`` follows the order of ``types``, whose names are looked up in each sheet's own header,
-    ignoring case. A task holds one sheet at a time, which the format limits to about a million rows.
+    ignoring case. A task holds one sheet at a time, which the format limits to a million rows.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
-                rows = _decode_file(name.as_py(), content.as_py(), types)
-                for start in range(0, len(rows), _BATCH_ROWS):
-                    columns = zip(*rows[start : start + _BATCH_ROWS])
-                    yield pa.record_batch(list(columns), schema=_DECODED)
+                yield from _decode_file(name.as_py(), content.as_py(), types)
 
     ship_package(files.sparkSession)
-    spread = spread_files(files.select("file_name", "content"))
-    return spread.mapInArrow(decode, from_arrow_schema(_DECODED))
+    files = files.select("file_name", "content")
+    tasks = decoding_tasks(files)
+    decoded = files.repartition(tasks, "file_name").mapInArrow(decode, from_arrow_schema(_DECODED))
+    return even_out(decoded, "row_no", tasks)
 
 
 def sheet_rows(decoded: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """The decoded rows with typed columns. A cell that does not fit its column is null."""
     columns = []
     for position, (name, data_type) in enumerate(types.items()):
-        parse = parse_whole_value if data_type in ("int", "bigint") else parse_text
-        columns.append(f"{parse(f'cells[{position}]', data_type)} AS {quoted(name)}")
-    return decoded.filter("problem IS NULL").selectExpr("file_name", "row_no", *columns)
+        if data_type in ("int", "bigint"):
+            value = f"try_cast(whole_values[{position}] AS {data_type})"
+        else:
+            value = parse_text(f"cells[{position}]", data_type)
+        columns.append(f"{value} AS {quoted(name)}")
+    # One loop over the cells: written out per column, the code would be too long for the JIT.
+    whole_values = F.expr(f"transform(cells, cell -> {parse_whole_value('cell')})")
+    rows = decoded.filter("problem IS NULL").withColumn("whole_values", whole_values)
+    return rows.selectExpr(*ORIGIN, *columns)
 
 
 def unreadable_workbooks(decoded: DataFrame) -> DataFrame:
     """The ``file_name`` and ``problem`` of every file that could not be decoded."""
     return decoded.filter("problem IS NOT NULL").select("file_name", "problem")
+
+
+def _first_header(files: DataFrame) -> list[str]:
+    @F.arrow_udf("array<string>")
+    def titles(contents: pa.Array) -> pa.Array:
+        headers = (_header(xlsx.first_sheet_rows(content.as_py())) for content in contents)
+        return pa.array(map(list, headers), pa.list_(pa.string()))
+
+    ship_package(files.sparkSession)
+    first = files.select(F.min("file_name")).first()[0]
+    if first is None:
+        raise ValueError("There is no workbook to take a header from")
+    return files.filter(F.col("file_name") == first).select(titles("content")).first()[0]
+
+
+def _header(rows: Iterator[xlsx.Row]) -> dict[str, int]:
+    """Take the first row, and give the column in which each of its titles first appears."""
+    _, cells = next(rows, (1, {}))
+    columns = {}
+    for column, title in cells.items():
+        if isinstance(title, str):
+            columns.setdefault(title.lower(), column)
+    return columns
+
+
+def _cell_text(cell: xlsx.Cell, data_type: str) -> str | None:
+    if isinstance(cell, bool):
+        return "TRUE" if cell else "FALSE"
+    return None if data_type == "boolean" else cell
+
+
+def _decode_file(name: str, content: bytes, types: Mapping[str, str]) -> list[pa.RecordBatch]:
+    """All rows of a workbook or, if any part of it is damaged, one row that says so."""
+    try:
+        rows = xlsx.first_sheet_rows(content)
+        header = _header(rows)
+        wanted = [(header.get(title.lower()), data_type) for title, data_type in types.items()]
+        records = (
+            (name, row_no, [_cell_text(cells.get(at), kind) for at, kind in wanted], None)
+            for row_no, cells in rows
+        )
+        return [
+            pa.record_batch(list(zip(*some)), schema=_DECODED)
+            for some in itertools.batched(records, _BATCH_ROWS)
+        ]
+    except xlsx.UNREADABLE as error:
+        problem = f"{type(error).__name__}: {error}"
+        return [pa.record_batch([[name], [None], [None], [problem]], schema=_DECODED)]

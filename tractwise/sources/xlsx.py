@@ -17,22 +17,21 @@ UNREADABLE = (
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
 
-# Text and numbers come as the text that is stored, truth values as bool.
-Cell = str | bool
+# Text and numbers come as the text that is stored, truth values as bool, and errors as None.
+Cell = str | bool | None
+Row = tuple[int, dict[int, Cell]]
 
 
-def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, Cell | None]]]:
-    """Yield the number and the cells, by column number, of each row that has any value.
-
-    An error cell such as ``#DIV/0!`` is there, but holds ``None``.
-    """
+def first_sheet_rows(content: bytes) -> Iterator[Row]:
+    """Yield the number and the cells, by column number, of each row that has any value."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         sheet, strings = _locate_parts(archive)
-        shared = [_text(item, ns) for item, ns in _elements(archive, strings, "si")] if strings else []
+        shared = [_text(*item) for item in _elements(archive, strings, "si")] if strings else []
         row_no = 0
         for row, ns in _elements(archive, sheet, "row"):
             row_no = int(row.get("r", row_no + 1))
@@ -84,7 +83,7 @@ def _column_no(letters: str) -> int:
     return functools.reduce(lambda number, letter: number * 26 + int(letter, 36) - 9, letters, 0)
 
 
-def _cells(row: Element, ns: str, shared: list[str]) -> dict[int, Cell | None]:
+def _cells(row: Element, ns: str, shared: list[str]) -> dict[int, Cell]:
     cells = {}
     column = 0
     for cell in row.findall(ns + "c"):

@@ -1,5 +1,8 @@
 """Reports that follow a stream: column quality, correlations and model metrics."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,6 +62,17 @@ class CorrelationMonitor(StreamJob):
         report.replace(moments, version)
 
 
+def _thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies within each Arrow batch, which a streaming de-duplication would all shuffle."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 class DailyMetrics(StreamJob):
     """Tracks each model's metrics per day of scoring. Each batch rewrites only the days it changes.
 
@@ -72,7 +86,7 @@ class DailyMetrics(StreamJob):
         entries = judged_rows(scores).selectExpr(
             "score_id", "model", "CAST(scored_at AS date) AS score_date", "label", "prediction"
         )
-        days = binary_metrics(entries.dropDuplicates(["score_id"]), self._DAY)
+        days = binary_metrics(_thin_copies(entries).dropDuplicates(["score_id"]), self._DAY)
         return self._run(days, self._table("metrics", self._DAY).upsert, mode="update")
 
     def result(self) -> DataFrame:

@@ -1,13 +1,17 @@
 """The state roll-up, kept current under new tracts or under corrections."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tractwise.domain import COUNTS, FLAGS
-from tractwise.operators.joins import fits_broadcast, lookup
+from tractwise.operators.joins import semi_join
+from tractwise.operators.revisions import latest_per_key
 from tractwise.operators.summaries import add_tallies, summarize, summarize_tallies, tally_entries
 from tractwise.plans.corrections import (
+    PRECEDENCE,
     TRACT_KEY,
     current_tracts,
     effective_revisions,
@@ -58,23 +62,20 @@ class RevisedRollup(StreamJob):
             self._tallies.replace(add_tallies(entries, _STATE), version=0)
 
     def _apply(self, revisions: DataFrame, version: int) -> None:
-        stored = self._tracts.read(before=version)
+        revisions = materialize(latest_per_key(revisions, TRACT_KEY, PRECEDENCE))
+        revised = partial(semi_join, keys=revisions, on=TRACT_KEY)
+        stored = materialize(self._tracts.read(version, narrow=revised))
         winners = materialize(effective_revisions(revisions, stored))
         concurrently(
             self.spark,
             lambda: self._tracts.upsert(winners, version),
-            lambda: self._adjust_tallies(stored, winners, version),
+            lambda: self._adjust_tallies(semi_join(stored, winners, TRACT_KEY), winners, version),
         )
 
-    def _adjust_tallies(self, stored: DataFrame, winners: DataFrame, version: int) -> None:
-        revised = winners.select(TRACT_KEY)
-        if fits_broadcast(revised):
-            outdated = stored.join(F.broadcast(revised), TRACT_KEY, "left_semi")
-        else:
-            outdated = lookup(stored, revised, TRACT_KEY, "left_semi")
+    def _adjust_tallies(self, outdated: DataFrame, winners: DataFrame, version: int) -> None:
         taken_out = tally_entries(current_tracts(outdated), _STATE, COUNTS, FLAGS, sign=-1)
         put_in = tally_entries(current_tracts(winners), _STATE, COUNTS, FLAGS)
-        differences = materialize(add_tallies(taken_out.union(put_in), _STATE))
-        before = self._tallies.read(before=version).join(differences, _STATE, "left_semi")
-        after = add_tallies(before.unionByName(differences), _STATE)
+        changes = materialize(add_tallies(taken_out.union(put_in), _STATE))
+        before = self._tallies.read(version, narrow=partial(semi_join, keys=changes, on="state"))
+        after = add_tallies(before.unionByName(changes), _STATE)
         self._tallies.upsert(after, version, delete=F.col("n_rows") == 0)
