@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
+from tractwise.operators.broadcasting import LIMIT_SETTING
 from tractwise.queries.inputs import load_examples
 from tractwise.session import build_session
 
@@ -28,6 +29,7 @@ def as_if_large(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
+        LIMIT_SETTING: "0",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)
@@ -36,6 +38,13 @@ def as_if_large(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Run a test as it is, and once more ``as_if_large``."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -113,9 +113,7 @@ def test_corrections_may_come_in_any_batches_and_again(spark, awkward_dir, sourc
     assert_matches_sql(table, cleaning_sql.UPSERT_TRACT_REVISIONS, awkward_dir)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_the_merged_table_follows_a_growing_log(spark, source, output, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr("tractwise.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
+def test_the_merged_table_follows_a_growing_log(spark, either_size, source, output):
     log = pq.read_table(source / "tract_revisions.parquet").sort_by("revised_at")
     for known in (log[:25], log, log):
         pq.write_table(known, source / "tract_revisions.parquet")

@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows
+from tests.helpers import plan_of, rows
 from tractwise.functions.schema import MissingColumnError
 from tractwise.operators import joins
+from tractwise.operators.broadcasting import fits_broadcast
 
 
 @pytest.fixture
@@ -27,31 +28,44 @@ def test_a_side_without_the_key_is_named(spark, lopsided):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lanes_do_not_change_a_lookup(spark, as_if_large, lopsided, how):
+def test_salts_do_not_change_a_lookup(spark, as_if_large, lopsided, how):
     table = spark.range(0, 400, 3).selectExpr("id AS key", "-id AS value")
-    found = joins.lookup(lopsided, table, "key", how, rows_per_lane=50)
+    found = joins.lookup(lopsided, table, "key", how, rows_per_salt=50)
     assert rows(found) == rows(lopsided.join(table, "key", how))
 
 
 def test_copies_of_one_row_are_joined_in_several_tasks(spark, as_if_large, lopsided):
-    found = joins.lookup(lopsided, spark.range(5).toDF("key"), "key", rows_per_lane=50)
+    found = joins.lookup(lopsided, spark.range(5).toDF("key"), "key", rows_per_salt=50)
     per_task = [size for _, size in rows(found.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 401 and max(per_task) <= 200
 
 
 def test_keys_may_be_hot_on_both_sides(spark, as_if_large, lopsided):
     other = spark.range(0, 90, 1, 4).selectExpr("if(id < 60, id % 2 * 3, id) AS key", "id")
-    joined = joins.inner_join(lopsided, other, "key", rows_per_lane=10)
+    joined = joins.inner_join(lopsided, other, "key", rows_per_salt=10)
     assert rows(joined) == rows(lopsided.join(other, "key"))
 
 
-def test_hot_keys_beyond_the_list_are_still_joined(spark, monkeypatch):
+def test_hot_keys_beyond_the_list_are_still_joined(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
     many = spark.range(0, 500, 1, 4).selectExpr("id % 5 AS key")
-    assert joins.lookup(many, many.distinct(), "key", rows_per_lane=10).count() == 500
+    assert joins.lookup(many, many.distinct(), "key", rows_per_salt=10).count() == 500
 
 
 def test_the_broadcast_check_counts_bytes(spark):
-    assert joins.fits_broadcast(spark.range(0).selectExpr("'x' AS name"))
-    assert joins.fits_broadcast(spark.range(100).selectExpr("'x' AS name"))
-    assert not joins.fits_broadcast(spark.range(100).selectExpr("repeat('x', 1000000) AS name"))
+    assert fits_broadcast(spark.range(0).selectExpr("'x' AS name"))
+    assert fits_broadcast(spark.range(100).selectExpr("'x' AS name"))
+    assert not fits_broadcast(spark.range(100).selectExpr("repeat('x', 1000000) AS name"))
+    assert not fits_broadcast(spark.range(100).selectExpr("array_repeat(id, 100000) AS numbers"))
+
+
+def test_a_lookup_in_a_small_table_shuffles_nothing(spark, lopsided):
+    found = joins.lookup(lopsided, spark.range(5).toDF("key"), "key")
+    assert "Exchange hashpartitioning" not in plan_of(found)
+
+
+def test_a_sample_is_enough_to_spot_a_hot_key(spark, as_if_large):
+    many = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    found = joins.lookup(many, spark.range(1).toDF("key"), "key", rows_per_salt=5_000)
+    per_task = [size for _, size in rows(found.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 30_000 and max(per_task) <= 15_000

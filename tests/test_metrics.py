@@ -108,7 +108,7 @@ def plain_sigmoid(labels, margins) -> tuple[float, float, float]:
     return slope, best_intercept(a) - slope * margins.mean(), np.mean(np.logaddexp(0, z) - target * z)
 
 
-def test_sigmoids_minimise_the_loss_on_awkward_margins(spark):
+def test_sigmoids_minimise_the_loss_on_awkward_margins(spark, either_size):
     draw = np.random.default_rng(2)
     labels = draw.integers(0, 2, 200)
     noisy = labels + draw.normal(size=200)
@@ -118,9 +118,12 @@ def test_sigmoids_minimise_the_loss_on_awkward_margins(spark):
         "reversed and shifted": (labels, 1000 - noisy / 100),
         "outlier": (labels, np.append(noisy[:-1], 3000)),
         "two rows": ([0, 1], [0.0, 1.0]),
+        "huge": (labels, noisy * 1e12),
+        "bunched and weak": (labels, 0.3 + draw.exponential(size=200) * 1e-6),
+        "many rows per bin": (np.tile(labels, 100), np.tile(labels, 100) + draw.normal(size=20_000)),
     }
     unfit = {"one class": ([1, 1], [0.0, 1.0]), "one margin": ([0, 1, 1], [2.0, 2.0, math.inf])}
-    fitted = fit_sigmoids(log_of(spark, groups | unfit, "margin"), ["model"], groups_at_once=3)
+    fitted = fit_sigmoids(log_of(spark, groups | unfit, "margin"), ["model"])
     found = {model: figures for model, _, *figures in rows(fitted)}
     assert found.keys() == groups.keys()
     for model, group in groups.items():

@@ -3,13 +3,21 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import arrays_of, assert_same_rows, examples_of, plan_of, rows
+from tests.helpers import (
+    arrays_of,
+    assert_matches_sql,
+    assert_same_rows,
+    examples_of,
+    plan_of,
+    rows,
+)
 from tractwise.models.knn import Knn
 from tractwise.operators.features import standardize
 from tractwise.operators.neighbours import NeighbourIndex, TooFewExamplesError, knn_join
+from tractwise.operators.neighbours.voronoi import PointSet, Shortlist
 from tractwise.operators.splits import train_test
-from tractwise.operators.voronoi import Shortlist
 from tractwise.queries import neighbours as queries
+from tractwise.queries.neighbours_sql import STANDALONE_KNN_STUDY
 
 SHAPES = {
     "cloud": lambda draw, n: draw.normal(size=(n, 6)),
@@ -18,6 +26,8 @@ SHAPES = {
     "all the same": lambda draw, n: np.ones((n, 2)),
     "heavy tail": lambda draw, n: np.exp(draw.normal(size=(n, 1)) * 6) * [1, 2] + draw.random((n, 2)),
     "tight clumps far out": lambda draw, n: draw.integers(1, 4, (n, 1)) * 1e9 + draw.random((n, 4)),
+    "beyond single precision": lambda draw, n: draw.normal(size=(n, 3)) * 1e30,
+    "below single precision": lambda draw, n: draw.normal(size=(n, 3)) * 1e-21,
 }
 
 
@@ -42,7 +52,7 @@ def listed(found):
 def test_a_block_search_equals_brute_force(shape, size, k, seed):
     draw = np.random.default_rng(seed)
     points, query_vectors = SHAPES[shape](draw, size), SHAPES[shape](draw, 50)
-    found = Shortlist(query_vectors, points, k, np.full(50, np.inf))
+    found = Shortlist(query_vectors, PointSet(points), k, np.full(50, np.inf))
     found.search(np.ones(50))
     expected = np.argsort(all_distances(query_vectors, points), axis=1, kind="stable")[:, :k]
     assert np.array_equal(found.point, expected.ravel())
@@ -58,8 +68,17 @@ def test_the_join_equals_brute_force(spark, as_if_large, shape):
     assert_same_rows(listed(found), brute_force(all_distances(query_vectors, points), 7))
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_the_broadcast_join_equals_brute_force(spark, shape):
+    draw = np.random.default_rng(8)
+    points, query_vectors = SHAPES[shape](draw, 900), SHAPES[shape](draw, 150)
+    query_vectors[0], query_vectors[1, 0] = -1e12, np.inf
+    found = knn_join(examples_of(spark, query_vectors), examples_of(spark, points), 7)
+    assert_same_rows(listed(found), brute_force(all_distances(query_vectors, points), 7))
+
+
 def test_crowded_cells_are_sharded_without_losing_neighbours(spark, monkeypatch):
-    monkeypatch.setattr("tractwise.operators.neighbours.MAX_CELLS", 2)
+    monkeypatch.setattr("tractwise.operators.neighbours.shuffled.MAX_CELLS", 2)
     draw = np.random.default_rng(4)
     points, query_vectors = draw.normal(size=(200, 2)), draw.normal(size=(60, 2))
     index = NeighbourIndex(examples_of(spark, points), k=25, block_rows=20)
@@ -67,11 +86,13 @@ def test_crowded_cells_are_sharded_without_losing_neighbours(spark, monkeypatch)
     assert_same_rows(listed(found), brute_force(all_distances(query_vectors, points), 25))
 
 
-def test_no_example_meets_its_own_fold(spark):
+@pytest.mark.parametrize("block_rows", [None, 100])
+def test_no_example_meets_its_own_fold(spark, block_rows):
     draw = np.random.default_rng(5)
     points, folds = SHAPES["a third copies"](draw, 600), draw.integers(0, 3, 600)
     examples = examples_of(spark, points, fold=folds)
-    found = NeighbourIndex(examples, k=4, across_folds=True, block_rows=100).search(examples)
+    index = NeighbourIndex(examples, k=4, across_folds=True, block_rows=block_rows)
+    found = index.search(examples)
     distances = np.where(folds[:, None] == folds, np.inf, all_distances(points, points))
     assert_same_rows(listed(found), brute_force(distances, 4))
 
@@ -85,7 +106,7 @@ def test_too_few_training_examples_are_an_error(spark):
         Knn(3).cross_predict(examples_of(spark, range(5), fold=[0, 0, 0, 1, 1]))
 
 
-def test_no_queries_give_no_neighbours(spark):
+def test_no_queries_give_no_neighbours(spark, either_size):
     train = examples_of(spark, range(9))
     assert knn_join(train.limit(0), train, 3, recall=0.9).count() == 0
 
@@ -106,9 +127,15 @@ def test_votes(spark, query, k, weights, probability, prediction):
     assert rows(scored, "probability", "prediction") == [pytest.approx((probability, prediction))]
 
 
-def test_ranking_and_voting_share_one_shuffle(spark):
+def test_scoring_against_a_small_training_set_shuffles_nothing(spark):
     examples = examples_of(spark, range(30))
-    assert plan_of(Knn().fit(examples).score(examples)).count("Exchange hashpartitioning") == 1
+    plan = plan_of(Knn().fit(examples).score(examples))
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+
+
+def test_the_shuffled_plan_gives_the_same_study(spark, as_if_large, awkward_dir):
+    report = queries.standalone_knn_study(spark, awkward_dir)
+    assert_matches_sql(report, STANDALONE_KNN_STUDY, awkward_dir)
 
 
 def recall_of(found, test, train, k: int) -> float:
@@ -125,7 +152,7 @@ def recall_of(found, test, train, k: int) -> float:
     return np.mean(true_distances <= np.sort(distances, axis=1)[:, [k - 1]])
 
 
-def test_a_shorter_reach_trades_recall_for_work(spark):
+def test_a_shorter_reach_trades_recall_for_work(spark, either_size):
     draw = np.random.default_rng(6)
     train, test = (examples_of(spark, draw.normal(size=(size, 16))) for size in (8000, 400))
     index = NeighbourIndex(train, k=10)

@@ -59,9 +59,15 @@ def test_many_upserts_are_combined(spark, tmp_path, monkeypatch, size, base_is_r
         expected |= changes
     current = table.read()
     assert rows(current) == sorted(item for item in expected.items() if item[1] is not None)
-    in_use = {Path(file).parent.name for file in current.inputFiles()}
-    expired = {Path(folder).name for folder in table.superseded()}
-    assert len(in_use) == 2 and len(expired) == 2 + base_is_rewritten and not in_use & expired
+
+    def steps(folders) -> set[str]:
+        names = (Path(folder).name.split("-") for folder in folders)
+        return {f"{kind} {int(version)}" for version, kind, _ in names}
+
+    in_use = steps(Path(file).parent for file in current.inputFiles())
+    base = {"replace 3"} if base_is_rewritten else {"replace 0", "combined 3"}
+    assert in_use == base | {"upsert 4"}
+    assert steps(table.superseded()) == {"replace 0", "upsert 1", "upsert 2", "upsert 3"} - base
 
 
 def test_misuse_is_refused(spark, table, tmp_path):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.deliveries import replay
 from tests.helpers import assert_matches_sql, assert_same_rows, rows
 from tests.workbook_builder import sheet_row, workbook
 from tractwise.plans.preparation import Sources
@@ -14,7 +15,6 @@ from tractwise.sources.files import read_folder
 from tractwise.sources.tables import read_table
 from tractwise.streaming.ingest import SourceMerge, WorkbookIngest
 from tractwise.streaming.monitors import ColumnMonitor, CorrelationMonitor, DailyMetrics
-from tractwise.streaming.replay import replay
 from tractwise.streaming.rollups import RevisedRollup, StateRollup
 from tractwise.streaming.scoring import UnratedStateScoring
 

@@ -1,6 +1,7 @@
-"""The command line: run one batch job from a source folder into an output folder."""
+"""Run one job of the obesity study, from a source folder into an output folder."""
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from tractwise.plans import (
@@ -17,6 +18,7 @@ from tractwise.plans import (
     svm_studies,
 )
 from tractwise.session import build_session
+from tractwise.streaming import launch
 
 # Every job is a function of (spark, source, output) that returns its main result.
 JOBS = {
@@ -38,19 +40,38 @@ JOBS = {
     "score-unrated-states": forest_studies.score_unrated_states,
     "model-report": score_reports.model_report,
 }
+STREAMING_JOBS = {
+    "stream-state-rollup": launch.state_rollup,
+    "stream-revised-rollup": launch.revised_rollup,
+    "stream-workbook-ingest": launch.workbook_ingest,
+    "stream-merge-sources": launch.merge_sources,
+    "stream-column-pruning": launch.column_pruning,
+    "stream-target-corr": launch.target_correlations,
+    "stream-daily-metrics": launch.daily_metrics,
+    "stream-knn-scoring": launch.knn_scoring,
+}
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tractwise", description=__doc__)
-    jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        command = jobs.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+    commands = parser.add_subparsers(dest="name", required=True, metavar="JOB")
+    for name, job in (JOBS | STREAMING_JOBS).items():
+        about = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(job=job, every=None)
         command.add_argument("--source", required=True, help="folder with the source tables")
         command.add_argument("--output", required=True, help="folder for the job's tables")
+        if name in STREAMING_JOBS:
+            command.add_argument(
+                "--every",
+                metavar="INTERVAL",
+                help="keep running, and look for new files at this interval, such as '1 minute'",
+            )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and show the first rows of its result."""
-    options = _parser().parse_args(arguments)
-    JOBS[options.job](build_session(), options.source, options.output).show(truncate=40)
+    given = _parser().parse_args(arguments)
+    options = {"trigger": {"processingTime": given.every}} if given.every else {}
+    given.job(build_session(), given.source, given.output, **options).show(truncate=40)

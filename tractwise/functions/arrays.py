@@ -16,6 +16,18 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, allow_infinite: bool = False)
     return values.reshape(len(vectors), len(values) // max(1, len(vectors)))
 
 
+def as_vectors(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of lists."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def as_lists(owners: np.ndarray, values: pa.Array, count: int) -> pa.ListArray:
+    """``count`` lists, the n-th of which holds the ``values`` whose ascending owner is n."""
+    offsets = np.searchsorted(owners, np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)
+
+
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
     """The squared length of every row."""
     return np.square(matrix).sum(axis=1)

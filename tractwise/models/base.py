@@ -1,6 +1,7 @@
 """What all classifiers have in common."""
 
 import dataclasses
+import itertools
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 from tractwise.functions.schema import require_columns
 from tractwise.runtime import concurrently, materialize
 
-_ROWS_PER_PARTITION = 100_000
-_SMALL_TABLE_PARTITIONS = 8
+ROWS_PER_PARTITION = 100_000
 _FEWEST_ROWS_PER_PARTITION = 4_000
 
+# Fits that overlap use each other's idle time, but their models have to fit into memory together.
+_FITS_AT_ONCE = 3
+
 
 class Model(Protocol):
     """A fitted classifier."""
@@ -60,10 +63,9 @@ class Classifier(ABC):
             scored = model.score(examples.filter(F.col("fold") == fold))
             return materialize(scored.withColumn("candidate", F.lit(number)))
 
-        scores = []
-        for number in range(len(candidates)):
-            fits = [partial(held_out_scores, number, fold) for fold in folds]
-            scores += concurrently(examples.sparkSession, *fits)
+        trials = itertools.product(range(len(candidates)), folds)
+        fits = [partial(held_out_scores, *trial) for trial in trials]
+        scores = concurrently(examples.sparkSession, *fits, at_once=_FITS_AT_ONCE)
         return reduce(DataFrame.unionByName, scores)
 
 
@@ -72,17 +74,21 @@ def with_prediction(scored: DataFrame) -> DataFrame:
     return scored.selectExpr("*", "int(probability > 0.5) AS prediction")
 
 
-def training_layout(train: DataFrame, size: int) -> DataFrame:
-    """Checkpoint ``size`` examples in even partitions whose order depends on the rows alone.
+def training_partitions(
+    size: int, rows_per_partition: int = ROWS_PER_PARTITION, at_least: int = 8
+) -> int:
+    """How many partitions ``size`` examples get; only a tiny table gets fewer than ``at_least``."""
+    if not size:
+        raise ValueError("There are no training examples")
+    worthwhile = math.ceil(size / _FEWEST_ROWS_PER_PARTITION)
+    return max(min(at_least, worthwhile), math.ceil(size / rows_per_partition))
+
+
+def training_layout(train: DataFrame, partitions: int) -> DataFrame:
+    """Checkpoint examples in even partitions whose order depends on the rows alone.
 
     Training reads them many times. The fixed layout makes seeded draws repeatable on any cluster,
     and lets a lost executor's share be read again rather than rebuilt.
     """
-    if not size:
-        raise ValueError("There are no training examples")
-    partitions = max(
-        min(_SMALL_TABLE_PARTITIONS, math.ceil(size / _FEWEST_ROWS_PER_PARTITION)),
-        math.ceil(size / _ROWS_PER_PARTITION),
-    )
     spread = train.repartition(partitions, "name")
     return materialize(spread.sortWithinPartitions("name", "label", "features"))

@@ -1,133 +1,138 @@
 """Platt scaling: the sigmoid that turns raw margins into probabilities (Platt, 1999).
 
-Newton's method fits many groups side by side. Each step is one aggregation that returns six sums
-per group, so the size of a group does not matter.
+A fit reads the rows once, not once per Newton step. Spark aggregates the margins of every group and
+class into narrow bins, and each bin enters the loss as two points with the bin's mean and variance.
+That is right up to the cube of the bin's width. A group whose bins prove too coarse for its sigmoid
+is binned again, on the sigmoid's own scale.
 """
 
-import itertools
 import math
 import warnings
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tractwise.operators.roc import score_counts
-from tractwise.runtime import literal_table, materialize
+from tractwise.operators.joins import lookup
+from tractwise.operators.roc import scored_rows
+from tractwise.runtime import materialize, ship_package
 
-# Bounds what is broadcast and collected in a step. Further groups are fitted afterwards.
-GROUPS_AT_ONCE = 20_000
+# Bins are 1/2048 of a unit wide at the centre and widen outwards. A class has under 38,000 of them.
+_BIN = "floor(2048 * sign(score - _centre) * log1p(least(abs(score - _centre) / _unit, 1e4)))"
 
-_MAX_PASSES = 100
-_TOLERANCE = 1e-12
+# A fit stands if its bins' mean cubed width, in log-odds, is below this.
+_COARSEST = 1e-5
+_MAX_BINNINGS = 8
 
-_TRIAL_SCHEMA = "_group string, centre double, high double, low double, a double, b double"
-_FIT_SCHEMA = "_group string, slope double, intercept double, log_loss double"
+_MAX_STEPS = 200
+_TOLERANCE = 1e-14
 
+_FIT = "n bigint, slope double, intercept double, log_loss double"
+_NEXT_BINS = "_settled boolean, _centre double, _unit double"
 
-@dataclass
-class _Fit:
-    """The search for one group's sigmoid, in terms of margins less their ``centre``."""
 
-    group: Row
-    point: np.ndarray
-    step: np.ndarray = field(default_factory=lambda: np.zeros(2))
-    loss: float = math.inf
-    done: bool = False
-
-    @classmethod
-    def start(cls, group: Row) -> "_Fit":
-        return cls(group, np.array([0.0, math.log((group.positives + 1) / (group.negatives + 1))]))
-
-    def trial(self) -> tuple:
-        """The group's two target probabilities and the parameters to try next."""
-        group = self.group
-        high, low = (group.positives + 1) / (group.positives + 2), 1 / (group.negatives + 2)
-        return (group["_group"], group.centre, high, low, *(self.point + self.step))
-
-    def advance(self, sums: Row) -> None:
-        """Accept the trial and choose a new step, or halve a step that made the loss worse."""
-        noise = _TOLERANCE * self.group.n
-        if not sums.loss <= self.loss + noise:
-            self.step /= 2
-            return
-        self.point, self.loss = self.point + self.step, sums.loss
-        # About the weighted mean margin, the Newton system is diagonal.
-        pivot = sums.h_ab / sums.h_bb
-        curvature = max(sums.h_aa - pivot * sums.h_ab, sums.h_aa * 1e-15, math.ulp(0))
-        slope_step = (pivot * sums.g_b - sums.g_a) / curvature
-        self.step = np.array([slope_step, -sums.g_b / sums.h_bb - pivot * slope_step])
-        self.done = -self.step @ (sums.g_a, sums.g_b) < noise
-
-    def result(self) -> tuple:
-        a, b = self.point + self.step if self.done else self.point
-        return self.group["_group"], a, b - a * self.group.centre, self.loss / self.group.n
-
-
-def _loss_and_derivatives(counts: DataFrame, fits: Sequence[_Fit]) -> list[Row]:
-    trials = literal_table(counts.sparkSession, [fit.trial() for fit in fits], _TRIAL_SCHEMA)
-    terms = (
-        counts.join(F.broadcast(trials), "_group")
-        .selectExpr(
-            "_group",
-            "n_positive + n_negative AS n",
-            "n_positive * high + n_negative * low AS target",
-            "score - centre AS x",
-            "a * x + b AS z",
-            "exp(-abs(z)) AS tail",
-            "n * if(z > 0, 1, tail) / (1 + tail) - target AS g",
-            "n * greatest(tail, 1e-300D) / pow(1 + tail, 2) AS h",
-        )
-    )
-    sums = (
-        "sum(n * (greatest(z, 0) + log1p(tail)) - target * z) AS loss",
-        *("sum(g * x) AS g_a", "sum(g) AS g_b"),
-        *("sum(h * x * x) AS h_aa", "sum(h * x) AS h_ab", "sum(h) AS h_bb"),
-    )
-    return terms.groupBy("_group").agg(*map(F.expr, sums)).collect()
-
-
-def _fit_together(counts: DataFrame, groups: Sequence[Row]) -> DataFrame:
-    fits = {group["_group"]: _Fit.start(group) for group in groups}
-    for _ in range(_MAX_PASSES):
-        unfinished = [fit for fit in fits.values() if not fit.done]
-        if not unfinished:
-            break
-        for sums in _loss_and_derivatives(counts, unfinished):
-            fits[sums["_group"]].advance(sums)
-    else:
-        warnings.warn(f"Calibration had not settled after {_MAX_PASSES} passes", stacklevel=3)
-    return literal_table(counts.sparkSession, [fit.result() for fit in fits.values()], _FIT_SCHEMA)
-
-
-def fit_sigmoids(
-    scored: DataFrame,
-    by: Sequence[str] = (),
-    margin: str = "margin",
-    groups_at_once: int = GROUPS_AT_ONCE,
-) -> DataFrame:
+def fit_sigmoids(scored: DataFrame, by: Sequence[str] = (), margin: str = "margin") -> DataFrame:
     """``n``, ``slope``, ``intercept`` and the minimal ``log_loss`` per group.
 
     The probability of class 1 is 1 / (1 + exp(-(slope * margin + intercept))). Targets are pulled
     slightly away from 0 and 1, which keeps the fit finite even if the margins separate the classes.
     Groups that lack a class or a second distinct margin have no sigmoid and no row.
     """
-    counts = score_counts(scored, by, margin).withColumn("_group", F.to_json(F.struct(*by)))
-    counts = materialize(counts)
-    groups = materialize(
-        counts.groupBy("_group", *by)
-        .agg(
-            F.expr("sum(n_positive) AS positives"),
-            F.expr("sum(n_negative) AS negatives"),
-            F.expr("avg(score) AS centre"),
-            F.expr("count(*) AS margins"),
-        )
-        .filter("positives > 0 AND negatives > 0 AND margins > 1")
-        .withColumn("n", F.expr("positives + negatives"))
+    rows = scored_rows(scored, margin).select(*by, "label", "score")
+    group = F.to_json(F.struct(*by)).alias("_group")
+    fits, settled = _bin_and_fit(rows.selectExpr("*", "0D AS _centre", "1D AS _unit"), by), []
+    for _ in range(_MAX_BINNINGS):
+        finer = fits.filter("NOT _settled").select(group, "_centre", "_unit")
+        if finer.isEmpty():
+            break
+        settled.append(fits.filter("_settled"))
+        fits = _bin_and_fit(lookup(rows.select("*", group), finer, "_group"), by)
+    else:
+        warnings.warn(f"Calibration had not settled after {_MAX_BINNINGS} passes", stacklevel=2)
+    return reduce(DataFrame.union, settled, fits).drop("_settled", "_centre", "_unit")
+
+
+def _bin_and_fit(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    schema = StructType([*rows.select(*by).schema, *StructType.fromDDL(f"{_FIT}, {_NEXT_BINS}")])
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit_group(bins: pa.Table) -> pa.Table:
+        key = {name: bins[name][0].as_py() for name in by}
+        fit = _fit(*(bins[name].to_numpy() for name in ("label", *figures)))
+        return pa.Table.from_pylist([key | fit] if fit else [], arrow_schema)
+
+    figures = {"_n": "count", "_mean": "avg", "_sd": "stddev_pop", "_low": "min", "_high": "max"}
+    ship_package(rows.sparkSession)
+    return materialize(
+        rows.groupBy(*by, "label", F.expr(_BIN).alias("_bin"))
+        .agg(*(F.expr(f"{aggregate}(score) AS {name}") for name, aggregate in figures.items()))
+        .groupBy(*by)
+        .applyInArrow(fit_group, schema)
     )
-    fitted = literal_table(scored.sparkSession, [], _FIT_SCHEMA)
-    for some in itertools.batched(groups.toLocalIterator(), groups_at_once):
-        fitted = fitted.unionByName(materialize(_fit_together(counts, some)))
-    return groups.join(fitted, "_group").select(*by, "n", "slope", "intercept", "log_loss")
+
+
+def _fit(*bins: np.ndarray) -> dict | None:
+    """One group's row of the result, from the columns of its bins."""
+    label, n, mean, sd, low, high = bins
+    positives, negatives = int(n[label == 1].sum()), int(n[label == 0].sum())
+    if not (positives and negatives and low.min() < high.max()):
+        return None
+    origin = np.median(mean)
+    x = np.concatenate([mean - origin - sd, mean - origin + sd])
+    share = np.tile(n / n.sum() / 2, 2)
+    target = np.where(np.tile(label, 2) == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+    slope, offset, loss = _newton(x, share, target)
+
+    curvature = share * _logistic(slope * x + offset)[1]
+    centre = np.average(x, weights=curvature)
+    spread = math.sqrt(np.average((x - centre) ** 2, weights=curvature))
+    ends = np.sort(slope * (np.stack([low, high]) - origin) + offset, axis=0)
+    coarseness = (n / n.sum() * np.exp(-np.abs(np.clip(0, *ends)))) @ (ends[1] - ends[0]) ** 3
+    steepness = abs(slope) * spread
+    return {
+        "n": positives + negatives,
+        "slope": slope,
+        "intercept": offset - slope * origin,
+        "log_loss": loss,
+        "_settled": not coarseness > _COARSEST * curvature.sum() * min(1, steepness**2),
+        "_centre": origin + centre,
+        "_unit": spread / max(1, steepness),
+    }
+
+
+def _logistic(log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sigmoid and its derivative, without overflow."""
+    tail = np.exp(-np.minimum(np.abs(log_odds), 600))
+    return np.where(log_odds > 0, 1, tail) / (1 + tail), tail / (1 + tail) ** 2
+
+
+def _newton(x: np.ndarray, share: np.ndarray, target: np.ndarray) -> tuple[float, float, float]:
+    """The slope and the intercept with the least cross-entropy over weighted points, and that."""
+
+    def loss(point: np.ndarray) -> float:
+        log_odds = point[0] * x + point[1]
+        return share @ (np.logaddexp(0, log_odds) - target * log_odds)
+
+    prior = share @ target
+    point = np.array([0.0, math.log(prior / (1 - prior))])
+    for _ in range(_MAX_STEPS):
+        probability, derivative = _logistic(point[0] * x + point[1])
+        residual, curvature = share * (probability - target), share * derivative
+        # About the weighted mean margin, the Newton system is diagonal.
+        pivot = np.average(x, weights=curvature)
+        gradient = np.array([residual @ (x - pivot), residual.sum()])
+        step = -gradient / np.maximum([curvature @ (x - pivot) ** 2, curvature.sum()], math.ulp(0))
+        gain = -gradient @ step
+        step[1] -= pivot * step[0]
+        allowed = loss(point) + _TOLERANCE
+        while loss(point + step) > allowed and np.isfinite(step).all():
+            step /= 2
+        point += step
+        if not gain > _TOLERANCE * curvature.sum():
+            break
+    return *point.tolist(), float(loss(point))

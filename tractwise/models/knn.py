@@ -4,13 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions.schema import columns_except, quoted
+from tractwise.functions.arrays import as_matrix, as_vectors
 from tractwise.models.base import Classifier, with_prediction
 from tractwise.operators.neighbours import NeighbourIndex
-from tractwise.runtime import literal_table
+from tractwise.runtime import materialize
 
 WEIGHTS = ("uniform", "distance")
 
@@ -32,6 +34,8 @@ class Knn(Classifier):
     def __post_init__(self) -> None:
         if self.weights not in WEIGHTS:
             raise ValueError(f"weights must be one of {', '.join(WEIGHTS)}, not {self.weights}")
+        if self.k < 1:
+            raise ValueError(f"k must be at least 1, not {self.k}")
 
     def parameters(self) -> dict[str, Any]:
         return {"k": self.k, "weights": self.weights}
@@ -43,7 +47,7 @@ class Knn(Classifier):
     def cross_predict_all(cls, candidates: Sequence[Self], examples: DataFrame) -> DataFrame:
         """One search across folds, for the largest k, serves all candidates and all folds."""
         index = NeighbourIndex(examples, max(knn.k for knn in candidates), across_folds=True)
-        return score_all(candidates, index, examples).drop("nearest")
+        return _votes(materialize(_search(candidates, index, examples)), candidates).drop("nearest")
 
 
 @dataclass(frozen=True)
@@ -60,40 +64,39 @@ class KnnModel:
 
 def score_all(candidates: Sequence[Knn], index: NeighbourIndex, examples: DataFrame) -> DataFrame:
     """Score the examples once per ``candidate``, from a single search."""
+    return _votes(_search(candidates, index, examples), candidates)
+
+
+def _search(candidates: Sequence[Knn], index: NeighbourIndex, examples: DataFrame) -> DataFrame:
     if any(knn.k > index.k for knn in candidates):
         raise ValueError(f"The index only serves k up to {index.k}")
     recalls = [knn.recall for knn in candidates]
     reach = 1.0 if None in recalls else index.reach_for_recall(examples, max(recalls))
-    return _votes(index.search(examples, reach), candidates)
-
-
-def _votes(neighbours: DataFrame, candidates: Sequence[Knn]) -> DataFrame:
-    """The k nearest are a prefix of the list, so running sums give the vote for every k at once."""
-    found = ("rank", "neighbour", "neighbour_label", "distance")
-    carried = [quoted(name) for name in columns_except(neighbours, *found)]
-    # The search has already partitioned and sorted the rows this way.
-    so_far = (
-        Window.partitionBy(*carried)
-        .orderBy("distance", "neighbour")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    tallies = {
-        "nearest": "first(neighbour)",
-        "positives": "sum(neighbour_label)",
-        "exact_share": "avg(if(distance = 0, neighbour_label, NULL))",
-        "weight": "sum(try_divide(1, distance))",
-        "positive_weight": "sum(try_divide(neighbour_label, distance))",
-    }
-    # Neighbours at distance 0 outweigh all others, so only they vote.
-    weighted = "coalesce(exact_share, try_divide(positive_weight, weight), positives / rank)"
-    vote = f"if(weights = 'uniform', positives / rank, round({weighted}, {_VOTE_DECIMALS}))"
-    grid = literal_table(
-        neighbours.sparkSession,
-        [(number, knn.k, knn.weights) for number, knn in enumerate(candidates)],
-        "candidate int, rank int, weights string",
-    )
+    return index.nearest(examples, reach)
+
+
+def _votes(found: DataFrame, candidates: Sequence[Knn]) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def probabilities(labels: pa.Array, distances: pa.Array) -> pa.Array:
+        shares = _running_shares(as_matrix(labels), as_matrix(distances, allow_infinite=True))
+        return as_vectors(np.column_stack([shares[knn.weights][:, knn.k - 1] for knn in candidates]))
+
+    votes = probabilities("neighbours.neighbour_label", "neighbours.distance")
     return with_prediction(
-        neighbours.withColumns({name: F.expr(sql).over(so_far) for name, sql in tallies.items()})
-        .join(F.broadcast(grid), "rank")
-        .selectExpr(*carried, "candidate", "nearest", f"{vote} AS probability")
+        found.select(
+            F.expr("* EXCEPT (neighbours)"),
+            F.expr("neighbours[0].neighbour AS nearest"),
+            F.posexplode(votes).alias("candidate", "probability"),
+        )
     )
+
+
+@np.errstate(divide="ignore")
+def _running_shares(labels: np.ndarray, distances: np.ndarray) -> dict[str, np.ndarray]:
+    """The share of class 1 among the first 1, 2, ... neighbours, under each of ``WEIGHTS``."""
+    uniform = labels.cumsum(axis=1) / np.arange(1, labels.shape[1] + 1)
+    # Neighbours at distance 0 outweigh all others, so only they vote.
+    weights = np.where(distances[:, :1] == 0, distances == 0, 1 / distances)
+    positive, total = (weights * labels).cumsum(axis=1), weights.cumsum(axis=1)
+    weighted = np.divide(positive, total, out=uniform.copy(), where=total > 0)
+    return {"uniform": uniform, "distance": weighted.round(_VOTE_DECIMALS)}

@@ -17,10 +17,10 @@ from pyspark.sql.types import StructType
 from tractwise.functions.arrays import as_matrix
 from tractwise.functions.schema import require_columns
 from tractwise.models import hinge
-from tractwise.models.base import Classifier, training_layout
+from tractwise.models.base import Classifier, training_layout, training_partitions
 from tractwise.models.calibration import fit_sigmoids
 from tractwise.models.kernels import GAMMA_RULES, KERNELS, KernelMap, resolve_gamma
-from tractwise.operators.splits import draw_sample, stratified_folds
+from tractwise.operators.splits import draw_sample
 from tractwise.runtime import literal_table, ship_package
 
 CALIBRATION_FOLDS = 5
@@ -58,7 +58,7 @@ class Svm(Classifier):
     @classmethod
     def cross_predict_all(cls, candidates: Sequence[Self], examples: DataFrame) -> DataFrame:
         """All candidates and folds are trained in the same passes, and scored in one more."""
-        trainer = _Trainer(examples, examples.count())
+        trainer = _Trainer(examples)
         trials = [(number, fold) for number in range(len(candidates)) for fold in trainer.folds]
         models = trainer.fit([_Request(candidates[at], frozenset([fold])) for at, fold in trials])
         scorers = [_Scorer(*trial, model) for trial, model in zip(trials, models)]
@@ -153,12 +153,13 @@ def _pooled_variance(groups: Sequence[Row]) -> float:
 class _Trainer:
     """Fits any number of classifiers, each on its own choice of the examples' folds."""
 
-    def __init__(self, examples: DataFrame, size: int):
+    def __init__(self, examples: DataFrame):
         require_columns(examples, ["name", "label", "features", "fold"], "The training table")
-        self.examples, self._size = training_layout(examples, size), size
-        self.folds = {row.fold: row for row in sorted(_cell_statistics(self.examples, ["fold"]))}
-        if sum(self._classes(frozenset())) != size:
+        self.folds = {row.fold: row for row in sorted(_cell_statistics(examples, ["fold"]))}
+        self._size = sum(fold.n for fold in self.folds.values())
+        if sum(self._classes(frozenset())) != self._size:
             raise ValueError("Every training label must be 0 or 1")
+        self.examples = training_layout(examples, training_partitions(self._size))
 
     def fit(self, requests: Sequence[_Request]) -> list[SvmModel]:
         """One model per request. Calibration holds out each remaining fold in turn as well."""
@@ -223,12 +224,10 @@ class _Trainer:
 def fit_all(classifiers: Sequence[Svm], train: DataFrame) -> list[SvmModel]:
     """Fit several classifiers on the same examples, at the cost in passes of fitting one."""
     require_columns(train, ["name", "label", "features"], "The training table")
-    rows = train.select("name", "label", "features")
-    if any(svm.probability for svm in classifiers):
-        rows = stratified_folds(rows, CALIBRATION_FOLDS)
-    else:
-        rows = rows.withColumn("fold", F.lit(0))
-    return _Trainer(rows, train.count()).fit([_Request(svm, frozenset()) for svm in classifiers])
+    # Calibration needs no exact fold sizes, so a hash of the name will do and saves a shuffle.
+    fold = f"int(pmod(xxhash64('calibration', name), {CALIBRATION_FOLDS})) AS fold"
+    trainer = _Trainer(train.selectExpr("name", "label", "features", fold))
+    return trainer.fit([_Request(svm, frozenset()) for svm in classifiers])
 
 
 def kernel_widths(train: DataFrame) -> DataFrame:

@@ -6,14 +6,25 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml import Estimator
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.schema import columns_except, quoted
-from tractwise.models.base import Classifier, training_layout, with_prediction
+from tractwise.models.base import (
+    ROWS_PER_PARTITION,
+    Classifier,
+    training_layout,
+    training_partitions,
+    with_prediction,
+)
 from tractwise.operators.features import feature_names, keep_features
 from tractwise.operators.ranking import rank_report
 from tractwise.operators.splits import SEED
@@ -23,9 +34,16 @@ from tractwise.sources.tables import save_table
 # The deepest tree that MLlib can grow.
 MAX_DEPTH = 30
 
-# MLlib grows all trees of a fit level by level, and sends them to every task again for each level.
-# A forest is therefore grown as a few independent groves, which use each other's idle time.
-GROVES = 4
+# Each partition ships a histogram for every node, so deep trees call for large partitions. If that
+# leaves too few tasks, the forest is grown as several independent groves, side by side.
+_PARTITION_ROWS_PER_LEAF = 256
+_LARGEST_PARTITION = 500_000
+_FEWEST_TASKS = 8
+_MAX_GROVES = 4
+
+_GROVE_TYPES = {
+    kind.__name__: kind for kind in (RandomForestClassificationModel, GBTClassificationModel)
+}
 
 # Declaring both classes saves MLlib a pass, and keeps two probabilities if only one class occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -48,23 +66,26 @@ class RandomForest(Classifier):
 
     def fit(self, train: DataFrame) -> "TreeModel":
         size = train.count()
-        tree_counts = [len(range(grove, self.trees, GROVES)) for grove in range(GROVES)]
+        leaves = min(self.max_leaves or math.inf, 2**self.max_depth)
+        rows = min(max(_PARTITION_ROWS_PER_LEAF * leaves, ROWS_PER_PARTITION), _LARGEST_PARTITION)
+        partitions = training_partitions(size, rows, at_least=_FEWEST_TASKS // _MAX_GROVES)
+        groves = min(math.ceil(_FEWEST_TASKS / partitions), _MAX_GROVES, self.trees)
         # MLlib adds the partition number to a seed, so neighbouring seeds would repeat draws.
-        seeds = np.random.SeedSequence(self.seed).generate_state(GROVES).tolist()
-        groves = [
+        seeds = np.random.SeedSequence(self.seed).generate_state(groves).tolist()
+        estimators = [
             RandomForestClassifier(
-                numTrees=count,
+                numTrees=len(range(grove, self.trees, groves)),
                 maxDepth=self.max_depth,
                 minInstancesPerNode=max(1, math.ceil(size / (self.max_leaves or math.inf))),
                 maxBins=self.max_bins,
                 featureSubsetStrategy="sqrt",
                 seed=seed,
                 cacheNodeIds=True,
+                checkpointInterval=5,
             )
-            for count, seed in zip(tree_counts, seeds)
-            if count
+            for grove, seed in enumerate(seeds)
         ]
-        return _grow(groves, train, size)
+        return _grow(estimators, train, partitions)
 
 
 @dataclass(frozen=True)
@@ -80,12 +101,12 @@ class BoostedTrees(Classifier):
         boosting = GBTClassifier(
             maxIter=self.trees, maxDepth=self.max_depth, stepSize=self.learning_rate, seed=self.seed
         )
-        return _grow([boosting], train, train.count())
+        return _grow([boosting], train, training_partitions(train.count()))
 
 
-def _grow(estimators: Sequence[Estimator], train: DataFrame, size: int) -> "TreeModel":
+def _grow(estimators: Sequence[Estimator], train: DataFrame, partitions: int) -> "TreeModel":
     features = feature_names(train)
-    rows = training_layout(train.select("name", "label", "features"), size).select(
+    rows = training_layout(train.select("name", "label", "features"), partitions).select(
         F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
         array_to_vector("features").alias("_vector"),
     )
@@ -93,21 +114,23 @@ def _grow(estimators: Sequence[Estimator], train: DataFrame, size: int) -> "Tree
         estimator.setFeaturesCol("_vector").setProbabilityCol(f"_shares_{number}")
         estimator.setRawPredictionCol(f"_raw_{number}").setPredictionCol(f"_class_{number}")
     fits = [partial(estimator.fit, rows) for estimator in estimators]
-    return TreeModel(PipelineModel(concurrently(train.sparkSession, *fits)), features)
+    return TreeModel(concurrently(train.sparkSession, *fits), features)
 
 
 @dataclass(frozen=True)
 class TreeModel:
     """Fitted groves of trees, and the names of the features that they expect, in order."""
 
-    groves: PipelineModel
+    groves: list[RandomForestClassificationModel | GBTClassificationModel]
     features: list[str]
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction``. Features are matched by name."""
         rows = keep_features(examples, self.features)
-        scored = self.groves.transform(rows.withColumn("_vector", array_to_vector("features")))
-        sizes = {grove.getProbabilityCol(): grove.getNumTrees for grove in self.groves.stages}
+        scored = rows.withColumn("_vector", array_to_vector("features"))
+        for grove in self.groves:
+            scored = grove.transform(scored)
+        sizes = {grove.getProbabilityCol(): grove.getNumTrees for grove in self.groves}
         votes = sum(vector_to_array(shares)[1] * size for shares, size in sizes.items())
         probability = (votes / sum(sizes.values())).alias("probability")
         carried = map(quoted, columns_except(rows, "features"))
@@ -121,7 +144,7 @@ class TreeModel:
         """
         totals = sum(
             grove.featureImportances.toArray() * sum(tree.depth > 0 for tree in grove.trees)
-            for grove in self.groves.stages
+            for grove in self.groves
         )
         shares = totals / (totals.sum() or 1)
         rows = [(name, at + 1, shares[at]) for at, name in enumerate(self.features)]
@@ -130,12 +153,16 @@ class TreeModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees and the ordered feature list, in place of an earlier model."""
-        self.groves.write().overwrite().save(f"{path}/trees")
-        rows = enumerate(self.features, start=1)
-        save_table(literal_table(spark, rows, "feature_no int, feature string"), f"{path}/features")
+        writers = [grove.write().overwrite() for grove in self.groves]
+        concurrently(spark, *(partial(w.save, f"{path}/grove-{at}") for at, w in enumerate(writers)))
+        contents = [(self.features, [type(grove).__name__ for grove in self.groves])]
+        schema = "features array<string>, groves array<string>"
+        save_table(literal_table(spark, contents, schema), f"{path}/contents")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
         """Read what ``save`` wrote."""
-        rows = sorted(spark.read.parquet(f"{path}/features").collect())
-        return cls(PipelineModel.load(f"{path}/trees"), [row.feature for row in rows])
+        contents = spark.read.parquet(f"{path}/contents").first()
+        readers = [_GROVE_TYPES[kind].read() for kind in contents.groves]
+        loads = [partial(reader.load, f"{path}/grove-{at}") for at, reader in enumerate(readers)]
+        return cls(concurrently(spark, *loads), contents.features)

@@ -1,4 +1,8 @@
-"""Equi-joins that keep clashing columns apart and spread very frequent keys over many tasks."""
+"""Equi-joins that keep clashing columns apart and bear keys of any frequency.
+
+A side that measures small is broadcast. Otherwise hot keys are salted: their rows are divided among
+several tasks, each of which gets a copy of the key's partners.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,54 +10,46 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions.schema import columns_except, quoted, require_columns, text_columns
+from tractwise.functions.schema import columns_except, quoted, require_columns
+from tractwise.operators.broadcasting import fits_broadcast
 from tractwise.operators.columns import rename_columns
 
-# A key with more rows than this is dealt out to several lanes, each joined by its own task.
-ROWS_PER_LANE = 250_000
+# A hot key gets one salt value for about this many rows.
+ROWS_PER_SALT = 250_000
 
 # Bounds the broadcast list of hot keys. Any key beyond it holds under a thousandth of the rows and
-# goes through the ordinary join.
+# goes through the join unsalted.
 MAX_HOT_KEYS = 1_000
 
-MAX_BROADCAST_BYTES = 32 << 20
+# Hot keys are spotted in a sample with this many rows per salt value. The join itself sees all rows.
+_SAMPLED_ROWS_PER_SALT = 500
 
+_SALTS = ("_left_salt", "_right_salt")
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure whether a table of numbers and strings is small enough to send to every executor."""
-    lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(df)]
-    row_bytes = " + ".join([f"{16 * len(df.columns)}L", *lengths])
-    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
 
+class LookupTable:
+    """A table with few rows per key, to which detail rows can be joined however skewed they are.
 
-def _deal_out(
-    many: DataFrame, partners: DataFrame, on: str, lane: str, rows_per_lane: int
-) -> tuple[DataFrame, DataFrame]:
-    """Give each row of a hot key in ``many`` one ``lane`` and copy its partners to all lanes."""
-    hot = (
-        many.groupBy(quoted(on))
-        .agg(F.expr(f"int(ceil(count(*) / {rows_per_lane})) AS _lanes"))
-        .filter("_lanes > 1")
-        .orderBy(F.desc("_lanes"))
-        .limit(MAX_HOT_KEYS)
-        .toArrow()
-    )
-    if hot.num_rows == 0:
-        return many, partners
-    lanes = F.broadcast(many.sparkSession.createDataFrame(hot))
-    # The input partition tells even identical rows apart, and is the same when a task is retried.
-    one_lane = f"""if({quoted(on)} IS NULL, spark_partition_id(),
-                      spark_partition_id() % coalesce(_lanes, 1))"""
-    all_lanes = "explode(sequence(0, coalesce(_lanes, 1) - 1))"
-    return (
-        many.join(lanes, on, "left").withColumn(lane, F.expr(one_lane)).drop("_lanes"),
-        partners.join(lanes, on, "left").withColumn(lane, F.expr(all_lanes)).drop("_lanes"),
-    )
+    It is measured once and read again for each join, so checkpoint one that is costly to compute.
+    """
 
+    def __init__(self, table: DataFrame, on: str, rows_per_salt: int = ROWS_PER_SALT):
+        require_columns(table, [on], "The lookup table")
+        self._table, self._on, self._rows_per_salt = table, on, rows_per_salt
+        self.is_small = fits_broadcast(table)
 
-def _join_lanes(left: DataFrame, right: DataFrame, on: str, how: str) -> DataFrame:
-    lanes = [name for name in ("_left_lane", "_right_lane") if name in left.columns]
-    return left.join(right, [on, *lanes], how).drop(*lanes)
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows``, as the left side, to this table."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"A lookup cannot be a {how} join")
+        if self.is_small:
+            return rows.join(F.broadcast(self._table), self._on, how)
+        salted = _salt(rows, self._table, self._on, _SALTS[0], self._rows_per_salt)
+        return _join_salted(*salted, self._on, how)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose key is in this table."""
+        return self.join(rows, "left_semi")
 
 
 def lookup(
@@ -61,23 +57,10 @@ def lookup(
     table: DataFrame,
     on: str,
     how: str = "inner",
-    rows_per_lane: int = ROWS_PER_LANE,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Join detail ``rows``, of which one key may hold any share, to a ``table`` of few rows per key.
-
-    Hot keys are found first, by a pass over the key column alone.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup cannot be a {how} join")
-    return _join_lanes(*_deal_out(rows, table, on, "_left_lane", rows_per_lane), on, how)
-
-
-def semi_join(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """The rows whose key is in a stored table of ``keys``, which is broadcast if measured small."""
-    keys = keys.select(quoted(on))
-    if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), on, "left_semi")
-    return lookup(rows, keys, on, "left_semi")
+    """Join detail ``rows`` to a ``LookupTable`` that is needed only once."""
+    return LookupTable(table, on, rows_per_salt).join(rows, how)
 
 
 def inner_join(
@@ -85,12 +68,12 @@ def inner_join(
     right: DataFrame,
     on: str,
     suffixes: tuple[str, str] = ("_x", "_y"),
-    rows_per_lane: int | None = ROWS_PER_LANE,
+    rows_per_salt: int | None = ROWS_PER_SALT,
 ) -> DataFrame:
     """One row per pair with equal ``on``. Other names found on both sides get ``suffixes``.
 
     Null keys match nothing. Keys may be hot on either side; where they are known to be unique,
-    ``rows_per_lane=None`` saves the search for them.
+    ``rows_per_salt=None`` saves the search for them.
     """
     require_columns(left, [on], "The left table")
     require_columns(right, [on], "The right table")
@@ -101,14 +84,52 @@ def inner_join(
         return rename_columns(side, clashes) if clashes else side
 
     left, right = suffixed(left, right, suffixes[0]), suffixed(right, left, suffixes[1])
-    if rows_per_lane is not None:
-        left, right = _deal_out(left, right, on, "_left_lane", rows_per_lane)
-        right, left = _deal_out(right, left, on, "_right_lane", rows_per_lane)
-    return _join_lanes(left, right, on, "inner")
+    if rows_per_salt is not None:
+        left, right = _salt(left, right, on, _SALTS[0], rows_per_salt)
+        right, left = _salt(right, left, on, _SALTS[1], rows_per_salt)
+    return _join_salted(left, right, on, "inner")
 
 
 def join_all(
-    tables: Sequence[DataFrame], on: str, rows_per_lane: int | None = ROWS_PER_LANE
+    tables: Sequence[DataFrame], on: str, rows_per_salt: int | None = ROWS_PER_SALT
 ) -> DataFrame:
     """Inner-join several tables on one key, from left to right."""
-    return reduce(lambda a, b: inner_join(a, b, on, rows_per_lane=rows_per_lane), tables)
+    return reduce(lambda a, b: inner_join(a, b, on, rows_per_salt=rows_per_salt), tables)
+
+
+def _hot_keys(rows: DataFrame, on: str, rows_per_salt: int) -> DataFrame | None:
+    """The keys that need more than one salt value, each with its number of ``_salts``."""
+    sampled_per_salt = min(rows_per_salt, _SAMPLED_ROWS_PER_SALT)
+    hot = (
+        rows.select(quoted(on))
+        .sample(fraction=sampled_per_salt / rows_per_salt, seed=0)
+        .groupBy(quoted(on))
+        .agg(F.expr(f"int(ceil(count(*) / {sampled_per_salt})) AS _salts"))
+        .filter("_salts > 1")
+        .orderBy(F.desc("_salts"))
+        .limit(MAX_HOT_KEYS)
+        .toArrow()
+    )
+    return F.broadcast(rows.sparkSession.createDataFrame(hot)) if hot.num_rows else None
+
+
+def _salt(
+    rows: DataFrame, partners: DataFrame, on: str, salt: str, rows_per_salt: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give each of a hot key's ``rows`` one value of ``salt``, and its ``partners`` every value."""
+    hot = _hot_keys(rows, on, rows_per_salt)
+    if hot is None:
+        return rows, partners
+    # The input partition tells even identical rows apart, and is the same when a task is retried.
+    one_value = f"""if({quoted(on)} IS NULL, spark_partition_id(),
+                       spark_partition_id() % coalesce(_salts, 1))"""
+    every_value = "explode(sequence(0, coalesce(_salts, 1) - 1))"
+    return (
+        rows.join(hot, on, "left").withColumn(salt, F.expr(one_value)).drop("_salts"),
+        partners.join(hot, on, "left").withColumn(salt, F.expr(every_value)).drop("_salts"),
+    )
+
+
+def _join_salted(left: DataFrame, right: DataFrame, on: str, how: str) -> DataFrame:
+    salts = [name for name in _SALTS if name in left.columns]
+    return left.join(right, [on, *salts], how).drop(*salts)

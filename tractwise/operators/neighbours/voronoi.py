@@ -11,13 +11,17 @@ import numpy as np
 
 from tractwise.functions.arrays import positions_by_value, row_slices, squared_norms
 
+SAMPLE_ROWS_PER_CELL = 32
+
 _REFINEMENTS = 3
 _LEAF_ROWS = 256
 
 
-def _rounding_margin(norms: np.ndarray, width: int) -> np.ndarray:
+def _rounding_margin(norms: np.ndarray, width: int, precision: type = np.float64) -> np.ndarray:
     """More than a matrix product can be off by, for vectors with these squared norms."""
-    return norms * (width + 8) * 2.0**-49
+    limits = np.finfo(precision)
+    margin = (8 * float(limits.eps) * norms + float(limits.tiny)) * (width + 8)
+    return np.where(norms < float(limits.max) / 8, margin, np.inf)
 
 
 class Cells:
@@ -34,11 +38,13 @@ class Cells:
     @classmethod
     def around(cls, points: np.ndarray, count: int) -> "Cells":
         """At most ``count`` cells that hold similar shares of ``points``, whatever the outliers."""
-        cells = cls(points[np.random.default_rng(0).permutation(len(points))[:count]])
-        fewest = len(points) / len(cells) / 8
+        shuffled = np.random.default_rng(0).permutation(len(points))
+        sample = points[shuffled[: count * SAMPLE_ROWS_PER_CELL]]
+        cells = cls(sample[:count])
+        fewest = len(sample) / len(cells) / 8
         for _ in range(_REFINEMENTS):
-            members = positions_by_value(cells.locate(points)).values()
-            medians = [np.median(points[rows], axis=0) for rows in members if len(rows) >= fewest]
+            members = positions_by_value(cells.locate(sample)).values()
+            medians = [np.median(sample[rows], axis=0) for rows in members if len(rows) >= fewest]
             cells = cls(np.array(medians))
         return cells
 
@@ -83,6 +89,16 @@ def scale_reach(radius: np.ndarray, reach: np.ndarray) -> np.ndarray:
     return np.multiply(radius, reach, out=radius.copy(), where=np.isfinite(radius))
 
 
+class PointSet:
+    """Points, each maybe in a fold, divided into cells of a few hundred."""
+
+    def __init__(self, vectors: np.ndarray, folds: np.ndarray | None = None):
+        self.vectors, self.folds, self.members = vectors, folds, {}
+        if len(vectors):
+            self.cells = Cells.around(vectors, math.ceil(len(vectors) / _LEAF_ROWS))
+            self.members = positions_by_value(self.cells.locate(vectors))
+
+
 class Shortlist:
     """The k nearest ``points`` of each query, as parallel arrays sorted by query, then by rank.
 
@@ -93,10 +109,10 @@ class Shortlist:
     def __init__(
         self,
         queries: np.ndarray,
-        points: np.ndarray,
+        points: PointSet,
         k: int,
         radius: np.ndarray,
-        folds: tuple[np.ndarray, np.ndarray] | None = None,
+        folds: np.ndarray | None = None,
     ):
         self._queries, self._points, self._k, self._folds = queries, points, k, folds
         self.radius = radius.copy()
@@ -106,44 +122,47 @@ class Shortlist:
 
     def search(self, reach: np.ndarray) -> None:
         """Compare each query with its home cell, then with the cells within its ``reach``."""
-        if not (len(self._queries) and len(self._points)):
+        if not (len(self._queries) and self._points.members):
             return
-        cells = Cells.around(self._points, math.ceil(len(self._points) / _LEAF_ROWS))
-        members = positions_by_value(cells.locate(self._points))
+        cells = self._points.cells
         home = cells.locate(self._queries)
-        self._visit(np.arange(len(home)), home, members)
-        onward = cells.within_reach(self._queries, home, scale_reach(self.radius, reach))
-        self._visit(*onward, members)
+        self._visit(np.arange(len(home)), home)
+        self._visit(*cells.within_reach(self._queries, home, scale_reach(self.radius, reach)))
 
-    def _visit(self, queries: np.ndarray, cells: np.ndarray, members: dict[int, np.ndarray]) -> None:
+    def _visit(self, queries: np.ndarray, cells: np.ndarray) -> None:
         for cell, visits in positions_by_value(cells).items():
-            if cell in members:
-                for part in row_slices(len(visits), len(members[cell])):
-                    self._compare(queries[visits[part]], members[cell])
+            if (members := self._points.members.get(cell)) is not None:
+                for part in row_slices(len(visits), len(members)):
+                    self._offer(*self._contenders(queries[visits[part]], members))
         self._trim()
 
     @np.errstate(over="ignore", invalid="ignore")
-    def _compare(self, rows: np.ndarray, members: np.ndarray) -> None:
-        origin = self._points[members[0]]
-        left, right = self._queries[rows] - origin, self._points[members] - origin
+    def _contenders(self, rows: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a query and a point that single precision is not enough to rule out."""
+        origin = self._points.vectors[members[0]]
+        left, right = self._queries[rows] - origin, self._points.vectors[members] - origin
         left_norms, right_norms = squared_norms(left), squared_norms(right)
-        margin = _rounding_margin(left_norms + right_norms.max(), left.shape[1])
-        rough = left @ (-2 * right.T)
-        rough += right_norms
-        ruled_out = rough > (self.radius[rows] ** 2 - left_norms + margin)[:, None]
-        if self._folds:
-            ruled_out |= self._folds[0][rows, None] == self._folds[1][members]
-        crowded = np.flatnonzero(np.count_nonzero(ruled_out, axis=1) < len(members) - self._k)
-        if crowded.size:
-            contenders = np.where(ruled_out[crowded], np.inf, rough[crowded])
-            kth = np.partition(contenders, self._k - 1, axis=1)[:, self._k - 1]
-            ruled_out[crowded] |= contenders > (kth + 2 * margin[crowded])[:, None]
-
+        margin = _rounding_margin(left_norms + right_norms.max(), left.shape[1], np.float32)
+        rough = left.astype(np.float32) @ (-2 * right.T).astype(np.float32)
+        rough += right_norms.astype(np.float32)
+        limit = self.radius[rows] ** 2 - left_norms + margin
+        ruled_out = rough > limit.astype(np.float32)[:, None]
+        if self._folds is not None:
+            ruled_out |= self._folds[rows, None] == self._points.folds[members]
+        if ruled_out.size - np.count_nonzero(ruled_out) > 2 * self._k * len(rows):
+            rough[ruled_out] = np.inf
+            kth = np.partition(rough, self._k - 1, axis=1)[:, self._k - 1]
+            ruled_out |= rough > (kth + 2 * margin).astype(np.float32)[:, None]
         row, member = np.divmod(np.flatnonzero(~ruled_out), len(members))
-        query, point = rows[row], members[member]
-        distance = np.sqrt(squared_norms(self._queries[query] - self._points[point]))
-        self._offers.append((query, point, distance))
-        self._offered += len(query)
+        return rows[row], members[member]
+
+    @np.errstate(over="ignore")
+    def _offer(self, query: np.ndarray, point: np.ndarray) -> None:
+        differences = self._queries[query] - self._points.vectors[point]
+        distance = np.sqrt(np.square(differences, out=differences).sum(axis=1))
+        near = distance <= self.radius[query]
+        self._offers.append((query[near], point[near], distance[near]))
+        self._offered += np.count_nonzero(near)
         if self._offered > self._k * len(self._queries):
             self._trim()
 

@@ -19,11 +19,7 @@ def latest_per_key(revisions: DataFrame, key: str, order: Sequence[str]) -> Data
 def newer_than(
     revisions: DataFrame, applied: DataFrame, key: str, order: Sequence[str]
 ) -> DataFrame:
-    """The winning ``revisions`` that also beat the one row per key that is already ``applied``."""
-    held = applied.select(key, F.struct(*order).alias("_held"))
-    return (
-        latest_per_key(revisions, key, order)
-        .join(held, key, "left")
-        .filter(F.col("_held").isNull() | (F.struct(*order) > F.col("_held")))
-        .drop("_held")
-    )
+    """The winning ``revisions`` that also beat those that are already ``applied``."""
+    both = revisions.selectExpr("*", "false AS _applied")
+    both = both.unionByName(applied.selectExpr("*", "true AS _applied"))
+    return latest_per_key(both, key, [*order, "_applied"]).filter("NOT _applied").drop("_applied")

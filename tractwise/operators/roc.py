@@ -24,7 +24,8 @@ _SKETCH_ACCURACY = 10_000
 _SKETCH_POINTS = 2_048
 
 
-def _usable(scored: DataFrame, score: str) -> DataFrame:
+def scored_rows(scored: DataFrame, score: str) -> DataFrame:
+    """The rows with a label of 0 or 1 and a finite score, which they get as ``score``."""
     require_columns(scored, ["label", score])
     rows = scored.filter(f"label IN (0, 1) AND {is_finite(quoted(score))}")
     return rows.withColumn("score", F.col(quoted(score)).cast("double"))
@@ -41,7 +42,7 @@ def score_counts(
     scored: DataFrame, by: Sequence[str], score: str = "probability", extra: Sequence[Column] = ()
 ) -> DataFrame:
     """``n_positive``, ``n_negative`` and any ``extra`` counts per group and distinct ``score``."""
-    return _usable(scored, score).groupBy(*by, "score").agg(*_class_counts(), *extra)
+    return scored_rows(scored, score).groupBy(*by, "score").agg(*_class_counts(), *extra)
 
 
 def area_under(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -95,7 +96,7 @@ def _sketched_curve(scored: DataFrame, by: Sequence[str], score: str) -> DataFra
     """
     levels = ", ".join(f"{(point + 0.5) / _SKETCH_POINTS}D" for point in range(_SKETCH_POINTS))
     sketches = (
-        _usable(scored, score)
+        scored_rows(scored, score)
         .groupBy(*by, "label")
         .agg(
             F.expr("count(*) AS n"),

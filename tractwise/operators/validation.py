@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tractwise.functions.schema import quoted, require_columns
 from tractwise.operators.columns import select_columns
 from tractwise.operators.joins import lookup
+from tractwise.runtime import materialize
 
 REPEATED_KEY = "repeated_key"
 
@@ -21,8 +22,10 @@ def check_rows(df: DataFrame, failures: Mapping[str, Column], key: str) -> DataF
     # Counting and joining back, unlike a window, never brings a key's rows into one task.
     repeated = df.groupBy(quoted(key)).agg(F.expr("count(*) > 1 AS _repeated")).filter("_repeated")
     rules = {**failures, REPEATED_KEY: F.col("_repeated")}
-    failed = F.array_compact(F.array(*(F.when(fails, rule) for rule, fails in rules.items())))
-    checked = lookup(df, repeated, key, "left").withColumn("failed_rules", failed)
+    # Unlike array_compact, concatenation stays inside generated code.
+    none = F.array().cast("array<string>")
+    failed = F.concat(*(F.when(fails, F.lit([rule])).otherwise(none) for rule, fails in rules.items()))
+    checked = lookup(df, materialize(repeated), key, "left").withColumn("failed_rules", failed)
     return select_columns(checked, [*df.columns, "failed_rules"])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tractwise.domain import TRACT_VALUES
 from tractwise.functions.schema import require_columns
 from tractwise.operators.columns import select_columns
-from tractwise.operators.joins import fits_broadcast, lookup
+from tractwise.operators.joins import LookupTable
 from tractwise.operators.revisions import latest_per_key, newer_than
 from tractwise.plans.preparation import (
     Sources,
@@ -30,12 +30,12 @@ TRACT_KEY = "censustract"
 # Of a tract's revisions the latest holds, and of equally late ones that with the larger id.
 PRECEDENCE = ("revised_at", "revision_id")
 
-_REVISION_COLUMNS = (TRACT_KEY, *PRECEDENCE, "withdrawn", *TRACT_VALUES)
+REVISION_COLUMNS = (TRACT_KEY, *PRECEDENCE, "withdrawn", *TRACT_VALUES)
 
 
 def read_revisions(spark: SparkSession, source: str) -> DataFrame:
     """The log of tract corrections."""
-    return read_table(spark, source, "tract_revisions", _REVISION_COLUMNS)
+    return read_table(spark, source, "tract_revisions", REVISION_COLUMNS)
 
 
 def open_tract_table(published: DataFrame, path: str) -> VersionedTable:
@@ -60,7 +60,7 @@ def current_tracts(stored: DataFrame) -> DataFrame:
 def effective_revisions(revisions: DataFrame, stored: DataFrame) -> DataFrame:
     """The revisions that change the tract table, at most one per tract."""
     applied = stored.filter("revision_id IS NOT NULL")
-    return newer_than(select_columns(revisions, _REVISION_COLUMNS), applied, TRACT_KEY, PRECEDENCE)
+    return newer_than(select_columns(revisions, REVISION_COLUMNS), applied, TRACT_KEY, PRECEDENCE)
 
 
 def upsert_tract_revisions(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -73,9 +73,19 @@ def upsert_tract_revisions(spark: SparkSession, source: str, output: str) -> Dat
 
 def _rollup_of(tracts: DataFrame, states: DataFrame) -> DataFrame:
     """Roll up only ``states``. Too many to broadcast are picked after the rows have combined."""
-    if fits_broadcast(states):
-        return state_rollup(tracts.join(F.broadcast(states), "state", "left_semi"))
-    return state_rollup(tracts).join(states, "state")
+    wanted = LookupTable(states.select("state"), "state")
+    if wanted.is_small:
+        return state_rollup(wanted.matching(tracts))
+    return state_rollup(tracts).join(states, "state", "left_semi")
+
+
+def _affected_states(replaced: DataFrame, added: DataFrame, saved: DataFrame) -> DataFrame:
+    """Each ``state`` to recompute, and whether a revision that holds has ``touched`` it."""
+    touched = replaced.select("state").union(added.select("state"))
+    # A state that only a since outdated revision touched has to be recomputed too.
+    earlier = saved.filter("touched").selectExpr("name", "false")
+    mentions = touched.selectExpr("state", "true AS touched").union(earlier).dropna()
+    return mentions.groupBy("state").agg(F.bool_or("touched").alias("touched"))
 
 
 def refresh_merged_table(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -98,19 +108,11 @@ def refresh_merged_table(spark: SparkSession, source: str, output: str) -> DataF
         table.replace(merged.withColumn("touched", F.lit(False)))
     saved = table.read()
 
-    marked = lookup(published, winners.selectExpr(TRACT_KEY, "true AS revised"), TRACT_KEY, "left")
-    added = winners.filter("NOT withdrawn")
-    # A state that only a since outdated revision touched has to be recomputed too.
-    affected = materialize(
-        marked.filter("revised").selectExpr("state", "true AS touched")
-        .union(added.selectExpr("state", "true"))
-        .union(saved.filter("touched").selectExpr("name", "false"))
-        .dropna()
-        .groupBy("state")
-        .agg(F.bool_or("touched").alias("touched"))
-    )
-    tracts = marked.filter("revised IS NULL").select(*TRACT_VALUES).union(added.select(*TRACT_VALUES))
-    fresh = merge_states(_rollup_of(tracts, affected.select("state")), profile, rates)
+    revised = LookupTable(winners.select(TRACT_KEY), TRACT_KEY)
+    added = winners.filter("NOT withdrawn").select(*published.columns)
+    affected = materialize(_affected_states(revised.matching(published), added, saved))
+    tracts = revised.join(published, "left_anti").unionByName(added)
+    fresh = merge_states(_rollup_of(tracts, affected), profile, rates)
     changes = by_name(affected).join(fresh, "name", "left").to(saved.schema)
     table.upsert(changes, delete=F.col("obese").isNull())
     return table.read()

@@ -93,7 +93,7 @@ def label_rates(rates: DataFrame) -> DataFrame:
 
 def merge_states(rollup: DataFrame, profile: DataFrame, rates: DataFrame) -> DataFrame:
     """Join three cleaned tables that have one row per state, and label the states."""
-    return join_all([by_name(rollup), profile, label_rates(rates)], "name", rows_per_lane=None)
+    return join_all([by_name(rollup), profile, label_rates(rates)], "name", rows_per_salt=None)
 
 
 def merged_table(sources: Sources, output: str | None = None, prune: bool = True) -> DataFrame:

@@ -1,59 +1,46 @@
-"""Queries that replay the stored tables through a streaming job and return its final result."""
+"""Queries that stream the stored tables through a new job and return its final result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractwise.plans.corrections import read_revisions
-from tractwise.plans.preparation import Sources, read_profile, read_rates, read_tracts
-from tractwise.plans.score_reports import read_scores
 from tractwise.runtime import scratch_folder
-from tractwise.sources.files import read_delivery
-from tractwise.streaming.ingest import SourceMerge, WorkbookIngest
-from tractwise.streaming.monitors import ColumnMonitor, CorrelationMonitor, DailyMetrics
-from tractwise.streaming.replay import replay
-from tractwise.streaming.rollups import RevisedRollup, StateRollup
-from tractwise.streaming.scoring import UnratedStateScoring
+from tractwise.streaming import launch
 
 
 def stream_state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state roll-up once all tracts have arrived."""
-    return replay(StateRollup(spark, scratch_folder(spark)), read_tracts(spark, data_dir))
+    return launch.state_rollup(spark, data_dir, scratch_folder(spark))
 
 
 def stream_revised_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state roll-up once all corrections have arrived."""
-    job = RevisedRollup(read_tracts(spark, data_dir), scratch_folder(spark))
-    return replay(job, read_revisions(spark, data_dir))
+    return launch.revised_rollup(spark, data_dir, scratch_folder(spark))
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of files once all workbooks have arrived."""
-    files = read_delivery(spark, data_dir, "access_workbooks")
-    return replay(WorkbookIngest(spark, scratch_folder(spark)), files)
+    return launch.workbook_ingest(spark, data_dir, scratch_folder(spark))
 
 
 def stream_merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged states once all profiles and all rates have arrived."""
-    sources = Sources.read(spark, data_dir)
-    return replay(SourceMerge(sources.tracts, scratch_folder(spark)), sources.profile, sources.rates)
+    return launch.merge_sources(spark, data_dir, scratch_folder(spark))
 
 
 def stream_column_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every profile column once all rows have arrived."""
-    return replay(ColumnMonitor(spark, scratch_folder(spark)), read_profile(spark, data_dir))
+    return launch.column_pruning(spark, data_dir, scratch_folder(spark))
 
 
 def stream_target_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tract measure's correlation with the label once all tracts have arrived."""
-    job = CorrelationMonitor(read_rates(spark, data_dir), scratch_folder(spark))
-    return replay(job, read_tracts(spark, data_dir))
+    return launch.target_correlations(spark, data_dir, scratch_folder(spark))
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's metrics per day once all score entries have arrived."""
-    return replay(DailyMetrics(spark, scratch_folder(spark)), read_scores(spark, data_dir))
+    return launch.daily_metrics(spark, data_dir, scratch_folder(spark))
 
 
 def stream_knn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the states without a rate once all profiles have arrived."""
-    sources = Sources.read(spark, data_dir)
-    return replay(UnratedStateScoring(sources, scratch_folder(spark)), sources.profile)
+    return launch.knn_scoring(spark, data_dir, scratch_folder(spark))

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs a following step its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # MLlib shuffles its tree histograms as objects, which Java's own serializer is slow at.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Let Spark remove a checkpoint once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative jobs run the same few hundred plans again and again; keep their compiled code.

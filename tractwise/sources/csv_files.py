@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tractwise.functions.cells import is_missing_text, parse_text
 from tractwise.functions.schema import quoted
 from tractwise.operators.census import infer_types, parse_columns
-from tractwise.sources.files import decoding_tasks, even_out
+from tractwise.sources.files import spread_rows
 
 # Where a record came from.
 ORIGIN = ("file_name", "record_no")
@@ -85,7 +85,7 @@ def split_records(files: DataFrame, header: Sequence[str]) -> DataFrame:
     )
     too_long = F.when(F.size("fields") > len(header), "too many fields")
     return (
-        even_out(records, "position", decoding_tasks(files))
+        spread_rows(records, "position", files)
         .withColumn("fields", _fields(F.col("record")))
         .select(
             "file_name",

@@ -32,11 +32,13 @@ def read_delivery(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_folder(spark, f"{folder}/{name}")
 
 
-def decoding_tasks(files: DataFrame) -> int:
-    """At least one task per core, since stored size says little about the work of decoding."""
-    return max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
+def spread_files(files: DataFrame) -> DataFrame:
+    """Give every core files to decode. A table that has enough partitions is not shuffled."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files if files.rdd.getNumPartitions() > cores else files.repartition(cores, "file_name")
 
 
-def even_out(rows: DataFrame, number: str, tasks: int) -> DataFrame:
-    """Deal the rows of files out in short runs, so that a huge file does not stay in one task."""
+def spread_rows(rows: DataFrame, number: str, files: DataFrame) -> DataFrame:
+    """Shuffle the rows of ``files`` in short runs, so that a huge file does not stay in one task."""
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
     return rows.repartition(tasks, "file_name", F.floor(F.col(number) / _RUN_LENGTH))

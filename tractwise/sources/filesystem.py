@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, and not a folder, is there."""
+    system, location = _resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     system, location = _resolve(spark, path)
@@ -35,11 +41,3 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     system, location = _resolve(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write(content)
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a new path that is not in use, on the same file system."""
-    system, location = _resolve(spark, source)
-    destination = _resolve(spark, target)[1]
-    if system.exists(destination) or not system.rename(location, destination):
-        raise OSError(f"Could not move {source} to {target}")

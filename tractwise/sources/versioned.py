@@ -7,12 +7,12 @@ ever removed; ``superseded`` names the folders that a retention job may expire.
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from enum import StrEnum, auto
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tractwise.sources import filesystem
 
@@ -33,7 +33,6 @@ class _Step(NamedTuple):
     name: str
 
 
-@dataclass(frozen=True)
 class VersionedTable:
     """A table with one writer. With a ``key`` it takes upserts, without one it takes appends.
 
@@ -41,9 +40,10 @@ class VersionedTable:
     is already there changes nothing, which makes retries safe.
     """
 
-    spark: SparkSession
-    path: str
-    key: Sequence[str] = ()
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+        self.spark, self.path, self.key = spark, path, key
+        # Knowing the schemas of its own steps saves a job on every read.
+        self._schemas: dict[_Kind, StructType] = {}
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any step is complete; with ``before``, any step with a smaller version."""
@@ -151,11 +151,13 @@ class VersionedTable:
         return sum(filesystem.size(self.spark, self._folder(step)) for step in steps)
 
     def _load(self, steps: list[_Step]) -> DataFrame:
-        return self.spark.read.parquet(*map(self._folder, steps))
+        schema, reader = self._schemas.get(steps[-1].kind), self.spark.read
+        return (reader.schema(schema) if schema else reader).parquet(*map(self._folder, steps))
 
     def _write(self, rows: DataFrame, kind: _Kind, version: int) -> _Step:
         step = _Step(version, kind, f"{version:012d}-{kind}-{uuid.uuid4().hex}")
         rows.write.parquet(self._folder(step))
+        self._schemas[kind] = rows.schema
         return step
 
     def _commit(self, rows: DataFrame, kind: _Kind, version: int) -> None:

@@ -13,7 +13,7 @@ from tractwise.functions.schema import quoted
 from tractwise.operators.census import infer_types, parse_columns
 from tractwise.runtime import materialize, ship_package
 from tractwise.sources import xlsx
-from tractwise.sources.files import decoding_tasks, even_out, read_folder
+from tractwise.sources.files import read_folder, spread_files
 
 # Where a sheet row came from.
 ORIGIN = ("file_name", "row_no")
@@ -60,9 +60,7 @@ def decode_workbooks(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
     ship_package(files.sparkSession)
     files = files.select("file_name", "content")
-    tasks = decoding_tasks(files)
-    decoded = files.repartition(tasks, "file_name").mapInArrow(decode, from_arrow_schema(_DECODED))
-    return even_out(decoded, "row_no", tasks)
+    return spread_files(files).mapInArrow(decode, from_arrow_schema(_DECODED))
 
 
 def sheet_rows(decoded: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -108,26 +106,24 @@ def _header(rows: Iterator[xlsx.Row]) -> dict[str, int]:
     return columns
 
 
-def _cell_text(cell: xlsx.Cell, data_type: str) -> str | None:
-    if isinstance(cell, bool):
-        return "TRUE" if cell else "FALSE"
-    return None if data_type == "boolean" else cell
+def _records(name: str, content: bytes, types: Mapping[str, str]) -> Iterator[tuple]:
+    rows = xlsx.first_sheet_rows(content)
+    header = _header(rows)
+    columns = [header.get(title.lower()) for title in types]
+    booleans = [at for at, data_type in enumerate(types.values()) if data_type == "boolean"]
+    for row_no, cells in rows:
+        values = list(map(cells.get, columns))
+        for at in booleans:
+            if not isinstance(values[at], xlsx.Truth):
+                values[at] = None
+        yield name, row_no, values, None
 
 
 def _decode_file(name: str, content: bytes, types: Mapping[str, str]) -> list[pa.RecordBatch]:
     """All rows of a workbook or, if any part of it is damaged, one row that says so."""
     try:
-        rows = xlsx.first_sheet_rows(content)
-        header = _header(rows)
-        wanted = [(header.get(title.lower()), data_type) for title, data_type in types.items()]
-        records = (
-            (name, row_no, [_cell_text(cells.get(at), kind) for at, kind in wanted], None)
-            for row_no, cells in rows
-        )
-        return [
-            pa.record_batch(list(zip(*some)), schema=_DECODED)
-            for some in itertools.batched(records, _BATCH_ROWS)
-        ]
+        batches = itertools.batched(_records(name, content, types), _BATCH_ROWS)
+        return [pa.record_batch(list(zip(*batch)), schema=_DECODED) for batch in batches]
     except xlsx.UNREADABLE as error:
         problem = f"{type(error).__name__}: {error}"
         return [pa.record_batch([[name], [None], [None], [problem]], schema=_DECODED)]

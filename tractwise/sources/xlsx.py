@@ -6,6 +6,7 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator
+from enum import StrEnum
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -22,18 +23,28 @@ UNREADABLE = (
     ValueError,
 )
 
-# Text and numbers come as the text that is stored, truth values as bool, and errors as None.
-Cell = str | bool | None
+_CHUNK_BYTES = 1 << 15
+
+# Text and numbers come as the text that is stored, and errors as None.
+Cell = str | None
 Row = tuple[int, dict[int, Cell]]
 
 
+class Truth(StrEnum):
+    """A boolean cell. It reads like text, but can be told from a cell that holds such text."""
+
+    TRUE = "TRUE"
+    FALSE = "FALSE"
+
+
 def first_sheet_rows(content: bytes) -> Iterator[Row]:
     """Yield the number and the cells, by column number, of each row that has any value."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         sheet, strings = _locate_parts(archive)
-        shared = [_text(*item) for item in _elements(archive, strings, "si")] if strings else []
+        items = _elements(archive, strings, "{*}sst", "si") if strings else ()
+        shared = [_text(*item) for item in items]
         row_no = 0
-        for row, ns in _elements(archive, sheet, "row"):
+        for row, ns in _elements(archive, sheet, "*/{*}sheetData", "row"):
             row_no = int(row.get("r", row_no + 1))
             if cells := _cells(row, ns, shared):
                 yield row_no, cells
@@ -63,14 +74,28 @@ def _relationships(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str,
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[tuple[Element, str]]:
-    """Stream a part's elements called ``tag``, each with its namespace prefix."""
-    suffix = "}" + tag
+def _elements(
+    archive: zipfile.ZipFile, part: str, parent_path: str, tag: str
+) -> Iterator[tuple[Element, str]]:
+    """Stream the children called ``tag`` of one element, each with its namespace prefix."""
+    builder = ElementTree.TreeBuilder()
+    # Built inside an outer element, the tree can be read and emptied while it grows.
+    outer = builder.start("outer", {})
+    parser = ElementTree.XMLParser(target=builder)
+
+    def take(complete: slice) -> Iterator[tuple[Element, str]]:
+        for parent in outer.findall(parent_path):
+            for child in parent[complete]:
+                if child.tag.endswith("}" + tag):
+                    yield child, child.tag.removesuffix(tag)
+            del parent[complete]
+
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element, element.tag.removesuffix(tag)
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            yield from take(slice(-1))
+    parser.close()
+    yield from take(slice(None))
 
 
 def _text(string: Element, ns: str) -> str:
@@ -96,7 +121,7 @@ def _cells(row: Element, ns: str, shared: list[str]) -> dict[int, Cell]:
             if kind == "s":
                 cells[column] = shared[int(value)]
             elif kind == "b":
-                cells[column] = value.strip() in ("1", "true")
+                cells[column] = Truth.TRUE if value.strip() in ("1", "true") else Truth.FALSE
             else:
                 cells[column] = None if kind == "e" else value
     return cells

@@ -15,7 +15,7 @@ class WorkbookIngest(StreamJob):
     """Appends each arriving workbook once to ``tracts``, or to ``quarantine``, and to a ledger."""
 
     def start(self, files: DataFrame) -> StreamingQuery:
-        return self._run(files, self._load)
+        return self._start(files, self._load)
 
     def result(self) -> DataFrame:
         """The ledger, with one row per file."""
@@ -72,7 +72,7 @@ class SourceMerge(StreamJob):
         matched = state_rows(profile).select("name", "geo_id").join(labelled, "name")
         merged = matched.join(self._table("rollup").read(), "name")
         merged = merged.select("name", "geo_id", *COUNTS, "obesity", "obese")
-        return self._run(merged, self._table("merged").append)
+        return self._start(merged, self._table("merged").append)
 
     def result(self) -> DataFrame:
         return self._table("merged").read()

@@ -22,6 +22,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str, trigger: Mapping[str, Any] | None = None):
         self.spark, self.output = spark, output
         self._trigger = trigger or {"availableNow": True}
+        self._tables: dict[str, VersionedTable] = {}
 
     @abstractmethod
     def start(self, *streams: DataFrame) -> StreamingQuery:
@@ -31,10 +32,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The saved result as of the last complete batch."""
 
+    def run(self, *streams: DataFrame) -> DataFrame:
+        """Start the job, wait for it to end and return its result."""
+        self.start(*streams).awaitTermination()
+        return self.result()
+
     def _table(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.output}/{name}", key)
+        table = VersionedTable(self.spark, f"{self.output}/{name}", key)
+        return self._tables.setdefault(name, table)
 
-    def _run(
+    def _start(
         self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Call ``write`` with the rows and the table version of every batch."""

@@ -23,7 +23,7 @@ class ColumnMonitor(StreamJob):
     """
 
     def start(self, profile: DataFrame) -> StreamingQuery:
-        return self._run(state_rows(profile).drop(*PROFILE_KEYS), self._update)
+        return self._start(state_rows(profile).drop(*PROFILE_KEYS), self._update)
 
     def result(self) -> DataFrame:
         report = self._table("columns").read()
@@ -49,7 +49,7 @@ class CorrelationMonitor(StreamJob):
         self._rates = rates
 
     def start(self, tracts: DataFrame) -> StreamingQuery:
-        return self._run(tracts, self._update)
+        return self._start(tracts, self._update)
 
     def result(self) -> DataFrame:
         return self._table("correlations").read().select("feature", "n", "r")
@@ -80,6 +80,7 @@ class DailyMetrics(StreamJob):
     watermark and the ids stay in Spark's state store.
     """
 
+    COLUMNS = ("score_id", "model", "scored_at", "label", "prediction")
     _DAY = ["model", "score_date"]
 
     def start(self, scores: DataFrame) -> StreamingQuery:
@@ -87,7 +88,7 @@ class DailyMetrics(StreamJob):
             "score_id", "model", "CAST(scored_at AS date) AS score_date", "label", "prediction"
         )
         days = binary_metrics(_thin_copies(entries).dropDuplicates(["score_id"]), self._DAY)
-        return self._run(days, self._table("metrics", self._DAY).upsert, mode="update")
+        return self._start(days, self._table("metrics", self._DAY).upsert, mode="update")
 
     def result(self) -> DataFrame:
         return self._table("metrics", self._DAY).read()

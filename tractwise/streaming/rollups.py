@@ -1,22 +1,14 @@
 """The state roll-up, kept current under new tracts or under corrections."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tractwise.domain import COUNTS, FLAGS
-from tractwise.operators.joins import semi_join
+from tractwise.operators.joins import LookupTable
 from tractwise.operators.revisions import latest_per_key
 from tractwise.operators.summaries import add_tallies, summarize, summarize_tallies, tally_entries
-from tractwise.plans.corrections import (
-    PRECEDENCE,
-    TRACT_KEY,
-    current_tracts,
-    effective_revisions,
-    open_tract_table,
-)
+from tractwise.plans.corrections import PRECEDENCE, TRACT_KEY, current_tracts, open_tract_table
 from tractwise.runtime import concurrently, materialize
 from tractwise.streaming.job import StreamJob
 
@@ -28,7 +20,7 @@ class StateRollup(StreamJob):
 
     def start(self, tracts: DataFrame) -> StreamingQuery:
         rollup = summarize(tracts, _STATE, COUNTS, FLAGS)
-        return self._run(rollup, self._table("rollup", _STATE).upsert, mode="update")
+        return self._start(rollup, self._table("rollup", _STATE).upsert, mode="update")
 
     def result(self) -> DataFrame:
         return self._table("rollup", _STATE).read()
@@ -37,8 +29,8 @@ class StateRollup(StreamJob):
 class RevisedRollup(StreamJob):
     """Keeps the roll-up of the ``published`` tracts right under a stream of corrections.
 
-    States are saved as sums and counts. A correction that wins takes its tract's old rows out of
-    them and puts the new one in, so the size of a state does not matter.
+    States are saved as sums and counts. A batch takes the stored rows of its tracts out of them and
+    puts the winning revisions in, so the size of a state does not matter.
     """
 
     def __init__(self, published: DataFrame, output: str, **options):
@@ -51,7 +43,7 @@ class RevisedRollup(StreamJob):
         )
 
     def start(self, revisions: DataFrame) -> StreamingQuery:
-        return self._run(revisions, self._apply)
+        return self._start(revisions, self._apply)
 
     def result(self) -> DataFrame:
         return summarize_tallies(self._tallies.read(), _STATE, COUNTS, FLAGS)
@@ -62,20 +54,22 @@ class RevisedRollup(StreamJob):
             self._tallies.replace(add_tallies(entries, _STATE), version=0)
 
     def _apply(self, revisions: DataFrame, version: int) -> None:
-        revisions = materialize(latest_per_key(revisions, TRACT_KEY, PRECEDENCE))
-        revised = partial(semi_join, keys=revisions, on=TRACT_KEY)
-        stored = materialize(self._tracts.read(version, narrow=revised))
-        winners = materialize(effective_revisions(revisions, stored))
+        revised = LookupTable(materialize(revisions.select(TRACT_KEY).distinct()), TRACT_KEY)
+        stored = materialize(self._tracts.read(version, narrow=revised.matching))
+        # Published rows have no revision time, so they lose against any revision.
+        contenders = stored.unionByName(revisions.select(*stored.columns))
+        winners = materialize(latest_per_key(contenders, TRACT_KEY, PRECEDENCE))
         concurrently(
             self.spark,
             lambda: self._tracts.upsert(winners, version),
-            lambda: self._adjust_tallies(semi_join(stored, winners, TRACT_KEY), winners, version),
+            lambda: self._adjust_tallies(stored, winners, version),
         )
 
-    def _adjust_tallies(self, outdated: DataFrame, winners: DataFrame, version: int) -> None:
-        taken_out = tally_entries(current_tracts(outdated), _STATE, COUNTS, FLAGS, sign=-1)
+    def _adjust_tallies(self, stored: DataFrame, winners: DataFrame, version: int) -> None:
+        taken_out = tally_entries(current_tracts(stored), _STATE, COUNTS, FLAGS, sign=-1)
         put_in = tally_entries(current_tracts(winners), _STATE, COUNTS, FLAGS)
         changes = materialize(add_tallies(taken_out.union(put_in), _STATE))
-        before = self._tallies.read(version, narrow=partial(semi_join, keys=changes, on="state"))
+        changed = LookupTable(changes.select("state"), "state")
+        before = self._tallies.read(version, narrow=changed.matching)
         after = add_tallies(before.unionByName(changes), _STATE)
         self._tallies.upsert(after, version, delete=F.col("n_rows") == 0)

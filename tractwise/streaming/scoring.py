@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tractwise.domain import MEASURES
 from tractwise.operators.census import parse_columns
 from tractwise.operators.columns import select_columns
 from tractwise.operators.features import assemble, feature_names
@@ -28,11 +29,12 @@ class UnratedStateScoring(StreamJob):
         self._features = feature_names(examples)
         self._unrated = self._table("unrated").read()
         self._model = BASELINE.fit(examples)
+        self.profile_features = [name for name in self._features if name not in MEASURES]
 
     def start(self, profile: DataFrame) -> StreamingQuery:
-        needed = [name for name in self._features if name not in self._unrated.columns]
-        cells = select_columns(preparation.state_rows(profile), ["name", *needed])
-        return self._run(parse_columns(cells, dict.fromkeys(needed, "double")), self._score)
+        types = dict.fromkeys(self.profile_features, "double")
+        cells = select_columns(preparation.state_rows(profile), ["name", *types])
+        return self._start(parse_columns(cells, types), self._score)
 
     def result(self) -> DataFrame:
         return self._table("scores").read().filter("prediction IS NOT NULL")
