@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: many partitions and batches, no broadcasts."""
+    """Make small tables behave like large ones: many partitions and batches, no broadcasts."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -27,7 +27,8 @@ def _in_order(records) -> list[tuple]:
 def assert_same_rows(actual, expected) -> None:
     """Both hold the same rows, in any order, with floats equal to within 1e-9."""
     actual, expected = (
-        rows(side) if isinstance(side, DataFrame) else _in_order(side) for side in (actual, expected)
+        rows(side) if isinstance(side, DataFrame) else _in_order(side)
+        for side in (actual, expected)
     )
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):

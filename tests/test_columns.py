@@ -69,7 +69,8 @@ def test_unknown_columns_are_errors(gappy):
 
 def test_columns_can_swap_names(gappy):
     swapped = columns.rename_columns(gappy, {"a": "d.e", "d.e": "a"})
-    assert columns.drop_columns(swapped, "b", "c", "f g").dtypes == [("d.e", "int"), ("a", "double")]
+    remaining = columns.drop_columns(swapped, "b", "c", "f g")
+    assert remaining.dtypes == [("d.e", "int"), ("a", "double")]
 
 
 def test_booleans_and_numerals_are_not_numeric(spark):
@@ -78,14 +79,16 @@ def test_booleans_and_numerals_are_not_numeric(spark):
 
 
 def test_the_threshold_itself_is_positive_and_gaps_are_not(spark):
-    table = spark.createDataFrame(enumerate([29.99, 30.0, 30.01, None, math.nan]), "id int, x double")
+    values = [29.99, 30.0, 30.01, None, math.nan]
+    table = spark.createDataFrame(enumerate(values), "id int, x double")
     labelled = columns.threshold_label(table, "x", 30, "high")
     assert [high for _, high in rows(labelled, "id", "high")] == [0, 1, 1, 0, 0]
 
 
 @pytest.fixture
 def details(spark):
-    data = [("A", 100, 1.0), ("A", 900, 0.0), ("A", None, math.nan), (None, 5, 1.0), ("B", None, None)]
+    data = [("A", 100, 1.0), ("A", 900, 0.0), ("A", None, math.nan)]
+    data += [(None, 5, 1.0), ("B", None, None)]
     return spark.createDataFrame(data, "key string, people long, flag double")
 
 

@@ -116,13 +116,15 @@ def test_the_type_report_counts_every_cell(spark, medium_dir, profile_records):
         missing = sum(cell in MISSING_TOKENS for cell in cells)
         text = sum(plain_type([cell]) == "string" for cell in cells)
         expected.append((column, plain_type(cells), missing, len(cells) - missing - text, text))
-    assert_same_rows(queries.csv_type_inference(spark, medium_dir).drop("type_with_labels"), expected)
+    report = queries.csv_type_inference(spark, medium_dir)
+    assert_same_rows(report.drop("type_with_labels"), expected)
 
 
 def test_label_records_would_make_columns_text(spark):
     content = ",".join(PROFILE_HEADER) + "\nGeography,Area,People,1.5\n1,Aland,7,8\n"
     report = deliveries.profile_type_report(delivery(spark, {"f": content}))
-    types = {name: kinds for name, *kinds in rows(report, "column_name", "data_type", "type_with_labels")}
+    found = rows(report, "column_name", "data_type", "type_with_labels")
+    types = {name: kinds for name, *kinds in found}
     assert types["c01_001e"] == ["bigint", "string"]
     assert types["c01_001m"] == ["bigint", "double"]
     assert types["annotation"] == ["double", "double"]

@@ -17,7 +17,7 @@ from tractwise.sources.tables import save_table
 @pytest.fixture
 def table(spark):
     data = [("a", 1, 5, math.inf, None, True, 31.0, 7), ("b", 0, 6, 1.0, 2, False, 20.0, 7)]
-    schema = "id string, y int, `x.1` long, wild double, gappy int, flag boolean, rate double, c int"
+    schema = "id string, y int, `x.1` long, wild double, gappy int, ok boolean, rate double, c int"
     return spark.createDataFrame(data, schema)
 
 
@@ -36,7 +36,8 @@ def test_an_absent_key_label_or_exclusion_is_an_error(table, names):
 def test_scores_use_the_population_deviation_and_constants_give_zero(spark, as_if_large):
     vectors = np.column_stack([np.arange(50.0) ** 2, np.full(50, 0.1)])
     (scores,) = arrays_of(features.standardize(examples_of(spark, vectors)), "features")
-    assert scores[:, 0] == pytest.approx((vectors[:, 0] - vectors[:, 0].mean()) / vectors[:, 0].std())
+    squares = vectors[:, 0]
+    assert scores[:, 0] == pytest.approx((squares - squares.mean()) / squares.std())
     assert not scores[:, 1].any()
 
 
@@ -82,7 +83,8 @@ def test_moments_of_two_parts_add_up_to_the_whole(spark, measures):
 
 def test_values_far_from_zero_lose_no_precision(spark, as_if_large):
     df = spark.range(0, 500, 1, 4).selectExpr("1e15 + id % 7 AS far", "id % 7 AS near")
-    assert [r for *_, r in rows(correlation.correlation_matrix(df))] == pytest.approx([1] * 4, 1e-12)
+    matrix = correlation.correlation_matrix(df)
+    assert [r for *_, r in rows(matrix)] == pytest.approx([1] * 4, 1e-12)
 
 
 def test_an_empty_table_has_undefined_correlations(spark):
@@ -98,7 +100,8 @@ def test_an_absent_target_is_an_error(spark):
 def test_ranks_ignore_rounding_noise_and_put_undefined_last(spark):
     data = [("b", 0.5 + 1e-12), ("a", 0.5), ("c", None), ("d", -0.9)]
     table = spark.createDataFrame(data, "feature string, r double")
-    assert [name for _, name in rows(correlation.rank_signed(table), "rank", "feature")] == list("abdc")
+    by_sign = rows(correlation.rank_signed(table), "rank", "feature")
+    assert [name for _, name in by_sign] == list("abdc")
     by_strength = rows(correlation.rank_by_strength(table), "rank", "feature")
     assert [name for _, name in by_strength] == list("dab")
 

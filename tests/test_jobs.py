@@ -12,7 +12,13 @@ from tractwise.domain import MEASURES
 from tractwise.functions.schema import MissingColumnError
 from tractwise.operators.metrics import CONFUSION, REPORTED
 from tractwise.plans import comparison, corrections, preparation, quality, resumable
-from tractwise.queries import classifiers, cleaning_sql, correlations_sql, merging_sql, neighbours_sql
+from tractwise.queries import (
+    classifiers,
+    cleaning_sql,
+    correlations_sql,
+    merging_sql,
+    neighbours_sql,
+)
 
 
 @pytest.fixture
@@ -61,9 +67,11 @@ def test_the_single_studies_agree_with_the_full_one(spark, awkward_dir):
 
 
 def test_three_families_are_compared_on_the_same_folds(spark, medium_dir):
-    models = {row.model: row for row in classifiers.cv_model_comparison(spark, medium_dir).collect()}
+    report = classifiers.cv_model_comparison(spark, medium_dir)
+    models = {row.model: row for row in report.collect()}
     baseline = f"FROM ({neighbours_sql.KNN_GRID_ACCURACY}) WHERE k = 5 AND weights = 'uniform'"
-    assert [models["knn"].accuracy] == pytest.approx(run_sql(baseline, medium_dir)["mean_score"].to_pylist())
+    (accuracy,) = run_sql(baseline, medium_dir)["mean_score"].to_pylist()
+    assert models["knn"].accuracy == pytest.approx(accuracy)
     assert models["knn"].n == models["svm"].n == models["forest"].n
     assert models["svm"].auc >= 0.7 and models["forest"].auc >= 0.8
 
@@ -100,7 +108,8 @@ def test_every_checked_row_is_passed_or_quarantined(spark, awkward_dir, output):
         spark.read.parquet(f"{output}/checked/food_access/status={status}")
         for status in ("passed", "quarantined")
     )
-    assert passed.count() + quarantined.count() == preparation.read_tracts(spark, awkward_dir).count()
+    tracts = preparation.read_tracts(spark, awkward_dir)
+    assert passed.count() + quarantined.count() == tracts.count()
     assert passed.count() == passed.select("censustract").distinct().count()
     assert rows(quarantined.filter("urban = 9"), "failed_rules") == [(["bad_count", "bad_flag"],)]
 

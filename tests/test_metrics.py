@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_same_rows, pairwise_auc, plan_of, rows
+from tractwise.models.base import with_prediction
 from tractwise.models.calibration import fit_sigmoids
 from tractwise.operators import metrics, roc
 from tractwise.plans.score_reports import read_scores
@@ -14,7 +15,7 @@ from tractwise.queries import evaluation
 def log_of(spark, groups: dict, column: str = "probability"):
     """A score log from each model's labels and scores."""
     tables = [
-        pa.table({"model": [model] * len(labels), "label": labels, column: np.asarray(scores, float)})
+        pa.table({"model": [model] * len(labels), "label": labels, column: np.array(scores, float)})
         for model, (labels, scores) in groups.items()
     ]
     return spark.createDataFrame(pa.concat_tables(tables))
@@ -22,7 +23,7 @@ def log_of(spark, groups: dict, column: str = "probability"):
 
 def test_a_worked_example(spark):
     labels, scores = [1, 1, 1, 0, 0, 0, 0, 0], [0.9, 0.6, 0.4, 0.6, 0.6, 0.4, 0.2, 0.1]
-    scored = log_of(spark, {"m": (labels, scores)}).selectExpr("*", "int(probability > .5) prediction")
+    scored = with_prediction(log_of(spark, {"m": (labels, scores)}))
     report = metrics.evaluate(scored).select(*metrics.CONFUSION, *metrics.METRICS, "auc")
     assert_same_rows(report, [(2, 2, 1, 3, 5 / 8, 1 / 2, 2 / 3, 4 / 7, 23 / 30)])
 
@@ -53,7 +54,8 @@ def test_the_auc_is_exact_for_scores_of_any_size_and_spacing(spark, as_if_large)
 def long_log(spark):
     """More distinct scores than a sketch holds, spread out, bunched and heavily tied."""
     shapes = "stack(3, 'spread', x, 'bunched', 0.5 + x * 1e-9, 'tied', if(x < 1, floor(x), x))"
-    cases = spark.range(0, 150_000, 1, 8).selectExpr("int(id % 3 = 0) AS label", "randn(1) + label AS x")
+    labels = spark.range(0, 150_000, 1, 8).selectExpr("int(id % 3 = 0) AS label")
+    cases = labels.selectExpr("label", "randn(1) + label AS x")
     return cases.selectExpr("label", f"{shapes} AS (model, probability)")
 
 
@@ -105,7 +107,8 @@ def plain_sigmoid(labels, margins) -> tuple[float, float, float]:
     a = root(lambda a: residuals(a, best_intercept(a)) @ x)
     z = a * x + best_intercept(a)
     slope = a / margins.std()
-    return slope, best_intercept(a) - slope * margins.mean(), np.mean(np.logaddexp(0, z) - target * z)
+    loss = np.mean(np.logaddexp(0, z) - target * z)
+    return slope, best_intercept(a) - slope * margins.mean(), loss
 
 
 def test_sigmoids_minimise_the_loss_on_awkward_margins(spark, either_size):
@@ -120,7 +123,7 @@ def test_sigmoids_minimise_the_loss_on_awkward_margins(spark, either_size):
         "two rows": ([0, 1], [0.0, 1.0]),
         "huge": (labels, noisy * 1e12),
         "bunched and weak": (labels, 0.3 + draw.exponential(size=200) * 1e-6),
-        "many rows per bin": (np.tile(labels, 100), np.tile(labels, 100) + draw.normal(size=20_000)),
+        "many per bin": (np.tile(labels, 100), np.tile(labels, 100) + draw.normal(size=20_000)),
     }
     unfit = {"one class": ([1, 1], [0.0, 1.0]), "one margin": ([0, 1, 1], [2.0, 2.0, math.inf])}
     fitted = fit_sigmoids(log_of(spark, groups | unfit, "margin"), ["model"])

@@ -24,7 +24,7 @@ SHAPES = {
     "lattice full of ties": lambda draw, n: draw.integers(0, 5, size=(n, 3)).astype(float),
     "a third copies": lambda draw, n: draw.normal(size=(n, 2)) * (draw.random((n, 1)) > 1 / 3),
     "all the same": lambda draw, n: np.ones((n, 2)),
-    "heavy tail": lambda draw, n: np.exp(draw.normal(size=(n, 1)) * 6) * [1, 2] + draw.random((n, 2)),
+    "heavy tail": lambda draw, n: draw.lognormal(0, 6, (n, 1)) * [1, 2] + draw.random((n, 2)),
     "tight clumps far out": lambda draw, n: draw.integers(1, 4, (n, 1)) * 1e9 + draw.random((n, 4)),
     "beyond single precision": lambda draw, n: draw.normal(size=(n, 3)) * 1e30,
     "below single precision": lambda draw, n: draw.normal(size=(n, 3)) * 1e-21,
@@ -139,7 +139,7 @@ def test_the_shuffled_plan_gives_the_same_study(spark, as_if_large, awkward_dir)
 
 
 def recall_of(found, test, train, k: int) -> float:
-    """Check that every query has k different rows at their true distances; give the share of hits."""
+    """Check that each query has k different rows at true distances; give the share of hits."""
     names, query_vectors = arrays_of(test, "name", "features")
     neighbours, points = arrays_of(train, "name", "features")
     distances = all_distances(query_vectors, points)

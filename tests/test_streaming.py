@@ -22,7 +22,12 @@ from tractwise.streaming.scoring import UnratedStateScoring
 JOBS = [
     (StateRollup, "spark", ["food_access"], streams_sql.STREAM_STATE_ROLLUP),
     (RevisedRollup, "tracts", ["tract_revisions"], streams_sql.STREAM_REVISED_ROLLUP),
-    (SourceMerge, "tracts", ["education_profile", "obesity_rates"], streams_sql.STREAM_MERGE_SOURCES),
+    (
+        SourceMerge,
+        "tracts",
+        ["education_profile", "obesity_rates"],
+        streams_sql.STREAM_MERGE_SOURCES,
+    ),
     (ColumnMonitor, "spark", ["education_profile"], streams_sql.STREAM_COLUMN_PRUNING),
     (CorrelationMonitor, "rates", ["food_access"], streams_sql.STREAM_TARGET_CORR),
     (DailyMetrics, "spark", ["model_scores"], streams_sql.STREAM_DAILY_METRICS),
@@ -31,7 +36,7 @@ JOBS = [
 
 
 class Unlucky:
-    """A job whose second batch dies twice: just before it marks a write complete, then just after."""
+    """A job whose second batch dies twice: just before it marks a write complete, then after."""
 
     def __init__(self, build, monkeypatch):
         self._build, self._job = build, build()
@@ -61,7 +66,9 @@ class Unlucky:
         return self._job.result()
 
 
-@pytest.mark.parametrize(("kind", "given", "tables", "sql"), JOBS, ids=[j[0].__name__ for j in JOBS])
+@pytest.mark.parametrize(
+    ("kind", "given", "tables", "sql"), JOBS, ids=[kind.__name__ for kind, *_ in JOBS]
+)
 def test_stops_neither_lose_nor_repeat_rows(
     spark, awkward_dir, tmp_path, monkeypatch, kind, given, tables, sql
 ):

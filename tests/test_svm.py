@@ -111,9 +111,10 @@ def test_random_draws_are_seeded_and_never_repeat():
 
 
 @pytest.mark.parametrize(("scaled", "least"), [(False, 0.75), (True, 0.78)])
-def test_holdout_margins_rank_like_the_exact_ones(spark, medium_dir, medium_examples, scaled, least):
+def test_holdout_margins_rank_like_exact_ones(spark, medium_dir, medium_examples, scaled, least):
     query = queries.svm_scaled_classify if scaled else queries.svm_classify
-    labels, margins, predictions = arrays_of(query(spark, medium_dir), "label", "margin", "prediction")
+    scored = query(spark, medium_dir)
+    labels, margins, predictions = arrays_of(scored, "label", "margin", "prediction")
     train, test = train_test(standardize(medium_examples) if scaled else medium_examples)
     exact = exact_margins(*arrays_of(train, "features", "label"), *arrays_of(test, "features"), c=1)
     assert pairwise_auc(labels, margins) >= max(least, pairwise_auc(labels, exact) - 0.02)
@@ -128,7 +129,7 @@ def test_probabilities_rise_with_the_margin_and_beat_the_class_share(spark, medi
 
 
 def test_the_random_search_ranks_six_candidates(spark, medium_dir):
-    ranking = sorted(queries.svm_random_search(spark, medium_dir).collect(), key=lambda row: row.rank)
+    ranking = queries.svm_random_search(spark, medium_dir).orderBy("rank").collect()
     order = [(-round(row.mean_score, 12), row.c, row.gamma != "scale") for row in ranking]
     assert len(set(order)) == 6 and order == sorted(order)
     assert ranking[0].mean_score >= 0.5

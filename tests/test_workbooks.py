@@ -24,7 +24,8 @@ def decode(spark, contents: dict[str, bytes]):
 
 def test_strings_of_every_kind_and_skipped_cells(spark):
     shared = """<si><t>PEOPLE</t></si>
-        <si><r><t xml:space="preserve"> Rich </t></r><r><t>text</t></r><rPh><t>hint</t></rPh></si>"""
+        <si><r><t xml:space="preserve"> Rich </t></r><r><t>text</t></r>
+            <rPh><t>hint</t></rPh></si>"""
     sheet = """
         <row r="1"><c r="A1" t="inlineStr"><is><t>Unknown</t></is></c><c r="C1" t="s"><v>0</v></c>
             <c r="AB1" t="str"><f>A1</f><v>State</v></c></row>
@@ -42,7 +43,7 @@ def test_strings_of_every_kind_and_skipped_cells(spark):
 
 def test_cells_that_do_not_fit_their_column_are_null(spark):
     cases = [
-        (("NULL", "9007199254740993", " 1 ", "1e2", True), (None, 9007199254740993, 1, 100.0, True)),
+        (("NULL", str(2**53 + 1), " 1 ", "1e2", True), (None, 2**53 + 1, 1, 100.0, True)),
         (("(X)", "1.2E1", 3.0, 7, False), ("(X)", 12, 3, 7.0, False)),
         ((7, "250,000+", 2**31, "1,5", "true"), ("7", None, None, None, None)),
         (("", 1.5, True, True, 1), (None, None, None, None, None)),
@@ -89,14 +90,16 @@ def test_tracts_survive_a_trip_through_a_folder_of_workbooks(spark, small_dir, t
         body = (sheet_row(*(tract[name] for name in header)) for tract in tracts[part::3])
         content = workbook(sheet_row(*map(str.upper, header)) + "".join(body))
         (tmp_path / "access_workbooks" / f"part {part}.xlsx").write_bytes(content)
-    assert_matches_sql(queries.workbook_rollup_export(spark, str(tmp_path)), GROUP_SUMMARY, small_dir)
+    rollup = queries.workbook_rollup_export(spark, str(tmp_path))
+    assert_matches_sql(rollup, GROUP_SUMMARY, small_dir)
     names = queries.workbook_scan(spark, str(tmp_path)).select("file_name").distinct()
     assert rows(names) == [(f"part {part}.xlsx",) for part in range(3)]
 
 
 def test_delivered_files_become_a_merged_table(spark, tmp_path):
     # Made-up deliveries. The names look like numbers, and one record of each CSV is sent twice.
-    tracts = [("State", "Pop2010", "Urban"), ("007", 5, 1), ("007", None, 0), ("8", 1, None), (None, 9, 1)]
+    tracts = [("State", "Pop2010", "Urban"), ("007", 5, 1), ("007", None, 0)]
+    tracts += [("8", 1, None), (None, 9, 1)]
     profile = "\nGeography,Area,People\n1,007,10,(X),1\n1,007,10,2,1\n2,8,20,2,1\n3,NA,30,2,\n"
     rates = "\n007,30,1.5,7\n007,30,1.5,7\n8,NA,2.5,\n,40,1,1\n8,31%\n"
     contents = {
@@ -113,10 +116,12 @@ def test_delivered_files_become_a_merged_table(spark, tmp_path):
     assert merged.columns[19:] == ["geo_id", "c01_001e", "obesity", "land_area", "obese"]
     assert_same_rows(
         merged.select("name", "pop2010", "ohu2010", "urban", *merged.columns[19:]),
-        [("007", 5, 0, 0.5, "1", 10, 30.0, 1.5, 1)] * 4 + [("8", 1, 0, None, "2", 20, None, 2.5, 0)],
+        [("007", 5, 0, 0.5, "1", 10, 30.0, 1.5, 1)] * 4
+        + [("8", 1, 0, None, "2", 20, None, 2.5, 0)],
     )
     for name in ("tracts", "profile", "rates"):
-        assert ("failed",) in rows(spark.read.parquet(f"{tmp_path}/out/quarantine/{name}"), "file_name")
+        quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine/{name}")
+        assert ("failed",) in rows(quarantine, "file_name")
 
 
 def test_the_study_reads_a_published_workbook_and_csv_files(spark, small_dir, tmp_path):

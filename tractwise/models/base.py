@@ -51,7 +51,7 @@ class Classifier(ABC):
     def cross_predict_all(cls, candidates: Sequence[Self], examples: DataFrame) -> DataFrame:
         """``cross_predict`` for several classifiers, whose position is given as ``candidate``.
 
-        This fits once per candidate and fold. Families that can share work between fits override it.
+        This fits once per candidate and fold. Families whose fits can share work override it.
         """
         require_columns(examples, ["fold"])
         folds = [row.fold for row in examples.select("fold").distinct().collect()]

@@ -85,7 +85,7 @@ def _fit(*bins: np.ndarray) -> dict | None:
     origin = np.median(mean)
     x = np.concatenate([mean - origin - sd, mean - origin + sd])
     share = np.tile(n / n.sum() / 2, 2)
-    target = np.where(np.tile(label, 2) == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+    target = np.tile(np.where(label == 1, 1 - 1 / (positives + 2), 1 / (negatives + 2)), 2)
     slope, offset, loss = _newton(x, share, target)
 
     curvature = share * _logistic(slope * x + offset)[1]

@@ -128,7 +128,8 @@ def _batch_sums(descents: Sequence[_Descent], batch: pa.RecordBatch) -> list[_Su
     # Fits that differ only in their penalty share their coordinates.
     sharing: dict[tuple, list[int]] = {}
     for number, descent in enumerate(descents):
-        sharing.setdefault((descent.problem.kernel_map, descent.problem.held_out), []).append(number)
+        problem = descent.problem
+        sharing.setdefault((problem.kernel_map, problem.held_out), []).append(number)
     sums = {}
     for (kernel_map, held_out), numbers in sharing.items():
         rows = ~np.isin(folds, list(held_out))

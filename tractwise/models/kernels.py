@@ -15,7 +15,7 @@ _WEAKEST_DIRECTION = 1e-11
 
 
 def resolve_gamma(gamma: float | str, n_features: int, variance: float | None) -> float:
-    """The kernel width: as given, 1 / features for "auto", or that over the variance for "scale"."""
+    """The kernel width: as given, 1 / features ("auto") or that over the variance ("scale")."""
     if gamma == "scale":
         return 1 / (n_features * variance) if variance else 1.0
     return 1 / n_features if gamma == "auto" else float(gamma)

@@ -79,7 +79,8 @@ def _votes(found: DataFrame, candidates: Sequence[Knn]) -> DataFrame:
     @F.arrow_udf("array<double>")
     def probabilities(labels: pa.Array, distances: pa.Array) -> pa.Array:
         shares = _running_shares(as_matrix(labels), as_matrix(distances, allow_infinite=True))
-        return as_vectors(np.column_stack([shares[knn.weights][:, knn.k - 1] for knn in candidates]))
+        per_candidate = [shares[knn.weights][:, knn.k - 1] for knn in candidates]
+        return as_vectors(np.column_stack(per_candidate))
 
     votes = probabilities("neighbours.neighbour_label", "neighbours.distance")
     return with_prediction(

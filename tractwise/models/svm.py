@@ -45,7 +45,7 @@ class Svm(Classifier):
         if self.kernel not in KERNELS:
             raise ValueError(f"kernel must be one of {', '.join(KERNELS)}, not {self.kernel}")
         if isinstance(self.gamma, str) and self.gamma not in GAMMA_RULES:
-            raise ValueError(f"gamma must be a number, {' or '.join(GAMMA_RULES)}, not {self.gamma}")
+            raise ValueError(f"gamma must be a number or one of {GAMMA_RULES}, not {self.gamma}")
         if self.c <= 0 or self.landmarks < 1:
             raise ValueError("The penalty c and the number of landmarks must be positive")
 
@@ -84,7 +84,7 @@ class SvmModel:
 
         The prediction is the margin's sign, even where the probability leans the other way.
         """
-        return _score(examples, [_Scorer(0, None, self)]).drop("candidate")
+        return score_all([self], examples).drop("candidate")
 
 
 class _Request(NamedTuple):
@@ -113,7 +113,7 @@ def _score(examples: DataFrame, scorers: Sequence[_Scorer]) -> DataFrame:
                     log_odds = pa.array(model.sigmoid[0] * margins + model.sigmoid[1])
                 yield (
                     rows.drop_columns("features")
-                    .append_column("candidate", pa.array(np.full(len(margins), candidate, np.int32)))
+                    .append_column("candidate", pa.repeat(np.int32(candidate), len(margins)))
                     .append_column("margin", pa.array(margins))
                     .append_column("log_odds", log_odds)
                 )
@@ -230,14 +230,20 @@ def fit_all(classifiers: Sequence[Svm], train: DataFrame) -> list[SvmModel]:
     return trainer.fit([_Request(svm, frozenset()) for svm in classifiers])
 
 
+def score_all(models: Sequence[SvmModel], examples: DataFrame) -> DataFrame:
+    """Score the examples once per model, whose position is given as ``candidate``, in one pass."""
+    return _score(examples, [_Scorer(at, None, model) for at, model in enumerate(models)])
+
+
 def kernel_widths(train: DataFrame) -> DataFrame:
-    """``gamma`` under each ``rule``, with the ``n_train``, ``n_features`` and ``variance`` behind it."""
+    """``gamma`` under each ``rule``, and the ``n_train``, ``n_features`` and ``variance`` used."""
     statistics = _cell_statistics(train)
     if not statistics:
         raise ValueError("There are no training examples")
     size, width, variance = statistics[0].n, statistics[0].width, _pooled_variance(statistics)
+    gammas = {rule: resolve_gamma(rule, width, variance) for rule in GAMMA_RULES}
     return literal_table(
         train.sparkSession,
-        [(rule, size, width, variance, resolve_gamma(rule, width, variance)) for rule in GAMMA_RULES],
+        [(rule, size, width, variance, gamma) for rule, gamma in gammas.items()],
         "rule string, n_train bigint, n_features int, variance double, gamma double",
     )

@@ -154,7 +154,8 @@ class TreeModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees and the ordered feature list, in place of an earlier model."""
         writers = [grove.write().overwrite() for grove in self.groves]
-        concurrently(spark, *(partial(w.save, f"{path}/grove-{at}") for at, w in enumerate(writers)))
+        saves = [partial(writer.save, f"{path}/grove-{at}") for at, writer in enumerate(writers)]
+        concurrently(spark, *saves)
         contents = [(self.features, [type(grove).__name__ for grove in self.groves])]
         schema = "features array<string>, groves array<string>"
         save_table(literal_table(spark, contents, schema), f"{path}/contents")

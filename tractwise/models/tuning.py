@@ -32,7 +32,8 @@ def with_parameters(table: DataFrame, candidates: Sequence[Classifier]) -> DataF
     """Add one column per parameter of the row's ``candidate``."""
     settings = [candidate.parameters() for candidate in candidates]
     columns = [
-        f"{literal_array(one[name] for one in settings)}[candidate] AS {name}" for name in settings[0]
+        f"{literal_array(one[name] for one in settings)}[candidate] AS {name}"
+        for name in settings[0]
     ]
     return table.selectExpr("*", *columns)
 

@@ -42,7 +42,8 @@ def gap_census(df: DataFrame, markers: Sequence[str] = ()) -> DataFrame:
 
 def judge_columns(df: DataFrame, gaps: bool = True, markers: Sequence[str] = ()) -> DataFrame:
     """The ``gap_census`` with ``kept``: no marked cell and, if ``gaps`` count, no missing one."""
-    return gap_census(df, markers).withColumn("kept", is_intact() if gaps else F.expr("n_marked = 0"))
+    kept = is_intact() if gaps else F.expr("n_marked = 0")
+    return gap_census(df, markers).withColumn("kept", kept)
 
 
 def apply_verdicts(df: DataFrame, verdicts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -48,7 +48,7 @@ def nans_to_nulls(df: DataFrame) -> DataFrame:
 
 
 def threshold_label(df: DataFrame, column: str, threshold: float, label: str) -> DataFrame:
-    """Add ``label``: 1 where ``column`` is at least ``threshold``, else 0, also if it is missing."""
+    """Add ``label``: 1 where ``column`` is at least ``threshold``, 0 if it is less or missing."""
     require_columns(df, [column])
     value = F.expr(nan_as_null(df.schema[column]))
     return df.withColumn(label, F.when(value >= threshold, 1).otherwise(0))

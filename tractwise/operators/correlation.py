@@ -129,7 +129,7 @@ def target_moments(df: DataFrame, target: str, exclude: Sequence[str] = ()) -> D
     values = ", ".join(f"double({quoted(name)})" for name in names)
     pairs = (
         df.filter(is_finite(quoted(target)))
-        .selectExpr(f"posexplode(array({values})) AS (position, x)", f"double({quoted(target)}) AS y")
+        .selectExpr(f"posexplode(array({values})) AS (position, x)", f"double({quoted(target)}) y")
         .filter(is_finite("x"))
     )
     # One empty pair per feature keeps the features without any finite value in the result.
@@ -166,7 +166,7 @@ def add_moments(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def target_correlations(df: DataFrame, target: str, exclude: Sequence[str] = ()) -> DataFrame:
-    """``feature``, ``n`` and ``r`` with the target for every numeric column that is not excluded."""
+    """``feature``, ``n`` and ``r`` with the target for every numeric column but the excluded."""
     return target_moments(df, target, exclude).select("feature", "n", "r")
 
 

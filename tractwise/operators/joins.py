@@ -9,20 +9,23 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tractwise.functions.schema import columns_except, quoted, require_columns
 from tractwise.operators.broadcasting import fits_broadcast
 from tractwise.operators.columns import rename_columns
+from tractwise.runtime import shuffle_partitions
 
-# A hot key gets one salt value for about this many rows.
-ROWS_PER_SALT = 250_000
+# A hot key gets one salt value for about this many rows, up to several for every shuffle partition.
+ROWS_PER_SALT = 25_000
+_SALTS_PER_PARTITION = 16
 
 # Bounds the broadcast list of hot keys. Any key beyond it holds under a thousandth of the rows and
 # goes through the join unsalted.
 MAX_HOT_KEYS = 1_000
 
-# Hot keys are spotted in a sample with this many rows per salt value. The join itself sees all rows.
-_SAMPLED_ROWS_PER_SALT = 500
+# Hot keys are spotted in a sample with this many rows per salt value. The join sees all rows.
+_SAMPLED_ROWS_PER_SALT = 100
 
 _SALTS = ("_left_salt", "_right_salt")
 
@@ -100,11 +103,12 @@ def join_all(
 def _hot_keys(rows: DataFrame, on: str, rows_per_salt: int) -> DataFrame | None:
     """The keys that need more than one salt value, each with its number of ``_salts``."""
     sampled_per_salt = min(rows_per_salt, _SAMPLED_ROWS_PER_SALT)
+    most = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hot = (
         rows.select(quoted(on))
         .sample(fraction=sampled_per_salt / rows_per_salt, seed=0)
         .groupBy(quoted(on))
-        .agg(F.expr(f"int(ceil(count(*) / {sampled_per_salt})) AS _salts"))
+        .agg(F.expr(f"int(least(ceil(count(*) / {sampled_per_salt}), {most})) AS _salts"))
         .filter("_salts > 1")
         .orderBy(F.desc("_salts"))
         .limit(MAX_HOT_KEYS)
@@ -121,8 +125,9 @@ def _salt(
     if hot is None:
         return rows, partners
     # The input partition tells even identical rows apart, and is the same when a task is retried.
-    one_value = f"""if({quoted(on)} IS NULL, spark_partition_id(),
-                       spark_partition_id() % coalesce(_salts, 1))"""
+    cells = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    drawn = f"hash({', '.join(['spark_partition_id()', *cells])})"
+    one_value = f"if({quoted(on)} IS NULL, {drawn}, coalesce(pmod({drawn}, _salts), 0))"
     every_value = "explode(sequence(0, coalesce(_salts, 1) - 1))"
     return (
         rows.join(hot, on, "left").withColumn(salt, F.expr(one_value)).drop("_salts"),

@@ -63,7 +63,8 @@ class NeighbourIndex:
 
     def search(self, queries: DataFrame, reach: float | Column = 1.0) -> DataFrame:
         """Like ``nearest``, with one row per query and ``rank``."""
-        listed = self.nearest(queries, reach).selectExpr("*", "posexplode(neighbours) AS (_at, _hit)")
+        found = self.nearest(queries, reach)
+        listed = found.selectExpr("*", "posexplode(neighbours) AS (_at, _hit)")
         return listed.selectExpr("* EXCEPT (neighbours, _at, _hit)", "_at + 1 AS rank", "_hit.*")
 
     def reach_for_recall(self, queries: DataFrame, recall: float) -> float:

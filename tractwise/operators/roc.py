@@ -55,7 +55,8 @@ def area_under(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     bands = counts.selectExpr("*", "0.5D * n_positive * n_negative AS wins")
     for band in (_NARROW_BAND, _WIDE_BAND, None):
         keys = [*by, "band"] if band else by
-        lower = Window.partitionBy(*keys).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+        ascending = Window.partitionBy(*keys).orderBy("score")
+        lower = ascending.rowsBetween(Window.unboundedPreceding, -1)
         bands = (
             (bands.withColumn("band", F.expr(band)) if band else bands)
             .withColumn("below", F.sum("n_negative").over(lower))
@@ -137,7 +138,7 @@ def approximate_auc(
 def approximate_curve(
     scored: DataFrame, by: Sequence[str] = (), score: str = "probability", steps: int = 100
 ) -> DataFrame:
-    """For groups with both classes, the best ``tpr`` within each ``fpr`` of ``step`` / ``steps``."""
+    """For groups with both classes, the best ``tpr`` at each ``fpr`` of ``step`` / ``steps``."""
     points = _sketched_curve(scored, by, score).dropna(subset=["tpr", "fpr"])
     reached = (
         points.groupBy(*by, F.ceil(F.col("fpr") * steps).cast("int").alias("step"))

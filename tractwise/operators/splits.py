@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.schema import quoted, require_columns
 from tractwise.operators.ranking import number_rows
+from tractwise.runtime import shuffle_partitions
 
 SEED = 42
 TEST_FRACTION = 0.2
 
-# Hexadecimal digits of the digest that form a bucket: 4,096 buckets of equal expected size.
+# Hexadecimal digits of the digest that one pass settles: 4,096 buckets of equal expected size.
 _BUCKET_DIGITS = 3
 
 
@@ -84,7 +85,9 @@ def class_positions(
     """Add ``class_position``, which numbers the rows of each class from 0 in shuffled order."""
     require_columns(df, [key, label])
     drawn = df.withColumn("_lot", _lot(key, f"fold:{seed}:"))
-    bucket = F.substring("_lot", 1, _BUCKET_DIGITS)
+    # Enough leading digits for at least four buckets per shuffle partition.
+    digits = math.ceil(math.log(4 * shuffle_partitions(df.sparkSession), 16))
+    bucket = F.substring("_lot", 1, digits)
     return number_rows(drawn, ["_lot"], "class_position", [label], bucket).drop("_lot")
 
 

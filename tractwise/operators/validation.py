@@ -24,7 +24,8 @@ def check_rows(df: DataFrame, failures: Mapping[str, Column], key: str) -> DataF
     rules = {**failures, REPEATED_KEY: F.col("_repeated")}
     # Unlike array_compact, concatenation stays inside generated code.
     none = F.array().cast("array<string>")
-    failed = F.concat(*(F.when(fails, F.lit([rule])).otherwise(none) for rule, fails in rules.items()))
+    verdicts = [F.when(fails, F.lit([rule])).otherwise(none) for rule, fails in rules.items()]
+    failed = F.concat(*verdicts)
     checked = lookup(df, materialize(repeated), key, "left").withColumn("failed_rules", failed)
     return select_columns(checked, [*df.columns, "failed_rules"])
 

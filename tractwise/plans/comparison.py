@@ -50,12 +50,12 @@ def full_study(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def compare_on_folds(examples: DataFrame, folds: int = 5) -> DataFrame:
-    """Cross-validate the three baselines on the same folds: mean metrics and one pooled AUC each."""
+    """Cross-validate the three baselines on the same folds: mean metrics and a pooled AUC each."""
     in_folds = materialize(stratified_folds(examples, folds))
 
     def scores(name: str, classifier: Classifier) -> DataFrame:
         scored = classifier.cross_predict(in_folds)
-        return scored.select(F.lit(name).alias("model"), "fold", "label", "probability", "prediction")
+        return scored.selectExpr(f"'{name}' AS model", "fold", "label", "probability", "prediction")
 
     runs = [partial(scores, name, classifier) for name, classifier in BASELINES.items()]
     scored = reduce(DataFrame.union, concurrently(examples.sparkSession, *runs))

@@ -26,7 +26,9 @@ from tractwise.sources.files import read_delivery
 from tractwise.sources.tables import save_table
 
 
-def _save_with_quarantine(rows: DataFrame, rejected: DataFrame, output: str, name: str) -> DataFrame:
+def _save_with_quarantine(
+    rows: DataFrame, rejected: DataFrame, output: str, name: str
+) -> DataFrame:
     saved, _ = concurrently(
         rows.sparkSession,
         lambda: save_table(rows, f"{output}/{name}"),
@@ -94,6 +96,9 @@ def prepare_from_files(spark: SparkSession, source: str, output: str) -> DataFra
         for name in ("access_workbooks", "profile_files", "rate_files")
     )
 
+    def rollup() -> DataFrame:
+        return by_name(_export_rollup(tract_files, output))
+
     def profile() -> DataFrame:
         typed = load_profile_files(profile_files, output, as_text=PROFILE_KEYS).drop(*ORIGIN)
         return census.prune_columns(typed, markers=[SUPPRESSION_MARKER], keep=PROFILE_KEYS)
@@ -101,6 +106,6 @@ def prepare_from_files(spark: SparkSession, source: str, output: str) -> DataFra
     def rates() -> DataFrame:
         return label_rates(prune_rates(load_rate_files(rate_files, output).drop(*ORIGIN)))
 
-    tables = concurrently(spark, lambda: by_name(_export_rollup(tract_files, output)), profile, rates)
+    tables = concurrently(spark, rollup, profile, rates)
     # Offices send records more than once, so here a name may repeat any number of times.
     return save_table(join_all(tables, "name"), f"{output}/merged")

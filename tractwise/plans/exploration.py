@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.schema import require_columns
 from tractwise.operators.correlation import correlation_matrix, rank_signed, target_moments
-from tractwise.operators.joins import lookup
+from tractwise.operators.joins import LookupTable
 from tractwise.plans.preparation import label_rates, prepare_merged_table
 from tractwise.runtime import concurrently
 from tractwise.sources.tables import save_table
@@ -25,7 +25,7 @@ def explore(merged: DataFrame, output: str, target: str = "obese") -> DataFrame:
     """Save ``correlation_matrix`` and ``top_correlations`` of a saved table; return the latter."""
     require_columns(merged, [target], "The merged table")
     matrix = correlation_matrix(merged)
-    with_target = matrix.filter(F.col("feature_b") == target).selectExpr("feature_a AS feature", "r")
+    with_target = matrix.filter(F.col("feature_b") == target).selectExpr("feature_a feature", "r")
     top = leading(rank_signed(with_target)).select("rank", "feature", "r", "in_top_five")
     saved, _ = concurrently(
         merged.sparkSession,
@@ -40,7 +40,11 @@ def correlation_study(spark: SparkSession, source: str, output: str) -> DataFram
     return explore(prepare_merged_table(spark, source, output), output)
 
 
-def tract_label_moments(tracts: DataFrame, rates: DataFrame) -> DataFrame:
+def state_labels(rates: DataFrame) -> LookupTable:
+    """The label ``obese`` by ``state``."""
+    return LookupTable(label_rates(rates).selectExpr("name AS state", "obese"), "state")
+
+
+def tract_label_moments(tracts: DataFrame, labels: LookupTable) -> DataFrame:
     """The ``target_moments`` of every tract measure with the label of the tract's state."""
-    labels = label_rates(rates).selectExpr("name AS state", "obese")
-    return target_moments(lookup(tracts, labels, "state"), "obese", exclude=("censustract", "obese"))
+    return target_moments(labels.join(tracts), "obese", exclude=("censustract", "obese"))

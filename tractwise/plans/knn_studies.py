@@ -1,4 +1,4 @@
-"""The neighbour classifier's studies: a five-neighbour baseline against the best of 40 candidates."""
+"""The neighbour classifier's studies: a baseline with k = 5 against the best of 40 candidates."""
 
 from collections.abc import Mapping
 from functools import partial, reduce
@@ -62,7 +62,7 @@ def compare_by_f1(examples: DataFrame) -> DataFrame:
 
 
 def compare_by_accuracy(examples: DataFrame) -> DataFrame:
-    """By ``stage``: the baseline on the holdout, and the winner by accuracy on folds and holdout."""
+    """By ``stage``: the baseline on the holdout, the winner by accuracy on folds and holdout."""
     found, scores = _search_and_holdout(examples)
     winner = found.best("accuracy")
     on_holdout = _judge(scores, {"baseline_test": BASELINE, "tuned_test": winner})
@@ -100,10 +100,11 @@ def refit_tuned(spark: SparkSession, source: str, output: str) -> DataFrame:
         spark, lambda: search_grid(train), lambda: NeighbourIndex(train, LARGEST_K)
     )
     winner, cv_f1 = next(iter(found.mean_scores("f1").items()))
-    scored = with_settings(score_all([winner], index, test), winner).withColumn("cv_f1", F.lit(cv_f1))
-    scored = scored.select("name", "label", "k", "weights", "cv_f1", "probability", "prediction")
-    saved = save_table(scored, f"{output}/refit_scores")
-    save_table(evaluate(saved, ["k", "weights", "cv_f1"]), f"{output}/refit_report")
+    chosen = with_settings(score_all([winner], index, test), winner)
+    columns = ("name", "label", "k", "weights", F.lit(cv_f1).alias("cv_f1"))
+    scores = chosen.select(*columns, "probability", "prediction")
+    saved = save_table(scores, f"{output}/refit_scores")
+    save_table(evaluate(saved, ["k", "weights"]), f"{output}/refit_report")
     return saved
 
 

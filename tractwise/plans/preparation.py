@@ -20,7 +20,7 @@ from tractwise.operators.columns import nans_to_nulls, rename_columns, threshold
 from tractwise.operators.features import feature_table
 from tractwise.operators.joins import join_all
 from tractwise.operators.summaries import summarize
-from tractwise.runtime import concurrently
+from tractwise.runtime import concurrently, materialize
 from tractwise.sources.formats import read_source
 from tractwise.sources.tables import save_table
 
@@ -101,17 +101,15 @@ def merged_table(sources: Sources, output: str | None = None, prune: bool = True
 
     Without ``prune``, columns of the rates stay even if they have gaps.
     """
-
-    def saved(table: DataFrame, name: str) -> DataFrame:
-        return table if output is None else save_table(table, f"{output}/{name}")
-
+    rollup = state_rollup(sources.tracts)
     cleaned = concurrently(
-        sources.tracts.sparkSession,
-        lambda: saved(state_rollup(sources.tracts), "rollup"),
+        rollup.sparkSession,
+        lambda: save_table(rollup, f"{output}/rollup") if output else materialize(rollup),
         lambda: clean_profile(sources.profile),
         lambda: prune_rates(sources.rates) if prune else sources.rates,
     )
-    return saved(merge_states(*cleaned), "merged")
+    merged = merge_states(*cleaned)
+    return save_table(merged, f"{output}/merged") if output else merged
 
 
 def prepare_merged_table(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -55,8 +55,9 @@ def save_pruned(
 
 def name_coverage(sources: Sources) -> DataFrame:
     """Per state name in any source: which sources have it, and its tract rows and people."""
+    tracts = by_name(summarize(sources.tracts, ["state"], ["pop2010"]))
     mentions = (
-        by_name(summarize(sources.tracts, ["state"], ["pop2010"])).selectExpr("*", "'tracts' AS at"),
+        tracts.selectExpr("*", "'tracts' AS at"),
         state_rows(sources.profile).selectExpr("name", "0L", "0L", "'profile'"),
         sources.rates.selectExpr("name", "0L", "0L", "'rates'"),
     )
@@ -90,5 +91,7 @@ def pruning_order_report(sources: Sources) -> DataFrame:
     bad_text = (*MISSING_TOKENS, SUPPRESSION_MARKER)
     profile = bad_cells("education_profile", state_rows(sources.profile), PROFILE_KEYS, bad_text)
     rates = bad_cells("obesity_rates", sources.rates, ("name", "obesity"))
-    verdict = "CASE WHEN n_bad = 0 THEN 'kept' WHEN n_bad_joined > 0 THEN 'lost' ELSE 'recoverable' END"
+    verdict = """CASE WHEN n_bad = 0 THEN 'kept'
+                      WHEN n_bad_joined > 0 THEN 'lost'
+                      ELSE 'recoverable' END"""
     return profile.unionByName(rates).withColumn("verdict", F.expr(verdict))

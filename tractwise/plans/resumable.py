@@ -27,7 +27,7 @@ _LEDGER_SCHEMA = "stage string, stage_no int, run_no int"
 
 @dataclass(frozen=True)
 class StagedStudy:
-    """Each stage saves a table under its name and is entered in a ledger only once that is whole."""
+    """Each stage saves a table under its name, and enters a ledger only once that is whole."""
 
     spark: SparkSession
     source: str
@@ -54,7 +54,8 @@ class StagedStudy:
 
     def progress(self) -> DataFrame:
         """Per complete stage: the run that wrote it, and its ``n_rows`` and ``n_positive``."""
-        rows = [literal_table(self.spark, [], f"{_LEDGER_SCHEMA}, n_rows bigint, n_positive bigint")]
+        schema = f"{_LEDGER_SCHEMA}, n_rows bigint, n_positive bigint"
+        rows = [literal_table(self.spark, [], schema)]
         for stage, stage_no, run_no in self._entries():
             positives = f"count_if({STAGES[stage]})" if STAGES[stage] else "NULL"
             figures = (f"'{stage}'", str(stage_no), str(run_no), "count(*)", positives)

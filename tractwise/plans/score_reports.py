@@ -23,7 +23,7 @@ def model_report(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def pooled_and_mean_auc(scores: DataFrame) -> DataFrame:
-    """Per model: one AUC over all out-of-fold scores, and the mean AUC of folds with both classes."""
+    """Per model: one AUC over all out-of-fold scores, and the mean of its folds' own AUCs."""
     aggregates = (
         "max(n_positive + n_negative) FILTER (WHERE fold IS NULL) AS n",
         "max(auc) FILTER (WHERE fold IS NULL) AS pooled_auc",

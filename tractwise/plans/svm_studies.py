@@ -1,19 +1,19 @@
 """The support-vector classifier's studies."""
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.models.kernels import GAMMA_RULES, KERNELS
-from tractwise.models.svm import Svm, fit_all
-from tractwise.models.tuning import Search, draw_candidates, parameter_grid, search
+from tractwise.models.svm import Svm, fit_all, score_all
+from tractwise.models.tuning import Search, draw_candidates, parameter_grid, search, with_parameters
 from tractwise.operators.features import standardize
 from tractwise.operators.metrics import CONFUSION, REPORTED, evaluate
 from tractwise.operators.roc import roc_auc
 from tractwise.operators.splits import train_test
 from tractwise.plans.preparation import Sources, merged_table, study_examples
+from tractwise.runtime import concurrently
 from tractwise.sources.tables import save_table
 
 FOLDS = 3
@@ -41,21 +41,18 @@ def kernel_search(examples: DataFrame) -> DataFrame:
 
 
 def compare_by_f1(examples: DataFrame) -> DataFrame:
-    """Holdout metrics of "svm_baseline" and of "svm_tuned", the winner of a search on all examples."""
-    winner = replace(random_search(examples).best("f1"), probability=True)
-    classifiers = {"svm_baseline": BASELINE, "svm_tuned": winner}
-    train, test = train_test(examples)
-    scores = [
-        model.score(test).withColumns(
-            {column: F.lit(value) for column, value in {"model": name, **svm.parameters()}.items()}
-        )
-        for (name, svm), model in zip(classifiers.items(), fit_all([BASELINE, winner], train))
-    ]
-    return evaluate(reduce(DataFrame.unionByName, scores), ["model", *winner.parameters()])
+    """Holdout metrics of "svm_baseline" and of "svm_tuned", which won a search on all examples."""
+    found, (train, test) = concurrently(
+        examples.sparkSession, lambda: random_search(examples), lambda: train_test(examples)
+    )
+    compared = [BASELINE, replace(found.best("f1"), probability=True)]
+    report = evaluate(score_all(fit_all(compared, train), test), ["candidate"])
+    model = F.lit(["svm_baseline", "svm_tuned"])[F.col("candidate")]
+    return with_parameters(report, compared).withColumn("model", model).drop("candidate")
 
 
 def svm_tuning_study(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Compare the baseline support-vector classifier with the one that wins by cross-validated F1."""
+    """Compare the baseline support-vector classifier with the winner by cross-validated F1."""
     report = compare_by_f1(study_examples(merged_table(Sources.read(spark, source))))
     columns = ("model", "c", "gamma", "n AS n_test", "n_positive", *CONFUSION, *REPORTED)
     return save_table(report.selectExpr(*columns), f"{output}/svm_tuning_report")

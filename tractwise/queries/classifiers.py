@@ -14,7 +14,7 @@ from tractwise.plans.preparation import read_tracts
 from tractwise.queries.inputs import load_examples, load_labels
 from tractwise.runtime import scratch_folder
 
-_SEARCH_COLUMNS = ("n", *(f"fold_{fold}" for fold in range(svm_studies.FOLDS)), "mean_score", "rank")
+_SEARCH_COLUMNS = ("n", *(f"fold_{at}" for at in range(svm_studies.FOLDS)), "mean_score", "rank")
 
 
 def _holdout_scores(classifier: Classifier, examples: DataFrame) -> DataFrame:

@@ -26,14 +26,16 @@ def drop_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         report = quality.save_pruned(read_table(spark, data_dir, name), scratch_folder(spark))
         return report.select(F.lit(name).alias("source"), "*").drop("n_marked")
 
-    tracts, rates = concurrently(spark, partial(prune, "food_access"), partial(prune, "obesity_rates"))
+    steps = [partial(prune, name) for name in ("food_access", "obesity_rates")]
+    tracts, rates = concurrently(spark, *steps)
     return tracts.union(rates)
 
 
 def drop_sentinel_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the profile without the columns that have suppressed cells; report on every column."""
     profile, path = read_profile(spark, data_dir), scratch_folder(spark)
-    return quality.save_pruned(profile, path, gaps=False, markers=[SUPPRESSION_MARKER]).drop("n_missing")
+    report = quality.save_pruned(profile, path, gaps=False, markers=[SUPPRESSION_MARKER])
+    return report.drop("n_missing")
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,8 @@ def select_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_rows_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile, ordered by area code, without its first row and renumbered."""
-    return ranking.drop_rows_at(read_profile(spark, data_dir).select(*PROFILE_KEYS), ["geo_id"], [0])
+    keys = read_profile(spark, data_dir).select(*PROFILE_KEYS)
+    return ranking.drop_rows_at(keys, order=["geo_id"], positions=[0])
 
 
 def threshold_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,5 +56,5 @@ def tract_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def tract_target_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tract measures, ranked by their correlation with the label of the tract's state."""
     tracts, rates = read_tracts(spark, data_dir), read_rates(spark, data_dir)
-    ranked = rank_signed(exploration.tract_label_moments(tracts, rates))
+    ranked = rank_signed(exploration.tract_label_moments(tracts, exploration.state_labels(rates)))
     return ranked.select("feature", "rank", "n", "r")

@@ -6,7 +6,7 @@ from tractwise.queries.inputs_sql import LABEL_TABLE, MERGED_TABLES
 _PEARSON = """count(x + y) AS n,
     if(min(x) FILTER (y IS NOT NULL) < max(x) FILTER (y IS NOT NULL)
         AND min(y) FILTER (x IS NOT NULL) < max(y) FILTER (x IS NOT NULL), corr(x, y), NULL) AS r"""
-_SIGNED_RANK = "(row_number() OVER (ORDER BY round(r, 9) DESC NULLS LAST, feature))::INTEGER AS rank"
+_SIGNED_RANK = "(row_number() OVER (ORDER BY round(r, 9) DESC NULLS LAST, feature))::INT AS rank"
 
 _STATE_VALUES = f"""{MERGED_TABLES},
 finite_values AS (
@@ -51,4 +51,5 @@ QUALIFY rank <= 10"""
 
 TRACT_CORR_MATRIX = f"WITH {_TRACT_VALUES} {_ALL_PAIRS}"
 
-TRACT_TARGET_CORR = f"WITH {_TRACT_VALUES} SELECT feature, {_SIGNED_RANK}, n, r FROM ({_WITH_LABEL})"
+TRACT_TARGET_CORR = f"""WITH {_TRACT_VALUES}
+SELECT feature, {_SIGNED_RANK}, n, r FROM ({_WITH_LABEL})"""

@@ -4,7 +4,8 @@ from tractwise.queries.inputs_sql import ALL_METRICS, judged
 
 _SCORE_TABLES = f"""
 scoped AS (
-    SELECT *, coalesce('fold_' || fold, 'holdout') AS scope FROM model_scores WHERE label IN (0, 1)),
+    SELECT *, coalesce('fold_' || fold, 'holdout') AS scope
+    FROM model_scores WHERE label IN (0, 1)),
 predicted AS (SELECT * FROM scoped WHERE prediction IN (0, 1)),
 scored AS (SELECT * FROM scoped WHERE isfinite(probability)),
 model_metrics AS (SELECT model, {ALL_METRICS} FROM predicted GROUP BY model),

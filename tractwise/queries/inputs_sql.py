@@ -37,7 +37,7 @@ def columns_of(table: str) -> str:
 
 
 def cells_of(table: str, key: str) -> str:
-    """A subquery with every ``cell`` of a table as text, its ``column_name`` and its ``row_key``."""
+    """A subquery with every ``cell`` of a table as text, with ``column_name`` and ``row_key``."""
     return f"""(SELECT * FROM (SELECT {key} AS row_key, COLUMNS(*)::VARCHAR FROM {table})
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_key)))))"""
 
@@ -126,9 +126,11 @@ holdout AS (
     FROM merged)"""
 
 # An example's number within its class, and a value's z-score within its feature.
-CLASS_POSITION = "(row_number() OVER (PARTITION BY label ORDER BY md5('fold:42:' || name), name) - 1)"
+CLASS_POSITION = """(
+    row_number() OVER (PARTITION BY label ORDER BY md5('fold:42:' || name), name) - 1)"""
 Z_SCORE = """if(min(value) OVER (PARTITION BY feature) = max(value) OVER (PARTITION BY feature), 0,
-    (value - avg(value) OVER (PARTITION BY feature)) / stddev_pop(value) OVER (PARTITION BY feature))"""
+    (value - avg(value) OVER (PARTITION BY feature))
+        / stddev_pop(value) OVER (PARTITION BY feature))"""
 
 REVISED_TABLES = f"""
 winners AS (

@@ -73,7 +73,8 @@ cells AS (
     SELECT 'education_profile' AS source, name, column_name, {IS_MISSING} OR cell = '(X)' AS bad
     FROM profile_cells
     UNION ALL
-    SELECT 'obesity_rates', name, column_name, missing FROM rate_cells WHERE column_name <> 'obesity')
+    SELECT 'obesity_rates', name, column_name, missing
+    FROM rate_cells WHERE column_name <> 'obesity')
 SELECT source, column_name, count(*) FILTER (bad) AS n_bad,
     count(obese) FILTER (bad) AS n_bad_joined,
     CASE WHEN n_bad = 0 THEN 'kept' WHEN n_bad_joined > 0 THEN 'lost' ELSE 'recoverable' END
@@ -92,5 +93,6 @@ HOLDOUT_SPLIT = f"WITH {MERGED_TABLES} SELECT * FROM holdout"
 
 STRATIFIED_FOLDS = f"""
 WITH {MERGED_TABLES}
-SELECT name, label, ({CLASS_POSITION} % 5)::INTEGER AS fold5, ({CLASS_POSITION} % 3)::INTEGER AS fold3
+SELECT name, label,
+    ({CLASS_POSITION} % 5)::INTEGER AS fold5, ({CLASS_POSITION} % 3)::INTEGER AS fold3
 FROM holdout"""

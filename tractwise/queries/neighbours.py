@@ -26,7 +26,8 @@ def _classify(knn: Knn, examples: DataFrame) -> DataFrame:
 
 def _grid_ranking(examples: DataFrame, metric: str) -> DataFrame:
     folds = [f"fold_{fold}" for fold in range(FOLDS)]
-    return search_grid(examples).ranking(metric).select("k", "weights", *folds, "mean_score", "rank")
+    ranking = search_grid(examples).ranking(metric)
+    return ranking.select("k", "weights", *folds, "mean_score", "rank")
 
 
 def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,7 +157,8 @@ SELECT 'rollup' AS stage, 1 AS stage_no, 1 AS run_no, count(DISTINCT state) AS n
     NULL::BIGINT AS n_positive
 FROM food_access
 UNION ALL SELECT 'merged', 2, 1, count(*), count(*) FILTER (obese = 1) FROM merged
-UNION ALL SELECT 'split', 3, 2, count(*), count(*) FILTER (split = 'test' AND label = 1) FROM holdout
+UNION ALL SELECT 'split', 3, 2, count(*), count(*) FILTER (split = 'test' AND label = 1)
+    FROM holdout
 UNION ALL SELECT 'search', 4, 2, count(*), NULL FROM cv_f1
 UNION ALL SELECT 'scores', 5, 2, count(*), count(*) FILTER (prediction = 1)
 FROM test_votes JOIN best_by_f1 USING (k, weights)"""

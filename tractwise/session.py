@@ -20,7 +20,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tractwise").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

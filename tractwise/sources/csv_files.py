@@ -97,7 +97,7 @@ def split_records(files: DataFrame, header: Sequence[str]) -> DataFrame:
 
 
 def check_types(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Give a ``problem`` to records with a cell that is neither missing nor of its column's type."""
+    """Give a ``problem`` to records with a cell that is neither missing nor of the right type."""
     misfits = []
     for position, (name, data_type) in enumerate(types.items()):
         cell = f"get(fields, {position})"

@@ -39,6 +39,6 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 
 def spread_rows(rows: DataFrame, number: str, files: DataFrame) -> DataFrame:
-    """Shuffle the rows of ``files`` in short runs, so that a huge file does not stay in one task."""
+    """Shuffle the rows of ``files`` in short runs, so that a huge file leaves its one task."""
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
     return rows.repartition(tasks, "file_name", F.floor(F.col(number) / _RUN_LENGTH))

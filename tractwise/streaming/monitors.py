@@ -11,7 +11,7 @@ from tractwise.domain import PROFILE_KEYS, SUPPRESSION_MARKER
 from tractwise.operators.census import add_censuses, is_intact, needed_type, text_census
 from tractwise.operators.correlation import add_moments
 from tractwise.operators.metrics import binary_metrics, judged_rows
-from tractwise.plans.exploration import tract_label_moments
+from tractwise.plans.exploration import state_labels, tract_label_moments
 from tractwise.plans.preparation import state_rows
 from tractwise.streaming.job import StreamJob
 
@@ -46,7 +46,7 @@ class CorrelationMonitor(StreamJob):
 
     def __init__(self, rates: DataFrame, output: str, **options):
         super().__init__(rates.sparkSession, output, **options)
-        self._rates = rates
+        self._labels = state_labels(rates)
 
     def start(self, tracts: DataFrame) -> StreamingQuery:
         return self._start(tracts, self._update)
@@ -56,7 +56,7 @@ class CorrelationMonitor(StreamJob):
 
     def _update(self, tracts: DataFrame, version: int) -> None:
         report = self._table("correlations")
-        moments = tract_label_moments(tracts, self._rates)
+        moments = tract_label_moments(tracts, self._labels)
         if report.exists(before=version):
             moments = add_moments(report.read(before=version), moments)
         report.replace(moments, version)

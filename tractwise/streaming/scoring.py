@@ -61,4 +61,5 @@ class UnratedStateScoring(StreamJob):
         usable = F.forall("features", F.isnotnull)
         scored = self._model.score(states.filter(usable))
         unscored = states.filter(~usable).select("name")
-        self._table("scores").append(scored.unionByName(unscored, allowMissingColumns=True), version)
+        both = scored.unionByName(unscored, allowMissingColumns=True)
+        self._table("scores").append(both, version)
