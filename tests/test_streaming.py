@@ -1,5 +1,6 @@
 """The streaming jobs under stops. Their undisturbed results are compared with SQL elsewhere."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -7,12 +8,15 @@ from pyspark.sql import functions as F
 from tests.deliveries import replay
 from tests.helpers import assert_matches_sql, assert_same_rows, rows
 from tests.workbook_builder import sheet_row, workbook
+from tractwise import cli
+from tractwise.functions.schema import MissingColumnError
 from tractwise.plans.preparation import Sources
 from tractwise.queries import streams_sql
 from tractwise.queries.files import workbook_scan
 from tractwise.sources import filesystem
 from tractwise.sources.files import read_folder
 from tractwise.sources.tables import read_table
+from tractwise.streaming import launch
 from tractwise.streaming.ingest import SourceMerge, WorkbookIngest
 from tractwise.streaming.monitors import ColumnMonitor, CorrelationMonitor, DailyMetrics
 from tractwise.streaming.rollups import RevisedRollup, StateRollup
@@ -118,3 +122,35 @@ def test_a_stream_without_rows_keeps_every_column(spark, awkward_dir, tmp_path):
     profile = read_table(spark, awkward_dir, "education_profile").limit(0)
     report = replay(ColumnMonitor(spark, str(tmp_path)), profile, deliveries=2)
     assert rows(report, "kept") == [(True,)] * (len(profile.columns) - 2)
+
+
+def test_each_run_from_the_command_line_takes_up_only_new_files(spark, awkward_dir, tmp_path):
+    inbox, output = tmp_path / "food_access.parquet", str(tmp_path / "out")
+    inbox.mkdir()
+    command = ["stream-state-rollup", "--source", str(tmp_path), "--output", output]
+    tracts = pq.read_table(f"{awkward_dir}/food_access.parquet")
+    for number, part in enumerate([tracts[:100], tracts[100:]]):
+        pq.write_table(part, inbox / f"{number}.parquet")
+        cli.main(command)
+    cli.main(command)
+    saved = StateRollup(spark, output).result()
+    assert_matches_sql(saved, streams_sql.STREAM_STATE_ROLLUP, awkward_dir)
+
+
+def test_a_single_file_is_streamed_once_in_several_batches(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        report = launch.column_pruning(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(report, streams_sql.STREAM_COLUMN_PRUNING, awkward_dir)
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == launch.BACKLOG_BATCHES
+
+
+def test_a_stream_without_a_declared_column_is_refused(spark, awkward_dir, tmp_path):
+    scores = read_table(spark, awkward_dir, "model_scores").drop("prediction")
+    scores.write.parquet(str(tmp_path / "model_scores.parquet"))
+    with pytest.raises(MissingColumnError, match="prediction"):
+        launch.daily_metrics(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def test_corrections_stream_without_any_broadcast(spark, as_if_large, awkward_dir, tmp_path):
+    rollup = launch.revised_rollup(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(rollup, streams_sql.STREAM_REVISED_ROLLUP, awkward_dir)

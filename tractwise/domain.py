@@ -53,7 +53,26 @@ PROFILE_HEADER = (
     "annotation",
 )
 
-# Declared column types of delivered rate files and tract workbooks.
+# Declared column types, for sources that come as text or as a stream.
+TRACT_TYPES = {
+    "censustract": "bigint",
+    "state": "string",
+    "county": "string",
+    **dict.fromkeys(COUNTS, "bigint"),
+    **dict.fromkeys(FLAGS, "int"),
+}
+WORKBOOK_TYPES = {
+    **TRACT_TYPES,
+    "povertyrate": "double",
+    "medianfamilyincome": "bigint",
+    "reviewed": "boolean",
+}
+REVISION_TYPES = {
+    "revision_id": "bigint",
+    "revised_at": "timestamp_ntz",
+    "withdrawn": "boolean",
+    **TRACT_TYPES,
+}
 RATE_TYPES = {
     "name": "string",
     "obesity": "double",
@@ -63,13 +82,10 @@ RATE_TYPES = {
     "provisional": "boolean",
     "footnote": "string",
 }
-WORKBOOK_TYPES = {
-    "censustract": "bigint",
-    "state": "string",
-    "county": "string",
-    **dict.fromkeys(COUNTS, "bigint"),
-    **dict.fromkeys(FLAGS, "int"),
-    "povertyrate": "double",
-    "medianfamilyincome": "bigint",
-    "reviewed": "boolean",
+SCORE_TYPES = {
+    "score_id": "bigint",
+    "model": "string",
+    "scored_at": "timestamp_ntz",
+    "label": "int",
+    "prediction": "int",
 }

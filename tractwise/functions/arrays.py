@@ -30,7 +30,7 @@ def as_lists(owners: np.ndarray, values: pa.Array, count: int) -> pa.ListArray:
 
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
     """The squared length of every row."""
-    return np.square(matrix).sum(axis=1)
+    return np.einsum("ij,ij->i", matrix, matrix)
 
 
 def positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:

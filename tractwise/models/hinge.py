@@ -13,14 +13,14 @@ import math
 import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tractwise.functions.arrays import as_matrix
+from tractwise.functions.arrays import as_matrix, row_slices
 from tractwise.models.kernels import KernelMap
 from tractwise.operators.reduction import reduce_batches
 
@@ -123,6 +123,13 @@ class _Descent:
 
 
 def _batch_sums(descents: Sequence[_Descent], batch: pa.RecordBatch) -> list[_Sums]:
+    """Work through the batch in slices whose kernel values stay in the processor's cache."""
+    widest = max(len(descent.problem.kernel_map.landmarks) for descent in descents)
+    parts = (_slice_sums(descents, batch[rows]) for rows in row_slices(len(batch), widest))
+    return reduce(_add_sums, parts)
+
+
+def _slice_sums(descents: Sequence[_Descent], batch: pa.RecordBatch) -> list[_Sums]:
     vectors, folds = as_matrix(batch["features"]), batch["fold"].to_numpy()
     signs = 2.0 * batch["label"].to_numpy() - 1
     # Fits that differ only in their penalty share their coordinates.

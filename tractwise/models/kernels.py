@@ -44,9 +44,11 @@ class KernelMap:
         left, right = vectors - origin, self.landmarks - origin
         products = np.einsum("ij,kj->ik", left, right) if repeatable else left @ right.T
         if self.kernel == "rbf":
-            squares = squared_norms(left)[:, None] + squared_norms(right) - 2 * products
-            # The upper limit keeps results clear of subnormal numbers, which are very slow.
-            return np.exp(-np.clip(self.gamma * squares, 0, 100))
+            exponents = 2 * self.gamma * products
+            exponents -= self.gamma * squared_norms(left)[:, None]
+            exponents -= self.gamma * squared_norms(right)
+            # The lower limit keeps results clear of subnormal numbers, which are very slow.
+            return np.exp(exponents.clip(-100, 0, out=exponents), out=exponents)
         if self.kernel == "linear":
             return products
         shifted = self.gamma * products + self.coef0

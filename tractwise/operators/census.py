@@ -17,7 +17,7 @@ from tractwise.functions.schema import (
     require_columns,
     text_columns,
 )
-from tractwise.operators.columns import select_columns
+from tractwise.operators.columns import select_columns, stack_cells
 
 # Every text cell is of exactly one kind; the census has a count ``n_<kind>`` for each.
 CELL_KINDS = ("missing", "marked", "whole", "decimal", "other")
@@ -65,22 +65,22 @@ def text_census(df: DataFrame, markers: Sequence[str] = ()) -> DataFrame:
 
     Whole numerals fit 64 bits; all other numerals are decimal.
     """
-    kind = f"""CASE
-        WHEN {is_missing_text("cell")} THEN 'missing'
-        WHEN {is_one_of("cell", markers)} THEN 'marked'
-        WHEN NOT contains(cell, '.') AND {parse_text("cell", "bigint")} IS NOT NULL THEN 'whole'
-        WHEN {spells("cell", "double")} THEN 'decimal'
-        ELSE 'other' END"""
-    row = f"CAST(array({', '.join(map(quoted, df.columns))}) AS array<string>)"
+    fits = "octet_length(cell) < 19 OR try_cast(cell AS bigint) IS NOT NULL"
+    tests = {
+        "missing": is_missing_text("cell"),
+        "marked": is_one_of("cell", markers),
+        "whole": f"NOT contains(cell, '.') AND {spells('cell', 'bigint')} AND ({fits})",
+        "decimal": spells("cell", "double"),
+        "other": "true",
+    }
+    first_met = " ".join(f"WHEN {tests[kind]} THEN {at}" for at, kind in enumerate(CELL_KINDS))
+    counts = [F.expr(f"count_if(kind = {at}) AS n_{kind}") for at, kind in enumerate(CELL_KINDS)]
     names = f"CAST({literal_array(df.columns)} AS array<string>)"
-    cells = df.selectExpr(f"posexplode({row}) AS (position, cell)")
-    # One cell of no kind per column keeps every column in the census of an empty table.
-    padding = df.sparkSession.range(0, len(df.columns), 1, 1).selectExpr("int(id)", "NULL")
     return (
-        cells.selectExpr("position", f"{kind} AS kind")
-        .union(padding)
+        stack_cells(df, df.columns, "string")
+        .selectExpr("position", f"CASE WHEN padding THEN -1 {first_met} END AS kind")
         .groupBy("position")
-        .agg(*(F.expr(f"count_if(kind = '{name}') AS n_{name}") for name in CELL_KINDS))
+        .agg(*counts)
         .selectExpr(f"{names}[position] AS column_name", "* EXCEPT (position)")
     )
 

@@ -72,3 +72,20 @@ def cell_values(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.selectExpr(
         *map(quoted, keys), f"inline(CAST(array({cells}) AS array<struct<{cell_type}>>))"
     )
+
+
+def stack_cells(
+    df: DataFrame, names: Sequence[str], data_type: str, carry: Sequence[str] = ()
+) -> DataFrame:
+    """One row per ``cell`` of the named columns, with its ``position`` among them and ``carry``.
+
+    Aggregating these rows by position takes the same short code however wide the table is. One more
+    null cell per column, marked as ``padding``, keeps every column in the result of an empty table.
+    """
+    values = ", ".join(f"{data_type}({quoted(name)})" for name in names)
+    rows = df.selectExpr(f"array({values}) AS cells", "false AS padding", *carry)
+    blank = df.sparkSession.range(0, 1, 1, 1).selectExpr(
+        f"array_repeat({data_type}(NULL), {len(names)}) AS cells", "true AS padding"
+    )
+    padded = rows.unionByName(blank, allowMissingColumns=True)
+    return padded.selectExpr("* EXCEPT (cells)", "posexplode(cells) AS (position, cell)")

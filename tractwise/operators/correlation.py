@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.cells import is_finite
 from tractwise.functions.schema import literal_array, numeric_columns, quoted, require_columns
+from tractwise.operators.columns import stack_cells
 from tractwise.operators.ranking import rank_report
 from tractwise.operators.reduction import reduce_batches
 from tractwise.runtime import literal_table
@@ -126,21 +127,18 @@ def target_moments(df: DataFrame, target: str, exclude: Sequence[str] = ()) -> D
     if target not in numeric_columns(df):
         raise ValueError(f"The target {target} is not numeric")
     names = [name for name in numeric_columns(df) if name not in exclude]
-    values = ", ".join(f"double({quoted(name)})" for name in names)
-    pairs = (
-        df.filter(is_finite(quoted(target)))
-        .selectExpr(f"posexplode(array({values})) AS (position, x)", f"double({quoted(target)}) y")
-        .filter(is_finite("x"))
+    labelled = df.filter(is_finite(quoted(target)))
+    cells = stack_cells(labelled, names, "double", carry=[f"double({quoted(target)}) AS target"])
+    usable = is_finite("cell")
+    pairs = cells.selectExpr(
+        "position", f"if({usable}, cell, NULL) AS x", f"if({usable}, target, NULL) AS y"
     )
-    # One empty pair per feature keeps the features without any finite value in the result.
-    padding = df.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id)", "NULL", "NULL")
     aggregates = ["count(x) AS n", "covar_pop(x, y) * count(x) AS sxy"]
     for side in "xy":
         aggregates += [f"{kind}({side}) AS {kind}_{side}" for kind in ("min", "max", "mean")]
         aggregates.append(f"var_pop({side}) * count(x) AS s{side}{side}")
     return (
-        pairs.union(padding)
-        .groupBy("position")
+        pairs.groupBy("position")
         .agg(*map(F.expr, aggregates))
         .selectExpr(f"{literal_array(names)}[position] AS feature", "* EXCEPT (position)")
         .withColumn("r", _pearson())

@@ -171,10 +171,15 @@ class Shortlist:
             return
         held = (self.query, self.point, self.distance)
         query, point, distance = map(np.concatenate, zip(held, *self._offers))
-        order = np.lexsort((point, distance, query))
+        # One sort of packed integers is several times faster than a sort by three keys.
+        distances, place = np.unique(distance, return_inverse=True)
+        shape = (len(self._queries), len(distances), len(self._points.vectors))
+        packed = np.sort(np.ravel_multi_index((query, place, point), shape))
         counts = np.bincount(query)
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
-        kept, last = order[rank < self._k], order[rank == self._k - 1]
-        self.query, self.point, self.distance = query[kept], point[kept], distance[kept]
-        self.radius[query[last]] = np.minimum(self.radius[query[last]], distance[last])
+        rank = np.arange(len(packed)) - np.repeat(np.cumsum(counts) - counts, counts)
+        kept = rank < self._k
+        self.query, place, self.point = np.unravel_index(packed[kept], shape)
+        self.distance = distances[place]
+        last = rank[kept] == self._k - 1
+        self.radius[self.query[last]] = self.distance[last]
         self._offers, self._offered = [], 0

@@ -21,33 +21,34 @@ TEST_FRACTION = 0.2
 _BUCKET_DIGITS = 3
 
 
-def _lot(key: str, salt: str) -> Column:
+def _shuffle_key(key: str, salt: str) -> Column:
     """Text that orders rows by the MD5 digest of their salted key, then by the key."""
     text = F.col(quoted(key)).cast("string")
     return F.concat(F.md5(F.concat(F.lit(salt), text)), text)
 
 
-def _highest_lot(lots: DataFrame, fraction: Fraction) -> str:
-    """The lot that closes the first ``fraction`` of the rows, rounded up.
+def _is_among_first(df: DataFrame, order: Column, fraction: Fraction) -> Column:
+    """A condition that holds for the first ``fraction`` of the rows, rounded up.
 
-    Each pass counts the lots by their next digits and descends into the bucket that holds the
-    wanted one, so a trillion rows take four passes over the key and no sort.
+    Each pass counts the rows by the next digits of ``order`` and descends into the bucket that
+    holds the last wanted row, so a trillion rows take four passes over the key and no sort.
     """
     prefix, remaining = "", None
+    keys = df.select(order.alias("key"))
     while True:
         buckets = sorted(
-            lots.filter(F.col("lot").startswith(prefix))
-            .groupBy(F.substring("lot", 1, len(prefix) + _BUCKET_DIGITS))
-            .agg(F.count("*"), F.max("lot"), F.min("lot") == F.max("lot"))
+            keys.filter(F.col("key").startswith(prefix) if prefix else F.lit(True))
+            .groupBy(F.substring("key", 1, len(prefix) + _BUCKET_DIGITS))
+            .agg(F.count("*"), F.expr("min(xxhash64(key)) = max(xxhash64(key))"))
             .collect()
         )
         if remaining is None:
-            remaining = math.ceil(fraction * sum(bucket[1] for bucket in buckets))
+            remaining = math.ceil(fraction * sum(size for _, size, _ in buckets))
         if remaining == 0:
-            return ""
-        for prefix, size, highest, all_equal in buckets:
+            return F.lit(False)
+        for prefix, size, all_equal in buckets:
             if size == remaining or (size > remaining and all_equal):
-                return highest
+                return F.substring(order, 1, len(prefix)) <= prefix
             if size > remaining:
                 break
             remaining -= size
@@ -58,14 +59,15 @@ def holdout(
 ) -> DataFrame:
     """Add ``split``: "test" for exactly ``test_fraction`` of the rows, rounded up, else "train".
 
-    The result is a plain projection of ``df``. Rows that share a key stay on the same side.
+    The result is a plain projection of ``df``. Rows that share a key stay on the same side, and
+    rows without one are for training.
     """
     require_columns(df, [key])
     if not 0 < test_fraction < 1:
         raise ValueError(f"The test fraction must lie between 0 and 1, not at {test_fraction}")
-    lot = _lot(key, f"{seed}:")
-    highest = _highest_lot(df.select(lot.alias("lot")), Fraction(str(test_fraction)))
-    return df.withColumn("split", F.when(lot <= highest, "test").otherwise("train"))
+    keyed = df.dropna(subset=quoted(key))
+    is_test = _is_among_first(keyed, _shuffle_key(key, f"{seed}:"), Fraction(str(test_fraction)))
+    return df.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 def sides(split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -84,11 +86,11 @@ def class_positions(
 ) -> DataFrame:
     """Add ``class_position``, which numbers the rows of each class from 0 in shuffled order."""
     require_columns(df, [key, label])
-    drawn = df.withColumn("_lot", _lot(key, f"fold:{seed}:"))
+    drawn = df.withColumn("_order", _shuffle_key(key, f"fold:{seed}:"))
     # Enough leading digits for at least four buckets per shuffle partition.
     digits = math.ceil(math.log(4 * shuffle_partitions(df.sparkSession), 16))
-    bucket = F.substring("_lot", 1, digits)
-    return number_rows(drawn, ["_lot"], "class_position", [label], bucket).drop("_lot")
+    bucket = F.substring("_order", 1, digits)
+    return number_rows(drawn, ["_order"], "class_position", [label], bucket).drop("_order")
 
 
 def stratified_folds(df: DataFrame, folds: int, **options) -> DataFrame:
@@ -104,6 +106,6 @@ def draw_sample(examples: DataFrame, size: int, total: int, seed: int = SEED) ->
 
     A filter first thins the table to about twice that many rows, so tasks return next to nothing.
     """
-    lot = F.expr(f"shiftrightunsigned(xxhash64({seed}L, name), 11) / {1 << 53}")
-    thinned = examples.filter(lot <= (2 * size + 100) / max(1, total))
-    return thinned.orderBy(lot, "name").limit(size)
+    draw = F.expr(f"shiftrightunsigned(xxhash64({seed}L, name), 11) / {1 << 53}")
+    thinned = examples.filter(draw <= (2 * size + 100) / max(1, total))
+    return thinned.orderBy(draw, "name").limit(size)

@@ -7,7 +7,7 @@ That is why corrections may be applied in any order, in any batches and any numb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.domain import TRACT_VALUES
+from tractwise.domain import REVISION_TYPES, TRACT_VALUES
 from tractwise.functions.schema import require_columns
 from tractwise.operators.columns import select_columns
 from tractwise.operators.joins import LookupTable
@@ -30,12 +30,10 @@ TRACT_KEY = "censustract"
 # Of a tract's revisions the latest holds, and of equally late ones that with the larger id.
 PRECEDENCE = ("revised_at", "revision_id")
 
-REVISION_COLUMNS = (TRACT_KEY, *PRECEDENCE, "withdrawn", *TRACT_VALUES)
-
 
 def read_revisions(spark: SparkSession, source: str) -> DataFrame:
     """The log of tract corrections."""
-    return read_table(spark, source, "tract_revisions", REVISION_COLUMNS)
+    return read_table(spark, source, "tract_revisions", list(REVISION_TYPES))
 
 
 def open_tract_table(published: DataFrame, path: str) -> VersionedTable:
@@ -60,7 +58,7 @@ def current_tracts(stored: DataFrame) -> DataFrame:
 def effective_revisions(revisions: DataFrame, stored: DataFrame) -> DataFrame:
     """The revisions that change the tract table, at most one per tract."""
     applied = stored.filter("revision_id IS NOT NULL")
-    return newer_than(select_columns(revisions, REVISION_COLUMNS), applied, TRACT_KEY, PRECEDENCE)
+    return newer_than(select_columns(revisions, REVISION_TYPES), applied, TRACT_KEY, PRECEDENCE)
 
 
 def upsert_tract_revisions(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -22,6 +22,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str, trigger: Mapping[str, Any] | None = None):
         self.spark, self.output = spark, output
         self._trigger = trigger or {"availableNow": True}
+        self.keeps_running = "processingTime" in self._trigger
         self._tables: dict[str, VersionedTable] = {}
 
     @abstractmethod

@@ -5,14 +5,13 @@ With a ``trigger`` option such as ``{"processingTime": "1 minute"}``, it keeps r
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractwise.domain import MEASURES, PROFILE_KEYS
-from tractwise.functions.schema import numeric_columns
+from tractwise.domain import MEASURES, PROFILE_KEYS, REVISION_TYPES, SCORE_TYPES, TRACT_TYPES
+from tractwise.functions.schema import numeric_columns, quoted
 from tractwise.operators.columns import select_columns
-from tractwise.plans.corrections import REVISION_COLUMNS
 from tractwise.plans.preparation import Sources, read_rates, read_tracts
 from tractwise.sources import filesystem
 from tractwise.sources.files import read_folder
@@ -23,75 +22,91 @@ from tractwise.streaming.monitors import ColumnMonitor, CorrelationMonitor, Dail
 from tractwise.streaming.rollups import RevisedRollup, StateRollup
 from tractwise.streaming.scoring import UnratedStateScoring
 
-# The files that a table holds when a job starts are taken up in about this many batches.
+# A run that ends by itself takes up a whole table in about this many batches.
 BACKLOG_BATCHES = 3
 
 
 def state_rollup(spark: SparkSession, source: str, output: str, **options) -> DataFrame:
     """Keep the state roll-up current as tracts arrive."""
-    return _run(StateRollup(spark, output, **options), source, food_access=("state", *MEASURES))
+    types = {name: TRACT_TYPES[name] for name in ("state", *MEASURES)}
+    return _run(StateRollup(spark, output, **options), source, food_access=types)
 
 
 def revised_rollup(spark: SparkSession, source: str, output: str, **options) -> DataFrame:
     """Keep the roll-up of the published tracts right as corrections arrive."""
     job = RevisedRollup(read_tracts(spark, source), output, **options)
-    return _run(job, source, tract_revisions=REVISION_COLUMNS)
+    return _run(job, source, tract_revisions=REVISION_TYPES)
 
 
 def workbook_ingest(spark: SparkSession, source: str, output: str, **options) -> DataFrame:
     """Load each arriving workbook once into the tract table, and keep a ledger of the files."""
     job = WorkbookIngest(spark, output, **options)
     if filesystem.exists(spark, f"{source}/access_workbooks.parquet"):
-        return _run(job, source, access_workbooks=("file_name", "received_at", "content"))
+        types = {"file_name": "string", "received_at": "timestamp_ntz", "content": "binary"}
+        return _run(job, source, access_workbooks=types)
     return job.run(read_folder(spark, f"{source}/access_workbooks", streaming=True))
 
 
 def merge_sources(spark: SparkSession, source: str, output: str, **options) -> DataFrame:
     """Save each state's labelled row once both its profile and its rate have arrived."""
     job = SourceMerge(read_tracts(spark, source), output, **options)
-    return _run(job, source, education_profile=PROFILE_KEYS, obesity_rates=("name", "obesity"))
+    profile, rates = dict.fromkeys(PROFILE_KEYS, "string"), {"name": "string", "obesity": "double"}
+    return _run(job, source, education_profile=profile, obesity_rates=rates)
 
 
 def column_pruning(spark: SparkSession, source: str, output: str, **options) -> DataFrame:
     """Track which profile columns are still complete, and their types, as rows arrive."""
-    return _run(ColumnMonitor(spark, output, **options), source, education_profile=())
+    types = dict.fromkeys(read_table(spark, source, "education_profile").columns, "string")
+    return _run(ColumnMonitor(spark, output, **options), source, education_profile=types)
 
 
 def target_correlations(spark: SparkSession, source: str, output: str, **options) -> DataFrame:
     """Keep every tract measure's correlation with the obesity label current as tracts arrive."""
     job = CorrelationMonitor(read_rates(spark, source), output, **options)
-    measures = numeric_columns(read_table(spark, source, "food_access"))
-    return _run(job, source, food_access=("state", *measures))
+    tracts = read_table(spark, source, "food_access")
+    types = dict(select_columns(tracts, ["state", *numeric_columns(tracts)]).dtypes)
+    return _run(job, source, food_access=types)
 
 
 def daily_metrics(spark: SparkSession, source: str, output: str, **options) -> DataFrame:
     """Keep every model's metrics per day current as score entries arrive."""
-    return _run(DailyMetrics(spark, output, **options), source, model_scores=DailyMetrics.COLUMNS)
+    return _run(DailyMetrics(spark, output, **options), source, model_scores=SCORE_TYPES)
 
 
 def knn_scoring(spark: SparkSession, source: str, output: str, **options) -> DataFrame:
     """Score the states without a rate by their nearest neighbours as their profiles arrive."""
     job = UnratedStateScoring(Sources.read(spark, source), output, **options)
-    return _run(job, source, education_profile=(*PROFILE_KEYS, *job.profile_features))
-
-
-def _run(job: StreamJob, source: str, **columns: Sequence[str]) -> DataFrame:
-    """Stream the named tables into the job, each with the given columns or else with all."""
-    return job.run(*(_table_stream(job, source, *table) for table in columns.items()))
-
-
-def _table_stream(job: StreamJob, source: str, name: str, columns: Sequence[str]) -> DataFrame:
-    spark, path = job.spark, f"{source}/{name}.parquet"
-    table = read_table(spark, source, name, columns)
-    table = select_columns(table, columns or table.columns)
-    if filesystem.is_file(spark, path):
-        # Spark streams folders, file by file, so a table in one file is first split into one.
-        path = f"{job.output}/inbox/{name}"
-        if not filesystem.exists(spark, f"{path}.complete"):
-            files = BACKLOG_BATCHES * table.rdd.getNumPartitions()
-            writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / files))
-            writer.parquet(path, mode="overwrite")
-            filesystem.create_file(spark, f"{path}.complete")
-    backlog = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(backlog / BACKLOG_BATCHES)).parquet(path)
+    types = dict.fromkeys([*PROFILE_KEYS, *job.profile_features], "string")
+    return _run(job, source, education_profile=types)
+
+
+def _run(job: StreamJob, source: str, **types: Mapping[str, str]) -> DataFrame:
+    """Stream the named tables into the job, each with the declared columns only."""
+    return job.run(*(_table_stream(job, source, *table) for table in types.items()))
+
+
+def _table_stream(job: StreamJob, source: str, name: str, types: Mapping[str, str]) -> DataFrame:
+    spark, folder = job.spark, f"{source}/{name}.parquet"
+    if filesystem.is_file(spark, folder):
+        folder = f"{job.output}/inbox/{name}"
+        _split_once(select_columns(read_table(spark, source, name, list(types)), types), folder)
+    elif filesystem.size(spark, folder):
+        # Parquet would fill an absent column with nulls, so the files that are there are checked.
+        read_table(spark, source, name, list(types))
+
+    schema = ", ".join(f"{quoted(column)} {data_type}" for column, data_type in types.items())
+    reader = spark.readStream.schema(schema)
+    backlog = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    if backlog and not job.keeps_running:
+        reader = reader.option("maxFilesPerTrigger", math.ceil(backlog / BACKLOG_BATCHES))
+    return reader.parquet(folder)
+
+
+def _split_once(table: DataFrame, folder: str) -> None:
+    """Spark streams folders, file by file, so a table in a single file is copied into several."""
+    spark, marker = table.sparkSession, f"{folder}.complete"
+    if not filesystem.exists(spark, marker):
+        files = BACKLOG_BATCHES * table.rdd.getNumPartitions()
+        writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / files))
+        writer.parquet(folder, mode="overwrite")
+        filesystem.create_file(spark, marker)

@@ -80,7 +80,6 @@ class DailyMetrics(StreamJob):
     watermark and the ids stay in Spark's state store.
     """
 
-    COLUMNS = ("score_id", "model", "scored_at", "label", "prediction")
     _DAY = ["model", "score_date"]
 
     def start(self, scores: DataFrame) -> StreamingQuery:
