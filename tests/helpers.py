@@ -1,5 +1,7 @@
 """Building small tables, and comparing results with plain computations."""
 
+import csv
+import io
 import math
 from pathlib import Path
 
@@ -79,6 +81,12 @@ def pairwise_auc(labels, scores) -> float:
     return float(np.mean((positive > negative) + 0.5 * (positive == negative)))
 
 
+def plain_records(content: str) -> list[list[str]]:
+    """What Python's own CSV reader makes of a file."""
+    lines = io.StringIO(content.removeprefix("\ufeff"), newline="")
+    return [record for record in csv.reader(lines) if record]
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()

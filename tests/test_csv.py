@@ -1,12 +1,10 @@
-import csv
-import io
 import random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, rows
+from tests.helpers import assert_same_rows, plain_records, rows
 from tractwise.domain import PROFILE_HEADER, RATE_TYPES
 from tractwise.functions.cells import MISSING_TOKENS
 from tractwise.plans import deliveries
@@ -19,17 +17,12 @@ def delivery(spark, contents: dict[str, str]):
     return spark.createDataFrame(contents.items(), "file_name string, content string")
 
 
-def plain_records(content: str) -> list[list[str]]:
-    """What Python's own CSV reader makes of a file."""
-    return [row for row in csv.reader(io.StringIO(content.removeprefix("﻿"), newline="")) if row]
-
-
 def test_any_text_is_split_as_python_splits_it(spark):
     # Made-up files, many of them deliberately malformed.
     draw = random.Random(0)
     pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "\\", " ", "x", "é", "\U0001f30d", "#"]
     contents = {
-        f"{number}.csv": draw.choice(["A,b\n", '﻿\n"a","B"\r\n'])
+        f"{number}.csv": draw.choice(["A,b\n", '\ufeff\n"a","B"\r\n'])
         + "".join(draw.choices(pieces, k=draw.randrange(30)))
         for number in range(3000)
     }
@@ -141,7 +134,7 @@ def test_a_folder_of_plain_files_is_typed_after_skipping_labels(spark, tmp_path)
 
 def test_saved_csv_reads_back_without_loss_and_replaces_earlier_output(spark, tmp_path):
     draw = random.Random(1)
-    pieces = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "é", "﻿", "x", "\x00"]
+    pieces = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "é", "\ufeff", "x", "\x00"]
     names = [None, "name", *MISSING_TOKENS, *pieces]
     names += ["".join(draw.choices(pieces, k=draw.randint(2, 6))) for _ in range(3000)]
     data = [(name, 2**62 + at, draw.choice([None, draw.random()])) for at, name in enumerate(names)]
