@@ -14,6 +14,7 @@ from tests.helpers import (
 from tractwise.models.knn import Knn
 from tractwise.operators.features import standardize
 from tractwise.operators.neighbours import NeighbourIndex, TooFewExamplesError, knn_join
+from tractwise.operators.neighbours.cell_map import CellMap
 from tractwise.operators.neighbours.voronoi import PointSet, Shortlist
 from tractwise.operators.splits import train_test
 from tractwise.queries import neighbours as queries
@@ -78,7 +79,7 @@ def test_the_broadcast_join_equals_brute_force(spark, shape):
 
 
 def test_crowded_cells_are_sharded_without_losing_neighbours(spark, monkeypatch):
-    monkeypatch.setattr("tractwise.operators.neighbours.shuffled.MAX_CELLS", 2)
+    monkeypatch.setattr("tractwise.operators.neighbours.cell_map.MAX_PARTS", 2)
     draw = np.random.default_rng(4)
     points, query_vectors = draw.normal(size=(200, 2)), draw.normal(size=(60, 2))
     index = NeighbourIndex(examples_of(spark, points), k=25, block_rows=20)
@@ -86,6 +87,24 @@ def test_crowded_cells_are_sharded_without_losing_neighbours(spark, monkeypatch)
     assert_same_rows(listed(found), brute_force(all_distances(query_vectors, points), 25))
 
 
+@pytest.mark.parametrize("shape", ["cloud", "lattice full of ties", "heavy tail"])
+def test_cells_within_regions_lose_no_neighbours(spark, monkeypatch, shape):
+    monkeypatch.setattr("tractwise.operators.neighbours.cell_map.MAX_PARTS", 8)
+    draw = np.random.default_rng(9)
+    points, query_vectors = SHAPES[shape](draw, 3000), SHAPES[shape](draw, 200)
+    query_vectors[0], query_vectors[1, 0] = -1e12, np.inf
+    index = NeighbourIndex(examples_of(spark, points), k=5, block_rows=200)
+    found = index.search(examples_of(spark, query_vectors))
+    assert_same_rows(listed(found), brute_force(all_distances(query_vectors, points), 5))
+
+
+def test_a_second_cut_keeps_cells_small(spark, monkeypatch):
+    monkeypatch.setattr("tractwise.operators.neighbours.cell_map.MAX_PARTS", 16)
+    train = examples_of(spark, np.random.default_rng(10).normal(size=(10_000, 3)))
+    located = CellMap(train, rows=10_000, width=3, cell_rows=100).locate(train)
+    assert max(size for _, size in rows(located.groupBy("_cell").count())) < 400
+
+
 @pytest.mark.parametrize("block_rows", [None, 100])
 def test_no_example_meets_its_own_fold(spark, block_rows):
     draw = np.random.default_rng(5)

@@ -7,14 +7,14 @@ several tasks, each of which gets a copy of the key's partners.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tractwise.functions.schema import columns_except, quoted, require_columns
 from tractwise.operators.broadcasting import fits_broadcast
 from tractwise.operators.columns import rename_columns
-from tractwise.runtime import shuffle_partitions
+from tractwise.runtime import materialize, shuffle_partitions
 
 # A hot key gets one salt value for about this many rows, up to several for every shuffle partition.
 ROWS_PER_SALT = 25_000
@@ -100,6 +100,26 @@ def join_all(
     return reduce(lambda a, b: inner_join(a, b, on, rows_per_salt=rows_per_salt), tables)
 
 
+def salted_cogroup(
+    rows: DataFrame, partners: DataFrame, on: str, rows_per_salt: int
+) -> PandasCogroupedOps:
+    """Cogroup by ``on`` and ``_salt``: about ``rows_per_salt`` rows, with all their key's partners.
+
+    ``rows`` are salted by their ``name``, and are read once more to count them.
+    """
+    counts = rows.groupBy(on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    salts, spark = LookupTable(materialize(counts), on), rows.sparkSession
+    # Groups are few and heavy, so it takes several tasks per core to balance them.
+    tasks = max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+
+    def grouped(side: DataFrame, salt: str) -> GroupedData:
+        salted = salts.join(side).withColumn("_salt", F.expr(salt)).drop("_salts")
+        return salted.repartition(tasks, on, "_salt").groupBy(on, "_salt")
+
+    every_value = grouped(partners, "explode(sequence(0L, _salts - 1))")
+    return grouped(rows, "pmod(xxhash64(name), _salts)").cogroup(every_value)
+
+
 def _hot_keys(rows: DataFrame, on: str, rows_per_salt: int) -> DataFrame | None:
     """The keys that need more than one salt value, each with its number of ``_salts``."""
     sampled_per_salt = min(rows_per_salt, _SAMPLED_ROWS_PER_SALT)

@@ -12,31 +12,32 @@ from tractwise.operators.neighbours.voronoi import PointSet, Shortlist
 _REPORTED = ("neighbour", "neighbour_label")
 
 
-def training_points(train: DataFrame, k: int) -> DataFrame:
-    """The examples as ``neighbour``, ``neighbour_label``, ``_point`` and maybe ``_fold``.
+def trim_copies(train: DataFrame, k: int) -> DataFrame:
+    """Of identical examples, keep the k smallest names per fold: no other can be a neighbour.
 
-    Of identical examples only the k smallest names can ever win. Spark drops the others ahead of
-    the shuffle, so a huge group of copies costs no more than its scan.
+    Spark trims ahead of the shuffle, so a huge group of copies never meets in one task.
     """
     fold = ["fold"] if "fold" in train.columns else []
     copies = Window.partitionBy(F.xxhash64("features"), "features", *fold).orderBy("name")
-    possible = train.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") <= k)
-    return possible.selectExpr(
-        "name AS neighbour",
-        "label AS neighbour_label",
-        "features AS _point",
-        *(f"{name} AS _fold" for name in fold),
-    )
+    numbered = train.withColumn("_copy", F.row_number().over(copies))
+    return numbered.filter(F.col("_copy") <= k).drop("_copy")
+
+
+def as_points(train: DataFrame, *kept: str) -> DataFrame:
+    """The examples as ``neighbour``, ``neighbour_label``, ``_point`` and maybe ``_fold``."""
+    fold = ["fold AS _fold"] if "fold" in train.columns else []
+    renamed = ("name AS neighbour", "label AS neighbour_label", "features AS _point")
+    return train.selectExpr(*renamed, *fold, *kept)
 
 
 def neighbours_field(points: DataFrame) -> StructField:
-    """The column that ``Block.search`` gives for these ``training_points``."""
+    """The column that ``Block.search`` gives for these points."""
     hit = StructType([points.schema[name] for name in _REPORTED]).add("distance", DoubleType())
     return StructField("neighbours", ArrayType(hit.toNullable()))
 
 
 class Block:
-    """As many ``training_points`` as fit into the memory of a task."""
+    """As many points as fit into the memory of a task."""
 
     def __init__(self, points: pa.Table):
         points = points.sort_by("neighbour")

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tractwise.operators.neighbours.block import Block, neighbours_field, training_points
+from tractwise.operators.neighbours.block import Block, as_points, neighbours_field, trim_copies
 
 _CONSUMED = ["features", "_reach"]
 
@@ -15,7 +15,7 @@ class BroadcastSearch:
     """Sends the training rows to every executor as a single block."""
 
     def __init__(self, train: DataFrame, k: int):
-        points = training_points(train, k)
+        points = as_points(trim_copies(train, k))
         self._k, self._field = k, neighbours_field(points)
         self._block = points.sparkSession.sparkContext.broadcast(Block(points.toArrow()))
 

@@ -2,38 +2,36 @@
 
 It follows the Voronoi scheme of Lu, Shen, Chen and Ooi (2012):
 
-1. Training rows are grouped into cells around centres that come from a bounded sample.
+1. Training rows are grouped into cells of feature space.
 2. Each query meets its home cell. The k-th distance found there is a radius within which all its
    true neighbours lie. If no other cell reaches into this radius, the query is done.
 3. The other queries go on to the cells that do, and a window keeps their best k.
 
-The work of a task is bounded on both sides. A crowded cell is cut into shards, and the visits to a
-popular cell are salted, with a copy of the cell for each salt value.
+The work of a task is bounded on both sides: a crowded cell is cut into shards, and the visits to a
+popular shard are salted.
 """
 
 import math
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from tractwise.functions.arrays import as_lists, as_matrix
-from tractwise.functions.schema import columns_except, literal_array, quoted
-from tractwise.operators.neighbours.block import Block, neighbours_field, training_points
-from tractwise.operators.neighbours.voronoi import SAMPLE_ROWS_PER_CELL, Cells, scale_reach
-from tractwise.operators.splits import draw_sample
-from tractwise.runtime import literal_table, materialize
-
-# Feature values on either side of one block (32 MB), and in the sample behind the centres (128 MB).
+from tractwise.functions.schema import columns_except, quoted
+from tractwise.operators.joins import LookupTable, salted_cogroup
+from tractwise.operators.neighbours.block import Block, as_points, neighbours_field, trim_copies
+from tractwise.operators.neighbours.cell_map import CellMap
+from tractwise.operators.neighbours.voronoi import Cells, scale_reach
+from tractwise.runtime import materialize
+
+# Feature values on either side of one block (32 MB).
 BLOCK_VALUES = 1 << 22
-SAMPLE_VALUES = 1 << 24
-
-# Bounds everything that is collected or broadcast per cell.
-MAX_CELLS = 1 << 14
 
-_VISITS_PER_TASK = 100_000
+# One number for a shard of a cell.
+_BLOCK = "shiftleft(bigint(_cell), 32) + _shard AS _block"
 
 
 class ShuffledSearch:
@@ -44,42 +42,51 @@ class ShuffledSearch:
         block_rows = block_rows or max(2, BLOCK_VALUES // max(width, 2 * k, 32))
         # Locating a row costs as much as there are cells, and searching one as much as it has rows.
         self._cell_rows = min(math.ceil(32 * math.sqrt(rows)), block_rows // 2)
-        self._cells = _lay_out(train, rows, width, math.ceil(rows / self._cell_rows))
-        points = training_points(train, k)
-        self._points = materialize(points.select("*", _home_cell(self._cells, "_point")))
-        sizes = self._points.groupBy("_cell").count().collect()
-        self._shards = {cell: math.ceil(size / block_rows) for cell, size in sizes}
+        self._cells = CellMap(train, rows, width, self._cell_rows)
+
+        points = materialize(as_points(self._cells.locate(trim_copies(train, k)), "_cell"))
+        shards = points.groupBy("_cell").agg(F.ceil(F.count("*") / block_rows).alias("_shards"))
+        self._shards = LookupTable(materialize(shards), "_cell")
+        shard = "pmod(xxhash64(neighbour), _shards) AS _shard"
+        self._points = self._shards.join(points).selectExpr("*", shard, _BLOCK)
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         """The queries with ``neighbours`` in place of ``features`` and ``_reach``."""
         carried = [quoted(name) for name in columns_except(queries, "features", "_reach")]
-        travelling = [*carried, "features", "_reach", "_radius"]
-        start = (F.lit(math.inf).alias("_radius"), _home_cell(self._cells, "features"))
-        located = materialize(queries.select("*", *start))
-        at_home = materialize(self._visit(located, [*travelling, "_cell"], first=True))
-
-        # The first visit saw one shard only, so a home cell with more of them is visited again.
-        sharded = literal_array(cell for cell, count in self._shards.items() if count > 1)
-        return_trip = f"array_intersect(array(_cell), CAST({sharded} AS array<int>))"
-        routed = at_home.withColumn("_stops", F.expr(f"concat(_onward, {return_trip})"))
-        onward = routed.selectExpr(*travelling, "_cell AS _home", "explode(_stops) AS _cell")
-        elsewhere = self._visit(onward, carried, first=False).filter("size(neighbours) > 0")
-
+        at_home = self._search_at_home(queries)
         done, unfinished = (
-            routed.filter(condition).select(*carried, "neighbours")
-            for condition in ("size(_stops) = 0", "size(_stops) > 0")
+            at_home.filter(condition).select(*carried, "neighbours")
+            for condition in ("size(_onward) = 0", "size(_onward) > 0")
         )
+        elsewhere = self._search_elsewhere(at_home, carried).filter("size(neighbours) > 0")
         return done.unionByName(self._best(unfinished.unionByName(elsewhere), carried))
 
-    def _visit(self, visits: DataFrame, keep: list[str], first: bool) -> DataFrame:
-        """Search the ``_cell`` of each visit: its first shard, or else all shards still unseen."""
-        blocks = _Blocks(visits, self._shards, self._cell_rows, first)
-        schema = StructType([*visits.select(*keep).schema, neighbours_field(self._points)])
-        if first:
-            schema.add("_onward", ArrayType(IntegerType()))
-        cells = self._cells if first else None
-        search = partial(_search_block, k=self._k, cells=cells, output=schema.names)
-        paired = blocks.of_visits(visits).cogroup(blocks.of_points(self._points))
+    def _search_at_home(self, queries: DataFrame) -> DataFrame:
+        """Search the home cell's first shard; add ``_radius`` and the ``_onward`` regions."""
+        located = self._shards.join(materialize(self._cells.locate(queries)), "left")
+        visits = located.selectExpr("*", "0 AS _shard", _BLOCK)
+        route = StructType.fromDDL("_radius double, _onward array<int>")
+        found = materialize(self._search(visits, [*located.schema, *route], self._cells.regions))
+        partly_seen = F.lit(self._cells.is_nested) | (F.col("_shards") > 1)
+        onward = F.when(partly_seen, F.expr("array_append(_onward, _region)"))
+        return found.withColumn("_onward", onward.otherwise(F.col("_onward")))
+
+    def _search_elsewhere(self, at_home: DataFrame, carried: list[str]) -> DataFrame:
+        """Search all other shards of the cells within reach, with one row per query and shard."""
+        state = ("features", "_reach", "_radius", "_cell AS _home")
+        regions = at_home.selectExpr(*carried, *state, "explode(_onward) AS _region")
+        visits = (
+            self._shards.join(self._cells.descend(regions))
+            .withColumn("_shard", F.expr("explode(sequence(0, _shards - 1))"))
+            .filter("_shard > 0 OR _cell != _home")
+            .selectExpr(*carried, "features", "_reach", "_radius", _BLOCK)
+        )
+        return self._search(visits, list(visits.select(*carried).schema))
+
+    def _search(self, visits: DataFrame, kept: list, regions: Cells | None = None) -> DataFrame:
+        schema = StructType([*kept, neighbours_field(self._points)])
+        search = partial(_search_block, k=self._k, regions=regions, output=schema.names)
+        paired = salted_cogroup(visits, self._points, "_block", self._cell_rows)
         return paired.applyInArrow(search, schema)
 
     def _best(self, lists: DataFrame, query: list[str]) -> DataFrame:
@@ -97,70 +104,16 @@ class ShuffledSearch:
         )
 
 
-class _Blocks:
-    """Cuts the work into blocks: one shard of a cell's rows with one salt value of its visits."""
-
-    def __init__(self, visits: DataFrame, shards: dict[int, int], rows_per_salt: int, first: bool):
-        self._first = first
-        layout, blocks, work = [], 0, 0
-        for cell, load in sorted(visits.groupBy("_cell").count().collect()):
-            salts, searched = math.ceil(load / rows_per_salt), 1 if first else shards.get(cell, 1)
-            layout.append((cell, shards.get(cell, 1), salts, blocks))
-            blocks, work = blocks + salts * searched, work + load * searched
-        spark, schema = visits.sparkSession, "_cell int, _shards int, _salts int, _base bigint"
-        self._layout = F.broadcast(literal_table(spark, layout, schema))
-        wanted = max(spark.sparkContext.defaultParallelism, work // _VISITS_PER_TASK)
-        self._tasks = max(1, min(blocks, wanted))
-
-    def of_visits(self, visits: DataFrame) -> GroupedData:
-        """Each visit gets one salt value, and goes to every shard that it has to see."""
-        shard = "0" if self._first else "explode(sequence(0, _shards - 1))"
-        unseen = "true" if self._first else "_shard > 0 OR _cell != _home"
-        return self._group(visits, shard, "pmod(xxhash64(name), _salts)", unseen)
-
-    def of_points(self, points: DataFrame) -> GroupedData:
-        """Each training row belongs to one shard, and is copied for every salt value."""
-        needed = "_shard = 0" if self._first else "true"
-        salt = "explode(sequence(0, _salts - 1))"
-        return self._group(points, "pmod(xxhash64(neighbour), _shards)", salt, needed)
-
-    def _group(self, side: DataFrame, shard: str, salt: str, wanted: str) -> GroupedData:
-        return (
-            side.join(self._layout, "_cell")
-            .selectExpr("*", f"{shard} AS _shard", f"{salt} AS _salt")
-            .filter(wanted)
-            .selectExpr(*map(quoted, side.columns), "_base + _shard * _salts + _salt AS _block")
-            .withColumn("_task", F.expr(f"int(_block % {self._tasks})"))
-            .repartitionById(self._tasks, "_task")
-            .groupBy("_task", "_block")
-        )
-
-
-def _lay_out(train: DataFrame, rows: int, width: int, wanted: int) -> Cells:
-    affordable = max(1, SAMPLE_VALUES // (width * SAMPLE_ROWS_PER_CELL))
-    count = min(wanted, affordable, MAX_CELLS)
-    sample = draw_sample(train.select("name", "features"), count * SAMPLE_ROWS_PER_CELL, rows)
-    return Cells.around(as_matrix(sample.toArrow()["features"]), count)
-
-
-def _home_cell(cells: Cells, column: str) -> Column:
-    @F.arrow_udf("int")
-    def locate(vectors: pa.Array) -> pa.Array:
-        return pa.array(cells.locate(as_matrix(vectors, allow_infinite=True)))
-
-    return locate(column).alias("_cell")
-
-
 def _search_block(
-    queries: pa.Table, points: pa.Table, *, k: int, cells: Cells | None, output: list[str]
+    queries: pa.Table, points: pa.Table, *, k: int, regions: Cells | None, output: list[str]
 ) -> pa.Table:
-    """Give the queries their ``neighbours`` in this block and, with ``cells``, their next stops."""
+    """Give the queries their ``neighbours`` in this block and, with ``regions``, their route."""
     neighbours, radius = Block(points).search(queries, k)
     columns = dict(zip(queries.column_names, queries.columns))
     columns |= {"neighbours": neighbours, "_radius": radius}
-    if cells is not None:
+    if regions is not None:
         vectors = as_matrix(queries["features"], allow_infinite=True)
         reach = scale_reach(radius, queries["_reach"].to_numpy())
-        query, cell = cells.within_reach(vectors, queries["_cell"].to_numpy(), reach)
-        columns["_onward"] = as_lists(query, pa.array(cell), len(vectors))
+        query, region = regions.within_reach(vectors, queries["_region"].to_numpy(), reach)
+        columns["_onward"] = as_lists(query, pa.array(region), len(vectors))
     return pa.table({name: columns[name] for name in output})

@@ -28,12 +28,13 @@ class Cells:
     """A division of space in which every point belongs to its nearest centre."""
 
     def __init__(self, centres: np.ndarray):
+        self.centres = centres
         self._origin = np.median(centres, axis=0)
-        self._centres = centres - self._origin
-        self._norms = squared_norms(self._centres)
+        self._shifted = centres - self._origin
+        self._norms = squared_norms(self._shifted)
 
     def __len__(self) -> int:
-        return len(self._centres)
+        return len(self._shifted)
 
     @classmethod
     def around(cls, points: np.ndarray, count: int) -> "Cells":
@@ -50,7 +51,7 @@ class Cells:
 
     def _scores(self, shifted: np.ndarray) -> np.ndarray:
         """Squared distances to the centres, less each point's own squared norm."""
-        return shifted @ (-2 * self._centres.T) + self._norms
+        return shifted @ (-2 * self._shifted.T) + self._norms
 
     @np.errstate(over="ignore", invalid="ignore")
     def locate(self, points: np.ndarray) -> np.ndarray:
@@ -74,7 +75,7 @@ class Cells:
             own_norms = self._norms[own, None]
             furthest = np.sqrt(squared_norms(shifted))[:, None] + limit
             margin = _rounding_margin(furthest**2 + own_norms + self._norms, points.shape[1])
-            apart = np.sqrt(self._scores(self._centres[own]) + own_norms + margin)
+            apart = np.sqrt(self._scores(self._shifted[own]) + own_norms + margin)
             scores = self._scores(shifted)
             lead = scores - np.take_along_axis(scores, own[:, None], axis=1)
             beyond = lead - margin > 2 * limit * apart

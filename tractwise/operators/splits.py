@@ -101,11 +101,16 @@ def stratified_folds(df: DataFrame, folds: int, **options) -> DataFrame:
     return class_positions(df, **options).withColumn("fold", fold).drop("class_position")
 
 
+def uniform_draw(seed: int = SEED) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the seed and the ``name``."""
+    return F.expr(f"shiftrightunsigned(xxhash64({seed}L, name), 11) / {1 << 53}")
+
+
 def draw_sample(examples: DataFrame, size: int, total: int, seed: int = SEED) -> DataFrame:
     """The first ``size`` of ``total`` examples, in the order of a seeded hash of ``name``.
 
     A filter first thins the table to about twice that many rows, so tasks return next to nothing.
     """
-    draw = F.expr(f"shiftrightunsigned(xxhash64({seed}L, name), 11) / {1 << 53}")
+    draw = uniform_draw(seed)
     thinned = examples.filter(draw <= (2 * size + 100) / max(1, total))
     return thinned.orderBy(draw, "name").limit(size)
