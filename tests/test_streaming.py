@@ -13,6 +13,7 @@ from tractwise.functions.schema import MissingColumnError
 from tractwise.plans.preparation import Sources
 from tractwise.queries import streams_sql
 from tractwise.queries.files import workbook_scan
+from tractwise.session import STREAMING_SETTINGS
 from tractwise.sources import filesystem
 from tractwise.sources.files import read_folder
 from tractwise.sources.tables import read_table
@@ -124,6 +125,15 @@ def test_a_stream_without_rows_keeps_every_column(spark, awkward_dir, tmp_path):
     assert rows(report, "kept") == [(True,)] * (len(profile.columns) - 2)
 
 
+@pytest.fixture
+def streaming_settings_undone(spark):
+    """The command line changes settings of the session that all tests share."""
+    yield
+    for name in STREAMING_SETTINGS:
+        spark.conf.unset(name)
+
+
+@pytest.mark.usefixtures("streaming_settings_undone")
 def test_each_run_from_the_command_line_takes_up_only_new_files(spark, awkward_dir, tmp_path):
     inbox, output = tmp_path / "food_access.parquet", str(tmp_path / "out")
     inbox.mkdir()

@@ -61,6 +61,14 @@ def test_a_search_finds_the_kernel_that_separates_rings(spark):
     assert scores[grid[1]] > 0.99 and scores[grid[0]] < 0.75
 
 
+def test_starting_from_a_sample_leads_to_the_same_margins(spark, monkeypatch):
+    train, test = (examples_of(spark, *rings(size, noise=0.8)) for size in (12_000, 200))
+    (plain,) = arrays_of(Svm().fit(train).score(test), "margin")
+    monkeypatch.setattr("tractwise.models.hinge.WARM_UP_ROWS", 1_000)
+    (warmed_up,) = arrays_of(Svm().fit(train).score(test), "margin")
+    assert 0 < np.abs(warmed_up - plain).mean() < 0.02
+
+
 def test_equal_features_get_exactly_equal_margins(spark, as_if_large):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(61, 37))

@@ -17,7 +17,7 @@ from tractwise.plans import (
     score_reports,
     svm_studies,
 )
-from tractwise.session import build_session
+from tractwise.session import STREAMING_SETTINGS, build_session
 from tractwise.streaming import launch
 
 # Every job is a function of (spark, source, output) that returns its main result.
@@ -74,4 +74,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and show the first rows of its result."""
     given = _parser().parse_args(arguments)
     options = {"trigger": {"processingTime": given.every}} if given.every else {}
-    given.job(build_session(), given.source, given.output, **options).show(truncate=40)
+    spark = build_session(settings=STREAMING_SETTINGS if given.name in STREAMING_JOBS else None)
+    given.job(spark, given.source, given.output, **options).show(truncate=40)

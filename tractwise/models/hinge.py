@@ -21,17 +21,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tractwise.functions.arrays import as_matrix, row_slices
+from tractwise.models.base import training_layout, training_partitions
 from tractwise.models.kernels import KernelMap
 from tractwise.operators.reduction import reduce_batches
+from tractwise.operators.splits import uniform_draw
+
+# On a large table a sample gives the starting point, from which all rows need only a few passes.
+WARM_UP_ROWS = 40_000
+_WARM_UP_ROWS_PER_CLASS = 500
+_LARGEST_WARM_UP_SHARE = 0.2
 
 _MAX_PASSES = 60
 _SHRINK = 0.4
 _FINAL_WIDTH = 0.05
 _SMALLEST_WIDTH = 1e-4
-_TOLERANCE = 0.01
 
-# How far curvature trusts that a row stays on the side of the hinge where it was before.
-_TRUST = 0.98
+# A fit has settled once a step promises less than this share of the objective, or less than a
+# hundredth of the width.
+_TOLERANCE = 5e-5
+
+# How far curvature trusts that a row stays on the side of the hinge where it was before: while
+# the width shrinks, and afterwards.
+_EARLY_TRUST = 0.98
+_LATE_TRUST = 0.998
 
 # Shares of the last step at which the loss is taken as well, so that a bad step costs one pass.
 _STEP_SHARES = np.append(0.5 ** np.arange(12), 0.0)
@@ -76,7 +88,8 @@ class _Descent:
         side_before = 0.0
         if self.previous is not None:
             before = 1 - signs * (coordinates @ self.previous)
-            side_before = _TRUST * before / np.hypot(before, self.previous_width)
+            trust = _EARLY_TRUST if self.width < self.previous_width else _LATE_TRUST
+            side_before = trust * before / np.hypot(before, self.previous_width)
         length = np.hypot(shortfall, self.width)
         side = shortfall / length
         weighted = coordinates * np.sqrt((1 - side * side_before) / (2 * length))[:, None]
@@ -104,7 +117,7 @@ class _Descent:
         spread = math.sqrt(max(0.0, squares / count - (total / count) ** 2))
         final_width = max(_SMALLEST_WIDTH, _FINAL_WIDTH * min(1.0, spread))
         objective = penalty @ self.weights**2 / 2 + c * sums.loss
-        settled = -gradient @ step / 2 < _TOLERANCE * self.width * objective
+        settled = -gradient @ step / 2 < min(_TOLERANCE, self.width / 100) * objective
         self.done = settled and self.width <= 1.5 * final_width
 
         self.previous, self.weights = self.weights, self.weights + step
@@ -149,17 +162,34 @@ def _add_sums(left: list[_Sums], right: list[_Sums]) -> list[_Sums]:
     return [_Sums(*map(np.add, a, b)) for a, b in zip(left, right)]
 
 
-def minimise(examples: DataFrame, problems: Sequence[Problem]) -> list[np.ndarray]:
-    """The weights of each problem, intercept last, over checkpointed examples with a ``fold``."""
+def _descend(examples: DataFrame, descents: Sequence[_Descent], weight: float = 1.0) -> bool:
+    """Step all fits, counting each example ``weight`` times, and tell whether they settled."""
     rows = examples.select("label", "fold", "features")
-    descents = [_Descent(p, np.zeros(p.kernel_map.basis.shape[1] + 1)) for p in problems]
+    for descent in descents:
+        descent.done = descent.on_trial = False
     for _ in range(_MAX_PASSES):
         unfinished = [descent for descent in descents if not descent.done]
         if not unfinished:
-            break
+            return True
         totals = reduce_batches(rows, partial(_batch_sums, unfinished), _add_sums)
         for descent, sums in zip(unfinished, totals):
-            descent.advance(sums)
-    else:
+            descent.advance(_Sums(*(weight * value for value in sums)))
+    return False
+
+
+def minimise(
+    examples: DataFrame, problems: Sequence[Problem], size: int, rarest: int
+) -> list[np.ndarray]:
+    """Each problem's weights, intercept last, for ``size`` checkpointed examples with a ``fold``.
+
+    ``rarest`` is the fewest rows of one class that any of the problems has.
+    """
+    descents = [_Descent(p, np.zeros(p.kernel_map.basis.shape[1] + 1)) for p in problems]
+    share = max(WARM_UP_ROWS / size, _WARM_UP_ROWS_PER_CLASS / max(1, rarest))
+    if share < _LARGEST_WARM_UP_SHARE:
+        sample = examples.filter(uniform_draw(seed=0) < share)
+        sample = training_layout(sample, training_partitions(round(share * size)))
+        _descend(sample, descents, weight=1 / share)
+    if not _descend(examples, descents):
         warnings.warn(f"Training had not settled after {_MAX_PASSES} passes", stacklevel=2)
     return [descent.weights for descent in descents]

@@ -194,7 +194,8 @@ class _Trainer:
             hinge.Problem(kernel_map, svm.c, held_out)
             for (svm, held_out), kernel_map in zip(requests, self._kernel_maps(requests))
         ]
-        solutions = hinge.minimise(self.examples, problems)
+        rarest = min(min(self._classes(request.held_out)) for request in requests)
+        solutions = hinge.minimise(self.examples, problems, self._size, rarest)
         return {
             request: SvmModel(kernel_map, kernel_map.basis @ weights[:-1], weights[-1])
             for request, (kernel_map, _, _), weights in zip(requests, problems, solutions)
