@@ -6,7 +6,7 @@ from tests.helpers import plan_of, rows
 from tractwise.functions.cells import MISSING_TOKENS
 from tractwise.functions.schema import MissingColumnError
 from tractwise.operators import census, columns
-from tractwise.operators.summaries import add_tallies, summarize, summarize_tallies, tally_entries
+from tractwise.operators.summaries import add_tallies, summarize, tally_entries, with_summary
 from tractwise.plans.preparation import read_tracts
 
 
@@ -101,7 +101,8 @@ def test_tallies_can_take_rows_back(details):
     shape = (["key"], ["people"], ["flag"])
     taken_back = tally_entries(details.filter("people = 900"), *shape, sign=-1)
     tallies = add_tallies(tally_entries(details, *shape).union(taken_back), ["key"])
-    assert rows(summarize_tallies(tallies, *shape)) == [("A", 2, 100, 1.0), ("B", 1, 0, None)]
+    summary = with_summary(tallies, ["people"], ["flag"]).select("key", "n_rows", "people", "flag")
+    assert rows(summary) == [("A", 2, 100, 1.0), ("B", 1, 0, None)]
 
 
 def test_a_summary_reads_only_its_columns_and_combines_before_one_shuffle(spark, small_dir):

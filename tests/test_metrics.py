@@ -133,6 +133,13 @@ def test_sigmoids_minimise_the_loss_on_awkward_margins(spark, either_size):
         assert found[model] == pytest.approx(plain_sigmoid(*group), rel=1e-7, abs=1e-7), model
 
 
+def test_a_whole_log_can_be_calibrated_as_one_group(spark):
+    labels, margins = [0, 1, 0, 1, 1], [-2e9, -1e9, 0.0, 1e9, 3e9]
+    log = log_of(spark, {"m": (labels, margins)}, "margin")
+    assert rows(fit_sigmoids(log)) == [pytest.approx((5, *plain_sigmoid(labels, margins)))]
+    assert rows(fit_sigmoids(log.limit(0))) == []
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
 def test_logged_margins_are_calibrated_per_model(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

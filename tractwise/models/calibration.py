@@ -10,6 +10,7 @@ import math
 import warnings
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from tractwise.runtime import materialize, ship_package
 # Bins are 1/2048 of a unit wide at the centre and widen outwards. A class has under 38,000 of them.
 _BIN = "floor(2048 * sign(score - _centre) * log1p(least(abs(score - _centre) / _unit, 1e4)))"
 
-# A fit stands if its bins' mean cubed width, in log-odds, is below this.
+# A fit stands if the bound on its bins' error is below this share of its curvature.
 _COARSEST = 1e-5
 _MAX_BINNINGS = 8
 
@@ -36,6 +37,17 @@ _FIT = "n bigint, slope double, intercept double, log_loss double"
 _NEXT_BINS = "_settled boolean, _centre double, _unit double"
 
 
+class _Bins(NamedTuple):
+    """One group's bins: the class of each, and the number and the statistics of its margins."""
+
+    label: np.ndarray
+    n: np.ndarray
+    mean: np.ndarray
+    deviation: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+
+
 def fit_sigmoids(scored: DataFrame, by: Sequence[str] = (), margin: str = "margin") -> DataFrame:
     """``n``, ``slope``, ``intercept`` and the minimal ``log_loss`` per group.
 
@@ -61,50 +73,56 @@ def _bin_and_fit(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     schema = StructType([*rows.select(*by).schema, *StructType.fromDDL(f"{_FIT}, {_NEXT_BINS}")])
     arrow_schema = to_arrow_schema(schema)
 
-    def fit_group(bins: pa.Table) -> pa.Table:
-        key = {name: bins[name][0].as_py() for name in by}
-        fit = _fit(*(bins[name].to_numpy() for name in ("label", *figures)))
+    def fit_group(group: pa.Table) -> pa.Table:
+        key = {name: group[name][0].as_py() for name in by}
+        fit = _fit(_Bins(*(column.to_numpy() for column in group["_bin"].flatten())))
         return pa.Table.from_pylist([key | fit] if fit else [], arrow_schema)
 
-    figures = {"_n": "count", "_mean": "avg", "_sd": "stddev_pop", "_low": "min", "_high": "max"}
+    figures = "label, count(*), avg(score), stddev_pop(score), min(score), max(score)"
     ship_package(rows.sparkSession)
     return materialize(
-        rows.groupBy(*by, "label", F.expr(_BIN).alias("_bin"))
-        .agg(*(F.expr(f"{aggregate}(score) AS {name}") for name, aggregate in figures.items()))
+        rows.groupBy(*by, "label", F.expr(_BIN).alias("_number"))
+        .agg(F.expr(f"struct({figures}) AS _bin"))
         .groupBy(*by)
         .applyInArrow(fit_group, schema)
     )
 
 
-def _fit(*bins: np.ndarray) -> dict | None:
-    """One group's row of the result, from the columns of its bins."""
-    label, n, mean, sd, low, high = bins
-    positives, negatives = int(n[label == 1].sum()), int(n[label == 0].sum())
-    if not (positives and negatives and low.min() < high.max()):
+def _fit(bins: _Bins) -> dict | None:
+    """One group's row of the result, with the centre and the unit for finer bins."""
+    positives, negatives = (int(bins.n[bins.label == label].sum()) for label in (1, 0))
+    if not (positives and negatives and bins.lowest.min() < bins.highest.max()):
         return None
-    origin = np.median(mean)
-    x = np.concatenate([mean - origin - sd, mean - origin + sd])
-    share = np.tile(n / n.sum() / 2, 2)
-    target = np.tile(np.where(label == 1, 1 - 1 / (positives + 2), 1 / (negatives + 2)), 2)
-    slope, offset, loss = _newton(x, share, target)
-
-    curvature = share * _logistic(slope * x + offset)[1]
+    share = bins.n / bins.n.sum()
+    target = np.where(bins.label == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+    origin = np.median(bins.mean)
+    x = np.concatenate([bins.mean - origin + side * bins.deviation for side in (-1, 1)])
+    point_share = np.tile(share / 2, 2)
+    slope, offset, loss = _newton(x, point_share, np.tile(target, 2))
+
+    # The fit hangs on the margins at which the sigmoid still bends.
+    curvature = point_share * _logistic(slope * x + offset)[1]
     centre = np.average(x, weights=curvature)
     spread = math.sqrt(np.average((x - centre) ** 2, weights=curvature))
-    ends = np.sort(slope * (np.stack([low, high]) - origin) + offset, axis=0)
-    coarseness = (n / n.sum() * np.exp(-np.abs(np.clip(0, *ends)))) @ (ends[1] - ends[0]) ** 3
     steepness = abs(slope) * spread
+    error = share @ _error_bound(slope * (np.stack([bins.lowest, bins.highest]) - origin) + offset)
     return {
         "n": positives + negatives,
         "slope": slope,
         "intercept": offset - slope * origin,
         "log_loss": loss,
-        "_settled": not coarseness > _COARSEST * curvature.sum() * min(1, steepness**2),
+        "_settled": not error > _COARSEST * curvature.sum() * min(1, steepness**2),
         "_centre": origin + centre,
         "_unit": spread / max(1, steepness),
     }
 
 
+def _error_bound(ends: np.ndarray) -> np.ndarray:
+    """How far two points can miss the loss of each bin, given the log-odds at both its ends."""
+    low, high = np.sort(ends, axis=0)
+    return (high - low) ** 3 * np.exp(-np.abs(np.clip(0, low, high)))
+
+
 def _logistic(log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sigmoid and its derivative, without overflow."""
     tail = np.exp(-np.minimum(np.abs(log_odds), 600))
@@ -112,7 +130,7 @@ def _logistic(log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _newton(x: np.ndarray, share: np.ndarray, target: np.ndarray) -> tuple[float, float, float]:
-    """The slope and the intercept with the least cross-entropy over weighted points, and that."""
+    """The slope and intercept that minimise the points' weighted cross-entropy, and its value."""
 
     def loss(point: np.ndarray) -> float:
         log_odds = point[0] * x + point[1]

@@ -101,11 +101,11 @@ def join_all(
 
 
 def salted_cogroup(
-    rows: DataFrame, partners: DataFrame, on: str, rows_per_salt: int
+    rows: DataFrame, partners: DataFrame, on: str, rows_per_salt: int, row_id: str = "name"
 ) -> PandasCogroupedOps:
     """Cogroup by ``on`` and ``_salt``: about ``rows_per_salt`` rows, with all their key's partners.
 
-    ``rows`` are salted by their ``name``, and are read once more to count them.
+    ``rows`` are salted by their ``row_id``, and are read once more to count them.
     """
     counts = rows.groupBy(on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     salts, spark = LookupTable(materialize(counts), on), rows.sparkSession
@@ -117,7 +117,7 @@ def salted_cogroup(
         return salted.repartition(tasks, on, "_salt").groupBy(on, "_salt")
 
     every_value = grouped(partners, "explode(sequence(0L, _salts - 1))")
-    return grouped(rows, "pmod(xxhash64(name), _salts)").cogroup(every_value)
+    return grouped(rows, f"pmod(xxhash64({quoted(row_id)}), _salts)").cogroup(every_value)
 
 
 def _hot_keys(rows: DataFrame, on: str, rows_per_salt: int) -> DataFrame | None:

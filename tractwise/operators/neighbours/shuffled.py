@@ -17,7 +17,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tractwise.functions.arrays import as_lists, as_matrix
 from tractwise.functions.schema import columns_except, quoted
@@ -83,7 +83,9 @@ class ShuffledSearch:
         )
         return self._search(visits, list(visits.select(*carried).schema))
 
-    def _search(self, visits: DataFrame, kept: list, regions: Cells | None = None) -> DataFrame:
+    def _search(
+        self, visits: DataFrame, kept: list[StructField], regions: Cells | None = None
+    ) -> DataFrame:
         schema = StructType([*kept, neighbours_field(self._points)])
         search = partial(_search_block, k=self._k, regions=regions, output=schema.names)
         paired = salted_cogroup(visits, self._points, "_block", self._cell_rows)

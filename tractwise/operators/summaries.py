@@ -54,13 +54,10 @@ def add_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _groups(tallies, keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in amounts))
 
 
-def summarize_tallies(
-    tallies: DataFrame, keys: Sequence[str], sums: Sequence[str], means: Sequence[str]
-) -> DataFrame:
-    """The result of ``summarize``, from one tally per group."""
+def with_summary(tallies: DataFrame, sums: Sequence[str], means: Sequence[str]) -> DataFrame:
+    """Add the totals and means that ``summarize`` would give to one tally per group."""
     return tallies.selectExpr(
-        *map(quoted, keys),
-        "n_rows",
+        "*",
         *(f"{quoted(name + '_sum')} AS {quoted(name)}" for name in sums),
         *(
             f"try_divide({quoted(name + '_sum')}, {quoted(name + '_count')}) AS {quoted(name)}"

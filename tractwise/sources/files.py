@@ -33,12 +33,15 @@ def read_delivery(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Give every core files to decode. A table that has enough partitions is not shuffled."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() > cores else files.repartition(cores, "file_name")
+    """Give every core files to decode, which costs far more than shuffling them."""
+    return files.repartition(_decoding_tasks(files), "file_name")
 
 
 def spread_rows(rows: DataFrame, number: str, files: DataFrame) -> DataFrame:
     """Shuffle the rows of ``files`` in short runs, so that a huge file leaves its one task."""
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
-    return rows.repartition(tasks, "file_name", F.floor(F.col(number) / _RUN_LENGTH))
+    run = F.floor(F.col(number) / _RUN_LENGTH)
+    return rows.repartition(_decoding_tasks(files), "file_name", run)
+
+
+def _decoding_tasks(files: DataFrame) -> int:
+    return max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tractwise.domain import COUNTS, FLAGS
+from tractwise.domain import COUNTS, FLAGS, MEASURES
 from tractwise.operators.joins import LookupTable
 from tractwise.operators.revisions import latest_per_key
-from tractwise.operators.summaries import add_tallies, summarize, summarize_tallies, tally_entries
+from tractwise.operators.summaries import add_tallies, summarize, tally_entries, with_summary
 from tractwise.plans.corrections import PRECEDENCE, TRACT_KEY, current_tracts, open_tract_table
 from tractwise.runtime import concurrently, materialize
 from tractwise.streaming.job import StreamJob
@@ -29,29 +29,29 @@ class StateRollup(StreamJob):
 class RevisedRollup(StreamJob):
     """Keeps the roll-up of the ``published`` tracts right under a stream of corrections.
 
-    States are saved as sums and counts. A batch takes the stored rows of its tracts out of them and
-    puts the winning revisions in, so the size of a state does not matter.
+    Each state is saved with the sums and counts behind its figures. A batch takes the stored rows
+    of its tracts out of these and puts the winning revisions in, so a state's size does not matter.
     """
 
     def __init__(self, published: DataFrame, output: str, **options):
         super().__init__(published.sparkSession, output, **options)
-        self._tallies = self._table("tallies", _STATE)
+        self._rollup = self._table("rollup", _STATE)
         self._tracts, _ = concurrently(
             self.spark,
             lambda: open_tract_table(published, f"{output}/revised_tracts"),
-            lambda: self._start_tallies(published),
+            lambda: self._start_rollup(published),
         )
 
     def start(self, revisions: DataFrame) -> StreamingQuery:
         return self._start(revisions, self._apply)
 
     def result(self) -> DataFrame:
-        return summarize_tallies(self._tallies.read(), _STATE, COUNTS, FLAGS)
+        return self._rollup.read().select("state", "n_rows", *MEASURES)
 
-    def _start_tallies(self, published: DataFrame) -> None:
-        if not self._tallies.exists():
-            entries = tally_entries(published, _STATE, COUNTS, FLAGS)
-            self._tallies.replace(add_tallies(entries, _STATE), version=0)
+    def _start_rollup(self, published: DataFrame) -> None:
+        if not self._rollup.exists():
+            tallies = add_tallies(tally_entries(published, _STATE, COUNTS, FLAGS), _STATE)
+            self._rollup.replace(with_summary(tallies, COUNTS, FLAGS), version=0)
 
     def _apply(self, revisions: DataFrame, version: int) -> None:
         revised = LookupTable(materialize(revisions.select(TRACT_KEY).distinct()), TRACT_KEY)
@@ -62,14 +62,14 @@ class RevisedRollup(StreamJob):
         concurrently(
             self.spark,
             lambda: self._tracts.upsert(winners, version),
-            lambda: self._adjust_tallies(stored, winners, version),
+            lambda: self._adjust_rollup(stored, winners, version),
         )
 
-    def _adjust_tallies(self, stored: DataFrame, winners: DataFrame, version: int) -> None:
+    def _adjust_rollup(self, stored: DataFrame, winners: DataFrame, version: int) -> None:
         taken_out = tally_entries(current_tracts(stored), _STATE, COUNTS, FLAGS, sign=-1)
         put_in = tally_entries(current_tracts(winners), _STATE, COUNTS, FLAGS)
         changes = materialize(add_tallies(taken_out.union(put_in), _STATE))
         changed = LookupTable(changes.select("state"), "state")
-        before = self._tallies.read(version, narrow=changed.matching)
-        after = add_tallies(before.unionByName(changes), _STATE)
-        self._tallies.upsert(after, version, delete=F.col("n_rows") == 0)
+        before = self._rollup.read(version, narrow=changed.matching).select(*changes.columns)
+        after = with_summary(add_tallies(before.union(changes), _STATE), COUNTS, FLAGS)
+        self._rollup.upsert(after, version, delete=F.col("n_rows") == 0)
