@@ -13,6 +13,8 @@ from tests.helpers import assert_same_rows, plain_records
 from tractwise.domain import COUNTS, FLAGS, MEASURES, PROFILE_HEADER, RATE_TYPES, WORKBOOK_TYPES
 from tractwise.functions.cells import MISSING_TOKENS
 from tractwise.queries import files as queries
+from tractwise.sources.tables import read_table
+from tractwise.sources.workbooks import decode_workbooks
 
 
 def delivered(data_dir: str, table: str) -> list[tuple]:
@@ -110,6 +112,11 @@ def test_workbooks_load_like_a_plain_reading(spark, medium_dir, tracts):
     assert_same_rows(queries.workbook_scan(spark, medium_dir), tracts)
 
 
+def test_workbooks_load_the_same_in_pieces(spark, medium_dir, tracts):
+    files = read_table(spark, medium_dir, "access_workbooks")
+    assert_same_rows(decode_workbooks(files, WORKBOOK_TYPES, piece_bytes=1)[0], tracts)
+
+
 def test_rate_files_load_like_a_plain_reading(spark, medium_dir, rates):
     assert_same_rows(queries.rate_csv_load(spark, medium_dir), rates)
 

@@ -11,15 +11,14 @@ from tractwise.plans import deliveries
 from tractwise.queries import files as queries
 from tractwise.queries import merging
 from tractwise.queries.merging_sql import FEATURE_TABLE, GROUP_SUMMARY
-from tractwise.sources import workbooks
+from tractwise.sources import workbooks, xlsx
 
 TYPES = {"state": "string", "people": "bigint", "flag": "int", "rate": "double", "seen": "boolean"}
 
 
-def decode(spark, contents: dict[str, bytes]):
+def decode(spark, contents: dict[str, bytes], **options):
     files = spark.createDataFrame(contents.items(), "file_name string, content binary")
-    decoded = workbooks.decode_workbooks(files, TYPES)
-    return workbooks.sheet_rows(decoded, TYPES), workbooks.unreadable_workbooks(decoded)
+    return workbooks.decode_workbooks(files, TYPES, **options)
 
 
 def test_strings_of_every_kind_and_skipped_cells(spark):
@@ -70,14 +69,41 @@ def test_a_damaged_workbook_gives_no_rows_and_stops_nothing(spark):
     assert {name for name, _ in rows(unreadable)} == set(damaged)
 
 
-def test_no_flipped_byte_stops_the_job_or_changes_a_value(spark):
+def long_sheet(size: int) -> str:
+    """A header and rows of a shared string and their own number. Every third states no number."""
+    starts = [f'<row r="{number}">' if number % 3 else "<row>" for number in range(2, size + 2)]
+    cells = '<c t="s"><v>0</v></c><c><v>{}</v></c></row>'
+    body = (start + cells.format(number) for number, start in enumerate(starts, start=2))
+    return sheet_row("state", "people") + "".join(body)
+
+
+def test_large_workbooks_are_read_in_pieces_and_still_fail_as_a_whole(spark):
+    # Made-up files, two of them deliberately corrupted.
+    sheet, shared = long_sheet(900), "<si><t>Aland</t></si>"
+    readable = {
+        "plain": workbook(sheet, shared),
+        "commented": workbook(sheet.replace("</row>", '</row><!-- <row r="5"> -->'), shared),
+    }
+    damaged = {
+        "unknown strings": workbook(sheet.replace("<c><v>8", '<c t="s"><v>8'), shared),
+        "broken at the end": workbook(sheet + "<row>", shared),
+    }
+    assert len(xlsx.split_workbook(readable["plain"], 1)) > 10
+    table, unreadable = decode(spark, readable | damaged, piece_bytes=1)
+    expected = [(name, number, "Aland", number) for name in readable for number in range(2, 902)]
+    assert rows(table, "file_name", "row_no", "state", "people") == sorted(expected)
+    assert [name for name, _ in rows(unreadable)] == sorted(damaged)
+
+
+@pytest.mark.parametrize("piece_bytes", [1, workbooks.PIECE_BYTES])
+def test_no_flipped_byte_stops_the_job_or_changes_a_value(spark, piece_bytes):
     # Made-up files, deliberately corrupted.
     whole, draw = workbook(sheet_row("state") + sheet_row("Aland")), random.Random(0)
     flipped = {
         str(at): whole[:at] + bytes([whole[at] ^ draw.randint(1, 255)]) + whole[at + 1 :]
         for at in range(len(whole))
     }
-    table, unreadable = decode(spark, flipped)
+    table, unreadable = decode(spark, flipped, piece_bytes=piece_bytes)
     assert set(rows(table, "state")) == {("Aland",)}
     assert table.count() + unreadable.count() == len(flipped)
 

@@ -39,9 +39,8 @@ def _save_with_quarantine(
 
 def load_workbooks(files: DataFrame, output: str) -> DataFrame:
     """Save the tracts of all readable workbooks as ``tracts``."""
-    decoded = materialize(workbooks.decode_workbooks(files, WORKBOOK_TYPES))
-    rows = workbooks.sheet_rows(decoded, WORKBOOK_TYPES)
-    return _save_with_quarantine(rows, workbooks.unreadable_workbooks(decoded), output, "tracts")
+    rows, unreadable = workbooks.decode_workbooks(files, WORKBOOK_TYPES)
+    return _save_with_quarantine(rows, unreadable, output, "tracts")
 
 
 def load_profile_files(files: DataFrame, output: str, as_text: Sequence[str] = ()) -> DataFrame:

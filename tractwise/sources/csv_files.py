@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from tractwise.functions.cells import is_missing_text, parse_text
 from tractwise.functions.schema import quoted
 from tractwise.operators.census import infer_types, parse_columns
-from tractwise.sources.files import spread_rows
+from tractwise.sources.files import spread
 
 # Where a record came from.
 ORIGIN = ("file_name", "record_no")
 
+_RECORDS_PER_PIECE = 256
+
 # A field is an optional quoted part followed by plain text. Possessive quantifiers keep matching
 # linear and free of recursion, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -85,7 +87,7 @@ def split_records(files: DataFrame, header: Sequence[str]) -> DataFrame:
     )
     too_long = F.when(F.size("fields") > len(header), "too many fields")
     return (
-        spread_rows(records, "position", files)
+        spread(records, F.floor(F.col("position") / _RECORDS_PER_PIECE), files)
         .withColumn("fields", _fields(F.col("record")))
         .select(
             "file_name",

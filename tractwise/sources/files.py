@@ -1,13 +1,11 @@
 """Delivered files as a table with one row per file: ``file_name``, ``received_at``, ``content``."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tractwise.sources import filesystem
 from tractwise.sources.tables import read_table
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_RUN_LENGTH = 256
 
 
 def read_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
@@ -32,16 +30,10 @@ def read_delivery(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_folder(spark, f"{folder}/{name}")
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Give every core files to decode, which costs far more than shuffling them."""
-    return files.repartition(_decoding_tasks(files), "file_name")
+def spread(pieces: DataFrame, number: Column | str, files: DataFrame) -> DataFrame:
+    """Shuffle the numbered ``pieces`` of ``files``, so that no file keeps a single task busy.
 
-
-def spread_rows(rows: DataFrame, number: str, files: DataFrame) -> DataFrame:
-    """Shuffle the rows of ``files`` in short runs, so that a huge file leaves its one task."""
-    run = F.floor(F.col(number) / _RUN_LENGTH)
-    return rows.repartition(_decoding_tasks(files), "file_name", run)
-
-
-def _decoding_tasks(files: DataFrame) -> int:
-    return max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
+    Every core gets a task, since stored size says little about the work of decoding.
+    """
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
+    return pieces.repartition(tasks, "file_name", number)

@@ -4,6 +4,7 @@ import itertools
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -11,13 +12,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tractwise.functions.cells import parse_text, parse_whole_value
 from tractwise.functions.schema import quoted
 from tractwise.operators.census import infer_types, parse_columns
+from tractwise.operators.joins import lookup
 from tractwise.runtime import materialize, ship_package
 from tractwise.sources import xlsx
-from tractwise.sources.files import read_folder, spread_files
+from tractwise.sources.files import read_folder, spread
 
 # Where a sheet row came from.
 ORIGIN = ("file_name", "row_no")
 
+# A larger file is cut into pieces with about this much XML each.
+PIECE_BYTES = 1 << 20
+
 _DECODED = pa.schema(
     {
         "file_name": pa.string(),
@@ -39,32 +44,47 @@ def read_workbooks(
     """
     files = read_folder(spark, path)
     declared = types or dict.fromkeys(_first_header(files), "string")
-    decoded = materialize(decode_workbooks(files, declared))
-    if unreadable := unreadable_workbooks(decoded).first():
-        raise ValueError(f"Cannot read the workbook {unreadable.file_name}: {unreadable.problem}")
-    rows = sheet_rows(decoded, declared).drop(*ORIGIN)
+    rows, unreadable = decode_workbooks(files, declared)
+    if file := unreadable.first():
+        raise ValueError(f"Cannot read the workbook {file.file_name}: {file.problem}")
+    rows = rows.drop(*ORIGIN)
     return parse_columns(rows, infer_types(rows)) if types is None else rows
 
 
-def decode_workbooks(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Unpack the first sheet of every file into ``file_name``, ``row_no``, ``cells``, ``problem``.
+def decode_workbooks(
+    files: DataFrame, types: Mapping[str, str], piece_bytes: int = PIECE_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The typed rows of all first sheets, and the ``file_name`` and ``problem`` of damaged files.
 
-    ``cells`` follows the order of ``types``, whose names are looked up in each sheet's own header,
-    ignoring case. A task holds one sheet at a time, which the format limits to a million rows.
+    Rows have their ``ORIGIN`` and the columns of ``types``, which are looked up in each sheet's own
+    header, ignoring case. A cell that does not fit its column is null. A file that is damaged
+    anywhere gives no rows. Large workbooks are cut into pieces, which different tasks decode.
     """
 
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            large = pc.greater(pc.binary_length(batch["content"]), piece_bytes)
+            yield batch.filter(pc.invert(large))
+            for file in batch.filter(large).to_pylist():
+                for number, piece in enumerate(_pieces(file["content"], piece_bytes)):
+                    yield pa.record_batch([[file["file_name"]], [number], [piece]], batch.schema)
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
                 yield from _decode_file(name.as_py(), content.as_py(), types)
 
     ship_package(files.sparkSession)
-    files = files.select("file_name", "content")
-    return spread_files(files).mapInArrow(decode, from_arrow_schema(_DECODED))
+    files = files.selectExpr("file_name", "0 AS piece", "coalesce(content, X'') AS content")
+    pieces = spread(files.mapInArrow(split, files.schema), "piece", files)
+    decoded = materialize(pieces.mapInArrow(decode, from_arrow_schema(_DECODED)))
 
+    problems = materialize(decoded.filter("problem IS NOT NULL").select("file_name", "problem"))
+    intact = lookup(decoded, problems.select("file_name"), "file_name", "left_anti")
+    return _typed_rows(intact, types), problems.dropDuplicates(["file_name"])
 
-def sheet_rows(decoded: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """The decoded rows with typed columns. A cell that does not fit its column is null."""
+
+def _typed_rows(decoded: DataFrame, types: Mapping[str, str]) -> DataFrame:
     columns = []
     for position, (name, data_type) in enumerate(types.items()):
         if data_type in ("int", "bigint"):
@@ -74,13 +94,7 @@ def sheet_rows(decoded: DataFrame, types: Mapping[str, str]) -> DataFrame:
         columns.append(f"{value} AS {quoted(name)}")
     # One loop over the cells: written out per column, the code would be too long for the JIT.
     whole_values = F.expr(f"transform(cells, cell -> {parse_whole_value('cell')})")
-    rows = decoded.filter("problem IS NULL").withColumn("whole_values", whole_values)
-    return rows.selectExpr(*ORIGIN, *columns)
-
-
-def unreadable_workbooks(decoded: DataFrame) -> DataFrame:
-    """The ``file_name`` and ``problem`` of every file that could not be decoded."""
-    return decoded.filter("problem IS NOT NULL").select("file_name", "problem")
+    return decoded.withColumn("whole_values", whole_values).selectExpr(*ORIGIN, *columns)
 
 
 def _first_header(files: DataFrame) -> list[str]:
@@ -106,6 +120,13 @@ def _header(rows: Iterator[xlsx.Row]) -> dict[str, int]:
     return columns
 
 
+def _pieces(content: bytes, piece_bytes: int) -> list[bytes]:
+    try:
+        return xlsx.split_workbook(content, piece_bytes)
+    except xlsx.UNREADABLE:
+        return [content]
+
+
 def _records(name: str, content: bytes, types: Mapping[str, str]) -> Iterator[tuple]:
     rows = xlsx.first_sheet_rows(content)
     header = _header(rows)

@@ -2,7 +2,9 @@
 
 import functools
 import io
+import itertools
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -24,6 +26,7 @@ UNREADABLE = (
 )
 
 _CHUNK_BYTES = 1 << 15
+_NUMBERED_ROW = re.compile(rb'<row r="(\d+)"')
 
 # Text and numbers come as the text that is stored, and errors as None.
 Cell = str | None
@@ -40,7 +43,7 @@ class Truth(StrEnum):
 def first_sheet_rows(content: bytes) -> Iterator[Row]:
     """Yield the number and the cells, by column number, of each row that has any value."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        sheet, strings = _locate_parts(archive)
+        _, sheet, strings = _locate_parts(archive)
         items = _elements(archive, strings, "{*}sst", "si") if strings else ()
         shared = [_text(*item) for item in items]
         row_no = 0
@@ -50,13 +53,46 @@ def first_sheet_rows(content: bytes) -> Iterator[Row]:
                 yield row_no, cells
 
 
-def _locate_parts(archive: zipfile.ZipFile) -> tuple[str, str | None]:
-    """The names of the first sheet, in the workbook's own order, and of the shared strings."""
+def split_workbook(content: bytes, piece_bytes: int) -> list[bytes]:
+    """Workbooks that share out the first sheet's rows, and all start with its first row.
+
+    The sheet is cut, unparsed, in front of rows that state their number. If its markup leaves any
+    doubt about where rows start, the workbook stays whole.
+    """
+    first_row, _ = next(first_sheet_rows(content), (0, {}))
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        book, sheet, strings = _locate_parts(archive)
+        needed = [n for n in archive.namelist() if n in (book, strings) or n.endswith(".rels")]
+        common, xml = {name: archive.read(name) for name in needed}, archive.read(sheet)
+    end = xml.rfind(b"</sheetData>")
+    row = next((row for row in _NUMBERED_ROW.finditer(xml) if int(row[1]) == first_row + 1), None)
+    if row is None or end < 0 or b"<!" in xml:
+        return [content]
+
+    # Every piece repeats the shared strings, so it has to be well larger than they are.
+    step, cuts = max(piece_bytes, 4 * sum(map(len, common.values()))), []
+    while row:
+        cuts.append(row.start())
+        row = _NUMBERED_ROW.search(xml, row.start() + step, end)
+    sheets = (xml[: cuts[0]] + xml[a:b] + xml[end:] for a, b in itertools.pairwise([*cuts, end]))
+    return [_pack(common | {sheet: piece}) for piece in sheets]
+
+
+def _pack(parts: dict[str, bytes]) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        for name, part in parts.items():
+            archive.writestr(name, part)
+    return content.getvalue()
+
+
+def _locate_parts(archive: zipfile.ZipFile) -> tuple[str, str, str | None]:
+    """The names of the list of sheets, of the first sheet in it, and of the shared strings."""
     book = dict(_relationships(archive, "").values()).get("officeDocument", "xl/workbook.xml")
     related = _relationships(archive, book)
     first = ElementTree.fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")[0]
     link = [value for name, value in first.attrib.items() if name.endswith("}id")][0]
-    return related[link][1], dict(related.values()).get("sharedStrings")
+    return book, related[link][1], dict(related.values()).get("sharedStrings")
 
 
 def _relationships(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:

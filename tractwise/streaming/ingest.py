@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tractwise.domain import COUNTS, WORKBOOK_TYPES
 from tractwise.plans.preparation import by_name, label_rates, state_rollup, state_rows
-from tractwise.runtime import concurrently, materialize
-from tractwise.sources.workbooks import decode_workbooks, sheet_rows, unreadable_workbooks
+from tractwise.runtime import concurrently
+from tractwise.sources.workbooks import decode_workbooks
 from tractwise.streaming.job import StreamJob
 
 
@@ -30,8 +30,7 @@ class WorkbookIngest(StreamJob):
         return self._table("quarantine").read()
 
     def _load(self, files: DataFrame, version: int) -> None:
-        decoded = materialize(decode_workbooks(files, WORKBOOK_TYPES))
-        rows, unreadable = sheet_rows(decoded, WORKBOOK_TYPES), unreadable_workbooks(decoded)
+        rows, unreadable = decode_workbooks(files, WORKBOOK_TYPES)
         concurrently(
             self.spark,
             lambda: self._table("tracts").append(rows, version),
