@@ -4,9 +4,8 @@ An undefined correlation, with fewer than two rows or a constant side, is null.
 pass, and only centred moments are shuffled.
 """
 
-import itertools
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +22,10 @@ from tractwise.runtime import literal_table
 # Correlations that agree to this many decimals tie, so that summation order cannot change a rank.
 RANK_DECIMALS = 9
 
+_SMALLEST_SAFE_SHARE = 1e-3
 
-@dataclass
-class _PairMoments:
+
+class _PairMoments(NamedTuple):
     """Square matrices whose entry (a, b) describes column a over the rows where a and b are finite.
 
     A mean is kept as an observed ``origin`` plus an ``offset``. Values far from zero then lose no
@@ -45,31 +45,28 @@ class _PairMoments:
     @classmethod
     def of(cls, batch: pa.RecordBatch) -> "_PairMoments":
         values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-        finite = np.isfinite(values)
-        # Columns with the same gaps share their rows, so one matrix product serves all their pairs.
-        alike: dict[bytes, list[int]] = {}
-        for column, pattern in enumerate(finite):
-            alike.setdefault(pattern.tobytes(), []).append(column)
-        moments = cls.empty(len(values))
-        for left, right in itertools.combinations_with_replacement(alike.values(), 2):
-            rows = np.flatnonzero(finite[left[0]] & finite[right[0]])
-            if rows.size:
-                a = moments._centre(values[left].take(rows, axis=1), left, right)
-                b = moments._centre(values[right].take(rows, axis=1), right, left)
-                products = a @ b.T
-                moments.products[np.ix_(left, right)] = products
-                moments.products[np.ix_(right, left)] = products.T
+        moments = cls._about_first_values(values)
+        # A column's first value may lie far from those in the rows that it shares with another.
+        # Too many digits cancel then, and the pair is redone on its own rows.
+        cancelled = moments.squares < _SMALLEST_SAFE_SHARE * moments.n * moments.offset**2
+        for a, b in zip(*np.nonzero(np.triu(cancelled | cancelled.T, k=1))):
+            pair = values[[a, b]]
+            exact = cls._about_first_values(pair[:, np.isfinite(pair).all(axis=0)])
+            for matrix, entries in zip(moments, exact):
+                matrix[a, b], matrix[b, a] = entries[0, 1], entries[1, 0]
         return moments
 
-    def _centre(self, block: np.ndarray, columns: list[int], partners: list[int]) -> np.ndarray:
-        entries = np.ix_(columns, partners)
-        self.n[entries] = block.shape[1]
-        self.origin[entries] = origin = block[:, :1].copy()
-        block -= origin
-        self.offset[entries] = offset = block.mean(axis=1, keepdims=True)
-        block -= offset
-        self.squares[entries] = np.einsum("ij,ij->i", block, block)[:, None]
-        return block
+    @classmethod
+    def _about_first_values(cls, values: np.ndarray) -> "_PairMoments":
+        finite = np.isfinite(values)
+        origin = np.take_along_axis(values, finite.argmax(axis=1, keepdims=True), axis=1)
+        origin[~np.isfinite(origin)] = 0
+        shifted, present = np.where(finite, values - origin, 0), finite.astype(np.float64)
+        n, sums = present @ present.T, shifted @ present.T
+        offset = sums / np.maximum(n, 1)
+        squares = np.square(shifted) @ present.T - sums * offset
+        products = shifted @ shifted.T - sums * offset.T
+        return cls(n, np.tile(origin, len(values)), offset, squares, products)
 
     def merge(self, other: "_PairMoments") -> "_PairMoments":
         """The update of Chan, Golub and LeVeque (1979), entry by entry."""
