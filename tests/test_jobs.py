@@ -16,6 +16,7 @@ from tractwise.queries import (
     classifiers,
     cleaning_sql,
     correlations_sql,
+    merging,
     merging_sql,
     neighbours_sql,
 )
@@ -96,6 +97,17 @@ def test_a_missing_source_column_stops_a_job_before_it_writes(spark, source, out
     assert not Path(output).exists()
 
 
+def test_the_merged_table_holds_every_surviving_column_with_its_type(spark, awkward_dir):
+    merged = merging.three_way_join(spark, awkward_dir)
+    assert dict(merged.drop("name", *MEASURES).dtypes) == {
+        **dict.fromkeys(("geo_id", "look_alike"), "string"),
+        **dict.fromkeys(("pay.median", "overflows", "constant", "obesity", "land_area"), "double"),
+        **{"whole": "bigint", "provisional": "boolean", "obese": "int"},
+    }
+    overview = preparation.merged_overview(merged)
+    assert_matches_sql(overview, merging_sql.PREPARE_MERGED_TABLE, awkward_dir)
+
+
 def test_pruning_saves_all_rows_with_only_the_kept_columns(spark, awkward_dir, output):
     rates = preparation.read_rates(spark, awkward_dir)
     quality.save_pruned(rates, output)

@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,3 +70,15 @@ def test_a_sample_is_enough_to_spot_a_hot_key(spark, as_if_large):
     found = joins.lookup(many, spark.range(1).toDF("key"), "key", rows_per_salt=5_000)
     per_task = [size for _, size in rows(found.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 30_000 and max(per_task) <= 15_000
+
+
+def test_a_cogroup_splits_a_hot_key_and_repeats_its_partners(spark, either_size):
+    def sizes(left: pa.Table, right: pa.Table) -> pa.Table:
+        return pa.table({"key": left["key"][:1], "rows": [len(left)], "partners": [len(right)]})
+
+    many = spark.range(1000).selectExpr("id AS name", "if(id < 990, 0L, 1L) AS key")
+    paired = joins.salted_cogroup(many, spark.range(9).selectExpr("id % 3 AS key"), "key", 100)
+    groups = rows(paired.applyInArrow(sizes, "key long, rows long, partners long"))
+    assert [(key, partners) for key, _, partners in groups] == [(0, 3)] * 10 + [(1, 3)]
+    group_sizes = [size for _, size, _ in groups]
+    assert sum(group_sizes) == 1000 and max(group_sizes) < 150

@@ -161,6 +161,14 @@ def test_a_stream_without_a_declared_column_is_refused(spark, awkward_dir, tmp_p
         launch.daily_metrics(spark, str(tmp_path), str(tmp_path / "out"))
 
 
+def test_a_long_stream_combines_its_upserts(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tractwise.sources.versioned.MAX_PENDING_UPSERTS", 1)
+    tracts = read_table(spark, awkward_dir, "food_access")
+    job = Unlucky(lambda: RevisedRollup(tracts, str(tmp_path)), monkeypatch)
+    rollup = replay(job, read_table(spark, awkward_dir, "tract_revisions"))
+    assert_matches_sql(rollup, streams_sql.STREAM_REVISED_ROLLUP, awkward_dir)
+
+
 def test_corrections_stream_without_any_broadcast(spark, as_if_large, awkward_dir, tmp_path):
     rollup = launch.revised_rollup(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(rollup, streams_sql.STREAM_REVISED_ROLLUP, awkward_dir)

@@ -1,12 +1,12 @@
 import numpy as np
 import pytest
 
-from tests.helpers import arrays_of, examples_of, pairwise_auc, rows, run_sql
+from tests.helpers import arrays_of, assert_matches_sql, examples_of, pairwise_auc, rows, run_sql
 from tractwise.models.trees import BoostedTrees, RandomForest, TreeModel
 from tractwise.operators.features import keep_features
 from tractwise.queries import classifiers as queries
 from tractwise.queries.correlations_sql import STRONGEST_PREDICTORS
-from tractwise.queries.merging_sql import HOLDOUT_SPLIT, JOIN_LOSS_REPORT
+from tractwise.queries.merging_sql import GROUP_SUM, HOLDOUT_SPLIT, JOIN_LOSS_REPORT
 
 SMALL_FOREST = RandomForest(trees=12)
 
@@ -43,6 +43,13 @@ def test_a_reloaded_model_scores_alike_and_finds_features_by_name(spark, planted
         reloaded.score(keep_features(planted, ["x0", "x1", "x2", "x3"]))
 
 
+def test_boosted_trees_can_be_saved_over_a_forest(spark, planted, model, tmp_path):
+    boosted = BoostedTrees(trees=2).fit(planted)
+    for saved in (model, boosted):
+        saved.save(spark, str(tmp_path))
+    assert rows(TreeModel.load(spark, str(tmp_path)).score(planted)) == rows(boosted.score(planted))
+
+
 def test_one_class_gives_a_forest_without_splits(spark):
     examples = examples_of(spark, range(9))
     flat = SMALL_FOREST.fit(examples)
@@ -86,6 +93,18 @@ def test_held_out_states_are_told_apart(spark, medium_dir, query, least):
     assert np.array_equal(predictions, probabilities > 0.5)
 
 
+def test_a_rerun_gives_the_same_probabilities(spark, awkward_dir):
+    classified = queries.forest_classify(spark, awkward_dir).drop("prediction")
+    assert rows(queries.forest_probability(spark, awkward_dir)) == rows(classified)
+
+
+def test_every_tract_of_a_test_state_is_scored_copies_included(spark, awkward_dir):
+    scored = queries.tract_forest_classify(spark, awkward_dir).select("name", "label", "n_rows")
+    sizes = f"""SELECT name, label, n_rows FROM ({HOLDOUT_SPLIT})
+        JOIN ({GROUP_SUM}) ON state = name WHERE split = 'test'"""
+    assert_matches_sql(scored, sizes, awkward_dir)
+
+
 def test_important_features_are_strongly_correlated_ones(spark, medium_dir):
     top = rows(queries.top_importances(spark, medium_dir), "rank", "feature")
     strongest = run_sql(STRONGEST_PREDICTORS, medium_dir)["feature"].to_pylist()

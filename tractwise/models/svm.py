@@ -20,6 +20,7 @@ from tractwise.models import hinge
 from tractwise.models.base import Classifier, training_layout, training_partitions
 from tractwise.models.calibration import fit_sigmoids
 from tractwise.models.kernels import GAMMA_RULES, KERNELS, KernelMap, resolve_gamma
+from tractwise.operators.features import EACH_FEATURE
 from tractwise.operators.splits import draw_sample
 from tractwise.runtime import literal_table, ship_package
 
@@ -138,7 +139,7 @@ def _cell_statistics(examples: DataFrame, by: Sequence[str] = ()) -> list[Row]:
         *("avg(value) AS mean", "var_pop(value) AS variance"),
         *("min(value) AS lowest", "max(value) AS highest"),
     )
-    cells = examples.selectExpr(*by, "label", "posexplode(features) AS (position, value)")
+    cells = examples.selectExpr(*by, "label", EACH_FEATURE)
     return cells.groupBy(*by).agg(*map(F.expr, aggregates)).filter("n > 0").collect()
 
 

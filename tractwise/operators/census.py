@@ -123,6 +123,18 @@ def parse_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
+def with_inferred_types(df: DataFrame, exempt: Sequence[str] = ()) -> DataFrame:
+    """Give every column of an all-text table its type and its nulls, but for the ``exempt``."""
+    types = infer_types(df.drop(*exempt))
+
+    def converted(name: str) -> str:
+        # Inference has seen that every cell fits, so its spelling needs no second check.
+        cell = quoted(name)
+        return f"if({is_missing_text(cell)}, NULL, try_cast({cell} AS {types[name]})) AS {cell}"
+
+    return df.selectExpr(*(converted(n) if n in types else quoted(n) for n in df.columns))
+
+
 def clean_text_table(df: DataFrame, markers: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Drop text columns with missing or marked cells and type the rest. ``keep`` stays as it is."""
     require_columns(df, keep)
@@ -131,5 +143,5 @@ def clean_text_table(df: DataFrame, markers: Sequence[str], keep: Sequence[str])
     types |= {name: data_type for name, data_type in df.dtypes if name in keep}
     survivors = [name for name in df.columns if name in types]
     return df.selectExpr(
-        *(f"CAST({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in survivors)
+        *(f"try_cast({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in survivors)
     )

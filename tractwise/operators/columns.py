@@ -88,4 +88,6 @@ def stack_cells(
         f"array_repeat({data_type}(NULL), {len(names)}) AS cells", "true AS padding"
     )
     padded = rows.unionByName(blank, allowMissingColumns=True)
-    return padded.selectExpr("* EXCEPT (cells)", "posexplode(cells) AS (position, cell)")
+    # Ahead of a plain posexplode, Spark would build every array once more to see if it is empty.
+    stacked = padded.selectExpr("* EXCEPT (cells)", "posexplode_outer(cells) AS (position, cell)")
+    return stacked.filter("position IS NOT NULL")

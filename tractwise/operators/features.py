@@ -19,6 +19,9 @@ from tractwise.functions.schema import (
 )
 from tractwise.runtime import materialize
 
+# One row per feature. The outer form spares Spark computing each array again to see if it is empty.
+EACH_FEATURE = "posexplode_outer(features) AS (position, value)"
+
 
 def _vector(values: Sequence[str], names: Sequence[str]) -> Column:
     if not names:
@@ -67,7 +70,7 @@ def feature_table(df: DataFrame, key: str, label: str, exclude: Sequence[str] =
     target = F.col(quoted(label)).cast("int").alias("label")
     examples = materialize(assemble(df, key, names, [target]))
     flawed = (
-        examples.selectExpr("posexplode(features) AS (position, value)")
+        examples.selectExpr(EACH_FEATURE)
         .filter(f"{is_finite('value')} IS NOT TRUE")
         .select("position")
         .distinct()
@@ -85,7 +88,7 @@ def feature_columns(examples: DataFrame) -> DataFrame:
 
 def feature_values(examples: DataFrame) -> DataFrame:
     """One row per example and feature, with ``feature``, ``feature_no`` (from 1) and ``value``."""
-    return examples.selectExpr("*", "posexplode(features) AS (position, value)").selectExpr(
+    return examples.selectExpr("*", EACH_FEATURE).selectExpr(
         "* EXCEPT (features, position, value)",
         f"{literal_array(feature_names(examples))}[position] AS feature",
         "position + 1 AS feature_no",
@@ -101,7 +104,7 @@ def standardize(examples: DataFrame, fit_on: DataFrame | None = None) -> DataFra
     names = feature_names(examples)
     moments = (
         keep_features(examples if fit_on is None else fit_on, names)
-        .selectExpr("posexplode(features) AS (position, value)")
+        .selectExpr(EACH_FEATURE)
         .groupBy("position")
         .agg(F.avg("value"), F.stddev_pop("value"), F.min("value") < F.max("value"))
     )

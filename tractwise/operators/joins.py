@@ -107,17 +107,18 @@ def salted_cogroup(
 
     ``rows`` are salted by their ``row_id``, and are read once more to count them.
     """
-    counts = rows.groupBy(on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    salts, spark = LookupTable(materialize(counts), on), rows.sparkSession
+    spark, key = rows.sparkSession, quoted(on)
+    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_groups"))
+    groups = LookupTable(materialize(counts), on, rows_per_salt)
     # Groups are few and heavy, so it takes several tasks per core to balance them.
     tasks = max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
 
     def grouped(side: DataFrame, salt: str) -> GroupedData:
-        salted = salts.join(side).withColumn("_salt", F.expr(salt)).drop("_salts")
-        return salted.repartition(tasks, on, "_salt").groupBy(on, "_salt")
+        salted = groups.join(side).withColumn("_salt", F.expr(salt)).drop("_groups")
+        return salted.repartition(tasks, key, "_salt").groupBy(key, "_salt")
 
-    every_value = grouped(partners, "explode(sequence(0L, _salts - 1))")
-    return grouped(rows, f"pmod(xxhash64({quoted(row_id)}), _salts)").cogroup(every_value)
+    one_value = grouped(rows, f"pmod(xxhash64({quoted(row_id)}), _groups)")
+    return one_value.cogroup(grouped(partners, "explode(sequence(0L, _groups - 1))"))
 
 
 def _hot_keys(rows: DataFrame, on: str, rows_per_salt: int) -> DataFrame | None:

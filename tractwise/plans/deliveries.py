@@ -47,8 +47,8 @@ def load_profile_files(files: DataFrame, output: str, as_text: Sequence[str] = (
     """Save the states' records as ``profile``, typed by all their cells except for ``as_text``."""
     records = materialize(csv_files.split_records(files, PROFILE_HEADER))
     states = state_rows(csv_files.accepted_records(records, PROFILE_HEADER))
-    types = census.infer_types(states.drop(*ORIGIN)) | dict.fromkeys(as_text, "string")
-    rows = census.parse_columns(states, types)
+    typed = census.with_inferred_types(states, exempt=(*ORIGIN, *as_text))
+    rows = census.parse_columns(typed, dict.fromkeys(as_text, "string"))
     return _save_with_quarantine(rows, csv_files.rejected_records(records), output, "profile")
 
 

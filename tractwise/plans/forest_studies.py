@@ -25,7 +25,7 @@ from tractwise.sources.tables import save_table
 
 FOREST = RandomForest()
 
-# A state's label says little about any one of its tracts, so deeper trees would only learn noise.
+# A state's label says little about any one of its tracts, so deeper trees add next to nothing.
 TRACT_FOREST = RandomForest(max_depth=8)
 
 
@@ -70,9 +70,9 @@ def classify_by_tracts(tracts: DataFrame, states: DataFrame) -> DataFrame:
     The holdout is drawn over ``states`` (``name``, ``label``), so no state is on both sides.
     """
     split = holdout(materialize(states)).withColumnRenamed("name", "state")
-    # The name decides where a row goes. With the input partition in it, copies do not pile up.
-    named = tracts.withColumn("row_name", F.expr("xxhash64(censustract, spark_partition_id())"))
-    rows = lookup(named.select("row_name", "state", *MEASURES), split, "state")
+    # Training spreads rows by name, so even copies of a tract get names of their own.
+    named = tracts.select("state", *MEASURES, F.monotonically_increasing_id().alias("row_name"))
+    rows = lookup(named, split, "state")
     examples = materialize(assemble(rows, "row_name", MEASURES, carry=["state", "label", "split"]))
     train, test = sides(examples)
     verdicts = (

@@ -11,7 +11,7 @@ from tractwise.models.tuning import Search, parameter_grid, search
 from tractwise.operators.features import feature_names, keep_features, standardize
 from tractwise.operators.metrics import CONFUSION, REPORTED, cross_validation_scores, evaluate
 from tractwise.operators.neighbours import NeighbourIndex
-from tractwise.operators.splits import train_test
+from tractwise.operators.splits import holdout, sides, train_test
 from tractwise.plans.preparation import Sources, merged_table, prepare_merged_table, study_examples
 from tractwise.runtime import concurrently, literal_table, materialize
 from tractwise.sources.tables import save_table
@@ -110,12 +110,12 @@ def refit_tuned(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def leakage_comparison(merged: DataFrame) -> DataFrame:
     """The baseline's holdout metrics with and without the rate as a feature, scaled and not."""
-    everything = study_examples(merged, with_obesity=True)
+    everything = holdout(study_examples(merged, with_obesity=True))
 
     def scores(with_obesity: bool, scaled: bool) -> DataFrame:
         names = [name for name in feature_names(everything) if with_obesity or name != "obesity"]
         examples = keep_features(everything, names)
-        train, test = train_test(standardize(examples) if scaled else examples)
+        train, test = sides(standardize(examples) if scaled else examples)
         variant = {"with_obesity": with_obesity, "scaled": scaled, "n_features": len(names)}
         scored = BASELINE.fit(train).score(test)
         return materialize(scored.withColumns({name: F.lit(is_) for name, is_ in variant.items()}))

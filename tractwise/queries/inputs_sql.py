@@ -2,7 +2,7 @@
 
 The SQL states results as plainly as it can, by brute force where that is clearest, and is meant for
 small tables only. Which columns survive cleaning depends on the data, so it works with one row per
-cell.
+cell, and reports nothing about the columns of an empty table.
 """
 
 from tractwise.domain import COUNTS, FLAGS, MEASURES

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.cells import is_missing_text, parse_text
 from tractwise.functions.schema import quoted
-from tractwise.operators.census import infer_types, parse_columns
+from tractwise.operators.census import parse_columns, with_inferred_types
 from tractwise.sources.files import spread
 
 # Where a record came from.
@@ -48,7 +48,7 @@ def read_csv(
     text = spark.read.options(**options).csv(path)
     if skip is not None:
         text = text.filter(~skip.eqNullSafe(True))
-    return parse_columns(text, infer_types(text) if types is None else types)
+    return with_inferred_types(text) if types is None else parse_columns(text, types)
 
 
 def _unquote(field: Column) -> Column:

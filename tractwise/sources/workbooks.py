@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tractwise.functions.cells import parse_text, parse_whole_value
 from tractwise.functions.schema import quoted
-from tractwise.operators.census import infer_types, parse_columns
+from tractwise.operators.census import with_inferred_types
 from tractwise.operators.joins import lookup
 from tractwise.runtime import materialize, ship_package
 from tractwise.sources import xlsx
@@ -48,7 +48,7 @@ def read_workbooks(
     if file := unreadable.first():
         raise ValueError(f"Cannot read the workbook {file.file_name}: {file.problem}")
     rows = rows.drop(*ORIGIN)
-    return parse_columns(rows, infer_types(rows)) if types is None else rows
+    return with_inferred_types(rows) if types is None else rows
 
 
 def decode_workbooks(
