@@ -9,9 +9,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
-from tractwise.functions.schema import columns_except, quoted, require_columns
+from tractwise.functions.schema import columns_except, numeric_columns, quoted, require_columns
 from tractwise.operators.broadcasting import fits_broadcast
 from tractwise.operators.columns import rename_columns
 from tractwise.runtime import materialize, shuffle_partitions
@@ -20,9 +19,11 @@ from tractwise.runtime import materialize, shuffle_partitions
 ROWS_PER_SALT = 25_000
 _SALTS_PER_PARTITION = 16
 
-# Bounds the broadcast list of hot keys. Any key beyond it holds under a thousandth of the rows and
-# goes through the join unsalted.
-MAX_HOT_KEYS = 1_000
+# Hot keys that are too many to broadcast are looked up with salts that are this much coarser.
+_COARSER = 32
+
+# A salt is drawn from at most this many numeric columns, so that the others can still be pruned.
+_SALT_COLUMNS = 2
 
 # Hot keys are spotted in a sample with this many rows per salt value. The join sees all rows.
 _SAMPLED_ROWS_PER_SALT = 100
@@ -121,21 +122,18 @@ def salted_cogroup(
     return one_value.cogroup(grouped(partners, "explode(sequence(0L, _groups - 1))"))
 
 
-def _hot_keys(rows: DataFrame, on: str, rows_per_salt: int) -> DataFrame | None:
-    """The keys that need more than one salt value, each with its number of ``_salts``."""
+def _hot_keys(rows: DataFrame, on: str, rows_per_salt: int) -> LookupTable | None:
+    """All keys that need more than one salt value, each with its number of ``_salts``."""
     sampled_per_salt = min(rows_per_salt, _SAMPLED_ROWS_PER_SALT)
     most = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    hot = (
+    hot = materialize(
         rows.select(quoted(on))
         .sample(fraction=sampled_per_salt / rows_per_salt, seed=0)
         .groupBy(quoted(on))
         .agg(F.expr(f"int(least(ceil(count(*) / {sampled_per_salt}), {most})) AS _salts"))
         .filter("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_HOT_KEYS)
-        .toArrow()
     )
-    return F.broadcast(rows.sparkSession.createDataFrame(hot)) if hot.num_rows else None
+    return None if hot.isEmpty() else LookupTable(hot, on, rows_per_salt * _COARSER)
 
 
 def _salt(
@@ -145,14 +143,14 @@ def _salt(
     hot = _hot_keys(rows, on, rows_per_salt)
     if hot is None:
         return rows, partners
+    numbers = [name for name in numeric_columns(rows) if name != on][:_SALT_COLUMNS]
     # The input partition tells even identical rows apart, and is the same when a task is retried.
-    cells = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    drawn = f"hash({', '.join(['spark_partition_id()', *cells])})"
-    one_value = f"if({quoted(on)} IS NULL, {drawn}, coalesce(pmod({drawn}, _salts), 0))"
+    drawn = rows.withColumn(salt, F.hash(F.spark_partition_id(), *map(quoted, numbers)))
+    one_value = f"if({quoted(on)} IS NULL, {salt}, coalesce(pmod({salt}, _salts), 0))"
     every_value = "explode(sequence(0, coalesce(_salts, 1) - 1))"
     return (
-        rows.join(hot, on, "left").withColumn(salt, F.expr(one_value)).drop("_salts"),
-        partners.join(hot, on, "left").withColumn(salt, F.expr(every_value)).drop("_salts"),
+        hot.join(drawn, "left").withColumn(salt, F.expr(one_value)).drop("_salts"),
+        hot.join(partners, "left").withColumn(salt, F.expr(every_value)).drop("_salts"),
     )
 
 
