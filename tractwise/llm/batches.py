@@ -1,13 +1,15 @@
 """Running NumPy code over texts inside tasks, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from tractwise.functions.schema import quoted, require_columns
@@ -19,6 +21,8 @@ SLICE_BYTES = 1 << 20
 # What a row counts for beside its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
 
+_STREAMED_ROWS = 512
+
 
 def annotate(
     df: DataFrame,
@@ -49,6 +53,31 @@ def annotate(
     return df.select(*(F.col(quoted(name)) for name in sent)).mapInArrow(run, schema)
 
 
+def map_groups(
+    df: DataFrame, key: str, schema: str, process: Callable[[Iterator[dict]], Iterable[tuple]]
+) -> DataFrame:
+    """Turn each run of rows with equal ``key`` into rows of ``schema``, streaming both.
+
+    Unlike ``applyInArrow`` this holds no group in memory and costs next to nothing per group. The
+    caller lays out ``df`` so that the rows of a key follow each other.
+    """
+    struct = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _STREAMED_ROWS):
+                yield from batch.slice(start, _STREAMED_ROWS).to_pylist()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby(rows_of(batches), itemgetter(key))
+        for results in batched((r for _, rows in groups for r in process(rows)), _STREAMED_ROWS):
+            yield pa.record_batch(list(zip(*results)), schema=arrow_schema)
+
+    ship_package(df.sparkSession)
+    return df.mapInArrow(run, struct)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], source: str, slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """Column expressions that the text operators share, and a way to keep clear of a table's names."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +48,11 @@ def other_names(names: Iterable[str], taken: Iterable[str]) -> list[str]:
     return [name for name in names if name.lower() not in lowered]
 
 
+def unused_name(taken: Sequence[str]) -> str:
+    """A name for a working column that is none of ``taken``."""
+    return other_names((f"working_{number}" for number in range(len(taken) + 1)), taken)[0]
+
+
 def stow(df: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns, and all of ``df`` in one struct where its names cannot clash."""
     return df.select(F.struct("*").alias(ROW), *(c.alias(name) for name, c in working.items()))
