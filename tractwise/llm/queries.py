@@ -3,11 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.llm import boilerplate, bpe, credentials, quality, sharding
+from tractwise.llm import (
+    boilerplate,
+    bpe,
+    credentials,
+    decontamination,
+    language,
+    masked_lm,
+    near_duplicates,
+    quality,
+    sharding,
+)
 from tractwise.runtime import materialize
 from tractwise.sources.tables import read_table
 
 SHARDS = 24
+LANGUAGE_FOLDS = 5
 
 # What a stored record takes beside its text.
 RECORD_BYTES = 8
@@ -18,6 +29,11 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents", ["doc_id", "text"])
 
 
+def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The evaluation items that training data must not contain: ``item_id`` and ``text``."""
+    return read_table(spark, folder, "benchmark", ["item_id", "text"])
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 24 shards of equal bytes, cut by language, source and length."""
     text = F.coalesce("text", F.lit(""))
@@ -41,6 +57,12 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near-duplicates, by pairs of words, and whether it is kept."""
+    by_pairs = near_duplicates.Similarity(words=2, threshold=0.8)
+    return near_duplicates.near_duplicate_groups(read_documents(spark, folder), by_pairs)
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text they decode to."""
     docs = read_documents(spark, folder)
@@ -52,12 +74,33 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's predicted language. A fifth are held out from training, to judge it by."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS == 0
+    docs = read_documents(spark, folder).withColumn("held_out", held_out)
+    model = language.fit_languages(docs.filter("NOT held_out"))
+    return language.identify_languages(docs, model, keep=["doc_id", "held_out"])
+
+
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that its source repeats, and how many it lost."""
     cleaned = boilerplate.drop_boilerplate(read_documents(spark, folder), host="source")
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_dropped_lines")
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document quotes the benchmark, and where: ``item:start:end:edits`` per item."""
+    docs, benchmark = read_documents(spark, folder), read_benchmark(spark, folder)
+    fields = ("item_id", "start", "end", "edits")
+    listed = F.transform("matches", lambda match: F.concat_ws(":", *(match[f] for f in fields)))
+    return decontamination.find_contamination(docs, benchmark, keep=["doc_id"]).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        F.array_join(listed, ",").alias("matches"),
+    )
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's secrets and their verdicts. It is a repository, and its source the owner."""
     findings = F.col("findings")
@@ -81,6 +124,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's score under a masked language model that is trained on all of them."""
+    docs = read_documents(spark, folder)
+    return masked_lm.score_documents(docs, masked_lm.fit_masked_model(docs), keep=["doc_id"])
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality. Those that ``labels`` calls good and not toxic are trusted."""
     docs = read_documents(spark, folder).select("doc_id", "text")
