@@ -41,16 +41,20 @@ def annotate(
     kept = other_names(df.columns if keep is None else keep, added.names)
     sent = list(dict.fromkeys([*kept, source]))
     require_columns(df, sent)
-    types = [to_arrow_type(field.dataType) for field in added]
+    # PySpark trips over dots in the names of a Python step, so the columns go by their numbers.
+    schema = StructType()
+    for number, field in enumerate([*(df.schema[name] for name in kept), *added]):
+        schema.add(f"c{number}", field.dataType)
+    types, read = [to_arrow_type(field.dataType) for field in added], f"c{sent.index(source)}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, source, slice_bytes):
-            results = [pa.array(*pair) for pair in zip(compute(rows[source]), types, strict=True)]
-            yield pa.record_batch([*rows.select(kept).columns, *results], [*kept, *added.names])
+        for rows in slices(batches, read, slice_bytes):
+            results = [pa.array(*pair) for pair in zip(compute(rows[read]), types, strict=True)]
+            yield pa.record_batch([*rows.columns[: len(kept)], *results], schema.names)
 
     ship_package(df.sparkSession)
-    schema = StructType([*(df.schema[name] for name in kept), *added])
-    return df.select(*(F.col(quoted(name)) for name in sent)).mapInArrow(run, schema)
+    numbered = df.select(*(F.col(quoted(name)).alias(f"c{at}") for at, name in enumerate(sent)))
+    return numbered.mapInArrow(run, schema).toDF(*kept, *added.names)
 
 
 def map_groups(
