@@ -106,7 +106,7 @@ def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 def utf8(texts: pa.Array) -> list[bytes]:
     """The bytes of each text; none for null."""
-    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def strings(texts: pa.Array) -> list[str]:

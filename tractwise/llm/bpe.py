@@ -7,18 +7,19 @@ found by binary search over the vocabulary's sorted pair keys.
 
 import json
 import os
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tractwise.llm.batches import annotate, offsets_of, ranges, strings, utf8
+from tractwise.llm.pretokens import split_words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -26,11 +27,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # Bounds the vocabulary, which is broadcast.
 MAX_FILE_BYTES = 64 << 20
 
-# How byte-level vocabularies cut a text into words. No merge crosses from one to the next.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
 _NO_MERGE = np.iinfo(np.int32).max
-_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -80,50 +77,48 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array, match_specials: bool = True) -> pa.ListArray:
         """The token ids of each text."""
-        split = [self._words(text, match_specials) for text in strings(texts)]
-        words = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
-        tokens, starts, counts = self._merge(*self._symbols(words.dictionary, match_specials))
+        segments = [self._segments(text, match_specials) for text in strings(texts)]
+        words, firsts = split_words([plain for text in segments for plain in text[0::2]])
+        words = words.dictionary_encode()
+        tokens, starts, counts = self._merge(words.dictionary)
         used = words.indices.to_numpy()
-        bounds = offsets_of(counts[used])[offsets_of([len(text) for text in split])]
-        ids = tokens[ranges(starts[used], counts[used])]
+        ids, bounds = tokens[ranges(starts[used], counts[used])], offsets_of(counts[used])[firsts]
+
+        # A special token goes in front of every plain segment but the first of its text.
+        leading = offsets_of([len(text) // 2 + 1 for text in segments])
+        specials = [self.specials[name] for text in segments for name in text[1::2]]
+        ids = np.insert(ids, np.delete(bounds, leading), specials)
+        bounds = bounds[leading] + leading - np.arange(len(leading))
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids."""
         tokens = ids.flatten().fill_null(-1).to_numpy()
         known = (tokens >= 0) & (tokens < len(self.offsets) - 1)
-        tokens = tokens * known
+        tokens = np.where(known, tokens, 0).astype(np.intp)
         sizes = np.diff(self.offsets)[tokens] * known
         data = self.spellings[ranges(self.offsets[tokens], sizes)].tobytes()
         bounds = offsets_of(sizes)[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
         return [data[start:end].decode(errors="replace") for start, end in zip(bounds, bounds[1:])]
 
-    def _words(self, text: str, match_specials: bool) -> list[str]:
-        present = [name for name in self.specials if match_specials and name in text]
-        if not present:
-            return _WORD.findall(text)
-        parts = regex.split(r"(\L<names>)", text, names=present)
-        pieces = ([part] if at % 2 else _WORD.findall(part) for at, part in enumerate(parts))
-        return list(chain.from_iterable(pieces))
-
-    def _symbols(self, words: pa.Array, match_specials: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The words end to end as tokens of one byte, and each word's number of them."""
-        spellings = utf8(words)
-        lengths = np.fromiter(map(len, spellings), np.int64, len(spellings))
-        symbols = self.byte_tokens[np.frombuffer(b"".join(spellings), np.uint8)]
-        starts = offsets_of(lengths)[:-1]
-        for name, token in self.specials.items():
-            if match_specials and (word := words.index(name).as_py()) >= 0:
-                symbols[starts[word]], lengths[word] = token, 1
-        return symbols[ranges(starts, lengths)], lengths
+    def _segments(self, text: str, match_specials: bool) -> list[str]:
+        """Plain text and the strings of special tokens in turn, from plain text to plain text."""
+        present = [re.escape(name) for name in self.specials if match_specials and name in text]
+        longest_first = "|".join(sorted(present, key=len, reverse=True))
+        return re.split(f"({longest_first})", text) if present else [text]
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = left.astype(np.int64) << 32 | right
+        """The rank of each pair. Equal pairs share one binary search."""
+        pairs = pa.array(left.astype(np.int64) << 32 | right).dictionary_encode()
+        keys = pairs.dictionary.to_numpy()
         at = np.searchsorted(self.pair_keys, keys)
-        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], _NO_MERGE)
+        ranks = np.where(self.pair_keys[at] == keys, self.pair_ranks[at], _NO_MERGE)
+        return ranks.take(pairs.indices.to_numpy())
 
-    def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Merge all words to the end. Returns tokens, and each word's start and count in them."""
+        symbols = self.byte_tokens.take(np.frombuffer(b"".join(utf8(words)), np.uint8))
+        lengths = pc.binary_length(words).to_numpy()
         tokens, homes, counts = np.empty_like(symbols), offsets_of(lengths)[:-1], lengths.copy()
         active = np.arange(len(lengths))
         # A symbol's rank is that of the pair it begins; -1 where it has yet to be looked up.
@@ -172,7 +167,7 @@ def encode(
         return [ids, shared.value.decode(ids)] if round_trip else [ids]
 
     fields = "token_ids array<int>, decoded string" if round_trip else "token_ids array<int>"
-    return annotate(docs, text, fields, compute, keep, _SLICE_BYTES)
+    return annotate(docs, text, fields, compute, keep)
 
 
 def decode(
