@@ -1,14 +1,18 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from tests.helpers import arrays_of, assert_matches_sql, examples_of, pairwise_auc, rows, run_sql
 from tractwise.models.trees import BoostedTrees, RandomForest, TreeModel
-from tractwise.operators.features import keep_features
+from tractwise.operators.features import assemble, feature_names, keep_features
+from tractwise.operators.splits import first_by_draw
+from tractwise.plans import preparation
 from tractwise.queries import classifiers as queries
 from tractwise.queries.correlations_sql import STRONGEST_PREDICTORS
 from tractwise.queries.merging_sql import GROUP_SUM, HOLDOUT_SPLIT, JOIN_LOSS_REPORT
 
-SMALL_FOREST = RandomForest(trees=12)
+SMALL_FOREST = RandomForest(trees=12, grove_trees=6)
 
 
 @pytest.fixture(scope="module")
@@ -57,11 +61,28 @@ def test_one_class_gives_a_forest_without_splits(spark):
     assert rows(flat.importances(spark), "importance") == [(0,)]
 
 
-def test_a_limit_on_leaves_bounds_the_model(spark):
-    draw = np.random.default_rng(1)
-    noise = examples_of(spark, draw.normal(size=(400, 2)), draw.integers(0, 2, 400))
-    scored = RandomForest(trees=1, max_leaves=4).fit(noise).score(noise)
-    assert len(set(rows(scored, "probability"))) <= 4
+def test_trees_are_fully_grown_on_many_rows(spark):
+    values = np.arange(40_000) % 2.0
+    values[:20] = np.arange(2, 22)
+    labels = (values >= 2) & (values % 2 == 0)
+    lone = examples_of(spark, values[:20], labels[:20])
+    forest = RandomForest(trees=25, max_bins=256).fit(examples_of(spark, values, labels))
+    # Only leaves of a single row can tell twenty neighbours of alternating labels apart.
+    assert np.mean(np.equal(*arrays_of(forest.score(lone), "label", "prediction"))) >= 0.8
+
+
+def test_a_bound_on_training_rows_takes_a_seeded_sample(planted):
+    sample = first_by_draw(planted, 40, 300)
+    bounded = replace(SMALL_FOREST, max_training_rows=40).fit(planted.repartition(3))
+    assert sample.count() == 40
+    assert rows(bounded.score(planted)) == rows(SMALL_FOREST.fit(sample).score(planted))
+
+
+def test_large_groves_leave_memory_and_score_alike(planted, model, monkeypatch):
+    monkeypatch.setattr("tractwise.models.trees.RESIDENT_NODES", 0)
+    stored = SMALL_FOREST.fit(planted)
+    assert [grove.resident for grove in stored.groves] == [None] * 2
+    assert rows(stored.score(planted)) == rows(model.score(planted))
 
 
 @pytest.mark.parametrize("classifier", [SMALL_FOREST, BoostedTrees(trees=3)])
@@ -118,3 +139,34 @@ def test_every_unrated_state_is_scored(spark, awkward_dir):
     scored = rows(queries.score_unrated_states(spark, awkward_dir))
     assert [row[:2] for row in scored] == list(zip(*expected.values())) != []
     assert all(prediction == (0.5 < probability <= 1) for *_, probability, prediction in scored)
+
+
+def plain_tree_shares(train: np.ndarray, labels: np.ndarray, asked: np.ndarray, draw) -> np.ndarray:
+    """The class-1 share in the leaf of each ``asked`` row, under a tree with exact Gini splits."""
+    best = (np.inf, 0, 0.0)
+    if len(asked) and 0 < labels.mean() < 1:
+        sizes = np.arange(1, len(labels))
+        for feature in draw.permutation(train.shape[1])[: round(train.shape[1] ** 0.5)]:
+            order = np.argsort(train[:, feature])
+            values, ones = train[order, feature], np.cumsum(labels[order])[:-1]
+            impurity = -(ones**2) / sizes - (labels.sum() - ones) ** 2 / sizes[::-1]
+            impurity[values[1:] == values[:-1]] = np.inf
+            best = min(best, (impurity.min(), feature, values[impurity.argmin()]))
+    shares, (impurity, feature, limit) = np.full(len(asked), labels.mean()), best
+    for side in (True, False) if np.isfinite(impurity) else ():
+        known, wanted = ((table[:, feature] <= limit) == side for table in (train, asked))
+        shares[wanted] = plain_tree_shares(train[known], labels[known], asked[wanted], draw)
+    return shares
+
+
+def test_unrated_states_score_as_under_a_plain_forest(spark, medium_dir):
+    sources = preparation.Sources.read(spark, medium_dir)
+    rollup, profile = preparation.state_rollup(sources.tracts), preparation.clean_profile(sources.profile)
+    examples = preparation.rate_free_examples(rollup, profile, sources.rates)
+    states = preparation.unrated(rollup, sources.rates).join(profile, "name")
+    (asked,) = arrays_of(assemble(states, "name", feature_names(examples)), "features")
+    (train, labels), draw = arrays_of(examples, "features", "label"), np.random.default_rng(0)
+    samples = draw.integers(len(labels), size=(100, len(labels)))
+    expected = np.mean([plain_tree_shares(train[s], labels[s], asked, draw) for s in samples], 0)
+    (found,) = arrays_of(queries.score_unrated_states(spark, medium_dir), "probability")
+    assert np.abs(found - expected).mean() <= 0.1 < np.abs(expected - np.median(expected)).mean()

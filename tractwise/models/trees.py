@@ -1,8 +1,9 @@
 """Random forests and gradient-boosted trees, grown by MLlib."""
 
 import math
+import threading
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -27,19 +28,21 @@ from tractwise.models.base import (
 )
 from tractwise.operators.features import feature_names, keep_features
 from tractwise.operators.ranking import rank_report
-from tractwise.operators.splits import SEED
-from tractwise.runtime import concurrently, literal_table
+from tractwise.operators.splits import SEED, first_by_draw
+from tractwise.runtime import concurrently, literal_table, materialize, scratch_folder
 from tractwise.sources.tables import save_table
 
 # The deepest tree that MLlib can grow.
 MAX_DEPTH = 30
 
-# Each partition ships a histogram for every node, so deep trees call for large partitions. If that
-# leaves too few tasks, the forest is grown as several independent groves, side by side.
+# Each partition ships a histogram for every node, so deep trees call for large partitions.
 _PARTITION_ROWS_PER_LEAF = 256
 _LARGEST_PARTITION = 500_000
-_FEWEST_TASKS = 8
-_MAX_GROVES = 4
+
+# MLlib builds a model in the calling process. However many fits overlap, only this many groves grow
+# at once, and one with more than RESIDENT_NODES nodes then moves to the shared folder.
+_GROWING = threading.BoundedSemaphore(4)
+RESIDENT_NODES = 100_000
 
 _GROVE_TYPES = {
     kind.__name__: kind for kind in (RandomForestClassificationModel, GBTClassificationModel)
@@ -53,30 +56,33 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 class RandomForest(Classifier):
     """Gini trees on bootstrap samples, with the square root of the features tried per split.
 
-    A fully grown tree has a leaf for every few rows, and the model must fit into one process. So
-    beyond ``max_leaves`` training rows, a leaf has to hold 1 / ``max_leaves`` of them. ``None``
-    lifts that limit.
+    Trees are fully grown at every size, in groves of ``grove_trees`` that are fitted and scored
+    separately. Such a tree has a leaf for every few rows, and a grove must fit into one process. So
+    of more than ``max_training_rows`` examples, a seeded hash picks that many. ``None`` takes all.
     """
 
     trees: int = 100
     max_depth: int = MAX_DEPTH
-    max_leaves: int | None = 16_384
     max_bins: int = 32
     seed: int = SEED
+    grove_trees: int = 25
+    max_training_rows: int | None = 200_000
 
     def fit(self, train: DataFrame) -> "TreeModel":
         size = train.count()
-        leaves = min(self.max_leaves or math.inf, 2**self.max_depth)
-        rows = min(max(_PARTITION_ROWS_PER_LEAF * leaves, ROWS_PER_PARTITION), _LARGEST_PARTITION)
-        partitions = training_partitions(size, rows, at_least=_FEWEST_TASKS // _MAX_GROVES)
-        groves = min(math.ceil(_FEWEST_TASKS / partitions), _MAX_GROVES, self.trees)
+        if size > (self.max_training_rows or math.inf):
+            train = first_by_draw(train, self.max_training_rows, size, self.seed)
+            size = self.max_training_rows
+        rows = max(_PARTITION_ROWS_PER_LEAF * 2**self.max_depth, ROWS_PER_PARTITION)
+        partitions = training_partitions(size, min(rows, _LARGEST_PARTITION), at_least=2)
+        groves = math.ceil(self.trees / self.grove_trees)
         # MLlib adds the partition number to a seed, so neighbouring seeds would repeat draws.
         seeds = np.random.SeedSequence(self.seed).generate_state(groves).tolist()
         estimators = [
             RandomForestClassifier(
                 numTrees=len(range(grove, self.trees, groves)),
                 maxDepth=self.max_depth,
-                minInstancesPerNode=max(1, math.ceil(size / (self.max_leaves or math.inf))),
+                minInstancesPerNode=1,
                 maxBins=self.max_bins,
                 featureSubsetStrategy="sqrt",
                 seed=seed,
@@ -113,28 +119,67 @@ def _grow(estimators: Sequence[Estimator], train: DataFrame, partitions: int) ->
     for number, estimator in enumerate(estimators):
         estimator.setFeaturesCol("_vector").setProbabilityCol(f"_shares_{number}")
         estimator.setRawPredictionCol(f"_raw_{number}").setPredictionCol(f"_class_{number}")
-    fits = [partial(estimator.fit, rows) for estimator in estimators]
+    fits = [partial(Grove.grow, estimator, rows) for estimator in estimators]
     return TreeModel(concurrently(train.sparkSession, *fits), features)
 
 
+@dataclass(frozen=True)
+class Grove:
+    """One MLlib model of a ``kind``, either ``resident`` in memory or saved at ``path``.
+
+    ``importances`` are summed over its trees.
+    """
+
+    kind: str
+    trees: int
+    nodes: int
+    importances: list[float]
+    path: str | None = None
+    resident: RandomForestClassificationModel | GBTClassificationModel | None = None
+
+    @classmethod
+    def grow(cls, estimator: Estimator, rows: DataFrame) -> "Grove":
+        """Fit a model, and let go of it again if it is large."""
+        with _GROWING:
+            model = estimator.fit(rows)
+            splitting = sum(tree.depth > 0 for tree in model.trees)
+            importances = (model.featureImportances.toArray() * splitting).tolist()
+            grove = cls(type(model).__name__, model.getNumTrees, model.totalNumNodes, importances)
+            if grove.nodes <= RESIDENT_NODES:
+                return replace(grove, resident=model)
+            model.save(path := scratch_folder(rows.sparkSession))
+            return replace(grove, path=path)
+
+    def model(self) -> RandomForestClassificationModel | GBTClassificationModel:
+        """The model, which is read anew on every call unless it is resident."""
+        return self.resident or _GROVE_TYPES[self.kind].load(self.path)
+
+    def add_votes(self, rows: DataFrame) -> DataFrame:
+        """Add to ``_votes`` the class-1 share that each tree gives the row's ``_vector``."""
+        model = self.model()
+        votes = F.col("_votes") + vector_to_array(model.getProbabilityCol())[1] * self.trees
+        voted = model.transform(rows).withColumn("_votes", votes).select(*map(quoted, rows.columns))
+        # After a checkpoint no plan refers to the model any more, so the next can take its place.
+        return voted if self.resident else materialize(voted)
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """Fitted groves of trees, and the names of the features that they expect, in order."""
 
-    groves: list[RandomForestClassificationModel | GBTClassificationModel]
+    groves: list[Grove]
     features: list[str]
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction``. Features are matched by name."""
         rows = keep_features(examples, self.features)
-        scored = rows.withColumn("_vector", array_to_vector("features"))
+        scored = rows.withColumns({"_vector": array_to_vector("features"), "_votes": F.lit(0.0)})
+        scored = scored.drop("features")
         for grove in self.groves:
-            scored = grove.transform(scored)
-        sizes = {grove.getProbabilityCol(): grove.getNumTrees for grove in self.groves}
-        votes = sum(vector_to_array(shares)[1] * size for shares, size in sizes.items())
-        probability = (votes / sum(sizes.values())).alias("probability")
+            scored = grove.add_votes(scored)
+        probability = F.col("_votes") / sum(grove.trees for grove in self.groves)
         carried = map(quoted, columns_except(rows, "features"))
-        return with_prediction(scored.select(*carried, probability))
+        return with_prediction(scored.select(*carried, probability.alias("probability")))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Every ``feature`` with ``feature_no``, ``importance`` and ``rank``.
@@ -142,10 +187,7 @@ class TreeModel:
         An importance is the feature's share of a tree's decrease in impurity, averaged over the
         trees that split at all.
         """
-        totals = sum(
-            grove.featureImportances.toArray() * sum(tree.depth > 0 for tree in grove.trees)
-            for grove in self.groves
-        )
+        totals = np.sum([grove.importances for grove in self.groves], axis=0)
         shares = totals / (totals.sum() or 1)
         rows = [(name, at + 1, shares[at]) for at, name in enumerate(self.features)]
         table = literal_table(spark, rows, "feature string, feature_no int, importance double")
@@ -153,17 +195,20 @@ class TreeModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees and the ordered feature list, in place of an earlier model."""
-        writers = [grove.write().overwrite() for grove in self.groves]
-        saves = [partial(writer.save, f"{path}/grove-{at}") for at, writer in enumerate(writers)]
-        concurrently(spark, *saves)
-        contents = [(self.features, [type(grove).__name__ for grove in self.groves])]
-        schema = "features array<string>, groves array<string>"
-        save_table(literal_table(spark, contents, schema), f"{path}/contents")
+
+        def write(number: int) -> None:
+            with _GROWING:
+                self.groves[number].model().write().overwrite().save(f"{path}/grove-{number}")
+
+        concurrently(spark, *(partial(write, number) for number in range(len(self.groves))))
+        groves = [(grove.kind, grove.trees, grove.nodes, grove.importances) for grove in self.groves]
+        schema = """features array<string>,
+            groves array<struct<kind: string, trees: int, nodes: int, importances: array<double>>>"""
+        save_table(literal_table(spark, [(self.features, groves)], schema), f"{path}/contents")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
-        """Read what ``save`` wrote."""
+        """Open what ``save`` wrote. Its groves are read one at a time, when they score."""
         contents = spark.read.parquet(f"{path}/contents").first()
-        readers = [_GROVE_TYPES[kind].read() for kind in contents.groves]
-        loads = [partial(reader.load, f"{path}/grove-{at}") for at, reader in enumerate(readers)]
-        return cls(concurrently(spark, *loads), contents.features)
+        groves = [Grove(*row, f"{path}/grove-{at}") for at, row in enumerate(contents.groves)]
+        return cls(groves, contents.features)

@@ -12,7 +12,7 @@ from tractwise.functions.schema import literal_array
 from tractwise.models.base import Classifier
 from tractwise.operators.metrics import METRICS, TIE_DECIMALS, binary_metrics
 from tractwise.operators.ranking import rank_report
-from tractwise.operators.splits import SEED, stratified_folds
+from tractwise.operators.splits import SEED, SplitExamples
 from tractwise.runtime import materialize
 
 
@@ -84,12 +84,14 @@ class Search:
         return self.scores.filter(F.col("candidate") == number).drop("candidate")
 
 
-def search(candidates: Sequence[Classifier], examples: DataFrame, folds: int) -> Search:
+def search(
+    candidates: Sequence[Classifier], examples: DataFrame | SplitExamples, folds: int
+) -> Search:
     """Cross-validate candidates of one family on stratified folds of the examples."""
     families = {type(candidate) for candidate in candidates}
     if len(families) != 1:
         raise ValueError("A search needs candidates of exactly one family")
-    in_folds = materialize(stratified_folds(examples, folds))
-    scores = families.pop().cross_predict_all(candidates, in_folds)
+    split = examples if isinstance(examples, SplitExamples) else SplitExamples(examples)
+    scores = families.pop().cross_predict_all(candidates, split.in_folds(folds))
     fold_metrics = materialize(binary_metrics(scores, ["candidate", "fold"]))
     return Search(list(candidates), folds, scores, fold_metrics)

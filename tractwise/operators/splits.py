@@ -5,14 +5,15 @@ the input has any effect, and sizes are exact rather than expected values.
 """
 
 import math
+import threading
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.schema import quoted, require_columns
-from tractwise.operators.ranking import number_rows
-from tractwise.runtime import shuffle_partitions
+from tractwise.operators.ranking import Order, number_rows
+from tractwise.runtime import materialize, shuffle_partitions
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -20,11 +21,26 @@ TEST_FRACTION = 0.2
 # Hexadecimal digits of the digest that one pass settles: 4,096 buckets of equal expected size.
 _BUCKET_DIGITS = 3
 
+# What ``distinguish`` appends to a key. It sorts before any other text that could follow the key.
+_SERIAL_DIGITS = 19
+_SERIAL = rf"\x00\d{{{_SERIAL_DIGITS}}}\z"
+
+
+def distinguish(df: DataFrame, order: Order, key: str = "name") -> DataFrame:
+    """Make a repeated text ``key`` unique, by numbering equal ones in the given ``order``.
+
+    Splits and folds still shuffle by the key as it was, and only break ties by the number. So does
+    anything that sorts by the key.
+    """
+    serial = F.lpad(F.col("_serial").cast("string"), _SERIAL_DIGITS, "0")
+    numbered = number_rows(df, order, "_serial", by=[key])
+    return numbered.withColumn(key, F.concat(quoted(key), F.lit("\0"), serial)).drop("_serial")
+
 
 def _shuffle_key(key: str, salt: str) -> Column:
     """Text that orders rows by the MD5 digest of their salted key, then by the key."""
     text = F.col(quoted(key)).cast("string")
-    return F.concat(F.md5(F.concat(F.lit(salt), text)), text)
+    return F.concat(F.md5(F.concat(F.lit(salt), F.regexp_replace(text, _SERIAL, ""))), text)
 
 
 def _is_among_first(df: DataFrame, order: Column, fraction: Fraction) -> Column:
@@ -95,10 +111,43 @@ def class_positions(
 
 def stratified_folds(df: DataFrame, folds: int, **options) -> DataFrame:
     """Add ``fold``, from 0. Within a class, the sizes of the folds differ by at most one."""
+    return _deal(class_positions(df, **options), folds)
+
+
+def _deal(positioned: DataFrame, folds: int) -> DataFrame:
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least 2 folds, not {folds}")
     fold = (F.col("class_position") % folds).cast("int")
-    return class_positions(df, **options).withColumn("fold", fold).drop("class_position")
+    return positioned.withColumn("fold", fold).drop("class_position")
+
+
+class SplitExamples:
+    """Examples whose holdout and folds are drawn once, however many studies ask for them at once."""
+
+    def __init__(self, examples: DataFrame):
+        self.all = examples
+        self._split = self._positioned = None
+        self._splitting, self._positioning = threading.Lock(), threading.Lock()
+
+    def train_test(self) -> tuple[DataFrame, DataFrame]:
+        """The two sides of the ``holdout``."""
+        with self._splitting:
+            if self._split is None:
+                self._split = holdout(self.all)
+        return sides(self._split)
+
+    def in_folds(self, folds: int) -> DataFrame:
+        """Checkpointed ``stratified_folds``. One ranking serves every number of folds."""
+        with self._positioning:
+            if self._positioned is None:
+                self._positioned = materialize(class_positions(self.all))
+        return _deal(self._positioned, folds)
+
+
+def first_by_draw(examples: DataFrame, size: int, total: int, seed: int = SEED) -> DataFrame:
+    """A seeded sample of ``size`` of the ``total`` examples. It is a filter, so it may be large."""
+    order = _shuffle_key("name", f"sample:{seed}:")
+    return examples.filter(_is_among_first(examples, order, Fraction(size, total)))
 
 
 def uniform_draw(seed: int = SEED) -> Column:

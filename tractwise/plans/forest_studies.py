@@ -9,7 +9,7 @@ from tractwise.models.trees import RandomForest, TreeModel
 from tractwise.operators.features import assemble
 from tractwise.operators.joins import lookup
 from tractwise.operators.metrics import REPORTED, evaluate
-from tractwise.operators.splits import holdout, sides, train_test
+from tractwise.operators.splits import SplitExamples, holdout, sides
 from tractwise.plans.exploration import leading
 from tractwise.plans.preparation import (
     Sources,
@@ -21,34 +21,37 @@ from tractwise.plans.preparation import (
     unrated,
 )
 from tractwise.runtime import concurrently, materialize
+from tractwise.sources.locations import Source
 from tractwise.sources.tables import save_table
 
 FOREST = RandomForest()
 
 # A state's label says little about any one of its tracts, so deeper trees add next to nothing.
-TRACT_FOREST = RandomForest(max_depth=8)
+# Shallow trees have a fixed size, and so can learn from any number of rows.
+TRACT_FOREST = RandomForest(max_depth=8, max_training_rows=None)
 
 
-def judge_forest(examples: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+def judge_forest(examples: SplitExamples, output: str) -> tuple[DataFrame, DataFrame]:
     """One forest's holdout metrics, and its ten leading features, saved as ``top_importances``."""
-    train, test = train_test(examples)
+    train, test = examples.train_test()
     model = FOREST.fit(train)
-    top = leading(model.importances(examples.sparkSession))
+    top = leading(model.importances(train.sparkSession))
     top = top.select("rank", "feature", "importance", "in_top_five")
     # Without the checkpoint, Spark would send the trees along with every stage of the evaluation.
     scores = materialize(model.score(test))
     return evaluate(scores), save_table(top, f"{output}/top_importances")
 
 
-def forest_study(spark: SparkSession, source: str, output: str) -> DataFrame:
+def forest_study(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Train the forest, and report its ten most important features with its holdout metrics."""
-    metrics, top = judge_forest(study_examples(merged_table(Sources.read(spark, source))), output)
+    examples = study_examples(merged_table(Sources.read(spark, source)))
+    metrics, top = judge_forest(SplitExamples(examples), output)
     metrics = save_table(metrics.selectExpr("n AS n_test", *REPORTED), f"{output}/forest_report")
     figures = metrics.first()
     return top.withColumns({name: F.lit(figures[name]).cast(kind) for name, kind in metrics.dtypes})
 
 
-def score_unrated_states(spark: SparkSession, source: str, output: str) -> DataFrame:
+def score_unrated_states(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Save a forest trained on all rated states, reload it and score the states without a rate."""
     sources = Sources.read(spark, source)
     rollup, profile = concurrently(

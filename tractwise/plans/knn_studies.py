@@ -11,9 +11,10 @@ from tractwise.models.tuning import Search, parameter_grid, search
 from tractwise.operators.features import feature_names, keep_features, standardize
 from tractwise.operators.metrics import CONFUSION, REPORTED, cross_validation_scores, evaluate
 from tractwise.operators.neighbours import NeighbourIndex
-from tractwise.operators.splits import holdout, sides, train_test
+from tractwise.operators.splits import SplitExamples, holdout, sides, train_test
 from tractwise.plans.preparation import Sources, merged_table, prepare_merged_table, study_examples
 from tractwise.runtime import concurrently, literal_table, materialize
+from tractwise.sources.locations import Source
 from tractwise.sources.tables import save_table
 
 LARGEST_K = 20
@@ -22,7 +23,7 @@ BASELINE = Knn(k=5, weights="uniform")
 GRID = parameter_grid(BASELINE, k=range(1, LARGEST_K + 1), weights=WEIGHTS)
 
 
-def search_grid(examples: DataFrame) -> Search:
+def search_grid(examples: DataFrame | SplitExamples) -> Search:
     """Cross-validate all 40 candidates."""
     return search(GRID, examples, FOLDS)
 
@@ -32,14 +33,15 @@ def with_settings(table: DataFrame, knn: Knn) -> DataFrame:
     return table.withColumns({name: F.lit(value) for name, value in knn.parameters().items()})
 
 
-def _search_and_holdout(examples: DataFrame) -> tuple[Search, DataFrame]:
+def _search_and_holdout(examples: SplitExamples) -> tuple[Search, DataFrame]:
     """Search on all examples and, meanwhile, let every candidate score the holdout."""
 
     def holdout_scores() -> DataFrame:
-        train, test = train_test(examples)
+        train, test = examples.train_test()
         return score_all(GRID, NeighbourIndex(train, LARGEST_K), test)
 
-    return tuple(concurrently(examples.sparkSession, lambda: search_grid(examples), holdout_scores))
+    spark = examples.all.sparkSession
+    return tuple(concurrently(spark, lambda: search_grid(examples), holdout_scores))
 
 
 def _judge(scores: DataFrame, models: Mapping[str, Knn]) -> DataFrame:
@@ -50,7 +52,7 @@ def _judge(scores: DataFrame, models: Mapping[str, Knn]) -> DataFrame:
     return evaluate(scores.join(chosen, "candidate"), chosen.columns)
 
 
-def compare_by_f1(examples: DataFrame) -> DataFrame:
+def compare_by_f1(examples: SplitExamples) -> DataFrame:
     """Holdout metrics and ``cv_f1`` of "knn_baseline" and of "knn_tuned", the winner by F1.
 
     The search sees the test examples too, which flatters the winner; ``refit_tuned`` avoids that.
@@ -63,7 +65,7 @@ def compare_by_f1(examples: DataFrame) -> DataFrame:
 
 def compare_by_accuracy(examples: DataFrame) -> DataFrame:
     """By ``stage``: the baseline on the holdout, the winner by accuracy on folds and holdout."""
-    found, scores = _search_and_holdout(examples)
+    found, scores = _search_and_holdout(SplitExamples(examples))
     winner = found.best("accuracy")
     on_holdout = _judge(scores, {"baseline_test": BASELINE, "tuned_test": winner})
     on_folds = cross_validation_scores(found.out_of_fold(winner)).filter("scope = 'overall'")
@@ -73,27 +75,27 @@ def compare_by_accuracy(examples: DataFrame) -> DataFrame:
     return on_holdout.selectExpr(*columns).union(on_folds.selectExpr(*columns))
 
 
-def knn_tuning_study(spark: SparkSession, source: str, output: str) -> DataFrame:
+def knn_tuning_study(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Compare the baseline neighbour classifier with the one that wins by cross-validated F1."""
-    report = compare_by_f1(study_examples(merged_table(Sources.read(spark, source))))
+    report = compare_by_f1(SplitExamples(study_examples(merged_table(Sources.read(spark, source)))))
     report = report.select("model", "k", "weights", "cv_f1", *CONFUSION, *REPORTED)
     return save_table(report, f"{output}/knn_tuning_report")
 
 
-def knn_retest_study(spark: SparkSession, source: str, output: str) -> DataFrame:
+def knn_retest_study(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Retune by accuracy on the saved merged table, with the obesity rate itself as a feature."""
     examples = study_examples(prepare_merged_table(spark, source, output), with_obesity=True)
     return save_table(compare_by_accuracy(examples), f"{output}/knn_retest_report")
 
 
-def standalone_knn_study(spark: SparkSession, source: str, output: str) -> DataFrame:
+def standalone_knn_study(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Like the retest, but prune the rates after the join, where fewer gaps remain."""
     merged = merged_table(Sources.read(spark, source), output, prune=False)
     report = compare_by_accuracy(study_examples(merged, with_obesity=True))
     return save_table(report, f"{output}/standalone_knn_report")
 
 
-def refit_tuned(spark: SparkSession, source: str, output: str) -> DataFrame:
+def refit_tuned(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Tune on the training set alone, then save the untouched holdout's scores and metrics."""
     train, test = train_test(study_examples(merged_table(Sources.read(spark, source))))
     found, index = concurrently(

@@ -11,9 +11,10 @@ from tractwise.models.tuning import Search, draw_candidates, parameter_grid, sea
 from tractwise.operators.features import standardize
 from tractwise.operators.metrics import CONFUSION, REPORTED, evaluate
 from tractwise.operators.roc import roc_auc
-from tractwise.operators.splits import train_test
+from tractwise.operators.splits import SplitExamples
 from tractwise.plans.preparation import Sources, merged_table, study_examples
 from tractwise.runtime import concurrently
+from tractwise.sources.locations import Source
 from tractwise.sources.tables import save_table
 
 FOLDS = 3
@@ -24,7 +25,7 @@ GRID = parameter_grid(Svm(), c=PENALTIES, gamma=GAMMA_RULES)
 KERNEL_GRID = parameter_grid(Svm(), kernel=KERNELS, c=PENALTIES)
 
 
-def random_search(examples: DataFrame) -> Search:
+def random_search(examples: DataFrame | SplitExamples) -> Search:
     """Cross-validate penalties and widths of the radial kernel. F1 needs no calibration."""
     return search(draw_candidates(GRID, DRAWS), examples, FOLDS)
 
@@ -40,10 +41,10 @@ def kernel_search(examples: DataFrame) -> DataFrame:
     return found.ranking("f1").join(auc, "candidate")
 
 
-def compare_by_f1(examples: DataFrame) -> DataFrame:
+def compare_by_f1(examples: SplitExamples) -> DataFrame:
     """Holdout metrics of "svm_baseline" and of "svm_tuned", which won a search on all examples."""
     found, (train, test) = concurrently(
-        examples.sparkSession, lambda: random_search(examples), lambda: train_test(examples)
+        examples.all.sparkSession, lambda: random_search(examples), examples.train_test
     )
     compared = [BASELINE, replace(found.best("f1"), probability=True)]
     report = evaluate(score_all(fit_all(compared, train), test), ["candidate"])
@@ -51,8 +52,8 @@ def compare_by_f1(examples: DataFrame) -> DataFrame:
     return with_parameters(report, compared).withColumn("model", model).drop("candidate")
 
 
-def svm_tuning_study(spark: SparkSession, source: str, output: str) -> DataFrame:
+def svm_tuning_study(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Compare the baseline support-vector classifier with the winner by cross-validated F1."""
-    report = compare_by_f1(study_examples(merged_table(Sources.read(spark, source))))
+    report = compare_by_f1(SplitExamples(study_examples(merged_table(Sources.read(spark, source)))))
     columns = ("model", "c", "gamma", "n AS n_test", "n_positive", *CONFUSION, *REPORTED)
     return save_table(report.selectExpr(*columns), f"{output}/svm_tuning_report")
