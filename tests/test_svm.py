@@ -3,6 +3,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import arrays_of, assert_same_rows, examples_of, pairwise_auc, rows
+from tractwise.models.base import UnsettledFitError
+from tractwise.models.calibration import fit_sigmoids
 from tractwise.models.svm import Svm, kernel_widths
 from tractwise.models.tuning import draw_candidates, parameter_grid, search
 from tractwise.operators.features import standardize
@@ -61,14 +63,23 @@ def test_a_search_finds_the_kernel_that_separates_rings(spark):
     assert scores[grid[1]] > 0.99 and scores[grid[0]] < 0.75
 
 
-def test_starting_from_a_sample_leads_to_the_same_margins(spark, monkeypatch):
+def test_starting_from_a_sample_leads_to_the_same_margins(spark):
     train, test = (examples_of(spark, *rings(size, noise=0.8)) for size in (12_000, 200))
     (plain,) = arrays_of(Svm().fit(train).score(test), "margin")
-    monkeypatch.setattr("tractwise.models.hinge.WARM_UP_ROWS", 1_000)
-    (warmed_up,) = arrays_of(Svm().fit(train).score(test), "margin")
+    (warmed_up,) = arrays_of(Svm(warm_up_rows=1_000).fit(train).score(test), "margin")
     assert 0 < np.abs(warmed_up - plain).mean() < 0.02
 
 
+def test_a_fit_that_has_not_settled_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("tractwise.models.hinge._MAX_PASSES", 2)
+    with pytest.raises(UnsettledFitError, match="2 passes"):
+        Svm().fit(examples_of(spark, *rings(60, noise=0.8)))
+    monkeypatch.setattr("tractwise.models.calibration._MAX_BINNINGS", 0)
+    bunched = spark.range(200).selectExpr("int(id + id % 7 * 9 > 120) label", "5 + id / 1e9 margin")
+    with pytest.raises(UnsettledFitError, match="Calibration"):
+        fit_sigmoids(bunched.withColumn("model", F.lit("m")), ["model"])
+
+
 def test_equal_features_get_exactly_equal_margins(spark, as_if_large):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(61, 37))

@@ -21,6 +21,10 @@ _FEWEST_ROWS_PER_PARTITION = 4_000
 _FITS_AT_ONCE = 3
 
 
+class UnsettledFitError(RuntimeError):
+    """An iterative fit used up its passes without converging."""
+
+
 class Model(Protocol):
     """A fitted classifier."""
 

@@ -7,7 +7,6 @@ is binned again, on the sigmoid's own scale.
 """
 
 import math
-import warnings
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tractwise.models.base import UnsettledFitError
 from tractwise.operators.joins import lookup
 from tractwise.operators.roc import scored_rows
 from tractwise.runtime import materialize, ship_package
@@ -58,14 +58,11 @@ def fit_sigmoids(scored: DataFrame, by: Sequence[str] = (), margin: str = "margi
     rows = scored_rows(scored, margin).select(*by, "label", "score")
     group = F.to_json(F.struct(*by)).alias("_group")
     fits, settled = _bin_and_fit(rows.selectExpr("*", "0D AS _centre", "1D AS _unit"), by), []
-    for _ in range(_MAX_BINNINGS):
-        finer = fits.filter("NOT _settled").select(group, "_centre", "_unit")
-        if finer.isEmpty():
-            break
+    while not (finer := fits.filter("NOT _settled").select(group, "_centre", "_unit")).isEmpty():
+        if len(settled) == _MAX_BINNINGS:
+            raise UnsettledFitError(f"Calibration had not settled after {_MAX_BINNINGS} passes")
         settled.append(fits.filter("_settled"))
         fits = _bin_and_fit(lookup(rows.select("*", group), finer, "_group"), by)
-    else:
-        warnings.warn(f"Calibration had not settled after {_MAX_BINNINGS} passes", stacklevel=2)
     return reduce(DataFrame.union, settled, fits).drop("_settled", "_centre", "_unit")
 
 

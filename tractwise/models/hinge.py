@@ -10,7 +10,6 @@ until it is small against the spread of the margins.
 """
 
 import math
-import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -21,17 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tractwise.functions.arrays import as_matrix, row_slices
-from tractwise.models.base import training_layout, training_partitions
+from tractwise.models.base import UnsettledFitError, training_layout, training_partitions
 from tractwise.models.kernels import KernelMap
 from tractwise.operators.reduction import reduce_batches
 from tractwise.operators.splits import uniform_draw
 
-# On a large table a sample gives the starting point, from which all rows need only a few passes.
-WARM_UP_ROWS = 40_000
+# A sample to warm up on is made large enough to hold about this many rows of each class.
 _WARM_UP_ROWS_PER_CLASS = 500
-_LARGEST_WARM_UP_SHARE = 0.2
 
-_MAX_PASSES = 60
+_MAX_PASSES = 200
 _SHRINK = 0.4
 _FINAL_WIDTH = 0.05
 _SMALLEST_WIDTH = 1e-4
@@ -50,11 +47,15 @@ _STEP_SHARES = np.append(0.5 ** np.arange(12), 0.0)
 
 
 class Problem(NamedTuple):
-    """Minimise |w|² / 2 + c · Σ hinge over the rows whose fold is not ``held_out``."""
+    """Minimise |w|² / 2 + c · Σ hinge over the rows whose fold is not ``held_out``.
+
+    With ``warm_up_rows``, start from the solution for a sample of about that size.
+    """
 
     kernel_map: KernelMap
     c: float
     held_out: frozenset[int]
+    warm_up_rows: int | None = None
 
 
 class _Sums(NamedTuple):
@@ -174,7 +175,7 @@ def _descend(examples: DataFrame, descents: Sequence[_Descent], weight: float =
         totals = reduce_batches(rows, partial(_batch_sums, unfinished), _add_sums)
         for descent, sums in zip(unfinished, totals):
             descent.advance(_Sums(*(weight * value for value in sums)))
-    return False
+    return all(descent.done for descent in descents)
 
 
 def minimise(
@@ -185,11 +186,11 @@ def minimise(
     ``rarest`` is the fewest rows of one class that any of the problems has.
     """
     descents = [_Descent(p, np.zeros(p.kernel_map.basis.shape[1] + 1)) for p in problems]
-    share = max(WARM_UP_ROWS / size, _WARM_UP_ROWS_PER_CLASS / max(1, rarest))
-    if share < _LARGEST_WARM_UP_SHARE:
+    for rows in {problem.warm_up_rows for problem in problems} - {None}:
+        share = min(1, max(rows / size, _WARM_UP_ROWS_PER_CLASS / max(1, rarest)))
         sample = examples.filter(uniform_draw(seed=0) < share)
         sample = training_layout(sample, training_partitions(round(share * size)))
-        _descend(sample, descents, weight=1 / share)
+        _descend(sample, [d for d in descents if d.problem.warm_up_rows == rows], weight=1 / share)
     if not _descend(examples, descents):
-        warnings.warn(f"Training had not settled after {_MAX_PASSES} passes", stacklevel=2)
+        raise UnsettledFitError(f"Training had not settled after {_MAX_PASSES} passes")
     return [descent.weights for descent in descents]

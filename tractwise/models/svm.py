@@ -32,6 +32,8 @@ class Svm(Classifier):
     """A support-vector classifier with penalty ``c``. ``gamma`` is a number, "scale" or "auto".
 
     With ``probability``, a sigmoid is fitted to margins of examples that their model did not see.
+    With ``warm_up_rows``, training starts from a fit to a sample of that size. That saves passes
+    over a large table, and moves margins slightly, within the solver's tolerance.
     """
 
     c: float = 1.0
@@ -41,6 +43,7 @@ class Svm(Classifier):
     coef0: float = 0.0
     landmarks: int = 128
     probability: bool = False
+    warm_up_rows: int | None = None
 
     def __post_init__(self) -> None:
         if self.kernel not in KERNELS:
@@ -192,14 +195,14 @@ class _Trainer:
 
     def _solve(self, requests: Sequence[_Request]) -> dict[_Request, SvmModel]:
         problems = [
-            hinge.Problem(kernel_map, svm.c, held_out)
+            hinge.Problem(kernel_map, svm.c, held_out, svm.warm_up_rows)
             for (svm, held_out), kernel_map in zip(requests, self._kernel_maps(requests))
         ]
         rarest = min(min(self._classes(request.held_out)) for request in requests)
         solutions = hinge.minimise(self.examples, problems, self._size, rarest)
         return {
             request: SvmModel(kernel_map, kernel_map.basis @ weights[:-1], weights[-1])
-            for request, (kernel_map, _, _), weights in zip(requests, problems, solutions)
+            for request, (kernel_map, *_), weights in zip(requests, problems, solutions)
         }
 
     def _kernel_maps(self, requests: Sequence[_Request]) -> Iterator[KernelMap]:
