@@ -6,10 +6,12 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tests.helpers import arrays_of, assert_same_rows, examples_of, rows
+from tests.helpers import arrays_of, assert_same_rows, examples_of, plan_of, rows
 from tractwise.functions.schema import MissingColumnError
 from tractwise.operators import correlation, features
+from tractwise.operators.joins import LookupTable
 from tractwise.operators.reduction import reduce_batches
+from tractwise.plans import exploration, preparation
 from tractwise.runtime import materialize
 from tractwise.sources.tables import save_table
 
@@ -85,6 +87,17 @@ def test_values_far_from_zero_lose_no_precision(spark, as_if_large):
     df = spark.range(0, 500, 1, 4).selectExpr("1e15 + id % 7 AS far", "id % 7 AS near")
     matrix = correlation.correlation_matrix(df)
     assert [r for *_, r in rows(matrix)] == pytest.approx([1] * 4, 1e-12)
+    parts = [correlation.target_moments(df.filter(part), "far") for part in ("id < 9", "id >= 9")]
+    for table in (correlation.target_correlations(df, "near"), correlation.add_moments(*parts)):
+        assert [r for (r,) in rows(table, "r")] == pytest.approx([1] * 2, 1e-12)
+
+
+def test_a_salted_join_of_tracts_reads_no_text_but_the_key(spark, as_if_large, small_dir, monkeypatch):
+    monkeypatch.setattr(exploration, "target_moments", lambda joined, *_, **__: joined)
+    tracts = preparation.read_tracts(spark, small_dir)
+    labels = LookupTable(tracts.selectExpr("state", "1 AS obese").distinct(), "state", 50)
+    plan = plan_of(exploration.tract_label_moments(tracts, labels))
+    assert "_left_salt" in plan and "remarks" not in plan and "county" not in plan
 
 
 def test_an_empty_table_has_undefined_correlations(spark):

@@ -47,10 +47,12 @@ def test_keys_may_be_hot_on_both_sides(spark, as_if_large, lopsided):
     assert rows(joined) == rows(lopsided.join(other, "key"))
 
 
-def test_hot_keys_beyond_the_list_are_still_joined(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
-    many = spark.range(0, 500, 1, 4).selectExpr("id % 5 AS key")
-    assert joins.lookup(many, many.distinct(), "key", rows_per_salt=10).count() == 500
+def test_every_hot_key_is_split_however_many_there_are(spark, as_if_large):
+    many = spark.range(0, 96_000, 1, 4).selectExpr("id % 1200 AS key", "id")
+    found = joins.lookup(many, spark.range(1200).toDF("key"), "key", rows_per_salt=5)
+    placed = found.select("key", F.spark_partition_id().alias("task"))
+    spread = rows(placed.groupBy("key").agg(F.count("*"), F.count_distinct("task") > 1))
+    assert spread == [(key, 80, True) for key in range(1200)]
 
 
 def test_the_broadcast_check_counts_bytes(spark):

@@ -74,20 +74,18 @@ def cell_values(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def stack_cells(
-    df: DataFrame, names: Sequence[str], data_type: str, carry: Sequence[str] = ()
-) -> DataFrame:
-    """One row per ``cell`` of the named columns, with its ``position`` among them and ``carry``.
+def stack_cells(df: DataFrame, names: Sequence[str], data_type: str) -> DataFrame:
+    """One row per ``cell`` of the named columns, with its ``position`` among them.
 
     Aggregating these rows by position takes the same short code however wide the table is. One more
     null cell per column, marked as ``padding``, keeps every column in the result of an empty table.
     """
     values = ", ".join(f"{data_type}({quoted(name)})" for name in names)
-    rows = df.selectExpr(f"array({values}) AS cells", "false AS padding", *carry)
+    rows = df.selectExpr(f"array({values}) AS cells", "false AS padding")
     blank = df.sparkSession.range(0, 1, 1, 1).selectExpr(
         f"array_repeat({data_type}(NULL), {len(names)}) AS cells", "true AS padding"
     )
-    padded = rows.unionByName(blank, allowMissingColumns=True)
+    padded = rows.union(blank)
     # Ahead of a plain posexplode, Spark would build every array once more to see if it is empty.
     stacked = padded.selectExpr("* EXCEPT (cells)", "posexplode_outer(cells) AS (position, cell)")
     return stacked.filter("position IS NOT NULL")

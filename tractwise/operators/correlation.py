@@ -9,12 +9,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.cells import is_finite
-from tractwise.functions.schema import literal_array, numeric_columns, quoted, require_columns
-from tractwise.operators.columns import stack_cells
+from tractwise.functions.schema import numeric_columns, quoted, require_columns
 from tractwise.operators.ranking import rank_report
 from tractwise.operators.reduction import reduce_batches
 from tractwise.runtime import literal_table
@@ -56,17 +54,25 @@ class _PairMoments(NamedTuple):
                 matrix[a, b], matrix[b, a] = entries[0, 1], entries[1, 0]
         return moments
 
+    @classmethod
+    def with_last(cls, batch: pa.RecordBatch) -> "_PairMoments":
+        """A stack of two-by-two moments: those of every other column with the last one."""
+        *features, target = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        pairs = np.array([(values, target) for values in features]).reshape(-1, 2, len(target))
+        shared = np.isfinite(pairs).all(axis=1, keepdims=True)
+        return cls._about_first_values(np.where(shared, pairs, np.nan))
+
     @classmethod
     def _about_first_values(cls, values: np.ndarray) -> "_PairMoments":
         finite = np.isfinite(values)
-        origin = np.take_along_axis(values, finite.argmax(axis=1, keepdims=True), axis=1)
+        origin = np.take_along_axis(values, finite.argmax(axis=-1, keepdims=True), axis=-1)
         origin[~np.isfinite(origin)] = 0
         shifted, present = np.where(finite, values - origin, 0), finite.astype(np.float64)
-        n, sums = present @ present.T, shifted @ present.T
+        n, sums = present @ present.mT, shifted @ present.mT
         offset = sums / np.maximum(n, 1)
-        squares = np.square(shifted) @ present.T - sums * offset
-        products = shifted @ shifted.T - sums * offset.T
-        return cls(n, np.tile(origin, len(values)), offset, squares, products)
+        squares = np.square(shifted) @ present.mT - sums * offset
+        products = shifted @ shifted.mT - sums * offset.mT
+        return cls(n, np.tile(origin, values.shape[-2]), offset, squares, products)
 
     def merge(self, other: "_PairMoments") -> "_PairMoments":
         """The update of Chan, Golub and LeVeque (1979), entry by entry."""
@@ -80,14 +86,13 @@ class _PairMoments(NamedTuple):
             origin,
             self.offset + step * share,
             self.squares + other.squares + weighted * step,
-            self.products + other.products + weighted * step.T,
+            self.products + other.products + weighted * step.mT,
         )
 
     def correlations(self) -> np.ndarray:
         spread = np.sqrt(np.where(self.squares > 0, self.squares, np.nan))
-        r = np.clip((self.products + self.products.T) / 2 / (spread * spread.T), -1, 1)
-        np.fill_diagonal(r, np.sign(r.diagonal()))
-        return r
+        r = np.clip((self.products + self.products.mT) / 2 / (spread * spread.mT), -1, 1)
+        return np.where(np.eye(r.shape[-1]), np.sign(r), r)
 
 
 def correlation_matrix(df: DataFrame) -> DataFrame:
@@ -98,8 +103,7 @@ def correlation_matrix(df: DataFrame) -> DataFrame:
     names = numeric_columns(df)
     if not names:
         raise ValueError("The table has no numeric column to correlate")
-    doubles = df.selectExpr(*(f"double({quoted(name)}) AS c{at}" for at, name in enumerate(names)))
-    moments = reduce_batches(doubles, _PairMoments.of, _PairMoments.merge)
+    moments = reduce_batches(_as_doubles(df, names), _PairMoments.of, _PairMoments.merge)
     moments = moments or _PairMoments.empty(len(names))
     r = moments.correlations()
     rows = [
@@ -110,54 +114,41 @@ def correlation_matrix(df: DataFrame) -> DataFrame:
     return literal_table(df.sparkSession, rows, schema)
 
 
-def _pearson() -> Column:
-    # Rounding can leave a constant column with tiny squares, so the extremes decide.
-    return F.expr(
-        """if(min_x < max_x AND min_y < max_y AND sxx > 0 AND syy > 0,
-              greatest(-1D, least(1D, sxy / sqrt(sxx * syy))), NULL)"""
-    )
+def _as_doubles(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    return df.selectExpr(*(f"double({quoted(name)}) AS c{at}" for at, name in enumerate(names)))
+
+
+def _moment_table(spark: SparkSession, names: Sequence[str], moments: _PairMoments) -> DataFrame:
+    numbers = np.stack(moments, axis=1)
+    rows = [
+        (name, int(moments.n[at, 0, 1]), None if np.isnan(r) else r, numbers[at].ravel())
+        for at, (name, r) in enumerate(zip(names, moments.correlations()[:, 0, 1]))
+    ]
+    return literal_table(spark, rows, "feature string, n bigint, r double, moments array<double>")
 
 
 def target_moments(df: DataFrame, target: str, exclude: Sequence[str] = ()) -> DataFrame:
-    """Per numeric ``feature`` (x) and the target (y): ``n``, ``r`` and the moments behind them."""
+    """Per numeric ``feature``: ``n`` and ``r`` with the target, and the ``moments`` behind them."""
     require_columns(df, [target, *exclude])
     if target not in numeric_columns(df):
         raise ValueError(f"The target {target} is not numeric")
     names = [name for name in numeric_columns(df) if name not in exclude]
-    labelled = df.filter(is_finite(quoted(target)))
-    cells = stack_cells(labelled, names, "double", carry=[f"double({quoted(target)}) AS target"])
-    usable = is_finite("cell")
-    pairs = cells.selectExpr(
-        "position", f"if({usable}, cell, NULL) AS x", f"if({usable}, target, NULL) AS y"
-    )
-    aggregates = ["count(x) AS n", "covar_pop(x, y) * count(x) AS sxy"]
-    for side in "xy":
-        aggregates += [f"{kind}({side}) AS {kind}_{side}" for kind in ("min", "max", "mean")]
-        aggregates.append(f"var_pop({side}) * count(x) AS s{side}{side}")
-    return (
-        pairs.groupBy("position")
-        .agg(*map(F.expr, aggregates))
-        .selectExpr(f"{literal_array(names)}[position] AS feature", "* EXCEPT (position)")
-        .withColumn("r", _pearson())
-    )
+    doubles = _as_doubles(df, [*names, target])
+    moments = reduce_batches(doubles, _PairMoments.with_last, _PairMoments.merge, stored=False)
+    nothing = _PairMoments(*np.zeros((len(_PairMoments._fields), len(names), 2, 2)))
+    return _moment_table(df.sparkSession, names, moments or nothing)
 
 
 def add_moments(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The ``target_moments`` of two sets of rows together."""
-    feature = Window.partitionBy("feature")
-    both = first.unionByName(second)
-    aggregates = ["sum(n) AS n", "sum(sxy + n * step_x * step_y) AS sxy"]
-    for side in "xy":
-        mean = F.col(f"mean_{side}")
-        overall = F.try_divide(F.sum(mean * F.col("n")).over(feature), F.sum("n").over(feature))
-        both = both.withColumns({f"overall_{side}": overall, f"step_{side}": mean - overall})
-        aggregates += [
-            f"min(min_{side}) AS min_{side}",
-            f"max(max_{side}) AS max_{side}",
-            f"max(overall_{side}) AS mean_{side}",
-            f"sum(s{side}{side} + n * step_{side} * step_{side}) AS s{side}{side}",
-        ]
-    return both.groupBy("feature").agg(*map(F.expr, aggregates)).withColumn("r", _pearson())
+    """The ``target_moments`` of two sets of rows, with the same features, together."""
+    sides = [dict(table.select("feature", "moments").collect()) for table in (first, second)]
+    names = list(sides[1])
+    shape = (len(names), len(_PairMoments._fields), 2, 2)
+    earlier, later = (
+        _PairMoments(*np.reshape([side[name] for name in names], shape).swapaxes(0, 1))
+        for side in sides
+    )
+    return _moment_table(first.sparkSession, names, earlier.merge(later))
 
 
 def target_correlations(df: DataFrame, target: str, exclude: Sequence[str] = ()) -> DataFrame:

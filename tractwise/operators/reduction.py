@@ -9,7 +9,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tractwise.runtime import ship_package
+from tractwise.runtime import materialize, ship_package
 
 Summary = TypeVar("Summary")
 
@@ -22,10 +22,13 @@ def reduce_batches(
     summarize: Callable[[pa.RecordBatch], Summary],
     merge: Callable[[Summary, Summary], Summary],
     fan_in: int = FAN_IN,
+    stored: bool = True,
 ) -> Summary | None:
     """Summarise every Arrow batch and merge the summaries in a tree; ``None`` if there are no rows.
 
-    The size of a summary must not depend on the number of rows behind it.
+    The size of a summary must not depend on the number of rows behind it. Counting the
+    partitions of ``df`` would run its shuffles, so unless it is ``stored``, those of the
+    checkpointed summaries are counted instead.
     """
 
     def merged(summaries: Iterable[Summary]) -> Summary | None:
@@ -43,8 +46,9 @@ def reduce_batches(
         return emit(pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"])
 
     ship_package(df.sparkSession)
-    partitions = df.rdd.getNumPartitions()
     partials = df.mapInArrow(from_rows, "summary binary")
+    partials = partials if stored else materialize(partials)
+    partitions = (df if stored else partials).rdd.getNumPartitions()
     while partitions > fan_in:
         partitions = math.ceil(partitions / fan_in)
         partials = partials.repartition(partitions).mapInArrow(from_partials, "summary binary")

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.schema import require_columns
+from tractwise.functions.schema import numeric_columns, require_columns
+from tractwise.operators.columns import select_columns
 from tractwise.operators.correlation import correlation_matrix, rank_signed, target_moments
 from tractwise.operators.joins import LookupTable
 from tractwise.plans.preparation import label_rates, prepare_merged_table
 from tractwise.runtime import concurrently
+from tractwise.sources.locations import Source
 from tractwise.sources.tables import save_table
 
 # How many features a report lists, and how many of them a chart shows.
@@ -35,7 +37,7 @@ def explore(merged: DataFrame, output: str, target: str = "obese") -> DataFrame:
     return saved
 
 
-def correlation_study(spark: SparkSession, source: str, output: str) -> DataFrame:
+def correlation_study(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Merge the sources, and save all correlations and the ten highest with the label."""
     return explore(prepare_merged_table(spark, source, output), output)
 
@@ -47,4 +49,5 @@ def state_labels(rates: DataFrame) -> LookupTable:
 
 def tract_label_moments(tracts: DataFrame, labels: LookupTable) -> DataFrame:
     """The ``target_moments`` of every tract measure with the label of the tract's state."""
-    return target_moments(labels.join(tracts), "obese", exclude=("censustract", "obese"))
+    measures = select_columns(tracts, ["state", *numeric_columns(tracts.drop("censustract"))])
+    return target_moments(labels.join(measures), "obese", exclude=["obese"])
