@@ -41,6 +41,8 @@ def test_the_auc_is_exact_for_scores_of_any_size_and_spacing(spark, as_if_large)
         "extreme": draw.choice(extremes, 300),
         "adjacent": 1 + draw.integers(-60, 60, 300) * 2.0**-52,
         "at band edges": np.exp(draw.integers(-9, 9, 300) * 2.0**-29),
+        "at narrow edges": np.exp(draw.integers(-9, 9, 300) * 2.0**-21),
+        "at wide edges": np.exp(draw.integers(-9, 9, 300) * 2.0**-6),
         "margins": draw.normal(size=300),
     }
     groups = {model: (draw.integers(0, 2, 300), values) for model, values in scores.items()}

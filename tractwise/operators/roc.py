@@ -12,11 +12,11 @@ from tractwise.functions.cells import is_finite
 from tractwise.functions.schema import columns_except, quoted, require_columns
 from tractwise.operators.ranking import running_totals
 
-# Bands of scores on a logarithmic scale, numbered in the order of the scores. A narrow band holds
-# at most 2^25 distinct doubles, a wide band 2^20 narrow ones, and all doubles fit into 2^20 wide
-# bands. These limits hold however the scores are bunched.
-_NARROW_BAND = "if(score = 0, 0L, bigint(sign(score)) * ceil((ln(abs(score)) + 746) * 268435456))"
-_WIDE_BAND = "shiftright(score, 20)"
+# Bands of scores on a logarithmic scale, numbered in the order of the scores. A narrow band spans
+# a millionth of its scores' size and holds at most 2^33 distinct doubles. A wide band has 2^15
+# narrow ones, and all doubles fit into 2^17 wide bands, of which probabilities fill a few hundred.
+_NARROW_BAND = "if(score = 0, 0L, bigint(sign(score)) * ceil((ln(abs(score)) + 746) * 1048576))"
+_WIDE_BAND = "shiftright(score, 15)"
 
 # A sketch is off by at most 1 / _SKETCH_ACCURACY + 1 / (2 * _SKETCH_POINTS) of a class's rows,
 # and an AUC from two sketches by twice that: under 0.0007.
