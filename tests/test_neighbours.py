@@ -15,7 +15,7 @@ from tractwise.models.knn import Knn
 from tractwise.operators.features import standardize
 from tractwise.operators.neighbours import NeighbourIndex, TooFewExamplesError, knn_join
 from tractwise.operators.neighbours.cell_map import CellMap
-from tractwise.operators.neighbours.voronoi import PointSet, Shortlist
+from tractwise.operators.neighbours.voronoi import EVERYWHERE, Cells, PointSet, Shortlist
 from tractwise.operators.splits import train_test
 from tractwise.queries import neighbours as queries
 from tractwise.queries.neighbours_sql import STANDALONE_KNN_STUDY
@@ -54,7 +54,7 @@ def test_a_block_search_equals_brute_force(shape, size, k, seed):
     draw = np.random.default_rng(seed)
     points, query_vectors = SHAPES[shape](draw, size), SHAPES[shape](draw, 50)
     found = Shortlist(query_vectors, PointSet(points), k, np.full(50, np.inf))
-    found.search(np.ones(50))
+    found.search(np.full(50, EVERYWHERE))
     expected = np.argsort(all_distances(query_vectors, points), axis=1, kind="stable")[:, :k]
     assert np.array_equal(found.point, expected.ravel())
 
@@ -116,6 +116,23 @@ def test_no_example_meets_its_own_fold(spark, block_rows):
     assert_same_rows(listed(found), brute_force(distances, 4))
 
 
+def test_repeated_queries_stay_repeated_in_both_plans(spark):
+    points = np.random.default_rng(11).normal(size=(200, 3))
+    train, asked = examples_of(spark, points), examples_of(spark, points[:20] + 0.1)
+    expected = brute_force(all_distances(points[:20] + 0.1, points), 3) * 2
+    for block_rows in (None, 30):
+        found = NeighbourIndex(train, k=3, block_rows=block_rows).search(asked.union(asked))
+        assert_same_rows(listed(found), expected)
+
+
+def test_probes_bound_the_cells_that_a_query_visits():
+    points = np.random.default_rng(12).normal(size=(2000, 16))
+    cells = Cells.around(points, 40)
+    visits = cells.within_reach(points, cells.locate(points), np.full(2000, 9.0), np.full(2000, 4))
+    nearest = np.argsort(all_distances(points, cells.centres), axis=1)[:, 1:5]
+    assert np.array_equal(visits.cell, nearest.ravel())
+
+
 def test_too_few_training_examples_are_an_error(spark):
     with pytest.raises(TooFewExamplesError, match="k is 5, but there are only 4"):
         Knn(5).fit(examples_of(spark, range(4)))
@@ -171,15 +188,15 @@ def recall_of(found, test, train, k: int) -> float:
     return np.mean(true_distances <= np.sort(distances, axis=1)[:, [k - 1]])
 
 
-def test_a_shorter_reach_trades_recall_for_work(spark, either_size):
+def test_fewer_probes_trade_recall_for_work(spark, either_size):
     draw = np.random.default_rng(6)
     train, test = (examples_of(spark, draw.normal(size=(size, 16))) for size in (8000, 400))
     index = NeighbourIndex(train, k=10)
-    reach = index.reach_for_recall(test, 0.93)
-    assert reach < 0.5
-    found = index.search(test, reach)
+    probes = index.probes_for_recall(test, 0.93)
+    assert probes <= 5
+    found = index.search(test, probes)
     assert 0.9 <= recall_of(found, test, train, 10) < 1
-    again = NeighbourIndex(train.repartition(3), k=10).search(test.repartition(5), reach)
+    again = NeighbourIndex(train.repartition(3), k=10).search(test.repartition(5), probes)
     assert rows(again) == rows(found)
 
 

@@ -71,8 +71,8 @@ def _search(candidates: Sequence[Knn], index: NeighbourIndex, examples: DataFram
     if any(knn.k > index.k for knn in candidates):
         raise ValueError(f"The index only serves k up to {index.k}")
     recalls = [knn.recall for knn in candidates]
-    reach = 1.0 if None in recalls else index.reach_for_recall(examples, max(recalls))
-    return index.nearest(examples, reach)
+    probes = index.probes_for_recall(examples, None if None in recalls else max(recalls))
+    return index.nearest(examples, probes)
 
 
 def _votes(found: DataFrame, candidates: Sequence[Knn]) -> DataFrame:

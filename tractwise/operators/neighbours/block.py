@@ -48,7 +48,7 @@ class Block:
     def search(self, queries: pa.Table, k: int) -> tuple[pa.ListArray, np.ndarray]:
         """Each query's nearest rows, at most k, and the radius within which better ones must lie.
 
-        Queries have ``features``, ``_reach`` and, if they have seen another block, a ``_radius``.
+        Queries have ``features``, ``_probes`` and, if they have seen another block, a ``_radius``.
         """
         vectors = as_matrix(queries["features"], allow_infinite=True)
         radius = np.full(len(vectors), np.inf)
@@ -56,7 +56,7 @@ class Block:
             radius = queries["_radius"].to_numpy()
         folds = None if self._points.folds is None else queries["fold"].to_numpy()
         found = Shortlist(vectors, self._points, k, radius, folds)
-        found.search(queries["_reach"].to_numpy())
+        found.search(queries["_probes"].to_numpy())
 
         fields = [column.take(found.point) for column in self._reported]
         hits = pa.StructArray.from_arrays([*fields, found.distance], [*_REPORTED, "distance"])

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tractwise.operators.neighbours.block import Block, as_points, neighbours_field, trim_copies
 
-_CONSUMED = ["features", "_reach"]
+_CONSUMED = ["features", "_probes"]
 
 
 class BroadcastSearch:
@@ -20,7 +20,7 @@ class BroadcastSearch:
         self._block = points.sparkSession.sparkContext.broadcast(Block(points.toArrow()))
 
     def nearest(self, queries: DataFrame) -> DataFrame:
-        """The queries with ``neighbours`` in place of ``features`` and ``_reach``."""
+        """The queries with ``neighbours`` in place of ``features`` and ``_probes``."""
         block, k = self._block, self._k
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tractwise.functions.arrays import as_lists, as_matrix, as_vectors
 from tractwise.operators.joins import salted_cogroup
-from tractwise.operators.neighbours.voronoi import SAMPLE_ROWS_PER_CELL, Cells, scale_reach
+from tractwise.operators.neighbours.voronoi import SAMPLE_ROWS_PER_CELL, Cells
 from tractwise.operators.splits import draw_sample, uniform_draw
 from tractwise.runtime import materialize
 
@@ -43,14 +43,15 @@ class CellMap:
         """Add the ``_region`` and the ``_cell`` that each example lies in."""
         return self.descend(examples.select("*", self._home_region()))
 
-    def descend(self, visits: DataFrame) -> DataFrame:
+    def descend(self, visits: DataFrame, row_id: str = "name") -> DataFrame:
         """Give each visit to a ``_region`` the nearest ``_cell`` there.
 
-        A visit with a ``_radius`` is repeated for every other cell of the region within reach.
+        A visit with a ``_radius`` is repeated for the region's other cells within reach.
         """
         if not self.is_nested:
             return visits.withColumn("_cell", F.col("_region"))
-        paired = salted_cogroup(materialize(visits), self._centres, "_region", self._cell_rows)
+        visits = materialize(visits)
+        paired = salted_cogroup(visits, self._centres, "_region", self._cell_rows, row_id)
         schema = StructType([*visits.schema, *StructType.fromDDL("_numbers array<int>")])
         return (
             materialize(paired.applyInArrow(_choose_cells, schema))
@@ -97,9 +98,9 @@ def _choose_cells(visits: pa.Table, centres: pa.Table) -> pa.Table:
         cells = Cells(as_matrix(centres.sort_by("_number")["_centre"]))
         numbers = cells.locate(vectors)
         if "_radius" in visits.column_names:
-            reach = scale_reach(visits["_radius"].to_numpy(), visits["_reach"].to_numpy())
-            more_rows, more_numbers = cells.within_reach(vectors, numbers, reach)
-            rows, numbers = np.append(rows, more_rows), np.append(numbers, more_numbers)
+            limits = visits["_radius"].to_numpy(), visits["_probes"].to_numpy()
+            more = cells.within_reach(vectors, numbers, *limits)
+            rows, numbers = np.append(rows, more.point), np.append(numbers, more.cell)
     order = np.argsort(rows, kind="stable")
-    chosen = as_lists(rows[order], pa.array(numbers[order]), len(vectors))
+    chosen = as_lists(rows[order], pa.array(numbers[order], pa.int32()), len(vectors))
     return visits.drop_columns("_salt").append_column("_numbers", chosen)

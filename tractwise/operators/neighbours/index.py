@@ -1,4 +1,4 @@
-"""Preparing training examples for searches, and choosing the plan and the reach of a search."""
+"""Preparing training examples for searches, and choosing the plan and the probes of a search."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,11 +7,12 @@ from tractwise.functions.schema import require_columns
 from tractwise.operators.broadcasting import broadcast_limit, total_bytes
 from tractwise.operators.neighbours.broadcast import BroadcastSearch
 from tractwise.operators.neighbours.shuffled import ShuffledSearch
+from tractwise.operators.neighbours.voronoi import EVERYWHERE
 from tractwise.operators.splits import draw_sample
 from tractwise.runtime import ship_package
 
-# The approximate search tries these shares of the search radius on this many queries.
-TRIAL_REACHES = (0.0, 0.05, 0.1, 0.15, 0.2, 0.3, 0.45, 0.7, 1.0)
+# The approximate search tries these numbers of probes on this many queries.
+TRIAL_PROBES = (0, 1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 24, 32, 64, 128, EVERYWHERE)
 TRIAL_QUERIES = 256
 
 
@@ -24,7 +25,7 @@ def knn_join(
 ) -> DataFrame:
     """The k nearest training rows of every query: all of them, or about the share ``recall``."""
     index = NeighbourIndex(train, k)
-    return index.search(queries, 1.0 if recall is None else index.reach_for_recall(queries, recall))
+    return index.search(queries, index.probes_for_recall(queries, recall))
 
 
 class NeighbourIndex:
@@ -51,41 +52,43 @@ class NeighbourIndex:
         else:
             self._plan = ShuffledSearch(train, k, rows, width, block_rows)
 
-    def nearest(self, queries: DataFrame, reach: float | Column = 1.0) -> DataFrame:
+    def nearest(self, queries: DataFrame, probes: int | Column = EVERYWHERE) -> DataFrame:
         """The queries with ``neighbours`` in place of ``features``: k structs, the nearest first.
 
-        Each has ``neighbour``, ``neighbour_label`` and ``distance``. A query's other columns must
-        identify it. A ``reach`` below 1 searches only that share of the radius that would be safe.
-        It may miss neighbours, but still gives k different ones at their true distances.
+        Each has ``neighbour``, ``neighbour_label`` and ``distance``. Repeated queries stay
+        repeated. With a number of ``probes``, a query visits only that many cells beside its own.
+        It may miss neighbours, but still gets k different ones at their true distances.
         """
         require_columns(queries, ["name", "features", *self._fold], "The query table")
-        return self._plan.nearest(queries.withColumn("_reach", F.lit(reach).cast("double")))
+        return self._plan.nearest(queries.withColumn("_probes", F.lit(probes).cast("long")))
 
-    def search(self, queries: DataFrame, reach: float | Column = 1.0) -> DataFrame:
+    def search(self, queries: DataFrame, probes: int | Column = EVERYWHERE) -> DataFrame:
         """Like ``nearest``, with one row per query and ``rank``."""
-        found = self.nearest(queries, reach)
+        found = self.nearest(queries, probes)
         listed = found.selectExpr("*", "posexplode(neighbours) AS (_at, _hit)")
         return listed.selectExpr("* EXCEPT (neighbours, _at, _hit)", "_at + 1 AS rank", "_hit.*")
 
-    def reach_for_recall(self, queries: DataFrame, recall: float) -> float:
-        """The smallest reach that finds the share ``recall`` of the true neighbours.
+    def probes_for_recall(self, queries: DataFrame, recall: float | None) -> int:
+        """The fewest probes that find the share ``recall`` of the true neighbours, or else all.
 
         It is measured on a sample of the queries against their exact neighbours, and has to hold
         with two standard errors to spare.
         """
+        if recall is None:
+            return EVERYWHERE
         sample = draw_sample(queries, TRIAL_QUERIES, queries.count())
-        reaches = F.explode(F.lit(list(TRIAL_REACHES))).alias("reach")
-        trials = sample.select("name", "features", *self._fold, reaches)
+        probes = F.explode(F.lit(list(TRIAL_PROBES))).alias("probes")
+        trials = sample.select("name", "features", *self._fold, probes)
         kth = F.col("neighbours")[self.k - 1]["distance"]
         hits = "size(filter(neighbours, found -> found.distance <= true_radius))"
         measured = (
-            self.nearest(trials, F.col("reach"))
+            self.nearest(trials, F.col("probes"))
             .withColumn("true_radius", F.min(kth).over(Window.partitionBy("name")))
-            .selectExpr("reach", f"{hits} / {self.k} AS recall")
-            .groupBy("reach")
+            .selectExpr("probes", f"{hits} / {self.k} AS recall")
+            .groupBy("probes")
             .agg(F.expr("avg(recall) - 2 * stddev_pop(recall) / sqrt(count(*))"))
         )
-        return min((reach for reach, sure in measured.collect() if sure >= recall), default=1.0)
+        return min((n for n, sure in measured.collect() if sure >= recall), default=EVERYWHERE)
 
     def _measure(self, train: DataFrame) -> tuple[int, int, int]:
         """The numbers of rows, features and bytes, once it is sure that every query gets k rows."""

@@ -5,7 +5,8 @@ It follows the Voronoi scheme of Lu, Shen, Chen and Ooi (2012):
 1. Training rows are grouped into cells of feature space.
 2. Each query meets its home cell. The k-th distance found there is a radius within which all its
    true neighbours lie. If no other cell reaches into this radius, the query is done.
-3. The other queries go on to the cells that do, and a window keeps their best k.
+3. The other queries go on to the nearest few cells that do, which tightens their radius.
+4. They then visit the cells that are still within it, and a window keeps their best k.
 
 The work of a task is bounded on both sides: a crowded cell is cut into shards, and the visits to a
 popular shard are salted.
@@ -15,7 +16,7 @@ import math
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -24,7 +25,7 @@ from tractwise.functions.schema import columns_except, quoted
 from tractwise.operators.joins import LookupTable, salted_cogroup
 from tractwise.operators.neighbours.block import Block, as_points, neighbours_field, trim_copies
 from tractwise.operators.neighbours.cell_map import CellMap
-from tractwise.operators.neighbours.voronoi import Cells, scale_reach
+from tractwise.operators.neighbours.voronoi import FIRST_PROBES, Cells
 from tractwise.runtime import materialize
 
 # Feature values on either side of one block (32 MB).
@@ -51,57 +52,66 @@ class ShuffledSearch:
         self._points = self._shards.join(points).selectExpr("*", shard, _BLOCK)
 
     def nearest(self, queries: DataFrame) -> DataFrame:
-        """The queries with ``neighbours`` in place of ``features`` and ``_reach``."""
-        carried = [quoted(name) for name in columns_except(queries, "features", "_reach")]
-        at_home = self._search_at_home(queries)
-        done, unfinished = (
-            at_home.filter(condition).select(*carried, "neighbours")
-            for condition in ("size(_onward) = 0", "size(_onward) > 0")
-        )
-        elsewhere = self._search_elsewhere(at_home, carried).filter("size(neighbours) > 0")
-        return done.unionByName(self._best(unfinished.unionByName(elsewhere), carried))
+        """The queries with ``neighbours`` in place of ``features`` and ``_probes``."""
+        state = self._search_at_home(queries)
+        first = f"slice(_onward, 1, {FIRST_PROBES}).region"
+        partly_seen = F.lit(self._cells.is_nested) | (F.col("_shards") > 1)
+        with_home = F.when(partly_seen, F.expr(f"array_append({first}, _region)"))
+        state = materialize(self._search_elsewhere(state, with_home.otherwise(F.expr(first))))
+
+        radius = f"coalesce(get(neighbours, {self._k - 1}).distance, _radius)"
+        rest = F.expr(f"filter(_onward, (to, at) -> at >= {FIRST_PROBES} AND to.gap <= _radius)")
+        state = state.withColumn("_radius", F.expr(radius))
+        if not state.filter(F.size(rest) > 0).isEmpty():
+            state = self._search_elsewhere(state, rest["region"])
+        return state.select(*map(quoted, columns_except(queries, "features", "_probes")), "neighbours")
 
     def _search_at_home(self, queries: DataFrame) -> DataFrame:
-        """Search the home cell's first shard; add ``_radius`` and the ``_onward`` regions."""
-        located = self._shards.join(materialize(self._cells.locate(queries)), "left")
-        visits = located.selectExpr("*", "0 AS _shard", _BLOCK)
-        route = StructType.fromDDL("_radius double, _onward array<int>")
-        found = materialize(self._search(visits, [*located.schema, *route], self._cells.regions))
-        partly_seen = F.lit(self._cells.is_nested) | (F.col("_shards") > 1)
-        onward = F.when(partly_seen, F.expr("array_append(_onward, _region)"))
-        return found.withColumn("_onward", onward.otherwise(F.col("_onward")))
+        """Search the home cell's first shard; add ``_radius`` and the ``_onward`` regions.
 
-    def _search_elsewhere(self, at_home: DataFrame, carried: list[str]) -> DataFrame:
-        """Search all other shards of the cells within reach, with one row per query and shard."""
-        state = ("features", "_reach", "_radius", "_cell AS _home")
-        regions = at_home.selectExpr(*carried, *state, "explode(_onward) AS _region")
+        Each query also gets a number of its own, ``_query``, which the checkpoint makes lasting.
+        """
+        numbered = self._cells.locate(queries).withColumn("_query", F.monotonically_increasing_id())
+        located = self._shards.join(materialize(numbered), "left")
+        visits = located.selectExpr("*", "0 AS _shard", _BLOCK)
+        route = StructType.fromDDL("_radius double, _onward array<struct<region: int, gap: double>>")
+        return materialize(self._search(visits, [*located.schema, *route], self._cells.regions))
+
+    def _search_elsewhere(self, state: DataFrame, regions: Column) -> DataFrame:
+        """Improve the ``neighbours`` of each query from all unseen shards of its ``regions``."""
+        fold = ["fold"] if "_fold" in self._points.columns else []
+        sent = ["_query", "features", "_probes", "_radius", *fold]
+        visits = state.select(*sent, F.col("_cell").alias("_home"), F.explode(regions).alias("_region"))
         visits = (
-            self._shards.join(self._cells.descend(regions))
+            self._shards.join(self._cells.descend(visits, row_id="_query"))
             .withColumn("_shard", F.expr("explode(sequence(0, _shards - 1))"))
             .filter("_shard > 0 OR _cell != _home")
-            .selectExpr(*carried, "features", "_reach", "_radius", _BLOCK)
+            .selectExpr(*sent, _BLOCK)
         )
-        return self._search(visits, list(visits.select(*carried).schema))
+        found = self._search(visits, [visits.schema["_query"]])
+        travelling, staying = (state.filter((F.size(regions) > 0) == goes) for goes in (True, False))
+        best = self._best(travelling.select(*found.columns).union(found))
+        improved = travelling.drop("neighbours").join(best, "_query", "left")
+        return staying.unionByName(improved)
 
     def _search(
         self, visits: DataFrame, kept: list[StructField], regions: Cells | None = None
     ) -> DataFrame:
         schema = StructType([*kept, neighbours_field(self._points)])
         search = partial(_search_block, k=self._k, regions=regions, output=schema.names)
-        paired = salted_cogroup(visits, self._points, "_block", self._cell_rows)
+        paired = salted_cogroup(visits, self._points, "_block", self._cell_rows, row_id="_query")
         return paired.applyInArrow(search, schema)
 
-    def _best(self, lists: DataFrame, query: list[str]) -> DataFrame:
+    def _best(self, lists: DataFrame) -> DataFrame:
         """Merge each query's lists of neighbours. Only the best k are ever gathered in a row."""
-        nearest_first = Window.partitionBy(*query).orderBy("distance", "neighbour")
+        nearest_first = Window.partitionBy("_query").orderBy("distance", "neighbour")
         gathered = "sort_array(collect_list(struct(_rank, neighbour, neighbour_label, distance)))"
         unranked = "hit -> struct(hit.neighbour, hit.neighbour_label, hit.distance)"
         return (
-            lists.repartition("name")
-            .select(*query, F.inline("neighbours"))
+            lists.select("_query", F.inline("neighbours"))
             .withColumn("_rank", F.row_number().over(nearest_first))
             .filter(F.col("_rank") <= self._k)
-            .groupBy(*query)
+            .groupBy("_query")
             .agg(F.expr(f"transform({gathered}, {unranked}) AS neighbours"))
         )
 
@@ -115,7 +125,8 @@ def _search_block(
     columns |= {"neighbours": neighbours, "_radius": radius}
     if regions is not None:
         vectors = as_matrix(queries["features"], allow_infinite=True)
-        reach = scale_reach(radius, queries["_reach"].to_numpy())
-        query, region = regions.within_reach(vectors, queries["_region"].to_numpy(), reach)
-        columns["_onward"] = as_lists(query, pa.array(region), len(vectors))
+        home, probes = queries["_region"].to_numpy(), queries["_probes"].to_numpy()
+        onward = regions.within_reach(vectors, home, radius, probes)
+        stops = pa.StructArray.from_arrays([onward.cell.astype("i4"), onward.gap], ["region", "gap"])
+        columns["_onward"] = as_lists(onward.point, stops, len(vectors))
     return pa.table({name: columns[name] for name in output})

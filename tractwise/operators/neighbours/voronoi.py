@@ -6,6 +6,7 @@ plain differences.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,6 +17,15 @@ SAMPLE_ROWS_PER_CELL = 32
 _REFINEMENTS = 3
 _LEAF_ROWS = 256
 
+# The number of probes of an exact search, which goes wherever a neighbour can be.
+EVERYWHERE = 1 << 30
+
+# A query tries this many of the nearest other cells first, to tighten its radius for the rest.
+FIRST_PROBES = 3
+
+# Within a task cells are far smaller, so a probe is worth this many of them.
+_LEAVES_PER_PROBE = 4
+
 
 def _rounding_margin(norms: np.ndarray, width: int, precision: type = np.float64) -> np.ndarray:
     """More than a matrix product can be off by, for vectors with these squared norms."""
@@ -63,31 +73,47 @@ class Cells:
 
     @np.errstate(over="ignore", invalid="ignore")
     def within_reach(
-        self, points: np.ndarray, home: np.ndarray, reach: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point and another cell that may hold something no further than ``reach``.
+        self, points: np.ndarray, home: np.ndarray, radius: np.ndarray, probes: np.ndarray
+    ) -> "Visits":
+        """Per point, the nearest ``probes`` other cells that may hold something within ``radius``.
 
         A cell lies wholly beyond the plane half-way between its centre and the point's home centre.
+        A point whose radius is infinite still lacks neighbours, and goes everywhere.
         """
-        pairs = [np.empty((2, 0), np.int32)]
+        parts = [Visits(*np.empty((3, 0), np.int32), np.empty(0))]
+        probes = np.where(np.isfinite(radius), probes, EVERYWHERE)
         for rows in row_slices(len(points), len(self)):
-            shifted, own, limit = points[rows] - self._origin, home[rows], reach[rows, None]
+            shifted, own, limit = points[rows] - self._origin, home[rows], radius[rows, None]
             own_norms = self._norms[own, None]
             furthest = np.sqrt(squared_norms(shifted))[:, None] + limit
             margin = _rounding_margin(furthest**2 + own_norms + self._norms, points.shape[1])
             apart = np.sqrt(self._scores(self._shifted[own]) + own_norms + margin)
             scores = self._scores(shifted)
             lead = scores - np.take_along_axis(scores, own[:, None], axis=1)
-            beyond = lead - margin > 2 * limit * apart
-            beyond[np.arange(len(own)), own] = True
-            point, cell = np.nonzero(~beyond)
-            pairs.append(np.array([point + rows.start, cell], np.int32))
-        return tuple(np.concatenate(pairs, axis=1))
+            gap = np.fmax((lead - margin) / (2 * apart), 0)
+            near = gap <= limit
+            near[np.arange(len(own)), own] = False
+            by_centre = np.argsort(scores, axis=1)
+            point, place = np.nonzero(np.take_along_axis(near, by_centre, axis=1))
+            counts = near.sum(axis=1)
+            rank = np.arange(len(point)) - np.repeat(np.cumsum(counts) - counts, counts)
+            cell = by_centre[point, place]
+            visits = Visits(point + rows.start, cell, rank, gap[point, cell])
+            parts.append(visits.where(rank < probes[visits.point]))
+        return Visits(*map(np.concatenate, zip(*parts)))
+
+
+class Visits(NamedTuple):
+    """Parallel arrays: a ``cell``, its ``rank`` among a ``point``'s, and the least ``gap`` to it."""
 
+    point: np.ndarray
+    cell: np.ndarray
+    rank: np.ndarray
+    gap: np.ndarray
 
-def scale_reach(radius: np.ndarray, reach: np.ndarray) -> np.ndarray:
-    """The share ``reach`` of each radius. A query that still lacks neighbours looks everywhere."""
-    return np.multiply(radius, reach, out=radius.copy(), where=np.isfinite(radius))
+    def where(self, wanted: np.ndarray) -> "Visits":
+        """Only the ``wanted`` visits."""
+        return Visits(*(values[wanted] for values in self))
 
 
 class PointSet:
@@ -121,14 +147,17 @@ class Shortlist:
         self._offers: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self._offered = 0
 
-    def search(self, reach: np.ndarray) -> None:
-        """Compare each query with its home cell, then with the cells within its ``reach``."""
+    def search(self, probes: np.ndarray) -> None:
+        """Compare each query with its home cell, then with as many others as ``probes`` allow."""
         if not (len(self._queries) and self._points.members):
             return
         cells = self._points.cells
         home = cells.locate(self._queries)
         self._visit(np.arange(len(home)), home)
-        self._visit(*cells.within_reach(self._queries, home, scale_reach(self.radius, reach)))
+        onward = cells.within_reach(self._queries, home, self.radius, probes * _LEAVES_PER_PROBE)
+        self._visit(*onward.where(onward.rank < FIRST_PROBES)[:2])
+        later = onward.where(onward.rank >= FIRST_PROBES)
+        self._visit(*later.where(later.gap <= self.radius[later.point])[:2])
 
     def _visit(self, queries: np.ndarray, cells: np.ndarray) -> None:
         for cell, visits in positions_by_value(cells).items():
