@@ -17,7 +17,8 @@ def delivery(spark, contents: dict[str, str]):
     return spark.createDataFrame(contents.items(), "file_name string, content string")
 
 
-def test_any_text_is_split_as_python_splits_it(spark):
+@pytest.mark.parametrize("piece_bytes", [1, 1 << 20])
+def test_any_text_is_split_as_python_splits_it(spark, piece_bytes):
     # Made-up files, many of them deliberately malformed.
     draw = random.Random(0)
     pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "\\", " ", "x", "é", "\U0001f30d", "#"]
@@ -31,7 +32,23 @@ def test_any_text_is_split_as_python_splits_it(spark):
         for name, content in contents.items()
         for number, record in enumerate(plain_records(content)[1:], start=1)
     ]
-    assert_same_rows(csv_files.split_records(delivery(spark, contents), ["a", "b"]), expected)
+    found = csv_files.split_records(delivery(spark, contents), ["a", "b"], piece_bytes)
+    assert_same_rows(found, expected)
+
+
+def test_a_large_file_is_numbered_through_its_pieces_or_skipped_once(spark):
+    body = "".join(f'"{number}\n,""",é\r\n\n' for number in range(1, 5001))
+    files = delivery(spark, {"good": "a,b\n" + body, "other": "x\n" + body, "blank": "\n" * 99})
+    assert rows(csv_files.split_records(files, ["a", "b"], piece_bytes=9)) == [
+        ("blank", None, None, "empty file"),
+        *(("good", number, [f'{number}\n,"', "é"], None) for number in range(1, 5001)),
+        ("other", None, None, "unexpected header"),
+    ]
+
+
+def test_a_plain_file_is_read_whole_if_a_field_holds_a_line_break(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('size,note\n5" wide,"two\nlines"\n')
+    assert rows(csv_files.read_csv(spark, str(tmp_path))) == [('5" wide', "two\nlines")]
 
 
 def test_very_long_fields_and_records_are_read_whole(spark):
@@ -121,6 +138,8 @@ def test_label_records_would_make_columns_text(spark):
     assert types["c01_001e"] == ["bigint", "string"]
     assert types["c01_001m"] == ["bigint", "double"]
     assert types["annotation"] == ["double", "double"]
+    labels_only = delivery(spark, {"f": content.removesuffix("1,Aland,7,8\n")})
+    assert set(rows(deliveries.profile_type_report(labels_only), "data_type")) == {("string",)}
 
 
 def test_a_folder_of_plain_files_is_typed_after_skipping_labels(spark, tmp_path):

@@ -1,16 +1,19 @@
 import csv
 import random
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_matches_sql, assert_same_rows, rows
 from tests.workbook_builder import sheet_row, workbook
+from tractwise import cli
 from tractwise.domain import PROFILE_HEADER, RATE_TYPES, TRACT_VALUES
 from tractwise.plans import deliveries
+from tractwise.plans.preparation import merged_overview
 from tractwise.queries import files as queries
 from tractwise.queries import merging
-from tractwise.queries.merging_sql import FEATURE_TABLE, GROUP_SUMMARY
+from tractwise.queries.merging_sql import FEATURE_TABLE, GROUP_SUMMARY, PREPARE_MERGED_TABLE
 from tractwise.sources import workbooks, xlsx
 
 TYPES = {"state": "string", "people": "bigint", "flag": "int", "rate": "double", "seen": "boolean"}
@@ -82,19 +85,39 @@ def test_large_workbooks_are_read_in_pieces_and_still_fail_as_a_whole(spark):
     sheet, shared = long_sheet(900), "<si><t>Aland</t></si>"
     readable = {
         "plain": workbook(sheet, shared),
+        "reordered": workbook(sheet.replace("<row r=", '<row spans="1:2" r='), shared),
         "commented": workbook(sheet.replace("</row>", '</row><!-- <row r="5"> -->'), shared),
     }
     damaged = {
         "unknown strings": workbook(sheet.replace("<c><v>8", '<c t="s"><v>8'), shared),
         "broken at the end": workbook(sheet + "<row>", shared),
     }
-    assert len(xlsx.split_workbook(readable["plain"], 1)) > 10
+    assert all(len(list(xlsx.split_workbook(content, 1))) > 10 for content in readable.values())
     table, unreadable = decode(spark, readable | damaged, piece_bytes=1)
     expected = [(name, number, "Aland", number) for name in readable for number in range(2, 902)]
     assert rows(table, "file_name", "row_no", "state", "people") == sorted(expected)
     assert [name for name, _ in rows(unreadable)] == sorted(damaged)
 
 
+@pytest.mark.parametrize("second_row", ["", '<row r="2"/>', sheet_row("no number")])
+def test_pieces_hold_every_row_once_whatever_follows_the_header(monkeypatch, second_row):
+    monkeypatch.setattr(xlsx, "_LONGEST_HEAD", 1000)
+    body = "".join(f'<row r="{number}"><c><v>{number}</v></c></row>' for number in range(5, 3000))
+    content = workbook(sheet_row("people") + second_row + body)
+    header, *expected = xlsx.first_sheet_rows(content)
+    pieces = [list(xlsx.first_sheet_rows(piece)) for piece in xlsx.split_workbook(content, 1)]
+    assert [row for piece in pieces for row in piece[1:]] == expected
+    assert all(piece[0] == header for piece in pieces)
+    assert len(pieces) > 10 or "no number" in second_row
+
+
+def test_the_columns_are_those_of_all_workbooks(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(workbook(sheet_row("State") + sheet_row("Aland")))
+    (tmp_path / "b.xlsx").write_bytes(workbook(sheet_row("Pop2010", "state") + sheet_row(4, "B")))
+    table = workbooks.read_workbooks(spark, str(tmp_path))
+    assert table.columns == ["state", "pop2010"] and rows(table) == [("Aland", None), ("B", 4)]
+
+
 @pytest.mark.parametrize("piece_bytes", [1, workbooks.PIECE_BYTES])
 def test_no_flipped_byte_stops_the_job_or_changes_a_value(spark, piece_bytes):
     # Made-up files, deliberately corrupted.
@@ -162,6 +185,15 @@ def test_the_study_reads_a_published_workbook_and_csv_files(spark, small_dir, tm
             csv.writer(file).writerows(records(name))
     assert_matches_sql(merging.feature_table(spark, str(tmp_path)), FEATURE_TABLE, small_dir)
 
+    command = ["prepare", "--output", str(tmp_path / "out")]
+    published = {"education_profile": "Survey 5Y.txt", "food_access": "Atlas [2]", "obesity_rates": "r"}
+    for table, name in published.items():
+        (file,) = tmp_path.glob(f"{table}.*")
+        command += ["--table", table, str(shutil.copy(file, tmp_path / name))]
+    cli.main(command)
+    overview = merged_overview(spark.read.parquet(str(tmp_path / "out" / "merged")))
+    assert_matches_sql(overview, PREPARE_MERGED_TABLE, small_dir)
+
 
 def test_the_plain_reader_refuses_a_damaged_workbook(spark, tmp_path):
     (tmp_path / "a.xlsx").write_bytes(workbook(sheet_row("state")))

@@ -125,10 +125,13 @@ def parse_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def with_inferred_types(df: DataFrame, exempt: Sequence[str] = ()) -> DataFrame:
     """Give every column of an all-text table its type and its nulls, but for the ``exempt``."""
-    types = infer_types(df.drop(*exempt))
+    return cast_columns(df, infer_types(df.drop(*exempt)))
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """A quicker ``parse_columns``, for ``types`` that a census has shown every cell to fit."""
 
     def converted(name: str) -> str:
-        # Inference has seen that every cell fits, so its spelling needs no second check.
         cell = quoted(name)
         return f"if({is_missing_text(cell)}, NULL, try_cast({cell} AS {types[name]})) AS {cell}"
 

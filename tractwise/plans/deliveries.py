@@ -17,14 +17,19 @@ from tractwise.domain import (
     WORKBOOK_TYPES,
 )
 from tractwise.operators import census
-from tractwise.operators.joins import join_all
+from tractwise.operators.columns import select_columns
+from tractwise.operators.joins import inner_join, lookup
 from tractwise.plans.preparation import by_name, label_rates, prune_rates, state_rollup, state_rows
 from tractwise.runtime import concurrently, materialize
 from tractwise.sources import csv_files, workbooks
 from tractwise.sources.csv_files import ORIGIN
 from tractwise.sources.files import read_delivery
+from tractwise.sources.locations import Source
 from tractwise.sources.tables import save_table
 
+# The origins of a merged row's two records.
+TRACES = ("profile_origin", "rate_origin")
+
 
 def _save_with_quarantine(
     rows: DataFrame, rejected: DataFrame, output: str, name: str
@@ -43,13 +48,23 @@ def load_workbooks(files: DataFrame, output: str) -> DataFrame:
     return _save_with_quarantine(rows, unreadable, output, "tracts")
 
 
-def load_profile_files(files: DataFrame, output: str, as_text: Sequence[str] = ()) -> DataFrame:
-    """Save the states' records as ``profile``, typed by all their cells except for ``as_text``."""
+def load_profile_files(files: DataFrame, output: str) -> DataFrame:
+    """Save the states' records as ``profile``, every column typed by all its cells."""
+    return _load_profile(files, output)[0]
+
+
+def _load_profile(
+    files: DataFrame, output: str, as_text: Sequence[str] = ()
+) -> tuple[DataFrame, list[str]]:
+    """The saved profile, and its columns with gaps or markers. One census decides both."""
     records = materialize(csv_files.split_records(files, PROFILE_HEADER))
     states = state_rows(csv_files.accepted_records(records, PROFILE_HEADER))
-    typed = census.with_inferred_types(states, exempt=(*ORIGIN, *as_text))
-    rows = census.parse_columns(typed, dict.fromkeys(as_text, "string"))
-    return _save_with_quarantine(rows, csv_files.rejected_records(records), output, "profile")
+    counts = census.text_census(states.drop(*ORIGIN, *as_text), [SUPPRESSION_MARKER])
+    verdicts = counts.select("column_name", census.needed_type(), census.is_intact()).collect()
+    types = {name: data_type for name, data_type, _ in verdicts} | dict.fromkeys(as_text, "string")
+    rows, rejected = census.cast_columns(states, types), csv_files.rejected_records(records)
+    flawed = [name for name, _, intact in verdicts if not intact]
+    return _save_with_quarantine(rows, rejected, output, "profile"), flawed
 
 
 def load_rate_files(files: DataFrame, output: str) -> DataFrame:
@@ -66,12 +81,14 @@ def profile_type_report(files: DataFrame) -> DataFrame:
     cells = csv_files.accepted_records(records, PROFILE_HEADER).drop(*ORIGIN)
     states = materialize(census.text_census(state_rows(cells)))
     labels = census.text_census(cells.filter(F.col("geo_id") == LABEL_ROW_ID))
+    has_cells = sum(F.col(f"n_{kind}") for kind in census.CELL_KINDS) > 0
+    data_type = F.when(has_cells, census.needed_type()).otherwise("string")
     with_labels = census.add_censuses(states, labels).select(
-        "column_name", census.needed_type().alias("type_with_labels")
+        "column_name", data_type.alias("type_with_labels")
     )
     return states.join(with_labels, "column_name").select(
         "column_name",
-        census.needed_type().alias("data_type"),
+        data_type.alias("data_type"),
         "type_with_labels",
         "n_missing",
         F.expr("n_whole + n_decimal AS n_numeric"),
@@ -83,13 +100,18 @@ def _export_rollup(files: DataFrame, output: str) -> DataFrame:
     return save_table(state_rollup(load_workbooks(files, output)), f"{output}/rollup")
 
 
-def export_workbook_rollup(spark: SparkSession, source: str, output: str) -> DataFrame:
+def export_workbook_rollup(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Read all tract workbooks and save their roll-up by state."""
     return _export_rollup(read_delivery(spark, source, "access_workbooks"), output)
 
 
-def prepare_from_files(spark: SparkSession, source: str, output: str) -> DataFrame:
+def prepare_from_files(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Read workbooks and CSV files, and save the state roll-up and the merged modelling table."""
+    return merge_deliveries(spark, source, output)[1]
+
+
+def merge_deliveries(spark: SparkSession, source: Source, output: str) -> tuple[DataFrame, DataFrame]:
+    """The merged table twice: with the ``TRACES`` of its rows, and as it is saved without them."""
     tract_files, profile_files, rate_files = (
         read_delivery(spark, source, name)
         for name in ("access_workbooks", "profile_files", "rate_files")
@@ -99,12 +121,18 @@ def prepare_from_files(spark: SparkSession, source: str, output: str) -> DataFra
         return by_name(_export_rollup(tract_files, output))
 
     def profile() -> DataFrame:
-        typed = load_profile_files(profile_files, output, as_text=PROFILE_KEYS).drop(*ORIGIN)
-        return census.prune_columns(typed, markers=[SUPPRESSION_MARKER], keep=PROFILE_KEYS)
+        saved, flawed = _load_profile(profile_files, output, as_text=PROFILE_KEYS)
+        return _traced(saved.drop(*flawed), TRACES[0])
 
     def rates() -> DataFrame:
-        return label_rates(prune_rates(load_rate_files(rate_files, output).drop(*ORIGIN)))
+        return _traced(label_rates(prune_rates(load_rate_files(rate_files, output))), TRACES[1])
+
+    states, profiles, outcomes = concurrently(spark, rollup, profile, rates)
+    # Offices send records more than once, so there a name may repeat any number of times.
+    traced = inner_join(materialize(lookup(profiles, states, "name")), outcomes, "name")
+    traced = select_columns(traced, dict.fromkeys([*states.columns, *traced.columns]))
+    return traced, save_table(traced.drop(*TRACES), f"{output}/merged")
+
 
-    tables = concurrently(spark, rollup, profile, rates)
-    # Offices send records more than once, so here a name may repeat any number of times.
-    return save_table(join_all(tables, "name"), f"{output}/merged")
+def _traced(records: DataFrame, name: str) -> DataFrame:
+    return records.withColumn(name, F.struct(*ORIGIN)).drop(*ORIGIN)

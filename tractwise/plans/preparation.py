@@ -22,20 +22,21 @@ from tractwise.operators.joins import join_all
 from tractwise.operators.summaries import summarize
 from tractwise.runtime import concurrently, materialize
 from tractwise.sources.formats import read_source
+from tractwise.sources.locations import Source
 from tractwise.sources.tables import save_table
 
 
-def read_tracts(spark: SparkSession, source: str) -> DataFrame:
+def read_tracts(spark: SparkSession, source: Source) -> DataFrame:
     """The published tract table."""
     return read_source(spark, source, "food_access", ("state", *MEASURES))
 
 
-def read_profile(spark: SparkSession, source: str) -> DataFrame:
+def read_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The education profile: all text, one row per state and one row of descriptions."""
     return read_source(spark, source, "education_profile", PROFILE_KEYS, typed=False)
 
 
-def read_rates(spark: SparkSession, source: str) -> DataFrame:
+def read_rates(spark: SparkSession, source: Source) -> DataFrame:
     """The obesity rate of each state."""
     return read_source(spark, source, "obesity_rates", ("name", "obesity"))
 
@@ -49,7 +50,7 @@ class Sources:
     rates: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, source: str) -> "Sources":
+    def read(cls, spark: SparkSession, source: Source) -> "Sources":
         """Read all three from one folder, and check that they have the columns the study names."""
         return cls(
             *concurrently(
@@ -112,7 +113,7 @@ def merged_table(sources: Sources, output: str | None = None, prune: bool = True
     return save_table(merged, f"{output}/merged") if output else merged
 
 
-def prepare_merged_table(spark: SparkSession, source: str, output: str) -> DataFrame:
+def prepare_merged_table(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Clean the three sources, and save the state roll-up and the merged modelling table."""
     return merged_table(Sources.read(spark, source), output)
 

@@ -14,6 +14,7 @@ from tractwise.operators.validation import REPEATED_KEY, check_rows, failure_cou
 from tractwise.plans.corrections import read_revisions
 from tractwise.plans.preparation import Sources, by_name, read_tracts, state_rows
 from tractwise.runtime import concurrently, materialize
+from tractwise.sources.locations import Source
 from tractwise.sources.tables import save_table
 
 # What makes a tract row unfit for the roll-up, by the name of the rule.
@@ -32,7 +33,7 @@ def _validate(rows: DataFrame, name: str, key: str, output: str) -> DataFrame:
     return failure_counts(saved, [*failures, REPEATED_KEY]).select(F.lit(name).alias("source"), "*")
 
 
-def validate_tracts(spark: SparkSession, source: str, output: str) -> DataFrame:
+def validate_tracts(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Check tracts and their corrections, save passed and quarantined rows, and count failures."""
     tracts = read_tracts(spark, source)
     revisions = read_revisions(spark, source).filter("NOT withdrawn")

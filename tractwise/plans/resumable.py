@@ -10,6 +10,7 @@ from tractwise.operators.splits import holdout, sides
 from tractwise.plans import preparation
 from tractwise.plans.knn_studies import search_grid
 from tractwise.runtime import literal_table
+from tractwise.sources.locations import Source
 from tractwise.sources.tables import save_table
 from tractwise.sources.versioned import VersionedTable
 
@@ -30,7 +31,7 @@ class StagedStudy:
     """Each stage saves a table under its name, and enters a ledger only once that is whole."""
 
     spark: SparkSession
-    source: str
+    source: Source
     output: str
 
     def run(self, stop_after: str | None = None) -> None:
@@ -89,7 +90,7 @@ class StagedStudy:
         return Knn(winner.k, winner.weights).fit(train).score(test)
 
 
-def resume_study(spark: SparkSession, source: str, output: str) -> DataFrame:
+def resume_study(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Start or resume the neighbour study at ``output``, and report on its stages."""
     study = StagedStudy(spark, source, output)
     study.run()

@@ -2,11 +2,12 @@
 
 ``read_csv`` is the quick way in for trusted files. Deliveries go through ``split_records``, which
 also numbers the records and checks headers and field counts, so that everything that is left out
-can be accounted for. Spark's CSV reader reports none of these. All parsing stays in the JVM.
+can be accounted for. Spark's CSV reader reports none of these. Python only cuts large files at the
+ends of records; fields are parsed in the JVM.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 from tractwise.functions.cells import is_missing_text, parse_text
 from tractwise.functions.schema import quoted
 from tractwise.operators.census import parse_columns, with_inferred_types
-from tractwise.sources.files import spread
+from tractwise.sources.files import PIECE_BYTES, in_pieces
 
 # Where a record came from.
 ORIGIN = ("file_name", "record_no")
 
-_RECORDS_PER_PIECE = 256
+_RECORDS_PER_PIECE = 2048
 
 # A field is an optional quoted part followed by plain text. Possessive quantifiers keep matching
 # linear and free of recursion, however long a field is.
@@ -29,6 +30,7 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _RECORD = rf"\G(?:{_BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _FIELD_AFTER_COMMA = rf",({_FIELD})"
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?+(.*+)'
+_ENDS_WITHIN_QUOTES = rf'(?s)\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 
 
 def read_csv(
@@ -36,14 +38,16 @@ def read_csv(
     path: str,
     types: Mapping[str, str] | None = None,
     skip: Column | None = None,
-    multiline: bool = True,
 ) -> DataFrame:
     """Read CSV files with one common header, recognising missing values and inferring types.
 
     Rows that match ``skip``, such as a row of descriptions, are left out before types are inferred
-    from all the others. Declared ``types`` save that pass. If no field holds a line break, turn
-    ``multiline`` off so that Spark can split large files.
+    from all the others. Declared ``types`` save that pass. Large files are split among tasks,
+    unless a scan of their lines finds a field that holds a line break.
     """
+    line = F.col("value")
+    unfinished = spark.read.text(path).filter(line.contains('"') & line.rlike(_ENDS_WITHIN_QUOTES))
+    multiline = not unfinished.isEmpty()
     options = {"header": True, "escape": '"', "multiLine": multiline, "enforceSchema": False}
     text = spark.read.options(**options).csv(path)
     if skip is not None:
@@ -68,30 +72,46 @@ def _is_header(record: Column, header: Sequence[str]) -> Column:
     return (F.size(fields) == len(header)) & F.array_join(fields, "\n").rlike(rf"(?iu)\A{names}\z")
 
 
-def split_records(files: DataFrame, header: Sequence[str]) -> DataFrame:
+def _cut(content: memoryview) -> Iterator[bytes]:
+    """Files that repeat the header, and all but the last have ``_RECORDS_PER_PIECE`` records."""
+    record = rf"(?:\r?\n)*+(?!\Z){_FIELD}(?:,{_FIELD})*+".encode()
+    records = re.compile(b"(?:%s){1,%d}+" % (record, _RECORDS_PER_PIECE))
+    header = re.match(rb"(?:\xef\xbb\xbf)?+" + record, content)
+    body = header and records.match(content, header.end())
+    if not body:
+        yield header[0] if header else b""
+    while body:
+        yield header[0] + body[0]
+        body = records.match(content, body.end())
+
+
+def split_records(
+    files: DataFrame, header: Sequence[str], piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """One row per record: ``file_name``, ``record_no`` (from 1), ``fields`` and ``problem``.
 
     ``problem`` is null unless the record has more fields than the header. A file that is empty, or
     whose header in lower case is not ``header``, gives a single row with a problem and no number.
     Byte-order marks and empty lines are ignored, and lines may end in LF or CRLF.
     """
-    files = files.select("file_name", "content")
     text, first = F.col("content").cast("string"), F.get("records", 0)
     file_problem = F.when(first.isNull(), "empty file")
     file_problem = file_problem.when(~_is_header(first, header), "unexpected header")
-    body = F.expr("if(file_problem IS NULL, slice(records, 2, size(records)), array(NULL))")
-    records = (
-        files.select("file_name", F.regexp_extract_all(text, F.lit(_RECORD)).alias("records"))
-        .withColumn("file_problem", file_problem)
-        .select("file_name", "file_problem", F.posexplode(body).alias("position", "record"))
+    body = F.expr(
+        """CASE WHEN file_problem IS NULL THEN slice(records, 2, size(records))
+                WHEN piece = 0 THEN array(NULL) END"""
     )
+    number = F.col("piece") * _RECORDS_PER_PIECE + F.col("position") + 1
     too_long = F.when(F.size("fields") > len(header), "too many fields")
     return (
-        spread(records, F.floor(F.col("position") / _RECORDS_PER_PIECE), files)
+        in_pieces(files, _cut, piece_bytes)
+        .withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD)))
+        .withColumn("file_problem", file_problem)
+        .select("file_name", "piece", "file_problem", F.posexplode(body).alias("position", "record"))
         .withColumn("fields", _fields(F.col("record")))
         .select(
             "file_name",
-            F.expr("if(file_problem IS NULL, position + 1L, NULL) AS record_no"),
+            F.when(F.col("file_problem").isNull(), number).alias("record_no"),
             "fields",
             F.coalesce("file_problem", too_long).alias("problem"),
         )

@@ -1,39 +1,140 @@
-"""Delivered files as a table with one row per file: ``file_name``, ``received_at``, ``content``."""
+"""Delivered files as a table with one row per file: ``file_name``, ``received_at``, ``content``.
 
+Spark's readers pass over files that are empty or whose names look hidden. A delivery must account
+for those too, so the folder's own listing is held against what Spark reads.
+"""
+
+import math
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from tractwise.runtime import literal_table, scratch_folder, ship_package
 from tractwise.sources import filesystem
+from tractwise.sources.locations import Source, locate, own_path
 from tractwise.sources.tables import read_table
 
+# A larger file is cut into pieces, which different tasks decode.
+PIECE_BYTES = 1 << 20
+
+BATCH_SETTING = "spark.tractwise.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 16 << 30
+
+# A backlog that is under the limit still takes about this many batches.
+BACKLOG_BATCHES = 3
+
+# Spark would ignore files that are dated over a week before the newest it has seen.
+_ANY_AGE = "365000d"
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_HIDDEN = re.compile(r"(^|/)(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(/|$)")
+
+# How files begin; anything else is taken for CSV.
+_SIGNATURES = {b"PAR1": "parquet", b"PK\x03\x04": "xlsx"}
+_FILES_SNIFFED = 16
+
+
+def stream_reader(spark: SparkSession, backlog_bytes: int = 0) -> DataStreamReader:
+    """A reader that takes up every new file however old its date, in batches of bounded size."""
+    limit = int(spark.conf.get(BATCH_SETTING, str(DEFAULT_BATCH_BYTES)))
+    batch = min(limit, math.ceil(backlog_bytes / BACKLOG_BATCHES) or limit)
+    return spark.readStream.options(maxFileAge=_ANY_AGE, maxBytesPerTrigger=batch)
+
+
+def is_overlooked(file: filesystem.File) -> bool:
+    """Whether Spark's readers give no row for this file."""
+    return not file.size or bool(_HIDDEN.search(file.name))
+
+
+def sniff_format(spark: SparkSession, path: str) -> str:
+    """Whether the files at ``path`` are "parquet", "xlsx" or "csv", whatever they are called."""
+    files = sorted(filesystem.list_files(spark, path), key=is_overlooked)[:_FILES_SNIFFED]
+    kinds = (_SIGNATURES.get(filesystem.first_bytes(spark, file.path, 4)) for file in files)
+    return next(filter(None, kinds), "csv")
 
 
-def read_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The files in ``folder``, as a table or as a stream that takes up each new file once."""
-    reader = spark.readStream if streaming else spark.read
-    return (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .load(folder)
-        .selectExpr(
-            "substring_index(path, '/', -1) AS file_name",
-            "CAST(modificationTime AS timestamp_ntz) AS received_at",
-            "content",
-        )
-    )
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Every file below the folder ``path``, named from there, or else the one file at ``path``."""
+    listing = filesystem.list_files(spark, path)
+    overlooked = list(filter(is_overlooked, listing))
+    if len(overlooked) == len(listing):
+        return read_overlooked(spark, overlooked)
+    prefix = listing[0].path.removesuffix(listing[0].name)
+    plain = _read_plain(spark.read, path, prefix)
+    return plain.union(read_overlooked(spark, overlooked)) if overlooked else plain
 
 
-def read_delivery(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def stream_folder(spark: SparkSession, folder: str, backlog_bytes: int = 0) -> DataFrame:
+    """Each new file below ``folder`` once, except for those that Spark overlooks."""
+    prefix = filesystem.qualified(spark, folder) + "/"
+    return _read_plain(stream_reader(spark, backlog_bytes), folder, prefix)
+
+
+def read_overlooked(spark: SparkSession, files: Sequence[filesystem.File]) -> DataFrame:
+    """The rows of these ``files``. Spark reads their contents from copies with plain names."""
+    listed = [(at, file.name, file.modified_ms) for at, file in enumerate(files)]
+    table, content = literal_table(spark, listed, "number int, name string, ms long"), F.lit(b"")
+    if any(file.size for file in files):
+        copies = scratch_folder(spark)
+        for number, file in enumerate(files):
+            filesystem.copy_file(spark, file.path, f"{copies}/{number}")
+        read = spark.read.format("binaryFile").load(copies)
+        numbered = read.selectExpr("int(substring_index(path, '/', -1)) AS number", "content")
+        table, content = table.join(numbered, "number", "left"), F.coalesce("content", content)
+    return _file_rows(table, F.col("name"), F.timestamp_millis("ms"), content)
+
+
+def is_packed(spark: SparkSession, source: Source, name: str) -> bool:
+    """Whether the delivery ``name`` is a Parquet table of files, rather than the files themselves."""
+    if path := own_path(source, name):
+        return sniff_format(spark, path) == "parquet"
+    return filesystem.exists(spark, locate(source, name))
+
+
+def read_delivery(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Files packed into the table ``<name>.parquet`` or, failing that, lying in ``<name>/``."""
-    if filesystem.exists(spark, f"{folder}/{name}.parquet"):
-        return read_table(spark, folder, name, ("file_name", "content"))
-    return read_folder(spark, f"{folder}/{name}")
+    if is_packed(spark, source, name):
+        return read_table(spark, source, name, ("file_name", "content"))
+    return read_folder(spark, locate(source, name, suffix=""))
 
 
-def spread(pieces: DataFrame, number: Column | str, files: DataFrame) -> DataFrame:
-    """Shuffle the numbered ``pieces`` of ``files``, so that no file keeps a single task busy.
+def in_pieces(
+    files: DataFrame, cut: Callable[[memoryview], Iterable[bytes]], piece_bytes: int
+) -> DataFrame:
+    """``file_name``, ``piece`` and ``content``: small files whole, and larger ones ``cut`` up.
 
+    Pieces leave their task one by one and are shuffled, so that no file keeps a single task busy.
     Every core gets a task, since stored size says little about the work of decoding.
     """
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
-    return pieces.repartition(tasks, "file_name", number)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            large = pc.greater(pc.binary_length(batch["content"]), piece_bytes)
+            yield batch.filter(pc.invert(large))
+            for at in pc.indices_nonzero(large).to_pylist():
+                name, content = batch["file_name"][at].as_py(), batch["content"][at].as_buffer()
+                for number, piece in enumerate(cut(memoryview(content))):
+                    yield pa.record_batch([[name], [number], [piece]], batch.schema)
+
+    spark = files.sparkSession
+    ship_package(spark)
+    whole = files.selectExpr("file_name", "0L AS piece", "coalesce(binary(content), X'') AS content")
+    tasks = max(spark.sparkContext.defaultParallelism, whole.rdd.getNumPartitions())
+    return whole.mapInArrow(split, whole.schema).repartition(tasks, "file_name", "piece")
+
+
+def _read_plain(reader, path: str, prefix: str) -> DataFrame:
+    reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    read = reader.option("recursiveFileLookup", True).load(filesystem.without_wildcards(path))
+    name = F.substr("path", F.lit(len(prefix) + 1))
+    return _file_rows(read, name, F.col("modificationTime"), F.col("content"))
+
+
+def _file_rows(table: DataFrame, name: Column, modified: Column, content: Column) -> DataFrame:
+    columns = table.select(name, modified.cast("timestamp_ntz"), content)
+    return columns.toDF("file_name", "received_at", "content")

@@ -1,10 +1,22 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+from collections.abc import Iterator
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A listed file. Its ``name`` is its full ``path`` from the folder that was listed."""
+
+    name: str
+    path: str
+    size: int
+    modified_ms: int
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -36,6 +48,50 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its scheme, as Spark reports the paths of files."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def without_wildcards(path: str) -> str:
+    """``path`` escaped so that Spark's readers take brackets and stars in it as they are."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def list_files(spark: SparkSession, path: str) -> list[File]:
+    """All files below a folder in order of name, empty and hidden ones too, or the file itself."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"There is nothing at {path}")
+
+    def below(folder, prefix: str) -> Iterator[File]:
+        for status in system.listStatus(folder):
+            child = status.getPath()
+            full = child.toString()
+            name = prefix + full.rpartition("/")[2]
+            if status.isDirectory():
+                yield from below(child, f"{name}/")
+            else:
+                yield File(name, full, status.getLen(), status.getModificationTime())
+
+    return sorted(below(location, ""))
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The beginning of a file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def copy_file(spark: SparkSession, path: str, target: str) -> None:
+    """Stream a file into a new one. Fails if that is already there."""
+    (system, location), (other_system, other) = _resolve(spark, path), _resolve(spark, target)
+    with closing(system.open(location)) as read, closing(other_system.create(other, False)) as copy:
+        read.transferTo(copy)
+
+
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a small file, with its parent folders. Fails if it is already there."""
     system, location = _resolve(spark, path)

@@ -7,27 +7,39 @@ from pyspark.sql import DataFrame, SparkSession
 from tractwise.functions.schema import require_columns
 from tractwise.sources import filesystem
 from tractwise.sources.csv_files import read_csv
+from tractwise.sources.files import sniff_format
+from tractwise.sources.locations import Source, locate, own_path
 from tractwise.sources.workbooks import read_workbooks
 
+_FORMATS = ("parquet", "csv", "xlsx")
+
 
 def read_source(
-    spark: SparkSession, folder: str, name: str, required: Sequence[str] = (), typed: bool = True
+    spark: SparkSession, source: Source, name: str, required: Sequence[str] = (), typed: bool = True
 ) -> DataFrame:
-    """Read ``<name>.parquet``, ``.csv`` or ``.xlsx``, each a file or a folder of such files.
+    """Read the table at its own path, or else ``<name>.parquet``, ``.csv`` or ``.xlsx``.
 
-    Column names come in lower case. Unless ``typed``, the cells of CSV files and workbooks stay
-    text. An absent ``required`` column is an error.
+    Each may be a file or a folder of such files. Column names come in lower case. Unless ``typed``,
+    the cells of CSV files and workbooks stay text. An absent ``required`` column is an error.
     """
     types = None if typed else {}
-    readers = {
-        "parquet": spark.read.parquet,
-        "csv": lambda path: read_csv(spark, path, types),
-        "xlsx": lambda path: read_workbooks(spark, path, types),
-    }
-    for extension, read in readers.items():
-        if filesystem.exists(spark, path := f"{folder}/{name}.{extension}"):
-            table = read(path)
-            table = table.toDF(*map(str.lower, table.columns))
-            require_columns(table, required, name)
-            return table
-    raise FileNotFoundError(f"{folder} has no {name} as {', '.join(readers)}")
+    match _find(spark, source, name):
+        case "parquet", path:
+            table = spark.read.parquet(filesystem.without_wildcards(path))
+        case "csv", path:
+            table = read_csv(spark, filesystem.without_wildcards(path), types)
+        case _, path:
+            table = read_workbooks(spark, path, types)
+    table = table.toDF(*map(str.lower, table.columns))
+    require_columns(table, required, name)
+    return table
+
+
+def _find(spark: SparkSession, source: Source, name: str) -> tuple[str, str]:
+    """The table's format and path."""
+    if path := own_path(source, name):
+        return sniff_format(spark, path), path
+    for kind in _FORMATS:
+        if filesystem.exists(spark, path := locate(source, name, f".{kind}")):
+            return kind, path
+    raise FileNotFoundError(f"There is no {locate(source, name, '')} as {', '.join(_FORMATS)}")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tractwise.functions.schema import require_columns
+from tractwise.sources.filesystem import without_wildcards
+from tractwise.sources.locations import Source, locate
 
 # Standard CSV quoting, with none of Spark's trimming or line-end guessing.
 _LOSSLESS_CSV = {
@@ -20,10 +22,10 @@ _LOSSLESS_CSV = {
 
 
 def read_table(
-    spark: SparkSession, folder: str, name: str, required: Sequence[str] = ()
+    spark: SparkSession, source: Source, name: str, required: Sequence[str] = ()
 ) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, failing at once if a ``required`` column is absent."""
-    table = spark.read.parquet(f"{folder}/{name}.parquet")
+    """Read the Parquet table ``name``, failing at once if a ``required`` column is absent."""
+    table = spark.read.parquet(without_wildcards(locate(source, name)))
     require_columns(table, required, name)
     return table
 

@@ -2,9 +2,9 @@
 
 import itertools
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -15,14 +15,11 @@ from tractwise.operators.census import with_inferred_types
 from tractwise.operators.joins import lookup
 from tractwise.runtime import materialize, ship_package
 from tractwise.sources import xlsx
-from tractwise.sources.files import read_folder, spread
+from tractwise.sources.files import PIECE_BYTES, in_pieces, read_folder
 
 # Where a sheet row came from.
 ORIGIN = ("file_name", "row_no")
 
-# A larger file is cut into pieces with about this much XML each.
-PIECE_BYTES = 1 << 20
-
 _DECODED = pa.schema(
     {
         "file_name": pa.string(),
@@ -39,11 +36,11 @@ def read_workbooks(
 ) -> DataFrame:
     """The first sheets of one workbook or of a folder of them. An unreadable one is an error.
 
-    Without declared ``types``, the columns are those of the first file's header, in lower case.
+    Without declared ``types``, the columns are those of all files' headers, in lower case.
     Their types are inferred from all cells, unless ``types`` is empty, which leaves them text.
     """
     files = read_folder(spark, path)
-    declared = types or dict.fromkeys(_first_header(files), "string")
+    declared = types or dict.fromkeys(_all_titles(files), "string")
     rows, unreadable = decode_workbooks(files, declared)
     if file := unreadable.first():
         raise ValueError(f"Cannot read the workbook {file.file_name}: {file.problem}")
@@ -61,22 +58,12 @@ def decode_workbooks(
     anywhere gives no rows. Large workbooks are cut into pieces, which different tasks decode.
     """
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            large = pc.greater(pc.binary_length(batch["content"]), piece_bytes)
-            yield batch.filter(pc.invert(large))
-            for file in batch.filter(large).to_pylist():
-                for number, piece in enumerate(_pieces(file["content"], piece_bytes)):
-                    yield pa.record_batch([[file["file_name"]], [number], [piece]], batch.schema)
-
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
                 yield from _decode_file(name.as_py(), content.as_py(), types)
 
-    ship_package(files.sparkSession)
-    files = files.selectExpr("file_name", "0 AS piece", "coalesce(content, X'') AS content")
-    pieces = spread(files.mapInArrow(split, files.schema), "piece", files)
+    pieces = in_pieces(files, partial(_pieces, piece_bytes=piece_bytes), piece_bytes)
     decoded = materialize(pieces.mapInArrow(decode, from_arrow_schema(_DECODED)))
 
     problems = materialize(decoded.filter("problem IS NOT NULL").select("file_name", "problem"))
@@ -97,17 +84,28 @@ def _typed_rows(decoded: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return decoded.withColumn("whole_values", whole_values).selectExpr(*ORIGIN, *columns)
 
 
-def _first_header(files: DataFrame) -> list[str]:
+def headers(files: DataFrame) -> DataFrame:
+    """Each ``file_name`` with the distinct lower-case ``titles`` of its header, if it has one."""
+
+    def read_titles(content: bytes) -> list[str]:
+        try:
+            return list(_header(xlsx.first_sheet_rows(content)))
+        except xlsx.UNREADABLE:
+            return []
+
     @F.arrow_udf("array<string>")
     def titles(contents: pa.Array) -> pa.Array:
-        headers = (_header(xlsx.first_sheet_rows(content.as_py())) for content in contents)
-        return pa.array(map(list, headers), pa.list_(pa.string()))
+        return pa.array([read_titles(cell.as_py()) for cell in contents], pa.list_(pa.string()))
 
     ship_package(files.sparkSession)
-    first = files.select(F.min("file_name")).first()[0]
-    if first is None:
-        raise ValueError("There is no workbook to take a header from")
-    return files.filter(F.col("file_name") == first).select(titles("content")).first()[0]
+    return files.select("file_name", titles("content").alias("titles"))
+
+
+def _all_titles(files: DataFrame) -> list[str]:
+    """The titles of all files, in the order in which they first appear."""
+    placed = headers(files).select("file_name", F.posexplode("titles").alias("at", "title"))
+    firsts = placed.groupBy("title").agg(F.min(F.struct("file_name", "at")).alias("first"))
+    return [row.title for row in sorted(firsts.collect(), key=lambda row: row.first)]
 
 
 def _header(rows: Iterator[xlsx.Row]) -> dict[str, int]:
@@ -120,11 +118,13 @@ def _header(rows: Iterator[xlsx.Row]) -> dict[str, int]:
     return columns
 
 
-def _pieces(content: bytes, piece_bytes: int) -> list[bytes]:
+def _pieces(stored: memoryview, piece_bytes: int) -> Iterator[bytes]:
+    """A workbook's pieces. If it proves damaged, the last is all of it, for the decoder to report."""
+    content = bytes(stored)
     try:
-        return xlsx.split_workbook(content, piece_bytes)
+        yield from xlsx.split_workbook(content, piece_bytes)
     except xlsx.UNREADABLE:
-        return [content]
+        yield content
 
 
 def _records(name: str, content: bytes, types: Mapping[str, str]) -> Iterator[tuple]:
@@ -140,11 +140,11 @@ def _records(name: str, content: bytes, types: Mapping[str, str]) -> Iterator[tu
         yield name, row_no, values, None
 
 
-def _decode_file(name: str, content: bytes, types: Mapping[str, str]) -> list[pa.RecordBatch]:
-    """All rows of a workbook or, if any part of it is damaged, one row that says so."""
+def _decode_file(name: str, content: bytes, types: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
+    """A workbook's rows, up to a last one that names the problem if it is damaged."""
     try:
-        batches = itertools.batched(_records(name, content, types), _BATCH_ROWS)
-        return [pa.record_batch(list(zip(*batch)), schema=_DECODED) for batch in batches]
+        for batch in itertools.batched(_records(name, content, types), _BATCH_ROWS):
+            yield pa.record_batch(list(zip(*batch)), schema=_DECODED)
     except xlsx.UNREADABLE as error:
         problem = f"{type(error).__name__}: {error}"
-        return [pa.record_batch([[name], [None], [None], [problem]], schema=_DECODED)]
+        yield pa.record_batch([[name], [None], [None], [problem]], schema=_DECODED)

@@ -2,7 +2,6 @@
 
 import functools
 import io
-import itertools
 import posixpath
 import re
 import zipfile
@@ -26,7 +25,14 @@ UNREADABLE = (
 )
 
 _CHUNK_BYTES = 1 << 15
-_NUMBERED_ROW = re.compile(rb'<row r="(\d+)"')
+
+# The start of a row that states its number, or else markup in which a look-alike could hide.
+_NUMBERED_ROW = re.compile(
+    rb"""<(?:(?P<prefix>\w+:|)row\s(?:[^<>]*?\s)?r\s*=\s*["'](?P<number>\d+)["']"""
+    rb"|!--.*?(?:-->|\Z)|!\[CDATA\[.*?(?:\]\]>|\Z)|\?.*?(?:\?>|\Z))",
+    re.DOTALL,
+)
+_LONGEST_HEAD = 4 << 20
 
 # Text and numbers come as the text that is stored, and errors as None.
 Cell = str | None
@@ -53,29 +59,40 @@ def first_sheet_rows(content: bytes) -> Iterator[Row]:
                 yield row_no, cells
 
 
-def split_workbook(content: bytes, piece_bytes: int) -> list[bytes]:
+def split_workbook(content: bytes, piece_bytes: int) -> Iterator[bytes]:
     """Workbooks that share out the first sheet's rows, and all start with its first row.
 
-    The sheet is cut, unparsed, in front of rows that state their number. If its markup leaves any
-    doubt about where rows start, the workbook stays whole.
+    The sheet is cut as it streams by, unparsed, in front of rows that state their number. If the
+    row after the first does not, the workbook stays whole.
     """
     first_row, _ = next(first_sheet_rows(content), (0, {}))
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book, sheet, strings = _locate_parts(archive)
         needed = [n for n in archive.namelist() if n in (book, strings) or n.endswith(".rels")]
-        common, xml = {name: archive.read(name) for name in needed}, archive.read(sheet)
-    end = xml.rfind(b"</sheetData>")
-    row = next((row for row in _NUMBERED_ROW.finditer(xml) if int(row[1]) == first_row + 1), None)
-    if row is None or end < 0 or b"<!" in xml:
-        return [content]
-
-    # Every piece repeats the shared strings, so it has to be well larger than they are.
-    step, cuts = max(piece_bytes, 4 * sum(map(len, common.values()))), []
-    while row:
-        cuts.append(row.start())
-        row = _NUMBERED_ROW.search(xml, row.start() + step, end)
-    sheets = (xml[: cuts[0]] + xml[a:b] + xml[end:] for a, b in itertools.pairwise([*cuts, end]))
-    return [_pack(common | {sheet: piece}) for piece in sheets]
+        common, stream = {name: archive.read(name) for name in needed}, archive.open(sheet)
+        xml = stream.read(_LONGEST_HEAD)
+        if second := next((row for row in _row_starts(xml) if int(row["number"]) > first_row), None):
+            head, xml = xml[: second.start()], xml[second.start() :]
+            tail = b"</%ssheetData></%sworksheet>" % (second["prefix"], second["prefix"])
+        if not second or len(list(first_sheet_rows(_pack(common | {sheet: head + tail})))) != 1:
+            yield content
+            return
+
+        # Every piece repeats the shared strings, so it has to be well larger than they are.
+        step = max(piece_bytes, 4 * sum(map(len, common.values())))
+        while True:
+            if cut := next((row.start() for row in _row_starts(xml) if row.start() >= step), None):
+                yield _pack(common | {sheet: head + xml[:cut] + tail})
+                xml = xml[cut:]
+            elif more := stream.read(max(2 * step, len(xml))):
+                xml += more
+            else:
+                break
+        yield _pack(common | {sheet: head + xml})
+
+
+def _row_starts(xml: bytes) -> Iterator[re.Match]:
+    return (found for found in _NUMBERED_ROW.finditer(xml) if found["number"])
 
 
 def _pack(parts: dict[str, bytes]) -> bytes:
