@@ -1,11 +1,19 @@
 """Feeding tables to a streaming job out of order, with a restart after every delivery."""
 
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tractwise.runtime import scratch_folder
+from tractwise.sources.files import stream_reader
+
+
+def backdate(file: Path, days: int) -> None:
+    """Give a file the date that it would have if it had been written long before it arrived."""
+    os.utime(file, (time.time() - days * 86_400,) * 2)
 
 
 def replay(job, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
@@ -18,6 +26,7 @@ def replay(job, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
             inbox.mkdir(exist_ok=True)
             due = [(at + shift) % deliveries == number for at in range(rows.num_rows)]
             pq.write_table(rows.filter(due) if due else rows, inbox / f"{number}.parquet")
-            streams.append(spark.readStream.schema(schema).parquet(str(inbox)))
+            backdate(inbox / f"{number}.parquet", days=30 * number)
+            streams.append(stream_reader(spark).schema(schema).parquet(str(inbox)))
         job.start(*streams).awaitTermination()
     return job.result()

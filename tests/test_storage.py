@@ -1,6 +1,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -92,3 +93,14 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=runtime.CHECKPOINT_SETTING):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_reading_a_few_keys_opens_only_their_buckets(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"], buckets=8)
+    table.replace(spark.range(200).selectExpr("id", "'old' AS value"))
+    table.upsert(spark.range(1).selectExpr("id", "'new' AS value"))
+    # Buckets that are not asked for are deliberately corrupted.
+    for file in tmp_path.glob("data/*/_bucket=[0-9]/*.parquet"):
+        if not {0, 1} & set(pq.ParquetFile(file).read()["id"].to_pylist()):
+            file.write_bytes(b"not Parquet")
+    assert rows(table.read(only=spark.range(2))) == [(0, "new"), (1, "old")]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.deliveries import replay
+from tests.deliveries import backdate, replay
 from tests.helpers import assert_matches_sql, assert_same_rows, rows
 from tests.workbook_builder import sheet_row, workbook
 from tractwise import cli
@@ -13,9 +13,8 @@ from tractwise.functions.schema import MissingColumnError
 from tractwise.plans.preparation import Sources
 from tractwise.queries import streams_sql
 from tractwise.queries.files import workbook_scan
-from tractwise.session import STREAMING_SETTINGS
 from tractwise.sources import filesystem
-from tractwise.sources.files import read_folder
+from tractwise.sources.files import BATCH_SETTING
 from tractwise.sources.tables import read_table
 from tractwise.streaming import launch
 from tractwise.streaming.ingest import SourceMerge, WorkbookIngest
@@ -101,14 +100,21 @@ def test_every_workbook_is_loaded_once_despite_stops(spark, medium_dir, tmp_path
 
 
 def test_workbooks_are_taken_up_from_a_folder(spark, tmp_path):
-    inbox = tmp_path / "inbox"
+    inbox = tmp_path / "access_workbooks"
     inbox.mkdir()
-    job = WorkbookIngest(spark, str(tmp_path / "out"))
     content = workbook(sheet_row("state", "pop2010") + sheet_row("Aland", 4))
-    for name in ("first.xlsx", "its copy.xlsx"):
-        (inbox / name).write_bytes(content)
-        job.start(read_folder(spark, str(inbox), streaming=True)).awaitTermination()
-    assert rows(job.result(), "file_name", "pop2010") == [("first.xlsx", 4), ("its copy.xlsx", 4)]
+    late = {"its copy.xlsx": content, "_hidden.xlsx": content, "failed.xlsx": b""}
+    for days, files in ((0, {"first.xlsx": content}), (30, late), (0, {})):
+        for name in files:
+            (inbox / name).write_bytes(files[name])
+            backdate(inbox / name, days)
+        ledger = launch.workbook_ingest(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows(ledger, "file_name", "status", "pop2010") == [
+        ("_hidden.xlsx", "loaded", 4),
+        ("failed.xlsx", "unreadable", 0),
+        ("first.xlsx", "loaded", 4),
+        ("its copy.xlsx", "loaded", 4),
+    ]
 
 
 def test_a_state_that_arrives_with_a_gap_is_set_aside(spark, awkward_dir, tmp_path):
@@ -125,15 +131,6 @@ def test_a_stream_without_rows_keeps_every_column(spark, awkward_dir, tmp_path):
     assert rows(report, "kept") == [(True,)] * (len(profile.columns) - 2)
 
 
-@pytest.fixture
-def streaming_settings_undone(spark):
-    """The command line changes settings of the session that all tests share."""
-    yield
-    for name in STREAMING_SETTINGS:
-        spark.conf.unset(name)
-
-
-@pytest.mark.usefixtures("streaming_settings_undone")
 def test_each_run_from_the_command_line_takes_up_only_new_files(spark, awkward_dir, tmp_path):
     inbox, output = tmp_path / "food_access.parquet", str(tmp_path / "out")
     inbox.mkdir()
@@ -141,10 +138,24 @@ def test_each_run_from_the_command_line_takes_up_only_new_files(spark, awkward_d
     tracts = pq.read_table(f"{awkward_dir}/food_access.parquet")
     for number, part in enumerate([tracts[:100], tracts[100:]]):
         pq.write_table(part, inbox / f"{number}.parquet")
+        backdate(inbox / f"{number}.parquet", days=30 * number)
         cli.main(command)
     cli.main(command)
     saved = StateRollup(spark, output).result()
     assert_matches_sql(saved, streams_sql.STREAM_STATE_ROLLUP, awkward_dir)
+    assert "RocksDB" in (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text()
+
+
+def test_a_limit_on_bytes_defers_files_and_drops_none(spark, awkward_dir, tmp_path):
+    profile = read_table(spark, awkward_dir, "education_profile")
+    profile.repartition(6).write.parquet(str(tmp_path / "education_profile.parquet"))
+    spark.conf.set(BATCH_SETTING, "1")
+    try:
+        report = launch.column_pruning(spark, str(tmp_path), str(tmp_path / "out"))
+    finally:
+        spark.conf.unset(BATCH_SETTING)
+    assert_matches_sql(report, streams_sql.STREAM_COLUMN_PRUNING, awkward_dir)
+    assert len(list(tmp_path.glob("out/checkpoint/commits/[0-9]"))) == 6
 
 
 def test_a_single_file_is_streamed_once_in_several_batches(spark, awkward_dir, tmp_path):
@@ -161,8 +172,10 @@ def test_a_stream_without_a_declared_column_is_refused(spark, awkward_dir, tmp_p
         launch.daily_metrics(spark, str(tmp_path), str(tmp_path / "out"))
 
 
-def test_a_long_stream_combines_its_upserts(spark, awkward_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("bucket_rows", [100, 1_000_000])
+def test_a_long_stream_combines_its_upserts(spark, awkward_dir, tmp_path, monkeypatch, bucket_rows):
     monkeypatch.setattr("tractwise.sources.versioned.MAX_PENDING_UPSERTS", 1)
+    monkeypatch.setattr("tractwise.plans.corrections.TRACTS_PER_BUCKET", bucket_rows)
     tracts = read_table(spark, awkward_dir, "food_access")
     job = Unlucky(lambda: RevisedRollup(tracts, str(tmp_path)), monkeypatch)
     rollup = replay(job, read_table(spark, awkward_dir, "tract_revisions"))

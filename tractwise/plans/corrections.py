@@ -22,16 +22,20 @@ from tractwise.plans.preparation import (
     state_rollup,
 )
 from tractwise.runtime import concurrently, materialize
+from tractwise.sources import filesystem
+from tractwise.sources.locations import Source
 from tractwise.sources.tables import read_table
 from tractwise.sources.versioned import VersionedTable
 
 TRACT_KEY = "censustract"
 
+TRACTS_PER_BUCKET = 2_000_000
+
 # Of a tract's revisions the latest holds, and of equally late ones that with the larger id.
 PRECEDENCE = ("revised_at", "revision_id")
 
 
-def read_revisions(spark: SparkSession, source: str) -> DataFrame:
+def read_revisions(spark: SparkSession, source: Source) -> DataFrame:
     """The log of tract corrections."""
     return read_table(spark, source, "tract_revisions", list(REVISION_TYPES))
 
@@ -39,7 +43,11 @@ def read_revisions(spark: SparkSession, source: str) -> DataFrame:
 def open_tract_table(published: DataFrame, path: str) -> VersionedTable:
     """The tract table at ``path``. A new one starts from the ``published`` tracts, as version 0."""
     require_columns(published, [TRACT_KEY, *TRACT_VALUES], "The tract table")
-    table = VersionedTable(published.sparkSession, path, [TRACT_KEY])
+    spark, layout = published.sparkSession, f"{path}/buckets"
+    if not filesystem.exists(spark, path):
+        filesystem.create_file(spark, f"{layout}/{published.count() // TRACTS_PER_BUCKET + 1}")
+    buckets = max(map(int, filesystem.list_names(spark, layout)), default=1)
+    table = VersionedTable(spark, path, [TRACT_KEY], buckets)
     if not table.exists():
         unrevised = (
             "CAST(NULL AS timestamp_ntz) AS revised_at",
@@ -61,7 +69,7 @@ def effective_revisions(revisions: DataFrame, stored: DataFrame) -> DataFrame:
     return newer_than(select_columns(revisions, REVISION_TYPES), applied, TRACT_KEY, PRECEDENCE)
 
 
-def upsert_tract_revisions(spark: SparkSession, source: str, output: str) -> DataFrame:
+def upsert_tract_revisions(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Merge corrections into the saved tract table: replace, add and remove tracts."""
     revisions = read_revisions(spark, source)
     table = open_tract_table(read_tracts(spark, source), f"{output}/revised_tracts")
@@ -86,7 +94,7 @@ def _affected_states(replaced: DataFrame, added: DataFrame, saved: DataFrame) ->
     return mentions.groupBy("state").agg(F.bool_or("touched").alias("touched"))
 
 
-def refresh_merged_table(spark: SparkSession, source: str, output: str) -> DataFrame:
+def refresh_merged_table(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Bring the saved merged table up to date by rewriting only the states that corrections touch.
 
     The table gains the column ``touched``. The published sources are taken to stay as they are,

@@ -6,7 +6,7 @@ ever removed; ``superseded`` names the folders that a retention job may expire.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from enum import StrEnum, auto
 from typing import NamedTuple
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tractwise.operators.joins import LookupTable
 from tractwise.sources import filesystem
 
 # Beyond this many, upserts are combined so that reading stays cheap.
@@ -38,10 +39,13 @@ class VersionedTable:
 
     Writers may number their steps, with a stream's batch id for instance. Repeating a version that
     is already there changes nothing, which makes retries safe.
+
+    A large table is stored in ``buckets`` by key, so that reading a few keys is cheap. Whoever
+    opens it must give the same number.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
-        self.spark, self.path, self.key = spark, path, key
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), buckets: int = 1):
+        self.spark, self.path, self.key, self.buckets = spark, path, key, buckets
         # Knowing the schemas of its own steps saves a job on every read.
         self._schemas: dict[_Kind, StructType] = {}
 
@@ -49,19 +53,22 @@ class VersionedTable:
         """Whether any step is complete; with ``before``, any step with a smaller version."""
         return bool(self._steps(before))
 
-    def read(
-        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows or, with ``before``, the rows as that version found them.
 
-        ``narrow`` picks rows by key ahead of the merge, so that the others are never shuffled.
+        ``only`` lists values of the first key column. Other rows are then never shuffled, and other
+        buckets never opened.
         """
         base, upserts = self._live_steps(before)
         if not base:
             raise FileNotFoundError(f"Nothing has been saved at {self.path} yet")
-        narrow = narrow or (lambda rows: rows)
-        rows = narrow(self._load(base))
-        return self._apply(rows, narrow(self._load(upserts))) if upserts else rows
+        buckets = None
+        if only is not None and self.buckets > 1:
+            buckets = only.select(F.collect_set(self._bucket())).first()[0]
+        parts = [self._load(steps, buckets) for steps in (base, upserts) if steps]
+        if only is not None:
+            parts = list(map(LookupTable(only, self.key[0]).matching, parts))
+        return self._apply(*parts) if upserts else parts[0]
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table's whole contents."""
@@ -150,13 +157,29 @@ class VersionedTable:
     def _size(self, steps: list[_Step]) -> int:
         return sum(filesystem.size(self.spark, self._folder(step)) for step in steps)
 
-    def _load(self, steps: list[_Step]) -> DataFrame:
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key[0]).cast("string")), F.lit(self.buckets))
+
+    def _is_bucketed(self, step: _Step) -> bool:
+        return self.buckets > 1 and step.kind in (_Kind.REPLACE, _Kind.COMBINED)
+
+    def _load(self, steps: list[_Step], buckets: list[int] | None = None) -> DataFrame:
+        if self._is_bucketed(steps[0]) and steps[1:]:
+            return self._load(steps[:1], buckets).unionByName(self._load(steps[1:]))
         schema, reader = self._schemas.get(steps[-1].kind), self.spark.read
-        return (reader.schema(schema) if schema else reader).parquet(*map(self._folder, steps))
+        rows = (reader.schema(schema) if schema else reader).parquet(*map(self._folder, steps))
+        pruned = buckets is not None and self._is_bucketed(steps[0])
+        return (rows.filter(F.col("_bucket").isin(buckets)) if pruned else rows).drop("_bucket")
 
     def _write(self, rows: DataFrame, kind: _Kind, version: int) -> _Step:
         step = _Step(version, kind, f"{version:012d}-{kind}-{uuid.uuid4().hex}")
-        rows.write.parquet(self._folder(step))
+        if self._is_bucketed(step):
+            dealt = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+            dealt.write.partitionBy("_bucket").parquet(self._folder(step))
+            # An empty file keeps the schema even if there is no row.
+            rows.limit(0).write.parquet(f"{self._folder(step)}/_bucket=-1")
+        else:
+            rows.write.parquet(self._folder(step))
         self._schemas[kind] = rows.schema
         return step
 

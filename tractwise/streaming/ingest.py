@@ -7,9 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tractwise.domain import COUNTS, WORKBOOK_TYPES
 from tractwise.plans.preparation import by_name, label_rates, state_rollup, state_rows
 from tractwise.runtime import concurrently
+from tractwise.sources import filesystem
+from tractwise.sources.files import is_overlooked, read_overlooked, stream_folder, stream_reader
 from tractwise.sources.workbooks import decode_workbooks
 from tractwise.streaming.job import StreamJob
 
+_SWEEP_SECONDS = 60
+
 
 class WorkbookIngest(StreamJob):
     """Appends each arriving workbook once to ``tracts``, or to ``quarantine``, and to a ledger."""
@@ -17,6 +21,21 @@ class WorkbookIngest(StreamJob):
     def start(self, files: DataFrame) -> StreamingQuery:
         return self._start(files, self._load)
 
+    def watch(self, folder: str, backlog_bytes: int = 0) -> DataFrame:
+        """Run on the files in ``folder``, and return the ledger.
+
+        Spark's file source overlooks empty files and hidden names. Those are swept into a table of
+        the job's own, at the start and every minute after, and are streamed from there.
+        """
+        plain, swept = stream_folder(self.spark, folder, backlog_bytes), f"{self.output}/swept"
+        if not filesystem.exists(self.spark, swept):
+            read_overlooked(self.spark, []).write.parquet(swept)
+        self._sweep(folder, swept)
+        query = self.start(plain.union(stream_reader(self.spark).schema(plain.schema).parquet(swept)))
+        while not query.awaitTermination(_SWEEP_SECONDS):
+            self._sweep(folder, swept)
+        return self.result()
+
     def result(self) -> DataFrame:
         """The ledger, with one row per file."""
         return self._table("ledger").read()
@@ -29,6 +48,12 @@ class WorkbookIngest(StreamJob):
         """The files that could not be read, each with its problem."""
         return self._table("quarantine").read()
 
+    def _sweep(self, folder: str, swept: str) -> None:
+        done = self.spark.read.schema("file_name string").parquet(swept).toArrow()["file_name"]
+        known, listing = set(done.to_pylist()), filesystem.list_files(self.spark, folder)
+        if new := [file for file in listing if is_overlooked(file) and file.name not in known]:
+            read_overlooked(self.spark, new).write.parquet(swept, mode="append")
+
     def _load(self, files: DataFrame, version: int) -> None:
         rows, unreadable = decode_workbooks(files, WORKBOOK_TYPES)
         concurrently(

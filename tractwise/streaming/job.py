@@ -9,6 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tractwise.sources.versioned import VersionedTable
 
+# Some streams remember every key, so state belongs on disk rather than on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in the folder ``output``.
@@ -45,7 +53,12 @@ class StreamJob(ABC):
     def _start(
         self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``write`` with the rows and the table version of every batch."""
+        """Call ``write`` with the rows and the table version of every batch.
+
+        The ``STATE_SETTINGS`` apply wherever the session has not made its own choice.
+        """
+        for name, value in STATE_SETTINGS.items():
+            self.spark.conf.set(name, self.spark.conf.get(name, None) or value)
         return (
             stream.writeStream.foreachBatch(lambda batch, batch_id: write(batch, batch_id + 1))
             .outputMode(mode)

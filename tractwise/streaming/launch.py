@@ -14,7 +14,8 @@ from tractwise.functions.schema import numeric_columns, quoted
 from tractwise.operators.columns import select_columns
 from tractwise.plans.preparation import Sources, read_rates, read_tracts
 from tractwise.sources import filesystem
-from tractwise.sources.files import read_folder
+from tractwise.sources.files import BACKLOG_BATCHES, is_packed, stream_reader
+from tractwise.sources.locations import Source, locate
 from tractwise.sources.tables import read_table
 from tractwise.streaming.ingest import SourceMerge, WorkbookIngest
 from tractwise.streaming.job import StreamJob
@@ -22,45 +23,43 @@ from tractwise.streaming.monitors import ColumnMonitor, CorrelationMonitor, Dail
 from tractwise.streaming.rollups import RevisedRollup, StateRollup
 from tractwise.streaming.scoring import UnratedStateScoring
 
-# A run that ends by itself takes up a whole table in about this many batches.
-BACKLOG_BATCHES = 3
 
-
-def state_rollup(spark: SparkSession, source: str, output: str, **options) -> DataFrame:
+def state_rollup(spark: SparkSession, source: Source, output: str, **options) -> DataFrame:
     """Keep the state roll-up current as tracts arrive."""
     types = {name: TRACT_TYPES[name] for name in ("state", *MEASURES)}
     return _run(StateRollup(spark, output, **options), source, food_access=types)
 
 
-def revised_rollup(spark: SparkSession, source: str, output: str, **options) -> DataFrame:
+def revised_rollup(spark: SparkSession, source: Source, output: str, **options) -> DataFrame:
     """Keep the roll-up of the published tracts right as corrections arrive."""
     job = RevisedRollup(read_tracts(spark, source), output, **options)
     return _run(job, source, tract_revisions=REVISION_TYPES)
 
 
-def workbook_ingest(spark: SparkSession, source: str, output: str, **options) -> DataFrame:
+def workbook_ingest(spark: SparkSession, source: Source, output: str, **options) -> DataFrame:
     """Load each arriving workbook once into the tract table, and keep a ledger of the files."""
     job = WorkbookIngest(spark, output, **options)
-    if filesystem.exists(spark, f"{source}/access_workbooks.parquet"):
+    if is_packed(spark, source, "access_workbooks"):
         types = {"file_name": "string", "received_at": "timestamp_ntz", "content": "binary"}
         return _run(job, source, access_workbooks=types)
-    return job.run(read_folder(spark, f"{source}/access_workbooks", streaming=True))
+    folder = locate(source, "access_workbooks", suffix="")
+    return job.watch(folder, _backlog_bytes(job, folder))
 
 
-def merge_sources(spark: SparkSession, source: str, output: str, **options) -> DataFrame:
+def merge_sources(spark: SparkSession, source: Source, output: str, **options) -> DataFrame:
     """Save each state's labelled row once both its profile and its rate have arrived."""
     job = SourceMerge(read_tracts(spark, source), output, **options)
     profile, rates = dict.fromkeys(PROFILE_KEYS, "string"), {"name": "string", "obesity": "double"}
     return _run(job, source, education_profile=profile, obesity_rates=rates)
 
 
-def column_pruning(spark: SparkSession, source: str, output: str, **options) -> DataFrame:
+def column_pruning(spark: SparkSession, source: Source, output: str, **options) -> DataFrame:
     """Track which profile columns are still complete, and their types, as rows arrive."""
     types = dict.fromkeys(read_table(spark, source, "education_profile").columns, "string")
     return _run(ColumnMonitor(spark, output, **options), source, education_profile=types)
 
 
-def target_correlations(spark: SparkSession, source: str, output: str, **options) -> DataFrame:
+def target_correlations(spark: SparkSession, source: Source, output: str, **options) -> DataFrame:
     """Keep every tract measure's correlation with the obesity label current as tracts arrive."""
     job = CorrelationMonitor(read_rates(spark, source), output, **options)
     tracts = read_table(spark, source, "food_access")
@@ -68,25 +67,25 @@ def target_correlations(spark: SparkSession, source: str, output: str, **options
     return _run(job, source, food_access=types)
 
 
-def daily_metrics(spark: SparkSession, source: str, output: str, **options) -> DataFrame:
+def daily_metrics(spark: SparkSession, source: Source, output: str, **options) -> DataFrame:
     """Keep every model's metrics per day current as score entries arrive."""
     return _run(DailyMetrics(spark, output, **options), source, model_scores=SCORE_TYPES)
 
 
-def knn_scoring(spark: SparkSession, source: str, output: str, **options) -> DataFrame:
+def knn_scoring(spark: SparkSession, source: Source, output: str, **options) -> DataFrame:
     """Score the states without a rate by their nearest neighbours as their profiles arrive."""
     job = UnratedStateScoring(Sources.read(spark, source), output, **options)
     types = dict.fromkeys([*PROFILE_KEYS, *job.profile_features], "string")
     return _run(job, source, education_profile=types)
 
 
-def _run(job: StreamJob, source: str, **types: Mapping[str, str]) -> DataFrame:
+def _run(job: StreamJob, source: Source, **types: Mapping[str, str]) -> DataFrame:
     """Stream the named tables into the job, each with the declared columns only."""
     return job.run(*(_table_stream(job, source, *table) for table in types.items()))
 
 
-def _table_stream(job: StreamJob, source: str, name: str, types: Mapping[str, str]) -> DataFrame:
-    spark, folder = job.spark, f"{source}/{name}.parquet"
+def _table_stream(job: StreamJob, source: Source, name: str, types: Mapping[str, str]) -> DataFrame:
+    spark, folder = job.spark, locate(source, name)
     if filesystem.is_file(spark, folder):
         folder = f"{job.output}/inbox/{name}"
         _split_once(select_columns(read_table(spark, source, name, list(types)), types), folder)
@@ -95,11 +94,12 @@ def _table_stream(job: StreamJob, source: str, name: str, types: Mapping[str, st
         read_table(spark, source, name, list(types))
 
     schema = ", ".join(f"{quoted(column)} {data_type}" for column, data_type in types.items())
-    reader = spark.readStream.schema(schema)
-    backlog = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    if backlog and not job.keeps_running:
-        reader = reader.option("maxFilesPerTrigger", math.ceil(backlog / BACKLOG_BATCHES))
-    return reader.parquet(folder)
+    return stream_reader(spark, _backlog_bytes(job, folder)).schema(schema).parquet(folder)
+
+
+def _backlog_bytes(job: StreamJob, folder: str) -> int:
+    """What a run that ends by itself has before it. Any other run goes by the batch limit alone."""
+    return 0 if job.keeps_running else filesystem.size(job.spark, folder)
 
 
 def _split_once(table: DataFrame, folder: str) -> None:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tractwise.domain import COUNTS, FLAGS, MEASURES
-from tractwise.operators.joins import LookupTable
 from tractwise.operators.revisions import latest_per_key
 from tractwise.operators.summaries import add_tallies, summarize, tally_entries, with_summary
 from tractwise.plans.corrections import PRECEDENCE, TRACT_KEY, current_tracts, open_tract_table
@@ -54,8 +53,8 @@ class RevisedRollup(StreamJob):
             self._rollup.replace(with_summary(tallies, COUNTS, FLAGS), version=0)
 
     def _apply(self, revisions: DataFrame, version: int) -> None:
-        revised = LookupTable(materialize(revisions.select(TRACT_KEY).distinct()), TRACT_KEY)
-        stored = materialize(self._tracts.read(version, narrow=revised.matching))
+        revised = materialize(revisions.select(TRACT_KEY).distinct())
+        stored = materialize(self._tracts.read(version, only=revised))
         # Published rows have no revision time, so they lose against any revision.
         contenders = stored.unionByName(revisions.select(*stored.columns))
         winners = materialize(latest_per_key(contenders, TRACT_KEY, PRECEDENCE))
@@ -69,7 +68,6 @@ class RevisedRollup(StreamJob):
         taken_out = tally_entries(current_tracts(stored), _STATE, COUNTS, FLAGS, sign=-1)
         put_in = tally_entries(current_tracts(winners), _STATE, COUNTS, FLAGS)
         changes = materialize(add_tallies(taken_out.union(put_in), _STATE))
-        changed = LookupTable(changes.select("state"), "state")
-        before = self._rollup.read(version, narrow=changed.matching).select(*changes.columns)
+        before = self._rollup.read(version, only=changes.select("state")).select(*changes.columns)
         after = with_summary(add_tallies(before.union(changes), _STATE), COUNTS, FLAGS)
         self._rollup.upsert(after, version, delete=F.col("n_rows") == 0)
