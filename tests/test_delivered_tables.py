@@ -3,16 +3,21 @@
 import io
 import re
 import zipfile
+from collections import Counter
 from xml.dom import minidom
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_same_rows, plain_records
+from tests import plain_study
+from tests.helpers import assert_same_rows, plain_records, rows
+from tests.workbook_builder import sheet_row, workbook
 from tractwise.domain import COUNTS, FLAGS, MEASURES, PROFILE_HEADER, RATE_TYPES, WORKBOOK_TYPES
 from tractwise.functions.cells import MISSING_TOKENS
+from tractwise.plans import audit, comparison
 from tractwise.queries import files as queries
+from tractwise.sources.locations import Locations
 from tractwise.sources.tables import read_table
 from tractwise.sources.workbooks import decode_workbooks
 
@@ -142,3 +147,72 @@ def test_the_files_merge_as_they_do_in_pandas(spark, medium_dir, tracts, rates):
     )
     expected = shown.astype(object).where(shown.notna(), None).itertuples(index=False, name=None)
     assert_same_rows(queries.prepare_from_files(spark, medium_dir), list(expected))
+
+
+def test_the_ledger_accounts_for_what_a_plain_reading_finds(spark, medium_dir, tracts, rates):
+    profiles = list(csv_cells(medium_dir, "profile_files", PROFILE_HEADER))
+    labels = Counter(name for (name, _), cells in profiles if cells[0] == "Geography")
+    kept = {
+        "access_workbooks": Counter(row[0] for row in tracts),
+        "profile_files": Counter(name for (name, _), _ in profiles) - labels,
+        "rate_files": Counter(row[0] for row in rates),
+    }
+    expected = []
+    for source, loaded in kept.items():
+        originals = {}
+        for name, content in sorted(delivered(medium_dir, source)):
+            if isinstance(content, bytes):
+                status = "loaded" if zipfile.is_zipfile(io.BytesIO(content)) else "unreadable"
+                records = loaded[name]
+            else:
+                header, *body = plain_records(content) or [[]]
+                fits = tuple(map(str.lower, header)) in (PROFILE_HEADER, tuple(RATE_TYPES))
+                status, records = ("loaded", len(body)) if fits else ("wrong_header", 0)
+                content = content.encode()
+            original = originals.setdefault(content, name) if content else name
+            n_label = labels[name] * (source == "profile_files")
+            counts = records, loaded[name], n_label, records - loaded[name] - n_label
+            about = source, name, len(content), status if content else "empty"
+            expected.append((*about, *counts, None if original == name else original))
+    assert_same_rows(queries.audit_deliveries(spark, medium_dir), expected)
+
+
+def test_empty_hidden_and_nested_files_are_accounted_for(spark, tmp_path):
+    # Made-up deliveries, some deliberately broken.
+    book, header = workbook(sheet_row("State", "Extra") + sheet_row("Aland")), ",".join(RATE_TYPES)
+    files = {"books/_a.xlsx": book, "books/may/b.xlsx": book, "books/c.xlsx": b"", "books/d": b"?"}
+    files |= {"survey/empty.csv": b"", "_rates.csv": f"{header}\nAland,30\nB,31%\n".encode()}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    names = {"access_workbooks": "books", "profile_files": "survey", "rate_files": "_rates.csv"}
+    source = Locations({table: str(tmp_path / name) for table, name in names.items()})
+    ledger = audit.audit_deliveries(spark, source, str(tmp_path / "out"))
+    assert rows(ledger.drop("source", "n_bytes")) == [
+        ("_a.xlsx", "loaded", 1, 1, 0, 0, None),
+        ("_rates.csv", "loaded", 2, 1, 0, 1, None),
+        ("c.xlsx", "empty", 0, 0, 0, 0, None),
+        ("d", "unreadable", 0, 0, 0, 0, None),
+        ("empty.csv", "empty", 0, 0, 0, 0, None),
+        ("may/b.xlsx", "loaded", 1, 1, 0, 0, "_a.xlsx"),
+    ]
+    columns = rows(spark.read.parquet(str(tmp_path / "out" / "column_names")).drop("source"))
+    assert dict(columns) == {"state": 2, "extra": 2} | dict.fromkeys(RATE_TYPES, 1)
+
+
+def test_the_study_on_files_orders_repeated_names_by_their_records(spark, medium_dir, tmp_path):
+    report = comparison.study_from_files(spark, medium_dir, str(tmp_path))
+    merged, rollup, profile, outcome = (
+        pd.read_parquet(tmp_path / name) for name in ("merged", "rollup", "profile", "rates")
+    )
+    features = merged.select_dtypes("number").drop(columns=["obesity", "obese"]).dropna(axis=1)
+    table = rollup.rename(columns={"state": "name"}).merge(profile).merge(outcome, on="name")
+    table = table.sort_values(["name", "file_name_x", "record_no_x", "file_name_y", "record_no_y"])
+    assert table.name.duplicated().any() and len(table) == len(merged)
+    study = plain_study.Study(table.name, table[features.columns], table.obesity >= 30)
+
+    models = {row.model: row for row in report.collect()}
+    for model, knn in (("knn_baseline", (5, "uniform")), ("knn_tuned", study.winner("f1"))):
+        expected = study.holdout_metrics(*knn)
+        assert [models[model][name] for name in plain_study.REPORTED] == pytest.approx(expected)
+    assert {row.n_features for row in models.values()} == {features.shape[1]} and len(models) == 5

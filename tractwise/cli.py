@@ -1,10 +1,11 @@
-"""Run one job of the obesity study, from a source folder into an output folder."""
+"""Run one job of the obesity study, from its sources into an output folder."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 
 from tractwise.plans import (
+    audit,
     comparison,
     corrections,
     deliveries,
@@ -17,14 +18,17 @@ from tractwise.plans import (
     score_reports,
     svm_studies,
 )
-from tractwise.session import STREAMING_SETTINGS, build_session
+from tractwise.session import build_session
+from tractwise.sources.locations import Locations
 from tractwise.streaming import launch
 
 # Every job is a function of (spark, source, output) that returns its main result.
 JOBS = {
     "full-study": comparison.full_study,
+    "study-from-files": comparison.study_from_files,
     "prepare": preparation.prepare_merged_table,
     "prepare-from-files": deliveries.prepare_from_files,
+    "audit-deliveries": audit.audit_deliveries,
     "export-workbook-rollup": deliveries.export_workbook_rollup,
     "validate-tracts": quality.validate_tracts,
     "upsert-revisions": corrections.upsert_tract_revisions,
@@ -39,6 +43,7 @@ JOBS = {
     "forest-study": forest_studies.forest_study,
     "score-unrated-states": forest_studies.score_unrated_states,
     "model-report": score_reports.model_report,
+    "compare-models": score_reports.paired_model_comparison,
 }
 STREAMING_JOBS = {
     "stream-state-rollup": launch.state_rollup,
@@ -59,7 +64,15 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job, every=None)
-        command.add_argument("--source", required=True, help="folder with the source tables")
+        command.add_argument("--source", help="folder with source tables under their usual names")
+        command.add_argument(
+            "--table",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("NAME", "PATH"),
+            help="read one source table from this file or folder instead; may be repeated",
+        )
         command.add_argument("--output", required=True, help="folder for the job's tables")
         if name in STREAMING_JOBS:
             command.add_argument(
@@ -74,5 +87,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and show the first rows of its result."""
     given = _parser().parse_args(arguments)
     options = {"trigger": {"processingTime": given.every}} if given.every else {}
-    spark = build_session(settings=STREAMING_SETTINGS if given.name in STREAMING_JOBS else None)
-    given.job(spark, given.source, given.output, **options).show(truncate=40)
+    source = Locations(dict(given.table), given.source)
+    given.job(build_session(), source, given.output, **options).show(truncate=40)

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.models.base import Classifier
+from tractwise.operators.features import feature_names
 from tractwise.operators.metrics import CONFUSION, REPORTED, cross_validation_scores
-from tractwise.operators.splits import stratified_folds
-from tractwise.plans import forest_studies, knn_studies, svm_studies
+from tractwise.operators.splits import SplitExamples, distinguish
+from tractwise.plans import deliveries, forest_studies, knn_studies, svm_studies
 from tractwise.plans.exploration import explore
 from tractwise.plans.preparation import prepare_merged_table, study_examples
-from tractwise.runtime import concurrently, materialize
+from tractwise.runtime import concurrently
+from tractwise.sources.locations import Source
 from tractwise.sources.tables import save_table
 
 BASELINES = {
@@ -26,17 +28,38 @@ def _settings(parameters: Iterable[str]) -> Column:
     return F.concat_ws(", ", *(F.concat(F.lit(f"{name}="), name) for name in parameters))
 
 
-def full_study(spark: SparkSession, source: str, output: str) -> DataFrame:
+def full_study(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Merge the sources, rank correlations, then train, tune and compare five classifiers."""
     merged = prepare_merged_table(spark, source, output)
-    examples = study_examples(merged)
+    return save_table(_analyse(merged, study_examples(merged), output), f"{output}/model_report")
+
+
+def study_from_files(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """The full study on delivered workbooks and CSV files. Repeated records are further examples.
+
+    Wherever examples are ordered by name, equal names go by the origins of their records.
+    """
+    traced, merged = deliveries.merge_deliveries(spark, source, output)
+    examples = study_examples(distinguish(traced, deliveries.TRACES))
+    report = _analyse(merged, examples, output).selectExpr(
+        "model",
+        "settings",
+        f"{len(feature_names(examples))} AS n_features",
+        "* EXCEPT (model, settings)",
+    )
+    return save_table(report, f"{output}/model_report")
+
+
+def _analyse(merged: DataFrame, all_examples: DataFrame, output: str) -> DataFrame:
+    """Save the correlations and the forest's features, and report on the five classifiers."""
+    examples = SplitExamples(all_examples)
     knn, svm, (forest, _), _, size = concurrently(
-        spark,
+        merged.sparkSession,
         lambda: knn_studies.compare_by_f1(examples),
         lambda: svm_studies.compare_by_f1(examples),
         lambda: forest_studies.judge_forest(examples, output),
         lambda: explore(merged, output),
-        examples.count,
+        all_examples.count,
     )
     forest_settings = F.lit(forest_studies.FOREST.describe())
     reports = (
@@ -46,12 +69,12 @@ def full_study(spark: SparkSession, source: str, output: str) -> DataFrame:
     )
     sizes = (f"{size}L - n AS n_train", "n AS n_test", "n_positive")
     rows = [one.selectExpr("model", "settings", *sizes, *CONFUSION, *REPORTED) for one in reports]
-    return save_table(reduce(DataFrame.union, rows), f"{output}/model_report")
+    return reduce(DataFrame.union, rows)
 
 
 def compare_on_folds(examples: DataFrame, folds: int = 5) -> DataFrame:
     """Cross-validate the three baselines on the same folds: mean metrics and a pooled AUC each."""
-    in_folds = materialize(stratified_folds(examples, folds))
+    in_folds = SplitExamples(examples).in_folds(folds)
 
     def scores(name: str, classifier: Classifier) -> DataFrame:
         scored = classifier.cross_predict(in_folds)

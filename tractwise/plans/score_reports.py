@@ -4,24 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.operators.metrics import REPORTED, evaluate, with_pooled_fold
+from tractwise.operators.paired import compare_models
 from tractwise.operators.roc import roc_auc
+from tractwise.sources.locations import Source
 from tractwise.sources.tables import read_table, save_table
 
 REPORT_DECIMALS = 4
 
 
-def read_scores(spark: SparkSession, source: str) -> DataFrame:
+def read_scores(spark: SparkSession, source: Source) -> DataFrame:
     """The score log. Out-of-fold scores have a ``fold``, holdout scores have none."""
     return read_table(spark, source, "model_scores", ("model", "fold", "label"))
 
 
-def model_report(spark: SparkSession, source: str, output: str) -> DataFrame:
+def model_report(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Save every logged model's holdout accuracy, precision, recall and AUC, to four decimals."""
     metrics = evaluate(read_scores(spark, source).filter("fold IS NULL"), ["model"])
     rounded = [F.round(name, REPORT_DECIMALS).alias(name) for name in REPORTED]
     return save_table(metrics.select("model", "n", *rounded), f"{output}/holdout_report")
 
 
+def paired_model_comparison(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Compare every two logged models on the cases that both scored, and save the report."""
+    return save_table(compare_models(read_scores(spark, source)), f"{output}/paired_report")
+
+
 def pooled_and_mean_auc(scores: DataFrame) -> DataFrame:
     """Per model: one AUC over all out-of-fold scores, and the mean of its folds' own AUCs."""
     aggregates = (

@@ -80,6 +80,11 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_reports.model_report(spark, data_dir, scratch_folder(spark))
 
 
+def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two models on their shared cases, with the standard error of their AUC difference."""
+    return score_reports.paired_model_comparison(spark, data_dir, scratch_folder(spark))
+
+
 def margin_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sigmoid that best turns each model's out-of-fold margins into probabilities."""
     return fit_sigmoids(read_scores(spark, data_dir).filter("fold IS NOT NULL"), _MODEL)

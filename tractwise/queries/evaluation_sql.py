@@ -59,3 +59,28 @@ in_holdout AS (SELECT * FROM scored WHERE fold IS NULL AND prediction IN (0, 1))
 SELECT model, n, round(accuracy, 4) AS accuracy, round("precision", 4) AS "precision",
     round(recall, 4) AS recall, round(auc, 4) AS auc
 FROM {judged("in_holdout", "model")}"""
+
+PAIRED_MODEL_COMPARISON = """
+WITH latest AS (
+    SELECT model, case_id, label, probability, label = prediction AS hit FROM model_scores
+    WHERE label IN (0, 1) AND prediction IN (0, 1) AND isfinite(probability)
+    QUALIFY row_number() OVER (PARTITION BY model, case_id ORDER BY score_id DESC) = 1
+), shared AS (
+    SELECT a.model AS model_a, b.model AS model_b, case_id, label,
+        a.hit AS hit_a, b.hit AS hit_b, a.probability AS pa, b.probability AS pb
+    FROM latest a JOIN latest b USING (case_id, label) WHERE a.model < b.model
+), placed AS (
+    SELECT x.model_a, x.model_b, x.case_id, x.label, x.hit_a, x.hit_b,
+        avg(0.5::DOUBLE + (x.label - 0.5::DOUBLE) * sign(x.pa - y.pa)) AS a,
+        avg(0.5::DOUBLE + (x.label - 0.5::DOUBLE) * sign(x.pb - y.pb)) AS b
+    FROM shared x LEFT JOIN shared y
+        ON x.model_a = y.model_a AND x.model_b = y.model_b AND x.label = 1 - y.label
+    GROUP BY ALL
+)
+SELECT model_a, model_b, count(*) AS n,
+    count(*) FILTER (hit_a AND NOT hit_b) AS only_a, count(*) FILTER (hit_b AND NOT hit_a) AS only_b,
+    avg(a) FILTER (label = 1) AS auc_a, avg(b) FILTER (label = 1) AS auc_b,
+    sqrt(var_samp(a - b) FILTER (label = 1) / count(*) FILTER (label = 1)
+        + var_samp(a - b) FILTER (label = 0) / count(*) FILTER (label = 0)) AS se
+FROM placed GROUP BY model_a, model_b
+"""

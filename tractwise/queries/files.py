@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.operators.columns import cell_values
-from tractwise.plans import deliveries
+from tractwise.plans import audit, comparison, deliveries
 from tractwise.plans.preparation import merged_overview, read_tracts, state_rollup
 from tractwise.runtime import scratch_folder
 from tractwise.sources.csv_files import ORIGIN
@@ -46,6 +46,16 @@ def prepare_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_overview(deliveries.prepare_from_files(spark, data_dir, scratch_folder(spark)))
 
 
+def study_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report on five classifiers that the whole study gives on the delivered files."""
+    return comparison.study_from_files(spark, data_dir, scratch_folder(spark))
+
+
+def audit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of all delivered files: what became of each and of its records."""
+    return audit.audit_deliveries(spark, data_dir, scratch_folder(spark))
+
+
 def table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the state roll-up as Parquet and as CSV, and return both as read back."""
     output = scratch_folder(spark)
