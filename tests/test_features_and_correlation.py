@@ -92,12 +92,12 @@ def test_values_far_from_zero_lose_no_precision(spark, as_if_large):
         assert [r for (r,) in rows(table, "r")] == pytest.approx([1] * 2, 1e-12)
 
 
-def test_a_salted_join_of_tracts_reads_no_text_but_the_key(spark, as_if_large, small_dir, monkeypatch):
+def test_a_salted_join_of_tracts_reads_no_other_text(spark, as_if_large, small_dir, monkeypatch):
     monkeypatch.setattr(exploration, "target_moments", lambda joined, *_, **__: joined)
     tracts = preparation.read_tracts(spark, small_dir)
     labels = LookupTable(tracts.selectExpr("state", "1 AS obese").distinct(), "state", 50)
     plan = plan_of(exploration.tract_label_moments(tracts, labels))
-    assert "_left_salt" in plan and "remarks" not in plan and "county" not in plan
+    assert "_salt_per" in plan and "remarks" not in plan and "county" not in plan
 
 
 def test_an_empty_table_has_undefined_correlations(spark):

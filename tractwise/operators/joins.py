@@ -48,8 +48,10 @@ class LookupTable:
             raise ValueError(f"A lookup cannot be a {how} join")
         if self.is_small:
             return rows.join(F.broadcast(self._table), self._on, how)
-        salted = _salt(rows, self._table, self._on, _SALTS[0], self._rows_per_salt)
-        return _join_salted(*salted, self._on, how)
+        # The rows may already carry the salt of a finer lookup, whose hot keys this table holds.
+        salt = f"_salt_per_{self._rows_per_salt}"
+        salted = _salt(rows, self._table, self._on, salt, self._rows_per_salt)
+        return _join_salted(*salted, self._on, how, [salt])
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key is in this table."""
@@ -91,7 +93,7 @@ def inner_join(
     if rows_per_salt is not None:
         left, right = _salt(left, right, on, _SALTS[0], rows_per_salt)
         right, left = _salt(right, left, on, _SALTS[1], rows_per_salt)
-    return _join_salted(left, right, on, "inner")
+    return _join_salted(left, right, on, "inner", _SALTS)
 
 
 def join_all(
@@ -154,6 +156,8 @@ def _salt(
     )
 
 
-def _join_salted(left: DataFrame, right: DataFrame, on: str, how: str) -> DataFrame:
-    salts = [name for name in _SALTS if name in left.columns]
+def _join_salted(
+    left: DataFrame, right: DataFrame, on: str, how: str, salts: Sequence[str]
+) -> DataFrame:
+    salts = [name for name in salts if name in left.columns]
     return left.join(right, [on, *salts], how).drop(*salts)
