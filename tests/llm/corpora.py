@@ -17,8 +17,8 @@ SYLLABLES = {
 
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = (
-    "_row id key page site line hashes dropped body content matches weight tie point leaves cut "
-    "dimension component bytes message words working_0 _left_salt _salts _slot _bucket a.b"
+    "_row id key page site line hashes dropped body content matches weight tie point node extent "
+    "offset component bytes message words working_0 _left_salt _salts _slot _bucket a.b"
 ).split()
 
 

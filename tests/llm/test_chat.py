@@ -49,8 +49,9 @@ def test_statements_and_expressions_render_in_parts_as_in_one():
 
 
 def test_constants_are_folded_away():
-    body = "{% set n = 1 + 2 %}<{{ upper(tag) }}{% if n > 2 %}{{ n }}{% else %}{{ m.role }}{% endif %}>"
-    template = Template.parse(looped(body + "{{ m.text }}"), {"tag": "x"})
+    choice = "{% if n > 2 %}{{ n }}{% else %}{{ m.role }}{% endif %}"
+    body = "{% set n = 1 + 2 %}<{{ upper(tag) }}" + choice + ">{{ m.text }}"
+    template = Template.parse(looped(body), {"tag": "x"})
     assert template.turn == Block((Output(Constant("<X3>")), Output(Variable("m.text"))))
 
 

@@ -15,7 +15,11 @@ from tractwise.llm import queries
 from tractwise.llm.credentials import scan_secrets
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-BASE = {"assign": (ASSIGNMENT, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+BASE = {
+    "assign": (ASSIGNMENT, 2, 6),
+    "access": ("AKIA[A-Z0-9]+", 0, 20),
+    "hex": ("[0-9a-f]+", 0, 24),
+}
 
 
 def plain_report(text: str | None) -> tuple:
@@ -32,7 +36,8 @@ def plain_report(text: str | None) -> tuple:
 
 def test_base_spans_equal_a_plain_search(spark, medium_dir, tmp_path):
     draw = random.Random(0)
-    pieces = ["token", "API_key", "ſecret", "=", ": ", "'", "😀", "\n", "AKIA", "0123456789ab", "A7" * 8]
+    pieces = ["token", "API_key", "ſecret", "=", ": ", "'", "😀", "\n"]
+    pieces += ["AKIA", "0123456789ab", "A7" * 8]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(1500)]
     texts += [None, "token=token: abcdefg", "secret=secret", "passwd=k9x2mq " * 20_000]
     texts += stored_texts(medium_dir).values()

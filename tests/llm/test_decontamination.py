@@ -47,7 +47,8 @@ def test_the_filter_loses_nothing_that_a_full_alignment_finds(monkeypatch, hits_
 
     items = [*map(letters, (20, 33, 40, 41, 95)), "a" * 30]
     texts = [mutated(draw.choice(items), draw.randrange(12), draw) for _ in range(80)]
-    texts = [letters(draw.choice([0, 30])) + t[draw.randrange(4) :] for t in texts] + ["", "a" * 200]
+    texts = [letters(draw.choice([0, 30])) + t[draw.randrange(4) :] for t in texts]
+    texts += ["", "a" * 200]
     expected, found = {}, {}
     for number, item in enumerate(items):
         passages = [item[start : start + 40] for start in tolerance.passage_starts(len(item))]

@@ -67,17 +67,20 @@ def test_without_trusted_text_only_the_base_rules_decide(spark):
     docs = documents(spark, [prose(0)])
     for corpus in (docs, docs.limit(0)):
         ratios = fit_ratios(corpus, docs.limit(0), bucket_bits=4)
-        assert rows(judge_quality(docs, ratios, min_log_ratio=0), "log_ratio", "kept") == [(0, True)]
+        judged = judge_quality(docs, ratios, min_log_ratio=0)
+        assert rows(judged, "log_ratio", "kept") == [(0, True)]
     assert rows(judge_quality(docs.limit(0), ratios)) == []
 
 
 def test_held_out_labels_are_predicted_without_any_python(spark, medium_dir):
-    docs, labels = queries.read_documents(spark, medium_dir), read_table(spark, medium_dir, "labels")
+    docs = queries.read_documents(spark, medium_dir)
+    labels = read_table(spark, medium_dir, "labels")
     judged = judge_quality(docs, fit_ratios(docs, labels.filter("quality = 1 AND doc_id % 4 > 0")))
     assert "Python" not in plan_of(judged) and "Arrow" not in plan_of(judged)
     unseen = judged.join(labels.filter("quality = 0 OR doc_id % 4 = 0"), "doc_id")
     verdicts = Counter(rows(unseen.filter("NOT base_failed"), "quality", "kept"))
-    assert verdicts[1, True] > 20 * verdicts[1, False] and verdicts[0, False] > 9 * verdicts[0, True]
+    assert verdicts[1, True] > 20 * verdicts[1, False]
+    assert verdicts[0, False] > 9 * verdicts[0, True]
 
 
 def test_the_report_has_a_verdict_for_every_document(spark, small_dir):

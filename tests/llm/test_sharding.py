@@ -51,7 +51,8 @@ def test_odd_rows_and_clashing_columns_all_get_a_slot(spark):
     odd = [(None, None, None, None), (1, -5, "a", float("nan")), (2, 1 << 40, "", float("inf"))]
     odd += [(3, 7, "a", 1.0)] * 3 + [(4, 0, "b", -1e308), (5, 9, None, 1e308)]
     table = literal_table(spark, odd, "doc_id long, size long, source string, x double")
-    sharded = assign_shards(with_clashing_columns(table, "SHARD", "slot"), ["source", "x"], shards=3)
+    table = with_clashing_columns(table, "SHARD", "slot")
+    sharded = assign_shards(table, ["source", "x"], shards=3)
     assert_clashing_columns_survive(sharded)
     placed = rows(sharded, "doc_id", "shard", "slot")
     assert [key for key, *_ in placed] == [key for key, *_ in odd]

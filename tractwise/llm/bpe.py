@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding, without a shuffle.
 
-A task takes a few megabytes of text at a time and lays the bytes of its distinct words end to end
+A task takes a megabyte of text at a time and lays the bytes of its distinct words end to end
 in one array. Each round then merges, in every word at once, the pair of lowest rank. Ranks are
 found by binary search over the vocabulary's sorted pair keys.
 """
@@ -135,7 +135,8 @@ class Vocabulary:
             tokens[ranges(homes[active[done]], lengths[done])] = symbols[leaving]
             counts[active[done]] = lengths[done]
 
-            merging = _without_overlaps(np.flatnonzero((ranks == lowest.repeat(lengths)) & ~leaving))
+            is_lowest = (ranks == lowest.repeat(lengths)) & ~leaving
+            merging = _without_overlaps(np.flatnonzero(is_lowest))
             symbols[merging] = self.merged[ranks[merging]]
             ranks[merging] = ranks[merging - 1] = -1
             leaving[merging + 1] = True
@@ -216,4 +217,4 @@ def _require_plain_byte_bpe(definition: dict) -> None:
         or any(model.get(extra) for extra in extras)
         or any(token.get(flag) for token in definition["added_tokens"] for flag in flags)
     ):
-        raise ValueError("Only plain byte-level BPE, without normalisation or affixes, is supported")
+        raise ValueError("Only byte-level BPE without normalisation or affixes is supported")

@@ -28,7 +28,8 @@ PART_BYTES = 4 << 20
 _TURN_BYTES = 64
 
 _RENDERED = "formatted string, loss_spans array<struct<start: long, end: long>>"
-_DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_DIGESTS = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+    formatted_chars long"""
 
 
 @dataclass(frozen=True)
@@ -48,9 +49,10 @@ class ChatFormat:
 
     def escape(self, text: str) -> str:
         """Double every backslash, and put one after the first character of a control string."""
-        openers = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in self.controls)
-        if not any(special in text for special in ("\\", *self.controls)):
+        controls = self.controls
+        if not any(special in text for special in ("\\", *controls)):
             return text
+        openers = (f"{re.escape(first)}(?={re.escape(''.join(rest))})" for first, *rest in controls)
         return re.sub("|".join([r"\\", *openers]), r"\g<0>\\", text)
 
     @staticmethod
@@ -111,7 +113,8 @@ def format_conversations(
     oversized = materialize(sizes.filter(F.col("bytes") > part_bytes).select("key"))
     if oversized.count():
         keys = LookupTable(oversized, "key")
-        parts = _whole(keys.join(rows, "left_anti")).union(_in_parts(keys.matching(rows), part_bytes))
+        ordinary, long = keys.join(rows, "left_anti"), keys.matching(rows)
+        parts = _whole(ordinary).union(_in_parts(long, part_bytes))
     else:
         parts = _whole(rows)
 
@@ -145,7 +148,8 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
             for role, said in read_turns(text):
                 of_turns.update(f"{role}\n{said}\n".encode())
                 turns += 1
-            masked = "".join(INSTRUCT.unescape(text[s["start"] : s["end"]]) for s in part["loss_spans"])
+            spans = (text[span["start"] : span["end"]] for span in part["loss_spans"])
+            masked = "".join(map(INSTRUCT.unescape, spans))
             of_loss.update(masked.encode())
             loss_chars, chars = loss_chars + len(masked), chars + len(text)
         yield part["conv_id"], turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), chars

@@ -42,15 +42,13 @@ def find_contamination(
     kept = other_names(docs.columns if keep is None else keep, [name])
     found = unused_name([*docs.columns, name])
     so_far = unused_name([*docs.columns, name, found])
-    blocks = _blocks(benchmark, block_chars)
-    for number, block in enumerate(blocks):
-        is_last = number == len(blocks) - 1
-        carried = dict.fromkeys([*kept, *([] if is_last else [text]), *([so_far] if number else [])])
-        docs = _search(docs, block, tolerance, text, found, list(carried))
-        matches = F.sort_array(F.concat(so_far, found) if number else found)
-        docs = docs.withColumn(so_far, matches).drop(found)
-        docs = docs if is_last else materialize(docs)
-    return docs.select(*map(quoted, kept), F.col(so_far).alias(name))
+    first, *further = _blocks(benchmark, block_chars)
+    carried = list(dict.fromkeys([*kept, text])) if further else kept
+    docs = _search(docs, first, tolerance, text, so_far, carried)
+    for block in further:
+        docs = _search(materialize(docs), block, tolerance, text, found, [*carried, so_far])
+        docs = docs.withColumn(so_far, F.concat(so_far, found)).drop(found)
+    return docs.select(*map(quoted, kept), F.sort_array(so_far).alias(name))
 
 
 def drop_contaminated(
@@ -63,7 +61,7 @@ def drop_contaminated(
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
-    """The distinct items, in at least one table, each of which has ``block_chars`` plus one item."""
+    """The distinct items in one table or more, each of at most ``block_chars`` plus one item."""
     items = benchmark.select(
         column(benchmark, "item_id"), text_or_empty(benchmark, "text").alias("text")
     )

@@ -12,7 +12,7 @@ and compared inside tasks, and only the first probe that two signatures share re
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import combinations
 
 import numpy as np
@@ -86,7 +86,8 @@ class MultiIndex:
     ) -> Iterator[np.ndarray]:
         """In parts, the ``pairs`` of rows within the radius whose first probe is in ``probes``."""
         for earlier in chunks.T[: min(probes) // len(self.masks)]:
-            pairs = pairs[self.errors(earlier[pairs[:, 0]] ^ earlier[pairs[:, 1]]) > self.chunk_errors]
+            errors = self.errors(earlier[pairs[:, 0]] ^ earlier[pairs[:, 1]])
+            pairs = pairs[errors > self.chunk_errors]
         for part in (pairs[rows] for rows in row_slices(len(pairs), self.chunks)):
             differences = chunks[part[:, 0]] ^ chunks[part[:, 1]]
             errors = self.errors(differences)
@@ -122,7 +123,7 @@ class HammingJoin:
 
         A large bucket is dealt into blocks twice, in different ways, so that its blocks overlap.
         """
-        deals = F.explode(F.sequence(F.lit(0), F.least(F.col("blocks") - 1, F.lit(1)))).alias("deal")
+        deals = F.expr("explode(if(blocks > 1, array(0, 1), array(0))) AS deal")
         block = F.pmod(F.xxhash64("id", "bucket", "deal"), F.col("blocks"))
         return self._compare(
             self._members.select("*", deals).select(
@@ -184,22 +185,20 @@ class HammingJoin:
 
     def _compare(self, members: DataFrame) -> DataFrame:
         """Compare the members of each tile. Tiles with the same members are compared once."""
+        probe = F.shiftright("tile.bucket", _CHUNK_BITS).cast("short")
         tiles = (
             members.groupBy("tile")
             .agg(F.sort_array(F.collect_list("member")).alias("members"))
             .groupBy("members")
-            .agg(
-                F.min("tile").alias("tile"),
-                F.collect_set(F.shiftright("tile.bucket", _CHUNK_BITS).cast("short")).alias("probes"),
-            )
+            .agg(F.min("tile").alias("tile"), F.collect_set(probe).alias("probes"))
         )
         signed = (
             tiles.select("tile", "probes", F.posexplode("members").alias("at", "member"))
             .select("tile", "member.*", F.when(F.col("at") == 0, F.col("probes")).alias("probes"))
             .join(self._signatures.select("id", "chunks"), "id")
         )
-        index, schema = self._index, f"tile {_TILE}, id long, partners array<long>"
-        return map_groups(by_tile(signed), "tile", schema, lambda rows: _partners(list(rows), index))
+        schema = f"tile {_TILE}, id long, partners array<long>"
+        return map_groups(by_tile(signed), "tile", schema, partial(_partners, self._index))
 
 
 def by_tile(rows: DataFrame) -> DataFrame:
@@ -214,10 +213,12 @@ def _tile(low: Column, high: Column) -> Column:
 
 def _member(component: Column, side: Column) -> Column:
     """A tile of two blocks has members on the sides -1 and 1, and that of one block on side 0."""
-    return F.struct("id", component.alias("component"), side.cast("int").alias("side")).alias("member")
+    fields = component.alias("component"), side.cast("int").alias("side")
+    return F.struct("id", *fields).alias("member")
 
 
-def _partners(rows: list[dict], index: MultiIndex) -> Iterator[tuple]:
+def _partners(index: MultiIndex, tile: Iterator[dict]) -> Iterator[tuple]:
+    rows = list(tile)
     ids, component, side, chunks = (
         np.array([row[name] for row in rows]) for name in ("id", "component", "side", "chunks")
     )

@@ -19,7 +19,7 @@ def shingles(text: bytes, width: int) -> Iterator[tuple[bytes, ...]]:
 
 @dataclass(frozen=True)
 class ShingleHashes:
-    """The 64-bit hashes of the ``shingles`` of many texts; text ``t`` has those from ``offsets[t]``."""
+    """64-bit hashes of the ``shingles`` of many texts. Those of text t start at ``offsets[t]``."""
 
     values: np.ndarray
     offsets: np.ndarray

@@ -41,8 +41,10 @@ class Tolerance:
     min_length: int = 24
 
     def __post_init__(self) -> None:
-        if not 0 < self.q <= self.min_length <= self.passage or not 0 <= self.error_rate * self.q < 1:
-            raise ValueError("Choose q <= min_length <= passage, and an error rate below 1 / q")
+        if not 0 < self.q <= self.min_length <= self.passage:
+            raise ValueError("Choose 0 < q <= min_length <= passage")
+        if not 0 <= self.error_rate * self.q < 1:
+            raise ValueError("The lemma needs an error rate below 1 / q")
 
     def budgets(self, lengths: np.ndarray) -> np.ndarray:
         """The edits allowed in passages of these ``lengths``."""
@@ -68,7 +70,7 @@ class Occurrence(NamedTuple):
 
 @dataclass(frozen=True)
 class _Normalised:
-    """Texts end to end, in lower case, with one space for each run of anything but letters and digits.
+    """Texts end to end, in lower case, with a space for each run of non-alphanumerics.
 
     Gaps that match nothing lie around the texts. Text ``t`` starts at ``starts[t]`` among the
     original code points, and ``origins`` leads there from a position in ``codes``.
@@ -124,6 +126,7 @@ class PassageIndex:
         bits = min(24, (8 * len(passage) + 1).bit_length())
         slots = _slots(padded.ravel(), tolerance.q, bits)[passage * tolerance.passage + offset]
         counts = np.bincount(slots, minlength=1 << bits)
+        entries = (passage << 32) + tolerance.passage - offset
         return cls(
             tolerance,
             items=np.array([number for number, _ in passages], np.int64),
@@ -131,11 +134,11 @@ class PassageIndex:
             codes=padded,
             occupied=counts > 0,
             firsts=offsets_of(counts).astype(np.int32),
-            entries=((passage << 32) + tolerance.passage - offset)[np.argsort(slots, kind="stable")],
+            entries=entries[np.argsort(slots, kind="stable")],
         )
 
     def search(self, texts: Sequence[str]) -> Iterator[Occurrence]:
-        """Every occurrence within the budget; one that lies in several bands comes once for each."""
+        """Every occurrence within the budget, once for each band that it lies in."""
         if not len(self.items):
             return
         budgets = self.tolerance.budgets(self.lengths)
@@ -215,7 +218,8 @@ class PassageIndex:
 def _folding() -> np.ndarray:
     """Per code point: its lower case if it is a letter or digit, and otherwise a space."""
     characters = map(chr, range(sys.maxunicode + 1))
-    return np.fromiter((ord(c.lower()[0]) if c.isalnum() else _SPACE for c in characters), np.uint32)
+    folded = (ord(each.lower()[0]) if each.isalnum() else _SPACE for each in characters)
+    return np.fromiter(folded, np.uint32)
 
 
 def _trimmed_codes(item: str) -> np.ndarray:

@@ -11,9 +11,9 @@ A template is text with these tags. A ``-`` just inside a tag removes the white
 * ``{% generation %}`` ... ``{% endgeneration %}`` marks what a model is trained to produce.
 
 Expressions are a subset of Python's: literals, tuples, comparisons, ``in``, ``and``, ``or``,
-``not``, ``+``, ``-``, ``%``, ``a if b else c``, and the functions ``trim``, ``upper``, ``lower`` and
-``length``. Nothing else is reachable, and no template is ever passed to ``eval``. Since one turn
-cannot see another, a long conversation can be rendered in parts by separate tasks.
+``not``, ``+``, ``-``, ``%``, ``a if b else c``, and the functions ``trim``, ``upper``, ``lower``
+and ``length``. Nothing else is reachable, and no template is ever passed to ``eval``. Since one
+turn cannot see another, a long conversation can be rendered in parts by separate tasks.
 """
 
 import ast

@@ -7,6 +7,7 @@ positions of a batch last, sorted by group, so that each group takes one matrix
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -33,7 +34,7 @@ class _Pass(NamedTuple):
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """Reads ``radius`` tokens on each side. The last hidden unit is always 1, and gives the biases."""
+    """Reads ``radius`` tokens on each side. The last hidden unit is always 1, for the biases."""
 
     weights: Weights
     radius: int
@@ -101,7 +102,7 @@ class WindowNetwork:
         positions, each = positions[order], np.arange(len(positions))
         group, member = np.divmod(tokens[positions], side)
         bounds = np.searchsorted(group, np.arange(side + 1)).tolist()
-        runs = [(at, slice(*run)) for at, run in enumerate(zip(bounds, bounds[1:])) if run[0] < run[1]]
+        runs = [(at, slice(a, b)) for at, (a, b) in enumerate(pairwise(bounds)) if a < b]
 
         offsets = np.delete(np.arange(-self.radius, self.radius + 1), self.radius)
         neighbours = tokens.take(positions[:, None] + offsets).astype(np.intp)
@@ -114,4 +115,5 @@ class WindowNetwork:
         for at, run in runs:
             np.matmul(weights["members"][at], hidden[:, run], out=members[:, run])
         chances = softmax(groups, axis=0), softmax(members, axis=0)
-        return _Pass(order, neighbours, embedded, hidden, runs, *chances, (group, each), (member, each))
+        truths = (group, each), (member, each)
+        return _Pass(order, neighbours, embedded, hidden, runs, *chances, *truths)
