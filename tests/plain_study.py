@@ -28,7 +28,7 @@ class Study:
     def __init__(self, names, vectors, labels):
         self.names, self.labels = np.array(names), np.array(labels, int)
         self.vectors = np.array(vectors, float)
-        self.distances = np.array([np.linalg.norm(self.vectors - row, axis=1) for row in self.vectors])
+        self.distances = np.array([np.linalg.norm(self.vectors - v, axis=1) for v in self.vectors])
         self.is_test, self.folds = np.zeros(len(names), bool), np.zeros(len(names), int)
         self.is_test[self._shuffled("42:")[: math.ceil(len(names) / 5)]] = True
         order = self._shuffled("fold:42:")

@@ -35,7 +35,8 @@ def log(small_dir) -> pd.DataFrame:
 
 def auc_of(entries: pd.DataFrame) -> float | None:
     entries = entries[np.isfinite(entries.probability)]
-    return pairwise_auc(entries.label, entries.probability) if entries.label.nunique() == 2 else None
+    has_both = entries.label.nunique() == 2
+    return pairwise_auc(entries.label, entries.probability) if has_both else None
 
 
 @pytest.mark.parametrize("metric", ["f1", "accuracy"])

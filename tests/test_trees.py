@@ -161,7 +161,8 @@ def plain_tree_shares(train: np.ndarray, labels: np.ndarray, asked: np.ndarray,
 
 def test_unrated_states_score_as_under_a_plain_forest(spark, medium_dir):
     sources = preparation.Sources.read(spark, medium_dir)
-    rollup, profile = preparation.state_rollup(sources.tracts), preparation.clean_profile(sources.profile)
+    rollup = preparation.state_rollup(sources.tracts)
+    profile = preparation.clean_profile(sources.profile)
     examples = preparation.rate_free_examples(rollup, profile, sources.rates)
     states = preparation.unrated(rollup, sources.rates).join(profile, "name")
     (asked,) = arrays_of(assemble(states, "name", feature_names(examples)), "features")

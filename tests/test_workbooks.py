@@ -186,7 +186,7 @@ def test_the_study_reads_a_published_workbook_and_csv_files(spark, small_dir, tm
     assert_matches_sql(merging.feature_table(spark, str(tmp_path)), FEATURE_TABLE, small_dir)
 
     command = ["prepare", "--output", str(tmp_path / "out")]
-    published = {"education_profile": "Survey 5Y.txt", "food_access": "Atlas [2]", "obesity_rates": "r"}
+    published = {"education_profile": "5Y.txt", "food_access": "Atlas [2]", "obesity_rates": "r"}
     for table, name in published.items():
         (file,) = tmp_path.glob(f"{table}.*")
         command += ["--table", table, str(shutil.copy(file, tmp_path / name))]

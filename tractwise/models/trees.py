@@ -201,9 +201,9 @@ class TreeModel:
                 self.groves[number].model().write().overwrite().save(f"{path}/grove-{number}")
 
         concurrently(spark, *(partial(write, number) for number in range(len(self.groves))))
-        groves = [(grove.kind, grove.trees, grove.nodes, grove.importances) for grove in self.groves]
-        schema = """features array<string>,
-            groves array<struct<kind: string, trees: int, nodes: int, importances: array<double>>>"""
+        groves = [(each.kind, each.trees, each.nodes, each.importances) for each in self.groves]
+        schema = """features array<string>, groves
+            array<struct<kind: string, trees: int, nodes: int, importances: array<double>>>"""
         save_table(literal_table(spark, [(self.features, groves)], schema), f"{path}/contents")
 
     @classmethod

@@ -34,6 +34,8 @@ BLOCK_VALUES = 1 << 22
 # One number for a shard of a cell.
 _BLOCK = "shiftleft(bigint(_cell), 32) + _shard AS _block"
 
+_ROUTE = "_radius double, _onward array<struct<region: int, gap: double>>"
+
 
 class ShuffledSearch:
     """Checkpoints the training rows with their cells, and shuffles queries to where they belong."""
@@ -64,7 +66,8 @@ class ShuffledSearch:
         state = state.withColumn("_radius", F.expr(radius))
         if not state.filter(F.size(rest) > 0).isEmpty():
             state = self._search_elsewhere(state, rest["region"])
-        return state.select(*map(quoted, columns_except(queries, "features", "_probes")), "neighbours")
+        carried = columns_except(queries, "features", "_probes")
+        return state.select(*map(quoted, carried), "neighbours")
 
     def _search_at_home(self, queries: DataFrame) -> DataFrame:
         """Search the home cell's first shard; add ``_radius`` and the ``_onward`` regions.
@@ -74,14 +77,14 @@ class ShuffledSearch:
         numbered = self._cells.locate(queries).withColumn("_query", F.monotonically_increasing_id())
         located = self._shards.join(materialize(numbered), "left")
         visits = located.selectExpr("*", "0 AS _shard", _BLOCK)
-        route = StructType.fromDDL("_radius double, _onward array<struct<region: int, gap: double>>")
+        route = StructType.fromDDL(_ROUTE)
         return materialize(self._search(visits, [*located.schema, *route], self._cells.regions))
 
     def _search_elsewhere(self, state: DataFrame, regions: Column) -> DataFrame:
         """Improve the ``neighbours`` of each query from all unseen shards of its ``regions``."""
         fold = ["fold"] if "_fold" in self._points.columns else []
         sent = ["_query", "features", "_probes", "_radius", *fold]
-        visits = state.select(*sent, F.col("_cell").alias("_home"), F.explode(regions).alias("_region"))
+        visits = state.select(*sent, F.expr("_cell AS _home"), F.explode(regions).alias("_region"))
         visits = (
             self._shards.join(self._cells.descend(visits, row_id="_query"))
             .withColumn("_shard", F.expr("explode(sequence(0, _shards - 1))"))
@@ -89,7 +92,7 @@ class ShuffledSearch:
             .selectExpr(*sent, _BLOCK)
         )
         found = self._search(visits, [visits.schema["_query"]])
-        travelling, staying = (state.filter((F.size(regions) > 0) == goes) for goes in (True, False))
+        travelling, staying = state.filter(F.size(regions) > 0), state.filter(F.size(regions) == 0)
         best = self._best(travelling.select(*found.columns).union(found))
         improved = travelling.drop("neighbours").join(best, "_query", "left")
         return staying.unionByName(improved)
@@ -127,6 +130,7 @@ def _search_block(
         vectors = as_matrix(queries["features"], allow_infinite=True)
         home, probes = queries["_region"].to_numpy(), queries["_probes"].to_numpy()
         onward = regions.within_reach(vectors, home, radius, probes)
-        stops = pa.StructArray.from_arrays([onward.cell.astype("i4"), onward.gap], ["region", "gap"])
+        region = pa.array(onward.cell, pa.int32())
+        stops = pa.StructArray.from_arrays([region, onward.gap], ["region", "gap"])
         columns["_onward"] = as_lists(onward.point, stops, len(vectors))
     return pa.table({name: columns[name] for name in output})

@@ -104,7 +104,7 @@ class Cells:
 
 
 class Visits(NamedTuple):
-    """Parallel arrays: a ``cell``, its ``rank`` among a ``point``'s, and the least ``gap`` to it."""
+    """Parallel arrays: a ``point``, a ``cell``, its ``rank``, and the least ``gap`` to it."""
 
     point: np.ndarray
     cell: np.ndarray

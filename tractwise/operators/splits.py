@@ -122,7 +122,7 @@ def _deal(positioned: DataFrame, folds: int) -> DataFrame:
 
 
 class SplitExamples:
-    """Examples whose holdout and folds are drawn once, however many studies ask for them at once."""
+    """Examples whose holdout and folds are drawn once, however many studies ask for them."""
 
     def __init__(self, examples: DataFrame):
         self.all = examples

@@ -110,7 +110,9 @@ def prepare_from_files(spark: SparkSession, source: Source, output: str) -> Data
     return merge_deliveries(spark, source, output)[1]
 
 
-def merge_deliveries(spark: SparkSession, source: Source, output: str) -> tuple[DataFrame, DataFrame]:
+def merge_deliveries(
+    spark: SparkSession, source: Source, output: str
+) -> tuple[DataFrame, DataFrame]:
     """The merged table twice: with the ``TRACES`` of its rows, and as it is saved without them."""
     tract_files, profile_files, rate_files = (
         read_delivery(spark, source, name)

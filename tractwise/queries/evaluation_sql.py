@@ -78,7 +78,8 @@ WITH latest AS (
     GROUP BY ALL
 )
 SELECT model_a, model_b, count(*) AS n,
-    count(*) FILTER (hit_a AND NOT hit_b) AS only_a, count(*) FILTER (hit_b AND NOT hit_a) AS only_b,
+    count(*) FILTER (hit_a AND NOT hit_b) AS only_a,
+    count(*) FILTER (hit_b AND NOT hit_a) AS only_b,
     avg(a) FILTER (label = 1) AS auc_a, avg(b) FILTER (label = 1) AS auc_b,
     sqrt(var_samp(a - b) FILTER (label = 1) / count(*) FILTER (label = 1)
         + var_samp(a - b) FILTER (label = 0) / count(*) FILTER (label = 0)) AS se

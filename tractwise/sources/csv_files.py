@@ -101,13 +101,13 @@ def split_records(
         """CASE WHEN file_problem IS NULL THEN slice(records, 2, size(records))
                 WHEN piece = 0 THEN array(NULL) END"""
     )
-    number = F.col("piece") * _RECORDS_PER_PIECE + F.col("position") + 1
+    number = F.col("piece") * _RECORDS_PER_PIECE + F.col("at") + 1
     too_long = F.when(F.size("fields") > len(header), "too many fields")
     return (
         in_pieces(files, _cut, piece_bytes)
         .withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD)))
         .withColumn("file_problem", file_problem)
-        .select("file_name", "piece", "file_problem", F.posexplode(body).alias("position", "record"))
+        .select("file_name", "piece", "file_problem", F.posexplode(body).alias("at", "record"))
         .withColumn("fields", _fields(F.col("record")))
         .select(
             "file_name",

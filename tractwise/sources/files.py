@@ -90,7 +90,7 @@ def read_overlooked(spark: SparkSession, files: Sequence[filesystem.File]) -> Da
 
 
 def is_packed(spark: SparkSession, source: Source, name: str) -> bool:
-    """Whether the delivery ``name`` is a Parquet table of files, rather than the files themselves."""
+    """Whether the delivery ``name`` is a Parquet table of files, and not the files themselves."""
     if path := own_path(source, name):
         return sniff_format(spark, path) == "parquet"
     return filesystem.exists(spark, locate(source, name))
@@ -123,7 +123,8 @@ def in_pieces(
 
     spark = files.sparkSession
     ship_package(spark)
-    whole = files.selectExpr("file_name", "0L AS piece", "coalesce(binary(content), X'') AS content")
+    content = "coalesce(binary(content), X'') AS content"
+    whole = files.selectExpr("file_name", "0L AS piece", content)
     tasks = max(spark.sparkContext.defaultParallelism, whole.rdd.getNumPartitions())
     return whole.mapInArrow(split, whole.schema).repartition(tasks, "file_name", "piece")
 

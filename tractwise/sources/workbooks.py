@@ -119,7 +119,7 @@ def _header(rows: Iterator[xlsx.Row]) -> dict[str, int]:
 
 
 def _pieces(stored: memoryview, piece_bytes: int) -> Iterator[bytes]:
-    """A workbook's pieces. If it proves damaged, the last is all of it, for the decoder to report."""
+    """A workbook's pieces. If it proves damaged, it follows whole for the decoder to report."""
     content = bytes(stored)
     try:
         yield from xlsx.split_workbook(content, piece_bytes)

@@ -71,7 +71,8 @@ def split_workbook(content: bytes, piece_bytes: int) -> Iterator[bytes]:
         needed = [n for n in archive.namelist() if n in (book, strings) or n.endswith(".rels")]
         common, stream = {name: archive.read(name) for name in needed}, archive.open(sheet)
         xml = stream.read(_LONGEST_HEAD)
-        if second := next((row for row in _row_starts(xml) if int(row["number"]) > first_row), None):
+        second = next((row for row in _row_starts(xml) if int(row["number"]) > first_row), None)
+        if second:
             head, xml = xml[: second.start()], xml[second.start() :]
             tail = b"</%ssheetData></%sworksheet>" % (second["prefix"], second["prefix"])
         if not second or len(list(first_sheet_rows(_pack(common | {sheet: head + tail})))) != 1:

@@ -31,7 +31,8 @@ class WorkbookIngest(StreamJob):
         if not filesystem.exists(self.spark, swept):
             read_overlooked(self.spark, []).write.parquet(swept)
         self._sweep(folder, swept)
-        query = self.start(plain.union(stream_reader(self.spark).schema(plain.schema).parquet(swept)))
+        overlooked = stream_reader(self.spark).schema(plain.schema).parquet(swept)
+        query = self.start(plain.union(overlooked))
         while not query.awaitTermination(_SWEEP_SECONDS):
             self._sweep(folder, swept)
         return self.result()
