@@ -124,16 +124,16 @@ def salted_cogroup(
     return one_value.cogroup(grouped(partners, "explode(sequence(0L, _groups - 1))"))
 
 
-def _hot_keys(rows: DataFrame, on: str, rows_per_salt: int) -> LookupTable | None:
-    """All keys that need more than one salt value, each with its number of ``_salts``."""
+def _hot_keys(rows: DataFrame, on: str, salts: str, rows_per_salt: int) -> LookupTable | None:
+    """All keys that need more than one salt value, each with its number of ``salts``."""
     sampled_per_salt = min(rows_per_salt, _SAMPLED_ROWS_PER_SALT)
     most = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hot = materialize(
         rows.select(quoted(on))
         .sample(fraction=sampled_per_salt / rows_per_salt, seed=0)
         .groupBy(quoted(on))
-        .agg(F.expr(f"int(least(ceil(count(*) / {sampled_per_salt}), {most})) AS _salts"))
-        .filter("_salts > 1")
+        .agg(F.expr(f"int(least(ceil(count(*) / {sampled_per_salt}), {most})) AS {salts}"))
+        .filter(f"{salts} > 1")
     )
     return None if hot.isEmpty() else LookupTable(hot, on, rows_per_salt * _COARSER)
 
@@ -142,17 +142,18 @@ def _salt(
     rows: DataFrame, partners: DataFrame, on: str, salt: str, rows_per_salt: int
 ) -> tuple[DataFrame, DataFrame]:
     """Give each of a hot key's ``rows`` one value of ``salt``, and its ``partners`` every value."""
-    hot = _hot_keys(rows, on, rows_per_salt)
+    salts = f"{salt}_values"
+    hot = _hot_keys(rows, on, salts, rows_per_salt)
     if hot is None:
         return rows, partners
     numbers = [name for name in numeric_columns(rows) if name != on][:_SALT_COLUMNS]
     # The input partition tells even identical rows apart, and is the same when a task is retried.
     drawn = rows.withColumn(salt, F.hash(F.spark_partition_id(), *map(quoted, numbers)))
-    one_value = f"if({quoted(on)} IS NULL, {salt}, coalesce(pmod({salt}, _salts), 0))"
-    every_value = "explode(sequence(0, coalesce(_salts, 1) - 1))"
+    one_value = f"if({quoted(on)} IS NULL, {salt}, coalesce(pmod({salt}, {salts}), 0))"
+    every_value = f"explode(sequence(0, coalesce({salts}, 1) - 1))"
     return (
-        hot.join(drawn, "left").withColumn(salt, F.expr(one_value)).drop("_salts"),
-        hot.join(partners, "left").withColumn(salt, F.expr(every_value)).drop("_salts"),
+        hot.join(drawn, "left").withColumn(salt, F.expr(one_value)).drop(salts),
+        hot.join(partners, "left").withColumn(salt, F.expr(every_value)).drop(salts),
     )
 
 
