@@ -59,10 +59,10 @@ def test_the_join_finds_exactly_the_pairs_within_the_radius(spark, index):
     signed = [(n, 1, chunks.tolist()) for n, chunks in enumerate(index.pack(slots))]
     table = literal_table(spark, signed, "id long, weight long, chunks array<long>")
     join, apart = HammingJoin(table, index, 3), literal_table(spark, [], "id long, component long")
-    listed = join.within_blocks().union(join.across_blocks(apart)).collect()
+    listed = join.across(apart).collect()
     pairs = combinations(range(50), 2)
     expected = {(a, b) for a, b in pairs if (slots[a] != slots[b]).sum() <= index.radius}
-    assert {(partner, row.id) for row in listed for partner in row.partners} == expected
+    assert {tuple(sorted((row.id, other))) for row in listed for other in row.partners} == expected
 
 
 @pytest.mark.parametrize("links_per_task", [40, 1000])

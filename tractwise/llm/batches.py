@@ -63,15 +63,17 @@ def map_groups(
     """Turn each run of rows with equal ``key`` into rows of ``schema``, streaming both.
 
     Unlike ``applyInArrow`` this holds no group in memory and costs next to nothing per group. The
-    caller lays out ``df`` so that the rows of a key follow each other.
+    caller lays out ``df`` so that the rows of a key follow each other. Lists of integers come as
+    NumPy arrays.
     """
     struct = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(struct)
+    names, arrow_schema = df.columns, to_arrow_schema(struct)
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for start in range(0, batch.num_rows, _STREAMED_ROWS):
-                yield from batch.slice(start, _STREAMED_ROWS).to_pylist()
+                columns = map(_cells, batch.slice(start, _STREAMED_ROWS).columns)
+                yield from (dict(zip(names, row)) for row in zip(*columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = groupby(rows_of(batches), itemgetter(key))
@@ -82,6 +84,11 @@ def map_groups(
     return df.mapInArrow(run, struct)
 
 
+def _cells(column: pa.Array) -> Sequence:
+    holds_integers = pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)
+    return column.to_numpy(zero_copy_only=False) if holds_integers else column.to_pylist()
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], source: str, slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -5,8 +5,8 @@ chunk that differs in only a few slots. So every chunk is indexed once for each
 many slots, a *probe*, and such a pair is sure to meet in some probe's *bucket* (after Norouzi et
 al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
 
-Pairs never become rows of a join. The members of a bucket are dealt into *tiles* of bounded weight
-and compared inside tasks, and only the first probe that two signatures share reports them.
+Pairs never become rows of a join. The members of buckets are dealt into *tiles* of bounded weight,
+and compared inside tasks.
 """
 
 import math
@@ -16,20 +16,29 @@ from functools import cached_property, partial
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions.arrays import positions_by_value, row_slices
+from tractwise.functions.arrays import row_slices
 from tractwise.llm.batches import map_groups
 from tractwise.operators.joins import lookup
-from tractwise.runtime import materialize, shuffle_partitions
+from tractwise.runtime import materialize, ship_package, shuffle_partitions
 
 TILE_WEIGHT = 512
 
 # A bucket is a long: the number of its probe, followed by this many bits of blanked chunk.
 _CHUNK_BITS = 48
 
-_TILE = "struct<bucket: bigint, low: bigint, high: bigint>"
+# A bucket with members for more tiles than this is shuffled in parts. A sample that holds this many
+# members of a part is enough to tell.
+_TILES_PER_PART = 8
+_SAMPLED_PER_PART = 32
+
+_ENTRIES_PER_TASK = 1 << 21
+
+_TILE = "struct<bucket: bigint, core: bigint, low: bigint, high: bigint>"
+_PARTS = "bucket long, part long, members array<struct<id: long, weight: long>>"
 
 
 @dataclass(frozen=True)
@@ -38,8 +47,8 @@ class MultiIndex:
 
     Distance is the number of slots that differ, and ``chunk_errors`` of them are enumerated per
     chunk. MinHash slots differ with a probability of one minus the similarity, so the default
-    radius, 47 of 144 slots, holds all but 1 in 7,000 pairs of similarity 0.8 and all but 1 in
-    10 million of similarity 0.85.
+    radius, 47 of 144 slots, holds all but 1 in 9,000 pairs of similarity 0.8 and all but 1 in
+    30 million of similarity 0.85.
     """
 
     bits: int = 8
@@ -48,8 +57,8 @@ class MultiIndex:
     chunk_errors: int = 1
 
     def __post_init__(self) -> None:
-        probes = self.chunks * math.comb(self.chunk_slots, self.chunk_errors)
-        if self.bits * self.chunk_slots > _CHUNK_BITS or not 0 < probes < 1 << 63 - _CHUNK_BITS:
+        chunk_bits = self.bits * self.chunk_slots
+        if chunk_bits > _CHUNK_BITS or not 0 < self.probes < 1 << 63 - _CHUNK_BITS:
             raise ValueError("A chunk and the number of its probe must fit into one long")
 
     @property
@@ -57,6 +66,11 @@ class MultiIndex:
         """The length of a signature."""
         return self.chunks * self.chunk_slots
 
+    @property
+    def probes(self) -> int:
+        """In how many buckets a signature is."""
+        return self.chunks * math.comb(self.chunk_slots, self.chunk_errors)
+
     @property
     def radius(self) -> int:
         """The largest distance at which some chunk must have at most ``chunk_errors`` errors."""
@@ -73,130 +87,163 @@ class MultiIndex:
         slots = signatures.reshape(-1, self.chunks, self.chunk_slots)
         return (slots << self.bits * np.arange(self.chunk_slots)).sum(axis=2)
 
-    def errors(self, differences: np.ndarray) -> np.ndarray:
-        """How many slots are not zero in each XOR of two chunks."""
+    def distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The matrix of distances between two sets of packed signatures."""
         lowest = ((1 << self.bits * self.chunk_slots) - 1) // ((1 << self.bits) - 1)
         highest = lowest << self.bits - 1
-        lower = highest - lowest
-        # Adding ones to a slot's lower bits carries into its highest, unless they are all zero.
-        return np.bitwise_count(((differences & lower) + lower | differences) & highest)
-
-    def first_met(
-        self, chunks: np.ndarray, pairs: np.ndarray, probes: list[int]
-    ) -> Iterator[np.ndarray]:
-        """In parts, the ``pairs`` of rows within the radius whose first probe is in ``probes``."""
-        for earlier in chunks.T[: min(probes) // len(self.masks)]:
-            errors = self.errors(earlier[pairs[:, 0]] ^ earlier[pairs[:, 1]])
-            pairs = pairs[errors > self.chunk_errors]
-        for part in (pairs[rows] for rows in row_slices(len(pairs), self.chunks)):
-            differences = chunks[part[:, 0]] ^ chunks[part[:, 1]]
-            errors = self.errors(differences)
-            chunk = np.argmax(errors <= self.chunk_errors, axis=1)
-            blanked = differences[np.arange(len(part)), chunk, None] & np.array(self.masks)
-            probe = chunk * len(self.masks) + np.argmax(blanked == 0, axis=1)
-            yield part[(errors.sum(axis=1) <= self.radius) & np.isin(probe, probes)]
+        lower, result = highest - lowest, np.empty((len(left), len(right)), np.int32)
+        for rows in row_slices(len(left), right.size):
+            differences = left.T[:, rows, None] ^ right.T[:, None]
+            # Adding ones to a slot's lower bits carries into its highest, unless they are all zero.
+            flags = ((differences & lower) + lower | differences) & highest
+            result[rows] = np.bitwise_count(flags).sum(axis=0, dtype=np.int32)
+        return result
 
 
 class HammingJoin:
-    """The close pairs among ``signatures``: rows of ``id``, ``weight`` and packed ``chunks``.
+    """The close pairs among checkpointed ``signatures``: ``id``, ``weight`` and packed ``chunks``.
 
     The join runs in two steps, so that a huge group of similar signatures costs linear work:
-    ``within_blocks`` connects most of it, and ``across_blocks`` compares only what is still apart.
-    Both return rows of ``tile``, ``id`` and ``partners``. Every pair is listed under one of its
-    ids, and the other has a row in the same tile. A tile's weights sum to about ``tile_weight``,
-    or to twice that in the second step.
+    ``with_leaders`` connects most of it, and ``across`` compares all that is still apart. Both
+    return rows of ``tile``, ``id`` and ``partners``. A pair is listed under one of its ids, and the
+    other has a row in the same tile. A tile's weights sum to at most about twice ``tile_weight``.
     """
 
     def __init__(self, signatures: DataFrame, index: MultiIndex, tile_weight: int = TILE_WEIGHT):
         self._signatures, self._index, self._tile_weight = signatures, index, tile_weight
-        entries = self._entries()
-        shared = (
-            entries.groupBy("bucket")
-            .agg(F.count("*").alias("members"), F.sum("weight").alias("load"))
-            .filter("members > 1")
-            .select("bucket", self._blocks(F.col("load")).alias("blocks"))
+        spark, entries = signatures.sparkSession, signatures.count() * index.probes
+        ship_package(spark)
+        tasks = max(shuffle_partitions(spark), math.ceil(entries / _ENTRIES_PER_TASK))
+        # Close signatures share many buckets. One stands for all with the same members.
+        self._parts = materialize(
+            self._salted_entries()
+            .repartition(tasks, "bucket", "part")
+            .mapInArrow(_shared_parts, _PARTS)
+            .groupBy("members", "part", F.expr("if(part > 0, bucket, NULL) AS of_split"))
+            .agg(F.min("bucket").alias("bucket"), F.count("*").alias("buckets"))
         )
-        self._members = materialize(lookup(entries, materialize(shared), "bucket"))
-
-    def within_blocks(self) -> DataFrame:
-        """All pairs of every bucket that fits one tile, and those within blocks of the others.
 
-        A large bucket is dealt into blocks twice, in different ways, so that its blocks overlap.
-        """
-        deals = F.expr("explode(if(blocks > 1, array(0, 1), array(0))) AS deal")
-        block = F.pmod(F.xxhash64("id", "bucket", "deal"), F.col("blocks"))
-        return self._compare(
-            self._members.select("*", deals).select(
-                _tile(F.col("deal"), block), _member(F.col("id"), F.lit(0))
-            )
+    def with_leaders(self) -> DataFrame:
+        """Compare each id with one leader: the one who leads most of its buckets."""
+        leader = F.array_min(F.transform("members.id", lambda id_: F.struct(_draw(id_), id_)))
+        load = F.aggregate("members.weight", F.lit(0).cast("long"), lambda a, b: a + b)
+        tile = _tile(F.col("part"), F.pmod(F.xxhash64("id", "core"), F.col("blocks")))
+        followers = (
+            self._parts.withColumn("core", leader.cast("struct<draw: double, id: long>")["id"])
+            .withColumn("blocks", self._blocks(load))
+            .select("*", F.inline("members"))
+            .filter("id != core")
+            .groupBy("id", "core")
+            .agg(F.struct(F.sum("buckets"), F.min(tile).alias("tile")).alias("vote"))
+            .groupBy("id")
+            .agg(F.max("vote")["tile"].alias("tile"))
         )
+        both = followers.selectExpr("tile", "stack(2, id, 1, tile.core, -1) AS (id, side)")
+        return self._compare(both.distinct().withColumn("component", F.col("id")))
 
-    def has_split_buckets(self) -> bool:
-        """Whether ``within_blocks`` left any pairs uncompared."""
-        return self._members.filter("blocks > 1").count() > 0
-
-    def across_blocks(self, components: DataFrame) -> DataFrame:
-        """All pairs of the large buckets whose ids are not in the same one of ``components``.
+    def across(self, components: DataFrame) -> DataFrame:
+        """All close pairs whose ids are not in the same one of ``components``.
 
         A bucket's heaviest component is its core. The blocks of the rest meet each other and the
         blocks of the core, which need not meet among themselves.
         """
-        members = materialize(
-            lookup(self._members.filter("blocks > 1"), components, "id", "left").select(
-                "bucket", "id", "weight", F.coalesce("component", "id").alias("component")
-            )
-        )
-        layouts = materialize(
+        listed = self._parts.select("bucket", F.inline("members"))
+        members = lookup(listed, components, "id", "left")
+        members = materialize(members.withColumn("component", F.coalesce("component", "id")))
+        mixed = materialize(
             members.groupBy("bucket", "component")
             .agg(F.sum("weight").alias("load"))
             .groupBy("bucket")
             .agg(
                 F.max(F.struct("load", "component"))["component"].alias("core"),
-                self._blocks(F.max("load")).alias("core_blocks"),
-                self._blocks(F.sum("load") - F.max("load")).alias("rest_blocks"),
+                self._layout(F.max("load"), F.sum("load")).alias("layout"),
             )
-            .filter("rest_blocks > 0")
+            .filter("layout.rest > 0")
         )
-        in_core, drawn = F.col("component") == F.col("core"), F.xxhash64("id")
-        rest, core, own, other = map(F.col, ("rest_blocks", "core_blocks", "own", "other"))
-        block = F.when(in_core, rest + F.pmod(drawn, core)).otherwise(F.pmod(drawn, rest))
-        met = F.sequence(F.lit(0), F.when(in_core, rest).otherwise(rest + core) - 1)
+        rest, drawn, own, other = F.col("layout.rest"), F.xxhash64("id"), F.col("own"), F.col("met")
+        core_block = rest + F.pmod(drawn, F.col("layout.core"))
+        block = F.when(_in_core(), core_block).otherwise(F.pmod(drawn, rest))
+        met = F.explode(F.sequence(F.lit(0), _tiles_per_member() - 1))
         return self._compare(
-            lookup(members, layouts, "bucket")
-            .select("*", block.alias("own"), F.explode(met).alias("other"))
-            .select(
-                _tile(F.least(own, other), F.greatest(own, other)),
-                _member(F.col("component"), F.signum(own - other)),
-            )
+            self._pooled(materialize(lookup(members, mixed, "bucket")))
+            .select("*", block.alias("own"), met.alias("met"))
+            .withColumn("side", F.signum(own - other).cast("int"))
+            .select(_tile(F.least(own, other), F.greatest(own, other)), "id", "side", "component")
         )
 
     def _blocks(self, load: Column) -> Column:
         return F.ceil(load / self._tile_weight)
 
-    def _entries(self) -> DataFrame:
+    def _layout(self, core_load: Column, load: Column) -> Column:
+        """How many blocks the ``core`` and the ``rest`` fill."""
+        core, rest = self._blocks(core_load), self._blocks(load - core_load)
+        return F.struct(core.alias("core"), rest.alias("rest"))
+
+    def _entries(self, signatures: DataFrame) -> DataFrame:
         masks = self._index.masks
         probe = (F.col("chunk_number") * len(masks) + F.col("mask_number")).cast("long")
         bucket = F.shiftleft(probe, _CHUNK_BITS) + F.col("chunk").bitwiseAND(F.col("mask"))
         return (
-            self._signatures.select("*", F.posexplode("chunks").alias("chunk_number", "chunk"))
+            signatures.select("*", F.posexplode("chunks").alias("chunk_number", "chunk"))
             .select("*", F.posexplode(F.lit(masks)).alias("mask_number", "mask"))
             .select(bucket.alias("bucket"), "id", "weight")
         )
 
-    def _compare(self, members: DataFrame) -> DataFrame:
-        """Compare the members of each tile. Tiles with the same members are compared once."""
-        probe = F.shiftright("tile.bucket", _CHUNK_BITS).cast("short")
-        tiles = (
-            members.groupBy("tile")
-            .agg(F.sort_array(F.collect_list("member")).alias("members"))
-            .groupBy("members")
-            .agg(F.min("tile").alias("tile"), F.collect_set(probe).alias("probes"))
+    def _salted_entries(self) -> DataFrame:
+        """Every id in every bucket. ``part`` is 0, or counts from 1 in a bucket that is split.
+
+        The sample holds the ids with the lowest draws, and so the leader of every bucket in it. A
+        split bucket's leader joins all its parts.
+        """
+        share = _SAMPLED_PER_PART / (_TILES_PER_PART * self._tile_weight)
+        split = materialize(
+            self._entries(self._signatures.filter(_draw(F.col("id")) < share))
+            .groupBy("bucket")
+            .agg(
+                F.ceil(F.count("*") / _SAMPLED_PER_PART).alias("parts"),
+                F.min(F.struct(_draw(F.col("id")), "id", "weight")).alias("leader"),
+            )
+            .filter("parts > 1")
         )
-        signed = (
-            tiles.select("tile", "probes", F.posexplode("members").alias("at", "member"))
-            .select("tile", "member.*", F.when(F.col("at") == 0, F.col("probes")).alias("probes"))
-            .join(self._signatures.select("id", "chunks"), "id")
+        part = "zeroifnull(1 + pmod(xxhash64(id, bucket), parts)) AS part"
+        salted = lookup(self._entries(self._signatures), split, "bucket", "left")
+        return salted.selectExpr("bucket", part, "id", "weight").union(
+            split.selectExpr("bucket", "explode(sequence(1, parts))", "leader.id", "leader.weight")
         )
+
+    def _pooled(self, members: DataFrame) -> DataFrame:
+        """Merge all buckets of a core into one, numbered -1, wherever that fills fewer tiles.
+
+        It does for the buckets of one loose group, whose members are nearly the same.
+        """
+        core_load = F.sum(F.when(_in_core(), F.col("weight")))
+        pools = materialize(
+            members.groupBy("core", "id", "weight", "component")
+            .agg(F.sum(_tiles_per_member()).alias("seats"))
+            .groupBy("core")
+            .agg(
+                self._layout(core_load, F.sum("weight")).alias("pool"),
+                F.count("*").alias("n"),
+                F.count_if(~_in_core()).alias("n_rest"),
+                F.sum("seats").alias("seats"),
+            )
+            .filter("n * pool.rest + n_rest * pool.core < seats")
+            .select("core", "pool")
+        )
+        merged = {"bucket": "if(pool IS NULL, bucket, -1)", "layout": "coalesce(pool, layout)"}
+        return (
+            lookup(members, pools, "core", "left")
+            .withColumns({name: F.expr(value) for name, value in merged.items()})
+            .drop("pool")
+            .distinct()
+        )
+
+    def _compare(self, seats: DataFrame) -> DataFrame:
+        """Compare the members of each ``tile`` that differ in ``component``.
+
+        A tile of two blocks has them on the ``side``s -1 and 1, and that of one block on side 0.
+        """
+        signed = seats.join(self._signatures.select("id", "chunks"), "id")
         schema = f"tile {_TILE}, id long, partners array<long>"
         return map_groups(by_tile(signed), "tile", schema, partial(_partners, self._index))
 
@@ -207,14 +254,35 @@ def by_tile(rows: DataFrame) -> DataFrame:
     return dealt.sortWithinPartitions("tile", "id")
 
 
+def _draw(id_: Column) -> Column:
+    """A fixed random number from 0 to 1. The member with the lowest is its bucket's leader."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit("leader"), id_), 11) / (1 << 53)
+
+
+def _in_core() -> Column:
+    return F.col("component") == F.col("core")
+
+
+def _tiles_per_member() -> Column:
+    return F.col("layout.rest") + F.when(_in_core(), 0).otherwise(F.col("layout.core"))
+
+
 def _tile(low: Column, high: Column) -> Column:
-    return F.struct("bucket", low, high).cast(_TILE).alias("tile")
+    return F.struct("bucket", "core", low, high).cast(_TILE).alias("tile")
 
 
-def _member(component: Column, side: Column) -> Column:
-    """A tile of two blocks has members on the sides -1 and 1, and that of one block on side 0."""
-    fields = component.alias("component"), side.cast("int").alias("side")
-    return F.struct("id", *fields).alias("member")
+def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts of buckets in this task that have more than one member."""
+    if not (batches := list(batches)):
+        return
+    entries = pa.Table.from_batches(batches).to_pandas()
+    shared = entries[entries.duplicated("bucket", keep=False)].sort_values(["bucket", "part", "id"])
+    firsts = np.flatnonzero(~shared.duplicated(["bucket", "part"]))
+    columns = {name: values.to_numpy() for name, values in shared.items()}
+    members = pa.StructArray.from_arrays([columns["id"], columns["weight"]], ["id", "weight"])
+    lists = pa.ListArray.from_arrays(np.append(firsts, len(shared)).astype(np.int32), members)
+    keys = {name: columns[name][firsts] for name in ("bucket", "part")}
+    yield pa.record_batch(keys | {"members": lists})
 
 
 def _partners(index: MultiIndex, tile: Iterator[dict]) -> Iterator[tuple]:
@@ -222,10 +290,11 @@ def _partners(index: MultiIndex, tile: Iterator[dict]) -> Iterator[tuple]:
     ids, component, side, chunks = (
         np.array([row[name] for row in rows]) for name in ("id", "component", "side", "chunks")
     )
-    probes = next(row["probes"] for row in rows if row["probes"])
-    apart = np.argwhere((component[:, None] > component) & (side[:, None] == -side))
-    close = np.concatenate([apart[:0], *index.first_met(chunks, apart, probes)])
-    listed = positions_by_value(close[:, 0]) if len(close) else {}
-    for at in set(close.ravel().tolist()):
-        partners = ids[close[listed[at], 1]] if at in listed else ids[:0]
-        yield rows[at]["tile"], rows[at]["id"], partners
+    left, right = np.flatnonzero(side >= 0), np.flatnonzero(side <= 0)
+    are_apart = np.not_equal if side.any() else np.greater
+    close = index.distances(chunks[left], chunks[right]) <= index.radius
+    close &= are_apart(component[left, None], component[right])
+    partners = dict.fromkeys(right[close.any(axis=0)], ids[:0])
+    partners |= {left[at]: ids[right[close[at]]] for at in np.flatnonzero(close.any(axis=1))}
+    for at, listed in partners.items():
+        yield rows[at]["tile"], rows[at]["id"], listed

@@ -5,6 +5,8 @@
 3. A multi-index Hamming join finds all signatures that are close.
 4. Tasks confirm those candidates on the full sets, skipping pairs that they have already connected.
 5. The connected components of all links are the groups.
+
+Steps 3 to 5 run twice: first with one likely partner per document, then with all that remain apart.
 """
 
 from collections.abc import Iterator
@@ -76,11 +78,10 @@ def near_duplicate_groups(
     links = lookup(linkable.selectExpr("fingerprint", "id AS a"), copied, "fingerprint")
 
     join = HammingJoin(firsts, similarity.index, tile_weight)
-    near = _confirm(join.within_blocks(), texts, similarity)
+    near = _confirm(join.with_leaders(), texts, similarity)
     components = connected_components(links.select("a", "b").union(near))
-    if join.has_split_buckets():
-        near = _confirm(join.across_blocks(components), texts, similarity)
-        components = connected_components(components.toDF("a", "b").union(near))
+    near = _confirm(join.across(components), texts, similarity)
+    components = connected_components(components.toDF("a", "b").union(near))
 
     component = F.coalesce("component", "id")
     return lookup(sketches.select("id", "n_shingles"), components, "id", "left").select(
@@ -153,7 +154,7 @@ def _links(tile: list[dict], similarity: Similarity) -> Iterator[tuple[int, int]
 
     sets = {row["id"]: list(map(numbered, row["texts"])) for row in tile}
     connected = DisjointSets()
-    for one, other in ((row["id"], partner) for row in tile for partner in row["partners"]):
+    for one, other in ((row["id"], each) for row in tile for each in row["partners"].tolist()):
         if connected.find(one) != connected.find(other) and any(
             similar(*pair) for pair in product(sets[one], sets[other])
         ):
