@@ -63,6 +63,12 @@ def test_ratios_equal_those_of_plain_counts(spark):
         assert row.kept == (row.text != spam) and not row.base_failed
 
 
+def test_the_bound_on_trusted_documents_picks_that_many(spark):
+    docs = documents(spark, [f"word{number}" for number in range(20)])
+    ratios = fit_ratios(docs, docs, max_trusted=5)
+    assert sum(ratio > 0 for ratio in ratios.log_ratios) == 5
+
+
 def test_without_trusted_text_only_the_base_rules_decide(spark):
     docs = documents(spark, [prose(0)])
     for corpus in (docs, docs.limit(0)):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tractwise.llm.columns import BLANKS, column, let, stow, text_or_empty, unstow, words_of
 from tractwise.operators.joins import lookup
+from tractwise.operators.splits import first_by_draw
 from tractwise.runtime import materialize
 
 MIN_WORDS = 10
@@ -58,15 +59,16 @@ def fit_ratios(
     """
     if not 0 <= bucket_bits <= MAX_BUCKET_BITS or prior <= 0:
         raise ValueError(f"Use at most {MAX_BUCKET_BITS} bucket bits and a positive prior")
-    keys = trusted.select(column(trusted, key).alias("key")).dropna().distinct()
-    sample = keys.orderBy(F.xxhash64("key"), "key").limit(max_trusted)
+    keys = materialize(trusted.select(column(trusted, key).alias("name")).dropna().distinct())
+    if (listed := keys.count()) > max_trusted:
+        keys = first_by_draw(keys, max_trusted, listed)
     body = text_or_empty(corpus, text)
     texts = corpus.select(column(corpus, key).alias("key"), body.alias("text"))
 
     word, following = F.xxhash64("word"), F.get("words", F.col("at") + 1)
     pair = F.when(following.isNotNull(), _joint(word, F.xxhash64(following)))
     counts = (
-        lookup(texts, materialize(sample.withColumn("trusted", F.lit(True))), "key", "left")
+        lookup(texts, keys.selectExpr("name AS key", "true AS trusted"), "key", "left")
         .select("trusted", words_of(F.col("text")).alias("words"))
         .select("*", F.posexplode_outer("words").alias("at", "word"))
         .filter("word IS NOT NULL")
