@@ -3,49 +3,92 @@
 Each row is a point with one coordinate per metadata column. The tree grows a level at a time, and
 every node is split along its widest dimension at the exact byte-weighted median. Spark finds the
 medians of a whole level together, by histograms that narrow down on them. No rows are sorted or
-gathered for that: only one summary per node reaches the caller.
+gathered for that: only the histograms, whose size is bounded, reach the caller.
 """
 
+import json
 import math
-from collections.abc import Iterable, Sequence
-from dataclasses import astuple, dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tractwise.functions.arrays import positions_by_value
 from tractwise.llm.columns import ROW, column, stow, unstow
 from tractwise.operators.ranking import number_rows
-from tractwise.runtime import literal_table, materialize, shuffle_partitions
+from tractwise.runtime import materialize, shuffle_partitions
 
-# Bounds the tree, whose levels are broadcast.
-MAX_SHARDS = 1 << 20
+# Bounds the tree, which travels with the plan.
+MAX_SHARDS = 1 << 18
 
 # A row's position along a dimension is its coordinate, followed by a hash that breaks ties.
 _COORDINATE_BITS = 26
 _TIE_BITS = 36
+_BEYOND = 1 << _COORDINATE_BITS + _TIE_BITS
 
-_BINS = 4096
+# The nodes of a level share out the bins of its histogram, but each gets a number in this range.
+_LEVEL_BINS = 1 << 18
+_NODE_BINS = (8, 4096)
 
 
-@dataclass(frozen=True)
-class _Search:
-    """The search for the cut of the node that holds ``leaves`` shards, from ``shard`` on.
+class _Mass(NamedTuple):
+    """Some rows' total ``weight``, and their lowest and highest position in every dimension."""
 
-    The cut lies between the positions ``low`` and ``high``, and the left side lacks ``wanted``
-    bytes from there.
+    weight: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    def plus(self, bins: Self, chosen: np.ndarray) -> Self:
+        """This mass together with the ``chosen`` ones of many."""
+        return _Mass(
+            self.weight + bins.weight[chosen].sum(),
+            np.vstack([self.lows, bins.lows[chosen]]).min(axis=0),
+            np.vstack([self.highs, bins.highs[chosen]]).max(axis=0),
+        )
+
+
+@dataclass
+class _Split:
+    """The search for one node's cut, which lies among the positions from ``low`` to ``high``.
+
+    The left side should weigh ``wanted``. Once the range is empty, the cut is in front of ``low``.
     """
 
-    shard: int
-    leaves: int
     dimension: int
     low: int
     high: int
     wanted: int
-
-
-_SEARCHES = "shard int, leaves int, dimension int, low long, high long, wanted long"
-_CUTS = "shard int, dimension int, cut long"
+    left: _Mass
+    right: _Mass
+
+    @classmethod
+    def of(cls, mass: _Mass, leaves: int) -> Self:
+        """Start on the widest dimension. A node of one leaf passes all its rows to the right."""
+        none = _Mass(0, np.full_like(mass.lows, _BEYOND), np.full_like(mass.highs, -1))
+        if leaves < 2:
+            return cls(0, 0, -1, 0, none, mass)
+        widest = int(np.argmax((mass.highs >> _TIE_BITS) - (mass.lows >> _TIE_BITS)))
+        wanted = int(mass.weight) * (leaves // 2) // leaves
+        return cls(widest, int(mass.lows[widest]), int(mass.highs[widest]), wanted, none, none)
+
+    def narrow(self, bins: _Mass, own: np.ndarray) -> None:
+        """Keep the bin that holds the median. A single position goes where it is more even."""
+        own = own[np.argsort(bins.lows[own, self.dimension])]
+        reached = self.left.weight + np.cumsum(bins.weight[own])
+        at = int(np.searchsorted(reached, self.wanted))
+        low, high = (int(ends[own[at], self.dimension]) for ends in (bins.lows, bins.highs))
+        before, after = at, at + 1
+        if low == high:
+            goes_left = bool(2 * (reached[at] - self.wanted) < bins.weight[own[at]])
+            before = after = at + goes_left
+            low, high = low + goes_left, -1
+        self.low, self.high = low, high
+        self.left = self.left.plus(bins, own[:before])
+        self.right = self.right.plus(bins, own[after:])
 
 
 def assign_shards(
@@ -82,11 +125,19 @@ def assign_shards(
     if not 1 <= leaves <= MAX_SHARDS:
         raise ValueError(f"The number of shards must be from 1 to {MAX_SHARDS}, not {leaves}")
 
-    at_root = {"point": _on_grid(root), "shard": F.lit(0), "leaves": F.lit(leaves)}
+    at_root = {"point": _positions(root), "node": F.lit(0)}
     rows, narrow = rows.withColumns(at_root), narrow.withColumns(at_root)
-    for _ in range(math.ceil(math.log2(leaves))):
-        cuts = _weighted_medians(narrow, _widest_dimensions(narrow, len(dimensions)))
-        rows, narrow = _descend(rows, cuts), _descend(narrow, cuts)
+    highs = [(1 << _TIE_BITS if a == b else _BEYOND) - 1 for a, b in zip(root.lows, root.highs)]
+    masses, shares = [_Mass(root.weight, np.zeros(len(highs), np.int64), np.array(highs))], [leaves]
+    while max(shares) > 1:
+        splits = list(map(_Split.of, masses, shares))
+        _find_medians(narrow, splits, len(dimensions))
+        rows, narrow = _descend(rows, splits), _descend(narrow, splits)
+        masses = [side for split in splits for side in (split.left, split.right)]
+        shares = [side for share in shares for side in (share // 2, share - share // 2)]
+    # Coming from a generator, the shard is not spelt out again, level by level, in later filters.
+    shard = _by_node((np.cumsum(shares) - 1).tolist(), "int")
+    rows = rows.select(ROW, "tie", F.explode_outer(F.array(shard)).alias("shard"))
 
     buckets = math.ceil(16 * shuffle_partitions(df.sparkSession) / leaves)
     bucket = F.shiftright(F.col("tie") * buckets, _TIE_BITS)
@@ -117,79 +168,51 @@ def _box(dimensions: int) -> list[Column]:
     ]
 
 
-def _on_grid(root: Row) -> Column:
-    """The point in whole numbers that cover the same range in every dimension."""
+def _positions(root: Row) -> Column:
+    """The point as positions, whose coordinates cover the same range in every dimension."""
 
-    def scaled(at: int, low: float | None, high: float | None) -> Column:
+    def position(at: int, low: float | None, high: float | None) -> Column:
         if low == high:
-            return F.lit(0).cast("long")
-        share = (F.col("point")[at] / 2 - low / 2) / (high / 2 - low / 2)
-        return F.zeroifnull(F.floor(share * ((1 << _COORDINATE_BITS) - 1)))
-
-    return F.array(*(scaled(at, *ends) for at, ends in enumerate(zip(root.lows, root.highs))))
-
-
-def _position() -> Column:
-    return F.shiftleft(F.get("point", "dimension"), _TIE_BITS) + F.col("tie")
-
-
-def _widest_dimensions(points: DataFrame, dimensions: int) -> list[_Search]:
-    """A search over the whole widest dimension of every node that is not yet a leaf."""
-
-    def search(node: Row) -> _Search:
-        widest = max(range(dimensions), key=lambda at: node.highs[at] - node.lows[at])
-        low, beyond = node.lows[widest] << _TIE_BITS, (node.highs[widest] + 1) << _TIE_BITS
-        wanted = node.weight * (node.leaves // 2) // node.leaves
-        return _Search(node.shard, node.leaves, widest, low, beyond - 1, wanted)
-
-    nodes = points.filter("leaves > 1").groupBy("shard", "leaves").agg(*_box(dimensions))
-    return [search(node) for node in nodes.collect()]
-
-
-def _weighted_medians(points: DataFrame, searches: list[_Search]) -> DataFrame:
-    """Narrow every search down to one position, and cut on whichever side of it is more even."""
-    cuts = []
-    while searches:
-        pending, searches = {search.shard: search for search in searches}, []
-        for found in _median_bins(points, pending.values()).collect():
-            search = pending[found.shard]
-            wanted = search.wanted - found.before
-            if found.low < found.high:
-                searches.append(replace(search, low=found.low, high=found.high, wanted=wanted))
-            else:
-                goes_left = 2 * wanted > found.weight
-                cuts.append((search.shard, search.dimension, found.low + goes_left))
-    return literal_table(points.sparkSession, cuts, _CUTS)
-
-
-def _median_bins(points: DataFrame, searches: Iterable[_Search]) -> DataFrame:
-    """Per search, the bin in which the wanted weight is reached, and the weight ``before`` it."""
-    open_nodes = literal_table(points.sparkSession, map(astuple, searches), _SEARCHES)
-    so_far = F.sum("weight").over(Window.partitionBy("shard").orderBy("bin"))
-    return (
-        points.join(F.broadcast(open_nodes), ["shard", "leaves"])
-        .withColumn("at", _position())
-        .filter("at BETWEEN low AND high")
-        .withColumn("bin", F.expr(f"(at - low) div ((high - low) div {_BINS} + 1)"))
-        .groupBy("shard", "wanted", "bin")
-        .agg(F.sum("weight").alias("weight"), F.min("at").alias("low"), F.max("at").alias("high"))
-        .withColumn("before", so_far - F.col("weight"))
-        .filter("before + weight >= wanted")
-        .groupBy("shard")
-        .agg(F.min(F.struct("low", "high", "before", "weight")).alias("first"))
-        .select("shard", "first.*")
-    )
-
-
-def _descend(points: DataFrame, cuts: DataFrame) -> DataFrame:
+            return F.col("tie")
+        share = F.try_divide(F.col("point")[at] / 2 - low / 2, F.lit(high / 2 - low / 2))
+        coordinate = F.zeroifnull(F.floor(share * ((1 << _COORDINATE_BITS) - 1)))
+        return F.shiftleft(coordinate, _TIE_BITS) + F.col("tie")
+
+    return F.array(*(position(at, *ends) for at, ends in enumerate(zip(root.lows, root.highs))))
+
+
+def _by_node(values: list[int], data_type: str = "long") -> Column:
+    """The value for the row's ``node``. The JSON text folds into a single array constant."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{data_type}>")[F.col("node")]
+
+
+def _along(splits: list[_Split]) -> Column:
+    return F.get("point", _by_node([split.dimension for split in splits], "int"))
+
+
+def _find_medians(points: DataFrame, splits: list[_Split], dimensions: int) -> None:
+    """Narrow all splits of a level to the end, with one aggregation for each step."""
+    while unfinished := sum(split.low <= split.high for split in splits):
+        count = int(np.clip(_LEVEL_BINS // unfinished, *_NODE_BINS))
+        offset = _along(splits) - _by_node([split.low for split in splits])
+        extent = _by_node([split.high - split.low for split in splits])
+        table = (
+            points.withColumns({"offset": offset, "extent": extent})
+            .withColumn("bin", F.expr(f"offset div (abs(extent) div {count} + 1)"))
+            .groupBy("node", F.expr("if(offset BETWEEN 0 AND extent, bin, NULL) AS bin"))
+            .agg(*_box(dimensions))
+            .toArrow()
+            .drop_null()
+        )
+        if not table.num_rows:
+            return
+        corners = (np.stack(table[name].to_numpy()) for name in ("lows", "highs"))
+        bins = _Mass(table["weight"].to_numpy(), *corners)
+        for node, own in positions_by_value(table["node"].to_numpy()).items():
+            splits[node].narrow(bins, own)
+
+
+def _descend(points: DataFrame, splits: list[_Split]) -> DataFrame:
     """Move every point from its node to the child on its side of the cut."""
-    left_leaves = F.shiftright("leaves", 1)
-    right = _position() >= F.col("cut")
-    child = {
-        "shard": F.col("shard") + F.when(right, left_leaves).otherwise(0),
-        "leaves": F.when(right, F.col("leaves") - left_leaves).otherwise(
-            F.greatest(left_leaves, F.lit(1))
-        ),
-    }
-    with_cuts = points.join(F.broadcast(cuts), "shard", "left")
-    return with_cuts.withColumns(child).drop("dimension", "cut")
+    is_right = _along(splits) >= _by_node([split.low for split in splits])
+    return points.withColumn("node", 2 * F.col("node") + is_right.cast("int"))
