@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import arrays_of, assert_same_rows, pairwise_auc, rows
 from tests.plain_study import GRID, REPORTED, Study, metrics
+from tractwise.functions.cells import MISSING_TOKENS
 from tractwise.plans.knn_studies import refit_tuned
 from tractwise.plans.preparation import study_examples
 from tractwise.queries import evaluation, merging, neighbours, streams
@@ -132,12 +133,29 @@ def test_thresholds_and_sketches_follow_the_plain_curve(spark, small_dir, log):
             assert least - 2e-3 <= point.tpr <= most + 2e-3
 
 
-def test_the_loss_report_names_every_state_that_some_source_lacks(spark, small_dir):
+@pytest.fixture(scope="module")
+def sources(small_dir) -> list[pd.DataFrame]:
+    """The tracts, the profile's states and the rates, each with the column ``name``."""
     tracts, profile, rates = (
         pd.read_parquet(f"{small_dir}/{name}.parquet")
         for name in ("food_access", "education_profile", "obesity_rates")
     )
-    known = [set(tracts.state), set(profile.name[profile.geo_id != "Geography"]), set(rates.name)]
+    return [tracts.assign(name=tracts.state), profile[profile.geo_id != "Geography"], rates]
+
+
+def test_the_pruning_report_counts_bad_cells_before_and_after_the_join(spark, small_dir, sources):
+    joined, expected = set.intersection(*(set(table.name) for table in sources)), []
+    for table in sources[1:]:
+        cells = table.drop(columns=["geo_id", "name", "obesity"], errors="ignore")
+        for name, bad in (cells.isna() | cells.isin([*MISSING_TOKENS, "(X)"])).items():
+            before, after = bad.sum(), bad[table.name.isin(joined)].sum()
+            verdict = "lost" if after else "recoverable" if before else "kept"
+            expected.append((name, before, after, verdict))
+    assert_same_rows(merging.pruning_order_report(spark, small_dir).drop("source"), expected)
+
+
+def test_the_loss_report_names_every_state_that_some_source_lacks(spark, small_dir, sources):
+    known = [set(table.name) for table in sources]
     lost = set.union(*known) - set.intersection(*known)
     found = merging.join_loss_report(spark, small_dir).select("name", "in_tracts", "in_profile")
     assert_same_rows(found, [(name, name in known[0], name in known[1]) for name in lost])
