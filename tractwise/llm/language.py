@@ -26,6 +26,7 @@ MAX_LANGUAGES = 1000
 
 _LETTER = r"\pL"
 _EXCERPT_CHARS = 256
+_FEWEST_DRAWN = 100
 _WINDOWS_AT_ONCE = 1024
 
 
@@ -144,13 +145,17 @@ def _examples(labelled: DataFrame, label: str, text: str, training: Training) ->
 
     drawn = F.xxhash64("text", F.lit(training.seed))
     start = F.pmod(drawn, F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))) + 1
+    # A row's expected rank within its language. Filtering on it leaves the top-k little to merge.
+    priority = F.shiftrightunsigned(drawn, 11) / (1 << 53) * F.col("n")
+    quota = max(_FEWEST_DRAWN, 2 * training.max_examples / max(1, len(sizes)))
+    counts = literal_table(rows.sparkSession, sizes, "label string, n long")
     return (
-        rows.filter(F.col("text").rlike(_LETTER))
-        .join(F.broadcast(literal_table(rows.sparkSession, sizes, "label string, n long")), "label")
+        rows.join(F.broadcast(counts), "label")
+        .filter((priority <= quota) & F.col("text").rlike(_LETTER))
         .select(
             "label",
             F.substring("text", start.cast("int"), _EXCERPT_CHARS).cast("binary").alias("excerpt"),
-            (F.abs(drawn.cast("double")) * F.col("n")).alias("priority"),
+            priority.alias("priority"),
         )
         .distinct()
         .orderBy("priority", "label", "excerpt")
