@@ -55,10 +55,19 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids`` and ``n_tokens``. A null text has none."""
+    """Replace each row's text by its ``token_ids``, ``n_tokens`` and ``decoded_sha256``.
+
+    The digest is that of the text which the ids decode to, so it shows that they lost nothing. A
+    null text is an empty one, and has no tokens. Repeated rows stay repeated. Given columns with
+    one of these names, or called ``decoded``, are not passed on.
+    """
     metadata = [name for name in docs.columns if name != "text"]
-    encoded = bpe.encode(docs, bpe.Vocabulary.load(), keep=metadata)
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return (
+        bpe.encode(docs, bpe.Vocabulary.load(), round_trip=True, keep=metadata)
+        .withColumn("n_tokens", F.size("token_ids").cast("long"))
+        .withColumn("decoded_sha256", F.sha2("decoded", 256))
+        .drop("decoded")
+    )
 
 
 STAGES = [
