@@ -17,6 +17,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -275,14 +276,16 @@ def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The parts of buckets in this task that have more than one member."""
     if not (batches := list(batches)):
         return
-    entries = pa.Table.from_batches(batches).to_pandas()
-    shared = entries[entries.duplicated("bucket", keep=False)].sort_values(["bucket", "part", "id"])
-    firsts = np.flatnonzero(~shared.duplicated(["bucket", "part"]))
-    columns = {name: values.to_numpy() for name, values in shared.items()}
-    members = pa.StructArray.from_arrays([columns["id"], columns["weight"]], ["id", "weight"])
+    entries = pa.Table.from_batches(batches)
+    ordered = np.sort(entries["bucket"].to_numpy())
+    repeated = pc.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    shared = entries.filter(pc.is_in(entries["bucket"], repeated))
+    shared = shared.sort_by([(name, "ascending") for name in ("bucket", "part", "id")])
+    bucket, part, *fields = (shared[name].to_numpy() for name in ("bucket", "part", "id", "weight"))
+    firsts = np.flatnonzero(np.diff(bucket, prepend=-1) | np.diff(part, prepend=-1))
+    members = pa.StructArray.from_arrays(fields, ["id", "weight"])
     lists = pa.ListArray.from_arrays(np.append(firsts, len(shared)).astype(np.int32), members)
-    keys = {name: columns[name][firsts] for name in ("bucket", "part")}
-    yield pa.record_batch(keys | {"members": lists})
+    yield pa.record_batch({"bucket": bucket[firsts], "part": part[firsts], "members": lists})
 
 
 def _partners(index: MultiIndex, tile: Iterator[dict]) -> Iterator[tuple]:
