@@ -143,6 +143,24 @@ def sources(small_dir) -> list[pd.DataFrame]:
     return [tracts.assign(name=tracts.state), profile[profile.geo_id != "Geography"], rates]
 
 
+def test_the_standalone_study_keeps_the_rates_that_the_join_frees_of_gaps(
+    spark, small_dir, leaky, sources
+):
+    rates = sources[2].set_index("name").select_dtypes("number").drop(columns="obesity")
+    regained = rates.loc[leaky.names, rates.isna().any()].dropna(axis="columns")
+    assert len(regained.columns) > 0
+    wider = Study(leaky.names, np.hstack([leaky.vectors, regained]), leaky.labels)
+    width, winner = wider.vectors.shape[1], wider.winner("accuracy")
+    assert_same_rows(
+        neighbours.standalone_knn_study(spark, small_dir).select("stage", "n_features", *REPORTED),
+        [
+            ("baseline_test", width, *wider.holdout_metrics(5, "uniform")),
+            ("tuned_cv", width, *wider.fold_metrics(*winner)),
+            ("tuned_test", width, *wider.holdout_metrics(*winner)),
+        ],
+    )
+
+
 def test_the_pruning_report_counts_bad_cells_before_and_after_the_join(spark, small_dir, sources):
     joined, expected = set.intersection(*(set(table.name) for table in sources)), []
     for table in sources[1:]:
