@@ -1,3 +1,5 @@
+import hashlib
+
 import pyarrow as pa
 import pytest
 
@@ -40,8 +42,9 @@ def test_every_stage_removes_its_own_kind_of_document(spark, source):
         saved = spark.read.parquet(str(source / "out" / name))
         assert saved.dtypes == docs.dtypes
         assert [key for (key,) in rows(saved, "doc_id")] == sorted([*range(9), *others])
-    _, sizes, ids = zip(*rows(encoded, "doc_id", "n_chars", "token_ids"))
+    _, sizes, ids, digests = zip(*rows(encoded, "doc_id", "n_chars", "token_ids", "decoded_sha256"))
     assert Vocabulary.load().decode(pa.array(ids)) == clean and sizes == tuple(map(len, clean))
+    assert digests == tuple(hashlib.sha256(text.encode()).hexdigest() for text in clean)
     assert_clashing_columns_survive(encoded)
 
 
