@@ -51,7 +51,7 @@ def test_the_filter_loses_nothing_that_a_full_alignment_finds(monkeypatch, hits_
     texts += ["", "a" * 200]
     expected, found = {}, {}
     for number, item in enumerate(items):
-        passages = [item[start : start + 40] for start in tolerance.passage_starts(len(item))]
+        passages = [item[start : start + 40] for start in range(max(1, len(item) - 39))]
         for at, text in enumerate(texts):
             edits = min(fewest_edits(passage, text) for passage in passages)
             if edits <= len(passages[0]) * 15 // 100:
@@ -61,6 +61,25 @@ def test_the_filter_loses_nothing_that_a_full_alignment_finds(monkeypatch, hits_
     assert found == expected and 30 < len(expected) < 80
 
 
+@pytest.mark.parametrize("edits", [0, 8])
+def test_a_quotation_of_one_passage_is_found_at_every_offset(edits):
+    # The item and its corrupted quotations are made up for the test.
+    draw = random.Random(edits)
+    item = "".join(draw.choices("defghijklmnopqrstuvw", k=200))
+    quotations = [mutated(item[at : at + 80], edits, draw) for at in range(121)]
+    texts = [f"{'x' * 30}{quotation}{'y' * 30}" for quotation in quotations]
+    found = sorted(PassageIndex.of([item], Tolerance()).search(texts))
+    assert {hit.text for hit in found if hit.edits <= edits} == set(range(121))
+    assert edits or {(hit.start, hit.end) for hit in found} == {(30, 110)}
+
+
+def test_a_quotation_from_the_middle_of_an_item_is_dropped(spark):
+    item = prose(1)[:200]
+    docs = documents(spark, [item[20:100], item[20:91]])
+    clean = drop_contaminated(docs, literal_table(spark, [(0, item)], ITEMS))
+    assert rows(clean, "doc_id") == [(1,)]
+
+
 def test_a_quotation_split_between_neighbouring_texts_is_none():
     item = prose(0)[:70]
     assert list(PassageIndex.of([item], Tolerance()).search([item[:35], item[35:]])) == []

@@ -2,16 +2,17 @@
 
 By the q-gram lemma, a passage of m characters that occurs with at most k edits shares at least
 ``m - q + 1 - k * q`` of its q-grams with that stretch of text, all within k + 1 adjacent diagonals.
-So the shared q-grams are counted in every such band, and only bands that reach the bound are
-verified, by an alignment confined to them (after Rasmussen et al., "Efficient q-Gram Filters for
-Finding All Epsilon-Matches over a Given Length", 2006). No occurrence within the budget is missed.
+So a window of m characters slides along an item in every such band, and wherever it holds that many
+shared q-grams it is verified, by an alignment confined to the band (after Rasmussen et al.,
+"Efficient q-Gram Filters for Finding All Epsilon-Matches over a Given Length", 2006). No occurrence
+within the budget is missed, wherever in the item it begins.
 """
 
 import functools
-import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -22,14 +23,15 @@ from tractwise.llm.batches import bounded_runs, offsets_of, ranges
 _GAP, _SPACE = 0, 32
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 1 << 17
+_LOWER = 0xFFFFFFFF
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """What counts as an occurrence of an item. Lengths are in normalised characters.
 
-    An item longer than ``passage`` is cut into passages of that length, which overlap by half or
-    more; a shorter one is a single passage. The item occurs where one of its passages does, with
+    Every stretch of ``passage`` characters in an item is a passage, at whatever offset it begins;
+    a shorter item is a single passage. The item occurs where one of its passages does, with
     edits to at most ``error_rate`` of its characters. Of a short passage, one q-gram must be left
     whole, which may lower its budget. Items under ``min_length`` would match by chance, and are
     not looked for.
@@ -51,12 +53,6 @@ class Tolerance:
         by_rate = np.floor(lengths * self.error_rate + 1e-9).astype(np.int64)
         return np.minimum(by_rate, lengths // self.q - 1)
 
-    def passage_starts(self, length: int) -> np.ndarray:
-        """Where the passages of an item of this ``length`` begin."""
-        slack = max(0, length - self.passage)
-        count = 1 + math.ceil(2 * slack / self.passage) if length >= self.min_length else 0
-        return np.linspace(0, slack, count).astype(np.int64)
-
 
 class Occurrence(NamedTuple):
     """A passage of item number ``item`` in text number ``text``, at these code points."""
@@ -94,124 +90,146 @@ class _Normalised:
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """The passages of some items, one per row of ``codes``, and a hash table of their q-grams.
+    """Some items end to end in ``codes``, and a hash table that holds each of their q-grams once.
 
-    The q-grams in ``slot`` are ``entries[firsts[slot]:firsts[slot + 1]]``. Adding a position in a
-    text to an entry gives a *hit*: the number of the passage in the upper 32 bits, and in the lower
-    ones the diagonal, shifted by the passage length so that it is never negative.
+    Item ``i`` is ``codes[starts[i]:starts[i + 1]]``, and its passages have ``lengths[i]``. The
+    q-grams in ``slot`` are ``entries[firsts[slot]:firsts[slot + 1]]``, and lie at these ``offsets``
+    in their items. Adding a position in a text to an entry gives a *hit*: the number of the item in
+    the upper 32 bits, and in the lower ones the diagonal, shifted by the length of the item so that
+    it is never negative.
     """
 
     tolerance: Tolerance
-    items: np.ndarray
+    starts: np.ndarray
     lengths: np.ndarray
     codes: np.ndarray
     occupied: np.ndarray
     firsts: np.ndarray
     entries: np.ndarray
+    offsets: np.ndarray
 
     @classmethod
     def of(cls, items: Sequence[str], tolerance: Tolerance) -> Self:
-        """Index all passages of the ``items``."""
-        passages = [
-            (number, codes[start : start + tolerance.passage])
-            for number, codes in enumerate(map(_trimmed_codes, items))
-            for start in tolerance.passage_starts(len(codes))
-        ]
-        lengths = np.array([len(codes) for _, codes in passages], np.int64)
-        padded = np.full((len(passages), tolerance.passage), _GAP, np.uint32)
-        for row, (_, codes) in zip(padded, passages):
-            row[: len(codes)] = codes
-
-        passage, offset = np.nonzero(np.arange(tolerance.passage) + tolerance.q <= lengths[:, None])
-        bits = min(24, (8 * len(passage) + 1).bit_length())
-        slots = _slots(padded.ravel(), tolerance.q, bits)[passage * tolerance.passage + offset]
-        counts = np.bincount(slots, minlength=1 << bits)
-        entries = (passage << 32) + tolerance.passage - offset
+        """Index all q-grams of the ``items``."""
+        trimmed = list(map(_trimmed_codes, items))
+        sizes = np.array(list(map(len, trimmed)), np.int64)
+        starts, codes = offsets_of(sizes), np.concatenate([np.empty(0, np.uint32), *trimmed])
+
+        grams = np.where(sizes >= tolerance.min_length, sizes - tolerance.q + 1, 0)
+        item, offset = np.arange(len(sizes)).repeat(grams), ranges(np.zeros_like(grams), grams)
+        bits = min(24, (8 * len(item) + 1).bit_length())
+        slots = _slots(codes, tolerance.q, bits)[starts[item] + offset]
+        counts, by_slot = np.bincount(slots, minlength=1 << bits), np.argsort(slots, kind="stable")
         return cls(
             tolerance,
-            items=np.array([number for number, _ in passages], np.int64),
-            lengths=lengths,
-            codes=padded,
+            starts=starts,
+            lengths=np.minimum(sizes, tolerance.passage),
+            codes=codes,
             occupied=counts > 0,
             firsts=offsets_of(counts).astype(np.int32),
-            entries=entries[np.argsort(slots, kind="stable")],
+            entries=((item << 32) + sizes[item] - offset)[by_slot],
+            offsets=offset[by_slot].astype(np.int32),
         )
 
     def search(self, texts: Sequence[str]) -> Iterator[Occurrence]:
-        """Every occurrence within the budget, once for each band that it lies in."""
-        if not len(self.items):
+        """For each text and each item in it, the first of the occurrences with the fewest edits."""
+        if not len(self.entries):
             return
         budgets = self.tolerance.budgets(self.lengths)
         reach = int(budgets.max())
         corpus = _Normalised.of(texts, gap=reach + 1)
-        bands = self._dense_bands(corpus.codes, budgets)
-        # Neighbouring bands are verified together, as one that is wider by that much.
-        bands = np.unique(bands - (bands & 0xFFFFFFFF) % (reach + 1))
-        passages, lowest = bands >> 32, (bands & 0xFFFFFFFF) - self.tolerance.passage - reach
-        for rows in row_slices(len(bands), self.tolerance.passage):
-            found = self._align(corpus.codes, passages[rows], lowest[rows], 3 * reach + 1, budgets)
-            for passage, edits, start, end in found:
-                middle = corpus.origins[(start + end) // 2]
-                text = int(np.searchsorted(corpus.starts, middle, "right")) - 1
-                span = corpus.origins.take([start, end - 1], mode="clip") - corpus.starts[text]
-                first, last = span.clip(0, len(texts[text]) - 1).tolist()
-                yield Occurrence(text, int(self.items[passage]), edits, first, last + 1)
-
-    def _dense_bands(self, codes: np.ndarray, budgets: np.ndarray) -> np.ndarray:
-        """The hits that begin a band with as many hits as the lemma demands."""
-        q, span = self.tolerance.q, self.tolerance.passage + int(budgets.max())
-        others_needed = self.lengths - q - budgets * q
-        fewest = int(others_needed.min())
-
-        slots = _slots(codes, q, len(self.occupied).bit_length() - 1)
+        best: dict[tuple[int, int], list[int]] = {}
+        for passages in self._candidates(corpus.codes, budgets):
+            items, edits, starts, ends = self._align(corpus.codes, passages, 3 * reach + 1, budgets)
+            middles = corpus.origins[(starts + ends) // 2]
+            owners = np.searchsorted(corpus.starts, middles, "right") - 1
+            spans = corpus.origins.take([starts, ends - 1], mode="clip") - corpus.starts[owners]
+            for text, item, *place in np.vstack([owners, items, edits, spans.clip(0)]).T.tolist():
+                best[text, item] = min(place, best.get((text, item), place))
+        for (text, item), (fewest, first, last) in best.items():
+            yield Occurrence(text, item, fewest, first, min(last + 1, len(texts[text])))
+
+    def _candidates(self, codes: np.ndarray, budgets: np.ndarray) -> Iterator[np.ndarray]:
+        """The ``_dense_passages`` of all hits in ``codes``, a bounded number at a time."""
+        span = self.tolerance.passage + int(budgets.max())
+        slots = _slots(codes, self.tolerance.q, len(self.occupied).bit_length() - 1)
         positions = np.flatnonzero(self.occupied.take(slots))
         slots = slots[positions]
         firsts = self.firsts.take(slots)
         counts = self.firsts[1:].take(slots) - firsts
 
-        bands = [np.empty(0, np.int64)]
         for start, stop in bounded_runs(counts, _HITS_AT_ONCE):
             run = slice(start, np.searchsorted(positions, positions[stop - 1] + span))
-            hits = self.entries.take(ranges(firsts[run], counts[run]))
-            hits += positions[run].repeat(counts[run])
-            hits.sort()
-            at = np.flatnonzero(hits[fewest:] - hits[: max(0, len(hits) - fewest)] <= budgets.max())
-            passage = hits[at] >> 32
-            last = at + others_needed[passage]
-            width = hits.take(last, mode="clip") - hits[at]
-            bands.append(np.unique(hits[at[(last < len(hits)) & (width <= budgets[passage])]]))
-        return np.concatenate(bands)
+            grams = ranges(firsts[run], counts[run])
+            hits = self.entries.take(grams) + positions[run].repeat(counts[run])
+            order = hits.argsort()
+            passages = self._dense_passages(hits[order], self.offsets.take(grams[order]), budgets)
+            for some in row_slices(passages.shape[1], self.tolerance.passage):
+                yield passages[:, some]
+
+    def _dense_passages(
+        self, hits: np.ndarray, offsets: np.ndarray, budgets: np.ndarray
+    ) -> np.ndarray:
+        """The passages that have as many of the sorted ``hits`` in one band as the lemma demands.
+
+        Each is a column: its item, its offset in it, and the lowest position at which it may begin.
+        """
+        q, reach, sizes = self.tolerance.q, int(budgets.max()), np.diff(self.starts)
+        others_needed = self.lengths - q - budgets * q
+
+        items = hits >> 32
+        dense = hits[_crowded(hits, others_needed[items], budgets[items])]
+        # Neighbouring bands are taken together, as one that is wider by that much.
+        bands = np.unique(dense - (dense & _LOWER) % (reach + 1))
+        begin, end = np.searchsorted(hits, [bands, bands + 2 * reach + 1])
+        numbers = np.arange(len(bands)).repeat(end - begin)
+        shared = np.unique((numbers << 32) + offsets[ranges(begin, end - begin)])
+
+        items = bands[shared >> 32] >> 32
+        at = _crowded(shared, others_needed[items], self.lengths[items] - q)
+        items, origin = items[at], shared[at] & ~_LOWER
+        # Each crowd of q-grams lies in a range of passages, some of which the one before it covers.
+        first = np.maximum(origin, shared[at + others_needed[items]] + q - self.lengths[items])
+        last = np.minimum(shared[at], origin + sizes[items] - self.lengths[items])
+        first[1:] = np.maximum(first[1:], last[:-1] + 1)
+        passages = ranges(first, last + 1 - first)
+
+        band, offset = bands[passages >> 32], passages & _LOWER
+        return np.array([band >> 32, offset, (band & _LOWER) - sizes[band >> 32] + offset - reach])
 
     def _align(
-        self,
-        codes: np.ndarray,
-        passages: np.ndarray,
-        lowest: np.ndarray,
-        width: int,
-        budgets: np.ndarray,
-    ) -> Iterator[tuple[int, int, int, int]]:
-        """Align each passage on ``width`` diagonals from its ``lowest``, all passages in step.
-
-        Yields the passage, edits, start and end of those within budget. A cell counts ``width`` for
-        each edit on the way to it, plus the diagonal on which that way began.
+        self, codes: np.ndarray, passages: np.ndarray, width: int, budgets: np.ndarray
+    ) -> np.ndarray:
+        """Align each passage on ``width`` diagonals from its lowest, all passages in step.
+
+        Returns the items, edits, starts and ends of those within budget. A cell counts ``width``
+        for each edit on the way to it, plus the diagonal on which that way began.
         """
-        diagonals = np.arange(width, dtype=np.int32)[:, None]
-        cells = diagonals.repeat(len(passages), axis=1)
-        for row in range(self.tolerance.passage):
-            differs = codes.take(lowest + row + diagonals, mode="clip") != self.codes[passages, row]
+        items, offsets, lowest = passages
+        lengths, steps = self.lengths[items], np.arange(self.tolerance.passage + width)[:, None]
+        sought = self.codes.take(self.starts[items] + offsets + steps[:-width], mode="clip")
+        stretches = codes.take(lowest + steps, mode="clip")
+        cells = np.arange(width, dtype=np.int32)[:, None].repeat(len(items), axis=1)
+        final = np.empty_like(cells)
+        for row in range(lengths.max()):
+            differs = stretches[row : row + width] != sought[row]
             above, cells = cells, cells + differs * np.int32(width)
             np.minimum(cells[:-1], above[1:] + width, out=cells[:-1])
-            cells = np.minimum.accumulate(cells - diagonals * width) + diagonals * width
-
-            edits, began = np.divmod(cells.min(axis=0), width)
-            hopeful, finished = edits <= budgets[passages], self.lengths[passages] == row + 1
-            for at in np.flatnonzero(hopeful & finished):
-                end = lowest[at] + row + 1 + cells[:, at].argmin()
-                yield passages[at], int(edits[at]), lowest[at] + began[at], end
-            going = hopeful & ~finished
-            cells, passages, lowest = cells[:, going], passages[going], lowest[going]
-            if not len(passages):
-                return
+            for left, cell in pairwise(cells):
+                np.minimum(cell, left + width, out=cell)
+            finished = np.flatnonzero(lengths == row + 1)
+            final[:, finished] = cells[:, finished]
+
+        edits, began = np.divmod(final.min(axis=0), width)
+        found = np.array([items, edits, lowest + began, lowest + lengths + final.argmin(axis=0)])
+        return found[:, edits <= budgets[items]]
+
+
+def _crowded(values: np.ndarray, others: np.ndarray, within: np.ndarray) -> np.ndarray:
+    """Where one of the sorted ``values`` is followed by so many ``others`` ``within`` its reach."""
+    last = np.arange(len(values)) + others
+    distances = values.take(last, mode="clip") - values
+    return np.flatnonzero((last < len(values)) & (distances <= within))
 
 
 @functools.cache
