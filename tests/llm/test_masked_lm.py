@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -82,6 +83,23 @@ def test_odd_rows_get_defined_scores(spark, model):
     assert_clashing_columns_survive(scored)
 
 
+def test_rare_words_share_their_ending_by_their_counts(spark, either_size):
+    # The junk words are made up for the test. They have one ending, and no token of their own.
+    junk = {"a###": 6, "b###": 2, "c###": 1}
+    texts = [" ".join(f"w{number}" for number in range(27))] * 7
+    texts += [f"{word} " * count for word, count in junk.items()]
+    fitted = fit_masked_model(documents(spark, texts), training=SMALL)
+    probes = [*junk, "unseen###", "a### w1 a### b###", "c### w1 c### c###"]
+    scored = rows(score_documents(documents(spark, probes), fitted), "doc_id", "log_likelihood")
+    *alone, common, seldom = np.exp([total for _, total in scored])
+    assert np.divide(alone, sum(alone)) == pytest.approx([0.6, 0.2, 0.1, 0.1], rel=1e-4)
+    assert common / seldom == pytest.approx(6 * 6 * 2, rel=1e-4)
+
+    tokens = np.array([36, 36, fitted.token_counts.argmax(), 36, 36], np.uint16)
+    (ending,) = np.exp(fitted.network.log_probabilities(tokens, np.array([2])))
+    assert sum(alone) == pytest.approx(ending, rel=1e-4)
+
+
 def test_an_empty_corpus_gives_an_untrained_model(spark):
     untrained = fit_masked_model(documents(spark, []), training=SMALL)
     ((perplexity,),) = rows(score_documents(documents(spark, ["a b c"]), untrained), "perplexity")
@@ -92,4 +110,12 @@ def test_every_word_of_the_sample_corpus_is_scored(spark, small_dir):
     scored = rows(queries.pseudo_likelihoods(spark, small_dir))
     words = {key: len(text.encode().split()) for key, text in stored_texts(small_dir).items()}
     assert {key: n for key, n, *_ in scored} == words
-    assert 1 < np.median([perplexity for *_, perplexity in scored]) < 1000
+    assert 1 < np.median([token_perplexity for *_, token_perplexity in scored]) < 1000
+
+
+def test_the_sample_corpus_is_about_as_perplexing_as_its_whole_words(spark, small_dir):
+    texts = [text.encode().lower().split() for text in stored_texts(small_dir).values()]
+    counts = Counter(word for words in texts for word in words)
+    typical = np.median([np.log([counts[word] for word in words]).mean() for words in texts])
+    scored = rows(queries.pseudo_likelihoods(spark, small_dir), "perplexity")
+    assert np.median(scored) == pytest.approx(counts.total() / math.exp(typical), rel=0.2)

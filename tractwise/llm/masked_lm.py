@@ -4,7 +4,11 @@ Every word is masked in turn and predicted from both sides, and the log-probabil
 (after Salazar et al., "Masked Language Model Scoring", 2020). The vocabulary is counted over the
 whole corpus, and the network is trained on all of it: a hash deals the text into shards of bounded
 size, tasks descend on one shard each, and after every round their networks are averaged in a tree.
-Only the vocabulary and one network, both of fixed size, ever reach the caller.
+
+The network predicts a token, which is a frequent word or the ending of a rarer one. Which of the
+words with that ending stands there is then scored by their counts, so that every word has a
+probability of its own. Those counts grow with the corpus and stay in a Spark table. Only the tokens
+and one network, both of fixed size, are collected.
 """
 
 import math
@@ -19,17 +23,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.functions.arrays import as_lists
+from tractwise.functions.schema import quoted
 from tractwise.llm.batches import annotate, offsets_of, ranges, slices, utf8
-from tractwise.llm.columns import text_or_empty
+from tractwise.llm.columns import other_names, text_or_empty, unused_name
 from tractwise.llm.learning import Adam
 from tractwise.llm.window_network import WindowNetwork
 from tractwise.llm.words import Words
+from tractwise.operators.joins import lookup
 from tractwise.operators.reduction import FAN_IN
 from tractwise.runtime import materialize, ship_package
 
 _ENDING_BYTES = 3
 _PIECE_TOKENS = 1024
 _COUNTED_BYTES = 4 << 20
+_SCORES = ("n_tokens", "log_likelihood", "perplexity", "token_perplexity")
 
 
 @dataclass(frozen=True)
@@ -64,34 +72,32 @@ class Lexicon:
     frequent: np.ndarray
     size: int
 
-    def tokenize(self, texts: pa.Array, margin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def tokenize(self, words: Words, margin: int) -> tuple[np.ndarray, ...]:
         """All tokens in one array, with ``margin`` end tokens around every text.
 
-        Also returns where each text starts in it, and its number of tokens.
+        Also returns where each text starts in it, its number of tokens, and each word's hash.
         """
-        words = Words.of(utf8(texts))
-        known = pc.index_in(words.hashes(), pa.array(self.frequent)).fill_null(-1).to_numpy()
-        ending = (words.ending_hashes(_ENDING_BYTES) % (self.size // 4)).astype(np.int32)
+        hashes = words.hashes()
+        known = pc.index_in(hashes, pa.array(self.frequent)).fill_null(-1).to_numpy()
+        endings = _ending_tokens(words, self.size)
         counts = np.diff(words.offsets)
         starts = offsets_of(counts + margin) + margin
         tokens = np.full(starts[-1], self.size, np.uint16)
-        tokens[ranges(starts[:-1], counts)] = np.where(known < 0, self.size - 1 - ending, known)
-        return tokens, starts[:-1], counts
+        tokens[ranges(starts[:-1], counts)] = np.where(known < 0, endings, known)
+        return tokens, starts[:-1], counts, hashes.view(np.int64)
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network, with the tokens that it knows."""
+    """A trained network, with the tokens that it knows and how often the corpus has each.
+
+    ``rare_words`` has the count ``n`` of every ``word`` hash that has no token of its own.
+    """
 
     lexicon: Lexicon
     network: WindowNetwork
-
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """Each text's number of tokens, pseudo-log-likelihood and pseudo-perplexity."""
-        tokens, starts, counts = self.lexicon.tokenize(texts, self.network.radius)
-        each = self.network.log_probabilities(tokens, ranges(starts, counts))
-        sums = np.bincount(np.arange(len(texts)).repeat(counts), each, len(texts)).astype(float)
-        return counts, sums, pa.array(np.exp(-sums / counts.clip(1)), mask=counts == 0)
+    token_counts: np.ndarray
+    rare_words: DataFrame
 
 
 def fit_masked_model(
@@ -105,7 +111,7 @@ def fit_masked_model(
     """
     ship_package(corpus.sparkSession)
     texts = corpus.select(text_or_empty(corpus, text).alias("text"))
-    lexicon, counts = _count_words(texts, training.groups**2)
+    lexicon, counts, rare_words = _count_words(texts, training.groups**2)
     shape = training.radius, training.embedding, training.hidden
     network = WindowNetwork.untrained(counts, *shape, np.random.default_rng(training.seed))
 
@@ -117,47 +123,106 @@ def fit_masked_model(
         for first in range(0, training.rounds * shards, shards):
             part = dealt.filter(F.col("lot").between(first, first + shards - 1))
             network = _train_round(network, part.repartitionById(shards, "lot"), shards, training)
-    return MaskedModel(lexicon, network)
+    return MaskedModel(lexicon, network, counts, rare_words)
 
 
 def score_documents(
     docs: DataFrame, model: MaskedModel, text: str = "text", keep: Sequence[str] | None = None
 ) -> DataFrame:
-    """Add ``n_tokens``, ``log_likelihood`` and ``perplexity`` to the columns in ``keep``.
+    """Add ``n_tokens``, ``log_likelihood``, ``perplexity`` and ``token_perplexity`` to ``keep``.
 
     The log-likelihood is the sum, over all words, of the natural logarithm of the probability of
-    the word's token given its neighbours. The perplexity is that per token, negated and
-    exponentiated. Texts that are null or have no word get 0, 0 and null. Each row is scored by its
-    own text alone.
+    the word given its neighbours: that of its token, times the word's share of that token's count.
+    Every ending keeps one more count, which stands for any word that the corpus does not have. The
+    perplexity is the log-likelihood per word, negated and exponentiated; that of the tokens judges
+    the network alone. Texts that are null or have no word get 0, 0 and nulls. Each row is scored by
+    its own text alone.
+    """
+    kept = other_names(docs.columns if keep is None else keep, _SCORES)
+    scores = unused_name(docs.columns)
+    # The kept columns go by their numbers, so that they cannot clash with the working ones.
+    numbered = {f"c{number}": name for number, name in enumerate(kept)}
+    scored = materialize(
+        _score_tokens(docs, model, text, scores, kept).select(
+            *(F.col(quoted(name)).alias(number) for number, name in numbered.items()),
+            F.monotonically_increasing_id().alias("row"),
+            f"{scores}.*",
+        )
+    )
+    rare = scored.select("row", F.explode("rare").alias("word"))
+    counted = lookup(rare, model.rare_words, "word")
+    sums = counted.groupBy("row").agg(F.sum(F.log("n")).alias("words"))
+    total = F.col("tokens") + F.coalesce("words", F.lit(0.0)) - F.col("endings")
+    perplexities = [F.exp(F.try_divide(-each, "n_tokens")) for each in (total, F.col("tokens"))]
+    return (
+        scored.drop("rare")
+        .join(sums, "row", "left")
+        .select(*numbered, "n_tokens", total, *perplexities)
+        .toDF(*kept, *_SCORES)
+    )
+
+
+def _score_tokens(
+    docs: DataFrame, model: MaskedModel, text: str, name: str, keep: Sequence[str]
+) -> DataFrame:
+    """Add ``name``: a struct of ``n_tokens``, the ``rare`` words and two sums of logarithms.
+
+    ``tokens`` is that of the tokens' probabilities, and ``endings`` that of the counts of the rare
+    words' tokens.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    fields = "n_tokens long, log_likelihood double, perplexity double"
-    return annotate(docs, text, fields, lambda texts: shared.value.score(texts), keep)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (model.lexicon, model.network, np.log1p(model.token_counts))
+    )
+
+    def score(texts: pa.Array) -> Iterator[pa.Array]:
+        lexicon, network, log_counts = shared.value
+        tokens, starts, counts, hashes = lexicon.tokenize(Words.of(utf8(texts)), network.radius)
+        positions, owners = ranges(starts, counts), np.arange(len(texts)).repeat(counts)
+        each = network.log_probabilities(tokens, positions)
+        rare = np.flatnonzero(tokens[positions] >= len(lexicon.frequent))
+        endings = log_counts[tokens[positions[rare]]]
+        fields = {
+            "n_tokens": counts,
+            "rare": as_lists(owners[rare], pa.array(hashes[rare]), len(texts)),
+            "tokens": np.bincount(owners, each, len(texts)).astype(float),
+            "endings": np.bincount(owners[rare], endings, len(texts)).astype(float),
+        }
+        yield pa.record_batch(fields).to_struct_array()
+
+    field = f"{name} struct<n_tokens: long, rare: array<long>, tokens: double, endings: double>"
+    return annotate(docs, text, field, score, keep)
+
+
+def _ending_tokens(words: Words, size: int) -> np.ndarray:
+    """The token of each word's ending, among the last quarter of ``size`` tokens."""
+    return size - 1 - (words.ending_hashes(_ENDING_BYTES) % (size // 4)).astype(np.int32)
 
 
-def _count_words(texts: DataFrame, size: int) -> tuple[Lexicon, np.ndarray]:
-    """The lexicon and the count of each token; rare words are spread evenly over the endings."""
+def _count_words(texts: DataFrame, size: int) -> tuple[Lexicon, np.ndarray, DataFrame]:
+    """The lexicon, the count of each token, and the counts of all words outside the lexicon."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text", _COUNTED_BYTES):
-            hashes = Words.of(utf8(rows["text"])).hashes().view(np.int64)
-            yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "n"])
-            # The null word counts all words, and so comes out on top.
-            yield pa.record_batch([pa.nulls(1, pa.int64()), [len(hashes)]], ["word", "n"])
-
-    endings = size // 4
-    top = (
-        texts.mapInArrow(count, "word long, n long")
+            words = Words.of(utf8(rows["text"]))
+            coded = pc.dictionary_encode(words.hashes().view(np.int64))
+            numbers, endings = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int32)
+            endings[numbers] = _ending_tokens(words, size)
+            columns = {"word": coded.dictionary, "ending": endings, "n": np.bincount(numbers)}
+            yield pa.record_batch(columns)
+
+    words = materialize(
+        texts.mapInArrow(count, "word long, ending int, n long")
         .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(1 + size - endings)
-        .toArrow()
+        .agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
     )
-    total, frequent, counts = sum(top["n"][:1].to_pylist()), top[1:], np.zeros(size)
+    frequent = words.orderBy(F.desc("n"), "word").limit(size - size // 4).toArrow()
+    known = texts.sparkSession.createDataFrame(frequent.select(["word"]))
+    rare = words.join(F.broadcast(known), "word", "left_anti")
+    endings = rare.groupBy("ending").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(size)
     counts[: frequent.num_rows] = frequent["n"].to_numpy()
-    counts[-endings:] = (total - counts.sum()) / endings
-    return Lexicon(frequent["word"].to_numpy().view(np.uint64), size), counts
+    counts[endings["ending"].to_numpy()] = endings["n"].to_numpy()
+    return Lexicon(frequent["word"].to_numpy().view(np.uint64), size), counts, rare.drop("ending")
 
 
 def _pieces(texts: DataFrame, lexicon: Lexicon, radius: int) -> DataFrame:
@@ -165,7 +230,7 @@ def _pieces(texts: DataFrame, lexicon: Lexicon, radius: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
-            tokens, starts, counts = lexicon.tokenize(rows["text"], radius)
+            tokens, starts, counts, _ = lexicon.tokenize(Words.of(utf8(rows["text"])), radius)
             pieces = [
                 tokens[first - radius : min(first + _PIECE_TOKENS, end) + radius].tobytes()
                 for start, end in zip(starts, starts + counts)
