@@ -24,7 +24,7 @@ BASE = {
 
 def plain_report(text: str | None) -> tuple:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, shortest) in BASE.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -47,6 +47,16 @@ def test_base_spans_equal_a_plain_search(spark, medium_dir, tmp_path):
     assert [row[1:5] for row in rows(report)] == list(map(plain_report, texts))
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    texts = [f"😀 Token = '{'0a1b2c' * 4}'", "password: short", f"api_key:AKIA{'A7' * 8}"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = ["assign:2:35,hex:11:35", "", "assign:0:28,access:8:28"]
+    report = rows(queries.secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256")
+    assert [row[1:] for row in report] == [
+        (listed, hashlib.sha256(listed.encode()).hexdigest()) for listed in spans
+    ]
+
+
 def test_ownership_tells_examples_from_live_credentials(spark, either_size):
     vendor = "ghp_Zx81Qw72Er63Ty54Ui45Op"
     files = [
