@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import arrays_of, assert_matches_sql, examples_of, pairwise_auc, rows, run_sql
+from tractwise.models.nodes import FULL_VOTE, Sapling, descend
 from tractwise.models.trees import BoostedTrees, RandomForest, TreeModel
 from tractwise.operators.features import assemble, feature_names, keep_features
 from tractwise.operators.splits import first_by_draw
@@ -71,6 +72,48 @@ def test_trees_are_fully_grown_on_many_rows(spark):
     assert np.mean(np.equal(*arrays_of(forest.score(lone), "label", "prediction"))) >= 0.8
 
 
+def test_every_example_of_a_large_table_is_learned_from(spark):
+    # Class 1 has a hundred rows, each with a value to itself. All other rows lie far from them.
+    lone = "if(id < 200, id + 1, 0) AS x", "int(id < 200 AND id % 2 = 0) AS label"
+    table = spark.range(600_000).selectExpr("string(id) AS name", *lone)
+    examples = assemble(table, "name", ["x"], carry=["label"])
+    forest = RandomForest(trees=4, max_bins=1024, max_depth=200).fit(examples)
+    (found,) = arrays_of(forest.score(examples.filter("label = 1")), "probability")
+    # A bootstrap sample holds 63% of the examples that it is drawn from.
+    assert found.mean() > 0.55
+
+
+def test_branches_grown_by_many_tasks_score_as_whole_trees(spark, planted, monkeypatch, tmp_path):
+    monkeypatch.setattr("tractwise.models.forest.BRANCH_ROWS", 100)
+    forest = RandomForest(trees=8).fit(planted)
+    assert len(forest.groves[0].resident) > 2 * 8
+    assert np.mean(np.equal(*arrays_of(forest.score(planted), "label", "prediction"))) > 0.98
+    forest.save(spark, str(tmp_path))
+    monkeypatch.setattr("tractwise.models.trees.RESIDENT_NODES", 0)
+    twice = planted.union(planted)
+    assert rows(TreeModel.load(spark, str(tmp_path)).score(twice)) == rows(forest.score(twice))
+
+
+def test_a_split_lowers_the_gini_impurity_most():
+    def impurity(side: np.ndarray) -> float:
+        ones, size = weights[side] @ labels[side], weights[side].sum()
+        return 2 * ones * (size - ones) / size
+
+    draw = np.random.default_rng(0)
+    bins, weights = draw.integers(8, size=(200, 2)), draw.integers(1, 4, 200).astype(float)
+    labels = (bins[:, 1] + draw.normal(size=200) > 4).astype(int)
+    sides = {(at, cut): bins[:, at] <= cut for at in range(2) for cut in range(7)}
+    left = {split: impurity(side) + impurity(~side) for split, side in sides.items()}
+    best = min(left, key=left.get)
+    stump = Sapling(width=2, bins=8, depth=1, seed=[0])
+    stump.grow(bins, labels, weights)
+    assert stump.nodes[["feature", "cut"]][0].item() == best
+    assert stump.gains.sum() == pytest.approx(impurity(weights > 0) - left[best])
+    shares = [np.average(labels[s], weights=weights[s]) for s in (sides[best], ~sides[best])]
+    votes = stump.nodes["vote"][descend(stump.nodes, bins)]
+    assert votes / FULL_VOTE == pytest.approx(np.where(sides[best], *shares))
+
+
 def test_a_bound_on_training_rows_takes_a_seeded_sample(planted):
     sample = first_by_draw(planted, 40, 300)
     bounded = replace(SMALL_FOREST, max_training_rows=40).fit(planted.repartition(3))

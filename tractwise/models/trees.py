@@ -1,10 +1,10 @@
-"""Random forests and gradient-boosted trees, grown by MLlib."""
+"""Random forests, which are kept as tables, and gradient-boosted trees, which MLlib grows."""
 
 import math
 import threading
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import ClassVar
 
 import numpy as np
 from pyspark.ml import Estimator
@@ -12,35 +12,24 @@ from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
     RandomForestClassificationModel,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.schema import columns_except, quoted
-from tractwise.models.base import (
-    ROWS_PER_PARTITION,
-    Classifier,
-    training_layout,
-    training_partitions,
-    with_prediction,
-)
+from tractwise.models.base import Classifier, training_layout, training_partitions, with_prediction
+from tractwise.models.forest import ForestGrove, Growth, bin_edges, binned_blocks
 from tractwise.operators.features import feature_names, keep_features
 from tractwise.operators.ranking import rank_report
 from tractwise.operators.splits import SEED, first_by_draw
 from tractwise.runtime import concurrently, literal_table, materialize, scratch_folder
 from tractwise.sources.tables import save_table
 
-# The deepest tree that MLlib can grow.
 MAX_DEPTH = 30
 
-# Each partition ships a histogram for every node, so deep trees call for large partitions.
-_PARTITION_ROWS_PER_LEAF = 256
-_LARGEST_PARTITION = 500_000
-
-# MLlib builds a model in the calling process. However many fits overlap, only this many groves grow
-# at once, and one with more than RESIDENT_NODES nodes then moves to the shared folder.
+# However many fits overlap, only this many groves grow at once. One with more than RESIDENT_NODES
+# nodes is kept in the shared folder instead of the calling process.
 _GROWING = threading.BoundedSemaphore(4)
 RESIDENT_NODES = 100_000
 
@@ -56,9 +45,8 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 class RandomForest(Classifier):
     """Gini trees on bootstrap samples, with the square root of the features tried per split.
 
-    Trees are fully grown at every size, in groves of ``grove_trees`` that are fitted and scored
-    separately. Such a tree has a leaf for every few rows, and a grove must fit into one process. So
-    of more than ``max_training_rows`` examples, a seeded hash picks that many. ``None`` takes all.
+    Trees are fully grown on all examples at every size, in groves of ``grove_trees`` that are
+    fitted and scored separately. For a quick trial, ``max_training_rows`` takes a seeded sample.
     """
 
     trees: int = 100
@@ -66,32 +54,25 @@ class RandomForest(Classifier):
     max_bins: int = 32
     seed: int = SEED
     grove_trees: int = 25
-    max_training_rows: int | None = 200_000
+    max_training_rows: int | None = None
 
     def fit(self, train: DataFrame) -> "TreeModel":
-        size = train.count()
+        features, size = feature_names(train), train.count()
+        if not size:
+            raise ValueError("There are no training examples")
         if size > (self.max_training_rows or math.inf):
             train = first_by_draw(train, self.max_training_rows, size, self.seed)
             size = self.max_training_rows
-        rows = max(_PARTITION_ROWS_PER_LEAF * 2**self.max_depth, ROWS_PER_PARTITION)
-        partitions = training_partitions(size, min(rows, _LARGEST_PARTITION), at_least=2)
+        edges = bin_edges(train, size, self.max_bins, self.seed)
+        blocks, growth = binned_blocks(train, edges), Growth(edges, size, self.max_depth, self.seed)
         groves = math.ceil(self.trees / self.grove_trees)
-        # MLlib adds the partition number to a seed, so neighbouring seeds would repeat draws.
-        seeds = np.random.SeedSequence(self.seed).generate_state(groves).tolist()
-        estimators = [
-            RandomForestClassifier(
-                numTrees=len(range(grove, self.trees, groves)),
-                maxDepth=self.max_depth,
-                minInstancesPerNode=1,
-                maxBins=self.max_bins,
-                featureSubsetStrategy="sqrt",
-                seed=seed,
-                cacheNodeIds=True,
-                checkpointInterval=5,
-            )
-            for grove, seed in enumerate(seeds)
-        ]
-        return _grow(estimators, train, partitions)
+
+        def grow(grove: int) -> ForestGrove:
+            with _GROWING:
+                return growth.grove(blocks, range(grove, self.trees, groves), RESIDENT_NODES)
+
+        fits = [partial(grow, grove) for grove in range(groves)]
+        return TreeModel(concurrently(train.sparkSession, *fits), features)
 
 
 @dataclass(frozen=True)
@@ -107,20 +88,14 @@ class BoostedTrees(Classifier):
         boosting = GBTClassifier(
             maxIter=self.trees, maxDepth=self.max_depth, stepSize=self.learning_rate, seed=self.seed
         )
-        return _grow([boosting], train, training_partitions(train.count()))
-
-
-def _grow(estimators: Sequence[Estimator], train: DataFrame, partitions: int) -> "TreeModel":
-    features = feature_names(train)
-    rows = training_layout(train.select("name", "label", "features"), partitions).select(
-        F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
-        array_to_vector("features").alias("_vector"),
-    )
-    for number, estimator in enumerate(estimators):
-        estimator.setFeaturesCol("_vector").setProbabilityCol(f"_shares_{number}")
-        estimator.setRawPredictionCol(f"_raw_{number}").setPredictionCol(f"_class_{number}")
-    fits = [partial(Grove.grow, estimator, rows) for estimator in estimators]
-    return TreeModel(concurrently(train.sparkSession, *fits), features)
+        boosting.setFeaturesCol("_vector").setProbabilityCol("_shares")
+        boosting.setRawPredictionCol("_raw").setPredictionCol("_class")
+        partitions, features = training_partitions(train.count()), feature_names(train)
+        rows = training_layout(train.select("name", "label", "features"), partitions).select(
+            F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
+            array_to_vector("features").alias("_vector"),
+        )
+        return TreeModel([Grove.grow(boosting, rows)], features)
 
 
 @dataclass(frozen=True)
@@ -130,6 +105,8 @@ class Grove:
     ``importances`` are summed over its trees.
     """
 
+    edges: ClassVar[None] = None
+
     kind: str
     trees: int
     nodes: int
@@ -154,11 +131,16 @@ class Grove:
         """The model, which is read anew on every call unless it is resident."""
         return self.resident or _GROVE_TYPES[self.kind].load(self.path)
 
+    def save(self, path: str) -> None:
+        """Write the model in MLlib's format."""
+        self.model().write().overwrite().save(path)
+
     def add_votes(self, rows: DataFrame) -> DataFrame:
-        """Add to ``_votes`` the class-1 share that each tree gives the row's ``_vector``."""
+        """Add to ``_votes`` the class-1 share that each tree gives the row's ``features``."""
         model = self.model()
         votes = F.col("_votes") + vector_to_array(model.getProbabilityCol())[1] * self.trees
-        voted = model.transform(rows).withColumn("_votes", votes).select(*map(quoted, rows.columns))
+        voted = model.transform(rows.withColumn("_vector", array_to_vector("features")))
+        voted = voted.withColumn("_votes", votes).select(*map(quoted, rows.columns))
         # After a checkpoint no plan refers to the model any more, so the next can take its place.
         return voted if self.resident else materialize(voted)
 
@@ -167,14 +149,13 @@ class Grove:
 class TreeModel:
     """Fitted groves of trees, and the names of the features that they expect, in order."""
 
-    groves: list[Grove]
+    groves: list[Grove | ForestGrove]
     features: list[str]
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction``. Features are matched by name."""
         rows = keep_features(examples, self.features)
-        scored = rows.withColumns({"_vector": array_to_vector("features"), "_votes": F.lit(0.0)})
-        scored = scored.drop("features")
+        scored = rows.withColumn("_votes", F.lit(0.0))
         for grove in self.groves:
             scored = grove.add_votes(scored)
         probability = F.col("_votes") / sum(grove.trees for grove in self.groves)
@@ -198,17 +179,25 @@ class TreeModel:
 
         def write(number: int) -> None:
             with _GROWING:
-                self.groves[number].model().write().overwrite().save(f"{path}/grove-{number}")
+                self.groves[number].save(f"{path}/grove-{number}")
 
         concurrently(spark, *(partial(write, number) for number in range(len(self.groves))))
-        groves = [(each.kind, each.trees, each.nodes, each.importances) for each in self.groves]
-        schema = """features array<string>, groves
-            array<struct<kind: string, trees: int, nodes: int, importances: array<double>>>"""
+        groves = [(g.kind, g.trees, g.nodes, g.importances, g.edges) for g in self.groves]
+        schema = """features array<string>, groves array<struct<kind: string, trees: int,
+            nodes: bigint, importances: array<double>, edges: array<array<double>>>>"""
         save_table(literal_table(spark, [(self.features, groves)], schema), f"{path}/contents")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
-        """Open what ``save`` wrote. Its groves are read one at a time, when they score."""
+        """Open what ``save`` wrote. Large groves are only read when they score."""
         contents = spark.read.parquet(f"{path}/contents").first()
-        groves = [Grove(*row, f"{path}/grove-{at}") for at, row in enumerate(contents.groves)]
-        return cls(groves, contents.features)
+
+        def read(number: int, kind: str, edges=None, **figures) -> Grove | ForestGrove:
+            folder = f"{path}/grove-{number}"
+            if kind != ForestGrove.kind:
+                return Grove(kind, **figures, path=folder)
+            parts = spark.read.parquet(folder)
+            return ForestGrove.load(parts, RESIDENT_NODES, **figures, edges=edges)
+
+        reads = [partial(read, at, **row.asDict()) for at, row in enumerate(contents.groves)]
+        return cls(concurrently(spark, *reads), contents.features)
