@@ -48,6 +48,14 @@ def test_a_reloaded_model_scores_alike_and_finds_features_by_name(spark, planted
         reloaded.score(keep_features(planted, ["x0", "x1", "x2", "x3"]))
 
 
+def test_a_large_saved_forest_scores_from_its_files(spark, planted, model, tmp_path, monkeypatch):
+    model.save(spark, str(tmp_path))
+    monkeypatch.setattr("tractwise.models.trees.RESIDENT_NODES", 0)
+    scored = TreeModel.load(spark, str(tmp_path)).score(planted)
+    assert any(str(tmp_path) in file for file in scored.inputFiles())
+    assert rows(scored) == rows(model.score(planted))
+
+
 def test_boosted_trees_can_be_saved_over_a_forest(spark, planted, model, tmp_path):
     boosted = BoostedTrees(trees=2).fit(planted)
     for saved in (model, boosted):
