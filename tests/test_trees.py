@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import arrays_of, assert_matches_sql, examples_of, pairwise_auc, rows, run_sql
+from tractwise.models.forest import binned_blocks
 from tractwise.models.nodes import FULL_VOTE, Sapling, descend
 from tractwise.models.trees import BoostedTrees, RandomForest, TreeModel
 from tractwise.operators.features import assemble, feature_names, keep_features
@@ -102,6 +103,14 @@ def test_branches_grown_by_many_tasks_score_as_whole_trees(spark, planted, monke
     assert rows(TreeModel.load(spark, str(tmp_path)).score(twice)) == rows(forest.score(twice))
 
 
+def test_examples_with_equal_bins_are_stored_once_for_training(spark):
+    def stored_bytes(size: int) -> int:
+        examples = examples_of(spark, np.arange(size) / size, np.arange(size) % 2)
+        return sum(len(block.rows) for block in binned_blocks(examples, [[0.3, 0.6]]).collect())
+
+    assert stored_bytes(20_000) == stored_bytes(20)
+
+
 def test_a_split_lowers_the_gini_impurity_most():
     def impurity(side: np.ndarray) -> float:
         ones, size = weights[side] @ labels[side], weights[side].sum()
