@@ -1,4 +1,7 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,9 +14,11 @@ from tests.helpers import (
     plan_of,
     rows,
 )
+from tractwise.functions.arrays import as_vectors
 from tractwise.models.knn import Knn
 from tractwise.operators.features import standardize
 from tractwise.operators.neighbours import NeighbourIndex, TooFewExamplesError, knn_join
+from tractwise.operators.neighbours.block import Block
 from tractwise.operators.neighbours.cell_map import CellMap
 from tractwise.operators.neighbours.voronoi import EVERYWHERE, Cells, PointSet, Shortlist
 from tractwise.operators.splits import train_test
@@ -213,3 +218,25 @@ def test_approximate_votes_are_close_to_exact_ones(spark, request, tables):
         for query in (queries.knn_classify_approx, queries.knn_classify)
     )
     assert np.abs(approximate - exact).mean(axis=1).max() <= 0.05
+
+
+def traced_search(points: np.ndarray, asked: np.ndarray, k: int) -> tuple[np.ndarray, float]:
+    """The neighbours that a block finds, and the most MB that its search allocates at once."""
+    names = np.arange(len(points))
+    known = {"neighbour": names, "neighbour_label": names % 2, "_point": as_vectors(points)}
+    wanted = pa.table({"features": as_vectors(asked), "_probes": np.full(len(asked), EVERYWHERE)})
+    block = Block(pa.table(known))
+    tracemalloc.start()
+    try:
+        found, _ = block.search(wanted, k)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    return found.flatten().field("neighbour").to_numpy().reshape(-1, k), peak / 2**20
+
+
+def test_many_queries_that_reach_every_cell_are_searched_in_bounded_memory():
+    points, asked = np.random.default_rng(0).normal(size=(2, 24_000, 24))
+    found, megabytes = traced_search(points, asked, 5)
+    assert np.array_equal(found[::600], np.argsort(all_distances(asked[::600], points))[:, :5])
+    assert megabytes < 100

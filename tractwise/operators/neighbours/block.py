@@ -2,15 +2,19 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tractwise.functions.arrays import as_lists, as_matrix
+from tractwise.functions.arrays import as_lists, as_matrix, row_slices
 from tractwise.operators.neighbours.voronoi import PointSet, Shortlist
 
 _REPORTED = ("neighbour", "neighbour_label")
 
+# The most planned visits to cells and shortlisted points that a search holds at once.
+_SEARCH_ENTRIES = 1 << 18
+
 
 def trim_copies(train: DataFrame, k: int) -> DataFrame:
     """Of identical examples, keep the k smallest names per fold: no other can be a neighbour.
@@ -36,28 +40,54 @@ def neighbours_field(points: DataFrame) -> StructField:
     return StructField("neighbours", ArrayType(hit.toNullable()))
 
 
+def _reordered(vectors: pa.ChunkedArray, order: np.ndarray) -> np.ndarray:
+    """The vectors as a matrix in the given ``order``, which is the only copy made of them."""
+    matrix = np.empty((len(order), len(vectors[0]) if len(order) else 0))
+    places = np.argsort(order)
+    for chunk in filter(len, vectors.chunks):
+        matrix[places[: len(chunk)]] = as_matrix(chunk)
+        places = places[len(chunk) :]
+    return matrix
+
+
 class Block:
     """As many points as fit into the memory of a task."""
 
     def __init__(self, points: pa.Table):
-        points = points.sort_by("neighbour")
-        self._reported = [points[name].combine_chunks() for name in _REPORTED]
-        folds = points["_fold"].to_numpy() if "_fold" in points.column_names else None
-        self._points = PointSet(as_matrix(points["_point"]), folds)
+        order = pc.sort_indices(points["neighbour"]).to_numpy()
+        self._reported = [points[name].take(order).combine_chunks() for name in _REPORTED]
+        folds = points["_fold"].to_numpy()[order] if "_fold" in points.column_names else None
+        self._points = PointSet(_reordered(points["_point"], order), folds)
 
     def search(self, queries: pa.Table, k: int) -> tuple[pa.ListArray, np.ndarray]:
         """Each query's nearest rows, at most k, and the radius within which better ones must lie.
 
         Queries have ``features``, ``_probes`` and, if they have seen another block, a ``_radius``.
+        They are searched a slice at a time, with those of one home cell next to each other.
         """
         vectors = as_matrix(queries["features"], allow_infinite=True)
-        radius = np.full(len(vectors), np.inf)
+        radius, probes = np.full(len(vectors), np.inf), queries["_probes"].to_numpy()
         if "_radius" in queries.column_names:
-            radius = queries["_radius"].to_numpy()
+            radius[:] = queries["_radius"].to_numpy()
         folds = None if self._points.folds is None else queries["fold"].to_numpy()
-        found = Shortlist(vectors, self._points, k, radius, folds)
-        found.search(queries["_probes"].to_numpy())
-
-        fields = [column.take(found.point) for column in self._reported]
-        hits = pa.StructArray.from_arrays([*fields, found.distance], [*_REPORTED, "distance"])
-        return as_lists(found.query, hits, len(vectors)), found.radius
+        points, distances = np.full((len(vectors), k), -1), np.empty((len(vectors), k))
+        for rows in self._slices(vectors, k):
+            own_folds = None if folds is None else folds[rows]
+            found = Shortlist(vectors[rows], self._points, k, radius[rows], own_folds)
+            found.search(probes[rows])
+            rank = np.arange(len(found.query)) - np.searchsorted(found.query, found.query)
+            places = rows[found.query], rank
+            points[places], distances[places] = found.point, found.distance
+            radius[rows] = found.radius
+
+        filled = points >= 0
+        fields = [column.take(points[filled]) for column in self._reported]
+        hits = pa.StructArray.from_arrays([*fields, distances[filled]], [*_REPORTED, "distance"])
+        return as_lists(filled.nonzero()[0], hits, len(vectors)), radius
+
+    def _slices(self, vectors: np.ndarray, k: int) -> list[np.ndarray]:
+        if not (len(vectors) and self._points.members):
+            return []
+        cells = self._points.cells
+        order = np.argsort(cells.locate(vectors), kind="stable")
+        return [order[part] for part in row_slices(len(order), len(cells) + 2 * k, _SEARCH_ENTRIES)]

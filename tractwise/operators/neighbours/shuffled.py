@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tractwise.functions.arrays import as_lists, as_matrix
+from tractwise.functions.arrays import as_lists, as_matrix, row_slices
 from tractwise.functions.schema import columns_except, quoted
 from tractwise.operators.joins import LookupTable, salted_cogroup
 from tractwise.operators.neighbours.block import Block, as_points, neighbours_field, trim_copies
@@ -102,7 +102,9 @@ class ShuffledSearch:
     ) -> DataFrame:
         schema = StructType([*kept, neighbours_field(self._points)])
         search = partial(_search_block, k=self._k, regions=regions, output=schema.names)
-        paired = salted_cogroup(visits, self._points, "_block", self._cell_rows, row_id="_query")
+        # A route may list every region, so the more there are, the fewer queries a task routes.
+        queries = min(self._cell_rows, BLOCK_VALUES // len(regions)) if regions else self._cell_rows
+        paired = salted_cogroup(visits, self._points, "_block", queries, row_id="_query")
         return paired.applyInArrow(search, schema)
 
     def _best(self, lists: DataFrame) -> DataFrame:
@@ -129,8 +131,13 @@ def _search_block(
     if regions is not None:
         vectors = as_matrix(queries["features"], allow_infinite=True)
         home, probes = queries["_region"].to_numpy(), queries["_probes"].to_numpy()
-        onward = regions.within_reach(vectors, home, radius, probes)
-        region = pa.array(onward.cell, pa.int32())
-        stops = pa.StructArray.from_arrays([region, onward.gap], ["region", "gap"])
-        columns["_onward"] = as_lists(onward.point, stops, len(vectors))
+        routes = []
+        for rows in row_slices(max(1, len(vectors)), len(regions)):
+            onward = regions.within_reach(vectors[rows], home[rows], radius[rows], probes[rows])
+            region = pa.array(onward.cell, pa.int32())
+            stops = pa.StructArray.from_arrays([region, onward.gap], ["region", "gap"])
+            routes.append(as_lists(onward.point, stops, len(home[rows])))
+        columns["_onward"] = pa.concat_arrays(routes)
+    # Workers outlive their tasks, and each would otherwise keep what its largest block took.
+    pa.default_memory_pool().release_unused()
     return pa.table({name: columns[name] for name in output})
