@@ -240,3 +240,9 @@ def test_many_queries_that_reach_every_cell_are_searched_in_bounded_memory():
     found, megabytes = traced_search(points, asked, 5)
     assert np.array_equal(found[::600], np.argsort(all_distances(asked[::600], points))[:, :5])
     assert megabytes < 100
+
+
+def test_many_tied_points_are_measured_in_bounded_memory():
+    found, megabytes = traced_search(np.eye(120), np.zeros((2000, 120)), 20)
+    assert np.array_equal(found, np.tile(np.arange(20), (2000, 1)))
+    assert megabytes < 100

@@ -188,8 +188,10 @@ class Shortlist:
 
     @np.errstate(over="ignore")
     def _offer(self, query: np.ndarray, point: np.ndarray) -> None:
-        differences = self._queries[query] - self._points.vectors[point]
-        distance = np.sqrt(np.square(differences, out=differences).sum(axis=1))
+        distance = np.empty(len(query))
+        for pairs in row_slices(len(query), self._queries.shape[1]):
+            differences = self._queries[query[pairs]] - self._points.vectors[point[pairs]]
+            distance[pairs] = np.sqrt(np.square(differences, out=differences).sum(axis=1))
         near = distance <= self.radius[query]
         self._offers.append((query[near], point[near], distance[near]))
         self._offered += np.count_nonzero(near)
