@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -131,6 +132,21 @@ def test_a_split_lowers_the_gini_impurity_most():
     assert votes / FULL_VOTE == pytest.approx(np.where(sides[best], *shares))
 
 
+def test_small_nodes_split_as_by_whole_histograms_in_less_memory():
+    draw = np.random.default_rng(0)
+    bins, labels = draw.integers(256, size=(6000, 16), dtype="u1"), draw.integers(2, size=6000)
+    weights = draw.integers(1, 4, 6000).astype(float)
+    branch, crown = (Sapling(width=16, bins=256, depth=30, seed=[0]) for _ in range(2))
+    tracemalloc.start()
+    branch.grow(bins, labels, weights)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 5 << 20
+    while len(crown.buds):
+        crown.split(crown.best_splits(crown.histograms(bins.T.copy(), labels, weights)))
+    assert np.array_equal(branch.nodes, crown.nodes) and np.array_equal(branch.gains, crown.gains)
+
+
 def test_a_bound_on_training_rows_takes_a_seeded_sample(planted):
     sample = first_by_draw(planted, 40, 300)
     bounded = replace(SMALL_FOREST, max_training_rows=40).fit(planted.repartition(3))

@@ -12,6 +12,9 @@ import numpy as np
 # A vote is a class-1 share in whole parts of this, so that votes add up alike in any order.
 FULL_VOTE = 1 << 40
 
+# A branch counts its examples in these low bits of a double, and those of class 1 in the next.
+_COUNT_BITS = 26
+
 NODE = np.dtype([("feature", "<i4"), ("cut", "<i4"), ("left", "<i4"), ("vote", "<i8")])
 
 # ``sides`` counts the examples by side and class. ``gain`` is 0 if no split lowers the impurity.
@@ -31,18 +34,23 @@ def bin_type(edges: Sequence[Sequence[float]]) -> np.dtype:
     return np.min_scalar_type(max(map(len, edges)))
 
 
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at ``places`` that are known to exist. This mode has the cheapest bounds check."""
+    return values.take(places, mode="wrap")
+
+
 def descend(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """The leaf that each row ends in."""
     feature, cut, left = (tree[field].astype(np.intp) for field in ("feature", "cut", "left"))
     leaves, rows = np.zeros(len(bins), np.intp), np.arange(len(bins))
     at, starts, cells = leaves.copy(), rows * bins.shape[1], bins.ravel()
     while len(rows):
-        below = left[at]
+        below = _pick(left, at)
         if not below.all():
             leaves[rows] = at
-            moving = np.flatnonzero(below)
-            rows, starts, at, below = rows[moving], starts[moving], at[moving], below[moving]
-        at = below + (cells[starts + feature[at]] > cut[at])
+            moving = np.flatnonzero(below > 0)
+            rows, starts, at, below = (_pick(held, moving) for held in (rows, starts, at, below))
+        at = below + (_pick(cells, starts + _pick(feature, at)) > _pick(cut, at))
     return leaves
 
 
@@ -88,7 +96,7 @@ class Sapling:
             below[:, :, cut] += below[:, :, cut - 1]
         ones, size = below[:, 1], below[:, 0] + below[:, 1]
         all_ones, total = ones[0, -1], size[0, -1]
-        gains = np.square(ones * total - all_ones * size) / np.maximum(size * (total - size), 1)
+        gains = _separation(ones, size, all_ones, total)
         bud, splits = np.arange(len(self.buds)), np.empty(len(self.buds), SPLIT)
         slot, cut = np.divmod(gains.reshape(-1, len(bud)).argmax(axis=0), self._bins)
         splits["feature"], splits["cut"] = self._tried[slot, bud], cut
@@ -99,18 +107,20 @@ class Sapling:
 
     def split(self, splits: np.ndarray) -> None:
         """Give the buds their ``splits``, and open the children that have to be split in turn."""
-        self.nodes["vote"][self.buds] = _votes(splits["sides"].sum(axis=1))
+        self.nodes["vote"][self.buds] = _votes(splits["sides"][:, 0] + splits["sides"][:, 1])
         useful = (splits["gain"] > 0) & (self._depth > 0)
-        parents, splits = self.buds[useful], splits[useful]
+        parents, splits = self.buds[useful], splits.compress(useful)
         self.gains += np.bincount(splits["feature"], splits["gain"], len(self.gains))
         counts = splits["sides"].reshape(-1, 2)
         numbers, children = len(self.nodes) + np.arange(len(counts)), np.zeros(len(counts), NODE)
         children["vote"] = _votes(counts)
         self.nodes["feature"][parents] = splits["feature"]
         self.nodes["cut"][parents], self.nodes["left"][parents] = splits["cut"], numbers[::2]
-        self.nodes, self._depth = np.concatenate([self.nodes, children]), self._depth - 1
-        growing = counts.all(axis=1) & (self._depth > 0)
-        small = counts.sum(axis=1) <= self._stem_rows
+        # As plain bytes, nodes are copied at once rather than field by field.
+        self.nodes = np.concatenate([self.nodes.view("u1"), children.view("u1")]).view(NODE)
+        self._depth -= 1
+        growing = (np.minimum(*counts.T) > 0) & (self._depth > 0)
+        small = np.add(*counts.T) <= self._stem_rows
         self.stems |= dict.fromkeys(numbers[growing & small].tolist(), self._depth)
         self._open(numbers[growing & ~small])
 
@@ -123,15 +133,68 @@ class Sapling:
         return present, found[present]
 
     def grow(self, bins: np.ndarray, label: np.ndarray, weight: np.ndarray) -> None:
-        """Add all remaining levels, given every example of the tree."""
-        rows, bud = np.arange(len(bins)), np.zeros(len(bins), np.intp)
+        """Add all remaining levels, given every example of the tree and how often it was drawn."""
+        if weight.sum() >= 1 << _COUNT_BITS:
+            raise ValueError(f"A task grows a branch from under {1 << _COUNT_BITS} examples")
+        cells, weight = bins.ravel(), weight * (1 + label * float(1 << _COUNT_BITS))
+        starts, bud = np.arange(len(bins)) * bins.shape[1], np.zeros(len(bins), np.intp)
         while len(buds := self.buds):
-            self.split(self.best_splits(self.histograms(bins, rows, bud, label, weight)))
-            feature, cut, left = (self.nodes[f][buds][bud] for f in ("feature", "cut", "left"))
-            reached = np.where(left > 0, left + (bins[rows, feature] > cut), 0)
-            going_on, bud = self.positions(reached, self.buds)
-            rows, label, weight = rows[going_on], label[going_on], weight[going_on]
+            first, counts = bud * self._bins, np.empty((len(self._tried), len(buds) * self._bins))
+            for slot, features in enumerate(self._tried):
+                places = _pick(features, bud)
+                places += starts
+                np.add(first, _pick(cells, places), out=places)
+                counts[slot] = np.bincount(places, weight, counts.shape[1])
+            self.split(self._best_of_filled_bins(counts.ravel()))
+
+            feature, cut, left = (self.nodes[f][buds] for f in ("feature", "cut", "left"))
+            feature, cut = feature.astype(np.intp), cut.astype(cells.dtype)
+            above = _pick(cells, starts + _pick(feature, bud)) > _pick(cut, bud)
+            opened = np.full(len(self.nodes), -1)
+            opened[self.buds] = np.arange(len(self.buds))
+            children = np.where(left[:, None] > 0, left[:, None] + [0, 1], 0)
+            bud = _pick(opened[children], 2 * bud + above)
+            if len(going_on := np.flatnonzero(bud >= 0)) < len(bud):
+                starts, bud, weight = (_pick(held, going_on) for held in (starts, bud, weight))
+
+    def _best_of_filled_bins(self, counts: np.ndarray) -> np.ndarray:
+        """``best_splits`` for packed ``counts`` by tried feature, bud and bin.
+
+        Most buds of a deep tree have fewer examples than bins. A cut after an empty bin is no
+        better than the one before it, so only the others are judged.
+        """
+        filled = np.flatnonzero(counts > 0)
+        trial = filled // self._bins
+        starts = np.append(0, np.flatnonzero(trial[1:] != trial[:-1]) + 1)
+        below = _pick(counts, filled).astype(np.int64)
+        whole = np.add.reduceat(below, starts)
+        below[starts[1:]] -= whole[:-1]
+        (ones, size), (all_ones, total) = _unpacked(below.cumsum()), _unpacked(whole)
+        gains = _separation(ones, size, _pick(all_ones, trial), _pick(total, trial))
+        most = np.maximum.reduceat(gains, starts)
+        slot = most.reshape(self._tried.shape).argmax(axis=0)
+        bud, splits = np.arange(len(self.buds)), np.empty(len(self.buds), SPLIT)
+        peaks = np.flatnonzero(gains == _pick(most, trial))
+        best = peaks[np.searchsorted(peaks, starts[slot * len(bud) + bud])]
+        splits["feature"], splits["cut"] = self._tried[slot, bud], filled[best] % self._bins
+        splits["gain"] = 2 * gains[best] / total[bud]
+        sides = (ones[best], size[best]), (all_ones[bud] - ones[best], total[bud] - size[best])
+        for side, (positives, examples) in enumerate(sides):
+            splits["sides"][:, side, 0] = examples - positives
+            splits["sides"][:, side, 1] = positives
+        return splits
+
+
+def _unpacked(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (counts >> _COUNT_BITS).astype(float), (counts & ((1 << _COUNT_BITS) - 1)).astype(float)
+
+
+def _separation(
+    ones: np.ndarray, size: np.ndarray, all_ones: np.ndarray, total: np.ndarray
+) -> np.ndarray:
+    """The gain of cutting ``size`` examples off a node's ``total``, times half that total."""
+    return np.square(ones * total - all_ones * size) / (size * (total - size)).clip(1, np.inf)
 
 
 def _votes(counts: np.ndarray) -> np.ndarray:
-    return np.rint(FULL_VOTE * counts[:, 1] / np.maximum(counts.sum(axis=1), 1))
+    return np.rint(FULL_VOTE * counts[:, 1] / np.maximum(np.add(*counts.T), 1))
