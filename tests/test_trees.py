@@ -1,11 +1,12 @@
 import tracemalloc
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.helpers import arrays_of, assert_matches_sql, examples_of, pairwise_auc, rows, run_sql
-from tractwise.models.forest import binned_blocks
+from tractwise.models.forest import Growth, binned_blocks
 from tractwise.models.nodes import FULL_VOTE, Sapling, descend
 from tractwise.models.trees import BoostedTrees, RandomForest, TreeModel
 from tractwise.operators.features import assemble, feature_names, keep_features
@@ -132,6 +133,13 @@ def test_a_split_lowers_the_gini_impurity_most():
     assert votes / FULL_VOTE == pytest.approx(np.where(sides[best], *shares))
 
 
+def test_groves_share_their_passes_over_the_examples(planted, monkeypatch):
+    monkeypatch.setattr("tractwise.models.forest.BRANCH_ROWS", 200)
+    with patch.object(Growth, "_next_level", autospec=True, side_effect=Growth._next_level) as step:
+        RandomForest(trees=4, grove_trees=1, max_depth=2).fit(planted)
+    assert step.call_count == 2
+
+
 def test_small_nodes_split_as_by_whole_histograms_in_less_memory():
     draw = np.random.default_rng(0)
     bins, labels = draw.integers(256, size=(6000, 16), dtype="u1"), draw.integers(2, size=6000)

@@ -3,8 +3,8 @@
 It follows the scheme of Panda, Herbach, Basu and Bayardo (2009):
 
 1. Features are binned, and examples with the same bins and label become one counted row.
-2. Nodes with many examples are split by histograms that Spark sums, in one pass per level for all
-   trees of a grove. These few nodes are a tree's crown.
+2. Nodes with many examples are split by histograms that Spark sums, in one pass per level for the
+   trees of several groves. These few nodes are a tree's crown.
 3. The examples of each smaller node are shuffled to a task, which grows the branch below it.
 4. Branches stay in a table. A row to score descends the crowns and is joined to its branches.
 
@@ -12,8 +12,9 @@ Where a node is split has no bearing on how: both ways count all its examples.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -24,10 +25,19 @@ from pyspark.sql import functions as F
 from tractwise.functions.arrays import as_matrix, positions_by_value
 from tractwise.functions.schema import quoted
 from tractwise.models.base import training_partitions
-from tractwise.models.nodes import FULL_VOTE, NODE, SPLIT, Sapling, bin_type, descend, to_bins
+from tractwise.models.nodes import (
+    FULL_VOTE,
+    NODE,
+    SPLIT,
+    Sapling,
+    bin_type,
+    descend,
+    divide,
+    to_bins,
+)
 from tractwise.operators.joins import salted_cogroup
 from tractwise.operators.splits import draw_sample
-from tractwise.runtime import materialize, ship_package
+from tractwise.runtime import concurrently, materialize, ship_package
 
 # The most examples that a task grows a branch from, and about the most that it scores at once.
 BRANCH_ROWS = 1 << 16
@@ -105,8 +115,9 @@ def binned_blocks(train: DataFrame, edges: Edges) -> DataFrame:
     )
 
 
-def _example(edges: Edges) -> np.dtype:
-    return np.dtype([("bins", bin_type(edges), (len(edges),)), ("label", "u1"), ("weight", "<i8")])
+def _example(edges: Edges, weight_bytes: int = 8) -> np.dtype:
+    bins = ("bins", bin_type(edges), (len(edges),))
+    return np.dtype([bins, ("label", "u1"), ("weight", f"<i{weight_bytes}")])
 
 
 def _as_binary(bins: np.ndarray) -> pa.Array:
@@ -128,14 +139,25 @@ class Growth:
     depth: int
     seed: int
 
-    def grove(self, blocks: DataFrame, trees: range, resident_nodes: int) -> "ForestGrove":
-        """Grow the numbered ``trees``, and fetch their branches if these have few enough nodes."""
+    def groves(
+        self, blocks: DataFrame, groves: Sequence[range], resident_nodes: int
+    ) -> list["ForestGrove"]:
+        """Grow ``groves`` of numbered trees, whose crowns share their passes over the examples."""
+        spark, trees = blocks.sparkSession, [tree for grove in groves for tree in grove]
         crowns = {tree: self._crown(tree) for tree in trees}
-        few_tasks = blocks.coalesce(blocks.sparkSession.sparkContext.defaultParallelism)
+        drawn = self._bootstrap(blocks, trees)
+        few_tasks = drawn.coalesce(spark.sparkContext.defaultParallelism)
         while growing := {tree: crown for tree, crown in crowns.items() if len(crown.buds)}:
             for tree, splits in self._next_level(few_tasks, growing).collect():
                 crowns[tree].split(np.frombuffer(splits, SPLIT))
-
+        shares = ({tree: crowns[tree] for tree in grove} for grove in groves)
+        steps = (partial(self._grove, drawn, share, resident_nodes) for share in shares)
+        return concurrently(spark, *steps)
+
+    def _grove(
+        self, blocks: DataFrame, crowns: dict[int, Sapling], resident_nodes: int
+    ) -> "ForestGrove":
+        """Grow the branches of the ``crowns``, and fetch them if they have few enough nodes."""
         tops = {_part(tree, _CROWN): crown.nodes for tree, crown in crowns.items()}
         listed = {"part": list(tops), "nodes": [top.tobytes() for top in tops.values()]}
         parts = blocks.sparkSession.createDataFrame(pa.table(listed)).coalesce(1)
@@ -148,7 +170,7 @@ class Growth:
                 crowns[part // _PARTS_PER_TREE].gains += gains
                 nodes += length // NODE.itemsize - 1
         shares = sum(crown.gains / (crown.gains.sum() or 1) for crown in crowns.values())
-        grove = ForestGrove(len(trees), nodes, shares.tolist(), self.edges, parts)
+        grove = ForestGrove(len(crowns), nodes, shares.tolist(), self.edges, parts)
         return replace(grove, resident=_fetch(parts)) if nodes <= resident_nodes else grove
 
     def _sapling(self, tree: int, stem: int, depth: int, stem_rows: int = 0) -> Sapling:
@@ -162,30 +184,46 @@ class Growth:
             crown.leave_root()
         return crown
 
-    def _samples(self, batches: Batches, trees: list[int]) -> Iterator[tuple]:
-        """Per block and tree: the tree, and the bins, labels and weights of its bootstrap sample.
+    def _bootstrap(self, blocks: DataFrame, trees: list[int]) -> DataFrame:
+        """Checkpoint the blocks with ``draws``: how often each of the ``trees`` takes each row.
 
         Each example is drawn a Poisson number of times with mean 1, and so n copies with mean n.
         """
-        for block in (row for batch in batches for row in batch.to_pylist()):
-            rows = np.frombuffer(block["rows"], _example(self.edges))
-            bins, labels, copies = (rows[field].copy() for field in rows.dtype.names)
-            for tree in trees:
-                draw = np.random.default_rng((self.seed, _BOOTSTRAP, tree, block["block"]))
-                weights = draw.poisson(copies)
-                drawn = np.flatnonzero(weights > 0)
-                yield tree, bins.take(drawn, axis=0), labels[drawn], weights[drawn].astype(float)
+
+        def draw(batches: Batches) -> Batches:
+            for block in (row for batch in batches for row in batch.to_pylist()):
+                copies = np.frombuffer(block["rows"], _example(self.edges))["weight"].astype(float)
+                draws = []
+                for tree in trees:
+                    seed = (self.seed, _BOOTSTRAP, tree, block["block"])
+                    weights = np.random.default_rng(seed).poisson(copies)
+                    draws.append(weights.astype(np.min_scalar_type(-1 - weights.max())))
+                drawn = {"trees": [trees], "draws": [np.stack(draws).tobytes()]}
+                yield pa.record_batch({"rows": [block["rows"]], **drawn})
+
+        schema = "rows binary, trees array<bigint>, draws binary"
+        return materialize(blocks.mapInArrow(draw, schema))
+
+    def _samples(self, batches: Batches, crowns: dict[int, Sapling]) -> Iterator[tuple]:
+        """Per block: its bins by feature, its labels, and its weights in each crown's sample."""
+        for batch in batches:
+            for packed, trees, draws in zip(batch["rows"], batch["trees"], batch["draws"]):
+                rows = np.frombuffer(packed.as_buffer(), _example(self.edges))
+                weight_bytes = draws.as_buffer().size // (len(trees) * len(rows))
+                weights = np.frombuffer(draws.as_buffer(), f"<i{weight_bytes}")
+                by_tree = dict(zip(trees.as_py(), weights.reshape(len(trees), -1)))
+                wanted = {tree: by_tree[tree] for tree in crowns}
+                yield rows["bins"].T.copy(), rows["label"].copy(), wanted
 
     def _next_level(self, blocks: DataFrame, crowns: dict[int, Sapling]) -> DataFrame:
         """Every ``tree`` with the best ``splits`` of its crown's buds."""
 
         def count(batches: Batches) -> Batches:
             totals = {}
-            for tree, bins, labels, weights in self._samples(batches, list(crowns)):
-                crown = crowns[tree]
-                rows, bud = crown.positions(descend(crown.nodes, bins), crown.buds)
-                counts = crown.histograms(bins, rows, bud, labels[rows], weights[rows])
-                totals[tree] = totals.get(tree, 0) + counts
+            for columns, labels, samples in self._samples(batches, crowns):
+                for tree, weights in samples.items():
+                    counts = crowns[tree].histograms(columns, labels, weights)
+                    totals[tree] = totals.get(tree, 0) + counts
             for tree, counts in totals.items():
                 cells = {"shape": [counts.shape], "counts": [counts.tobytes()]}
                 yield pa.record_batch({"tree": [tree], **cells})
@@ -203,30 +241,36 @@ class Growth:
         """The ``part`` below every stem of the crowns, with its ``nodes`` and its ``gains``."""
 
         def deal(batches: Batches) -> Batches:
-            for tree, bins, labels, weights in self._samples(batches, list(crowns)):
-                rows, crown = np.empty(len(bins), _example(self.edges)), crowns[tree]
-                rows["bins"], rows["label"], rows["weight"] = bins, labels, weights
-                pieces = {
-                    _part(tree, leaf): rows.take(members).tobytes()
-                    for leaf, members in positions_by_value(descend(crown.nodes, bins)).items()
-                    if leaf in crown.stems
-                }
-                if pieces:
-                    yield pa.record_batch({"part": list(pieces), "rows": list(pieces.values())})
+            for columns, labels, samples in self._samples(batches, crowns):
+                weight_bytes = max(weights.itemsize for weights in samples.values())
+                rows = np.empty(len(labels), _example(self.edges, weight_bytes))
+                rows["bins"], rows["label"] = columns.T, labels
+                for tree, weights in samples.items():
+                    rows["weight"], crown = weights, crowns[tree]
+                    stems = divide(crown.nodes, columns, np.flatnonzero(weights > 0), crown.stems)
+                    if pieces := {_part(tree, at): rows.take(held).tobytes() for at, held in stems}:
+                        dealt = {"part": list(pieces), "rows": list(pieces.values())}
+                        dealt["weight_bytes"] = [weight_bytes] * len(pieces)
+                        yield pa.record_batch(dealt)
 
         def grow(pieces: pa.Table) -> pa.Table:
             tree, stem = divmod(pieces["part"][0].as_py(), _PARTS_PER_TREE)
-            rows = np.frombuffer(b"".join(pieces["rows"].to_pylist()), _example(self.edges))
+            kinds = (_example(self.edges, size) for size in pieces["weight_bytes"].to_pylist())
+            rows = list(map(np.frombuffer, pieces["rows"].to_pylist(), kinds))
+            bins, labels, weights = (
+                np.concatenate([piece[field] for piece in rows]) for field in rows[0].dtype.names
+            )
             branch = self._sapling(tree, stem, crowns[tree].stems[stem])
-            branch.grow(rows["bins"].copy(), rows["label"], rows["weight"].astype(float))
+            branch.grow(bins, labels, weights.astype(float))
             grown = {"nodes": [branch.nodes.tobytes()], "gains": [branch.gains]}
             return pa.table({"part": pieces["part"][:1], **grown})
 
         cores = blocks.sparkSession.sparkContext.defaultParallelism
         drawn = self.size * len(crowns)
         tasks = max(math.ceil(drawn / _EXAMPLES_PER_TASK), min(cores, drawn // BRANCH_ROWS))
-        pieces = blocks.mapInArrow(deal, "part bigint, rows binary").repartition(tasks, "part")
-        return pieces.groupBy("part").applyInArrow(grow, f"{_PARTS}, gains array<double>")
+        pieces = blocks.mapInArrow(deal, "part bigint, rows binary, weight_bytes bigint")
+        by_part = pieces.repartition(tasks, "part").groupBy("part")
+        return by_part.applyInArrow(grow, f"{_PARTS}, gains array<double>")
 
 
 def _part(tree: int, stem: int | np.ndarray) -> int | np.ndarray:

@@ -5,7 +5,7 @@ A tree is an array of nodes that starts with the root. A row goes to the node ``
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -54,6 +54,31 @@ def descend(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
     return leaves
 
 
+def divide(
+    tree: np.ndarray, columns: np.ndarray, rows: np.ndarray, leaves: Iterable[int]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of a small tree's given ``leaves`` that any of the ``rows`` end in, with those rows.
+
+    ``columns`` holds the bins by feature. Rows on their way to other leaves are not followed.
+    """
+    nodes, wanted = tree.tolist(), set(leaves)
+    for node, (_, _, left, _) in reversed(list(enumerate(nodes))):
+        if left and (left in wanted or left + 1 in wanted):
+            wanted.add(node)
+    pending = [(0, rows)] if wanted else []
+    while pending:
+        node, rows = pending.pop()
+        feature, cut, left, _ = nodes[node]
+        if not len(rows):
+            continue
+        if not left:
+            yield node, rows
+            continue
+        above = _pick(columns[feature], rows) > cut
+        sides = (left, ~above), (left + 1, above)
+        pending += [(child, rows.compress(side)) for child, side in sides if child in wanted]
+
+
 class Sapling:
     """A tree that grows by one level at a time, to at most ``depth`` of them.
 
@@ -77,17 +102,18 @@ class Sapling:
         self.stems[0] = self._depth
         self._open(self.buds[:0])
 
-    def histograms(
-        self, bins: np.ndarray, rows: np.ndarray, bud: np.ndarray, label: np.ndarray, weight
-    ) -> np.ndarray:
-        """The weight of the given ``rows`` of ``bins`` by tried feature, class, bin and bud."""
-        buds, cells, starts = len(self.buds), bins.ravel(), rows * bins.shape[1]
-        first = label.astype(np.intp) * (self._bins * buds) + bud
-        counts = np.empty((len(self._tried), 2 * self._bins * buds))
-        for slot, features in enumerate(self._tried):
-            places = first + cells[starts + features[bud]].astype(np.intp) * buds
-            counts[slot] = np.bincount(places, weight, counts.shape[1])
-        return counts.reshape(len(self._tried), 2, self._bins, buds)
+    def histograms(self, columns: np.ndarray, label: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """The weight of a block's rows by tried feature, class, bin and bud, for few buds."""
+        counts = np.zeros((len(self._tried), 2 * self._bins, len(self.buds)))
+        places = {node: bud for bud, node in enumerate(self.buds.tolist())}
+        cell_type = np.min_scalar_type(2 * self._bins)
+        for node, rows in divide(self.nodes, columns, np.flatnonzero(weight > 0), places):
+            first = _pick(label, rows).astype(cell_type) * self._bins
+            weights = _pick(weight, rows).astype(float)
+            for slot, feature in enumerate(self._tried[:, places[node]]):
+                cells = first + _pick(columns[feature], rows)
+                counts[slot, :, places[node]] = np.bincount(cells, weights, 2 * self._bins)
+        return counts.reshape(len(self._tried), 2, self._bins, len(self.buds))
 
     def best_splits(self, histograms: np.ndarray) -> np.ndarray:
         """Each bud's split with the largest decrease in Gini impurity, weighted by its examples."""
@@ -124,14 +150,6 @@ class Sapling:
         self.stems |= dict.fromkeys(numbers[growing & small].tolist(), self._depth)
         self._open(numbers[growing & ~small])
 
-    def positions(self, nodes: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the ``nodes`` are ``among`` the given ones, and where they stand there."""
-        position = np.full(len(self.nodes), -1)
-        position[among] = np.arange(len(among))
-        found = position[nodes]
-        present = np.flatnonzero(found >= 0)
-        return present, found[present]
-
     def grow(self, bins: np.ndarray, label: np.ndarray, weight: np.ndarray) -> None:
         """Add all remaining levels, given every example of the tree and how often it was drawn."""
         if weight.sum() >= 1 << _COUNT_BITS:

@@ -1,5 +1,6 @@
 """Random forests, which are kept as tables, and gradient-boosted trees, which MLlib grows."""
 
+import itertools
 import math
 import threading
 from dataclasses import dataclass, replace
@@ -28,11 +29,15 @@ from tractwise.sources.tables import save_table
 
 MAX_DEPTH = 30
 
-# However many fits overlap, only this many groves grow at once. One with more than RESIDENT_NODES
-# nodes is kept in the shared folder instead of the calling process.
+# However many fits overlap, the calling process holds only this many groves while MLlib grows them
+# or they are saved. One with more than RESIDENT_NODES nodes is kept in the shared folder instead.
 _GROWING = threading.BoundedSemaphore(4)
 RESIDENT_NODES = 100_000
 
+# A forest grows this many groves in the same passes. A second forest fills the gaps between them.
+_GROVES_TOGETHER = 4
+_FORESTS_GROWING = threading.BoundedSemaphore(2)
+
 _GROVE_TYPES = {
     kind.__name__: kind for kind in (RandomForestClassificationModel, GBTClassificationModel)
 }
@@ -65,14 +70,12 @@ class RandomForest(Classifier):
             size = self.max_training_rows
         edges = bin_edges(train, size, self.max_bins, self.seed)
         blocks, growth = binned_blocks(train, edges), Growth(edges, size, self.max_depth, self.seed)
-        groves = math.ceil(self.trees / self.grove_trees)
-
-        def grow(grove: int) -> ForestGrove:
-            with _GROWING:
-                return growth.grove(blocks, range(grove, self.trees, groves), RESIDENT_NODES)
-
-        fits = [partial(grow, grove) for grove in range(groves)]
-        return TreeModel(concurrently(train.sparkSession, *fits), features)
+        count, groves = math.ceil(self.trees / self.grove_trees), []
+        numbered = (range(grove, self.trees, count) for grove in range(count))
+        for together in itertools.batched(numbered, _GROVES_TOGETHER):
+            with _FORESTS_GROWING:
+                groves += growth.groves(blocks, together, RESIDENT_NODES)
+        return TreeModel(groves, features)
 
 
 @dataclass(frozen=True)
