@@ -10,6 +10,7 @@ from tractwise.models.forest import Growth, binned_blocks
 from tractwise.models.nodes import FULL_VOTE, Sapling, descend
 from tractwise.models.trees import BoostedTrees, RandomForest, TreeModel
 from tractwise.operators.features import assemble, feature_names, keep_features
+from tractwise.operators.joins import salted_cogroup
 from tractwise.operators.splits import first_by_draw
 from tractwise.plans import preparation
 from tractwise.queries import classifiers as queries
@@ -155,6 +156,18 @@ def test_small_nodes_split_as_by_whole_histograms_in_less_memory():
     assert np.array_equal(branch.nodes, crown.nodes) and np.array_equal(branch.gains, crown.gains)
 
 
+def test_rows_to_score_travel_in_packed_blocks(planted, model, monkeypatch):
+    monkeypatch.setattr("tractwise.models.forest._SCORED_ROWS", 20_000)
+    stored = replace(model, groves=[replace(grove, resident=None) for grove in model.groves])
+    many = planted.selectExpr("*", "explode(sequence(1, 120)) AS copy").coalesce(1)
+    with patch("tractwise.models.forest.salted_cogroup", wraps=salted_cogroup) as join:
+        scored = stored.score(many)
+    # The 36,000 rows make two blocks, and each tree is a single branch.
+    assert join.call_args.args[0].count() == 2 * SMALL_FOREST.trees
+    assert rows(scored) == rows(model.score(many))
+    assert stored.score(planted.filter("name = ''")).isEmpty()
+
+
 def test_a_bound_on_training_rows_takes_a_seeded_sample(planted):
     sample = first_by_draw(planted, 40, 300)
     bounded = replace(SMALL_FOREST, max_training_rows=40).fit(planted.repartition(3))

@@ -6,7 +6,8 @@ It follows the scheme of Panda, Herbach, Basu and Bayardo (2009):
 2. Nodes with many examples are split by histograms that Spark sums, in one pass per level for the
    trees of several groves. These few nodes are a tree's crown.
 3. The examples of each smaller node are shuffled to a task, which grows the branch below it.
-4. Branches stay in a table. A row to score descends the crowns and is joined to its branches.
+4. Branches stay in a table. Rows to score descend the crowns, and those that reach the same leaf
+   are joined to its branch as one packed piece.
 
 Where a node is split has no bearing on how: both ways count all its examples.
 """
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions.arrays import as_matrix, positions_by_value
+from tractwise.functions.arrays import as_matrix
 from tractwise.functions.schema import quoted
 from tractwise.models.base import training_partitions
 from tractwise.models.nodes import (
@@ -43,6 +44,10 @@ from tractwise.runtime import concurrently, materialize, ship_package
 BRANCH_ROWS = 1 << 16
 _SCORED_ROWS = 1 << 18
 
+# Rows to score are routed in blocks, whose votes are added up for this many trees at a time.
+_ROUTED_ROWS = 1 << 15
+_SUMMED_TREES = 25
+
 # Trees of this depth have so few nodes that all their histograms cost less than a shuffle of rows.
 _SHALLOW_DEPTH = 8
 
@@ -55,6 +60,8 @@ _PARTS_PER_TREE = 1 << 32
 _CROWN = _PARTS_PER_TREE - 1
 _PARTS = "part bigint, nodes binary"
 
+_VOTE = np.dtype([("row", "<i8"), ("vote", "<i8")])
+
 # Each use of the seed has a stream of draws to itself.
 _BOOTSTRAP, _FEATURES = 1, 2
 
@@ -120,6 +127,14 @@ def _example(edges: Edges, weight_bytes: int = 8) -> np.dtype:
     return np.dtype([bins, ("label", "u1"), ("weight", f"<i{weight_bytes}")])
 
 
+def _visit(edges: Edges) -> np.dtype:
+    return np.dtype([("row", "<i8"), ("bins", bin_type(edges), (len(edges),))])
+
+
+def _unpack(pieces: pa.Array | pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(piece.as_buffer() for piece in pieces), kind)
+
+
 def _as_binary(bins: np.ndarray) -> pa.Array:
     offsets = np.arange(len(bins) + 1, dtype=np.int32) * (bins.shape[1] * bins.itemsize)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(bins.tobytes())]
@@ -273,7 +288,7 @@ class Growth:
         return by_part.applyInArrow(grow, f"{_PARTS}, gains array<double>")
 
 
-def _part(tree: int, stem: int | np.ndarray) -> int | np.ndarray:
+def _part(tree: int, stem: int) -> int:
     return tree * _PARTS_PER_TREE + stem
 
 
@@ -344,26 +359,69 @@ class ForestGrove:
         is_crown = F.col("part") % _PARTS_PER_TREE == _CROWN
         edges, crowns = self.edges, _crowns(_fetch(self.parts.filter(is_crown)))
 
-        def route(batches: Batches) -> Batches:
-            for batch in batches:
-                bins = to_bins(as_matrix(batch["features"], allow_infinite=True), edges)
-                sent = {"_row": batch["_row"], "bins": _as_binary(bins)}
-                for tree, crown in crowns.items():
-                    yield pa.record_batch({"part": _part(tree, descend(crown, bins)), **sent})
-
-        def vote(visits: pa.Table, found: pa.Table) -> pa.Table:
-            votes = np.empty(0, np.int64)
-            if visits.num_rows:
-                tree, leaf = divmod(visits["part"][0].as_py(), _PARTS_PER_TREE)
+        def vote(pieces: pa.Table, found: pa.Table) -> pa.Table:
+            packed = []
+            if pieces.num_rows:
+                tree, leaf = divmod(pieces["part"][0].as_py(), _PARTS_PER_TREE)
                 branch = crowns[tree][leaf : leaf + 1]
                 if found.num_rows:
-                    branch = np.frombuffer(found["nodes"][0].as_py(), NODE)
-                votes = branch["vote"][descend(branch, _as_bins(visits["bins"], edges))]
-            return pa.table({"_row": visits["_row"], "_vote": votes})
+                    branch = _unpack(found["nodes"], NODE)
+                visits = _unpack(pieces["visits"], _visit(edges))
+                votes = np.empty(len(visits), _VOTE)
+                votes["row"] = visits["row"]
+                votes["vote"] = branch["vote"][descend(branch, visits["bins"])]
+                ends = pieces["size"].to_numpy().cumsum()
+                packed = [piece.tobytes() for piece in np.split(votes, ends[:-1])]
+            cast = pa.array(packed, pa.binary())
+            return pa.table({"part": pieces["part"], "block": pieces["block"], "votes": cast})
+
+        def add_up(pieces: pa.Table) -> pa.Table:
+            votes = _unpack(pieces["votes"], _VOTE)
+            voters, places = np.unique(votes["row"], return_inverse=True)
+            totals = np.zeros(len(voters), np.int64)
+            np.add.at(totals, places, votes["vote"])
+            return pa.table({"_row": voters, "_vote": totals})
 
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        asked = numbered.select("_row", "features")
-        visits = asked.mapInArrow(route, "part bigint, _row bigint, bins binary")
-        paired = salted_cogroup(visits, self.parts, "part", _SCORED_ROWS, row_id="_row")
-        votes = paired.applyInArrow(vote, "_row bigint, _vote bigint")
+        visits = numbered.select("_row", "features").mapInArrow(
+            partial(_route, crowns, edges), "part bigint, block bigint, size bigint, visits binary"
+        )
+        paired = salted_cogroup(visits, self.parts, "part", _SCORED_ROWS, "block", F.col("size"))
+        votes = (
+            paired.applyInArrow(vote, "part bigint, block bigint, votes binary")
+            .withColumn("trees", F.expr(f"part div {_PARTS_PER_TREE * _SUMMED_TREES}"))
+            .groupBy("block", "trees")
+            .applyInArrow(add_up, "_row bigint, _vote bigint")
+        )
         return numbered.join(votes.groupBy("_row").agg(F.sum("_vote").alias("_vote")), "_row")
+
+
+def _route(crowns: dict[int, np.ndarray], edges: Edges, batches: Batches) -> Batches:
+    """Per ``block`` of rows and ``part`` that they reach: the packed ``visits`` and their size."""
+    for visits in _visits_by_block(batches, edges):
+        columns, everyone = visits["bins"].T.copy(), np.arange(len(visits))
+        for tree, crown in crowns.items():
+            leaves = np.flatnonzero(crown["left"] == 0).tolist()
+            reached = dict(divide(crown, columns, everyone, leaves))
+            yield pa.record_batch(
+                {
+                    "part": [_part(tree, leaf) for leaf in reached],
+                    "block": np.full(len(reached), visits["row"][0]),
+                    "size": [len(rows) for rows in reached.values()],
+                    "visits": [visits.take(rows).tobytes() for rows in reached.values()],
+                }
+            )
+
+
+def _visits_by_block(batches: Batches, edges: Edges) -> Iterator[np.ndarray]:
+    waiting = np.empty(0, _visit(edges))
+    for batch in filter(len, batches):
+        visits = np.empty(len(batch), waiting.dtype)
+        visits["row"] = batch["_row"].to_numpy()
+        visits["bins"] = to_bins(as_matrix(batch["features"], allow_infinite=True), edges)
+        waiting = np.concatenate([waiting, visits])
+        while len(waiting) >= _ROUTED_ROWS:
+            block, waiting = np.split(waiting, [_ROUTED_ROWS])
+            yield block
+    if len(waiting):
+        yield waiting

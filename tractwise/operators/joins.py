@@ -7,7 +7,7 @@ several tasks, each of which gets a copy of the key's partners.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tractwise.functions.schema import columns_except, numeric_columns, quoted, require_columns
@@ -104,14 +104,20 @@ def join_all(
 
 
 def salted_cogroup(
-    rows: DataFrame, partners: DataFrame, on: str, rows_per_salt: int, row_id: str = "name"
+    rows: DataFrame,
+    partners: DataFrame,
+    on: str,
+    rows_per_salt: int,
+    row_id: str = "name",
+    size: Column | int = 1,
 ) -> PandasCogroupedOps:
     """Cogroup by ``on`` and ``_salt``: about ``rows_per_salt`` rows, with all their key's partners.
 
-    ``rows`` are salted by their ``row_id``, and are read once more to count them.
+    ``rows`` are salted by their ``row_id``, and are read once more to count them. One that packs
+    several counts as ``size`` rows.
     """
     spark, key = rows.sparkSession, quoted(on)
-    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_groups"))
+    counts = rows.groupBy(key).agg(F.ceil(F.sum(F.lit(size)) / rows_per_salt).alias("_groups"))
     groups = LookupTable(materialize(counts), on, rows_per_salt)
     # Groups are few and heavy, so it takes several tasks per core to balance them.
     tasks = max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
