@@ -168,6 +168,14 @@ def test_rows_to_score_travel_in_packed_blocks(planted, model, monkeypatch):
     assert stored.score(planted.filter("name = ''")).isEmpty()
 
 
+def test_a_reloaded_forest_scores_in_one_join(spark, planted, model, tmp_path, monkeypatch):
+    model.save(spark, str(tmp_path))
+    monkeypatch.setattr("tractwise.models.trees.RESIDENT_NODES", 0)
+    with patch("tractwise.models.forest.salted_cogroup", wraps=salted_cogroup) as join:
+        TreeModel.load(spark, str(tmp_path)).score(planted)
+    assert join.call_count == 1 < len(model.groves)
+
+
 def test_a_bound_on_training_rows_takes_a_seeded_sample(planted):
     sample = first_by_draw(planted, 40, 300)
     bounded = replace(SMALL_FOREST, max_training_rows=40).fit(planted.repartition(3))

@@ -15,7 +15,7 @@ Where a node is split has no bearing on how: both ways count all its examples.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from typing import ClassVar
 
 import numpy as np
@@ -328,6 +328,17 @@ class ForestGrove:
         resident = _fetch(parts) if figures["nodes"] <= resident_nodes else None
         return cls(**figures, parts=parts, resident=resident)
 
+    @classmethod
+    def together(cls, groves: Sequence["ForestGrove"]) -> "ForestGrove":
+        """Groves of one forest as a single table of parts, which scores in a single join."""
+        return cls(
+            sum(grove.trees for grove in groves),
+            sum(grove.nodes for grove in groves),
+            np.sum([grove.importances for grove in groves], axis=0).tolist(),
+            groves[0].edges,
+            reduce(DataFrame.unionByName, (grove.parts for grove in groves)),
+        )
+
     def add_votes(self, rows: DataFrame) -> DataFrame:
         """Add to ``_votes`` the class-1 share that each tree gives the row's ``features``."""
         voted = self._vote_in_place(rows) if self.resident else self._vote_by_join(rows)

@@ -159,7 +159,10 @@ class TreeModel:
         """Add ``probability`` and ``prediction``. Features are matched by name."""
         rows = keep_features(examples, self.features)
         scored = rows.withColumn("_votes", F.lit(0.0))
-        for grove in self.groves:
+        groves = self.groves
+        if any(grove.kind == ForestGrove.kind and not grove.resident for grove in groves):
+            groves = [ForestGrove.together(groves)]
+        for grove in groves:
             scored = grove.add_votes(scored)
         probability = F.col("_votes") / sum(grove.trees for grove in self.groves)
         carried = map(quoted, columns_except(rows, "features"))
