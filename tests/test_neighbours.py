@@ -83,6 +83,16 @@ def test_the_broadcast_join_equals_brute_force(spark, shape):
     assert_same_rows(listed(found), brute_force(all_distances(query_vectors, points), 7))
 
 
+def test_lists_of_neighbours_are_merged_whole_and_in_steps(spark, monkeypatch):
+    monkeypatch.setattr("tractwise.operators.neighbours.shuffled._MERGED_LISTS", 3)
+    draw = np.random.default_rng(3)
+    points, query_vectors = (SHAPES["lattice full of ties"](draw, size) for size in (300, 60))
+    index = NeighbourIndex(examples_of(spark, points), k=7, block_rows=40)
+    found = index.search(examples_of(spark, query_vectors))
+    assert_same_rows(listed(found), brute_force(all_distances(query_vectors, points), 7))
+    assert "Window" not in plan_of(found)
+
+
 def test_crowded_cells_are_sharded_without_losing_neighbours(spark, monkeypatch):
     monkeypatch.setattr("tractwise.operators.neighbours.cell_map.MAX_PARTS", 2)
     draw = np.random.default_rng(4)

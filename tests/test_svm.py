@@ -1,10 +1,14 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import arrays_of, assert_same_rows, examples_of, pairwise_auc, rows
+from tractwise.functions.arrays import as_vectors
+from tractwise.models import hinge
 from tractwise.models.base import UnsettledFitError
 from tractwise.models.calibration import fit_sigmoids
+from tractwise.models.kernels import KernelMap
 from tractwise.models.svm import Svm, kernel_widths
 from tractwise.models.tuning import draw_candidates, parameter_grid, search
 from tractwise.operators.features import standardize
@@ -41,6 +45,21 @@ def rings(size: int, noise: float, seed: int = 0) -> tuple[np.ndarray, np.ndarra
     return np.column_stack([radii * np.cos(angles), radii * np.sin(angles)]), labels
 
 
+def test_rows_far_from_all_landmarks_are_counted_without_changing_a_pass(monkeypatch):
+    vectors, labels = rings(600, noise=0.3)
+    kernel_map = KernelMap("rbf", 200.0, 3, 0.0, vectors[:8])
+    coordinates, near = kernel_map.near_coordinates(vectors)
+    assert 8 < len(coordinates) == near.sum() < 400
+    batch = pa.record_batch({"features": as_vectors(vectors), "label": labels, "fold": 0 * labels})
+    weights = np.random.default_rng(0).normal(size=(2, coordinates.shape[1]))
+    descents = [hinge._Descent(hinge.Problem(kernel_map, 1.0, frozenset()), *weights)]
+    (counted,) = hinge._batch_sums(descents, batch)
+    every_row = kernel_map.coordinates(vectors), np.ones(600, bool)
+    monkeypatch.setattr(KernelMap, "near_coordinates", lambda *_: every_row)
+    for found, expected in zip(counted, *hinge._batch_sums(descents, batch)):
+        assert found == pytest.approx(expected, rel=1e-10)
+
+
 def test_the_width_comes_from_one_variance_over_all_cells(spark):
     widths = kernel_widths(examples_of(spark, [[0, 2], [4, 6]]))
     assert_same_rows(widths, [("scale", 2, 2, 5.0, 0.1), ("auto", 2, 2, 5.0, 0.5)])

@@ -66,8 +66,8 @@ class _Sums(NamedTuple):
     margin_moments: np.ndarray
 
 
-def _smooth_hinge(shortfall: np.ndarray, width: float) -> np.ndarray:
-    return (shortfall + np.sqrt(shortfall**2 + width**2)).sum(axis=-1) / 2
+def _smooth_hinge(shortfall: np.ndarray, width: float, copies: np.ndarray) -> np.ndarray:
+    return (shortfall + np.sqrt(shortfall**2 + width**2)) @ copies / 2
 
 
 @dataclass
@@ -82,8 +82,8 @@ class _Descent:
     on_trial: bool = False
     done: bool = False
 
-    def sums(self, coordinates: np.ndarray, signs: np.ndarray) -> _Sums:
-        """What a batch of rows, with labels as ``signs`` of ±1, adds to the next step."""
+    def sums(self, coordinates: np.ndarray, signs: np.ndarray, copies: np.ndarray) -> _Sums:
+        """What ``copies`` of some rows, with labels as ``signs`` of ±1, add to the next step."""
         margins = coordinates @ self.weights
         shortfall = before = 1 - signs * margins
         side_before = 0.0
@@ -93,14 +93,14 @@ class _Descent:
             side_before = trust * before / np.hypot(before, self.previous_width)
         length = np.hypot(shortfall, self.width)
         side = shortfall / length
-        weighted = coordinates * np.sqrt((1 - side * side_before) / (2 * length))[:, None]
+        weighted = coordinates * np.sqrt(copies * (1 - side * side_before) / (2 * length))[:, None]
         along_step = before + _STEP_SHARES[:, None] * (shortfall - before)
         return _Sums(
-            _smooth_hinge(along_step, self.previous_width),
-            _smooth_hinge(shortfall, self.width),
-            -(signs * (1 + side) / 2) @ coordinates,
+            _smooth_hinge(along_step, self.previous_width, copies),
+            _smooth_hinge(shortfall, self.width, copies),
+            -(copies * signs * (1 + side) / 2) @ coordinates,
             weighted.T @ weighted,
-            np.array([len(margins), margins.sum(), margins @ margins]),
+            np.array([copies.sum(), copies @ margins, copies @ margins**2]),
         )
 
     def advance(self, sums: _Sums) -> None:
@@ -154,8 +154,14 @@ def _slice_sums(descents: Sequence[_Descent], batch: pa.RecordBatch) -> list[_Su
     sums = {}
     for (kernel_map, held_out), numbers in sharing.items():
         rows = ~np.isin(folds, list(held_out))
-        coordinates = kernel_map.coordinates(vectors[rows])
-        sums |= {number: descents[number].sums(coordinates, signs[rows]) for number in numbers}
+        coordinates, near = kernel_map.near_coordinates(vectors[rows])
+        labels, copies = signs[rows][near], np.ones(len(coordinates))
+        if not near.all():
+            # Rows out of every landmark's reach differ only in their label, so they are counted.
+            far_labels, counts = np.unique(signs[rows][~near], return_counts=True)
+            coordinates = np.vstack([coordinates, *[kernel_map.far_coordinates] * len(counts)])
+            labels, copies = np.append(labels, far_labels), np.append(copies, counts)
+        sums |= {number: descents[number].sums(coordinates, labels, copies) for number in numbers}
     return [sums[number] for number in range(len(descents))]
 
 

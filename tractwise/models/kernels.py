@@ -13,6 +13,9 @@ GAMMA_RULES = ("scale", "auto")
 # Directions of the landmarks' kernel matrix that are this much weaker than the first are noise.
 _WEAKEST_DIRECTION = 1e-11
 
+# This limit keeps the radial kernel clear of subnormal numbers, which are very slow.
+_LOWEST_EXPONENT = -100.0
+
 
 def resolve_gamma(gamma: float | str, n_features: int, variance: float | None) -> float:
     """The kernel width: as given, 1 / features ("auto") or that over the variance ("scale")."""
@@ -40,20 +43,26 @@ class KernelMap:
         With ``repeatable``, a row's last bits do not depend on its place in the batch, as they may
         with a tuned matrix product.
         """
-        origin = np.median(self.landmarks, axis=0) if self.kernel == "rbf" else 0.0
-        left, right = vectors - origin, self.landmarks - origin
-        products = np.einsum("ij,kj->ik", left, right) if repeatable else left @ right.T
         if self.kernel == "rbf":
-            exponents = 2 * self.gamma * products
-            exponents -= self.gamma * squared_norms(left)[:, None]
-            exponents -= self.gamma * squared_norms(right)
-            # The lower limit keeps results clear of subnormal numbers, which are very slow.
-            return np.exp(exponents.clip(-100, 0, out=exponents), out=exponents)
+            return _radial(self._exponents(vectors, repeatable))
+        products = _products(vectors, self.landmarks, repeatable)
         if self.kernel == "linear":
             return products
         shifted = self.gamma * products + self.coef0
         return shifted**self.degree if self.kernel == "poly" else np.tanh(shifted)
 
+    @cached_property
+    def _origin(self) -> np.ndarray:
+        return np.median(self.landmarks, axis=0)
+
+    def _exponents(self, vectors: np.ndarray, repeatable: bool = False) -> np.ndarray:
+        left, right = vectors - self._origin, self.landmarks - self._origin
+        exponents = _products(left, right, repeatable)
+        exponents *= 2 * self.gamma
+        exponents -= self.gamma * squared_norms(left)[:, None]
+        exponents -= self.gamma * squared_norms(right)
+        return exponents
+
     @cached_property
     def basis(self) -> np.ndarray:
         """The matrix that takes similarities to coordinates."""
@@ -63,4 +72,29 @@ class KernelMap:
 
     def coordinates(self, vectors: np.ndarray) -> np.ndarray:
         """The coordinates of every vector, followed by a 1 for the intercept."""
-        return np.column_stack([self.similarities(vectors) @ self.basis, np.ones(len(vectors))])
+        return self._project(self.similarities(vectors))
+
+    def near_coordinates(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``coordinates`` of the vectors within reach of a landmark, and which these are."""
+        if self.kernel != "rbf":
+            return self.coordinates(vectors), np.ones(len(vectors), bool)
+        exponents = self._exponents(vectors)
+        near = ~(exponents <= _LOWEST_EXPONENT).all(axis=1)
+        return self._project(_radial(exponents if near.all() else exponents[near])), near
+
+    @cached_property
+    def far_coordinates(self) -> np.ndarray:
+        """The coordinates that all vectors share which are out of every landmark's reach."""
+        return self._project(_radial(np.full((1, len(self.landmarks)), _LOWEST_EXPONENT)))[0]
+
+    def _project(self, similarities: np.ndarray) -> np.ndarray:
+        return np.column_stack([similarities @ self.basis, np.ones(len(similarities))])
+
+
+def _products(left: np.ndarray, right: np.ndarray, repeatable: bool) -> np.ndarray:
+    # A matrix times a view of itself would take another routine, with other rounding.
+    return np.einsum("ij,kj->ik", left, right) if repeatable else left @ right.copy().T
+
+
+def _radial(exponents: np.ndarray) -> np.ndarray:
+    return np.exp(exponents.clip(_LOWEST_EXPONENT, 0, out=exponents), out=exponents)

@@ -6,7 +6,7 @@ It follows the Voronoi scheme of Lu, Shen, Chen and Ooi (2012):
 2. Each query meets its home cell. The k-th distance found there is a radius within which all its
    true neighbours lie. If no other cell reaches into this radius, the query is done.
 3. The other queries go on to the nearest few cells that do, which tightens their radius.
-4. They then visit the cells that are still within it, and a window keeps their best k.
+4. They then visit the cells that are still within it, and keep the best k of all that they found.
 
 The work of a task is bounded on both sides: a crowded cell is cut into shards, and the visits to a
 popular shard are salted.
@@ -16,7 +16,7 @@ import math
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -31,6 +31,9 @@ from tractwise.runtime import materialize
 # Feature values on either side of one block (32 MB).
 BLOCK_VALUES = 1 << 22
 
+# A query may get a list of neighbours from every block. About this many are gathered in one row.
+_MERGED_LISTS = 256
+
 # One number for a shard of a cell.
 _BLOCK = "shiftleft(bigint(_cell), 32) + _shard AS _block"
 
@@ -46,6 +49,7 @@ class ShuffledSearch:
         # Locating a row costs as much as there are cells, and searching one as much as it has rows.
         self._cell_rows = min(math.ceil(32 * math.sqrt(rows)), block_rows // 2)
         self._cells = CellMap(train, rows, width, self._cell_rows)
+        self._blocks = math.ceil(rows / self._cell_rows)
 
         points = materialize(as_points(self._cells.locate(trim_copies(train, k)), "_cell"))
         shards = points.groupBy("_cell").agg(F.ceil(F.count("*") / block_rows).alias("_shards"))
@@ -108,17 +112,17 @@ class ShuffledSearch:
         return paired.applyInArrow(search, schema)
 
     def _best(self, lists: DataFrame) -> DataFrame:
-        """Merge each query's lists of neighbours. Only the best k are ever gathered in a row."""
-        nearest_first = Window.partitionBy("_query").orderBy("distance", "neighbour")
-        gathered = "sort_array(collect_list(struct(_rank, neighbour, neighbour_label, distance)))"
-        unranked = "hit -> struct(hit.neighbour, hit.neighbour_label, hit.distance)"
-        return (
-            lists.select("_query", F.inline("neighbours"))
-            .withColumn("_rank", F.row_number().over(nearest_first))
-            .filter(F.col("_rank") <= self._k)
-            .groupBy("_query")
-            .agg(F.expr(f"transform({gathered}, {unranked}) AS neighbours"))
-        )
+        """Merge each query's lists of neighbours, about ``_MERGED_LISTS`` at most in one step."""
+        by_distance = "neighbours.distance, neighbours.neighbour, neighbours.neighbour_label"
+        best = F.expr(f"slice(sort_array(flatten(collect_list(hits))), 1, {self._k}) AS hits")
+        hits = lists.filter("size(neighbours) > 0")
+        hits = hits.selectExpr("_query", f"arrays_zip({by_distance}) AS hits")
+        groups = self._blocks
+        while (groups := math.ceil(groups / _MERGED_LISTS)) > 1:
+            hits = hits.groupBy("_query", F.expr(f"pmod(xxhash64(hits), {groups})")).agg(best)
+        merged = F.expr("arrays_zip(hits.neighbour, hits.neighbour_label, hits.distance)")
+        neighbours = merged.cast(neighbours_field(self._points).dataType).alias("neighbours")
+        return hits.groupBy("_query").agg(best).select("_query", neighbours)
 
 
 def _search_block(
