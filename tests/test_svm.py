@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,6 +14,7 @@ from tractwise.models.kernels import KernelMap
 from tractwise.models.svm import Svm, kernel_widths
 from tractwise.models.tuning import draw_candidates, parameter_grid, search
 from tractwise.operators.features import standardize
+from tractwise.operators.reduction import reduce_batches
 from tractwise.operators.splits import train_test
 from tractwise.queries import classifiers as queries
 
@@ -60,6 +63,14 @@ def test_rows_far_from_all_landmarks_are_counted_without_changing_a_pass(monkeyp
         assert found == pytest.approx(expected, rel=1e-10)
 
 
+def test_a_training_pass_reads_packed_batches_instead_of_rows(spark):
+    examples = examples_of(spark, *rings(200, noise=0.1))
+    with patch("tractwise.operators.reduction.reduce_batches", wraps=reduce_batches) as reduction:
+        model = Svm().fit(examples)
+    assert reduction.call_count > 1 and reduction.call_args.args[0].count() == 1
+    assert np.array_equal(*arrays_of(model.score(examples), "label", "prediction"))
+
+
 def test_the_width_comes_from_one_variance_over_all_cells(spark):
     widths = kernel_widths(examples_of(spark, [[0, 2], [4, 6]]))
     assert_same_rows(widths, [("scale", 2, 2, 5.0, 0.1), ("auto", 2, 2, 5.0, 0.5)])

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from tractwise.functions.arrays import as_matrix, row_slices
 from tractwise.models.base import UnsettledFitError, training_layout, training_partitions
 from tractwise.models.kernels import KernelMap
-from tractwise.operators.reduction import reduce_batches
+from tractwise.operators.reduction import PackedBatches
 from tractwise.operators.splits import uniform_draw
 
 # A sample to warm up on is made large enough to hold about this many rows of each class.
@@ -171,14 +171,14 @@ def _add_sums(left: list[_Sums], right: list[_Sums]) -> list[_Sums]:
 
 def _descend(examples: DataFrame, descents: Sequence[_Descent], weight: float = 1.0) -> bool:
     """Step all fits, counting each example ``weight`` times, and tell whether they settled."""
-    rows = examples.select("label", "fold", "features")
+    rows = PackedBatches(examples.select("label", "fold", "features"))
     for descent in descents:
         descent.done = descent.on_trial = False
     for _ in range(_MAX_PASSES):
         unfinished = [descent for descent in descents if not descent.done]
         if not unfinished:
             return True
-        totals = reduce_batches(rows, partial(_batch_sums, unfinished), _add_sums)
+        totals = rows.reduce(partial(_batch_sums, unfinished), _add_sums)
         for descent, sums in zip(unfinished, totals):
             descent.advance(_Sums(*(weight * value for value in sums)))
     return all(descent.done for descent in descents)

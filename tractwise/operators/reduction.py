@@ -17,6 +17,36 @@ Summary = TypeVar("Summary")
 FAN_IN = 32
 
 
+class PackedBatches:
+    """A table that is checkpointed as whole Arrow batches, to be reduced again and again.
+
+    Spark then hands a task one value per batch, and does not decode and convert every row anew.
+    """
+
+    def __init__(self, df: DataFrame):
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema) as writer:
+                    writer.write_batch(batch)
+                yield pa.record_batch({"batch": [sink.getvalue().to_pybytes()]})
+
+        self._packed = materialize(df.mapInArrow(pack, "batch binary"))
+
+    def reduce(
+        self,
+        summarize: Callable[[pa.RecordBatch], Summary],
+        merge: Callable[[Summary, Summary], Summary],
+    ) -> Summary | None:
+        """``reduce_batches`` over the table's rows."""
+
+        def summarize_packed(packed: pa.RecordBatch) -> Summary:
+            readers = (pa.ipc.open_stream(cell.as_buffer()) for cell in packed["batch"])
+            return reduce(merge, (summarize(batch) for reader in readers for batch in reader))
+
+        return reduce_batches(self._packed, summarize_packed, merge)
+
+
 def reduce_batches(
     df: DataFrame,
     summarize: Callable[[pa.RecordBatch], Summary],
