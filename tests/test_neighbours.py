@@ -1,4 +1,5 @@
 import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from tests.helpers import (
 from tractwise.functions.arrays import as_vectors
 from tractwise.models.knn import Knn
 from tractwise.operators.features import standardize
+from tractwise.operators.joins import salted_cogroup
 from tractwise.operators.neighbours import NeighbourIndex, TooFewExamplesError, knn_join
 from tractwise.operators.neighbours.block import Block
 from tractwise.operators.neighbours.cell_map import CellMap
@@ -93,6 +95,19 @@ def test_lists_of_neighbours_are_merged_whole_and_in_steps(spark, monkeypatch):
     assert "Window" not in plan_of(found)
 
 
+@pytest.mark.parametrize("merged_hits", [1 << 20, 8000])
+def test_queries_visit_other_blocks_in_packed_parties(spark, monkeypatch, merged_hits):
+    module = "tractwise.operators.neighbours.shuffled"
+    monkeypatch.setattr(f"{module}._MERGED_HITS", merged_hits)
+    points, query_vectors = np.random.default_rng(13).normal(size=(2, 1000, 6))
+    index = NeighbourIndex(examples_of(spark, points), k=5, block_rows=250)
+    with patch(f"{module}.salted_cogroup", wraps=salted_cogroup) as join:
+        found = index.search(examples_of(spark, query_vectors))
+    at_home, *elsewhere = (call.args[0].count() for call in join.call_args_list)
+    assert at_home == 1000 and len(elsewhere) == 2 and max(elsewhere) < 100
+    assert_same_rows(listed(found), brute_force(all_distances(query_vectors, points), 5))
+
+
 def test_crowded_cells_are_sharded_without_losing_neighbours(spark, monkeypatch):
     monkeypatch.setattr("tractwise.operators.neighbours.cell_map.MAX_PARTS", 2)
     draw = np.random.default_rng(4)

@@ -71,6 +71,30 @@ def test_a_training_pass_reads_packed_batches_instead_of_rows(spark):
     assert np.array_equal(*arrays_of(model.score(examples), "label", "prediction"))
 
 
+def test_a_pass_reuses_coordinates_that_are_no_larger_than_the_features():
+    draw = np.random.default_rng(0)
+    vectors, labels, folds = draw.normal(size=(900, 12)), np.arange(900) % 2, np.arange(900) % 3
+    batch = pa.record_batch({"features": as_vectors(vectors), "label": labels, "fold": folds})
+    few, many = (KernelMap("rbf", 0.1, 3, 0.0, vectors[:size]) for size in (8, 64))
+    trials = [(few, 1.0, {0}), (many, 1.0, {0}), (few, 9.0, {0}), (few, 1.0, {0, 1, 2})]
+    problems = [hinge.Problem(kernel, c, frozenset(held_out)) for kernel, c, held_out in trials]
+    descents = [
+        hinge._Descent(problem, *draw.normal(size=(2, problem.kernel_map.basis.shape[1] + 1)))
+        for problem in problems
+    ]
+    *stored, plain = hinge._prepare(problems, batch)
+    sums = hinge._prepared_sums(dict(enumerate(descents)), plain)
+    assert list(sums) == [1]
+    with patch.object(KernelMap, "near_coordinates", side_effect=AssertionError):
+        for piece in stored:
+            sums |= hinge._prepared_sums(dict(enumerate(descents)), piece)
+    for number, (kernel, _, held_out) in enumerate(trials):
+        used = ~np.isin(folds, list(held_out))
+        every_row = kernel.coordinates(vectors[used]), 2.0 * labels[used] - 1, np.ones(used.sum())
+        for found, expected in zip(sums[number], descents[number].sums(*every_row)):
+            assert found == pytest.approx(expected, rel=1e-9)
+
+
 def test_the_width_comes_from_one_variance_over_all_cells(spark):
     widths = kernel_widths(examples_of(spark, [[0, 2], [4, 6]]))
     assert_same_rows(widths, [("scale", 2, 2, 5.0, 0.1), ("auto", 2, 2, 5.0, 0.5)])

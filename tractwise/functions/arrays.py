@@ -1,6 +1,6 @@
 """Conversions between Arrow batches and NumPy arrays, for use inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,19 @@ def as_lists(owners: np.ndarray, values: pa.Array, count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def pack_rows(rows: pa.Table | pa.RecordBatch) -> bytes:
+    """Many rows as one value, which Spark stores and shuffles without converting each of them."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_rows(values: Iterable[pa.BinaryScalar]) -> pa.Table:
+    """The rows of one or more values of ``pack_rows`` that have the same columns."""
+    return pa.concat_tables(pa.ipc.open_stream(value.as_buffer()).read_all() for value in values)
+
+
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
     """The squared length of every row."""
     return np.einsum("ij,ij->i", matrix, matrix)

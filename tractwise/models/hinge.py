@@ -3,14 +3,16 @@
 A search with calibration needs dozens of fits, and MLlib's ``LinearSVC`` reads the data about a
 hundred times for each. Kernel coordinates are few, though, so Newton's method is affordable
 (Chapelle, 2007) and takes about ten passes. In a pass, every task sums losses, gradients and
-curvatures for all unfinished fits, and Spark adds the sums up.
+curvatures for all unfinished fits, and Spark adds the sums up. Coordinates do not change from pass
+to pass, so they are stored wherever they take no more room than the features.
 
 The hinge max(0, u) is smoothed to (u + sqrt(u² + width²)) / 2. The width shrinks from pass to pass
 until it is small against the spread of the margins.
 """
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -19,15 +21,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tractwise.functions.arrays import as_matrix, row_slices
+from tractwise.functions.arrays import as_matrix, as_vectors, row_slices
 from tractwise.models.base import UnsettledFitError, training_layout, training_partitions
 from tractwise.models.kernels import KernelMap
-from tractwise.operators.reduction import PackedBatches
+from tractwise.operators import reduction
 from tractwise.operators.splits import uniform_draw
 
 # A sample to warm up on is made large enough to hold about this many rows of each class.
 _WARM_UP_ROWS_PER_CLASS = 500
 
+_CACHED_VALUES = 1 << 17
+
 _MAX_PASSES = 200
 _SHRINK = 0.4
 _FINAL_WIDTH = 0.05
@@ -67,7 +71,15 @@ class _Sums(NamedTuple):
 
 
 def _smooth_hinge(shortfall: np.ndarray, width: float, copies: np.ndarray) -> np.ndarray:
-    return (shortfall + np.sqrt(shortfall**2 + width**2)) @ copies / 2
+    doubled = _length(shortfall, width)
+    doubled += shortfall
+    return doubled @ copies / 2
+
+
+def _length(shortfall: np.ndarray, width: float) -> np.ndarray:
+    squares = np.square(shortfall)
+    squares += width**2
+    return np.sqrt(squares, out=squares)
 
 
 @dataclass
@@ -90,8 +102,8 @@ class _Descent:
         if self.previous is not None:
             before = 1 - signs * (coordinates @ self.previous)
             trust = _EARLY_TRUST if self.width < self.previous_width else _LATE_TRUST
-            side_before = trust * before / np.hypot(before, self.previous_width)
-        length = np.hypot(shortfall, self.width)
+            side_before = trust * before / _length(before, self.previous_width)
+        length = _length(shortfall, self.width)
         side = shortfall / length
         weighted = coordinates * np.sqrt(copies * (1 - side * side_before) / (2 * length))[:, None]
         along_step = before + _STEP_SHARES[:, None] * (shortfall - before)
@@ -136,51 +148,93 @@ class _Descent:
         return True
 
 
+def _sharing(problems: Sequence[Problem]) -> list[list[int]]:
+    """The positions of problems that differ only in their penalty, and so share coordinates."""
+    groups: dict[tuple, list[int]] = {}
+    for number, problem in enumerate(problems):
+        groups.setdefault((problem.kernel_map, problem.held_out), []).append(number)
+    return list(groups.values())
+
+
+def _kernel_rows(problem: Problem, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The problem's rows as columns of sign, copies and coordinates.
+
+    They come in slices whose kernel values stay in the processor's cache.
+    """
+    kernel_map, vectors = problem.kernel_map, as_matrix(batch["features"])
+    labels = batch["label"].to_numpy()
+    rows = np.flatnonzero(~np.isin(batch["fold"].to_numpy(), list(problem.held_out)))
+    far = np.zeros(2, np.int64)
+    for part in row_slices(max(1, len(rows)), len(kernel_map.landmarks), _CACHED_VALUES):
+        coordinates, near = kernel_map.near_coordinates(vectors[rows[part]])
+        far += np.bincount(labels[rows[part]][~near] > 0, minlength=2)
+        signs = 2.0 * labels[rows[part]][near] - 1
+        yield np.vstack([signs, np.ones(len(signs)), coordinates.T])
+    if far.any():
+        # Rows out of every landmark's reach differ only in their label, so they are counted.
+        yield np.vstack([[-1, 1], far, np.column_stack([kernel_map.far_coordinates] * 2)])
+
+
+def _prepare(problems: Sequence[Problem], batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``_kernel_rows`` where they are small, and the batch itself for the other ``fits``."""
+    room, others = len(batch["features"].flatten()), []
+    for numbers in _sharing(problems):
+        rows = np.hstack(list(_kernel_rows(problems[numbers[0]], batch)))
+        if rows.size <= room:
+            fits = {"fits": json.dumps(numbers)}
+            yield pa.record_batch({"kernel_rows": as_vectors(rows)}, metadata=fits)
+        else:
+            others += numbers
+    if others:
+        yield batch.replace_schema_metadata({"fits": json.dumps(others)})
+
+
+def _prepared_sums(descents: Mapping[int, _Descent], batch: pa.RecordBatch) -> dict[int, _Sums]:
+    """What a batch of ``_prepare`` adds to those of the numbered ``descents`` that it serves."""
+    numbers = [at for at in json.loads(batch.schema.metadata[b"fits"]) if at in descents]
+    served = [descents[number] for number in numbers]
+    if "features" in batch.column_names:
+        return dict(zip(numbers, _batch_sums(served, batch)))
+    rows = batch["kernel_rows"].flatten().to_numpy().reshape(len(batch), -1)
+    parts = row_slices(max(1, rows.shape[1]), len(rows), _CACHED_VALUES)
+    return dict(zip(numbers, _shared_sums(served, (rows[:, part] for part in parts))))
+
+
 def _batch_sums(descents: Sequence[_Descent], batch: pa.RecordBatch) -> list[_Sums]:
-    """Work through the batch in slices whose kernel values stay in the processor's cache."""
-    widest = max(len(descent.problem.kernel_map.landmarks) for descent in descents)
-    parts = (_slice_sums(descents, batch[rows]) for rows in row_slices(len(batch), widest))
-    return reduce(_add_sums, parts)
-
-
-def _slice_sums(descents: Sequence[_Descent], batch: pa.RecordBatch) -> list[_Sums]:
-    vectors, folds = as_matrix(batch["features"]), batch["fold"].to_numpy()
-    signs = 2.0 * batch["label"].to_numpy() - 1
-    # Fits that differ only in their penalty share their coordinates.
-    sharing: dict[tuple, list[int]] = {}
-    for number, descent in enumerate(descents):
-        problem = descent.problem
-        sharing.setdefault((problem.kernel_map, problem.held_out), []).append(number)
+    """What a batch of examples adds to each of the ``descents``."""
     sums = {}
-    for (kernel_map, held_out), numbers in sharing.items():
-        rows = ~np.isin(folds, list(held_out))
-        coordinates, near = kernel_map.near_coordinates(vectors[rows])
-        labels, copies = signs[rows][near], np.ones(len(coordinates))
-        if not near.all():
-            # Rows out of every landmark's reach differ only in their label, so they are counted.
-            far_labels, counts = np.unique(signs[rows][~near], return_counts=True)
-            coordinates = np.vstack([coordinates, *[kernel_map.far_coordinates] * len(counts)])
-            labels, copies = np.append(labels, far_labels), np.append(copies, counts)
-        sums |= {number: descents[number].sums(coordinates, labels, copies) for number in numbers}
+    for numbers in _sharing([descent.problem for descent in descents]):
+        served = [descents[number] for number in numbers]
+        sums.update(zip(numbers, _shared_sums(served, _kernel_rows(served[0].problem, batch))))
     return [sums[number] for number in range(len(descents))]
 
 
-def _add_sums(left: list[_Sums], right: list[_Sums]) -> list[_Sums]:
-    return [_Sums(*map(np.add, a, b)) for a, b in zip(left, right)]
+def _shared_sums(descents: Sequence[_Descent], slices: Iterator[np.ndarray]) -> list[_Sums]:
+    parts = (
+        {at: descent.sums(rows[2:].T, rows[0], rows[1]) for at, descent in enumerate(descents)}
+        for rows in slices
+    )
+    return list(reduce(_add_sums, parts).values())
+
+
+def _add_sums(left: dict[int, _Sums], right: dict[int, _Sums]) -> dict[int, _Sums]:
+    both = {at: _Sums(*map(np.add, left[at], right[at])) for at in left.keys() & right.keys()}
+    return left | right | both
 
 
 def _descend(examples: DataFrame, descents: Sequence[_Descent], weight: float = 1.0) -> bool:
     """Step all fits, counting each example ``weight`` times, and tell whether they settled."""
-    rows = PackedBatches(examples.select("label", "fold", "features"))
+    prepare = partial(_prepare, [descent.problem for descent in descents])
     for descent in descents:
         descent.done = descent.on_trial = False
-    for _ in range(_MAX_PASSES):
-        unfinished = [descent for descent in descents if not descent.done]
-        if not unfinished:
-            return True
-        totals = rows.reduce(partial(_batch_sums, unfinished), _add_sums)
-        for descent, sums in zip(unfinished, totals):
-            descent.advance(_Sums(*(weight * value for value in sums)))
+    with reduction.prepared_batches(examples.select("label", "fold", "features"), prepare) as rows:
+        for _ in range(_MAX_PASSES):
+            unfinished = {at: descent for at, descent in enumerate(descents) if not descent.done}
+            if not unfinished:
+                return True
+            totals = reduction.reduce_batches(rows, partial(_prepared_sums, unfinished), _add_sums)
+            for number, descent in unfinished.items():
+                descent.advance(_Sums(*(weight * value for value in totals[number])))
     return all(descent.done for descent in descents)
 
 

@@ -47,7 +47,8 @@ class Knn(Classifier):
     def cross_predict_all(cls, candidates: Sequence[Self], examples: DataFrame) -> DataFrame:
         """One search across folds, for the largest k, serves all candidates and all folds."""
         index = NeighbourIndex(examples, max(knn.k for knn in candidates), across_folds=True)
-        return _votes(materialize(_search(candidates, index, examples)), candidates).drop("nearest")
+        votes = _votes(_search(candidates, index, examples), candidates)
+        return _by_candidate(materialize(votes.drop("nearest")))
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ class KnnModel:
 
 def score_all(candidates: Sequence[Knn], index: NeighbourIndex, examples: DataFrame) -> DataFrame:
     """Score the examples once per ``candidate``, from a single search."""
-    return _votes(_search(candidates, index, examples), candidates)
+    return _by_candidate(_votes(_search(candidates, index, examples), candidates))
 
 
 def _search(candidates: Sequence[Knn], index: NeighbourIndex, examples: DataFrame) -> DataFrame:
@@ -83,13 +84,14 @@ def _votes(found: DataFrame, candidates: Sequence[Knn]) -> DataFrame:
         return as_vectors(np.column_stack(per_candidate))
 
     votes = probabilities("neighbours.neighbour_label", "neighbours.distance")
-    return with_prediction(
-        found.select(
-            F.expr("* EXCEPT (neighbours)"),
-            F.expr("neighbours[0].neighbour AS nearest"),
-            F.posexplode(votes).alias("candidate", "probability"),
-        )
-    )
+    nearest = F.expr("neighbours[0].neighbour AS nearest")
+    return found.select(F.expr("* EXCEPT (neighbours)"), nearest, votes.alias("_votes"))
+
+
+def _by_candidate(votes: DataFrame) -> DataFrame:
+    # The outer form spares Spark computing the votes again to see if there are any.
+    each = "posexplode_outer(_votes) AS (candidate, probability)"
+    return with_prediction(votes.selectExpr("* EXCEPT (_votes)", each))
 
 
 @np.errstate(divide="ignore")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tractwise.functions.arrays import as_matrix
+from tractwise.functions.arrays import as_matrix, row_slices
 from tractwise.functions.schema import require_columns
 from tractwise.models import hinge
 from tractwise.models.base import Classifier, training_layout, training_partitions
@@ -80,8 +80,7 @@ class SvmModel:
 
     def margins(self, vectors: np.ndarray) -> np.ndarray:
         """The decision values of a batch; equal vectors get exactly equal ones."""
-        similarities = self.kernel_map.similarities(vectors, repeatable=True)
-        return (similarities * self.coefficients).sum(axis=1) + self.intercept
+        return _margins([self], vectors)[0]
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``margin``, ``probability`` (null unless calibrated) and ``prediction``.
@@ -91,6 +90,16 @@ class SvmModel:
         return score_all([self], examples).drop("candidate")
 
 
+def _margins(models: Sequence[SvmModel], vectors: np.ndarray) -> np.ndarray:
+    """One row of decision values for each of several models with the same kernel map."""
+    kernel_map, margins = models[0].kernel_map, np.empty((len(models), len(vectors)))
+    for rows in row_slices(len(vectors), len(kernel_map.landmarks)):
+        similarities = kernel_map.similarities(vectors[rows], repeatable=True)
+        for at, model in enumerate(models):
+            margins[at, rows] = (similarities * model.coefficients).sum(axis=1) + model.intercept
+    return margins
+
+
 class _Request(NamedTuple):
     svm: Svm
     held_out: frozenset[int]
@@ -104,23 +113,29 @@ class _Scorer(NamedTuple):
 
 def _score(examples: DataFrame, scorers: Sequence[_Scorer]) -> DataFrame:
     """Let each scorer's model score the rows of its fold, or all rows if it names none."""
+    sharing: dict[tuple, list[_Scorer]] = {}
+    for scorer in scorers:
+        sharing.setdefault((scorer.fold, scorer.model.kernel_map), []).append(scorer)
+
+    def score_rows(rows: pa.RecordBatch, alike: list[_Scorer]) -> Iterator[pa.RecordBatch]:
+        by_model = _margins([scorer.model for scorer in alike], as_matrix(rows["features"]))
+        for (candidate, _, model), margins in zip(alike, by_model):
+            log_odds = pa.nulls(len(margins), pa.float64())
+            if model.sigmoid:
+                log_odds = pa.array(model.sigmoid[0] * margins + model.sigmoid[1])
+            yield (
+                rows.drop_columns("features")
+                .append_column("candidate", pa.repeat(np.int32(candidate), len(margins)))
+                .append_column("margin", pa.array(margins))
+                .append_column("log_odds", log_odds)
+            )
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for candidate, fold, model in scorers:
+            for (fold, _), alike in sharing.items():
                 rows = batch if fold is None else batch.filter(batch["fold"].to_numpy() == fold)
-                if not rows.num_rows:
-                    continue
-                margins = model.margins(as_matrix(rows["features"]))
-                log_odds = pa.nulls(len(margins), pa.float64())
-                if model.sigmoid:
-                    log_odds = pa.array(model.sigmoid[0] * margins + model.sigmoid[1])
-                yield (
-                    rows.drop_columns("features")
-                    .append_column("candidate", pa.repeat(np.int32(candidate), len(margins)))
-                    .append_column("margin", pa.array(margins))
-                    .append_column("log_odds", log_odds)
-                )
+                if rows.num_rows:
+                    yield from score_rows(rows, alike)
 
     ship_package(examples.sparkSession)
     added = StructType.fromDDL("candidate int, margin double, log_odds double")

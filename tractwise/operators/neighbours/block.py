@@ -1,5 +1,7 @@
 """Training rows as both plans hand them to a task, and the search within one block of them."""
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +17,10 @@ _REPORTED = ("neighbour", "neighbour_label")
 # The most planned visits to cells and shortlisted points that a search holds at once.
 _SEARCH_ENTRIES = 1 << 18
 
+# A block is stored in numbered parts of this many bytes.
+STORED = "_block bigint, _part bigint, _bytes binary"
+_PART_BYTES = 1 << 18
+
 
 def trim_copies(train: DataFrame, k: int) -> DataFrame:
     """Of identical examples, keep the k smallest names per fold: no other can be a neighbour.
@@ -59,6 +65,20 @@ class Block:
         folds = points["_fold"].to_numpy()[order] if "_fold" in points.column_names else None
         self._points = PointSet(_reordered(points["_point"], order), folds)
 
+    @classmethod
+    def store(cls, points: pa.Table) -> pa.Table:
+        """Divide the points of one ``_block`` into cells, and give it as ``STORED`` rows."""
+        whole, number = pickle.dumps(cls(points), pickle.HIGHEST_PROTOCOL), points["_block"][0]
+        parts = [whole[part] for part in row_slices(len(whole), 1, _PART_BYTES)]
+        numbered = {"_block": pa.repeat(number, len(parts)), "_part": np.arange(len(parts))}
+        return pa.table({**numbered, "_bytes": parts})
+
+    @staticmethod
+    def restore(stored: pa.Table) -> "Block":
+        """The block that ``store`` gave these rows for, in any order."""
+        order = np.argsort(stored["_part"].to_numpy())
+        return pickle.loads(b"".join(stored["_bytes"][at].as_buffer() for at in order))
+
     def search(self, queries: pa.Table, k: int) -> tuple[pa.ListArray, np.ndarray]:
         """Each query's nearest rows, at most k, and the radius within which better ones must lie.
 

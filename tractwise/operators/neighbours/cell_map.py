@@ -6,6 +6,7 @@ reach them through a shuffle.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tractwise.functions.arrays import as_lists, as_matrix, as_vectors
+from tractwise.functions.arrays import (
+    as_matrix,
+    as_vectors,
+    pack_rows,
+    positions_by_value,
+    unpack_rows,
+)
 from tractwise.operators.joins import salted_cogroup
 from tractwise.operators.neighbours.voronoi import SAMPLE_ROWS_PER_CELL, Cells
 from tractwise.operators.splits import draw_sample, uniform_draw
@@ -41,23 +48,22 @@ class CellMap:
 
     def locate(self, examples: DataFrame) -> DataFrame:
         """Add the ``_region`` and the ``_cell`` that each example lies in."""
-        return self.descend(examples.select("*", self._home_region()))
+        return self._choose(examples.select("*", self._home_region()), _home_cells, "name", 1)
 
-    def descend(self, visits: DataFrame, row_id: str = "name") -> DataFrame:
-        """Give each visit to a ``_region`` the nearest ``_cell`` there.
+    def descend(self, visits: DataFrame) -> DataFrame:
+        """Divide each party's visit to a ``_region`` among every ``_cell`` there within reach."""
+        return self._choose(visits, _visited_cells, "_party", F.col("_size"))
 
-        A visit with a ``_radius`` is repeated for the region's other cells within reach.
-        """
+    def _choose(self, rows: DataFrame, by: Callable, row_id: str, size: Column | int) -> DataFrame:
         if not self.is_nested:
-            return visits.withColumn("_cell", F.col("_region"))
-        visits = materialize(visits)
-        paired = salted_cogroup(visits, self._centres, "_region", self._cell_rows, row_id)
-        schema = StructType([*visits.schema, *StructType.fromDDL("_numbers array<int>")])
+            return rows.withColumn("_cell", F.col("_region"))
+        rows = materialize(rows)
+        paired = salted_cogroup(rows, self._centres, "_region", self._cell_rows, row_id, size)
+        schema = StructType([*rows.schema, *StructType.fromDDL("_number int")])
         return (
-            materialize(paired.applyInArrow(_choose_cells, schema))
-            .withColumn("_number", F.explode("_numbers"))
+            materialize(paired.applyInArrow(by, schema))
             .withColumn("_cell", F.col("_region") * MAX_PARTS + F.col("_number"))
-            .drop("_numbers", "_number")
+            .drop("_number")
         )
 
     def _home_region(self) -> Column:
@@ -90,17 +96,29 @@ class CellMap:
         )
 
 
-def _choose_cells(visits: pa.Table, centres: pa.Table) -> pa.Table:
-    vectors = as_matrix(visits["features"], allow_infinite=True)
-    # A region that the sample missed stays a single cell.
-    rows, numbers = np.arange(len(vectors)), np.zeros(len(vectors), np.int32)
-    if visits.num_rows and centres.num_rows:
-        cells = Cells(as_matrix(centres.sort_by("_number")["_centre"]))
-        numbers = cells.locate(vectors)
-        if "_radius" in visits.column_names:
-            limits = visits["_radius"].to_numpy(), visits["_probes"].to_numpy()
+def _cells_of(centres: pa.Table) -> Cells | None:
+    """A region's cells. One that the sample missed has no centres, and stays a single cell."""
+    return Cells(as_matrix(centres.sort_by("_number")["_centre"])) if centres.num_rows else None
+
+
+def _home_cells(examples: pa.Table, centres: pa.Table) -> pa.Table:
+    vectors, cells = as_matrix(examples["features"], allow_infinite=True), _cells_of(centres)
+    numbers = cells.locate(vectors) if cells else np.zeros(len(vectors), np.int32)
+    return examples.drop_columns("_salt").append_column("_number", pa.array(numbers))
+
+
+def _visited_cells(visits: pa.Table, centres: pa.Table) -> pa.Table:
+    visits, cells, pieces = visits.drop_columns("_salt"), _cells_of(centres), []
+    for visit, packed in zip(visits.drop_columns("_rows").to_pylist(), visits["_rows"]):
+        queries = unpack_rows([packed])
+        vectors = as_matrix(queries["features"], allow_infinite=True)
+        rows, numbers = np.arange(len(vectors)), np.zeros(len(vectors), np.int32)
+        if cells:
+            numbers = cells.locate(vectors)
+            limits = queries["_radius"].to_numpy(), queries["_probes"].to_numpy()
             more = cells.within_reach(vectors, numbers, *limits)
             rows, numbers = np.append(rows, more.point), np.append(numbers, more.cell)
-    order = np.argsort(rows, kind="stable")
-    chosen = as_lists(rows[order], pa.array(numbers[order], pa.int32()), len(vectors))
-    return visits.drop_columns("_salt").append_column("_numbers", chosen)
+        for number, places in positions_by_value(numbers).items():
+            sent = {"_size": len(places), "_rows": pack_rows(queries.take(rows[places]))}
+            pieces.append(visit | sent | {"_number": number})
+    return pa.Table.from_pylist(pieces, visits.schema.append(pa.field("_number", pa.int32())))

@@ -9,35 +9,49 @@ It follows the Voronoi scheme of Lu, Shen, Chen and Ooi (2012):
 4. They then visit the cells that are still within it, and keep the best k of all that they found.
 
 The work of a task is bounded on both sides: a crowded cell is cut into shards, and the visits to a
-popular shard are salted.
+popular shard are salted. Blocks are prepared once, and queries leave home in packed ``parties``.
 """
 
 import math
-from functools import partial
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tractwise.functions.arrays import as_lists, as_matrix, row_slices
-from tractwise.functions.schema import columns_except, quoted
 from tractwise.operators.joins import LookupTable, salted_cogroup
-from tractwise.operators.neighbours.block import Block, as_points, neighbours_field, trim_copies
+from tractwise.operators.neighbours.block import (
+    STORED,
+    Block,
+    as_points,
+    neighbours_field,
+    trim_copies,
+)
 from tractwise.operators.neighbours.cell_map import CellMap
-from tractwise.operators.neighbours.voronoi import FIRST_PROBES, Cells
+from tractwise.operators.neighbours.parties import (
+    DONE,
+    HITS,
+    PIECES,
+    VISIT,
+    WAITING,
+    Journey,
+    disband,
+)
 from tractwise.runtime import materialize
 
 # Feature values on either side of one block (32 MB).
 BLOCK_VALUES = 1 << 22
 
-# A query may get a list of neighbours from every block. About this many are gathered in one row.
+# A query may get a list of neighbours from every block. About this many are merged at once, and a
+# party is small enough for these lists to hold about this many neighbours at most.
 _MERGED_LISTS = 256
+_MERGED_HITS = 1 << 20
 
 # One number for a shard of a cell.
 _BLOCK = "shiftleft(bigint(_cell), 32) + _shard AS _block"
 
-_ROUTE = "_radius double, _onward array<struct<region: int, gap: double>>"
+_PIECES, _HITS = from_arrow_schema(PIECES), from_arrow_schema(HITS)
 
 
 class ShuffledSearch:
@@ -55,93 +69,56 @@ class ShuffledSearch:
         shards = points.groupBy("_cell").agg(F.ceil(F.count("*") / block_rows).alias("_shards"))
         self._shards = LookupTable(materialize(shards), "_cell")
         shard = "pmod(xxhash64(neighbour), _shards) AS _shard"
-        self._points = self._shards.join(points).selectExpr("*", shard, _BLOCK)
+        by_block = self._shards.join(points).selectExpr("*", shard, _BLOCK).groupBy("_block")
+        self._stored = materialize(by_block.applyInArrow(lambda rows: Block.store(rows), STORED))
+        self._field = neighbours_field(points)
+        self._nowhere = Block(to_arrow_schema(points.schema).empty_table())
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         """The queries with ``neighbours`` in place of ``features`` and ``_probes``."""
-        state = self._search_at_home(queries)
-        first = f"slice(_onward, 1, {FIRST_PROBES}).region"
-        partly_seen = F.lit(self._cells.is_nested) | (F.col("_shards") > 1)
-        with_home = F.when(partly_seen, F.expr(f"array_append({first}, _region)"))
-        state = materialize(self._search_elsewhere(state, with_home.otherwise(F.expr(first))))
-
-        radius = f"coalesce(get(neighbours, {self._k - 1}).distance, _radius)"
-        rest = F.expr(f"filter(_onward, (to, at) -> at >= {FIRST_PROBES} AND to.gap <= _radius)")
-        state = state.withColumn("_radius", F.expr(radius))
-        if not state.filter(F.size(rest) > 0).isEmpty():
-            state = self._search_elsewhere(state, rest["region"])
-        carried = columns_except(queries, "features", "_probes")
-        return state.select(*map(quoted, carried), "neighbours")
-
-    def _search_at_home(self, queries: DataFrame) -> DataFrame:
-        """Search the home cell's first shard; add ``_radius`` and the ``_onward`` regions.
+        carried, cells = queries.drop("features", "_probes").schema, self._cells
+        size = max(1, _MERGED_HITS // (self._k * min(self._blocks, _MERGED_LISTS)))
+        steps = Journey(self._k, cells.regions, cells.is_nested, size, carried.names, self._nowhere)
+        started = materialize(self._search_at_home(queries, steps))
+        gone_on = materialize(self._search_elsewhere(started, steps, steps.go_on))
+        pieces = started.union(gone_on)
+        if not _in_role(gone_on, VISIT).isEmpty():
+            pieces = pieces.union(self._search_elsewhere(gone_on, steps, steps.finish))
+        done = _in_role(pieces, DONE).select("_rows")
+        return done.mapInArrow(disband, StructType([*carried, self._field]))
+
+    def _search_at_home(self, queries: DataFrame, steps: Journey) -> DataFrame:
+        """Search the home cell's first shard, which gives the first ``PIECES``.
 
         Each query also gets a number of its own, ``_query``, which the checkpoint makes lasting.
         """
         numbered = self._cells.locate(queries).withColumn("_query", F.monotonically_increasing_id())
         located = self._shards.join(materialize(numbered), "left")
         visits = located.selectExpr("*", "0 AS _shard", _BLOCK)
-        route = StructType.fromDDL(_ROUTE)
-        return materialize(self._search(visits, [*located.schema, *route], self._cells.regions))
-
-    def _search_elsewhere(self, state: DataFrame, regions: Column) -> DataFrame:
-        """Improve the ``neighbours`` of each query from all unseen shards of its ``regions``."""
-        fold = ["fold"] if "_fold" in self._points.columns else []
-        sent = ["_query", "features", "_probes", "_radius", *fold]
-        visits = state.select(*sent, F.expr("_cell AS _home"), F.explode(regions).alias("_region"))
+        # A route may list every region, so the more there are, the fewer queries a task routes.
+        routed = min(self._cell_rows, BLOCK_VALUES // len(self._cells.regions))
+        paired = salted_cogroup(visits, self._stored, "_block", routed, row_id="_query")
+        return paired.applyInArrow(lambda rows, block: steps.start(rows, block), _PIECES)
+
+    def _search_elsewhere(self, pieces: DataFrame, steps: Journey, then: Callable) -> DataFrame:
+        """Take the visits to all unseen shards of their regions, and ``then`` the hits home."""
         visits = (
-            self._shards.join(self._cells.descend(visits, row_id="_query"))
+            self._shards.join(self._cells.descend(_in_role(pieces, VISIT)))
             .withColumn("_shard", F.expr("explode(sequence(0, _shards - 1))"))
             .filter("_shard > 0 OR _cell != _home")
-            .selectExpr(*sent, _BLOCK)
+            .selectExpr("_party", "_size", "_rows", _BLOCK)
         )
-        found = self._search(visits, [visits.schema["_query"]])
-        travelling, staying = state.filter(F.size(regions) > 0), state.filter(F.size(regions) == 0)
-        best = self._best(travelling.select(*found.columns).union(found))
-        improved = travelling.drop("neighbours").join(best, "_query", "left")
-        return staying.unionByName(improved)
-
-    def _search(
-        self, visits: DataFrame, kept: list[StructField], regions: Cells | None = None
-    ) -> DataFrame:
-        schema = StructType([*kept, neighbours_field(self._points)])
-        search = partial(_search_block, k=self._k, regions=regions, output=schema.names)
-        # A route may list every region, so the more there are, the fewer queries a task routes.
-        queries = min(self._cell_rows, BLOCK_VALUES // len(regions)) if regions else self._cell_rows
-        paired = salted_cogroup(visits, self._points, "_block", queries, row_id="_query")
-        return paired.applyInArrow(search, schema)
-
-    def _best(self, lists: DataFrame) -> DataFrame:
-        """Merge each query's lists of neighbours, about ``_MERGED_LISTS`` at most in one step."""
-        by_distance = "neighbours.distance, neighbours.neighbour, neighbours.neighbour_label"
-        best = F.expr(f"slice(sort_array(flatten(collect_list(hits))), 1, {self._k}) AS hits")
-        hits = lists.filter("size(neighbours) > 0")
-        hits = hits.selectExpr("_query", f"arrays_zip({by_distance}) AS hits")
+        size = F.col("_size")
+        paired = salted_cogroup(visits, self._stored, "_block", self._cell_rows, "_party", size)
+        found = paired.applyInArrow(lambda parties, block: steps.visit(parties, block), _HITS)
         groups = self._blocks
         while (groups := math.ceil(groups / _MERGED_LISTS)) > 1:
-            hits = hits.groupBy("_query", F.expr(f"pmod(xxhash64(hits), {groups})")).agg(best)
-        merged = F.expr("arrays_zip(hits.neighbour, hits.neighbour_label, hits.distance)")
-        neighbours = merged.cast(neighbours_field(self._points).dataType).alias("neighbours")
-        return hits.groupBy("_query").agg(best).select("_query", neighbours)
-
-
-def _search_block(
-    queries: pa.Table, points: pa.Table, *, k: int, regions: Cells | None, output: list[str]
-) -> pa.Table:
-    """Give the queries their ``neighbours`` in this block and, with ``regions``, their route."""
-    neighbours, radius = Block(points).search(queries, k)
-    columns = dict(zip(queries.column_names, queries.columns))
-    columns |= {"neighbours": neighbours, "_radius": radius}
-    if regions is not None:
-        vectors = as_matrix(queries["features"], allow_infinite=True)
-        home, probes = queries["_region"].to_numpy(), queries["_probes"].to_numpy()
-        routes = []
-        for rows in row_slices(max(1, len(vectors)), len(regions)):
-            onward = regions.within_reach(vectors[rows], home[rows], radius[rows], probes[rows])
-            region = pa.array(onward.cell, pa.int32())
-            stops = pa.StructArray.from_arrays([region, onward.gap], ["region", "gap"])
-            routes.append(as_lists(onward.point, stops, len(home[rows])))
-        columns["_onward"] = pa.concat_arrays(routes)
-    # Workers outlive their tasks, and each would otherwise keep what its largest block took.
-    pa.default_memory_pool().release_unused()
-    return pa.table({name: columns[name] for name in output})
+            some = found.withColumn("_group", F.expr(f"pmod(xxhash64(_block), {groups})"))
+            some = some.groupBy("_party", "_group")
+            found = some.applyInArrow(lambda hits: steps.thin(hits), _HITS)
+        paired = _in_role(pieces, WAITING).groupBy("_party").cogroup(found.groupBy("_party"))
+        return paired.applyInArrow(lambda party, hits: then(party, hits), _PIECES)
+
+
+def _in_role(pieces: DataFrame, role: int) -> DataFrame:
+    return pieces.filter(F.col("_role") == role)

@@ -17,6 +17,9 @@ SAMPLE_ROWS_PER_CELL = 32
 _REFINEMENTS = 3
 _LEAF_ROWS = 256
 
+# So many differences stay in the processor's cache while they are squared and summed.
+_CACHED_VALUES = 1 << 15
+
 # The number of probes of an exact search, which goes wherever a neighbour can be.
 EVERYWHERE = 1 << 30
 
@@ -116,15 +119,34 @@ class Visits(NamedTuple):
         return Visits(*(values[wanted] for values in self))
 
 
+class _Leaf(NamedTuple):
+    """A cell's points, as seen from its first one: the ``factors`` of rough squared distances."""
+
+    origin: np.ndarray
+    factors: np.ndarray
+    largest_norm: float
+
+
 class PointSet:
     """Points, each maybe in a fold, divided into cells of a few hundred."""
 
     def __init__(self, vectors: np.ndarray, folds: np.ndarray | None = None):
         self.vectors, self.folds, self.members = vectors, folds, {}
+        self._leaves: dict[int, _Leaf] = {}
         if len(vectors):
             self.cells = Cells.around(vectors, math.ceil(len(vectors) / _LEAF_ROWS))
             self.members = positions_by_value(self.cells.locate(vectors))
 
+    def leaf(self, cell: int) -> _Leaf:
+        """A cell in single precision, which is worked out at its first visit and then kept."""
+        if cell not in self._leaves:
+            points = self.vectors[self.members[cell]]
+            origin, shifted = points[0].copy(), points - points[0]
+            norms = squared_norms(shifted)
+            factors = np.ascontiguousarray(np.vstack([-2 * shifted.T, norms]), np.float32)
+            self._leaves[cell] = _Leaf(origin, factors, norms.max())
+        return self._leaves[cell]
+
 
 class Shortlist:
     """The k nearest ``points`` of each query, as parallel arrays sorted by query, then by rank.
@@ -163,34 +185,43 @@ class Shortlist:
         for cell, visits in positions_by_value(cells).items():
             if (members := self._points.members.get(cell)) is not None:
                 for part in row_slices(len(visits), len(members)):
-                    self._offer(*self._contenders(queries[visits[part]], members))
+                    self._offer(*self._contenders(queries[visits[part]], cell))
         self._trim()
 
     @np.errstate(over="ignore", invalid="ignore")
-    def _contenders(self, rows: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _contenders(self, rows: np.ndarray, cell: int) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a query and a point that single precision is not enough to rule out."""
-        origin = self._points.vectors[members[0]]
-        left, right = self._queries[rows] - origin, self._points.vectors[members] - origin
-        left_norms, right_norms = squared_norms(left), squared_norms(right)
-        margin = _rounding_margin(left_norms + right_norms.max(), left.shape[1], np.float32)
-        rough = left.astype(np.float32) @ (-2 * right.T).astype(np.float32)
-        rough += right_norms.astype(np.float32)
+        members, leaf = self._points.members[cell], self._points.leaf(cell)
+        left = self._queries.take(rows, axis=0)
+        left -= leaf.origin
+        left_norms, width = squared_norms(left), left.shape[1]
+        margin = _rounding_margin(left_norms + leaf.largest_norm, width, np.float32)
+        factors = np.ones((len(rows), width + 1), np.float32)
+        factors[:, :width] = left
+        rough = factors @ leaf.factors
         limit = self.radius[rows] ** 2 - left_norms + margin
         ruled_out = rough > limit.astype(np.float32)[:, None]
-        if self._folds is not None:
-            ruled_out |= self._folds[rows, None] == self._points.folds[members]
         if ruled_out.size - np.count_nonzero(ruled_out) > 2 * self._k * len(rows):
-            rough[ruled_out] = np.inf
-            kth = np.partition(rough, self._k - 1, axis=1)[:, self._k - 1]
+            if self._folds is not None:
+                ruled_out |= self._folds[rows, None] == self._points.folds[members]
+            open_pairs = np.where(ruled_out, np.inf, rough)
+            open_pairs.partition(self._k - 1, axis=1)
+            kth = open_pairs[:, self._k - 1]
             ruled_out |= rough > (kth + 2 * margin).astype(np.float32)[:, None]
-        row, member = np.divmod(np.flatnonzero(~ruled_out), len(members))
-        return rows[row], members[member]
+        pairs = np.flatnonzero(~ruled_out)
+        row = pairs // len(members)
+        query, point = rows[row], members[pairs - row * len(members)]
+        if self._folds is None:
+            return query, point
+        apart = np.flatnonzero(self._folds[query] != self._points.folds[point])
+        return query[apart], point[apart]
 
     @np.errstate(over="ignore")
     def _offer(self, query: np.ndarray, point: np.ndarray) -> None:
         distance = np.empty(len(query))
-        for pairs in row_slices(len(query), self._queries.shape[1]):
-            differences = self._queries[query[pairs]] - self._points.vectors[point[pairs]]
+        for pairs in row_slices(len(query), self._queries.shape[1], _CACHED_VALUES):
+            differences = self._queries.take(query[pairs], axis=0)
+            differences -= self._points.vectors.take(point[pairs], axis=0)
             distance[pairs] = np.sqrt(np.square(differences, out=differences).sum(axis=1))
         near = distance <= self.radius[query]
         self._offers.append((query[near], point[near], distance[near]))

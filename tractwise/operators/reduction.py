@@ -3,12 +3,15 @@
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
+from tractwise.functions.arrays import pack_rows
 from tractwise.runtime import materialize, ship_package
 
 Summary = TypeVar("Summary")
@@ -17,38 +20,30 @@ Summary = TypeVar("Summary")
 FAN_IN = 32
 
 
-class PackedBatches:
-    """A table that is checkpointed as whole Arrow batches, to be reduced again and again.
+@contextmanager
+def prepared_batches(
+    df: DataFrame, prepare: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
+) -> Iterator[RDD]:
+    """Keep what ``prepare`` makes of each batch of ``df``, to be reduced again and again.
 
-    Spark then hands a task one value per batch, and does not decode and convert every row anew.
+    Spark hands these batches to a task as the bytes that it stored, without converting any row.
+    Those of a lost executor are prepared anew, so ``df`` should be a checkpoint or a saved table.
     """
 
-    def __init__(self, df: DataFrame):
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, batch.schema) as writer:
-                    writer.write_batch(batch)
-                yield pa.record_batch({"batch": [sink.getvalue().to_pybytes()]})
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"batch": [pack_rows(batch)]}) for batch in filter(len, batches))
 
-        self._packed = materialize(df.mapInArrow(pack, "batch binary"))
-
-    def reduce(
-        self,
-        summarize: Callable[[pa.RecordBatch], Summary],
-        merge: Callable[[Summary, Summary], Summary],
-    ) -> Summary | None:
-        """``reduce_batches`` over the table's rows."""
-
-        def summarize_packed(packed: pa.RecordBatch) -> Summary:
-            readers = (pa.ipc.open_stream(cell.as_buffer()) for cell in packed["batch"])
-            return reduce(merge, (summarize(batch) for reader in readers for batch in reader))
-
-        return reduce_batches(self._packed, summarize_packed, merge)
+    ship_package(df.sparkSession)
+    packed = df.mapInArrow(pack, "batch binary").rdd
+    prepared = packed.flatMap(lambda row: pa.ipc.open_stream(row.batch)).flatMap(prepare)
+    try:
+        yield prepared.persist(StorageLevel.DISK_ONLY)
+    finally:
+        prepared.unpersist()
 
 
 def reduce_batches(
-    df: DataFrame,
+    df: DataFrame | RDD,
     summarize: Callable[[pa.RecordBatch], Summary],
     merge: Callable[[Summary, Summary], Summary],
     fan_in: int = FAN_IN,
@@ -58,7 +53,7 @@ def reduce_batches(
 
     The size of a summary must not depend on the number of rows behind it. Counting the
     partitions of ``df`` would run its shuffles, so unless it is ``stored``, those of the
-    checkpointed summaries are counted instead.
+    checkpointed summaries are counted instead. ``df`` may also be ``prepared_batches``.
     """
 
     def merged(summaries: Iterable[Summary]) -> Summary | None:
@@ -75,6 +70,12 @@ def reduce_batches(
     def from_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return emit(pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"])
 
+    def either(*sides: Summary | None) -> Summary | None:
+        return merged(side for side in sides if side is not None)
+
+    if isinstance(df, RDD):
+        depth = math.ceil(math.log(max(2, df.getNumPartitions()), fan_in))
+        return df.map(summarize).treeAggregate(None, either, either, depth)
     ship_package(df.sparkSession)
     partials = df.mapInArrow(from_rows, "summary binary")
     partials = partials if stored else materialize(partials)

@@ -13,7 +13,7 @@ from tractwise.operators.splits import SplitExamples, distinguish
 from tractwise.plans import deliveries, forest_studies, knn_studies, svm_studies
 from tractwise.plans.exploration import explore
 from tractwise.plans.preparation import prepare_merged_table, study_examples
-from tractwise.runtime import concurrently
+from tractwise.runtime import concurrently, materialize
 from tractwise.sources.locations import Source
 from tractwise.sources.tables import save_table
 
@@ -55,7 +55,7 @@ def _analyse(merged: DataFrame, all_examples: DataFrame, output: str) -> DataFra
     examples = SplitExamples(all_examples)
     knn, svm, (forest, _), _, size = concurrently(
         merged.sparkSession,
-        lambda: knn_studies.compare_by_f1(examples),
+        lambda: materialize(knn_studies.compare_by_f1(examples)),
         lambda: svm_studies.compare_by_f1(examples),
         lambda: forest_studies.judge_forest(examples, output),
         lambda: explore(merged, output),
