@@ -1,10 +1,11 @@
 import math
+from unittest.mock import patch
 
 import pytest
 
 from tests.helpers import plan_of, rows
 from tractwise.functions.cells import MISSING_TOKENS
-from tractwise.functions.schema import MissingColumnError
+from tractwise.functions.schema import MissingColumnError, literal
 from tractwise.operators import census, columns
 from tractwise.operators.summaries import add_tallies, summarize, tally_entries, with_summary
 from tractwise.plans.preparation import read_tracts
@@ -109,3 +110,32 @@ def test_a_summary_reads_only_its_columns_and_combines_before_one_shuffle(spark,
     plan = plan_of(summarize(read_tracts(spark, small_dir), ["state"], ["pop2010"]))
     assert "ReadSchema: struct<state:string,pop2010:bigint>" in plan
     assert "partial_sum" in plan and plan.count("Exchange") == 1
+
+
+def test_cleaning_judges_only_unusual_rows_cell_by_cell(spark):
+    # Made-up columns: the usual cell, a single odd one far down, and the type that both need.
+    cases = [
+        ("7", "-8", "bigint"),
+        ("7", " +8", "bigint"),
+        ("7", "7.5", "double"),
+        ("7", "9" * 19, "double"),
+        ("7", "1,2", "string"),
+        ("7", "7\n", "string"),
+        ("7", None, None),
+        ("7", "999", None),
+        ("7.5", "1e3", "double"),
+        ("7.5", "1.2.3", "string"),
+        ("7.5", "", None),
+        ("text", "NA", None),
+        ("text", "(X)", None),
+    ]
+    cells = [
+        f"if(id = {2000 + at}, {literal(odd)}, {literal(usual)}) AS `c.{at}`"
+        for at, (usual, odd, _) in enumerate(cases)
+    ]
+    table = spark.range(0, 5000, 1, 1).selectExpr(*cells)
+    with patch.object(census, "text_census", wraps=census.text_census) as judged:
+        cleaned = census.clean_text_table(table, ["(X)", "999"], keep=[])
+    assert cleaned.dtypes == [(f"c.{at}", kind) for at, (*_, kind) in enumerate(cases) if kind]
+    assert cleaned.count() == 5000
+    assert sum(call.args[0].count() for call in judged.call_args_list) < 500

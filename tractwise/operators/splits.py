@@ -40,7 +40,8 @@ def distinguish(df: DataFrame, order: Order, key: str = "name") -> DataFrame:
 def _shuffle_key(key: str, salt: str) -> Column:
     """Text that orders rows by the MD5 digest of their salted key, then by the key."""
     text = F.col(quoted(key)).cast("string")
-    return F.concat(F.md5(F.concat(F.lit(salt), F.regexp_replace(text, _SERIAL, ""))), text)
+    bare = F.when(text.contains("\0"), F.regexp_replace(text, _SERIAL, "")).otherwise(text)
+    return F.concat(F.md5(F.concat(F.lit(salt), bare)), text)
 
 
 def _is_among_first(df: DataFrame, order: Column, fraction: Fraction) -> Column:

@@ -97,15 +97,24 @@ def merge_states(rollup: DataFrame, profile: DataFrame, rates: DataFrame) -> Dat
     return join_all([by_name(rollup), profile, label_rates(rates)], "name", rows_per_salt=None)
 
 
-def merged_table(sources: Sources, output: str | None = None, prune: bool = True) -> DataFrame:
+def merged_table(
+    sources: Sources, output: str | None = None, prune: bool = True, read_once: bool = False
+) -> DataFrame:
     """Clean and join the sources; with an ``output`` folder, save ``rollup`` and ``merged`` there.
 
-    Without ``prune``, columns of the rates stay even if they have gaps.
+    Without ``prune``, columns of the rates stay even if they have gaps. For a table that is
+    ``read_once`` the roll-up needs no checkpoint, and is joined in the partitions that sum it.
     """
     rollup = state_rollup(sources.tracts)
+
+    def kept_rollup() -> DataFrame:
+        if output:
+            return save_table(rollup, f"{output}/rollup")
+        return rollup if read_once else materialize(rollup)
+
     cleaned = concurrently(
         rollup.sparkSession,
-        lambda: save_table(rollup, f"{output}/rollup") if output else materialize(rollup),
+        kept_rollup,
         lambda: clean_profile(sources.profile),
         lambda: prune_rates(sources.rates) if prune else sources.rates,
     )

@@ -19,7 +19,7 @@ def load_merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged states with their label and unscaled features."""
-    return study_examples(load_merged(spark, data_dir))
+    return study_examples(merged_table(Sources.read(spark, data_dir), read_once=True))
 
 
 def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:
