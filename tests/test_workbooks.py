@@ -1,6 +1,7 @@
 import csv
 import random
 import shutil
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -200,3 +201,18 @@ def test_the_plain_reader_refuses_a_damaged_workbook(spark, tmp_path):
     (tmp_path / "b.xlsx").write_bytes(b"Export timed out")
     with pytest.raises(ValueError, match="b.xlsx"):
         workbooks.read_workbooks(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("chunk_bytes", [61, 1 << 15])
+def test_runs_of_numbers_are_read_whole_and_look_alikes_stay_text(monkeypatch, chunk_bytes):
+    run = '<c r="B1"><v>1</v></c><c r="D1" s="2"><v>-2.5</v></c><c r="AA1" t="n"><v>3E2</v></c>'
+    text = f'<c t="inlineStr"><is><t><![CDATA[{run}]]></t></is></c>'
+    plain = f"<row>{run}<c><v>4</v></c></row>"
+    numbers = {2: "1", 4: "-2.5", 27: "3E2", 28: "4"}
+    with patch.object(xlsx, "_cells", wraps=xlsx._cells) as read:
+        assert list(xlsx.first_sheet_rows(workbook(plain))) == [(1, numbers)]
+    assert len(read.call_args.args[0]) == 2
+    monkeypatch.setattr(xlsx, "_CHUNK_BYTES", chunk_bytes)
+    for shift in range(61):
+        content = workbook(f"{' ' * shift}{plain}<row>{text}<!--{run}--></row>{plain}")
+        assert list(xlsx.first_sheet_rows(content)) == [(1, numbers), (2, {1: run}), (3, numbers)]

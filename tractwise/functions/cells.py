@@ -57,7 +57,7 @@ def is_finite(number: str) -> str:
     return f"(abs(double({number})) < double('Infinity'))"
 
 
-def is_one_of(text: str, values: Iterable[str]) -> str:
+def is_one_of(text: str, values: Iterable[str | int]) -> str:
     """Whether the whole cell equals one of ``values``."""
     listed = ", ".join(map(literal, values))
     return f"({text} IN ({listed}))" if listed else "false"

@@ -30,6 +30,7 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _RECORD = rf"\G(?:{_BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _FIELD_AFTER_COMMA = rf",({_FIELD})"
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?+(.*+)'
+_SIMPLY_QUOTED = r'\A"[^"]*+(?:","[^"]*+)*+"\z'
 _ENDS_WITHIN_QUOTES = rf'(?s)\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 
 
@@ -63,7 +64,12 @@ def _unquote(field: Column) -> Column:
 
 def _fields(record: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
+    inside = F.substr(record, F.lit(2), F.length(record) - 2)
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(record.rlike(_SIMPLY_QUOTED), F.split(inside, '","'))
+        .otherwise(F.transform(raw, _unquote))
+    )
 
 
 def _is_header(record: Column, header: Sequence[str]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tractwise.functions.cells import parse_text, parse_whole_value
+from tractwise.functions.cells import is_one_of, parse_text, parse_whole_value
 from tractwise.functions.schema import quoted
 from tractwise.operators.census import with_inferred_types
 from tractwise.operators.joins import lookup
@@ -72,15 +72,20 @@ def decode_workbooks(
 
 
 def _typed_rows(decoded: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    columns = []
+    columns, others = [], []
     for position, (name, data_type) in enumerate(types.items()):
         if data_type in ("int", "bigint"):
             value = f"try_cast(whole_values[{position}] AS {data_type})"
         else:
             value = parse_text(f"cells[{position}]", data_type)
+            others.append(position)
         columns.append(f"{value} AS {quoted(name)}")
     # One loop over the cells: written out per column, the code would be too long for the JIT.
-    whole_values = F.expr(f"transform(cells, cell -> {parse_whole_value('cell')})")
+    # Flags and the cells of other types need none of its patterns.
+    whole_values = F.expr(
+        f"""transform(cells, (cell, at) -> CASE WHEN cell = '0' THEN 0 WHEN cell = '1' THEN 1
+            WHEN {is_one_of("at", others)} THEN NULL ELSE {parse_whole_value("cell")} END)"""
+    )
     return decoded.withColumn("whole_values", whole_values).selectExpr(*ORIGIN, *columns)
 
 
