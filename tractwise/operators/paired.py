paired_model_comparison: rank cases within bands of scores

Symptom: comparing the models of a 15 MB score log wrote 173 MB of shuffle and read 204 MB.
Evidence: placements were kept in a table with a row per pair, side and distinct score (910,345 rows). Building it took three shuffles (46 MB), and joining it back to the cases on both sides took four more (106 MB).
Fix: cut the scores into bands, rank each case within its band with one window per side, and look up only the bands' running totals (1,976 rows). A frequent score gets a band of its own, whose cases all tie and are not shuffled.
Effect: at 1 GB of input CPU 717 -> 381 s, shuffle 1.62 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 319 -> 101 MB; at 6 GB of input CPU 3041 -> 917 s, shuffle 8.24 -> 2.88 GB, spill 0.04 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 896 -> 373 s, shuffle 1.62 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 319 -> 101 MB.

@@ -1,23 +1,31 @@
 """Whether one classifier really beats another, judged on the cases that both scored.
 
 The standard error of a difference in AUC is that of DeLong, DeLong and Clarke-Pearson (1988). It
-needs each case's *placement*: the share of the other class that it is rightly ranked against. Those
-come from running totals over the distinct scores, so no positive is ever paired with a negative.
+needs each case's *placement*: the share of the other class that it is rightly ranked against. The
+scores are cut into bands. A window ranks a case within its band, and running totals over the bands
+add the rest, so no positive is ever paired with a negative.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tractwise.functions.schema import require_columns
+from tractwise.functions.schema import literal_array, require_columns
 from tractwise.operators.joins import LookupTable
 from tractwise.operators.metrics import judged_rows
 from tractwise.operators.ranking import running_totals
 from tractwise.operators.roc import score_counts, scored_rows
-from tractwise.runtime import materialize
+from tractwise.runtime import materialize, shuffle_partitions
 
 _PAIR = ("model_a", "model_b")
 _RANKING = (*_PAIR, "side")
 
+# As in a range shuffle, a sample chooses the edges of the bands. They have no effect on the result.
+_EDGES_PER_PARTITION = 4
+_SAMPLED_SCORES_PER_EDGE = 32
+
 
 def compare_models(scores: DataFrame) -> DataFrame:
     """One row for every two models of a score log that share a case with the same label.
@@ -26,13 +34,12 @@ def compare_models(scores: DataFrame) -> DataFrame:
     ``only_b`` are those that just one model gets right. ``auc_a`` and ``auc_b`` are null without
     both classes, and ``se``, the standard error of their difference, without two cases of each.
     """
-    shared = materialize(_shared_cases(scores))
-    placements = LookupTable(materialize(_placements(shared)), "at")
+    shared = _with_bands(materialize(_shared_cases(scores)))
+    bands = LookupTable(materialize(_band_totals(shared)), "at")
+    for side in "ab":
+        shared = materialize(_rank_within_bands(shared, side))
     for side in "ab":
-        at = F.struct(*_PAIR, F.lit(side).alias("side"), F.col(f"score_{side}").alias("score"))
-        placed = placements.join(shared.withColumn("at", at))
-        own = f"if(label = 1, of_positive, of_negative) AS placement_{side}"
-        shared = materialize(placed.selectExpr(*shared.columns, own))
+        shared = _with_placement(shared, bands, side)
 
     variances = (
         f"try_divide(var_samp(placement_a - placement_b) FILTER (WHERE label = {label}),"
@@ -66,13 +73,68 @@ def _shared_cases(scores: DataFrame) -> DataFrame:
     return a.join(b, ["case_id", "label"]).filter("model_a < model_b").drop("case_id")
 
 
-def _placements(shared: DataFrame) -> DataFrame:
-    """For each pair, side and score (``at``): the placement of a positive and of a negative."""
-    by_side = shared.selectExpr(*_PAIR, "label", "stack(2, 'a', score_a, 'b', score_b) (side, p)")
+def _with_bands(shared: DataFrame) -> DataFrame:
+    """Add ``band_a`` and ``band_b``, which rise with the scores.
+
+    Each edge has an even band to itself. A frequent score becomes an edge, so the odd bands
+    between the edges all stay small.
+    """
+    splits = [-math.inf, *_edges(shared), math.inf]
+    edge_below = Bucketizer(splits=splits, inputCol="score", outputCol="edge")
+    for side in "ab":
+        # Adding zero turns -0.0 into 0.0, which the Bucketizer would tell apart.
+        located = edge_below.transform(shared.withColumn("score", F.col(f"score_{side}") + 0.0))
+        band = f"2 * int(edge) + int(score > {literal_array(splits)}[int(edge)]) AS band_{side}"
+        shared = located.selectExpr(*shared.columns, band)
+    return shared
+
+
+def _edges(shared: DataFrame) -> list[float]:
+    """At least one score, in ascending order, with similar numbers of scores in between."""
+    size = _SAMPLED_SCORES_PER_EDGE * _EDGES_PER_PARTITION * shuffle_partitions(shared.sparkSession)
+    sample = shared.sample(fraction=size / max(size, 2 * shared.count()), seed=0)
+    pairs = sample.select("score_a", "score_b").collect()
+    scores = sorted(score + 0.0 for pair in pairs for score in pair)
+    return sorted(set(scores[::_SAMPLED_SCORES_PER_EDGE])) or [0.0]
+
+
+def _band_totals(shared: DataFrame) -> DataFrame:
+    """For each pair, side and band (``at``): the class counts in it, up to it and overall."""
+    by_side = shared.selectExpr(*_PAIR, "label", "stack(2, 'a', band_a, 'b', band_b) (side, band)")
     amounts = {"positives": F.col("n_positive"), "negatives": F.col("n_negative")}
-    up_to = running_totals(score_counts(by_side, _RANKING, "p"), ["score"], amounts, _RANKING)
-    return up_to.select(
-        F.struct(*_RANKING, "score").alias("at"),
-        F.expr("try_divide(negatives - n_negative / 2, negatives_total) AS of_positive"),
-        F.expr("1 - try_divide(positives - n_positive / 2, positives_total) AS of_negative"),
-    )
+    up_to = running_totals(score_counts(by_side, _RANKING, "band"), ["score"], amounts, _RANKING)
+    at = F.struct(*_RANKING, F.col("score").cast("int").alias("band"))
+    return up_to.withColumn("at", at).drop(*_RANKING, "score")
+
+
+def _rank_within_bands(shared: DataFrame, side: str) -> DataFrame:
+    """Replace a side's score by ``lower_<side>``: the band's lower cases of the other class.
+
+    Ties count half. On an edge all cases tie, so they get null and need no shuffle.
+    """
+    up_to = Window.partitionBy(*_PAIR, f"band_{side}").orderBy(f"score_{side}")
+    tied = up_to.rangeBetween(Window.currentRow, Window.currentRow)
+
+    def of_other_class(frame: WindowSpec) -> Column:
+        cases, positives = F.count("*").over(frame), F.sum("label").over(frame)
+        return F.when(F.col("label") == 1, cases - positives).otherwise(positives)
+
+    on_edge = F.col(f"band_{side}") % 2 == 0
+    lower = of_other_class(up_to) - of_other_class(tied) / 2
+    ranked = shared.filter(~on_edge).withColumn(f"lower_{side}", lower)
+    both = ranked.unionByName(shared.filter(on_edge), allowMissingColumns=True)
+    return both.drop(f"score_{side}")
+
+
+def _with_placement(ranked: DataFrame, bands: LookupTable, side: str) -> DataFrame:
+    """Add ``placement_<side>``, from a case's rank within its band and the totals of the bands."""
+
+    def share_lower(in_band: str, up_to: str) -> str:
+        lower = f"{up_to} - {in_band} + coalesce(lower_{side}, {in_band} / 2)"
+        return f"try_divide({lower}, {up_to}_total)"
+
+    negatives = share_lower("n_negative", "negatives")
+    positives = share_lower("n_positive", "positives")
+    at = F.struct(*_PAIR, F.lit(side).alias("side"), F.col(f"band_{side}").alias("band"))
+    placement = f"if(label = 1, {negatives}, 1 - {positives}) AS placement_{side}"
+    return bands.join(ranked.withColumn("at", at)).selectExpr(*ranked.columns, placement)
