@@ -20,7 +20,7 @@ from tractwise.models.knn import Knn
 from tractwise.operators.features import standardize
 from tractwise.operators.joins import salted_cogroup
 from tractwise.operators.neighbours import NeighbourIndex, TooFewExamplesError, knn_join
-from tractwise.operators.neighbours.block import Block
+from tractwise.operators.neighbours.block import Block, trim_copies
 from tractwise.operators.neighbours.cell_map import CellMap
 from tractwise.operators.neighbours.voronoi import EVERYWHERE, Cells, PointSet, Shortlist
 from tractwise.operators.splits import train_test
@@ -146,6 +146,27 @@ def test_no_example_meets_its_own_fold(spark, block_rows):
     assert_same_rows(listed(found), brute_force(distances, 4))
 
 
+def test_examples_with_few_copies_are_not_shuffled(spark):
+    examples = examples_of(spark, np.repeat(np.arange(50), 3))
+    trimmed = trim_copies(examples, 3)
+    assert "Exchange" not in plan_of(trimmed)
+    assert rows(trimmed) == rows(examples)
+
+
+@pytest.mark.parametrize("buckets", [1 << 16, 2])
+def test_only_copies_beyond_k_are_trimmed(spark, monkeypatch, buckets):
+    monkeypatch.setattr("tractwise.operators.neighbours.block._COPY_BUCKETS", buckets)
+    copied = [(name, 0, [1.0], 0) for name in ("d", "b", None, "c", "a")]
+    repeated = [("e", 1, [2.0], None)] * 4
+    missing = [(name, None, None, 0) for name in "fghi"]
+    others = [("j", 0, [1.0], 1), *((f"k{at}", 1, [at + 3.0], 0) for at in range(20))]
+    schema = "name string, label int, features array<double>, fold int"
+    train = spark.createDataFrame(copied + repeated + missing + others, schema)
+    kept = [copied[1], copied[2], copied[4], *repeated[:3], *missing[:3], *others]
+    assert_same_rows(trim_copies(train, 3), kept)
+    assert rows(trim_copies(train.limit(0), 3)) == []
+
+
 def test_repeated_queries_stay_repeated_in_both_plans(spark):
     points = np.random.default_rng(11).normal(size=(200, 3))
     train, asked = examples_of(spark, points), examples_of(spark, points[:20] + 0.1)

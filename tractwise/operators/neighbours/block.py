@@ -11,12 +11,16 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tractwise.functions.arrays import as_lists, as_matrix, row_slices
 from tractwise.operators.neighbours.voronoi import PointSet, Shortlist
+from tractwise.runtime import materialize
 
 _REPORTED = ("neighbour", "neighbour_label")
 
 # The most planned visits to cells and shortlisted points that a search holds at once.
 _SEARCH_ENTRIES = 1 << 18
 
+# Frequent hashes are broadcast as their buckets, of which no table has more than this many.
+_COPY_BUCKETS = 1 << 16
+
 # A block is stored in numbered parts of this many bytes.
 STORED = "_block bigint, _part bigint, _bytes binary"
 _PART_BYTES = 1 << 18
@@ -25,12 +29,23 @@ _PART_BYTES = 1 << 18
 def trim_copies(train: DataFrame, k: int) -> DataFrame:
     """Of identical examples, keep the k smallest names per fold: no other can be a neighbour.
 
-    Spark trims ahead of the shuffle, so a huge group of copies never meets in one task.
+    Hashes are counted first, so only rows that may have too many copies are shuffled. Spark trims
+    those ahead of the shuffle, so a huge group of copies never meets in one task.
     """
-    fold = ["fold"] if "fold" in train.columns else []
-    copies = Window.partitionBy(F.xxhash64("features"), "features", *fold).orderBy("name")
-    numbered = train.withColumn("_copy", F.row_number().over(copies))
-    return numbered.filter(F.col("_copy") <= k).drop("_copy")
+    identity = ["features", "fold"] if "fold" in train.columns else ["features"]
+    hashed = train.withColumn("_hash", F.xxhash64(*identity))
+    bucket = F.pmod("_hash", F.lit(_COPY_BUCKETS)).alias("_bucket")
+    frequent = hashed.groupBy("_hash").count().filter(F.col("count") > k)
+    crowded = materialize(frequent.select(bucket).distinct())
+    if crowded.isEmpty():
+        return train
+    rare, suspects = (
+        hashed.select("*", bucket).join(F.broadcast(crowded), "_bucket", how).drop("_bucket")
+        for how in ("left_anti", "left_semi")
+    )
+    copies = Window.partitionBy("_hash", *identity).orderBy("name")
+    numbered = suspects.withColumn("_copy", F.row_number().over(copies))
+    return rare.union(numbered.filter(F.col("_copy") <= k).drop("_copy")).drop("_hash")
 
 
 def as_points(train: DataFrame, *kept: str) -> DataFrame:
