@@ -2,6 +2,7 @@ import hashlib
 import itertools
 import math
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,28 @@ def test_folds_keep_class_proportions_under_any_partitioning(spark, as_if_large)
     assert rows(splits.stratified_folds(named(spark, 51, 33).repartition(11), 5)) == rows(folds)
 
 
+def test_positions_follow_the_digest_with_null_and_repeated_keys(spark, as_if_large):
+    names = [f"s{number}" for number in range(300)] + ["s7", "", None]
+    table = spark.createDataFrame([(name, None) for name in names], "name string, label int")
+    drawn = sorted(names[:-1], key=lambda name: hashlib.md5(f"fold:42:{name}".encode()).hexdigest())
+    positions = rows(splits.class_positions(table), "class_position", "name")
+    assert positions == list(enumerate([None, *drawn]))
+    assert rows(splits.class_positions(table.limit(0))) == []
+
+
+def test_keys_with_the_same_digest_are_ordered_by_their_serial(spark):
+    table = splits.distinguish(spark.range(9).selectExpr("'s' AS name", "0 AS label", "id"), ["id"])
+    positions = rows(splits.class_positions(table.repartition(3)), "class_position", "id")
+    assert positions == list(enumerate(range(9)))
+
+
+def test_rows_take_their_digest_through_the_shuffle_as_sixteen_bytes(spark):
+    with patch.object(splits, "number_rows", wraps=ranking.number_rows) as numbered:
+        splits.class_positions(named(spark, 100))
+    drawn, order = numbered.call_args.args[:2]
+    assert rows(drawn.select(F.octet_length(order[0])).distinct()) == [(16,)]
+
+
 def test_impossible_splits_are_refused(spark):
     with pytest.raises(ValueError, match="between 0 and 1"):
         splits.holdout(named(spark, 5), test_fraction=1)

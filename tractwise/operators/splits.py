@@ -18,6 +18,8 @@ from tractwise.runtime import materialize, shuffle_partitions
 SEED = 42
 TEST_FRACTION = 0.2
 
+_DIGEST_DIGITS = 32
+
 # Hexadecimal digits of the digest that one pass settles: 4,096 buckets of equal expected size.
 _BUCKET_DIGITS = 3
 
@@ -103,11 +105,14 @@ def class_positions(
 ) -> DataFrame:
     """Add ``class_position``, which numbers the rows of each class from 0 in shuffled order."""
     require_columns(df, [key, label])
-    drawn = df.withColumn("_order", _shuffle_key(key, f"fold:{seed}:"))
+    digest = F.substring(_shuffle_key(key, f"fold:{seed}:"), 1, _DIGEST_DIGITS)
+    # Every row takes its sort key through a shuffle. As bytes, the digest is half as long.
+    drawn = df.withColumn("_digest", F.unhex(digest))
+    order = ["_digest", F.col(quoted(key)).cast("string")]
     # Enough leading digits for at least four buckets per shuffle partition.
     digits = math.ceil(math.log(4 * shuffle_partitions(df.sparkSession), 16))
-    bucket = F.substring("_order", 1, digits)
-    return number_rows(drawn, ["_order"], "class_position", [label], bucket).drop("_order")
+    bucket = F.substring(F.hex("_digest"), 1, digits)
+    return number_rows(drawn, order, "class_position", [label], bucket).drop("_digest")
 
 
 def stratified_folds(df: DataFrame, folds: int, **options) -> DataFrame:
