@@ -15,13 +15,14 @@ from tests.helpers import (
     plan_of,
     rows,
 )
-from tractwise.functions.arrays import as_vectors
+from tractwise.functions.arrays import as_vectors, unpack_rows
 from tractwise.models.knn import Knn
 from tractwise.operators.features import standardize
 from tractwise.operators.joins import salted_cogroup
 from tractwise.operators.neighbours import NeighbourIndex, TooFewExamplesError, knn_join
 from tractwise.operators.neighbours.block import Block, trim_copies
 from tractwise.operators.neighbours.cell_map import CellMap
+from tractwise.operators.neighbours.parties import WAITING
 from tractwise.operators.neighbours.voronoi import EVERYWHERE, Cells, PointSet, Shortlist
 from tractwise.operators.splits import train_test
 from tractwise.queries import neighbours as queries
@@ -108,6 +109,20 @@ def test_queries_visit_other_blocks_in_packed_parties(spark, monkeypatch, merged
     assert_same_rows(listed(found), brute_force(all_distances(query_vectors, points), 5))
 
 
+@pytest.mark.parametrize(("block_rows", "keeps_features"), [(200, [False]), (40, [True, False])])
+def test_a_party_waits_for_its_last_hits_without_its_features(spark, block_rows, keeps_features):
+    points, query_vectors = np.random.default_rng(14).normal(size=(2, 300, 6))
+    index = NeighbourIndex(examples_of(spark, points), k=5, block_rows=block_rows)
+    plan = index._plan
+    with patch.object(plan, "_search_elsewhere", wraps=plan._search_elsewhere) as wave:
+        found = index.search(examples_of(spark, query_vectors))
+    waiting = (call.args[0].filter(f"_role = {WAITING}").toArrow() for call in wave.call_args_list)
+    parties = ([unpack_rows([party]) for party in pieces["_rows"]] for pieces in waiting)
+    kept = [any("features" in party.column_names for party in some) for some in parties]
+    assert kept == keeps_features
+    assert_same_rows(listed(found), brute_force(all_distances(query_vectors, points), 5))
+
+
 def test_crowded_cells_are_sharded_without_losing_neighbours(spark, monkeypatch):
     monkeypatch.setattr("tractwise.operators.neighbours.cell_map.MAX_PARTS", 2)
     draw = np.random.default_rng(4)

@@ -69,11 +69,12 @@ class Journey:
         for members in row_slices(len(order), 1, self.party_size):
             party = state.take(order[members])
             rows, rank, regions, _ = _stops(party)
-            rows, regions = rows[rank < FIRST_PROBES], regions[rank < FIRST_PROBES]
+            first = rank < FIRST_PROBES
+            rows, regions = rows[first], regions[first]
             if partly_seen is not None:
                 rows = np.append(rows, np.arange(len(party)))
                 regions = np.append(regions, np.full(len(party), partly_seen))
-            pieces.append(self._pieces(party, home, rows, regions))
+            pieces.append(self._pieces(party, home, rows, regions, may_go_on=not first.all()))
         return pa.Table.from_batches(pieces)
 
     def visit(self, visits: pa.Table, stored: pa.Table) -> pa.Table:
@@ -122,13 +123,21 @@ class Journey:
         return pa.concat_arrays(routes)
 
     def _pieces(
-        self, party: pa.Table, home: int, rows: np.ndarray, regions: np.ndarray
+        self,
+        party: pa.Table,
+        home: int,
+        rows: np.ndarray,
+        regions: np.ndarray,
+        may_go_on: bool = False,
     ) -> pa.RecordBatch:
-        """The party and the visits of its ``rows`` to ``regions``. Without any, it is done."""
+        """The party and the visits of its ``rows`` to ``regions``. Without any, it is done.
+
+        A waiting party keeps its features only if it ``may_go_on`` to further regions.
+        """
         number = party["_query"][0].as_py()
         parts = [(DONE, None, party.select([*self.carried, "neighbours"]))]
         if len(rows):
-            parts = [(WAITING, None, party)]
+            parts = [(WAITING, None, party if may_go_on else party.drop_columns("features"))]
             sent = party.select([name for name in _SENT if name in party.column_names])
             sent = sent.append_column("_row", pa.array(np.arange(len(party))))
             for region, places in positions_by_value(regions).items():
