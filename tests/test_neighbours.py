@@ -1,3 +1,4 @@
+import threading
 import tracemalloc
 from unittest.mock import patch
 
@@ -26,7 +27,7 @@ from tractwise.operators.neighbours.parties import WAITING
 from tractwise.operators.neighbours.voronoi import EVERYWHERE, Cells, PointSet, Shortlist
 from tractwise.operators.splits import train_test
 from tractwise.queries import neighbours as queries
-from tractwise.queries.neighbours_sql import STANDALONE_KNN_STUDY
+from tractwise.queries.neighbours_sql import LEAKAGE_COMPARISON, STANDALONE_KNN_STUDY
 
 SHAPES = {
     "cloud": lambda draw, n: draw.normal(size=(n, 6)),
@@ -240,6 +241,19 @@ def test_the_shuffled_plan_gives_the_same_study(spark, as_if_large, awkward_dir)
     assert_matches_sql(report, STANDALONE_KNN_STUDY, awkward_dir)
 
 
+def test_the_leakage_variants_are_fitted_in_turn(spark, awkward_dir, monkeypatch):
+    fit, threads = Knn.fit, []
+
+    def noted_fit(knn: Knn, train):
+        threads.append(threading.current_thread())
+        return fit(knn, train)
+
+    monkeypatch.setattr(Knn, "fit", noted_fit)
+    report = queries.leakage_comparison(spark, awkward_dir)
+    assert threads == [threading.current_thread()] * 4
+    assert_matches_sql(report, LEAKAGE_COMPARISON, awkward_dir)
+
+
 def recall_of(found, test, train, k: int) -> float:
     """Check that each query has k different rows at true distances; give the share of hits."""
     names, query_vectors = arrays_of(test, "name", "features")

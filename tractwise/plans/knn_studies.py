@@ -1,7 +1,7 @@
 """The neighbour classifier's studies: a baseline with k = 5 against the best of 40 candidates."""
 
-from collections.abc import Mapping
-from functools import partial, reduce
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,15 +114,16 @@ def leakage_comparison(merged: DataFrame) -> DataFrame:
     """The baseline's holdout metrics with and without the rate as a feature, scaled and not."""
     everything = holdout(study_examples(merged, with_obesity=True))
 
-    def scores(with_obesity: bool, scaled: bool) -> DataFrame:
+    def fitted(with_obesity: bool, scaled: bool) -> Callable[[], DataFrame]:
         names = [name for name in feature_names(everything) if with_obesity or name != "obesity"]
         examples = keep_features(everything, names)
         train, test = sides(standardize(examples) if scaled else examples)
         variant = {"with_obesity": with_obesity, "scaled": scaled, "n_features": len(names)}
-        scored = BASELINE.fit(train).score(test)
-        return materialize(scored.withColumns({name: F.lit(is_) for name, is_ in variant.items()}))
+        model, columns = BASELINE.fit(train), {name: F.lit(is_) for name, is_ in variant.items()}
+        return lambda: materialize(model.score(test).withColumns(columns))
 
-    variants = [partial(scores, leak, scaled) for leak in (False, True) for scaled in (False, True)]
+    # A small training set is broadcast through Spark's driver, so the fits take turns.
+    variants = [fitted(leak, scaled) for leak in (False, True) for scaled in (False, True)]
     scored = reduce(DataFrame.unionByName, concurrently(merged.sparkSession, *variants))
     by = ["with_obesity", "scaled", "n_features"]
     return evaluate(scored, by).select(*by, *CONFUSION, *REPORTED)
