@@ -28,6 +28,7 @@ from tractwise.operators.neighbours.voronoi import EVERYWHERE, Cells, PointSet,
 from tractwise.operators.splits import train_test
 from tractwise.queries import neighbours as queries
 from tractwise.queries.neighbours_sql import LEAKAGE_COMPARISON, STANDALONE_KNN_STUDY
+from tractwise.runtime import materialize
 
 SHAPES = {
     "cloud": lambda draw, n: draw.normal(size=(n, 6)),
@@ -169,6 +170,11 @@ def test_examples_with_few_copies_are_not_shuffled(spark):
     assert rows(trimmed) == rows(examples)
 
 
+def test_examples_are_not_hashed_again_in_a_null_test(spark):
+    plan = plan_of(trim_copies(materialize(examples_of(spark, [1, 1, 1, 2])), 2))
+    assert not [line for line in plan.splitlines() if "isnotnull" in line and "xxhash64" in line]
+
+
 @pytest.mark.parametrize("buckets", [1 << 16, 2])
 def test_only_copies_beyond_k_are_trimmed(spark, monkeypatch, buckets):
     monkeypatch.setattr("tractwise.operators.neighbours.block._COPY_BUCKETS", buckets)

@@ -34,7 +34,8 @@ def trim_copies(train: DataFrame, k: int) -> DataFrame:
     """
     identity = ["features", "fold"] if "fold" in train.columns else ["features"]
     hashed = train.withColumn("_hash", F.xxhash64(*identity))
-    bucket = F.pmod("_hash", F.lit(_COPY_BUCKETS)).alias("_bucket")
+    # Unlike a remainder, a mask is never null, so Spark does not hash every row again to test that.
+    bucket = F.col("_hash").bitwiseAND(_COPY_BUCKETS - 1).alias("_bucket")
     frequent = hashed.groupBy("_hash").count().filter(F.col("count") > k)
     crowded = materialize(frequent.select(bucket).distinct())
     if crowded.isEmpty():
